@@ -1,0 +1,92 @@
+"""Passes over a cached numeric table, the unit of work of every iterative fit.
+
+In a pass, each task turns its rows into a small summary with NumPy, and the summaries are merged in a tree. One
+pass can serve many models at once, so a search costs as many scans as its slowest fit, not as all fits together.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+
+from statlens.functions.columns import ColumnLike, column
+from statlens.operators.sizing import spread
+
+Summary = TypeVar("Summary")
+
+# How many summaries one task, or the caller, merges.
+_FAN_IN = 64
+
+
+def add(left, right):
+    """Merge two summaries that are numbers, arrays, or lists and tuples of them."""
+    return [add(a, b) for a, b in zip(left, right, strict=True)] if isinstance(left, (list, tuple)) else left + right
+
+
+def as_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """Arrow columns as the rows of a matrix, so that each variable is contiguous."""
+    return np.array([values.to_numpy(zero_copy_only=False) for values in batch.columns], dtype=float)
+
+
+def _merged(summaries: Iterator, merge: Callable) -> Iterator[pa.RecordBatch]:
+    for first in summaries:
+        yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
+
+
+@dataclass(frozen=True)
+class NumericRows:
+    """A table of doubles that is summarised pass by pass."""
+
+    df: DataFrame
+    partitions: int
+
+    @classmethod
+    def of(cls, df: DataFrame, values: Sequence[ColumnLike]) -> NumericRows:
+        """The given columns, for a single pass."""
+        doubles = df.select(*[column(value).cast("double").alias(f"v{index}") for index, value in enumerate(values)])
+        return cls(doubles, doubles.rdd.getNumPartitions())
+
+    @classmethod
+    @contextmanager
+    def cached(cls, df: DataFrame, values: Sequence[ColumnLike], clustered: bool = False) -> Iterator[NumericRows]:
+        """The given columns, kept on the executors during a ``with`` block. Lost parts are computed again.
+
+        If ``clustered`` by the first column, passes that select on it skip the other rows' cached blocks.
+        """
+        rows = cls.of(df, values)
+        kept = spread(rows.df)
+        kept = (kept.sortWithinPartitions("v0") if clustered else kept).persist()
+        try:
+            yield cls(kept, max(rows.partitions, df.sparkSession.sparkContext.defaultParallelism))
+        finally:
+            kept.unpersist()
+
+    def where(self, condition: Column | str) -> NumericRows:
+        """Some of the rows. The columns are called ``v0``, ``v1`` and so on."""
+        return replace(self, df=self.df.where(condition))
+
+    def summarise(
+        self, summary: Callable[[np.ndarray], Summary], merge: Callable[[Summary, Summary], Summary] = add
+    ) -> Summary | None:
+        """Merge ``summary`` of all blocks of rows, or ``None`` if there are none. A block has one row per column."""
+        partial = self.df.mapInArrow(
+            lambda batches: _merged((summary(as_matrix(batch)) for batch in batches), merge), "summary binary"
+        )
+        parts = self.partitions
+        while parts > _FAN_IN:
+            parts = math.ceil(parts / _FAN_IN)
+            partial = partial.repartition(parts).mapInArrow(
+                lambda batches: _merged((pickle.loads(v.as_py()) for batch in batches for v in batch[0]), merge),
+                "summary binary",
+            )
+        summaries = [pickle.loads(row["summary"]) for row in partial.collect()]
+        return reduce(merge, summaries) if summaries else None
