@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def item(array: ColumnLike, position: int) -> Column:
     return F.try_element_at(column(array), F.lit(position + 1 if position >= 0 else position))
 
 
+def numbered(constants: Sequence, number: ColumnLike) -> Column:
+    """The constant with a number from 1, or null. For a null number, ``element_at`` would return the last one."""
+    return F.get(F.lit(list(constants)), column(number) - 1)
+
+
 def slice_bounds(length: Column, start: int | None, stop: int | None) -> tuple[Column, Column]:
     """Python's ``start:stop`` as the first position from 1 and the length that Spark's functions take."""
 

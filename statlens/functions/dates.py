@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from statlens.functions.arrays import numbered
 from statlens.functions.columns import ColumnLike, column
 
 MONTH_NAMES = {
@@ -72,12 +73,12 @@ def week_of_year(time: ColumnLike) -> Column:
 
 def weekday_name(time: ColumnLike, language: str = "en") -> Column:
     """The full name of the day of the week."""
-    return F.element_at(F.lit(WEEKDAY_NAMES[language]), F.dayofweek(column(time)))
+    return numbered(WEEKDAY_NAMES[language], F.dayofweek(column(time)))
 
 
 def month_name(time: ColumnLike, language: str = "en") -> Column:
     """The full name of the month."""
-    return F.element_at(F.lit(MONTH_NAMES[language]), F.month(column(time)))
+    return numbered(MONTH_NAMES[language], F.month(column(time)))
 
 
 def calendar_fields(time: ColumnLike) -> dict[str, Column]:

@@ -1,4 +1,9 @@
-"""Random forests, grown by MLlib."""
+"""Random forests, grown by MLlib.
+
+A forest scans its rows once per tree level, so a search would scan them thousands of times. But trees see a feature
+only by its quantile bin. When many forests are wanted, rows that agree in class, fold and all bins are therefore
+merged into one weighted cell first, and the forests grow and are scored on the cells.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlens.models.labelled import Classifier, Fit, Labelled
+from statlens.operators.histograms import quantile_binner
+from statlens.operators.sizing import materialize
 from statlens.session import concurrently
 
 _DEEPEST = 30
@@ -34,9 +42,14 @@ class ForestSettings:
     bins: int = 32
     seed: int = 42
 
-    def estimator(self, features: int) -> RandomForestClassifier:
-        """The MLlib estimator for these settings."""
+    def estimator(self, features: int, weight: int | None = None) -> RandomForestClassifier:
+        """The MLlib estimator, for plain rows or for cells that stand for ``weight`` rows in all."""
         tried = math.sqrt(features) if self.feature_share is None else self.feature_share * features
+        leaf = max(self.leaf_size, math.ceil(self.split_size / 2))
+        if weight is None:
+            sizes = {"minInstancesPerNode": leaf}
+        else:
+            sizes = {"weightCol": "_weight", "minWeightFractionPerNode": min((leaf - 0.5) / weight, 0.49)}
         return RandomForestClassifier(
             featuresCol="_features",
             labelCol="_class",
@@ -45,42 +58,60 @@ class ForestSettings:
             predictionCol="_voted",
             numTrees=self.trees,
             maxDepth=min(self.depth, _DEEPEST),
-            minInstancesPerNode=max(self.leaf_size, math.ceil(self.split_size / 2)),
             featureSubsetStrategy=str(max(int(tried), 1)),
             bootstrap=self.bootstrap,
             maxBins=self.bins,
             seed=self.seed,
+            **sizes,
         )
 
 
-def _assembled(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep").transform(df)
-
-
 @dataclass(frozen=True, eq=False)
 class Forest(Classifier):
     """A fitted forest. Besides the scores it adds ``chances``, the probability of each class."""
 
-    features: tuple[str, ...]
+    preparation: PipelineModel
     trees: RandomForestClassificationModel
+    cells: DataFrame | None
+
+    def _vote(self, prepared: DataFrame) -> DataFrame:
+        voted = self.trees.transform(prepared).withColumn("chances", vector_to_array("_chances"))
+        return voted.withColumn("scores", F.expr("array(chances[1] - 0.5D)" if len(self.classes) == 2 else "chances"))
 
     def with_scores(self, df: DataFrame) -> DataFrame:
-        voted = self.trees.transform(_assembled(df, self.features)).withColumn("chances", vector_to_array("_chances"))
-        scores = F.expr("array(chances[1] - 0.5D)" if len(self.classes) == 2 else "chances")
-        return voted.withColumn("scores", scores).drop("_features", "_chances", "_votes", "_voted")
+        scored = self._vote(self.preparation.transform(df))
+        return scored.drop(*scored.columns[len(df.columns) : -2])
+
+    def tally(self, data: Labelled) -> DataFrame:
+        return super().tally(data) if self.cells is None else self._vote(self.cells)
 
 
 def fit_forest_models(data: Labelled, fits: Sequence[Fit]) -> list[Forest]:
-    """One forest per request, whose settings are those of :class:`ForestSettings`. Several grow side by side."""
-    # Stating the number of classes saves MLlib a scan per forest.
+    """One forest per request, whose settings are those of :class:`ForestSettings`.
+
+    A single forest bootstraps rows. Several grow side by side on shared cells, and bootstrap those.
+    """
+    settings, inputs, stages = [ForestSettings(**fit.settings) for fit in fits], list(data.features), []
+    if len(fits) > 1:
+        inputs = [f"_bin_{index}" for index in range(len(inputs))]
+        stages = [quantile_binner(data.df, data.features, inputs, max(own.bins for own in settings))]
+    preparation = PipelineModel([*stages, VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")])
+    rows, cells, fold_sizes = preparation.transform(data.df), None, {}
+    if len(fits) > 1:
+        counted = materialize(rows.groupBy("_class", "_fold", *inputs).agg(F.count("*").alias("_weight")))
+        rows = cells = preparation.stages[-1].transform(counted.df.sortWithinPartitions("_class", "_fold", *inputs))
+        fold_sizes = dict(cells.groupBy("_fold").sum("_weight").collect())
+    # Bins are ordered, not nominal; and stating the number of classes saves MLlib a scan per forest.
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(data.classes)}}
-    rows = _assembled(data.df, data.features).withMetadata("_class", classes)
+    rows = rows.withMetadata("_features", {"ml_attr": {"num_attrs": len(inputs)}}).withMetadata("_class", classes)
 
-    def grow(fit: Fit) -> Forest:
-        estimator = ForestSettings(**fit.settings).estimator(len(data.features))
-        return Forest(data.classes, data.features, estimator.fit(rows.where(F.col("_fold") != fit.held_out)))
+    def grow(request: tuple[Fit, ForestSettings]) -> Forest:
+        fit, own = request
+        weight = sum(size for fold, size in fold_sizes.items() if fold != fit.held_out) or None
+        trees = own.estimator(len(inputs), weight).fit(rows.where(f"_fold != {fit.held_out}"))
+        return Forest(data.classes, preparation, trees, cells)
 
-    return concurrently(rows.sparkSession, grow, fits, threads=8)
+    return concurrently(rows.sparkSession, grow, zip(fits, settings), threads=8)
 
 
 def fit_forest(df: DataFrame, features: Sequence[str], label: str, **settings: object) -> Forest:

@@ -16,6 +16,7 @@ from numpy.polynomial import chebyshev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statlens.functions.arrays import numbered
 from statlens.functions.columns import column, finite, is_finite
 from statlens.functions.numeric import weighted_sum
 from statlens.models.base import NotEnoughData, Regressor
@@ -145,7 +146,7 @@ def cross_validate(
     features = list(dict.fromkeys(name for used in workflows.values() for name in used))
 
     def prepared(rows: DataFrame, held_out: str) -> DataFrame:
-        fills = [F.element_at(F.lit(list(by_fold)), column(held_out)) for by_fold in zip(*[mean.centres for mean in means])]
+        fills = [numbered(by_fold, held_out) for by_fold in zip(*[mean.centres for mean in means])]
         filled = rows.withColumns({name: F.coalesce(finite(name), fill) for name, fill in zip(impute, fills)})
         return derive(filled).where(is_finite(*features))
 

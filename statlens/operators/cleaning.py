@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statlens.functions.arrays import numbered
 from statlens.functions.columns import Names, all_of, column, columns, finite, is_finite, is_floating, names, present
 from statlens.functions.numeric import band_code
 from statlens.operators.distribution import Distribution
@@ -42,7 +43,7 @@ def recode_bands(
     if len(labels) != len(edges) + 1:
         raise ValueError("there must be one more label than edges")
     code = band_code(present(df, name), edges, closed)
-    return df.withColumns({output: F.element_at(F.lit(list(labels)), code), f"{output}_code": code})
+    return df.withColumns({output: numbered(labels, code), f"{output}_code": code})
 
 
 def fill_value(df: DataFrame, name: str, strategy: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statlens.functions.arrays import numbered
 from statlens.functions.columns import column, columns, formulas, present
 from statlens.operators.cleaning import drop_missing
 from statlens.operators.joins import lookup_join
@@ -37,7 +38,7 @@ def frequency_table(df: DataFrame, name: str, levels: Sequence | None = None, mi
     scanned = ordered_scan(counts, ["key"], position=row_number(), cum_n=running_sum("n"), total=group_sum("n"))
     return scanned.select(
         "position",
-        (F.col("key") if levels is None else F.element_at(F.lit(list(levels)), F.col("key"))).alias("level"),
+        (F.col("key") if levels is None else numbered(levels, "key")).alias("level"),
         "n",
         "cum_n",
         *formulas(percent="try_divide(100 * n, total)", cum_percent="try_divide(100 * cum_n, total)"),

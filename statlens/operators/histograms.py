@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlens.functions.columns import (
-    Names, column, columns, finite, formulas, is_finite, names, require_categorical, require_numeric,
+    Names, column, columns, finite, formulas, is_finite, names, quoted, require_categorical, require_numeric,
 )
 from statlens.functions.numeric import band_code, equal_width_bin, step_between
 from statlens.operators.cleaning import drop_missing
@@ -115,6 +118,23 @@ def quantile_bins(df: DataFrame, name: str, groups: int = 10) -> DataFrame:
     return listed.join(counts, "bin", "left").fillna(0, ["n"])
 
 
+def quantile_binner(df: DataFrame, inputs: Sequence[str], outputs: Sequence[str], bins: int) -> Bucketizer:
+    """A transformer that numbers each input's bins of about equal count, learnt from sketches in one scan.
+
+    A value that is several quantiles at once gets a bin to itself.
+    """
+
+    def borders(quantiles: list[float] | None) -> list[float]:
+        counts = Counter(quantiles or [0.0])
+        own_bins = {math.nextafter(value, math.inf) for value, count in counts.items() if count > 1}
+        return sorted({-math.inf, *counts, *own_bins, math.inf})
+
+    shares = ", ".join(f"{step / bins!r}D" for step in range(1, bins))
+    sketches = [F.expr(f"percentile_approx({quoted(name)}, array({shares}), {10 * bins})") for name in inputs]
+    splits = [borders(quantiles) for quantiles in df.agg(*sketches).first()]
+    return Bucketizer(splitsArray=splits, inputCols=list(inputs), outputCols=list(outputs), handleInvalid="keep")
+
+
 def binned_group_counts(
     df: DataFrame, name: str, first: str, second: str, groups: int = 10, most_levels: int = 10
 ) -> DataFrame:

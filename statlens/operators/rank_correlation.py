@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlens.functions.columns import finite, formulas, is_finite, require_numeric
 from statlens.functions.probability import normal_tail, reported
 from statlens.operators.correlation import correlation_from, with_significance
+from statlens.operators.histograms import quantile_binner
 from statlens.operators.joins import lookup_join
 from statlens.operators.ordering import group_sum, ordered_scan, row_number, running_sum
 from statlens.operators.reshape import literal_table, stacked
@@ -134,13 +132,6 @@ def kendall_test(df: DataFrame, pairs: Pairs) -> DataFrame:
     )
 
 
-def _splits(quantiles: Sequence[float] | None) -> list[float]:
-    """Bin borders at the quantiles. A value that is several quantiles at once gets a bin to itself."""
-    counts = Counter(quantiles or [0.0])
-    own_bins = {math.nextafter(value, math.inf) for value, count in counts.items() if count > 1}
-    return sorted({-math.inf, *counts, *own_bins, math.inf})
-
-
 def approximate_kendall(df: DataFrame, pairs: Pairs, bins: int = 500) -> DataFrame:
     """Tau-b of columns with very many distinct values, within 4/``bins`` of the exact figure and usually far closer.
 
@@ -150,8 +141,6 @@ def approximate_kendall(df: DataFrame, pairs: Pairs, bins: int = 500) -> DataFra
     values = [F.when(is_finite(*pair), finite(name) + 0.0) for pair in pairs for name in pair]
     inputs, outputs = ([f"{prefix}_{index}" for index in range(len(values))] for prefix in ("value", "bin"))
     points = df.select(*values).toDF(*inputs)
-    shares = ", ".join(f"{step / bins!r}D" for step in range(bins + 1))
-    quantiles = points.agg(*[F.expr(f"percentile_approx({name}, array({shares}), {10 * bins})") for name in inputs]).first()
-    binner = Bucketizer(splitsArray=[_splits(found) for found in quantiles], inputCols=inputs, outputCols=outputs)
+    binner = quantile_binner(points, inputs, outputs, bins)
     binned = [(F.col(x), F.col(y)) for x, y in zip(outputs[::2], outputs[1::2])]
     return _tau(_Contingency.of(binner.transform(points), binned), pairs).select("var_a", "var_b", "n", "tau_b")

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlens.functions.columns import formulas, quoted
 from statlens.session import BROADCAST_BYTES, SMALL_TABLE_ROWS, checkpoint_root, setting
 
+_SIZE = "statlens_size"
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -64,9 +66,11 @@ def materialize(df: DataFrame) -> Sized:
 
     A small table comes back as one partition, so the grouping, windows and joins that follow need no shuffle.
     """
-    size = Observation()
-    stored = checkpointed(df.observe(size, *formulas(rows="count(1)", bytes=f"sum({_row_bytes(df.schema)})")))
-    table = Sized(stored, size.get["rows"], size.get["bytes"] or 0)
+    measured = df.observe(_SIZE, *formulas(rows="count(1)", bytes=f"coalesce(sum({_row_bytes(df.schema)}), 0)"))
+    stored = checkpointed(measured)
+    # Read from the execution, because once a session has used an Observation its MLlib forests fail to serialize.
+    size = measured._jdf.queryExecution().observedMetrics().apply(_SIZE)
+    table = Sized(stored, size.getLong(0), size.getLong(1))
     return replace(table, df=stored.coalesce(1)) if table.is_small else table
 
 

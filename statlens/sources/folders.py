@@ -16,18 +16,28 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from statlens.functions.columns import formulas
 from statlens.operators.joins import lookup_join
+from statlens.operators.reshape import literal_table
 from statlens.operators.sizing import checkpointed
 from statlens.sources.versions import make_folder
 
 WHOLE_FILE_BYTES = 64 * 2**20
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every non-empty file of a folder and its subfolders as ``(path, length, content)``."""
+def _filled_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     return files.select(F.col("_metadata.file_path").alias("path"), "length", "content")
 
 
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Every file of a folder and its subfolders as ``(path, length, content)``."""
+    files = _filled_files(spark, folder, pattern)
+    # Spark lists empty files but does not scan them. An empty delivery is a fault worth reporting, so they are added.
+    if files.count() == len(files._jdf.inputFiles()):
+        return files
+    listed = literal_table(spark, [(re.sub("^file:/+", "file:/", path),) for path in files.inputFiles()], "path string")
+    return files.union(listed.join(files.select("path"), "path", "left_anti").selectExpr("path", "0", "X''"))
+
+
 def _lines_of_large_files(lines: DataFrame) -> DataFrame:
     """Number lines that several tasks have read: by their place in the split, plus the lines of earlier splits."""
     # The split layout and the running ids belong to one particular scan, so that scan is stored.
@@ -50,10 +60,10 @@ def read_lines(
     A line ends at LF, at CRLF and, with ``lone_cr``, at a CR on its own. Files up to ``whole_file_bytes`` are read
     whole, which needs no shuffle; larger ones are split over tasks.
     """
-    files = read_files(spark, folder, pattern)
+    files = _filled_files(spark, folder, pattern)
     line_break = r"\r\n|\n|\r" if lone_cr else r"\r\n|\n"
     pieces = F.split(F.regexp_replace(F.col("content").cast("string"), rf"(?:{line_break})\z", ""), line_break)
-    lines = files.where(F.col("length").between(1, whole_file_bytes)).select("path", F.posexplode(pieces))
+    lines = files.where(F.col("length") <= whole_file_bytes).select("path", F.posexplode(pieces))
     lines = lines.selectExpr("path", "pos + 1L AS line_no", "col AS line")
     if files.where(F.col("length") > whole_file_bytes).count() == 0:
         return lines
