@@ -15,6 +15,10 @@ ColumnLike = Column | str
 Names = str | Sequence[str] | None
 
 
+class WrongColumnType(TypeError):
+    """An operator needs a number where it was given a category, or the reverse."""
+
+
 def quoted(name: str) -> str:
     """A column name as SQL text. Dots, spaces and backticks are part of the name."""
     return "`" + name.replace("`", "``") + "`"
@@ -77,14 +81,14 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def require_numeric(df: DataFrame, *wanted: str) -> None:
-    """Raise ``TypeError`` unless all these columns hold numbers."""
+    """Raise :class:`WrongColumnType` unless all these columns hold numbers."""
     wrong = [name for name in wanted if not is_numeric(df, name)]
     if wrong:
-        raise TypeError(f"not numeric: {', '.join(wrong)}")
+        raise WrongColumnType(f"not numeric: {', '.join(wrong)}")
 
 
 def require_categorical(df: DataFrame, *wanted: str) -> None:
-    """Raise ``TypeError`` if any of these columns holds numbers."""
+    """Raise :class:`WrongColumnType` if any of these columns holds numbers."""
     wrong = [name for name in wanted if is_numeric(df, name)]
     if wrong:
-        raise TypeError(f"not categorical: {', '.join(wrong)}")
+        raise WrongColumnType(f"not categorical: {', '.join(wrong)}")

@@ -14,7 +14,7 @@ from statlens.functions.columns import ColumnLike, column
 LETTER = r"\p{L}"
 DIGIT = r"\p{Nd}"
 SPACE = r"\p{IsWhite_Space}"
-WORD_CHARACTER = rf"{LETTER}{DIGIT}_"
+WORD_CHARACTER = r"\p{javaLetterOrDigit}_"
 
 LETTERS = rf"{LETTER}+"
 WORD = rf"[{WORD_CHARACTER}]+"

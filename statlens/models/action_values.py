@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from statlens.functions.columns import Names, columns, formulas, is_finite, names
 from statlens.models.base import NotEnoughData
 from statlens.models.network import Network
-from statlens.models.passes import NumericRows, as_matrix
+from statlens.operators.passes import NumericRows, as_matrix
 from statlens.models.training import Optimiser
 from statlens.operators.joins import lookup_join
 from statlens.operators.reshape import literal_table

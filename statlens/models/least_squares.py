@@ -20,7 +20,7 @@ from statlens.functions.arrays import numbered
 from statlens.functions.columns import column, finite, is_finite
 from statlens.functions.numeric import weighted_sum
 from statlens.models.base import NotEnoughData, Regressor
-from statlens.models.passes import NumericRows
+from statlens.operators.passes import NumericRows
 from statlens.models.scaling import Scaler
 from statlens.operators.regression import regression_scores
 from statlens.operators.reshape import stacked

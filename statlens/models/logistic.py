@@ -1,6 +1,6 @@
 """L2-penalised logistic regression on standardised features, for two or more classes.
 
-Newton's method needs about ten passes where MLlib's quasi-Newton method needs many dozens, and all the candidates
+Newton's method needs a few passes where MLlib's quasi-Newton method needs many dozens, and all the candidates
 and folds of a search share those passes.
 """
 
@@ -20,7 +20,6 @@ from statlens.functions.numeric import weighted_sum
 from statlens.models.base import NotEnoughData
 from statlens.models.labelled import NO_FOLD, Classifier, Fit, Labelled, MatrixClassifier
 from statlens.models.newton import Design, Problem, minimise
-from statlens.models.passes import NumericRows
 from statlens.models.scaling import Scaler
 from statlens.operators.joins import lookup_join
 from statlens.operators.levels import level_table
@@ -49,9 +48,10 @@ class LinearClassifier(MatrixClassifier):
 
 def _binary_loss(weights: np.ndarray, design: np.ndarray, labels: np.ndarray) -> tuple:
     scores = weights[0] @ design
-    softplus = np.logaddexp(0, scores)
-    chance = np.exp(scores - softplus)
-    return (softplus - labels * scores).sum(), design @ (chance - labels), (design * (chance * (1 - chance))) @ design.T
+    small = np.exp(-np.abs(scores))
+    loss = (np.maximum(scores, 0) + np.log1p(small)).sum() - labels @ scores
+    chance = np.where(scores > 0, 1, small) / (1 + small)
+    return loss, design @ (chance - labels), (design * (chance * (1 - chance))) @ design.T
 
 
 def _multinomial_loss(weights: np.ndarray, design: np.ndarray, labels: np.ndarray) -> tuple:
@@ -74,7 +74,7 @@ def fit_logistic_models(data: Labelled, fits: Sequence[Fit]) -> list[LinearClass
     designs = [Design(fold, scaler.apply) for fold, scaler in enumerate(data.scalers)]
     loss = _binary_loss if binary else _multinomial_loss
     problems = [Problem(designs[fit.held_out], loss, fit.settings.get("c", 1.0), start, _TOLERANCE) for fit in fits]
-    minimise(data.rows, problems)
+    minimise(data, problems)
     return [LinearClassifier(data.classes, data.scalers[fit.held_out], problem.weights) for fit, problem in zip(fits, problems)]
 
 
@@ -97,37 +97,43 @@ class MixedClassifier(Classifier):
         return scored.withColumn("scores", F.expr("array(scores[0] + coalesce(_weight, 0))")).drop("_weight")
 
 
-def _dense_weights(coded: DataFrame, scaler: Scaler, levels: int, c: float) -> np.ndarray:
+def _dense_weights(rows: DataFrame, levels: int, c: float) -> np.ndarray:
     def expand(features: np.ndarray) -> np.ndarray:
-        return np.vstack([scaler.apply(features[:-1]), features[-1] == np.arange(1, levels + 1)[:, None]])
+        return np.vstack([features[:-1], features[-1] == np.arange(levels)[:, None]])
 
-    problem = Problem(Design(NO_FOLD, expand), _binary_loss, c, np.zeros((1, len(scaler.features) + levels + 1)), _TOLERANCE)
-    with NumericRows.cached(coded, ["_label", F.lit(1), *scaler.features, "_code"]) as rows:
-        minimise(rows, [problem])
+    start = np.zeros((1, len(rows.columns) - 2 + levels + 1))
+    problem = Problem(Design(NO_FOLD, expand), _binary_loss, c, start, _TOLERANCE)
+    with Labelled.cached(rows, [*rows.columns[2:], "_code"], "_label") as data:
+        minimise(data, [problem])
     return problem.weights[0]
 
 
-def _sparse_weights(coded: DataFrame, scaler: Scaler, c: float) -> np.ndarray:
-    inputs = {f"_z{index}": score for index, score in enumerate(scaler.columns())}
-    rows = coded.withColumns(inputs).select("_label", "_code", *inputs)
-    # Rows without a level take the last index, which the encoder drops.
-    last = rows.agg(F.max("_code")).first()[0]
-    rows = rows.withColumn("_index", F.coalesce(F.col("_code") - 1, F.lit(last)).cast("double"))
-    encoder = OneHotEncoder(inputCol="_index", outputCol="_levels").fit(literal_table(coded.sparkSession, [(last,)], "_index double"))
-    vectors = VectorAssembler(inputCols=[*inputs, "_levels"], outputCol="features").transform(encoder.transform(rows))
-    solver = LogisticRegression(labelCol="_label", regParam=1 / (c * scaler.rows), standardization=False, maxIter=500, tol=1e-12)
+def _sparse_weights(rows: DataFrame, levels: int, c: float) -> np.ndarray:
+    highest = literal_table(rows.sparkSession, [(levels,)], "_code bigint")
+    encoded = OneHotEncoder(inputCol="_code", outputCol="_indicators", dropLast=True).fit(highest).transform(rows)
+    vectors = VectorAssembler(inputCols=encoded.columns[2:], outputCol="features").transform(encoded)
+    penalty = 1 / (c * rows.count())
+    solver = LogisticRegression(labelCol="_label", regParam=penalty, standardization=False, maxIter=500, tol=1e-12)
     model = solver.fit(vectors)
     return np.append(model.coefficients.toArray(), model.intercept)
 
 
-def fit_logistic_with_category(df: DataFrame, features: Sequence[str], category: str, label: str, c: float = 1.0) -> MixedClassifier:
+def fit_logistic_with_category(
+    df: DataFrame, features: Sequence[str], category: str, label: str, c: float = 1.0
+) -> MixedClassifier:
     """Fit a 0/1 label on numeric features, whose gaps take the mean, and an unscaled indicator per level."""
-    usable = df.where(column(label).isin(0, 1)).withColumn("_label", column(label).cast("double"))
-    if usable.select("_label").distinct().count() < 2:
+    usable = df.where(column(label).isin(0, 1))
+    if usable.select(column(label)).distinct().count() < 2:
         raise NotEnoughData("a classifier needs rows of both classes")
     scaler, levels = Scaler.fit(usable, features, fill_gaps=True), level_table(usable, category)
-    coded = lookup_join(usable, levels, category, "left")
-    weights = _dense_weights(coded, scaler, levels.rows, c) if levels.rows <= MOST_DENSE_LEVELS else _sparse_weights(coded, scaler, c)
-    per_code = literal_table(df.sparkSession, enumerate(weights[len(features) : -1], start=1), "_code bigint, _weight double")
+    # Codes count from 0 here; rows without a level take the code after the last, which has no indicator.
+    rows = lookup_join(usable, levels, category, "left").select(
+        column(label).alias("_label"),
+        F.expr(f"coalesce(_code - 1, {levels.rows}) AS _code"),
+        *[score.alias(f"_score_{index}") for index, score in enumerate(scaler.columns())],
+    )
+    weights = (_dense_weights if levels.rows <= MOST_DENSE_LEVELS else _sparse_weights)(rows, levels.rows, c)
     numeric = LinearClassifier((0, 1), scaler, np.append(weights[: len(features)], weights[-1])[None])
-    return MixedClassifier((0, 1), numeric, category, levels.df.join(per_code, "_code").select(column(category), "_weight"))
+    per_code = enumerate(weights[len(features) : -1], start=1)
+    per_level = levels.df.join(literal_table(df.sparkSession, per_code, "_code bigint, _weight double"), "_code")
+    return MixedClassifier((0, 1), numeric, category, per_level.select(column(category), "_weight"))

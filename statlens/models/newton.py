@@ -1,18 +1,23 @@
-"""Damped Newton steps for many penalised linear fits at once, with one pass over the table per step."""
+"""Newton steps for many penalised linear fits at once, with one pass over the table per step."""
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from statlens.models.labelled import FEATURES, FOLD, LABEL
-from statlens.models.passes import NumericRows
+from statlens.models.labelled import DRAW, FEATURES, FOLD, LABEL, Labelled
 
 log = logging.getLogger(__name__)
 
+_GROWTH = 32
+_MOST_PASSES = 200
+
 # Summed loss, its gradient and its Hessian (and any further sums) from weights, design matrix and class codes.
 Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple]
 
@@ -26,61 +31,88 @@ class Design:
 
     def build(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The training rows' design matrix, whose last row is the constant, and their class codes."""
-        training = block[:, block[FOLD] != self.held_out]
+        training = np.compress(block[FOLD] != self.held_out, block, axis=1)
         return np.vstack([self.expand(training[FEATURES]), np.ones(training.shape[1])]), training[LABEL].astype(int)
 
 
 class Problem:
-    """Minimise ``cost`` times the summed loss plus half the squared weights. The last column is not penalised."""
+    """Minimise ``cost`` times the summed loss plus half the squared weights. The last column is not penalised.
+
+    Steps are confined to a trust region. Unlike shortening a step that went too far, this holds back only the
+    directions in which few rows constrain the weights.
+    """
 
     def __init__(self, design: Design, loss: Loss, cost: float, start: np.ndarray, tolerance: float):
         if cost <= 0:
             raise ValueError("the cost must be positive")
-        self.design, self.loss, self.cost, self.tolerance = design, loss, cost, tolerance
-        self.weights, self.done = start, False
+        self.design, self.loss, self.cost, self.tolerance, self.weights = design, loss, cost, tolerance, start
         self._penalised = np.broadcast_to(np.arange(start.shape[1]) < start.shape[1] - 1, start.shape).ravel()
+        self._radius = np.inf
         self.restart()
 
     def restart(self) -> None:
-        """Accept the current weights whatever their objective, as is needed after a change of the loss."""
-        self.objective, self._accepted, self._slope, self.done = np.inf, self.weights, 0.0, False
+        """Accept the current weights whatever their objective, as is needed when the loss or the rows change."""
+        self.objective, self._promised, self.done = np.inf, 0.0, False
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Move on, given the loss and its derivatives at the current weights."""
+        """Propose the next weights, given the loss and its derivatives at the current ones."""
         penalised = self.weights.ravel() * self._penalised
         objective = self.cost * loss + penalised @ penalised / 2
-        if not objective <= self.objective + 1e-4 * self._slope:
-            # The step went too far: retreat to the minimum of the parabola through what is known of the line.
-            share = np.clip(np.nan_to_num(-self._slope / 2 / (objective - self.objective - self._slope)), 0.02, 0.5)
-            self.weights, self._slope = self._accepted + share * (self.weights - self._accepted), share * self._slope
-            self.done = -self._slope <= 1e-14 * self.objective
-            return
-        gradient = self.cost * gradient.ravel() + penalised
-        curvature = self.cost * hessian + np.diag(self._penalised)
-        # The trace of damping settles directions in which the loss is flat, such as a shift of all intercepts.
-        step = -np.linalg.solve(curvature + np.diag(1e-10 * (1 + np.diag(curvature))), gradient)
-        self.objective, self._accepted, self._slope = objective, self.weights, gradient @ step
-        self.weights = self.weights + step.reshape(self.weights.shape)
-        self.done = -self._slope <= self.tolerance * max(objective, self.cost)
-
-
-def minimise(rows: NumericRows, problems: Sequence[Problem], most_passes: int = 200) -> None:
-    """Advance all problems until each is done. Their ``weights`` then hold the solutions."""
-    for _ in range(most_passes):
-        active = [problem for problem in problems if not problem.done]
+        gain = self.objective - objective
+        if not gain > self._promised / 4:
+            self._radius = np.linalg.norm(self.weights - self._accepted) / 4
+        elif gain > self._promised * 3 / 4:
+            self._radius *= 2
+        if gain > 0:
+            curvatures, self._axes = np.linalg.eigh(self.cost * hessian + np.diag(self._penalised))
+            # The floor settles directions in which the loss is flat, such as a shift of all intercepts.
+            self._curvatures = np.maximum(curvatures, 1e-12 * max(curvatures[-1], 1))
+            self._slopes = (self.cost * gradient.ravel() + penalised) @ self._axes
+            self.objective, self._accepted = objective, self.weights
+
+        damping = 0.0
+        while np.linalg.norm(step := -self._slopes / (self._curvatures + damping)) > self._radius:
+            damping = 1.5 * damping + self._curvatures[0] / 2
+        self._promised = -step @ (self._slopes + self._curvatures * step / 2)
+        self.weights = self._accepted + (self._axes @ step).reshape(self.weights.shape)
+        decrement = self._slopes @ (self._slopes / self._curvatures)
+        scale = max(self.objective, self.cost)
+        self.done = decrement <= self.tolerance * scale or self._promised <= 1e-14 * scale
+
+
+def _evaluate(trials: dict[Design, list], block: np.ndarray) -> list[tuple]:
+    terms = {}
+    for design, sharing in trials.items():
+        matrix, labels = design.build(block)
+        terms |= {index: loss(weights, matrix, labels) for index, loss, weights in sharing}
+    return [terms[index] for index in sorted(terms)]
+
+
+def _solve(summarise: Callable, problems: Sequence[Problem], share: float) -> None:
+    """Advance all problems until each is done, on a share of the rows that stands for all of them."""
+    for problem in problems:
+        problem.restart()
+    for _ in range(_MOST_PASSES):
+        active, trials = [problem for problem in problems if not problem.done], {}
         if not active:
-            return
-        by_design = {}
+            break
         for index, problem in enumerate(active):
-            by_design.setdefault(problem.design, []).append((index, problem.loss, problem.weights))
-
-        def evaluate(block: np.ndarray, by_design: dict = by_design) -> list[tuple]:
-            terms = {}
-            for design, trials in by_design.items():
-                matrix, labels = design.build(block)
-                terms |= {index: loss(weights, matrix, labels) for index, loss, weights in trials}
-            return [terms[index] for index in sorted(terms)]
-
-        for problem, terms in zip(active, rows.summarise(evaluate)):
-            problem.advance(*terms)
-    log.warning("some fits had not converged after %d passes", most_passes)
+            trials.setdefault(problem.design, []).append((index, problem.loss, problem.weights))
+        for problem, terms in zip(active, summarise(partial(_evaluate, trials))):
+            problem.advance(*[term / share for term in terms])
+
+
+def minimise(data: Labelled, problems: Sequence[Problem]) -> None:
+    """Solve all problems on all rows. Their ``weights`` then hold the solutions.
+
+    Newton's method is quick only near the solution. So it first runs on the pilot rows and on ever larger random
+    shares, each solution starting the next, and few passes over the whole table remain.
+    """
+    pilot_share = data.pilot[DRAW].max()
+    _solve(lambda summary: summary(data.pilot), problems, pilot_share)
+    stages = max(math.ceil(-math.log(pilot_share, _GROWTH)), 1)
+    for share in np.geomspace(pilot_share, 1, stages + 1)[1:-1]:
+        _solve(data.rows.where(F.col(f"v{DRAW}") <= share).summarise, problems, share)
+    _solve(data.rows.summarise, problems, 1.0)
+    if not all(problem.done for problem in problems):
+        log.warning("some fits had not converged after %d passes", _MOST_PASSES)

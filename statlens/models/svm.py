@@ -13,21 +13,16 @@ from dataclasses import dataclass
 from functools import cache, partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlens.functions.columns import columns, finite
-from statlens.functions.random import random_bits
-from statlens.models.labelled import Fit, Labelled, MatrixClassifier
+from statlens.functions.columns import finite
+from statlens.models.labelled import FEATURES, FOLD, Fit, Labelled, MatrixClassifier
 from statlens.models.logistic import LinearClassifier
 from statlens.models.newton import Design, Problem, minimise
-from statlens.models.passes import as_matrix
 from statlens.models.scaling import Scaler
 
-# Landmarks are chosen among this many random rows.
-_LANDMARK_POOL = 2048
-
 
 @dataclass(frozen=True)
 class SvmSettings:
@@ -42,7 +37,6 @@ class SvmSettings:
     degree: int = 3
     landmarks: int = 64
     gap: float = 0.01
-    seed: int = 42
 
     def __post_init__(self):
         if self.kernel not in ("linear", "rbf", "poly"):
@@ -115,30 +109,35 @@ class KernelClassifier(MatrixClassifier):
         return sum(terms, np.repeat(self.weights[:, -1:], features.shape[1], axis=1))
 
     def with_scores(self, df: DataFrame) -> DataFrame:
-        def on_batch(*features: pd.Series) -> pd.Series:
-            return pd.Series(list(self.scores(np.array(features, dtype=float)).T))
+        def on_batch(*features: pa.Array) -> pa.Array:
+            scores = self.scores(np.array([values.to_numpy(zero_copy_only=False) for values in features]))
+            return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(scores)), scores.T.ravel())
 
-        return df.withColumn("scores", F.pandas_udf(on_batch, "array<double>")(*map(finite, self.features.scaler.features)))
+        inputs = map(finite, self.features.scaler.features)
+        return df.withColumn("scores", F.arrow_udf(on_batch, "array<double>")(*inputs))
 
 
 def _smooth_hinge(positive: int, softness: float, weights: np.ndarray, design: np.ndarray, labels: np.ndarray) -> tuple:
-    """Softplus of the margin's shortfall, its derivatives, and what the smoothing adds to the duality gap."""
+    """The hinge rounded to a hyperbola, its derivatives, and what the rounding adds to the duality gap.
+
+    A hyperbola keeps some curvature far from the margin, which stops Newton steps from overshooting where rows
+    are sparse.
+    """
     sides = np.where(labels == positive, 1.0, -1.0)
     shortfall = 1 - sides * (weights[0] @ design)
-    softplus = np.logaddexp(0, shortfall / softness)
-    active = np.exp(shortfall / softness - softplus)
-    near = np.abs(shortfall) < 12 * softness
-    bent = design[:, near] * np.sqrt(active[near] * (1 - active[near]) / softness)
+    radius = np.sqrt(shortfall * shortfall + softness**2)
+    active = (1 + shortfall / radius) / 2
+    bent = design * (softness / (radius * np.sqrt(2 * radius)))
     gap = (np.maximum(shortfall, 0) - active * shortfall).sum()
-    return softness * softplus.sum(), -design @ (sides * active), bent @ bent.T, gap
+    return active @ radius, design @ (-sides * active), bent @ bent.T, gap
 
 
 class _MarginProblem(Problem):
     """One class against the rest. Whenever the smoothed problem is solved but the gap is too wide, it sharpens."""
 
     def __init__(self, design: Design, width: int, positive: int, settings: SvmSettings):
-        self._positive, self._softness, self._gap = positive, 0.25, settings.gap
-        super().__init__(design, partial(_smooth_hinge, positive, 0.25), settings.c, np.zeros((1, width + 1)), settings.gap / 10)
+        self._positive, self._softness, self._gap = positive, 1.0, settings.gap
+        super().__init__(design, partial(_smooth_hinge, positive, 1.0), settings.c, np.zeros((1, width + 1)), settings.gap / 10)
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray, gap: float = 0.0) -> None:
         super().advance(loss, gradient, hessian)
@@ -152,21 +151,14 @@ def fit_svm_models(data: Labelled, fits: Sequence[Fit]) -> list[MatrixClassifier
     """One model per request, whose settings are those of :class:`SvmSettings`."""
 
     @cache
-    def pool(seed: int) -> np.ndarray:
-        drawn = data.df.orderBy(random_bits(seed, "landmarks", "_fold", *data.features)).limit(_LANDMARK_POOL)
-        return as_matrix(drawn.select("_fold", *columns(data.features)).toArrow())
-
-    @cache
-    def design(held_out: int, kernel: Kernel | None, landmarks: int, seed: int) -> Design:
-        scaler = data.scalers[held_out]
-        if kernel is None:
-            return Design(held_out, scaler.apply)
-        return Design(held_out, _KernelMap.choose(scaler, kernel, pool(seed)[1:, pool(seed)[0] != held_out], landmarks))
+    def design(held_out: int, kernel: Kernel | None, landmarks: int) -> Design:
+        scaler, pool = data.scalers[held_out], data.pilot[FEATURES, data.pilot[FOLD] != held_out]
+        return Design(held_out, scaler.apply if kernel is None else _KernelMap.choose(scaler, kernel, pool, landmarks))
 
     def problems_of(fit: Fit) -> list[Problem]:
         settings = SvmSettings(**fit.settings)
         kernel = None if settings.kernel == "linear" else Kernel.of(settings, data.scalers[fit.held_out])
-        shared = design(fit.held_out, kernel, settings.landmarks, settings.seed)
+        shared = design(fit.held_out, kernel, settings.landmarks)
         width = len(data.features) if kernel is None else len(shared.expand.whitening)
         positives = [1] if len(data.classes) == 2 else range(len(data.classes))
         return [_MarginProblem(shared, width, positive, settings) for positive in positives]
@@ -178,11 +170,11 @@ def fit_svm_models(data: Labelled, fits: Sequence[Fit]) -> list[MatrixClassifier
         return LinearClassifier(data.classes, data.scalers[fit.held_out], weights)
 
     problems = [problems_of(fit) for fit in fits]
-    minimise(data.rows, [problem for group in problems for problem in group])
+    minimise(data, [problem for group in problems for problem in group])
     return [model_of(fit, solved) for fit, solved in zip(fits, problems)]
 
 
-def fit_svm(df: DataFrame, features: Sequence[str], label: str, **settings: object) -> MatrixClassifier:
+def fit_svm(df: DataFrame, features: Sequence[str], label: str, key: str | None = None, **settings: object) -> MatrixClassifier:
     """Fit one classifier on the complete rows, with the settings of :class:`SvmSettings`."""
-    with Labelled.cached(df, features, label) as data:
+    with Labelled.cached(df, features, label, key=key) as data:
         return fit_svm_models(data, [Fit(settings)])[0]

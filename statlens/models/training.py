@@ -14,7 +14,7 @@ from statlens.functions.arrays import argmax
 from statlens.functions.random import random_bits
 from statlens.models.base import Model, NotEnoughData
 from statlens.models.network import Network
-from statlens.models.passes import NumericRows
+from statlens.operators.passes import NumericRows
 from statlens.models.scaling import Scaler
 from statlens.sources.versions import find_version, new_version, read_text, write_text
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlens.functions.columns import (
-    Names, column, columns, formulas, is_finite, require_categorical, require_numeric,
+    Names, column, columns, formulas, is_finite, require_categorical,
 )
 from statlens.operators.distribution import Distribution
 from statlens.operators.joins import lookup_join
@@ -33,19 +33,14 @@ def _boxes(values: Distribution) -> DataFrame:
     return boxes.withColumnRenamed("n_valid", "n")
 
 
-def _values(df: DataFrame, name: str, by: Names) -> Distribution:
-    require_numeric(df, name)
-    return Distribution.of(df.where(is_finite(name)), name, by)
-
-
 def box_stats(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     """Count, mean, exact quartiles, fences, whiskers and the number of outliers, per group that has values."""
-    return _boxes(_values(df, name, by))
+    return _boxes(Distribution.of_present(df, name, by))
 
 
 def box_outliers(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     """The rows strictly outside their group's fences, with both fences and the ``side``."""
-    values = _values(df, name, by)
+    values = Distribution.of_present(df, name, by)
     limits = values.summary().withColumns(fences()).select(*columns(by), "fence_low", "fence_high")
     side = F.when(column(name) < F.col("fence_low"), "low").when(column(name) > F.col("fence_high"), "high")
     joined = lookup_join(df.where(is_finite(name)), values.counts.reduced(limits), by)
@@ -54,7 +49,7 @@ def box_outliers(df: DataFrame, name: str, by: Names = None) -> DataFrame:
 
 def box_by_group(df: DataFrame, name: str, by: Names) -> DataFrame:
     """Boxes numbered from 1 by ascending median, and at position 0 the box of all groups together."""
-    values = _values(df, name, by)
+    values = Distribution.of_present(df, name, by)
     groups = with_position(values.counts.reduced(_boxes(values)), ["median", *values.by])
     overall = _boxes(values.pooled()).withColumn("position", F.lit(0))
     return groups.unionByName(overall, allowMissingColumns=True).withColumn("position", F.col("position").cast("int"))
@@ -66,7 +61,7 @@ def box_extreme_groups(df: DataFrame, name: str, by: str, levels: Sequence | Non
     ``overall_mean`` covers all values, also those of groups that are missing or cut.
     """
     require_categorical(df, by)
-    values = _values(df, name, by)
+    values = Distribution.of_present(df, name, by)
     place = F.col("mean") if levels is None else level_code(by, levels)
     groups = materialize(_boxes(values).withColumn("_place", place).where(column(by).isNotNull() & place.isNotNull()))
     if groups.rows > 2 * each_end:

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations, product
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlens.functions.columns import ColumnLike, Names, columns, finite, formulas, is_finite, names, require_numeric
 from statlens.functions.probability import reported, student_two_sided
-from statlens.operators.levels import level_code
+from statlens.operators.passes import NumericRows
 from statlens.operators.reshape import literal_table
-from statlens.operators.sizing import materialize
 
 # A correlation this close to 1 or -1 is perfect; its t would only measure rounding errors.
 _PERFECT = "abs(r) >= 1 - 1e-12"
@@ -77,111 +77,119 @@ def pearson_test(df: DataFrame, x: str, y: str, by: Names = None, confidence: fl
     )
 
 
-def _pattern_moments(df: DataFrame, among: list[str], by: Names) -> DataFrame:
-    """Means, ranges and covariances of the rows that share one pattern of gaps."""
-    values = [f"_value_{index}" for index in range(len(among))]
-    rows = df.select(*columns(by), *[finite(name).alias(value) for name, value in zip(among, values)])
-
-    def each(template: str) -> str:
-        return f"array({', '.join(template.format(value) for value in values)})"
-
-    covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(values, 2))
-    pattern = F.expr("concat(" + ", ".join(f"if({value} IS NULL, '-', '+')" for value in values) + ")")
-    return rows.groupBy(*columns(by), pattern.alias("pattern")).agg(
-        *formulas(
-            rows="count(1)",
-            means=each("avg({})"),
-            lows=each("min({})"),
-            highs=each("max({})"),
-            covariances=f"array({covariances})",
+class _Moments(NamedTuple):
+    """Matrices whose entry ``[a, b]`` describes variable a over the rows in which b is present too."""
+
+    n: np.ndarray
+    means: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def of(cls, block: np.ndarray) -> _Moments:
+        present = ~np.isnan(block)
+        mask = present.astype(float)
+        centres = np.nansum(block, axis=1, keepdims=True) / np.maximum(mask.sum(axis=1, keepdims=True), 1)
+        centred = np.where(present, block - centres, 0)
+        n, sums = mask @ mask.T, centred @ mask.T
+        offsets = sums / np.maximum(n, 1)
+        shared = [block if own.all() else np.compress(own, block, axis=1) for own in present]
+        lows = np.array([np.fmin.reduce(rows, axis=1, initial=np.inf) for rows in shared]).T
+        highs = np.array([np.fmax.reduce(rows, axis=1, initial=-np.inf) for rows in shared]).T
+        squares, products = np.square(centred) @ mask.T - sums * offsets, centred @ centred.T - sums * offsets.T
+        return cls(n, centres + offsets, squares, products, lows, highs)
+
+    def merged(self, other: _Moments) -> _Moments:
+        """The pairwise update of Chan, Golub and LeVeque (1979)."""
+        n, shift = self.n + other.n, other.means - self.means
+        share = other.n / np.maximum(n, 1)
+        return _Moments(
+            n,
+            self.means + share * shift,
+            self.squares + other.squares + self.n * share * shift * shift,
+            self.products + other.products + self.n * share * shift * shift.T,
+            np.minimum(self.lows, other.lows),
+            np.maximum(self.highs, other.highs),
         )
-    )
 
+    def figures(self, a: int, b: int) -> tuple[int, float | None, float | None]:
+        """The count, sample covariance and correlation of one pair."""
+        a, b, n = min(a, b), max(a, b), int(self.n[a, b])
+        if self.lows[a, b] >= self.highs[a, b] or self.lows[b, a] >= self.highs[b, a]:
+            return n, 0.0 if n > 1 else None, None
+        r = 1.0 if a == b else self.products[a, b] / np.sqrt(self.squares[a, b]) / np.sqrt(self.squares[b, a])
+        return n, float(self.products[a, b]) / (n - 1), float(np.clip(r, -1, 1))
 
-def correlation_matrix(df: DataFrame, among: Sequence[str], by: Names = None, deletion: Names = "pairwise") -> DataFrame:
-    """Sample covariance and correlation of every ordered pair of columns, in long form.
 
-    ``deletion`` is 'pairwise', 'listwise' or a list of both. The table is scanned once whatever is asked: moments
-    are taken per pattern of missing values, and each pair then pools the patterns that it may use.
-    """
-    among, deletions, size = list(among), names(deletion), len(among)
-    require_numeric(df, *among)
-    if not deletions or set(deletions) - {"pairwise", "listwise"}:
-        raise ValueError("deletion must be 'pairwise' or 'listwise'")
-    patterns = _pattern_moments(df, among, by)
-    if not names(by):
-        patterns = patterns.unionByName(literal_table(df.sparkSession, [(0,)], "rows bigint"), allowMissingColumns=True)
-    cells = (
-        patterns.withColumn("deletion", F.explode(F.lit(deletions)))
-        .select("*", F.posexplode(F.lit(among)).alias("a", "var_a"))
-        .select("*", F.posexplode(F.lit(among)).alias("b", "var_b"))
-    )
-    keys = [*columns(by), "deletion", "var_a", "var_b"]
-    usable = "means[a] + means[b] IS NOT NULL AND (deletion = 'pairwise' OR NOT contains(pattern, '-'))"
-    triangle = f"int(least(a, b) * (2 * {size} - least(a, b) - 1) div 2 + greatest(a, b))"
-    figures = {"n": "rows", "ab": f"covariances[{triangle}]"}
-    for side in "ab":
-        figures |= {f"{figure}_{side}": f"{figure}s[{side}]" for figure in ("mean", "low", "high")}
-        figures[side * 2] = f"covariances[int({side} * (2 * {size} - {side} + 1) div 2)]"
-    parts = cells.select(*keys, *formulas(**{name: f"if({usable}, {value}, NULL)" for name, value in figures.items()}))
-
-    pair = Window.partitionBy(*keys)
-    offsets = {
-        f"off_{side}": F.col(f"mean_{side}") - F.expr(f"sum(n * mean_{side})").over(pair) / F.sum("n").over(pair)
-        for side in "ab"
-    }
-    pooled = {
-        f"s{a}{b}": f"if(min(low_{a}) < max(high_{a}) AND min(low_{b}) < max(high_{b}), "
-        f"sum(n * ({a}{b} + off_{a} * off_{b})), 0)"
-        for a, b in ("aa", "bb", "ab")
-    }
-    sums = parts.withColumns(offsets).groupBy(*keys).agg(*formulas(n="coalesce(sum(n), 0)", **pooled))
-    r = F.when(F.expr("var_a = var_b AND saa > 0"), 1.0).otherwise(correlation_from("sab", "saa", "sbb"))
-    return sums.select(*keys, "n", F.expr("if(n > 1, sab / (n - 1), NULL) AS covariance"), r.alias("r"))
-
-
-def _listwise_matrix(df: DataFrame, among: Sequence[str]) -> DataFrame:
-    """The matrix of the complete rows. It has one row per pair of columns, so it is safe to collect."""
+def _moments(df: DataFrame, among: Sequence[str], deletions: Sequence[str]) -> list[_Moments]:
+    """One scan for all pairs. As SQL aggregates, a few dozen pairs already outgrow Spark's code generation."""
     if len(among) < 2:
         raise ValueError("a correlation matrix needs at least two columns")
+    if set(deletions) - {"pairwise", "listwise"}:
+        raise ValueError("deletion must be 'pairwise' or 'listwise'")
     require_numeric(df, *among)
-    return materialize(correlation_matrix(df.where(is_finite(*among)), among)).df
 
+    def summary(block: np.ndarray) -> np.ndarray:
+        usable = {"pairwise": block, "listwise": np.compress(~np.isnan(block).any(axis=0), block, axis=1)}
+        return np.array([_Moments.of(usable[deletion]) for deletion in deletions])
+
+    def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.array([_Moments(*one).merged(_Moments(*other)) for one, other in zip(left, right)])
+
+    found = NumericRows.of(df, [finite(name) for name in among]).summarise(summary, merge)
+    return [_Moments(*own) for own in (summary(np.empty((len(among), 0))) if found is None else found)]
 
-def _lower_triangle(matrix: DataFrame, order: Sequence[str]) -> DataFrame:
-    return matrix.select(
-        F.col("var_a").alias("row_var"),
-        F.col("var_b").alias("col_var"),
-        level_code("var_a", order).alias("row_pos"),
-        level_code("var_b", order).alias("col_pos"),
-        "n",
-        "r",
-    ).where("row_pos > col_pos")
+
+def correlation_matrix(df: DataFrame, among: Sequence[str], deletion: Names = "pairwise") -> DataFrame:
+    """Sample covariance and correlation of every ordered pair of columns, in long form.
+
+    ``deletion`` is 'pairwise', 'listwise' or a list of both.
+    """
+    rows = [
+        (kind, among[a], among[b], *moments.figures(a, b))
+        for kind, moments in zip(names(deletion), _moments(df, among, names(deletion)))
+        for a, b in product(range(len(among)), repeat=2)
+    ]
+    schema = "deletion string, var_a string, var_b string, n bigint, covariance double, r double"
+    return literal_table(df.sparkSession, rows, schema)
+
+
+def _lower_triangle(df: DataFrame, among: Sequence[str], moments: _Moments, order: Sequence[int]) -> DataFrame:
+    rows = [
+        (among[row], among[col], row_pos, col_pos, *moments.figures(row, col))
+        for (col_pos, col), (row_pos, row) in combinations(enumerate(order, start=1), 2)
+    ]
+    schema = "row_var string, col_var string, row_pos int, col_pos int, n bigint, covariance double, r double"
+    return literal_table(df.sparkSession, rows, schema).drop("covariance")
 
 
 def target_correlations(df: DataFrame, among: Sequence[str]) -> DataFrame:
-    """The lower triangle of the matrix with p-values and stars.
+    """The lower triangle of the complete rows' matrix, with p-values and stars.
 
     The first column is the target; the others follow by descending signed correlation with it.
     """
-    matrix = _listwise_matrix(df, among)
-    others = matrix.where((F.col("var_a") == among[0]) & (F.col("var_b") != among[0])).collect()
-    ranked = sorted(others, key=lambda row: (row["r"] is None, -(row["r"] or 0), row["var_b"]))
-    triangle = with_significance(_lower_triangle(matrix, [among[0], *[row["var_b"] for row in ranked]]))
-    stars = "CASE WHEN p_value < 0.001 THEN '***' WHEN p_value < 0.01 THEN '**' WHEN p_value < 0.05 THEN '*' ELSE '' END"
-    return triangle.withColumn("stars", F.expr(stars)).drop("t")
+    (moments,) = _moments(df, among, ["listwise"])
+
+    def closeness(other: int) -> tuple:
+        r = moments.figures(0, other)[2]
+        return r is None, -(r or 0), among[other]
+
+    triangle = _lower_triangle(df, among, moments, [0, *sorted(range(1, len(among)), key=closeness)])
+    stars = "repeat('*', coalesce(int(p_value < 0.05) + int(p_value < 0.01) + int(p_value < 0.001), 0))"
+    return with_significance(triangle).withColumn("stars", F.expr(stars)).drop("t")
 
 
 def clustered_correlations(df: DataFrame, among: Sequence[str], decimals: int = 2) -> DataFrame:
     """The rounded lower triangle, ordered along the leading eigenvector so that related columns stand together.
 
-    Constant columns are left out.
+    Only complete rows are used, and columns that are constant there are left out.
     """
-    matrix = _listwise_matrix(df, among)
-    r = {(row["var_a"], row["var_b"]): row["r"] for row in matrix.collect()}
-    order = [name for name in among if r[name, name] is not None]
+    (moments,) = _moments(df, among, ["listwise"])
+    order = [index for index in range(len(among)) if moments.figures(index, index)[2] is not None]
     if order:
-        leading = np.linalg.eigh(np.array([[r[a, b] for b in order] for a in order])).eigenvectors[:, -1]
-        leading = np.round(leading * np.sign(leading[np.argmax(np.abs(leading))]), 12)
-        order = [name for _, name in sorted(zip(-leading, order))]
-    return _lower_triangle(matrix, order).withColumn("r", F.bround("r", decimals)).drop("n")
+        leading = np.linalg.eigh([[moments.figures(a, b)[2] for b in order] for a in order]).eigenvectors[:, -1]
+        entries = dict(zip(order, np.round(leading * np.sign(max(leading, key=abs)), 12)))
+        order.sort(key=lambda index: (-entries[index], among[index]))
+    return _lower_triangle(df, among, moments, order).withColumn("r", F.bround("r", decimals)).drop("n")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlens.functions.columns import Names, columns, formulas, is_finite, require_numeric
+from statlens.functions.columns import Names, columns, formulas
 from statlens.functions.numeric import step_between
 from statlens.functions.random import normal_density
 from statlens.operators.distribution import Distribution
@@ -24,8 +24,7 @@ def kernel_density(df: DataFrame, name: str, by: Names = None, points: int = 512
     points within its reach. Every value counts, the error stays below 0.02% of the peak, and the work per group is
     bounded by the grid rather than by the rows. Groups with fewer than two distinct values give no curve.
     """
-    require_numeric(df, name)
-    values, keys, steps = Distribution.of(df.where(is_finite(name)), name, by), columns(by), points - 1
+    values, keys, steps = Distribution.of_present(df, name, by), columns(by), points - 1
     bandwidth = "0.9D * if(q3 > q1, least(sd, (q3 - q1) / 1.34D), sd) * pow(n, -0.2D)"
     curves = materialize(
         values.summary().where("n_distinct > 1").select(*keys, "n_valid", "min", "max", *formulas(bandwidth=bandwidth))

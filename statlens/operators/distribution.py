@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlens.functions.columns import ColumnLike, Names, columns, finite, formulas, names
+from statlens.functions.columns import ColumnLike, Names, columns, finite, formulas, is_finite, names, require_numeric
 from statlens.operators.ordering import group_sum, ordered_scan, running_sum
 from statlens.operators.sizing import Sized, materialize
 
@@ -49,6 +49,12 @@ class Distribution:
         counts = df.groupBy(*columns(by), finite(value).alias("value")).agg(F.count("*").alias("n"))
         return cls(materialize(counts), names(by))
 
+    @classmethod
+    def of_present(cls, df: DataFrame, name: str, by: Names = None) -> Distribution:
+        """Count only the present values of a numeric column, so that groups without any do not appear."""
+        require_numeric(df, name)
+        return cls.of(df.where(is_finite(name)), name, by)
+
     def pooled(self) -> Distribution:
         """All groups together, without another scan of the table."""
         return Distribution(self.counts.reduced(self.counts.df.groupBy("value").agg(F.sum("n").alias("n"))), [])

@@ -24,46 +24,65 @@ DEFAULT_MOST_BINS = 100
 
 
 def histogram(
-    df: DataFrame, name: str, bins: int | str | None = None, *, width: float | None = None, origin: float | None = None
+    df: DataFrame,
+    name: str,
+    bins: int | str | None = None,
+    *,
+    width: float | None = None,
+    origin: float | None = None,
+    closed: str = "left",
 ) -> DataFrame:
     """Equal-width bins with counts and density, empty ones included, and the mean, median and mode as markers.
 
     By default there are as many bins as distinct values, at most 100; ``bins='distinct'`` lifts that limit. Give
     ``bins`` for another number, or ``width`` for bins of that width with one edge at ``origin`` (the least value).
+    A value on an edge belongs to the bin that is ``closed`` on that side.
     """
-    require_numeric(df, name)
-    return histogram_of(Distribution.of(df.where(is_finite(name)), name), bins, width=width, origin=origin)
+    return histogram_of(Distribution.of_present(df, name), bins, width=width, origin=origin, closed=closed)
 
 
 def histogram_of(
-    values: Distribution, bins: int | str | None = None, *, width: float | None = None, origin: float | None = None
+    values: Distribution,
+    bins: int | str | None = None,
+    *,
+    width: float | None = None,
+    origin: float | None = None,
+    closed: str = "left",
 ) -> DataFrame:
     """:func:`histogram` of ungrouped values that have been counted already."""
     if bins is not None and width is not None:
         raise ValueError("give a bin count or a bin width, not both")
     if (width is not None and width <= 0) or (bins not in (None, "distinct") and bins < 1):
         raise ValueError("the bin count or width must be positive")
-    counts = values.counts.df.where("value IS NOT NULL")
-    stats = values.summary({"median": 0.5}).select("n_valid", "n_distinct", "min", "max", "mean", "median", "mode").first()
+    if closed not in ("left", "right"):
+        raise ValueError("closed must be 'left' or 'right'")
+    markers = ["mean", "median", "mode"]
+    stats = values.summary({"median": 0.5}).select("n_valid", "n_distinct", "min", "max", *markers).first()
     low, high = (stats["min"], stats["max"]) if stats["n_valid"] else (0.0, 1.0)
     if width is None:
-        count = {None: min(stats["n_distinct"], DEFAULT_MOST_BINS), "distinct": stats["n_distinct"]}.get(bins, bins) or 1
+        automatic = {None: min(stats["n_distinct"], DEFAULT_MOST_BINS), "distinct": stats["n_distinct"]}
+        count = max(automatic.get(bins, bins), 1)
         low, high = (low - 0.5, high + 0.5) if low == high else (low, high)
-        place = equal_width_bin("value", F.lit(low), F.lit(high), count)
     else:
         origin = low if origin is None else origin
-        first, last = math.floor((low - origin) / width), math.floor((high - origin) / width)
-        count, low, high = last - first + 1, float(origin + first * width), float(origin + (last + 1) * width)
-        place = F.floor((F.col("value") - origin) / width) - first
-    empty = counts.sparkSession.range(count if stats["n_valid"] else 0).selectExpr("id AS bin", "0 AS n")
-    binned = counts.select(place.alias("bin"), "n").unionByName(empty).groupBy("bin").agg(F.sum("n").alias("n"))
-    return binned.select(
-        F.col("bin").cast("int"),
+        places = [(end - origin) / width for end in (low, high)]
+        first, last = [math.floor(place) if closed == "left" else math.ceil(place) - 1 for place in places]
+        count = last - first + 1
+        low, high = float(origin + first * width), float(origin + (last + 1) * width)
+    if closed == "left":
+        place = equal_width_bin("value", F.lit(low), F.lit(high), count)
+    else:
+        place = count - 1 - equal_width_bin(-F.col("value"), F.lit(-high), F.lit(-low), count)
+
+    filled = values.counts.df.where("value IS NOT NULL").select(place.alias("bin"), "n")
+    empty = filled.sparkSession.range(count if stats["n_valid"] else 0).selectExpr("int(id) AS bin", "0 AS n")
+    return filled.unionByName(empty).groupBy("bin").agg(F.sum("n").alias("n")).select(
+        "bin",
         step_between(F.lit(low), F.lit(high), "bin", count).alias("bin_low"),
         step_between(F.lit(low), F.lit(high), F.expr("bin + 1"), count).alias("bin_high"),
         "n",
         F.try_divide("n", F.lit(stats["n_valid"] * (high - low) / count)).alias("density"),
-        *[F.lit(stats[marker]).cast("double").alias(marker) for marker in ("mean", "median", "mode")],
+        *[F.lit(stats[marker]).cast("double").alias(marker) for marker in markers],
     )
 
 
@@ -105,8 +124,7 @@ def quantile_bins(df: DataFrame, name: str, groups: int = 10) -> DataFrame:
 
     With no more than ``groups`` distinct values, each is a bin of its own.
     """
-    require_numeric(df, name)
-    values = Distribution.of(df.where(is_finite(name)), name)
+    values = Distribution.of_present(df, name)
     if values.counts.rows <= groups:
         return values.counts.df.selectExpr(
             "row_number() OVER (ORDER BY value) AS bin", "value AS bin_low", "value AS bin_high", "n"
@@ -144,8 +162,8 @@ def binned_group_counts(
     """
     require_numeric(df, name)
     require_categorical(df, first, second)
-    kept = keep_top_levels(df, [first, second], most_levels).where(is_finite(name))
-    values = Distribution.of(kept, name, [first, second])
+    kept = keep_top_levels(df, [first, second], most_levels)
+    values = Distribution.of_present(kept, name, [first, second])
     binned = values.counts.df.withColumn("bin", band_code("value", _quantile_edges(values.pooled(), groups)[1:-1]))
     place, a, b = columns(["bin", first, second])
     return binned.groupingSets([[place, a, b], [place, a], [place, b], [a, b]], place, a, b).agg(F.sum("n").alias("n"))

@@ -52,8 +52,7 @@ def bootstrap_mean_interval(
     Poisson(n) times together. The draws are therefore made per distinct value, and seeded by it, which makes the
     result independent of how the table is split.
     """
-    require_numeric(df, name)
-    values = Distribution.of(df.where(is_finite(name)), name, by)
+    values = Distribution.of_present(df, name, by)
     means = values.counts.df.groupBy(*columns(by)).agg(
         *formulas(n_valid="sum(n)", mean="if(count(1) = 1, min(value), sum(n * value) / sum(n))")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statlens.functions.columns import Names, all_of, column, columns, names
 from statlens.operators.sizing import Sized, materialize, with_totals
+from statlens.session import shuffle_partitions
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Names, how: str = "inner") -> DataFrame:
@@ -22,7 +23,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     There cannot be more such keys than tasks, so their list is safe to broadcast, and only their lookup rows are
     copied.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
     shares = with_totals(counts, counts.agg((F.sum("_rows") / tasks).alias("_share")))
     hot = shares.where("_rows > _share").select(*columns(keys), F.expr("ceil(_rows / _share) AS _ways"))

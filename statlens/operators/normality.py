@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlens.functions.columns import Names, columns, formulas, is_finite, require_numeric
+from statlens.functions.columns import Names, columns, formulas
 from statlens.functions.numeric import denoised
 from statlens.functions.probability import normal_quantile, normal_tail, reported
 from statlens.operators.distribution import Distribution
@@ -48,14 +48,9 @@ def _normal_scores(values: Distribution, lower_probability: str) -> DataFrame:
     )
 
 
-def _values(df: DataFrame, name: str, by: Names) -> Distribution:
-    require_numeric(df, name)
-    return Distribution.of(df.where(is_finite(name)), name, by)
-
-
 def qq_normal(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     """Every sorted value against its normal quantile (Filliben's positions), with the least-squares line."""
-    return qq_normal_of(_values(df, name, by))
+    return qq_normal_of(Distribution.of_present(df, name, by))
 
 
 def qq_normal_of(values: Distribution) -> DataFrame:
@@ -75,7 +70,7 @@ def qq_normal_of(values: Distribution) -> DataFrame:
 
 def normality_test(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     """The Shapiro-Wilk ``w`` and its p-value per group, with skewness and excess kurtosis."""
-    return normality_test_of(_values(df, name, by))
+    return normality_test_of(Distribution.of_present(df, name, by))
 
 
 def normality_test_of(values: Distribution) -> DataFrame:

@@ -16,16 +16,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statlens.functions.arrays import count_below
 from statlens.functions.columns import ColumnLike, Names, column, columns, names, quoted
 from statlens.operators.joins import join_on
 from statlens.operators.sizing import Sized
-from statlens.session import SMALL_TABLE_ROWS, setting
+from statlens.session import SMALL_TABLE_ROWS, setting, shuffle_partitions
 
 _MOST_ROWS_PER_SLICE = 4_000_000
+_SLICES_PER_SMALL_TABLE = 64
 _MOST_SLICES = 32_768
 _PROBES_PER_SLICE = 48
 
+# As whole numbers, times can be negated, and written to JSON without loss.
+_TIME_AS_NUMBER = {
+    T.DateType(): "unix_date({})",
+    T.TimestampType(): "unix_micros({})",
+    T.TimestampNTZType(): "(({} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND)",
+}
+
 
 @dataclass(frozen=True)
 class Descending:
@@ -43,6 +50,8 @@ def _ascending_sql(df: DataFrame, term: str | Descending) -> str:
     kind, value = df.schema[name].dataType, quoted(name)
     if isinstance(kind, (T.FloatType, T.DoubleType)):
         value = f"nanvl({value}, NULL)"
+    if kind in _TIME_AS_NUMBER:
+        kind, value = T.LongType(), _TIME_AS_NUMBER[kind].format(value)
     if isinstance(term, str):
         return value
     if isinstance(kind, T.IntegralType):
@@ -51,8 +60,6 @@ def _ascending_sql(df: DataFrame, term: str | Descending) -> str:
         return f"-{value}"
     if isinstance(kind, T.BooleanType):
         return f"(NOT {value})"
-    if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return f"(CAST('1970-01-01' AS {kind.simpleString()}) - {value})"
     if isinstance(kind, (T.StringType, T.BinaryType)):
         # Complemented bytes, and a terminator that puts a text after all its continuations.
         return f"concat(translate(hex({value}), '0123456789ABCDEF', 'FEDCBA9876543210'), 'G')"
@@ -71,25 +78,48 @@ def sort_key(df: DataFrame, order_by: OrderBy) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def with_slices(df: DataFrame, order_by: OrderBy, rows: int) -> tuple[DataFrame, int]:
-    """Number the stretches of about equal size of the sorted table in ``_slice``; also return how many there are.
+@dataclass(frozen=True)
+class Slices:
+    """A table whose column ``_slice`` numbers stretches of about equal size, from 0, in the order of group and key.
 
-    The borders are fixed here, from a bounded probe of the keys. After that a row's slice depends on nothing but
-    the row, so lost tasks can be repeated safely. Poor borders would cost balance, never correctness.
+    ``may_cross`` is true for all rows of the groups that lie in more than one slice, and of at most one group per
+    border.
     """
-    spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / _MOST_ROWS_PER_SLICE))
-    worthwhile = math.ceil(8 * rows / max(setting(spark, SMALL_TABLE_ROWS), 8))
-    slices = max(1, min(tasks, worthwhile, _MOST_SLICES))
-    key = sort_key(df, order_by)
-    probes = df.select(key.alias("key")).sample(min(1.0, slices * _PROBES_PER_SLICE / max(rows, 1)), seed=0)
-    borders = probes.agg(F.expr("sort_array(collect_list(key)) AS keys")).selectExpr(
-        f"array_compact(transform(sequence(1, {slices}), i -> get(keys, int(bigint(i) * size(keys) div {slices}))))"
-        " AS borders"
-    )
-    as_text = borders.select(F.to_json("borders")).first()[0]
-    constant = F.sort_array(F.from_json(F.lit(as_text), borders.schema["borders"].dataType))
-    return df.withColumn("_slice", count_below(constant, key, slices - 1)), slices
+
+    df: DataFrame
+    count: int
+    may_cross: Column
+
+    @classmethod
+    def of(cls, df: DataFrame, order_by: OrderBy, by: Names, rows: int) -> Slices:
+        """Fix the borders from a bounded probe of the keys.
+
+        After that a row's slice depends on nothing but the row, so lost tasks can be repeated safely. Poor borders
+        would cost balance, never correctness.
+        """
+        wanted = max(shuffle_partitions(df.sparkSession), math.ceil(rows / _MOST_ROWS_PER_SLICE))
+        worthwhile = rows // max(setting(df.sparkSession, SMALL_TABLE_ROWS) // _SLICES_PER_SMALL_TABLE, 1)
+        count = max(2, min(wanted, worthwhile, _MOST_SLICES))
+        key, group = sort_key(df, [*names(by), *order_by]), F.xxhash64(sort_key(df, names(by)))
+        probes = df.select(key.alias("key"), group.alias("group"))
+        probes = probes.sample(min(1.0, count * _PROBES_PER_SLICE / max(rows, 1)), seed=0)
+        picks = f"transform(sequence(1, {count - 1}), i -> get(probes, int(bigint(i) * size(probes) div {count})))"
+        keys, groups = (
+            probes.agg(F.expr("sort_array(collect_list(struct(key, group))) AS probes"))
+            .selectExpr(f"array_compact({picks}) AS borders")
+            .selectExpr("to_json(borders.key)", "array_distinct(borders.group)")
+            .first()
+        )
+        # Passed as one JSON text, the borders are a single constant of the plan, whatever their number.
+        borders = F.sort_array(F.from_json(F.lit(keys), T.ArrayType(probes.schema["key"].dataType)))
+
+        # A binary search, unrolled into one projection per step so that it compiles to straight-line code.
+        searched = df.withColumns({"_key": key, "_slice": F.lit(0)})
+        for stride in [1 << power for power in reversed(range((count - 1).bit_length()))]:
+            passed = F.try_element_at(borders, F.expr(f"_slice + {stride}")) < F.col("_key")
+            searched = searched.withColumn("_slice", F.col("_slice") + F.when(passed, stride).otherwise(0))
+        may_cross = group.isin(groups) if names(by) and groups else F.lit(not names(by))
+        return cls(searched.drop("_key"), count, may_cross)
 
 
 @dataclass(frozen=True)
@@ -172,31 +202,28 @@ def ordered_scan(table: DataFrame | Sized, order_by: OrderBy, by: Names = None,
     """Add order-dependent ``measures`` to each row, within the groups ``by``.
 
     ``order_by`` should identify a row within its group: equal rows share a slice. The table is read more than
-    once, so pass a plain DataFrame only if it is a cheap, repeatable scan, and a materialized one otherwise.
+    once, so pass a plain DataFrame only if it is a cheap, repeatable scan, and a materialized one otherwise. Only a
+    materialized table that has been measured as small gets a plain window.
     """
-    df, rows = (table.df, table.rows) if isinstance(table, Sized) else (table, table.count())
-    by, order = names(by), sort_columns(df, order_by)
-    if rows <= setting(df.sparkSession, SMALL_TABLE_ROWS):
+    df, by = table.df if isinstance(table, Sized) else table, names(by)
+    order = sort_columns(df, order_by)
+    if isinstance(table, Sized) and table.is_small:
         window = Window.partitionBy(*columns(by)).orderBy(*order)
         return df.withColumns({name: m.combine(m.within(window), F.lit(None)) for name, m in measures.items()})
 
-    sliced, slices = with_slices(df, [*by, *order_by], rows)
-    key = sort_key(df, order_by)
-    summaries = sliced.groupBy("_slice", *columns(by)).agg(
-        *[m.summary(key).alias(f"_carry_{i}") for i, m in enumerate(measures.values())]
-    )
-    across = Window.partitionBy(*columns(by)).orderBy("_slice")
-    carried = {f"_carry_{i}": m.carry(F.col(f"_carry_{i}"), across) for i, m in enumerate(measures.values())}
-    # Only groups that cross a border need a carry, which leaves at most two rows per slice to broadcast.
-    carries = summaries.withColumns({**carried, "_spans": F.count("*").over(_whole(across))}).where("_spans > 1")
+    slices = Slices.of(df, order_by, by, table.rows if isinstance(table, Sized) else df.count())
+    carried = {f"_carry_{name}": measure for name, measure in measures.items()}
+    # Only a group that crosses a border needs a carry, which leaves at most two rows per slice to broadcast.
+    key, across = sort_key(df, order_by), Window.partitionBy(*columns(by)).orderBy("_slice")
+    summaries = slices.df.where(slices.may_cross).groupBy("_slice", *columns(by))
+    summaries = summaries.agg(*[m.summary(key).alias(name) for name, m in carried.items()])
+    carries = summaries.withColumns({name: m.carry(column(name), across) for name, m in carried.items()})
 
     window = Window.partitionBy("_slice", *columns(by)).orderBy(*order)
-    local = sliced.repartitionById(slices, "_slice").withColumns(
-        {name: m.within(window) for name, m in measures.items()}
-    )
-    joined = join_on(local, F.broadcast(carries.drop("_spans")), ["_slice", *by], "left")
-    totals = {name: m.combine(column(name), F.col(carry)) for (name, m), carry in zip(measures.items(), carried)}
-    return joined.withColumns(totals).drop("_slice", *carried)
+    dealt = slices.df.repartitionById(slices.count, "_slice")
+    local = dealt.withColumns({name: m.within(window) for name, m in measures.items()})
+    totals = {name: m.combine(column(name), column(f"_carry_{name}")) for name, m in measures.items()}
+    return join_on(local, F.broadcast(carries), ["_slice", *by], "left").withColumns(totals).drop("_slice", *carried)
 
 
 def with_position(table: DataFrame | Sized, order_by: OrderBy, by: Names = None, name: str = "position") -> DataFrame:
@@ -215,8 +242,7 @@ def expand_ranges(df: DataFrame, first: ColumnLike, last: ColumnLike, name: str,
     first, last = column(first).cast("long"), column(last).cast("long")
     starts = df.where(first <= last).withColumn("_start", F.explode(F.sequence(first, last, F.lit(chunk).cast("long"))))
     numbers = F.sequence("_start", F.least(F.col("_start") + (chunk - 1), last))
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return starts.repartition(tasks).withColumn(name, F.explode(numbers)).drop("_start")
+    return starts.repartition(shuffle_partitions(df.sparkSession)).withColumn(name, F.explode(numbers)).drop("_start")
 
 
 def top_k_per_group(table: Sized, k: int | None, order_by: OrderBy, by: Names, name: str = "position") -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlens.functions.columns import column, finite, formulas, is_numeric
 from statlens.functions.numeric import equal_width_bin
-from statlens.operators.correlation import correlation_matrix
+from statlens.operators.correlation import pair_moments
 from statlens.operators.distribution import QUARTILES, Distribution
 from statlens.operators.levels import keep_top_levels, level_code
 from statlens.operators.reshape import literal_table, stacked
@@ -26,11 +26,14 @@ def _text(name: str) -> Column:
     return column(name).cast("string")
 
 
-def _correlations(df: DataFrame, numbers: list[str], hue: str | None) -> DataFrame:
-    by = None if hue is None else "level_b"
-    matrix = correlation_matrix(df if hue is None else df.withColumn(by, _text(hue)), numbers, by)
-    above = matrix.where(level_code("var_a", numbers) < level_code("var_b", numbers))
-    return above.withColumns({"statistic": F.lit("r"), "value": F.col("r")}).drop("deletion", "n", "covariance", "r")
+def _correlations(df: DataFrame, numbers: list[str], hues: list[str]) -> DataFrame:
+    cells = (
+        {"var_a": a, "var_b": b, "level_b": level, "x": finite(a), "y": finite(b)}
+        for a, b in combinations(numbers, 2)
+        for level in [F.lit(None).cast("string"), *map(_text, hues)]
+    )
+    keys = ["var_a", "var_b", "level_b"]
+    return pair_moments(df.select(stacked(cells)), "x", "y", keys).selectExpr(*keys, "'r' AS statistic", "r AS value")
 
 
 def _quartiles(df: DataFrame, numbers: list[str], categories: list[str]) -> DataFrame:
@@ -69,7 +72,7 @@ def pair_matrix(df: DataFrame, among: Sequence[str], bins: int = 20, most_levels
     kept = keep_top_levels(df, categories, most_levels, one_after_another=True)
     panels = [literal_table(df.sparkSession, [], _SCHEMA), _counts(kept, numbers, categories, bins)]
     if len(numbers) > 1:
-        panels += [_correlations(kept, numbers, hue) for hue in [None, *categories[-1:]]]
+        panels.append(_correlations(kept, numbers, categories[-1:]))
     if numbers and categories:
         panels.append(_quartiles(kept, numbers, categories))
     return reduce(lambda done, panel: done.unionByName(panel, allowMissingColumns=True), panels)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlens.functions.columns import (
-    Names, column, columns, finite, formulas, is_finite, is_numeric, names, require_numeric,
+    Names, column, columns, finite, formulas, is_numeric, names, require_numeric,
 )
 from statlens.functions.numeric import denoised, excess_kurtosis_as, sign_label, skewness_as
 from statlens.operators.distribution import QUARTILES, Distribution
@@ -145,14 +145,13 @@ def all_modes(df: DataFrame, among: Names, by: Names = None) -> DataFrame:
 
 def shape_statistics(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     """Skewness and excess kurtosis in three conventions, and the direction that mode, median and mean suggest."""
-    require_numeric(df, name)
     figures = []
     for convention in ("moment", "adjusted", "sample"):
         figures.append(denoised(skewness_as(convention, "skewness", "n")).alias(f"skew_{convention}"))
         figures.append(denoised(excess_kurtosis_as(convention, "kurtosis", "n")).alias(f"kurt_{convention}"))
     direction = """CASE WHEN mode < median AND median < mean THEN 'right'
                         WHEN mode > median AND median > mean THEN 'left' ELSE 'none' END"""
-    summary = Distribution.of(df.where(is_finite(name)), name, by).summary({"median": 0.5})
+    summary = Distribution.of_present(df, name, by).summary({"median": 0.5})
     return summary.select(*columns(by), "n", *figures, *formulas(direction=direction))
 
 

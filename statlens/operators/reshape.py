@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from statlens.functions.columns import ColumnLike, Names, column, columns, finite, names, numeric_columns, present
+from statlens.functions.numeric import step_between
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -21,6 +22,18 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def evenly_spaced(spark: SparkSession, first: float, last: float, points: int, name: str = "x") -> DataFrame:
+    """``points`` numbers from ``first`` to ``last`` inclusive, numbered from 0 in ``point_no``."""
+    value = step_between(F.lit(float(first)), F.lit(float(last)), "point_no", max(points - 1, 1))
+    return spark.range(points).toDF("point_no").withColumn(name, value)
+
+
+def stepped(spark: SparkSession, start: float, stop: float, step: float, name: str = "x") -> DataFrame:
+    """Numbers from ``start`` in steps, up to but without ``stop``, numbered from 0 in ``point_no``."""
+    points = max(math.ceil((stop - start) / step), 0)
+    return spark.range(points).toDF("point_no").withColumn(name, F.col("point_no") * step + start)
+
+
 def select_columns(df: DataFrame, *picks: str | int | slice, drop: bool = False) -> DataFrame:
     """Keep columns, or ``drop`` them, by name, by position from 0, or by a slice of positions."""
     chosen = [name for pick in picks for name in names(pick if isinstance(pick, str) else df.columns[pick])]

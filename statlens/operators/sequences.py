@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlens.functions.columns import Names, column, columns, names
+from statlens.functions.columns import Names, column, columns
 from statlens.operators.ordering import (
-    OrderBy, group_sum, ordered_scan, previous, row_number, running_sum, sort_key, with_position, with_slices,
+    OrderBy, Slices, group_sum, ordered_scan, previous, row_number, running_sum, sort_key, with_position,
 )
 
 
@@ -52,7 +52,7 @@ def history_pieces(df: DataFrame, text: str, order_by: OrderBy, by: Names, separ
     Rows that are equal in order and text count once, and null texts are skipped.
     """
     texts = df.where(column(text).isNotNull())
-    sliced, _ = with_slices(texts, [*names(by), *order_by], texts.count())
+    sliced = Slices.of(texts, order_by, by, texts.count()).df
     entry = F.struct(sort_key(df, order_by), column(text).alias("text"))
     entries = sliced.groupBy(*columns(by), F.col("_slice").alias("piece")).agg(F.sort_array(F.collect_set(entry)).alias("entries"))
     return entries.select(

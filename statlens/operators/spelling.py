@@ -15,6 +15,7 @@ from statlens.functions.patterns import LETTER, LETTERS, find_all
 from statlens.operators.joins import lookup_join
 from statlens.operators.sizing import materialize, spread
 from statlens.operators.text import rewrite_tokens
+from statlens.session import shuffle_partitions
 
 _EDITS = 2
 
@@ -55,7 +56,7 @@ def suggest_corrections(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     unknown = materialize(lookup_join(words, known, ["lang", "word"], "left_anti")).df
     reachable = unknown.where(F.length("word") <= terms.df.agg(F.max(F.length("term")) + _EDITS).scalar())
     pairs = lookup_join(_remainders(spread(reachable), "word"), _remainders(spread(terms.df), "term"), ["lang", "remainder"])
-    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(words.sparkSession)
     measured = pairs.drop("remainder").repartition(tasks, "lang", "word").distinct()
     measured = lookup_join(measured.withColumn("distance", F.expr(_distance_sql("word", "term"))), terms, ["lang", "term"])
     best = measured.groupBy("lang", "word").agg(

@@ -21,14 +21,21 @@ from statlens.operators.ordering import Descending, top_k
 from statlens.operators.reshape import stacked
 from statlens.operators.sizing import materialize, with_totals
 
-# Spark searches a map entry by entry, so only short dictionaries are written into the plan.
-_INLINE_TERMS = 256
-# Several times the number of emoji that Unicode defines.
-_MOST_EMOJI = 20_000
+# A dictionary of up to this many terms is written into the plan.
+MOST_INLINE_TERMS = 50_000
 
 
-def _constant_map(entries: Mapping[str, str]) -> Column:
-    return F.from_json(F.lit(json.dumps(entries)), "map<string, string>")
+def _inline(dictionary: DataFrame) -> tuple[list[str], Callable[[Column], Column]] | None:
+    """The terms of a ``(term, replacement)`` table and an expression that looks them up, unless there are too many."""
+    entries = dictionary.select("term", "replacement", F.hash("term")).limit(MOST_INLINE_TERMS + 1).collect()
+    if len(entries) > MOST_INLINE_TERMS:
+        return None
+    # Spark searches a map entry by entry, so the terms are hashed into many short maps.
+    maps = [{} for _ in range(len(entries) // 2 + 1)]
+    for term, replacement, code in entries:
+        maps[code % len(maps)][term] = replacement
+    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string, string>>")
+    return [entry["term"] for entry in entries], lambda term: F.get(table, F.pmod(F.hash(term), len(maps)))[term]
 
 
 def rewrite_tokens(
@@ -40,11 +47,10 @@ def rewrite_tokens(
     tokens, which are then put together again by ``key``; rows with equal keys must be copies of each other.
     """
     entries = dictionary.select("term", "replacement")
-    head = entries.limit(_INLINE_TERMS + 1).collect()
-    if len(head) <= _INLINE_TERMS:
-        known = _constant_map(dict(head))
-        rewritten = F.transform(column(tokens), lambda token: F.coalesce(F.try_element_at(known, term_of(token)), token))
-        return df.withColumn(tokens, rewritten)
+    if inline := _inline(entries):
+        _, look_up = inline
+        terms = F.transform(column(tokens), lambda token: term_of(token))
+        return df.withColumn(tokens, F.zip_with(terms, column(tokens), lambda term, token: F.coalesce(look_up(term), token)))
 
     # Copies are folded per input partition only, so that unfolding them again is shared by as many tasks.
     others = [name for name in df.columns if name not in (key, tokens)]
@@ -69,13 +75,11 @@ def rewrite_tokens(
 def replace_emoji(df: DataFrame, text: str, emoji: DataFrame, output: str) -> DataFrame:
     """Write each emoji of a ``(term, replacement)`` table as its name, joined by '_'. The longest match wins."""
     name = F.array_join(split_words(F.translate("replacement", ":,", "")), "_")
-    known = dict(emoji.where("term != '' AND replacement IS NOT NULL").select("term", name).limit(_MOST_EMOJI + 1).collect())
-    if len(known) > _MOST_EMOJI:
-        raise ValueError(f"an emoji list cannot have more than {_MOST_EMOJI} entries")
-    if not known:
-        return df.withColumn(output, column(text))
-    names = _constant_map(known)
-    return df.withColumn(output, replace_matches(text, patterns.any_of(known), lambda match: F.try_element_at(names, match)))
+    inline = _inline(emoji.where("term != '' AND replacement IS NOT NULL").withColumn("replacement", name))
+    if inline is None:
+        raise ValueError(f"the emoji list has over {MOST_INLINE_TERMS} entries, many times what Unicode defines")
+    terms, look_up = inline
+    return df.withColumn(output, replace_matches(text, patterns.any_of(terms), look_up) if terms else column(text))
 
 
 def expand_abbreviations(df: DataFrame, key: str, text: str, abbreviations: DataFrame, output: str) -> DataFrame:

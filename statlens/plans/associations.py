@@ -60,6 +60,11 @@ def approx_kendall_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_correlation.approximate_kendall(shoppers, [("income", "annual_spend"), ("x1", "x2")])
 
 
+def income_spend_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact Kendall's tau-b of income with spend and its significance, for when an estimate will not do."""
+    return rank_correlation.kendall_test(read_table(spark, data_dir, "shoppers"), [("income", "annual_spend")])
+
+
 def association_2x2(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly petrol or diesel goes with manual or automatic, overall and per brand."""
     cars = read_table(spark, data_dir, "used_cars")

@@ -10,7 +10,7 @@ from statlens.operators import frequencies, levels, reshape
 from statlens.operators.cleaning import drop_missing
 from statlens.operators.ordering import Descending
 from statlens.operators.sets import append_labelled
-from statlens.sources.tables import AGE_CLASSES, LEADING_BRANDS, MOODS, read_table
+from statlens.sources.tables import AGE_CLASSES, DEPARTMENTS, LEADING_BRANDS, MOODS, read_table
 
 
 def frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,13 @@ def pivot_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.pivot_mean(cars, "brand", "age_class", AGE_CLASSES, "horsepower")
 
 
+def department_revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basket revenue with branches down and departments across; 0 where a branch sold nothing of a department."""
+    entries = read_table(spark, data_dir, "shop_orders").select("branch", F.inline("basket"))
+    priced = entries.withColumn("revenue", F.expr("unit_price * quantity"))
+    return reshape.pivot_sum(priced, "branch", "department", DEPARTMENTS, "revenue")
+
+
 def encode_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's mood, country and tier as declared, alphabetical and one-hot codes."""
     shoppers = read_table(spark, data_dir, "shoppers")

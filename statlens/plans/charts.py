@@ -1,4 +1,4 @@
-"""A chart book: the stored numbers behind every kind of chart, and a headline figure for each."""
+"""Chart books: the stored numbers behind many charts at once."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from statlens.operators.charts import chart_data
 from statlens.operators.cleaning import is_complete
 from statlens.operators.reshape import literal_table
+from statlens.operators.views import View, summarise_against
 from statlens.session import concurrently
 from statlens.sources.outputs import Outputs
 from statlens.sources.tables import LEADING_BRANDS, read_table
@@ -61,3 +62,21 @@ def chart_data_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
     rows = concurrently(spark, store, _PAGES, threads=8)
     return literal_table(spark, rows, "kind string, n_used bigint, headline double, n_stored bigint")
+
+
+def variable_views_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every view that suits two sets of car variables, and say which views their types rule out."""
+    cars, outputs = read_table(spark, data_dir, "used_cars"), Outputs(spark, output_dir)
+    views = [
+        ("_".join(variables), name, view)
+        for variables in (["price", "gearbox", "age_class"], ["age", "horsepower", "fuel"])
+        for name, view in summarise_against(cars, variables[0], variables[1:]).items()
+    ]
+
+    def store(entry: tuple[str, str, View]) -> tuple:
+        variables, name, view = entry
+        stored = None if view.refusal else outputs.write_table(f"{variables}/{name}", view.table).count()
+        return variables, name, stored, view.refusal
+
+    rows = concurrently(spark, store, views, threads=8)
+    return literal_table(spark, rows, "variables string, view_name string, n_stored bigint, refusal string")

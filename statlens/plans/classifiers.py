@@ -15,7 +15,7 @@ from statlens.models.labelled import Fit, Labelled
 from statlens.models.logistic import LinearClassifier, fit_logistic, fit_logistic_with_category
 from statlens.models.scaling import Scaler
 from statlens.models.svm import fit_svm, fit_svm_models
-from statlens.operators.classification import classifier_report
+from statlens.operators.classification import classifier_report, confusion_matrix
 from statlens.operators.cleaning import drop_missing
 from statlens.operators.joins import lookup_join
 from statlens.operators.reshape import literal_table
@@ -63,7 +63,7 @@ def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_linear_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0) -> DataFrame:
     """A linear soft-margin model of who buys. Each shopper's score, loss and support flag go to ``shopper_scores``."""
     shoppers = scored_shoppers(spark, data_dir, "bought IN (0, 1)")
-    model = fit_svm(shoppers, BEHAVIOUR, "bought", kernel="linear", c=c, gap=0.003)
+    model = fit_svm(shoppers, BEHAVIOUR, "bought", "shopper_id", kernel="linear", c=c, gap=0.003)
     scored = model.with_scores(shoppers).selectExpr("shopper_id", "bought", "scores[0] AS score").withColumns(
         {"hinge": hinge_loss("bought", "score"), "is_support": signed_margin("bought", "score") <= SUPPORT_MARGIN}
     )
@@ -82,7 +82,7 @@ def svm_kernel_classifiers(
 ) -> DataFrame:
     """Score who renews with a radial and a polynomial kernel. Counts and ROC areas go to ``kernel_report``."""
     shoppers, kernels = scored_shoppers(spark, data_dir, "renewed IN (0, 1)"), ["rbf", "poly"]
-    with Labelled.cached(shoppers, BEHAVIOUR, "renewed") as data:
+    with Labelled.cached(shoppers, BEHAVIOUR, "renewed", key="shopper_id") as data:
         models = fit_svm_models(data, [Fit({"kernel": kernel, "c": c, "gamma": gamma, "degree": degree}) for kernel in kernels])
     scored = append_labelled({kernel: model.transform(shoppers) for kernel, model in zip(kernels, models)}, "kernel")
     scored = checkpointed(scored.selectExpr("kernel", "shopper_id", "renewed AS label", "scores[0] AS score", "prediction AS predicted"))
@@ -90,6 +90,15 @@ def svm_kernel_classifiers(
     return lookup_join(scored, report.select("kernel", "accuracy"), "kernel")
 
 
+@returns("actual_class int, predicted_class int, row_no int, col_no int, n bigint")
+def svm_tier_confusion(spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
+    """Which tiers a soft-margin classifier confuses on held-out shoppers; see ``SvmSettings`` for options."""
+    shoppers = scored_shoppers(spark, data_dir, "tier IS NOT NULL").select("shopper_id", "tier", *BEHAVIOUR)
+    dealt = checkpointed(stratified_split(shoppers, "shopper_id", "tier"))
+    model = fit_svm(dealt.where("split = 'train'"), BEHAVIOUR, "tier", "shopper_id", **settings)
+    return confusion_matrix(model.transform(dealt.where("split = 'test'")), "tier", "prediction", model.classes)
+
+
 @returns("shopper_id bigint, label int, split string, prob double, predicted int")
 def random_forest(spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
     """Score who renews with a forest grown on three quarters of the shoppers; see ``ForestSettings`` for options."""

@@ -10,13 +10,13 @@ from statlens.functions.numeric import added
 from statlens.functions.parsing import parse_currency, parse_number, parse_quantity
 from statlens.models.scaling import Scaler
 from statlens.operators.aggregates import missing_counts, sum_until_invalid, sum_valid
-from statlens.operators.cleaning import centre, drop_missing, impute, is_complete, null_outside, with_statistics
+from statlens.operators.cleaning import centre, drop_missing, impute, is_complete, null_outside, update_where, with_statistics
 from statlens.operators.ordering import Descending, top_k
-from statlens.operators.reshape import unpivot_levels
+from statlens.operators.reshape import map_columns, select_columns, unpivot_levels
 from statlens.operators.sets import append_labelled
 from statlens.operators.sizing import with_totals
 from statlens.sources.outputs import Outputs
-from statlens.sources.tables import read_table
+from statlens.sources.tables import AGE_CLASSES, CAR_MEASURES, read_table
 
 
 def clean_raw_cars(
@@ -52,6 +52,17 @@ def clean_raw_cars(
     return cleaned
 
 
+def repair_used_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers with one spelling per brand, and with placeholders and absurd numbers turned into missing values."""
+    cars = select_columns(read_table(spark, data_dir, "used_cars"), "car_id", "brand", "age_class", *CAR_MEASURES)
+    return (
+        cars.transform(map_columns, lambda text: F.lower(F.trim(text)), ["brand", "age_class"])
+        .transform(update_where, "age_class", ~F.col("age_class").isin(AGE_CLASSES), None)
+        .transform(null_outside, "horsepower", 20, 800)
+        .transform(null_outside, "price", 100, 150_000)
+    )
+
+
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the offers' gaps with the rounded mean horsepower, the median price and the most frequent gearbox."""
     cars = read_table(spark, data_dir, "used_cars")

@@ -9,7 +9,7 @@ from statlens.functions.columns import finite
 from statlens.operators import sequences
 from statlens.operators.joins import lookup_with_default, merge
 from statlens.operators.sets import append_labelled, set_membership
-from statlens.sources.tables import read_table
+from statlens.sources.tables import DEPARTMENTS, read_table
 
 
 def join_airlines_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def append_car_sources(spark: SparkSession, data_dir: str, crawl_year: int = 202
 def department_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products the bakery, dairy and grocery ranges share."""
     entries = read_table(spark, data_dir, "shop_orders").select(F.inline(F.arrays_zip("basket.product", "basket.department")))
-    return set_membership(entries, "product", "department", ["bakery", "dairy", "grocery"]).selectExpr(
+    return set_membership(entries, "product", "department", DEPARTMENTS).selectExpr(
         "product",
         "n_sets AS n_departments",
         "n_sets = 3 AS in_all",

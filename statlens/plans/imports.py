@@ -23,7 +23,7 @@ from statlens.sources.html_tables import nth_table, table_rows
 from statlens.sources.json_files import parse_json_arrays, parse_json_records
 from statlens.sources.outputs import Outputs
 from statlens.sources.tables import read_table
-from statlens.sources.workbooks import as_records, parse_workbooks
+from statlens.sources.workbooks import as_records, list_sheets, parse_workbooks
 from statlens.sources.xml_files import parse_xml_records
 
 CAR_FIELDS = "brand string, horsepower int, price int, age int, age_class string, km int"
@@ -109,6 +109,12 @@ def import_xml_records(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _set_aside(films, output_dir, "unreadable_files")
 
 
+def workbook_sheets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The sheets of every workbook, empty ones too, and for an unreadable workbook its ``problem``."""
+    files = read_files(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
+    return list_sheets(files).select(_file_id(), "sheet_no", "sheet_name", "problem")
+
+
 def import_workbook_range(
     spark: SparkSession,
     data_dir: str,

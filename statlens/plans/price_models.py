@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlens.functions.numeric import step_between
 from statlens.models.base import NotEnoughData
 from statlens.models.least_squares import cross_validate, fit_linear, fit_polynomials
 from statlens.operators.cleaning import drop_missing
 from statlens.operators.regression import evaluate_model, leaderboard
+from statlens.operators.reshape import evenly_spaced
 from statlens.operators.sampling import deal_in_turn
 from statlens.operators.sets import append
 from statlens.operators.sizing import checkpointed
@@ -38,8 +38,7 @@ def polynomial_fit_comparison(spark: SparkSession, data_dir: str, degrees: Seque
         raise NotEnoughData("there are too few distinct ages")
     curves = []
     for degree, model in models.items():
-        grid = spark.range(points, numPartitions=1).selectExpr("int(id) AS point_no")
-        grid = grid.withColumn("age", step_between(F.lit(model.low), F.lit(model.high), "point_no", points - 1))
+        grid = evenly_spaced(spark, model.low, model.high, points, "age")
         figures = {"degree": F.lit(degree), "fitted": F.col("prediction"), "rmse": F.lit(model.rmse), "n": F.lit(model.rows)}
         curves.append(model.transform(grid).withColumns(figures))
     return append(curves)

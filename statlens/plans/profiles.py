@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlens.operators import profile, rowwise
-from statlens.operators.aggregates import aggregate_across, label_of_extreme
+from statlens.operators.aggregates import aggregate_across, label_of_extreme, missing_counts
 from statlens.operators.distribution import QUARTILES
 from statlens.sources.tables import CAR_MEASURES, DRINK_SERVINGS, read_table
 
@@ -24,6 +24,12 @@ def flight_category_summary(spark: SparkSession, data_dir: str, top_n: int | Non
     return summary.withColumn("position", F.col("position").cast("int"))
 
 
+def flight_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each carrier fails to report the plane, the delays and the time in the air."""
+    reported = ["tailnum", "dep_delay", "arr_delay", "air_time"]
+    return missing_counts(read_table(spark, data_dir, "flights"), reported, "carrier")
+
+
 def approx_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick profile of arrival delays per destination, with sketched quantiles and plane counts."""
     flights = read_table(spark, data_dir, "flights")

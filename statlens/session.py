@@ -15,12 +15,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# A table with at most this many rows is worked on by a single task.
+# An aggregated table with at most this many rows is finished by a single task.
 SMALL_TABLE_ROWS = "spark.statlens.smallTableRows"
 # A table of at most this many bytes may be sent to every executor.
 BROADCAST_BYTES = "spark.statlens.broadcastBytes"
 
-_DEFAULTS = {SMALL_TABLE_ROWS: 65_536, BROADCAST_BYTES: 32 * 2**20}
+_DEFAULTS = {SMALL_TABLE_ROWS: 200_000, BROADCAST_BYTES: 32 * 2**20}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
@@ -42,6 +42,11 @@ def setting(spark: SparkSession, key: str) -> int:
     return int(spark.conf.get(key, str(_DEFAULTS[key])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -42,6 +42,7 @@ AGE_CLASSES = ["like_new", "mid_age", "aged", "vintage"]
 MOODS = ["no opinion", "very good", "good", "neutral", "bad", "very bad"]
 
 LEADING_BRANDS = ["velmora", "korvath", "ostrel"]
+DEPARTMENTS = ["bakery", "dairy", "grocery"]
 CAR_MEASURES = ["horsepower", "price", "age", "km"]
 DRINK_SERVINGS = ["beer_servings", "wine_servings", "spirit_servings", "cider_servings"]
 

@@ -10,7 +10,14 @@ from tests.awkward import write_awkward_tables, write_empty_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.default.parallelism": 3,
+        "spark.driver.memory": "6g",
+        # The tables are tiny, so the JVM's optimising compiler would only compete for the cores.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -103,6 +103,12 @@ def test_kendall(spark, data_dir):
     assert_rows(associations.kendall_test(spark, data_dir), expected)
 
 
+def test_exact_kendall_of_income_and_spend(spark, data_dir):
+    shoppers = frame(data_dir, "shoppers", ["income", "annual_spend"])
+    found = associations.income_spend_kendall(spark, data_dir).select("n", "tau_b", "z")
+    assert_rows(found, [(len(shoppers), *kendall(shoppers.income, shoppers.annual_spend))])
+
+
 def test_kendall_is_exact_for_two_continuous_columns(spark):
     x, noise = np.random.default_rng(1).normal(size=(2, 700)).round(3)
     df = spark.createDataFrame(list(zip(x.tolist(), (noise - x).tolist())), "x double, y double")

@@ -115,9 +115,11 @@ def test_only_a_curved_border_separates_opposite_corners(spark):
 
 
 def test_more_than_two_classes(spark, awkward_dir):
-    shoppers = spark.createDataFrame(frame(awkward_dir, "shoppers", ["x1", "x2", "tier"])[["x1", "x2", "tier"]])
-    assert accuracy(fit_svm(shoppers, ["x1", "x2"], "tier", kernel="linear"), shoppers, "tier") > 0.85
-    assert accuracy(logistic.fit_logistic(shoppers, ["x1", "x2"], "tier"), shoppers, "tier") > 0.85
+    held_out = len(frame(awkward_dir, "shoppers", ["x1", "x2", "tier"])) // 4
+    for kernel in ("linear", "rbf"):
+        cells = classifiers.svm_tier_confusion(spark, awkward_dir, kernel=kernel).toPandas()
+        assert len(cells) == 16 and cells.n.sum() == held_out
+        assert cells.query("actual_class == predicted_class").n.sum() > 0.85 * held_out
 
 
 @pytest.mark.parametrize("tables", ["larger_sample_dir", "awkward_dir"])

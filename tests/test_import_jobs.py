@@ -166,6 +166,11 @@ def test_only_well_formed_xml_counts(run):
     assert report("unreadable_files").count() == 4
 
 
+def test_workbook_sheets(spark, awkward_dir):
+    found = imports.workbook_sheets(spark, awkward_dir).selectExpr("sheet_no", "sheet_name", "problem IS NULL")
+    assert_rows(found, [(2, "notes & more", True)] + [(1, "results", True)] * 2 + [(None, None, False)] * 3)
+
+
 def test_workbook_range(run):
     rows, report = run(imports.import_workbook_range)
     results = [

@@ -34,6 +34,8 @@ def test_histogram_by_count_or_width(table):
     assert [row[3] for row in sorted(rows_of(histograms.histogram(table, "x.y z", 8)))] == [6, 2, 1, 0, 0, 0, 0, 1]
     by_width = histograms.histogram(table, "x.y z", width=15, origin=0).select("bin_low", "bin_high", "n", "density")
     assert_rows(by_width, [(0, 15, 9, 0.06), (15, 30, 0, 0), (30, 45, 1, 1 / 150)])
+    right_closed = histograms.histogram(table, "x.y z", width=3, origin=0, closed="right").where("n > 0")
+    assert_rows(right_closed.select("bin_high", "n"), [(3, 5), (6, 2), (9, 2), (30, 1)])
     assert_rows(histograms.histogram(table.limit(1), "x.y z"), [(0, 0.5, 1.5, 1, 1, 1, 1, 1)])
     with pytest.raises(ValueError, match="not both"):
         histograms.histogram(table, "x.y z", 3, width=1)
@@ -84,6 +86,11 @@ def test_choosing_mapping_and_updating_columns(spark):
     assert_rows(cleaning.update_where(df, "b", F.col("a") == 1, "y"), [(1, "y", 3, 4)])
 
 
+def test_sequences_of_numbers(spark):
+    assert_rows(reshape.evenly_spaced(spark, 1, 2, 3), [(0, 1.0), (1, 1.5), (2, 2.0)])
+    assert_rows(reshape.stepped(spark, 1, 0, -0.5), [(0, 1.0), (1, 0.5)])
+
+
 def test_positive_label_and_threshold(spark):
     labels = ["yes", "yes", "yes", "no", "no", "no", "yes", "no"]
     df = literal_table(spark, zip(labels, [0.9, 0.7, 0.5, 0.7, 0.3, 0.1, 0.4, 0.2]), "truth string, score double")

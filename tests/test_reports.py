@@ -3,6 +3,7 @@
 import pytest
 
 from statlens.operators.charts import CHART_KINDS, chart_data
+from statlens.operators.views import summarise_against
 from statlens.plans import charts, cleaning
 from statlens.sources.outputs import Outputs
 from statlens.sources.tables import LEADING_BRANDS, read_table
@@ -68,3 +69,21 @@ def test_skipped_orders_are_listed(spark, awkward_dir, tmp_path):
     revenue = cleaning.branch_revenue_valid(spark, awkward_dir, str(tmp_path))
     skipped = Outputs(spark, str(tmp_path)).read_table("skipped_orders").groupBy("branch").count()
     assert_rows(skipped, revenue.where("n_invalid > 0").select("branch", "n_invalid").collect())
+
+
+def test_views_follow_the_variables_types(spark, awkward_dir, tmp_path):
+    found = {row[:2]: row[2:] for row in charts.variable_views_report(spark, awkward_dir, str(tmp_path)).collect()}
+    refused = {("price_gearbox_age_class", view): "not numeric: gearbox" for view in ("line", "scatter")}
+    refused |= {("age_horsepower_fuel", view): "not categorical: horsepower" for view in ("hist", "bar", "box")}
+    assert len(found) == 12
+    for (variables, view), (stored, refusal) in found.items():
+        assert refusal == refused.get((variables, view))
+        assert refusal or 0 < stored == Outputs(spark, str(tmp_path)).read_table(f"{variables}/{view}").count()
+    cars = frame(awkward_dir, "used_cars", ["age", "horsepower", "fuel"])
+    assert found["age_horsepower_fuel", "line"][0] == len(cars.groupby(["fuel", "age"]))
+
+
+def test_bars_of_a_number_and_one_category(spark, awkward_dir):
+    (bars,) = summarise_against(read_table(spark, awkward_dir, "used_cars"), "price", "fuel", ["bar"]).values()
+    cars = frame(awkward_dir, "used_cars")
+    assert_rows(bars.table.groupBy("variable").sum("n"), [("price", cars.price.count()), ("fuel", len(cars))])

@@ -60,7 +60,8 @@ def test_prepared_posts(spark, data_dir):
 
 
 @pytest.mark.parametrize("padding", [0, 300])
-def test_stages_run_alone_with_short_and_long_word_lists(spark, either_size, padding):
+def test_stages_run_alone_with_short_and_long_word_lists(spark, either_size, padding, monkeypatch):
+    monkeypatch.setattr("statlens.operators.text.MOST_INLINE_TERMS", 100)
     posts = spark.createDataFrame(
         [(1, "en", "The btw, the end!"), (1, "en", "The btw, the end!"), (2, None, "the"), (3, "en", None), (4, "en", " ")],
         "id int, lang string, body string",
