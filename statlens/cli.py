@@ -24,7 +24,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         if not entry.name.startswith("_"):
             module = importlib.import_module(f"{plans.__name__}.{entry.name}")
             functions = inspect.getmembers(module, inspect.isfunction)
-            found |= {name: job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")}
+            found |= {
+                name: job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")
+            }
     return found
 
 

@@ -115,9 +115,9 @@ def cumulative_sums(array: ColumnLike) -> Column:
 
 def count_below(ascending: Column, value: Column, longest: int) -> Column:
     """How many elements of a sorted array of at most ``longest`` elements lie below a value, by binary search."""
-    strides = F.array(*[F.lit(1 << power) for power in reversed(range(max(longest, 1).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.try_element_at(ascending, found + stride) < value, found + stride).otherwise(found),
-    )
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(ascending, found + stride) < value, found + stride).otherwise(found)
+
+    strides = [1 << power for power in reversed(range(max(longest, 1).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from statlens.session import SMALL_TABLE_ROWS, setting
 # Actions whose values differ by less than this are equally good.
 _TIE = 1e-6
 _MOST_NETWORK_CELLS = 1_000_000
+_MOVE = ["from_state", "action_no", "next_state", "n", "rewards"]
 
 
 def logged_steps(log: DataFrame, by: Names = None) -> DataFrame:
@@ -37,7 +40,9 @@ def logged_steps(log: DataFrame, by: Names = None) -> DataFrame:
 
 def episode_rewards(log: DataFrame, by: Names = None) -> DataFrame:
     """The number of steps and the total reward of each episode."""
-    return logged_steps(log, by).groupBy(*columns(by), "episode_id").agg(*formulas(n_steps="count(1)", total_reward="sum(reward)"))
+    return logged_steps(log, by).groupBy(*columns(by), "episode_id").agg(
+        *formulas(n_steps="count(1)", total_reward="sum(reward)")
+    )
 
 
 def _moves(log: DataFrame, by: Names) -> Sized:
@@ -51,12 +56,15 @@ def _iterate_in_tasks(moves: DataFrame, by: list[str], discount: float, iteratio
     """All iterations of a group inside one task, for groups with few distinct moves."""
 
     def iterate(group: pa.Table) -> pa.Table:
-        state, action, following, n, rewards = as_matrix(group.select(["from_state", "action_no", "next_state", "n", "rewards"]))
+        state, action, following, n, rewards = as_matrix(group.select(_MOVE))
+        # Complex numbers sort by state and then by action, so each state's actions lie together.
         pairs, first, pair = np.unique(state + 1j * action, return_index=True, return_inverse=True)
         states, starts = np.unique(pairs.real, return_index=True)
         target = np.minimum(np.searchsorted(states, following), len(states) - 1)
         reach = discount * n * (states[target] == following)
-        steps, earned, values = np.bincount(pair, n), np.bincount(pair, rewards), np.zeros(len(pairs))
+        steps = np.bincount(pair, n)
+        earned = np.bincount(pair, rewards)
+        values = np.zeros(len(pairs))
         for _ in range(iterations):
             values = (earned + np.bincount(pair, reach * np.maximum.reduceat(values, starts)[target])) / steps
         keys = group.select([*by, "from_state", "action_no"]).take(first)
@@ -73,39 +81,93 @@ def _iterate_by_joins(moves: DataFrame, by: list[str], discount: float, iteratio
     for done in range(1, iterations + 1):
         values = valued.groupBy(*columns(by), "from_state", "action_no").agg(*backed_up)
         if done < iterations:
-            states = values.groupBy(*columns(by), F.col("from_state").alias("next_state")).agg(F.max("q_value").alias("worth"))
+            states = (
+                values.groupBy(*columns(by), F.col("from_state").alias("next_state"))
+                .agg(F.max("q_value").alias("worth"))
+            )
             valued = lookup_join(moves, states, [*by, "next_state"], "left")
     return values
 
 
-def action_values(log: DataFrame, discount: float, by: Names = None, *, iterations: int | None = None, tolerance: float = 1e-12) -> DataFrame:
+def action_values(
+    log: DataFrame, discount: float, by: Names = None, *, iterations: int | None = None, tolerance: float = 1e-12
+) -> DataFrame:
     """``q_value`` of every logged state and action, per group, and ``is_greedy`` for each state's best action.
 
     Values start at 0. Without ``iterations``, there are as many as shrink the error to ``tolerance`` of its start.
     """
     if not 0 < discount < 1 or (iterations is not None and iterations < 1):
         raise ValueError("the discount must lie between 0 and 1, and there must be at least one iteration")
-    by, iterations = names(by), iterations or math.ceil(math.log(tolerance) / math.log(discount))
+    by = names(by)
+    iterations = iterations or math.ceil(math.log(tolerance) / math.log(discount))
     moves = _moves(log, by)
     limit = setting(log.sparkSession, SMALL_TABLE_ROWS)
     compact = moves.is_small or moves.df.groupBy(*columns(by)).count().where(F.col("count") > limit).isEmpty()
     values = (_iterate_in_tasks if compact else _iterate_by_joins)(moves.df, by, discount, iterations)
     state = Window.partitionBy(*columns(by), "from_state")
     best = values.withColumn("_best", F.col("q_value") >= F.max("q_value").over(state) - _TIE)
-    return best.withColumn("is_greedy", F.col("action_no") == F.min(F.expr("if(_best, action_no, NULL)")).over(state)).drop("_best")
+    return (
+        best.withColumn("is_greedy", F.col("action_no") == F.min(F.expr("if(_best, action_no, NULL)")).over(state))
+        .drop("_best")
+    )
 
 
 def _summariser(moves: Sized) -> Callable:
-    """Passes over the moves. A table that has been measured as small is fetched once instead of scanned per iteration."""
-    rows = NumericRows.of(moves.df, ["from_state", "action_no", "next_state", "n", "rewards"])
+    """Passes over the moves. If they have been measured as small, they are fetched once instead of scanned again."""
+    rows = NumericRows.of(moves.df, _MOVE)
     if not moves.is_small:
         return rows.summarise
     block = as_matrix(rows.df.toArrow())
     return lambda summary: summary(block)
 
 
+@dataclass(frozen=True, eq=False)
+class _ValueNetwork:
+    """A network from a state, in standard units, to the value of each action in multiples of ``unit``."""
+
+    network: Network
+    states: np.ndarray
+    actions: np.ndarray
+    unit: float
+
+    def layers_at(self, states: np.ndarray) -> list[np.ndarray]:
+        return self.network.forward((states[None] - self.states.mean()) / (self.states.std() or 1.0))
+
+    def values_at(self, states: np.ndarray) -> np.ndarray:
+        return self.unit * self.layers_at(states)[-1]
+
+    def target_sums(self, discount: float, moves: np.ndarray) -> np.ndarray:
+        """The number of steps and their summed targets, each by action and state."""
+        state, action, following, n, rewards = moves
+        worth = np.nan_to_num(self.values_at(following).max(axis=0))
+        cell = np.searchsorted(self.actions, action) * len(self.states) + np.searchsorted(self.states, state)
+        shape = len(self.actions), len(self.states)
+        sums = [np.bincount(cell, term, math.prod(shape)) for term in (n, rewards + discount * n * worth)]
+        return np.reshape(sums, (2, *shape))
+
+
+def _untrained(moves: DataFrame, discount: float, hidden: tuple[int, ...], seed: int) -> _ValueNetwork:
+    size = "count(DISTINCT from_state) * count(DISTINCT action_no)"
+    cells, typical_reward = moves.selectExpr(size, "sum(abs(rewards)) / sum(n)").first()
+    if cells == 0:
+        raise NotEnoughData("the log has no usable steps")
+    if cells > _MOST_NETWORK_CELLS:
+        raise ValueError(f"{cells} pairs of state and action are too many to tabulate; use action_values")
+    found = moves.agg(F.collect_set("from_state"), F.collect_set("action_no")).first()
+    states, actions = map(np.sort, found)
+    network = Network.random((1, *hidden, len(actions)), "he", seed, output="linear")
+    # A few steps' typical reward keeps the network's outputs near 1.
+    return _ValueNetwork(network, states, actions, (typical_reward or 1.0) / math.sqrt(1 - discount))
+
+
 def network_action_values(
-    log: DataFrame, discount: float, hidden: tuple[int, ...] = (24, 24), *, iterations: int = 120, steps: int = 40, seed: int = 42
+    log: DataFrame,
+    discount: float,
+    hidden: tuple[int, ...] = (24, 24),
+    *,
+    iterations: int = 120,
+    steps: int = 40,
+    seed: int = 42,
 ) -> DataFrame:
     """Fit a network from a numeric state to the value of each action, and tabulate it for all states and actions.
 
@@ -114,39 +176,23 @@ def network_action_values(
     full passes over every logged step. ``target`` is the last such mean; ``n`` is 0 where the network generalises.
     """
     moves = _moves(log, None)
-    if moves.rows == 0:
-        raise NotEnoughData("the log has no usable steps")
-    extent = moves.df.selectExpr("count(DISTINCT from_state) * count(DISTINCT action_no)", "sum(abs(rewards)) / sum(n)").first()
-    if extent[0] > _MOST_NETWORK_CELLS:
-        raise ValueError(f"a table of {extent[0]} states by actions is too large to fit a network to; use action_values")
-    states, actions = map(np.array, moves.df.agg(*[F.sort_array(F.collect_set(name)) for name in ("from_state", "action_no")]).first())
-    # The network sees states in standard units, and values in units of a few steps' typical reward.
-    centre, scale, unit = states.mean(), states.std() or 1.0, (extent[1] or 1.0) / math.sqrt(1 - discount)
-    network = Network.random((1, *hidden, len(actions)), "he", seed, output="linear")
-
-    def target_sums(block: np.ndarray) -> np.ndarray:
-        state, action, following, n, rewards = block
-        worth = unit * network.forward((following[None] - centre) / scale)[-1].max(axis=0)
-        cell = np.searchsorted(actions, action) * len(states) + np.searchsorted(states, state)
-        terms = n, rewards + discount * n * np.nan_to_num(worth)
-        return np.array([np.bincount(cell, term, actions.size * states.size).reshape(len(actions), -1) for term in terms])
-
-    summarise, inputs, averages = _summariser(moves), (states[None] - centre) / scale, 0.0
+    model = _untrained(moves.df, discount, hidden, seed)
+    summarise = _summariser(moves)
     optimiser = Optimiser("adam", 0.01, decay=0.5, decay_every=max(iterations * steps // 6, 1))
+    averages = 0.0
     for step in range(iterations * steps):
         if step % steps == 0:
-            counts, sums = summarise(target_sums)
-        values = network.forward(inputs)
-        gradient = network.backward(values, 2 * (counts * values[-1] - sums / unit) / counts.sum())
+            counts, sums = summarise(partial(model.target_sums, discount))
+        layers = model.layers_at(model.states)
+        gradient = model.network.backward(layers, 2 * (counts * layers[-1] - sums / model.unit) / counts.sum())
         change, averages = optimiser.update(gradient, averages, step + 1)
-        network = network.with_parameters(network.parameters + change)
-
-    fitted = unit * network.forward(inputs)[-1]
-    rows = [
-        (state, action, int(counts[a, s]), fitted[a, s], sums[a, s] / counts[a, s] if counts[a, s] else None, a == fitted[:, s].argmax())
-        for s, state in enumerate(states.tolist())
-        for a, action in enumerate(actions.tolist())
-    ]
+        model = replace(model, network=model.network.with_parameters(model.network.parameters + change))
+
+    rows = []
+    for state, values, ns, totals in zip(model.states.tolist(), model.values_at(model.states).T, counts.T, sums.T):
+        best = model.actions[values.argmax()]
+        for action, value, n, total in zip(model.actions.tolist(), values, ns, totals):
+            rows.append((state, action, int(n), value, total / n if n else None, action == best))
     kinds = dict(moves.df.dtypes)
     keys = f"from_state {kinds['from_state']}, action_no {kinds['action_no']}"
     return literal_table(log.sparkSession, rows, f"{keys}, n bigint, q_value double, target double, is_greedy boolean")

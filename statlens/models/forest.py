@@ -91,11 +91,15 @@ def fit_forest_models(data: Labelled, fits: Sequence[Fit]) -> list[Forest]:
 
     A single forest bootstraps rows. Several grow side by side on shared cells, and bootstrap those.
     """
-    settings, inputs, stages = [ForestSettings(**fit.settings) for fit in fits], list(data.features), []
+    settings = [ForestSettings(**fit.settings) for fit in fits]
+    inputs = list(data.features)
+    stages = []
     if len(fits) > 1:
         inputs = [f"_bin_{index}" for index in range(len(inputs))]
         stages = [quantile_binner(data.df, data.features, inputs, max(own.bins for own in settings))]
-    preparation = PipelineModel([*stages, VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")])
+    preparation = PipelineModel(
+        [*stages, VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")]
+    )
     rows, cells, fold_sizes = preparation.transform(data.df), None, {}
     if len(fits) > 1:
         counted = materialize(rows.groupBy("_class", "_fold", *inputs).agg(F.count("*").alias("_weight")))

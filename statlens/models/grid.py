@@ -11,14 +11,18 @@ from statlens.models.base import Model
 from statlens.models.scaling import Scaler
 
 
-def score_grid(spark: SparkSession, model: Model | Transformer, extent: Scaler, points: int = 300, padding: float = 1.0) -> DataFrame:
+def score_grid(
+    spark: SparkSession, model: Model | Transformer, extent: Scaler, points: int = 300, padding: float = 1.0
+) -> DataFrame:
     """Apply any fitted model of two features to ``points`` by ``points`` places over their padded range.
 
     ``extent`` is a scaler fitted to the data, which knows that range. ``i`` and ``j`` index the two axes from 0.
     """
     if len(extent.features) != 2 or points < 2:
         raise ValueError("a grid needs exactly two features and at least two points per axis")
-    cells = spark.range(points * points if extent.rows else 0).selectExpr(f"int(id div {points}) AS i", f"int(id % {points}) AS j")
+    cells = spark.range(points * points if extent.rows else 0).selectExpr(
+        f"int(id div {points}) AS i", f"int(id % {points}) AS j"
+    )
     axes = {
         name: step_between(F.lit(low - padding), F.lit(high + padding), index, points - 1)
         for name, low, high, index in zip(extent.features, extent.lows, extent.highs, "ij")

@@ -109,7 +109,8 @@ def fit_polynomials(df: DataFrame, feature: str, target: str, degrees: Sequence[
         raise ValueError(f"degrees must lie from 0 to {HIGHEST_DEGREE}")
     usable, top = df.where(is_finite(feature, target)), max(degrees)
     extent = Scaler.fit(usable, [feature])
-    low, high = extent.lows[0], extent.highs[0] if extent.highs > extent.lows else extent.lows[0] + 1
+    low = extent.lows[0]
+    high = extent.highs[0] if extent.highs > extent.lows else extent.lows[0] + 1
 
     def summary(block: np.ndarray) -> tuple:
         basis = chebyshev.chebvander((block[0] - low) * (2 / (high - low)) - 1, top).T
@@ -152,14 +153,17 @@ def cross_validate(
 
     copies = usable.withColumn("_held_out", F.explode(F.lit(list(numbers)))).where("_held_out != fold")
     factors = NumericRows.of(prepared(copies, "_held_out"), ["_held_out", *features, target]).summarise(
-        lambda block: np.array([_factor(_with_constant(block[1:, block[0] == fold])) for fold in numbers]), _merge_factors
+        lambda block: np.array([_factor(_with_constant(block[1:, block[0] == fold])) for fold in numbers]),
+        _merge_factors,
     )
     if factors is None:
         raise NotEnoughData("there are no rows to train on")
 
     def estimate(used: Sequence[str]) -> Column:
         fits = [_solve(factor, [0, *[1 + features.index(name) for name in used]])[0] for factor in factors]
-        return F.coalesce(*[F.when(F.col("fold") == fold, weighted_sum(used, fit[1:], fit[0])) for fold, fit in zip(numbers, fits)])
+        return F.coalesce(
+            *[F.when(F.col("fold") == fold, weighted_sum(used, fit[1:], fit[0])) for fold, fit in zip(numbers, fits)]
+        )
 
     estimates = stacked({"workflow_id": name, "estimate": estimate(used)} for name, used in workflows.items())
     predictions = prepared(usable, "fold").select("fold", column(target), estimates)

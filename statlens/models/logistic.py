@@ -43,7 +43,9 @@ class LinearClassifier(MatrixClassifier):
 
     def with_scores(self, df: DataFrame) -> DataFrame:
         standardised = self.scaler.columns()
-        return df.withColumn("scores", F.array(*[weighted_sum(standardised, row[:-1], row[-1]) for row in self.weights]))
+        return df.withColumn(
+            "scores", F.array(*[weighted_sum(standardised, row[:-1], row[-1]) for row in self.weights])
+        )
 
 
 def _binary_loss(weights: np.ndarray, design: np.ndarray, labels: np.ndarray) -> tuple:
@@ -75,7 +77,10 @@ def fit_logistic_models(data: Labelled, fits: Sequence[Fit]) -> list[LinearClass
     loss = _binary_loss if binary else _multinomial_loss
     problems = [Problem(designs[fit.held_out], loss, fit.settings.get("c", 1.0), start, _TOLERANCE) for fit in fits]
     minimise(data, problems)
-    return [LinearClassifier(data.classes, data.scalers[fit.held_out], problem.weights) for fit, problem in zip(fits, problems)]
+    return [
+        LinearClassifier(data.classes, data.scalers[fit.held_out], problem.weights)
+        for fit, problem in zip(fits, problems)
+    ]
 
 
 def fit_logistic(df: DataFrame, features: Sequence[str], label: str, c: float = 1.0) -> LinearClassifier:
@@ -125,7 +130,8 @@ def fit_logistic_with_category(
     usable = df.where(column(label).isin(0, 1))
     if usable.select(column(label)).distinct().count() < 2:
         raise NotEnoughData("a classifier needs rows of both classes")
-    scaler, levels = Scaler.fit(usable, features, fill_gaps=True), level_table(usable, category)
+    scaler = Scaler.fit(usable, features, fill_gaps=True)
+    levels = level_table(usable, category)
     # Codes count from 0 here; rows without a level take the code after the last, which has no indicator.
     rows = lookup_join(usable, levels, category, "left").select(
         column(label).alias("_label"),

@@ -31,14 +31,20 @@ class Activation:
 
 ACTIVATIONS = {
     "relu": Activation(lambda z: np.maximum(z, 0), lambda z: F.when(z < 0, 0.0).otherwise(z), lambda a: a > 0),
-    "leaky_relu": Activation(lambda z: np.maximum(z, LEAK * z), lambda z: F.greatest(z, z * LEAK), lambda a: np.where(a > 0, 1, LEAK)),
+    "leaky_relu": Activation(
+        lambda z: np.maximum(z, LEAK * z), lambda z: F.greatest(z, z * LEAK), lambda a: np.where(a > 0, 1, LEAK)
+    ),
     "sigmoid": Activation(lambda z: np.exp(-np.logaddexp(0, -z)), logistic, lambda a: a * (1 - a)),
     "tanh": Activation(np.tanh, F.tanh, lambda a: 1 - a * a),
     "linear": Activation(lambda z: z, lambda z: z, lambda a: 1.0),
 }
 
 # The output activations that each loss can be trained with.
-SUITED_OUTPUTS = {"binary_cross_entropy": {"sigmoid"}, "cross_entropy": {"softmax"}, "squared_error": {"linear", "sigmoid"}}
+SUITED_OUTPUTS = {
+    "binary_cross_entropy": {"sigmoid"},
+    "cross_entropy": {"softmax"},
+    "squared_error": {"linear", "sigmoid"},
+}
 
 _STARTS = {
     "xavier": lambda random, shape: random.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape)),
@@ -75,7 +81,9 @@ class Network:
         return cls(sizes, np.concatenate([block.ravel() for block in blocks]).astype(float), hidden, output)
 
     @classmethod
-    def random(cls, sizes: Sequence[int], start: str, seed: int, hidden: str = "relu", output: str = "sigmoid") -> Network:
+    def random(
+        cls, sizes: Sequence[int], start: str, seed: int, hidden: str = "relu", output: str = "sigmoid"
+    ) -> Network:
         """With 'xavier', 'he' or 'shifted_normal' start weights and zero biases."""
         if start not in _STARTS:
             raise ValueError(f"start must be one of {', '.join(_STARTS)}")
@@ -134,7 +142,8 @@ class Network:
         wanted = labels[None] if single else labels == np.arange(len(outputs))[:, None]
         error = outputs - wanted
         if loss == "squared_error":
-            total, error = np.square(error).sum(), 2 * error * ACTIVATIONS[self.output].slope(outputs)
+            total = np.square(error).sum()
+            error = 2 * error * ACTIVATIONS[self.output].slope(outputs)
         else:
             granted = outputs[wanted == 1] if loss == "cross_entropy" else np.where(wanted, outputs, 1 - outputs)
             total = -np.log(np.maximum(granted, PROBABILITY_FLOOR)).sum()
@@ -146,7 +155,9 @@ class Network:
         layers = self.layers()
         for number, (weights, biases) in enumerate(layers, start=1):
             units = [f"_unit_{number}_{index}" for index in range(len(biases))]
-            df = df.withColumns({unit: weighted_sum(inputs, own, bias) for unit, own, bias in zip(units, weights.T, biases)})
+            df = df.withColumns(
+                {unit: weighted_sum(inputs, own, bias) for unit, own, bias in zip(units, weights.T, biases)}
+            )
             values = activate(self.output if number == len(layers) else self.hidden, [F.col(unit) for unit in units])
             df = df.withColumns({f"in_{number}": F.array(*units), f"out_{number}": F.array(*values)}).drop(*units)
             inputs = [F.col(f"out_{number}")[index] for index in range(len(units))]

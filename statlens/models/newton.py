@@ -45,7 +45,11 @@ class Problem:
     def __init__(self, design: Design, loss: Loss, cost: float, start: np.ndarray, tolerance: float):
         if cost <= 0:
             raise ValueError("the cost must be positive")
-        self.design, self.loss, self.cost, self.tolerance, self.weights = design, loss, cost, tolerance, start
+        self.design = design
+        self.loss = loss
+        self.cost = cost
+        self.tolerance = tolerance
+        self.weights = start
         self._penalised = np.broadcast_to(np.arange(start.shape[1]) < start.shape[1] - 1, start.shape).ravel()
         self._radius = np.inf
         self.restart()
@@ -93,7 +97,8 @@ def _solve(summarise: Callable, problems: Sequence[Problem], share: float) -> No
     for problem in problems:
         problem.restart()
     for _ in range(_MOST_PASSES):
-        active, trials = [problem for problem in problems if not problem.done], {}
+        active = [problem for problem in problems if not problem.done]
+        trials = {}
         if not active:
             break
         for index, problem in enumerate(active):

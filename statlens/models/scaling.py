@@ -31,7 +31,9 @@ class Scaler:
         return cls.fit_each(df, features, ["true"], fill_gaps=fill_gaps)[0]
 
     @classmethod
-    def fit_each(cls, df: DataFrame, features: Sequence[str], subsets: Sequence[str], *, fill_gaps: bool = False) -> list[Scaler]:
+    def fit_each(
+        cls, df: DataFrame, features: Sequence[str], subsets: Sequence[str], *, fill_gaps: bool = False
+    ) -> list[Scaler]:
         """One scaler per subset of the rows, given as SQL conditions, from a single scan."""
         values = {f"_feature_{index}": finite(name) for index, name in enumerate(features)}
 
@@ -52,7 +54,9 @@ class Scaler:
 
     def columns(self) -> list[Column]:
         """The z-scores as expressions over the feature columns."""
-        scores = [(finite(name) - centre) / scale for name, centre, scale in zip(self.features, self.centres, self.scales)]
+        scores = [
+            (finite(name) - centre) / scale for name, centre, scale in zip(self.features, self.centres, self.scales)
+        ]
         return [F.coalesce(score, F.lit(0.0)) for score in scores] if self.fills_gaps else scores
 
     def apply(self, values: np.ndarray) -> np.ndarray:

@@ -80,12 +80,16 @@ class _KernelMap:
     def choose(cls, scaler: Scaler, kernel: Kernel, pool: np.ndarray, most: int) -> _KernelMap:
         """Pivoted Cholesky: always take the row that the landmarks so far represent worst."""
         points = scaler.apply(pool)
-        residual, factor, chosen = kernel(points, points), np.zeros((0, points.shape[1])), []
+        residual = kernel(points, points)
+        factor = np.zeros((0, points.shape[1]))
+        chosen = []
         enough = 1e-9 * residual.max(initial=0)
         while len(chosen) < most and residual.max(initial=0) > enough:
             pick = residual.argmax()
             direction = (kernel(points[:, pick, None], points) - factor[:, pick] @ factor) / np.sqrt(residual[pick])
-            residual, factor, chosen = residual - direction**2, np.vstack([factor, direction]), [*chosen, pick]
+            residual = residual - direction**2
+            factor = np.vstack([factor, direction])
+            chosen = [*chosen, pick]
         return cls(scaler, kernel, points[:, chosen], np.linalg.inv(factor[:, chosen].T))
 
     def similarities(self, features: np.ndarray) -> np.ndarray:
@@ -136,12 +140,20 @@ class _MarginProblem(Problem):
     """One class against the rest. Whenever the smoothed problem is solved but the gap is too wide, it sharpens."""
 
     def __init__(self, design: Design, width: int, positive: int, settings: SvmSettings):
-        self._positive, self._softness, self._gap = positive, 1.0, settings.gap
-        super().__init__(design, partial(_smooth_hinge, positive, 1.0), settings.c, np.zeros((1, width + 1)), settings.gap / 10)
+        self._positive = positive
+        self._softness = 1.0
+        self._gap = settings.gap
+        super().__init__(
+            design, partial(_smooth_hinge, positive, 1.0), settings.c, np.zeros((1, width + 1)), settings.gap / 10
+        )
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray, gap: float = 0.0) -> None:
         super().advance(loss, gradient, hessian)
-        if self.done and self.cost * gap > self._gap * self.objective and self._softness > 1e-6:
+        if not self.done:
+            return
+        # The gap vouches for the weights that were measured, not for a further step.
+        self.weights = self._accepted
+        if self.cost * gap > self._gap * self.objective and self._softness > 1e-6:
             self._softness /= 3
             self.loss = partial(_smooth_hinge, self._positive, self._softness)
             self.restart()
@@ -152,7 +164,8 @@ def fit_svm_models(data: Labelled, fits: Sequence[Fit]) -> list[MatrixClassifier
 
     @cache
     def design(held_out: int, kernel: Kernel | None, landmarks: int) -> Design:
-        scaler, pool = data.scalers[held_out], data.pilot[FEATURES, data.pilot[FOLD] != held_out]
+        scaler = data.scalers[held_out]
+        pool = data.pilot[FEATURES, data.pilot[FOLD] != held_out]
         return Design(held_out, scaler.apply if kernel is None else _KernelMap.choose(scaler, kernel, pool, landmarks))
 
     def problems_of(fit: Fit) -> list[Problem]:
@@ -164,7 +177,8 @@ def fit_svm_models(data: Labelled, fits: Sequence[Fit]) -> list[MatrixClassifier
         return [_MarginProblem(shared, width, positive, settings) for positive in positives]
 
     def model_of(fit: Fit, solved: list[Problem]) -> MatrixClassifier:
-        weights, expand = np.vstack([problem.weights for problem in solved]), solved[0].design.expand
+        weights = np.vstack([problem.weights for problem in solved])
+        expand = solved[0].design.expand
         if isinstance(expand, _KernelMap):
             return KernelClassifier(data.classes, expand, weights)
         return LinearClassifier(data.classes, data.scalers[fit.held_out], weights)
@@ -174,7 +188,9 @@ def fit_svm_models(data: Labelled, fits: Sequence[Fit]) -> list[MatrixClassifier
     return [model_of(fit, solved) for fit, solved in zip(fits, problems)]
 
 
-def fit_svm(df: DataFrame, features: Sequence[str], label: str, key: str | None = None, **settings: object) -> MatrixClassifier:
+def fit_svm(
+    df: DataFrame, features: Sequence[str], label: str, key: str | None = None, **settings: object
+) -> MatrixClassifier:
     """Fit one classifier on the complete rows, with the settings of :class:`SvmSettings`."""
     with Labelled.cached(df, features, label, key=key) as data:
         return fit_svm_models(data, [Fit(settings)])[0]

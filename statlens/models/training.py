@@ -79,14 +79,22 @@ def mean_gradients(
         network.check_loss(loss)
     cases = list(setups.values())
     sums = NumericRows.of(df, [*[label for _, _, label in cases], *inputs]).summarise(
-        lambda block: [network.measure(loss, block[len(cases) :], labels) for (network, loss, _), labels in zip(cases, block)]
+        lambda block: [
+            network.measure(loss, block[len(cases) :], labels) for (network, loss, _), labels in zip(cases, block)
+        ]
     )
-    return {name: setups[name][0].with_parameters(total / rows) for name, (rows, _, _, total) in zip(setups, sums or [])}
+    return {
+        name: setups[name][0].with_parameters(total / rows) for name, (rows, _, _, total) in zip(setups, sums or [])
+    }
 
 
 def _save(spark: SparkSession, folder: str, step: int, runs: Mapping[str, Run]) -> None:
     states = {
-        name: {"parameters": run.network.parameters.tolist(), "averages": np.asarray(run.averages).tolist(), "history": run.history}
+        name: {
+            "parameters": run.network.parameters.tolist(),
+            "averages": np.asarray(run.averages).tolist(),
+            "history": run.history,
+        }
         for name, run in runs.items()
     }
     with new_version(spark, folder) as path:
@@ -103,7 +111,8 @@ def _restore(spark: SparkSession, folder: str | None, runs: Mapping[str, Run]) -
         state = saved["runs"].get(name)
         if state is None or len(state["parameters"]) != len(run.network.parameters):
             raise ValueError(f"the state in {folder} belongs to other networks")
-        run.network, run.averages = run.network.with_parameters(np.array(state["parameters"])), np.array(state["averages"])
+        run.network = run.network.with_parameters(np.array(state["parameters"]))
+        run.averages = np.array(state["averages"])
         run.history = [tuple(entry) for entry in state["history"]]
     return saved["step"]
 
@@ -128,10 +137,12 @@ def train(
     ``key``, or else by their values. With a ``state_folder``, weights, optimiser state and step count are saved
     regularly, and a later call goes on from there until ``steps`` are made in all.
     """
-    runs, spark = {name: Run(*start) for name, start in starts.items()}, df.sparkSession
+    runs = {name: Run(*start) for name, start in starts.items()}
+    spark = df.sparkSession
     for run in runs.values():
         run.network.check_loss(loss)
-    scaler, done = Scaler.fit(df, features), _restore(spark, state_folder, runs)
+    scaler = Scaler.fit(df, features)
+    done = _restore(spark, state_folder, runs)
     if scaler.rows == 0:
         raise NotEnoughData("there are no rows to train on")
     shards = batches * _SHARDS_PER_BATCH
@@ -144,7 +155,9 @@ def train(
                 dealt = np.random.default_rng([seed, step // batches]).permutation(shards).reshape(batches, -1)
                 batch = rows.where(f"v0 IN ({', '.join(f'{number}D' for number in dealt[step % batches])})")
             networks = [run.network for run in runs.values()]
-            measured = batch.summarise(lambda block: [network.measure(loss, block[2:], block[1]) for network in networks])
+            measured = batch.summarise(
+                lambda block: [network.measure(loss, block[2:], block[1]) for network in networks]
+            )
             for run, (count, total, right, gradient) in zip(runs.values(), measured or []):
                 if step > 0:
                     run.history.append((step, total / count, right / count))

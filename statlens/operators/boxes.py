@@ -55,7 +55,9 @@ def box_by_group(df: DataFrame, name: str, by: Names) -> DataFrame:
     return groups.unionByName(overall, allowMissingColumns=True).withColumn("position", F.col("position").cast("int"))
 
 
-def box_extreme_groups(df: DataFrame, name: str, by: str, levels: Sequence | None = None, each_end: int = 5) -> DataFrame:
+def box_extreme_groups(
+    df: DataFrame, name: str, by: str, levels: Sequence | None = None, each_end: int = 5
+) -> DataFrame:
     """Boxes of the first and last groups by ascending mean, or in the declared order of ``levels``.
 
     ``overall_mean`` covers all values, also those of groups that are missing or cut.

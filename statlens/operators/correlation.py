@@ -47,7 +47,9 @@ def pair_moments(df: DataFrame, x: ColumnLike, y: ColumnLike, by: Names = None,
             **further,
         )
     )
-    return moments.toDF(*names(by), *moments.columns[len(keys) :]).withColumn("r", correlation_from("sxy", "sxx", "syy"))
+    return moments.toDF(*names(by), *moments.columns[len(keys) :]).withColumn(
+        "r", correlation_from("sxy", "sxx", "syy")
+    )
 
 
 def with_significance(df: DataFrame) -> DataFrame:
@@ -98,7 +100,8 @@ class _Moments(NamedTuple):
         shared = [block if own.all() else np.compress(own, block, axis=1) for own in present]
         lows = np.array([np.fmin.reduce(rows, axis=1, initial=np.inf) for rows in shared]).T
         highs = np.array([np.fmax.reduce(rows, axis=1, initial=-np.inf) for rows in shared]).T
-        squares, products = np.square(centred) @ mask.T - sums * offsets, centred @ centred.T - sums * offsets.T
+        squares = np.square(centred) @ mask.T - sums * offsets
+        products = centred @ centred.T - sums * offsets.T
         return cls(n, centres + offsets, squares, products, lows, highs)
 
     def merged(self, other: _Moments) -> _Moments:

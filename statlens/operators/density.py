@@ -24,7 +24,9 @@ def kernel_density(df: DataFrame, name: str, by: Names = None, points: int = 512
     points within its reach. Every value counts, the error stays below 0.02% of the peak, and the work per group is
     bounded by the grid rather than by the rows. Groups with fewer than two distinct values give no curve.
     """
-    values, keys, steps = Distribution.of_present(df, name, by), columns(by), points - 1
+    values = Distribution.of_present(df, name, by)
+    keys = columns(by)
+    steps = points - 1
     bandwidth = "0.9D * if(q3 > q1, least(sd, (q3 - q1) / 1.34D), sd) * pow(n, -0.2D)"
     curves = materialize(
         values.summary().where("n_distinct > 1").select(*keys, "n_valid", "min", "max", *formulas(bandwidth=bandwidth))

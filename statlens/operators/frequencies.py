@@ -27,7 +27,9 @@ def frequency_table(df: DataFrame, name: str, levels: Sequence | None = None, mi
     """
     if missing not in ("exclude", "if_any", "always"):
         raise ValueError("missing must be 'exclude', 'if_any' or 'always'")
-    rows = df.select((present(df, name) if levels is None else level_code(name, levels)).alias("key"), F.lit(1).alias("n"))
+    rows = df.select(
+        (present(df, name) if levels is None else level_code(name, levels)).alias("key"), F.lit(1).alias("n")
+    )
     if missing == "exclude":
         rows = rows.where("key IS NOT NULL")
     listed = [*range(1, len(levels or ()) + 1), *([None] if missing == "always" else [])]
@@ -128,7 +130,8 @@ def association_2x2(
         overall = groups.agg(*formulas(**{cell: f"coalesce(sum({cell}), 0)" for cell in "abcd"}))
         cells = groups.where(column(by).isNotNull()).unionByName(overall, allowMissingColumns=True)
     # Products of counts outgrow 64 bits long before the counts do, and their difference must stay exact.
-    ad, bc = "(CAST(a AS decimal(19)) * CAST(d AS decimal(18)))", "(CAST(b AS decimal(19)) * CAST(c AS decimal(18)))"
+    ad = "(CAST(a AS decimal(19)) * CAST(d AS decimal(18)))"
+    bc = "(CAST(b AS decimal(19)) * CAST(c AS decimal(18)))"
     return cells.select(
         "*",
         *formulas(

@@ -68,7 +68,8 @@ def histogram_of(
         places = [(end - origin) / width for end in (low, high)]
         first, last = [math.floor(place) if closed == "left" else math.ceil(place) - 1 for place in places]
         count = last - first + 1
-        low, high = float(origin + first * width), float(origin + (last + 1) * width)
+        low = float(origin + first * width)
+        high = float(origin + (last + 1) * width)
     if closed == "left":
         place = equal_width_bin("value", F.lit(low), F.lit(high), count)
     else:
@@ -176,11 +177,12 @@ def joint_distribution(df: DataFrame, x: str, y: str, bins: int = 30, *, shared_
     """
     require_numeric(df, x, y)
     points = df.where(is_finite(x, y)).select(column(x).cast("double").alias("x"), column(y).cast("double").alias("y"))
-    low, high = ("least(x, y)", "greatest(x, y)") if shared_range else ("{}", "{}")
-    ranges = {f"{axis}_min": f"min({low.format(axis)})" for axis in "xy"}
-    ranges |= {f"{axis}_max": f"max({high.format(axis)})" for axis in "xy"}
-    bounds = {key: F.lit(value).cast("double") for key, value in points.agg(*formulas(**ranges)).first().asDict().items()}
-    spans = {axis: (bounds[f"{axis}_min"], bounds[f"{axis}_max"]) for axis in "xy"}
+    ends = {f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in "xy"}
+    if shared_range:
+        ends |= dict.fromkeys(["min_x", "min_y"], "min(least(x, y))")
+        ends |= dict.fromkeys(["max_x", "max_y"], "max(greatest(x, y))")
+    found = points.agg(*formulas(**ends)).first()
+    spans = {axis: [F.lit(found[f"{end}_{axis}"]).cast("double") for end in ("min", "max")] for axis in "xy"}
     cells = points.groupBy(*[equal_width_bin(axis, *spans[axis], bins).alias(f"{axis}_bin") for axis in "xy"]).count()
     panels = cells.groupingSets([["x_bin", "y_bin"], ["x_bin"], ["y_bin"]], "x_bin", "y_bin")
     return panels.agg(F.sum("count").alias("n")).select(

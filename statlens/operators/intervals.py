@@ -65,7 +65,9 @@ def bootstrap_mean_interval(
         "_group bigint, resample bigint, size double, sum double",
     )
     shifts = partial.groupBy("_group", "resample").agg(F.expr("try_divide(sum(sum), sum(size)) AS shift"))
-    ends = shifts.groupBy("_group").agg(F.percentile("shift", [(1 - confidence) / 2, (1 + confidence) / 2]).alias("ends"))
+    ends = shifts.groupBy("_group").agg(
+        F.percentile("shift", [(1 - confidence) / 2, (1 + confidence) / 2]).alias("ends")
+    )
     return groups.df.join(ends, "_group").select(
         *columns(by), *formulas(n="n_valid", mean="mean", ci_low="mean + ends[0]", ci_high="mean + ends[1]")
     )

@@ -71,10 +71,12 @@ def encode_levels(
     Missing and undeclared values get null, or with ``missing_as_level`` the code after the last level.
     """
     if levels is not None:
-        coded, count = df.withColumn("_code", level_code(name, levels)), len(levels)
+        coded = df.withColumn("_code", level_code(name, levels))
+        count = len(levels)
     else:
         table = level_table(df, name)
-        coded, count = lookup_join(df, table, name, "left"), table.rows
+        coded = lookup_join(df, table, name, "left")
+        count = table.rows
     code = F.coalesce("_code", F.lit(count + 1)) if missing_as_level else F.col("_code")
     return coded.withColumn(output, code.cast("int")).drop("_code", "_levels")
 

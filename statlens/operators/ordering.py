@@ -100,7 +100,8 @@ class Slices:
         wanted = max(shuffle_partitions(df.sparkSession), math.ceil(rows / _MOST_ROWS_PER_SLICE))
         worthwhile = rows // max(setting(df.sparkSession, SMALL_TABLE_ROWS) // _SLICES_PER_SMALL_TABLE, 1)
         count = max(2, min(wanted, worthwhile, _MOST_SLICES))
-        key, group = sort_key(df, [*names(by), *order_by]), F.xxhash64(sort_key(df, names(by)))
+        key = sort_key(df, [*names(by), *order_by])
+        group = F.xxhash64(sort_key(df, names(by)))
         probes = df.select(key.alias("key"), group.alias("group"))
         probes = probes.sample(min(1.0, count * _PROBES_PER_SLICE / max(rows, 1)), seed=0)
         picks = f"transform(sequence(1, {count - 1}), i -> get(probes, int(bigint(i) * size(probes) div {count})))"
@@ -205,7 +206,8 @@ def ordered_scan(table: DataFrame | Sized, order_by: OrderBy, by: Names = None,
     once, so pass a plain DataFrame only if it is a cheap, repeatable scan, and a materialized one otherwise. Only a
     materialized table that has been measured as small gets a plain window.
     """
-    df, by = table.df if isinstance(table, Sized) else table, names(by)
+    df = table.df if isinstance(table, Sized) else table
+    by = names(by)
     order = sort_columns(df, order_by)
     if isinstance(table, Sized) and table.is_small:
         window = Window.partitionBy(*columns(by)).orderBy(*order)
@@ -214,7 +216,8 @@ def ordered_scan(table: DataFrame | Sized, order_by: OrderBy, by: Names = None,
     slices = Slices.of(df, order_by, by, table.rows if isinstance(table, Sized) else df.count())
     carried = {f"_carry_{name}": measure for name, measure in measures.items()}
     # Only a group that crosses a border needs a carry, which leaves at most two rows per slice to broadcast.
-    key, across = sort_key(df, order_by), Window.partitionBy(*columns(by)).orderBy("_slice")
+    key = sort_key(df, order_by)
+    across = Window.partitionBy(*columns(by)).orderBy("_slice")
     summaries = slices.df.where(slices.may_cross).groupBy("_slice", *columns(by))
     summaries = summaries.agg(*[m.summary(key).alias(name) for name, m in carried.items()])
     carries = summaries.withColumns({name: m.carry(column(name), across) for name, m in carried.items()})
@@ -239,7 +242,8 @@ def top_k(df: DataFrame, k: int, order_by: OrderBy, name: str = "position") -> D
 
 def expand_ranges(df: DataFrame, first: ColumnLike, last: ColumnLike, name: str, chunk: int = 16_384) -> DataFrame:
     """One row for each whole number from ``first`` to ``last``. Long ranges are dealt over tasks in chunks."""
-    first, last = column(first).cast("long"), column(last).cast("long")
+    first = column(first).cast("long")
+    last = column(last).cast("long")
     starts = df.where(first <= last).withColumn("_start", F.explode(F.sequence(first, last, F.lit(chunk).cast("long"))))
     numbers = F.sequence("_start", F.least(F.col("_start") + (chunk - 1), last))
     return starts.repartition(shuffle_partitions(df.sparkSession)).withColumn(name, F.explode(numbers)).drop("_start")

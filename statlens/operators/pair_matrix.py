@@ -13,7 +13,7 @@ from statlens.functions.columns import column, finite, formulas, is_numeric
 from statlens.functions.numeric import equal_width_bin
 from statlens.operators.correlation import pair_moments
 from statlens.operators.distribution import QUARTILES, Distribution
-from statlens.operators.levels import keep_top_levels, level_code
+from statlens.operators.levels import keep_top_levels
 from statlens.operators.reshape import literal_table, stacked
 from statlens.operators.sizing import with_totals
 
@@ -49,8 +49,9 @@ def _counts(df: DataFrame, numbers: list[str], categories: list[str], bins: int)
         for a, b in combinations_with_replacement(categories, 2)
     ]
     if numbers:
-        ends = {"_lows": F.min, "_highs": F.max}
-        df = with_totals(df, df.agg(*[F.array(*map(end, map(finite, numbers))).alias(key) for key, end in ends.items()]))
+        lows = F.array(*[F.min(finite(name)) for name in numbers]).alias("_lows")
+        highs = F.array(*[F.max(finite(name)) for name in numbers]).alias("_highs")
+        df = with_totals(df, df.agg(lows, highs))
     for index, name in enumerate(numbers):
         place = equal_width_bin(finite(name), F.col("_lows")[index], F.col("_highs")[index], bins)
         cells.append({"var_a": name, "var_b": name, "level_a": place.cast("string"), "level_b": None})

@@ -37,8 +37,13 @@ def as_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.array([values.to_numpy(zero_copy_only=False) for values in batch.columns], dtype=float)
 
 
+def _doubles(df: DataFrame, values: Sequence[ColumnLike]) -> DataFrame:
+    return df.select(*[column(value).cast("double").alias(f"v{index}") for index, value in enumerate(values)])
+
+
 def _merged(summaries: Iterator, merge: Callable) -> Iterator[pa.RecordBatch]:
-    for first in summaries:
+    """One row for all of a task's summaries, or none if it has none."""
+    if (first := next(summaries, None)) is not None:
         yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
 
 
@@ -52,8 +57,7 @@ class NumericRows:
     @classmethod
     def of(cls, df: DataFrame, values: Sequence[ColumnLike]) -> NumericRows:
         """The given columns, for a single pass."""
-        doubles = df.select(*[column(value).cast("double").alias(f"v{index}") for index, value in enumerate(values)])
-        return cls(doubles, doubles.rdd.getNumPartitions())
+        return cls(_doubles(df, values), df.rdd.getNumPartitions())
 
     @classmethod
     @contextmanager
@@ -62,11 +66,10 @@ class NumericRows:
 
         If ``clustered`` by the first column, passes that select on it skip the other rows' cached blocks.
         """
-        rows = cls.of(df, values)
-        kept = spread(rows.df)
+        kept = _doubles(spread(df), values)
         kept = (kept.sortWithinPartitions("v0") if clustered else kept).persist()
         try:
-            yield cls(kept, max(rows.partitions, df.sparkSession.sparkContext.defaultParallelism))
+            yield cls(kept, max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism))
         finally:
             kept.unpersist()
 
@@ -77,7 +80,10 @@ class NumericRows:
     def summarise(
         self, summary: Callable[[np.ndarray], Summary], merge: Callable[[Summary, Summary], Summary] = add
     ) -> Summary | None:
-        """Merge ``summary`` of all blocks of rows, or ``None`` if there are none. A block has one row per column."""
+        """Merge ``summary`` of all blocks of rows, or ``None`` if there are none.
+
+        A block is a matrix with one row per column. Summaries must be made of numbers, arrays, lists and tuples.
+        """
         partial = self.df.mapInArrow(
             lambda batches: _merged((summary(as_matrix(batch)) for batch in batches), merge), "summary binary"
         )

@@ -231,9 +231,13 @@ def column_inventory(df: DataFrame) -> DataFrame:
     """
     counted, rows = [F.count("*").alias("n_rows")], []
     for position, field in enumerate(df.schema, start=1):
-        values, nested = column(field.name), isinstance(field.dataType, (T.ArrayType, T.MapType))
+        values = column(field.name)
+        nested = isinstance(field.dataType, (T.ArrayType, T.MapType))
         entries = F.coalesce(F.sum(F.when(values.isNotNull(), F.size(values))), F.lit(0))
-        counted += [F.count(values).alias(f"filled_{position}"), (entries if nested else F.count_distinct(values)).alias(f"found_{position}")]
+        counted += [
+            F.count(values).alias(f"filled_{position}"),
+            (entries if nested else F.count_distinct(values)).alias(f"found_{position}"),
+        ]
         found = F.col(f"found_{position}")
         rows.append(
             {

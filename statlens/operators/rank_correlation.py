@@ -116,9 +116,12 @@ def kendall_test(df: DataFrame, pairs: Pairs) -> DataFrame:
 
     It is cheapest with the column of fewer distinct values second. Fewer than three rows give nulls.
     """
-    couples, triples = "(double(n) * (n - 1))", "(double(n) * (n - 1) * (n - 2))"
-    variance = f"({triples} - triples_x) * ({triples} - triples_y) / (9 * {triples}) + 2 * untied_x * untied_y / {couples}"
-    figures = _tau(_Contingency.of(df, _variables(df, pairs)), pairs).withColumn("tau_b", F.expr("if(n >= 3, tau_b, NULL)"))
+    couples = "(double(n) * (n - 1))"
+    triples = "(double(n) * (n - 1) * (n - 2))"
+    variance = f"""({triples} - triples_x) * ({triples} - triples_y) / (9 * {triples})
+        + 2 * untied_x * untied_y / {couples}"""
+    table = _Contingency.of(df, _variables(df, pairs))
+    figures = _tau(table, pairs).withColumn("tau_b", F.expr("if(n >= 3, tau_b, NULL)"))
     scored = figures.withColumn("z", F.expr(f"CASE WHEN tau_b IS NOT NULL THEN s / sqrt({variance}) END"))
     return scored.withColumns({"greater": normal_tail("z"), "less": normal_tail("z", upper=False)}).select(
         "var_a",

@@ -23,7 +23,10 @@ def regression_scores(df: DataFrame, truth: str, estimate: str, by: Names = None
 def regression_metrics(df: DataFrame, truth: str, estimate: str, by: Names = None) -> DataFrame:
     """:func:`regression_scores` in long form, as ``(metric, value, n)``."""
     scores = regression_scores(df, truth, estimate, by)
-    return scores.unpivot([*columns(by), "n"], ["rmse", "rsq"], "metric", "value").select(*columns(by), "metric", "value", "n")
+    return (
+        scores.unpivot([*columns(by), "n"], ["rmse", "rsq"], "metric", "value")
+        .select(*columns(by), "metric", "value", "n")
+    )
 
 
 def evaluate_model(model: Model | Transformer, df: DataFrame, target: str, by: Names = None) -> DataFrame:
@@ -37,7 +40,9 @@ def evaluate_model(model: Model | Transformer, df: DataFrame, target: str, by: N
 
 def leaderboard(fold_scores: DataFrame, by: Names) -> DataFrame:
     """Average :func:`regression_scores` of resamples per candidate ``by``, and rank by each measure from 1."""
-    means = fold_scores.groupBy(*columns(by)).agg(*formulas(n_folds="int(count(rmse))", rmse="avg(rmse)", rsq="avg(rsq)"))
+    means = fold_scores.groupBy(*columns(by)).agg(
+        *formulas(n_folds="int(count(rmse))", rmse="avg(rmse)", rsq="avg(rsq)")
+    )
     # Candidates that differ only by the order of summation tie, and are then ranked by name.
     keys = {f"_{name}": F.expr(f"try_cast(format_string('%.11e', {name}) AS double)") for name in ("rmse", "rsq")}
     candidates = materialize(means.withColumns(keys))

@@ -99,7 +99,8 @@ def approximate_roc_curve(
         "tpr": F.transform(cumulative_sums(F.col("steps.positives")), lambda count: count / F.col("n_positive")),
         "fpr": F.transform(cumulative_sums(F.col("steps.negatives")), lambda count: count / F.col("n_negative")),
     }
-    strips = "zip_with(steps, tpr, (step, rate) -> step.negatives / n_negative * (rate - step.positives / n_positive / 2))"
+    trapezoid = "step.negatives / n_negative * (rate - step.positives / n_positive / 2)"
+    strips = f"zip_with(steps, tpr, (step, rate) -> {trapezoid})"
     return curves.where("n_positive > 0").withColumns(rates).select(
         *columns(by),
         "n_positive",

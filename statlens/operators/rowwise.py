@@ -16,27 +16,35 @@ def rowwise_stats(df: DataFrame, among: Names, keep: Names = None) -> DataFrame:
     require_numeric(df, *names(among))
     cells = [f"_cell_{index}" for index in range(len(names(among)))]
 
-    def over_cells(term: str) -> str:
-        return " + ".join(f"coalesce({term.format(cell)}, 0)" for cell in cells)
-
     def quantile(share: float) -> str:
         # Nulls sort first, so the present values are the last n.
         place = f"({len(cells)} - n + (n - 1) * {share!r}D)"
-        below, above = f"get(sorted, int(floor({place})))", f"get(sorted, int(ceil({place})))"
+        below = f"get(sorted, int(floor({place})))"
+        above = f"get(sorted, int(ceil({place})))"
         return f"{below} + ({above} - {below}) * ({place} % 1)"
 
-    rows = df.select(*columns(keep), *[finite(name).alias(cell) for name, cell in zip(names(among), cells)]).select(
-        "*",
-        *formulas(n=over_cells("int({} IS NOT NULL)"), total=over_cells("{}"), sorted=f"sort_array(array({', '.join(cells)}))"),
+    def moment(power: int) -> str:
+        terms = " + ".join(f"coalesce(pow({cell} - mean, {power}), 0)" for cell in cells)
+        return f"if(min < max, ({terms}) / n, 0)"
+
+    sums = formulas(
+        n=" + ".join(f"int({cell} IS NOT NULL)" for cell in cells),
+        total=" + ".join(f"coalesce({cell}, 0)" for cell in cells),
+        sorted=f"sort_array(array({', '.join(cells)}))",
+    )
+    rows = (
+        df.withColumns({cell: finite(name) for cell, name in zip(cells, names(among))})
+        .select(*columns(keep), *cells, *sums)
+        .select("*", *formulas(min="array_min(sorted)", max="array_max(sorted)", mean="try_divide(total, n)"))
+        .select("*", *formulas(m2=moment(2), m3=moment(3), m4=moment(4)))
     )
-    rows = rows.select("*", *formulas(min="array_min(sorted)", max="array_max(sorted)", mean="try_divide(total, n)"))
-    moments = {f"m{power}": f"if(min < max, ({over_cells(f'pow({{}} - mean, {power})')}) / n, 0)" for power in (2, 3, 4)}
     skewness = skewness_as("adjusted", F.expr("try_divide(m3, pow(m2, 1.5))"), "n")
     kurtosis = excess_kurtosis_as("adjusted", F.expr("try_divide(m4, m2 * m2)"), "n")
-    return rows.select("*", *formulas(**moments)).select(
+    return rows.select(
         *columns(keep),
         *"n total min max mean".split(),
-        *formulas(**{name: quantile(share) for name, share in QUARTILES.items()}, sd="if(n > 1, sqrt(m2 * n / (n - 1)), NULL)"),
+        *formulas(**{name: quantile(share) for name, share in QUARTILES.items()}),
+        F.expr("if(n > 1, sqrt(m2 * n / (n - 1)), NULL) AS sd"),
         F.when(F.expr("n >= 3 AND min = max"), 0.0).otherwise(denoised(skewness)).alias("skewness"),
         F.when(F.expr("n >= 4 AND min = max"), 0.0).otherwise(denoised(kurtosis)).alias("kurtosis"),
     )
@@ -44,10 +52,16 @@ def rowwise_stats(df: DataFrame, among: Names, keep: Names = None) -> DataFrame:
 
 def with_vector_stats(df: DataFrame, vector: str) -> DataFrame:
     """Add ``mean``, ``min``, ``max`` and the population ``sd`` of each vector's finite elements."""
-    usable = df.withColumn("_values", F.filter(column(vector).cast("array<double>"), lambda element: is_finite(element)))
+    usable = df.withColumn(
+        "_values", F.filter(column(vector).cast("array<double>"), lambda element: is_finite(element))
+    )
     size = F.array_size("_values")
     located = usable.withColumns(
-        {"mean": F.try_divide(arrays.total("_values"), size), "min": F.array_min("_values"), "max": F.array_max("_values")}
+        {
+            "mean": F.try_divide(arrays.total("_values"), size),
+            "min": F.array_min("_values"),
+            "max": F.array_max("_values"),
+        }
     )
     squares = arrays.total("_values", lambda element: F.pow(element - F.col("mean"), 2))
     return located.withColumn("sd", F.sqrt(F.try_divide(squares, size))).drop("_values")

@@ -40,7 +40,9 @@ def select_rows(df: DataFrame, order_by: OrderBy, selections: Mapping[str, Colum
     return chosen.withColumn("selection", F.explode("selection")).where("selection IS NOT NULL").drop("n_rows")
 
 
-def bind_columns(left: DataFrame, left_order: OrderBy, right: DataFrame, right_order: OrderBy, how: str = "inner") -> DataFrame:
+def bind_columns(
+    left: DataFrame, left_order: OrderBy, right: DataFrame, right_order: OrderBy, how: str = "inner"
+) -> DataFrame:
     """Set two tables side by side by ``position``. An 'inner' bind ends with the shorter, an 'outer' one pads it."""
     return with_position(left, left_order).join(with_position(right, right_order), "position", how)
 
@@ -54,7 +56,9 @@ def history_pieces(df: DataFrame, text: str, order_by: OrderBy, by: Names, separ
     texts = df.where(column(text).isNotNull())
     sliced = Slices.of(texts, order_by, by, texts.count()).df
     entry = F.struct(sort_key(df, order_by), column(text).alias("text"))
-    entries = sliced.groupBy(*columns(by), F.col("_slice").alias("piece")).agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+    entries = sliced.groupBy(*columns(by), F.col("_slice").alias("piece")).agg(
+        F.sort_array(F.collect_set(entry)).alias("entries")
+    )
     return entries.select(
         *columns(by), "piece", F.size("entries").alias("n"), F.array_join("entries.text", separator).alias("history")
     )

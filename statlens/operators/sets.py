@@ -28,5 +28,7 @@ def set_membership(df: DataFrame, value: str, set_name: str, sets: Sequence[str]
     One aggregation answers every intersection, difference and "in at least k" question as a filter on the flags.
     """
     members = df.where(column(value).isNotNull() & column(set_name).isin(list(sets)))
-    flags = members.groupBy(column(value)).agg(*[F.bool_or(column(set_name) == name).alias(f"in_{name}") for name in sets])
+    flags = members.groupBy(column(value)).agg(
+        *[F.bool_or(column(set_name) == name).alias(f"in_{name}") for name in sets]
+    )
     return flags.withColumn("n_sets", added(column(f"in_{name}").cast("int") for name in sets))

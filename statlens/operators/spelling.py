@@ -55,10 +55,14 @@ def suggest_corrections(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     known = terms.reduced(terms.df.selectExpr("lang", "term AS word"))
     unknown = materialize(lookup_join(words, known, ["lang", "word"], "left_anti")).df
     reachable = unknown.where(F.length("word") <= terms.df.agg(F.max(F.length("term")) + _EDITS).scalar())
-    pairs = lookup_join(_remainders(spread(reachable), "word"), _remainders(spread(terms.df), "term"), ["lang", "remainder"])
+    pairs = lookup_join(
+        _remainders(spread(reachable), "word"), _remainders(spread(terms.df), "term"), ["lang", "remainder"]
+    )
     tasks = shuffle_partitions(words.sparkSession)
     measured = pairs.drop("remainder").repartition(tasks, "lang", "word").distinct()
-    measured = lookup_join(measured.withColumn("distance", F.expr(_distance_sql("word", "term"))), terms, ["lang", "term"])
+    measured = lookup_join(
+        measured.withColumn("distance", F.expr(_distance_sql("word", "term"))), terms, ["lang", "term"]
+    )
     best = measured.groupBy("lang", "word").agg(
         *formulas(
             distance="min(distance)",
@@ -71,7 +75,11 @@ def suggest_corrections(words: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def apply_corrections(df: DataFrame, key: str, text: str, language: str, corrections: DataFrame) -> DataFrame:
     """Replace each correctable word of the column ``text``, and leave everything around it unchanged."""
-    entries = corrections.where("correction IS NOT NULL").selectExpr("concat(lang, ' ', word) AS term", "correction AS replacement")
+    entries = corrections.where("correction IS NOT NULL").selectExpr(
+        "concat(lang, ' ', word) AS term", "correction AS replacement"
+    )
     pieces = df.withColumn(text, find_all(text, f"{LETTERS}|[^{LETTER}]+"))
-    corrected = rewrite_tokens(pieces, key, text, entries, lambda piece: F.concat(column(language), F.lit(" "), F.lower(piece)))
+    corrected = rewrite_tokens(
+        pieces, key, text, entries, lambda piece: F.concat(column(language), F.lit(" "), F.lower(piece))
+    )
     return corrected.withColumn(text, F.array_join(column(text), ""))

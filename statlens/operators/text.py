@@ -50,7 +50,9 @@ def rewrite_tokens(
     if inline := _inline(entries):
         _, look_up = inline
         terms = F.transform(column(tokens), lambda token: term_of(token))
-        return df.withColumn(tokens, F.zip_with(terms, column(tokens), lambda term, token: F.coalesce(look_up(term), token)))
+        return df.withColumn(
+            tokens, F.zip_with(terms, column(tokens), lambda term, token: F.coalesce(look_up(term), token))
+        )
 
     # Copies are folded per input partition only, so that unfolding them again is shared by as many tasks.
     others = [name for name in df.columns if name not in (key, tokens)]
@@ -89,9 +91,14 @@ def expand_abbreviations(df: DataFrame, key: str, text: str, abbreviations: Data
     return expanded.withColumn(output, F.array_join(column(output), " "))
 
 
-def remove_stop_words(df: DataFrame, key: str, text: str, language: str, stop_words: DataFrame, output: str) -> DataFrame:
+def remove_stop_words(
+    df: DataFrame, key: str, text: str, language: str, stop_words: DataFrame, output: str
+) -> DataFrame:
     """Drop the words that a ``(lang, term)`` table lists for the row's language. Case matters and order is kept."""
-    entries = stop_words.select(F.concat_ws(" ", "lang", "term").alias("term"), F.lit("").alias("replacement")).distinct()
+    entries = (
+        stop_words.select(F.concat_ws(" ", "lang", "term").alias("term"), F.lit("").alias("replacement"))
+        .distinct()
+    )
     words = df.withColumn(output, split_words(text))
     blanked = rewrite_tokens(words, key, output, entries, lambda word: F.concat(column(language), F.lit(" "), word))
     return blanked.withColumn(output, F.array_join(F.array_remove(column(output), ""), " "))
@@ -127,7 +134,9 @@ def word_frequencies(df: DataFrame, text: str, top_n: int = 30, shortest: int =
     words = df.select(F.explode(find_all(text, patterns.WORD)).alias("word"))
     counts = materialize(words.groupBy("word").agg(F.count("*").alias("n"))).df
     top = top_k(counts.where(F.length("word") >= shortest), top_n, [Descending("n"), "word"])
-    return with_totals(top.select("position", "word", "n"), counts.agg(*formulas(n_words="sum(n)", n_distinct="count(1)")))
+    return with_totals(
+        top.select("position", "word", "n"), counts.agg(*formulas(n_words="sum(n)", n_distinct="count(1)"))
+    )
 
 
 def vocabulary(df: DataFrame, text: str, by: Names = None) -> DataFrame:

@@ -27,26 +27,28 @@ def line_series(df: DataFrame, x: str, y: str, by: Names = None) -> DataFrame:
     """The ``mean`` of y for each x, with each group's points numbered from 1 by ascending x."""
     require_numeric(df, y)
     keys = [*names(by), x]
-    means = drop_missing(df, [x, y]).groupBy(*columns(keys)).agg(F.count("*").alias("n"), F.avg(finite(y)).alias("mean"))
+    means = drop_missing(df, [x, y]).groupBy(*columns(keys)).agg(
+        F.count("*").alias("n"), F.avg(finite(y)).alias("mean")
+    )
     return with_position(materialize(means), [x], by, "point_no").select(*columns(keys), "point_no", "n", "mean")
 
 
-def linear_trend(df: DataFrame, x: str, y: str, by: Names = None, points: int = 100, confidence: float = 0.95) -> DataFrame:
+def linear_trend(
+    df: DataFrame, x: str, y: str, by: Names = None, points: int = 100, confidence: float = 0.95
+) -> DataFrame:
     """The least-squares line of y on x on an even grid, with the confidence band of its mean.
 
     Groups with fewer than three rows or with a single x give no line.
     """
     require_numeric(df, x, y)
     lines = pair_moments(df, x, y, by).where("n >= 3 AND sxx > 0").withColumn("freedom", F.expr("n - 2"))
-    lines = lines.withColumns(
-        {
-            "slope": F.expr("sxy / sxx"),
-            "spread": student_critical("freedom", confidence) * F.expr("sqrt(greatest(syy - sxy * sxy / sxx, 0) / freedom)"),
-        }
-    )
+    residual_sd = F.expr("sqrt(greatest(syy - sxy * sxy / sxx, 0) / freedom)")
+    critical = student_critical("freedom", confidence)
+    lines = lines.withColumns({"slope": F.expr("sxy / sxx"), "spread": critical * residual_sd})
     grid = lines.withColumn("point_no", _point_numbers(points))
     grid = grid.withColumn("_at", step_between("min_x", "max_x", "point_no", points - 1))
-    fitted, margin = "mean_y + slope * (_at - mean_x)", "spread * sqrt(1 / n + pow(_at - mean_x, 2) / sxx)"
+    fitted = "mean_y + slope * (_at - mean_x)"
+    margin = "spread * sqrt(1 / n + pow(_at - mean_x, 2) / sxx)"
     return grid.select(
         *columns(by),
         "point_no",
@@ -96,14 +98,18 @@ def smooth_trend(df: DataFrame, x: str, y: str, by: Names = None, points: int =
     stretches = _neighbourhoods(cells, names(by), Fraction(span).limit_denominator(100_000))
     grid = lookup_join(stretches, cells.reduced(extent), by).withColumn("point_no", _point_numbers(points))
     grid = grid.withColumn("at", step_between("low", "high", "point_no", points - 1))
-    radii = grid.groupBy(*keys, "level", "point_no", "at").agg(F.expr("min(greatest(abs(x - at), abs(far - at))) AS radius"))
+    radii = grid.groupBy(*keys, "level", "point_no", "at").agg(
+        F.expr("min(greatest(abs(x - at), abs(far - at))) AS radius")
+    )
     curves = radii.groupBy(*keys, "level").agg(F.expr("collect_list(struct(point_no, at, radius)) AS grid"))
 
     # x is measured from the grid point and y from the group's mean, which keeps the sums well conditioned.
     near = lookup_join(spread(cells.df), materialize(curves), by).select("*", F.inline("grid")).select(
         *keys,
         *"level point_no at n variance".split(),
-        *formulas(d="x - at", e="mean - level", w="if(abs(x - at) < radius, pow(1 - pow(abs(x - at) / radius, 3), 3), 0)"),
+        *formulas(
+            d="x - at", e="mean - level", w="if(abs(x - at) < radius, pow(1 - pow(abs(x - at) / radius, 3), 3), 0)"
+        ),
     )
     sums = near.groupBy(*keys, "level", "point_no", "at").agg(
         *formulas(

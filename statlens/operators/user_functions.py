@@ -25,7 +25,9 @@ class Reducer:
     merge: Reduce | None = None
 
 
-def apply_to_values(function: Callable[..., pd.Series], *inputs: ColumnLike, returns: str = "double", **arguments) -> Column:
+def apply_to_values(
+    function: Callable[..., pd.Series], *inputs: ColumnLike, returns: str = "double", **arguments
+) -> Column:
     """Call a function of pandas Series on batches of rows. ``arguments`` override the function's defaults."""
 
     def on_batch(*series: pd.Series) -> pd.Series:
@@ -59,7 +61,10 @@ def reduce_groups(df: DataFrame, value: str, by: Names, **reducers: Reducer) ->
 
         return run
 
-    rows = df.select(*(columns(by) or [F.lit(0).alias("_all")]), finite(value).alias("_value")).where(is_finite("_value"))
+    rows = (
+        df.select(*(columns(by) or [F.lit(0).alias("_all")]), finite(value).alias("_value"))
+        .where(is_finite("_value"))
+    )
     schema = T.StructType([*rows.schema[:-1], *[T.StructField(name, T.DoubleType()) for name in reducers]])
     partial = rows.mapInArrow(per_task(first), schema)
     return partial.repartition(*columns(keys)).mapInArrow(per_task(further), schema).drop("_all")
@@ -71,7 +76,9 @@ def expand_groups(figures: DataFrame, by: Names, function: Callable[..., Iterabl
 
     def on_batch(groups: pd.DataFrame) -> pd.Series:
         tables = [function(**group) for group in groups.to_dict("records")]
-        return pd.Series([[dict(zip(fields.names, row, strict=True)) for row in table] for table in tables], dtype=object)
+        return pd.Series(
+            [[dict(zip(fields.names, row, strict=True)) for row in table] for table in tables], dtype=object
+        )
 
     inputs = F.struct(*columns([name for name in figures.columns if name not in names(by)]))
     return figures.select(*columns(by), F.inline(F.pandas_udf(on_batch, T.ArrayType(fields))(inputs)))

@@ -13,7 +13,15 @@ from statlens.operators.sets import append
 from statlens.sources.tables import AGE_CLASSES, read_table
 
 FLIGHT_MEASURES = [
-    "dep_delay", "arr_delay", "air_time", "plane_age", "seats", "origin_precip", "origin_visib", "dest_precip", "dest_visib",
+    "dep_delay",
+    "arr_delay",
+    "air_time",
+    "plane_age",
+    "seats",
+    "origin_precip",
+    "origin_visib",
+    "dest_precip",
+    "dest_visib",
 ]
 _AGAINST_AGE_CLASS = [("horsepower", "age_class"), ("price", "age_class"), ("age", "age_class")]
 
@@ -40,12 +48,16 @@ def correlation_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which car measures go with price, in order, with significance stars."""
-    return correlation.target_correlations(read_table(spark, data_dir, "used_cars"), ["price", "horsepower", "age", "km"])
+    return correlation.target_correlations(
+        read_table(spark, data_dir, "used_cars"), ["price", "horsepower", "age", "km"]
+    )
 
 
 def spearman_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlations of car measures with the ordered age class, and of horsepower with price."""
-    return rank_correlation.spearman_test(_cars_with_coded_class(spark, data_dir), [*_AGAINST_AGE_CLASS, ("horsepower", "price")])
+    return rank_correlation.spearman_test(
+        _cars_with_coded_class(spark, data_dir), [*_AGAINST_AGE_CLASS, ("horsepower", "price")]
+    )
 
 
 def kendall_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +85,10 @@ def association_2x2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's daily line of mean departure delay."""
-    flights = drop_missing(read_table(spark, data_dir, "flights"), "carrier").withColumn("dep_date", F.col("sched_dep").cast("date"))
+    flights = (
+        drop_missing(read_table(spark, data_dir, "flights"), "carrier")
+        .withColumn("dep_date", F.col("sched_dep").cast("date"))
+    )
     lines = trends.line_series(flights, "dep_date", "dep_delay", "carrier")
     return lines.withColumn("point_no", F.col("point_no").cast("int")).withColumnRenamed("mean", "mean_delay")
 
@@ -81,12 +96,19 @@ def line_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of price against mileage with its 95% band, per fuel and, under a null fuel, overall."""
     cars = read_table(spark, data_dir, "used_cars")
-    return append([trends.linear_trend(drop_missing(cars, "fuel"), "km", "price", "fuel"), trends.linear_trend(cars, "km", "price")])
+    return append(
+        [
+            trends.linear_trend(drop_missing(cars, "fuel"), "km", "price", "fuel"),
+            trends.linear_trend(cars, "km", "price"),
+        ]
+    )
 
 
 def smooth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A locally fitted curve of price against age per gearbox."""
-    return trends.smooth_trend(drop_missing(read_table(spark, data_dir, "used_cars"), "gearbox"), "age", "price", "gearbox")
+    return trends.smooth_trend(
+        drop_missing(read_table(spark, data_dir, "used_cars"), "gearbox"), "age", "price", "gearbox"
+    )
 
 
 def pair_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

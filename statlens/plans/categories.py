@@ -65,6 +65,12 @@ def encode_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight numbers ranked by first appearance, frequency, value, and mean and greatest arrival delay."""
-    orders = {"by_appearance": "first_id", "by_frequency": Descending("n"), "by_value": "flight_no", "by_mean": "mean", "by_max": "max"}
+    orders = {
+        "by_appearance": "first_id",
+        "by_frequency": Descending("n"),
+        "by_value": "flight_no",
+        "by_mean": "mean",
+        "by_max": "max",
+    }
     aggregates = {"first_id": F.min("flight_id"), "mean": F.avg(finite("arr_delay")), "max": F.max(finite("arr_delay"))}
     return levels.order_levels(read_table(spark, data_dir, "flights"), "flight_no", orders, aggregates)

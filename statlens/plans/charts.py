@@ -38,7 +38,9 @@ _PAGES = [
     _Page("scatterjoint", "cars", ["km", "price"], "max(r)"),
     _Page("pairplot", "cars", _MEASURES, "max(value) FILTER (WHERE var_a = 'price' AND var_b = 'horsepower')"),
     _Page("cormatrix", "cars", _MEASURES, "max(r) FILTER (WHERE col_var = 'price' AND row_var = 'horsepower')"),
-    _Page("confmat", "cases", ["truth", "predicted"], "try_divide(coalesce(sum(n * int(row_no = col_no)), 0), {n_used})"),
+    _Page(
+        "confmat", "cases", ["truth", "predicted"], "try_divide(coalesce(sum(n * int(row_no = col_no)), 0), {n_used})"
+    ),
     _Page("auc", "cases", ["truth", "prob"], "max(auc)"),
 ]
 
@@ -52,7 +54,9 @@ def chart_data_report(spark: SparkSession, data_dir: str, output_dir: str | None
     }
     used = {}
     for name, table in tables.items():
-        counts = [F.count_if(is_complete(table, page.columns)).alias(page.kind) for page in _PAGES if page.table == name]
+        counts = [
+            F.count_if(is_complete(table, page.columns)).alias(page.kind) for page in _PAGES if page.table == name
+        ]
         used |= table.agg(*counts).first().asDict()
 
     def store(page: _Page) -> tuple:
@@ -66,7 +70,8 @@ def chart_data_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def variable_views_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every view that suits two sets of car variables, and say which views their types rule out."""
-    cars, outputs = read_table(spark, data_dir, "used_cars"), Outputs(spark, output_dir)
+    cars = read_table(spark, data_dir, "used_cars")
+    outputs = Outputs(spark, output_dir)
     views = [
         ("_".join(variables), name, view)
         for variables in (["price", "gearbox", "age_class"], ["age", "horsepower", "fuel"])

@@ -52,14 +52,23 @@ def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     features = ["dep_delay", "plane_age", "origin_precip", "dest_visib"]
     model = fit_logistic_with_category(flights.where("dataset = 'train'"), features, "carrier", "late")
     score = F.col("scores")[0]
-    steps = score_steps(model.with_scores(flights), "late", score, "dataset", loss=F.sum(binary_log_loss("late", logistic(score))))
+    steps = score_steps(
+        model.with_scores(flights), "late", score, "dataset", loss=F.sum(binary_log_loss("late", logistic(score)))
+    )
     return steps.groupBy("dataset").agg(
-        *formulas(n="sum(positives + negatives)", n_late="sum(positives)", log_loss="sum(loss) / sum(positives + negatives)", auc=AREA)
+        *formulas(
+            n="sum(positives + negatives)",
+            n_late="sum(positives)",
+            log_loss="sum(loss) / sum(positives + negatives)",
+            auc=AREA,
+        )
     )
 
 
-@returns("""n bigint, w1 double, w2 double, bias double, objective double, tp bigint, fp bigint, fn bigint, tn bigint,
-    accuracy double, auc double, mean_hinge double, n_support bigint""")
+@returns(
+    "n bigint, w1 double, w2 double, bias double, objective double, tp bigint, fp bigint, fn bigint, "
+    "tn bigint, accuracy double, auc double, mean_hinge double, n_support bigint"
+)
 def svm_linear_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0) -> DataFrame:
     """A linear soft-margin model of who buys. Each shopper's score, loss and support flag go to ``shopper_scores``."""
     shoppers = scored_shoppers(spark, data_dir, "bought IN (0, 1)")
@@ -70,7 +79,8 @@ def svm_linear_report(spark: SparkSession, data_dir: str, output_dir: str | None
     scored = Outputs(spark, output_dir).write_table("shopper_scores", scored)
     w1, w2, bias = model.weights[0].tolist()
     margins = scored.agg(
-        (F.sum("hinge") * c + (w1 * w1 + w2 * w2) / 2).alias("objective"), *formulas(mean_hinge="avg(hinge)", n_support="count_if(is_support)")
+        (F.sum("hinge") * c + (w1 * w1 + w2 * w2) / 2).alias("objective"),
+        *formulas(mean_hinge="avg(hinge)", n_support="count_if(is_support)"),
     )
     report = with_totals(classifier_report(scored, "bought", "score", threshold=0), margins)
     return report.withColumns({"w1": F.lit(w1), "w2": F.lit(w2), "bias": F.lit(bias)})
@@ -78,15 +88,27 @@ def svm_linear_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 @returns("kernel string, shopper_id bigint, label int, score double, predicted int, accuracy double")
 def svm_kernel_classifiers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0, gamma: float | str = 0.5, degree: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    c: float = 1.0,
+    gamma: float | str = 0.5,
+    degree: int = 3,
 ) -> DataFrame:
     """Score who renews with a radial and a polynomial kernel. Counts and ROC areas go to ``kernel_report``."""
-    shoppers, kernels = scored_shoppers(spark, data_dir, "renewed IN (0, 1)"), ["rbf", "poly"]
+    shoppers = scored_shoppers(spark, data_dir, "renewed IN (0, 1)")
+    kernels = ["rbf", "poly"]
     with Labelled.cached(shoppers, BEHAVIOUR, "renewed", key="shopper_id") as data:
-        models = fit_svm_models(data, [Fit({"kernel": kernel, "c": c, "gamma": gamma, "degree": degree}) for kernel in kernels])
+        models = fit_svm_models(
+            data, [Fit({"kernel": kernel, "c": c, "gamma": gamma, "degree": degree}) for kernel in kernels]
+        )
     scored = append_labelled({kernel: model.transform(shoppers) for kernel, model in zip(kernels, models)}, "kernel")
-    scored = checkpointed(scored.selectExpr("kernel", "shopper_id", "renewed AS label", "scores[0] AS score", "prediction AS predicted"))
-    report = Outputs(spark, output_dir).write_table("kernel_report", classifier_report(scored, "label", "score", "kernel", threshold=0))
+    scored = checkpointed(
+        scored.selectExpr("kernel", "shopper_id", "renewed AS label", "scores[0] AS score", "prediction AS predicted")
+    )
+    report = Outputs(spark, output_dir).write_table(
+        "kernel_report", classifier_report(scored, "label", "score", "kernel", threshold=0)
+    )
     return lookup_join(scored, report.select("kernel", "accuracy"), "kernel")
 
 
@@ -102,7 +124,9 @@ def svm_tier_confusion(spark: SparkSession, data_dir: str, **settings: object) -
 @returns("shopper_id bigint, label int, split string, prob double, predicted int")
 def random_forest(spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
     """Score who renews with a forest grown on three quarters of the shoppers; see ``ForestSettings`` for options."""
-    shoppers = scored_shoppers(spark, data_dir, "renewed IN (0, 1)").selectExpr("shopper_id", "renewed AS label", *BEHAVIOUR)
+    shoppers = scored_shoppers(spark, data_dir, "renewed IN (0, 1)").selectExpr(
+        "shopper_id", "renewed AS label", *BEHAVIOUR
+    )
     dealt = checkpointed(stratified_split(shoppers, "shopper_id", "label"))
     forest = fit_forest(dealt.where("split = 'train'"), BEHAVIOUR, "label", **settings)
     return forest.transform(dealt).selectExpr("*", "chances[1] AS prob", "prediction AS predicted")
@@ -112,4 +136,6 @@ def prediction_grid(spark: SparkSession, data_dir: str, weights: tuple[float, fl
     """The decision regions and the margin of a given linear model over the range of the behaviour scores."""
     scaler = Scaler.fit(scored_shoppers(spark, data_dir), BEHAVIOUR)
     grid = score_grid(spark, LinearClassifier((0, 1), scaler, np.array([[*weights, 0.0]])), scaler)
-    return grid.selectExpr("i", "j", *BEHAVIOUR, "scores[0] AS score", "prediction AS predicted", "abs(scores[0]) < 1 AS in_margin")
+    return grid.selectExpr(
+        "i", "j", *BEHAVIOUR, "scores[0] AS score", "prediction AS predicted", "abs(scores[0]) < 1 AS in_margin"
+    )

@@ -10,7 +10,15 @@ from statlens.functions.numeric import added
 from statlens.functions.parsing import parse_currency, parse_number, parse_quantity
 from statlens.models.scaling import Scaler
 from statlens.operators.aggregates import missing_counts, sum_until_invalid, sum_valid
-from statlens.operators.cleaning import centre, drop_missing, impute, is_complete, null_outside, update_where, with_statistics
+from statlens.operators.cleaning import (
+    centre,
+    drop_missing,
+    impute,
+    is_complete,
+    null_outside,
+    update_where,
+    with_statistics,
+)
 from statlens.operators.ordering import Descending, top_k
 from statlens.operators.reshape import map_columns, select_columns, unpivot_levels
 from statlens.operators.sets import append_labelled
@@ -33,22 +41,40 @@ def clean_raw_cars(
     """
     outputs = Outputs(spark, output_dir)
     raw = read_table(spark, data_dir, "raw_cars").selectExpr(
-        "crawl_id", "brand", "horsepower", "reg_year", "odometer_text AS odometer_km", "price_text AS price_eur", "price_text"
+        "crawl_id",
+        "brand",
+        "horsepower",
+        "reg_year",
+        "odometer_text AS odometer_km",
+        "price_text AS price_eur",
+        "price_text",
     )
     parsed = raw.withColumns(
-        {"odometer_km": parse_quantity("odometer_km", "km"), "price_eur": parse_currency("price_eur", rate=euros_per_dollar)}
+        {
+            "odometer_km": parse_quantity("odometer_km", "km"),
+            "price_eur": parse_currency("price_eur", rate=euros_per_dollar),
+        }
     )
     checked = null_outside(parsed, "reg_year", first_year, last_year).withColumn("year_imputed", F.isnull("reg_year"))
     filled = impute(checked, {"reg_year": "rounded_mean"})
     priced = drop_missing(filled, "price_text")
     cleaned = outputs.write_table(
-        "cleaned_cars", priced.select("crawl_id", "brand", "horsepower", "reg_year", "year_imputed", "odometer_km", "price_eur")
+        "cleaned_cars",
+        priced.select("crawl_id", "brand", "horsepower", "reg_year", "year_imputed", "odometer_km", "price_eur"),
     )
 
-    stages = {"0 raw": raw, "1 parsed": parsed, "2 years checked": checked, "3 years filled": filled, "4 unpriced dropped": cleaned}
+    stages = {
+        "0 raw": raw,
+        "1 parsed": parsed,
+        "2 years checked": checked,
+        "3 years filled": filled,
+        "4 unpriced dropped": cleaned,
+    }
     gaps = {stage: missing_counts(table, ["reg_year", "odometer_km", "price_eur"]) for stage, table in stages.items()}
     outputs.write_table("missing_counts", append_labelled(gaps, "stage"))
-    outputs.write_table("implausible_years", raw.where(~F.col("reg_year").between(first_year, last_year)).groupBy("reg_year").count())
+    outputs.write_table(
+        "implausible_years", raw.where(~F.col("reg_year").between(first_year, last_year)).groupBy("reg_year").count()
+    )
     return cleaned
 
 
@@ -67,7 +93,9 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the offers' gaps with the rounded mean horsepower, the median price and the most frequent gearbox."""
     cars = read_table(spark, data_dir, "used_cars")
     strategies = {"horsepower": "rounded_mean", "price": "median", "gearbox": "mode"}
-    marked = cars.withColumns({"n_missing": added(F.isnull(name).cast("int") for name in strategies), "is_complete": is_complete(cars)})
+    marked = cars.withColumns(
+        {"n_missing": added(F.isnull(name).cast("int") for name in strategies), "is_complete": is_complete(cars)}
+    )
     return impute(marked, strategies).select("car_id", *strategies, "n_missing", "is_complete")
 
 
@@ -111,7 +139,9 @@ def february_delay_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tidy_drink_servings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four countries' drinking habits in long form: one row per shopper and drink."""
-    shoppers = read_table(spark, data_dir, "shoppers").where(F.col("country").isin("Arvenia", "Belmark", "Dunmere", "Fjördal"))
+    shoppers = read_table(spark, data_dir, "shoppers").where(
+        F.col("country").isin("Arvenia", "Belmark", "Dunmere", "Fjördal")
+    )
     drinks = {drink: f"{drink}_servings" for drink in ("beer", "wine", "spirit")}
     return unpivot_levels(shoppers, ["shopper_id", "country"], drinks, "drink", "servings")
 
@@ -120,12 +150,20 @@ def branch_revenue_valid(spark: SparkSession, data_dir: str, output_dir: str | N
     """Revenue per branch from amounts typed as text. Unreadable ones are listed in ``skipped_orders``."""
     orders = read_table(spark, data_dir, "shop_orders").select("order_id", "branch", "amount_text")
     Outputs(spark, output_dir).write_table("skipped_orders", orders.where(parse_number("amount_text").isNull()))
-    return sum_valid(orders, "amount_text", "branch").withColumnsRenamed({"total": "revenue", "overall_total": "overall_revenue"})
+    return sum_valid(orders, "amount_text", "branch").withColumnsRenamed(
+        {"total": "revenue", "overall_total": "overall_revenue"}
+    )
 
 
 def orders_until_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each shopper's orders can be booked in sequence before an unreadable amount stops them."""
     progress = sum_until_invalid(read_table(spark, data_dir, "shop_orders"), "amount_text", "order_id", "shopper_id")
     return progress.selectExpr(
-        "shopper_id", "n AS n_orders", "n_processed", "total", "stopped_at AS stopped_order_id", "stopped_text", "completed"
+        "shopper_id",
+        "n AS n_orders",
+        "n_processed",
+        "total",
+        "stopped_at AS stopped_order_id",
+        "stopped_text",
+        "completed",
     )

@@ -30,7 +30,9 @@ def airline_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.sum(finite(delay)).alias(f"sum_{delay}") for delay in delays],
         *[F.count(finite(delay)).alias(f"n_{delay}") for delay in delays],
     )
-    named = lookup_with_default(totals, read_table(spark, data_dir, "airlines"), "carrier", "airline_name", "unknown", "airline_id")
+    named = lookup_with_default(
+        totals, read_table(spark, data_dir, "airlines"), "carrier", "airline_name", "unknown", "airline_id"
+    )
     return named.groupBy(F.col("airline_name").alias("airline"), "dep_year", "dep_quarter").agg(
         F.sum("n").alias("n_flights"),
         *[F.try_divide(F.sum(f"sum_{delay}"), F.sum(f"n_{delay}")).alias(f"mean_{delay}") for delay in delays],
@@ -39,7 +41,9 @@ def airline_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_car_sources(spark: SparkSession, data_dir: str, crawl_year: int = 2021) -> DataFrame:
     """The typed offers and the crawled adverts in one layout."""
-    used = read_table(spark, data_dir, "used_cars").selectExpr("car_id AS source_id", "brand", "horsepower", "bigint(age) AS age")
+    used = read_table(spark, data_dir, "used_cars").selectExpr(
+        "car_id AS source_id", "brand", "horsepower", "bigint(age) AS age"
+    )
     raw = read_table(spark, data_dir, "raw_cars").selectExpr(
         "crawl_id AS source_id", "brand", "horsepower", f"{crawl_year:d} - bigint(reg_year) AS age"
     )
@@ -48,7 +52,9 @@ def append_car_sources(spark: SparkSession, data_dir: str, crawl_year: int = 202
 
 def department_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products the bakery, dairy and grocery ranges share."""
-    entries = read_table(spark, data_dir, "shop_orders").select(F.inline(F.arrays_zip("basket.product", "basket.department")))
+    entries = read_table(spark, data_dir, "shop_orders").select(
+        F.inline(F.arrays_zip("basket.product", "basket.department"))
+    )
     return set_membership(entries, "product", "department", DEPARTMENTS).selectExpr(
         "product",
         "n_sets AS n_departments",

@@ -13,7 +13,9 @@ from statlens.sources.tables import AGE_CLASSES, read_table
 _WHISKERED = ["q1", "median", "q3", "whisker_low", "whisker_high"]
 
 
-def delay_histogram(spark: SparkSession, data_dir: str, bins: int | None = None, width: float | None = None) -> DataFrame:
+def delay_histogram(
+    spark: SparkSession, data_dir: str, bins: int | None = None, width: float | None = None
+) -> DataFrame:
     """The histogram of departure delays with their mean, median and mode."""
     return histograms.histogram(read_table(spark, data_dir, "flights"), "dep_delay", bins, width=width)
 
@@ -23,12 +25,16 @@ def histogram_faceted(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms.faceted_histogram(read_table(spark, data_dir, "used_cars"), "horsepower", ["brand", "gearbox"])
 
 
-def car_age_band_histograms(spark: SparkSession, data_dir: str, euros_per_dollar: float = 0.83, year: int = 2019) -> DataFrame:
+def car_age_band_histograms(
+    spark: SparkSession, data_dir: str, euros_per_dollar: float = 0.83, year: int = 2019
+) -> DataFrame:
     """Horsepower histograms of mid-range cars by age band, straight from the crawled adverts."""
     adverts = read_table(spark, data_dir, "raw_cars").withColumns(
         {"euros": parse_currency("price_text", rate=euros_per_dollar), "age": year - F.col("reg_year").cast("long")}
     )
-    mid_range = adverts.where("horsepower > 50 AND horsepower < 150 AND age IS NOT NULL AND euros > 500 AND euros < 10000")
+    mid_range = adverts.where(
+        "horsepower > 50 AND horsepower < 150 AND age IS NOT NULL AND euros > 500 AND euros < 10000"
+    )
     banded = recode_bands(mid_range, "age", [2, 10, 15], AGE_CLASSES, "band")
     return histograms.histogram_by(banded, "horsepower", ["band", "band_code"], bins=10).drop("bin_high")
 
@@ -41,7 +47,10 @@ def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def binned_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers by price decile, brand and body type, and by each two of the three."""
     counts = histograms.binned_group_counts(read_table(spark, data_dir, "used_cars"), "price", "brand", "body_type")
-    parts = [F.when(F.col(name).isNotNull(), part) for name, part in (("bin", "bin"), ("brand", "brand"), ("body_type", "body"))]
+    parts = [
+        F.when(F.col(name).isNotNull(), part)
+        for name, part in (("bin", "bin"), ("brand", "brand"), ("body_type", "body"))
+    ]
     return counts.select(F.concat_ws("_", *parts).alias("view_name"), "*")
 
 
@@ -74,7 +83,9 @@ def box_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers whose price lies outside their brand's fences."""
-    return boxes.box_outliers(read_table(spark, data_dir, "used_cars").select("car_id", "brand", "price"), "price", "brand")
+    return boxes.box_outliers(
+        read_table(spark, data_dir, "used_cars").select("car_id", "brand", "price"), "price", "brand"
+    )
 
 
 def box_extreme_groups(spark: SparkSession, data_dir: str) -> DataFrame:

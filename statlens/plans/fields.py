@@ -83,7 +83,10 @@ def format_report_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_listing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each advert was listed, read from four formats, and how long it had been online when it was crawled."""
     listed = dates.parse_time(F.trim("listed_text"), LISTING_TIME_PATTERNS, "de")
-    spans = [dates.time_between("listed_at", "crawled_at", unit).alias(f"online_{unit}") for unit in ("seconds", "hours", "days", "weeks")]
+    spans = [
+        dates.time_between("listed_at", "crawled_at", unit).alias(f"online_{unit}")
+        for unit in ("seconds", "hours", "days", "weeks")
+    ]
     adverts = read_table(spark, data_dir, "raw_cars").withColumn("listed_at", listed)
     return adverts.select("crawl_id", "listed_at", *spans, F.expr("date_add(date(listed_at), 2) AS follow_up"))
 
@@ -107,8 +110,12 @@ def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_list_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's product list indexed, sliced, searched, masked, edited and sorted by price."""
-    orders = _baskets(spark, data_dir).withColumn("entries", F.expr("filter(basket, entry -> entry.product IS NOT NULL)"))
-    lists = orders.withColumn("products", F.col("entries.product")).withColumn("last_product", arrays.item("products", -1))
+    orders = _baskets(spark, data_dir).withColumn(
+        "entries", F.expr("filter(basket, entry -> entry.product IS NOT NULL)")
+    )
+    lists = orders.withColumn("products", F.col("entries.product")).withColumn(
+        "last_product", arrays.item("products", -1)
+    )
     last = F.col("last_product")
     with_flyer = arrays.inserted(arrays.sliced("products", stop=-1), 1, F.lit("flyer"))
     return lists.select(
@@ -123,7 +130,9 @@ def basket_list_edits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("filter(entries, entry -> entry.quantity > 1).product AS multiples"),
         arrays.without_first("products", last).alias("removed"),
         F.concat(with_flyer, F.lit(["bag", "receipt"])).alias("edited"),
-        arrays.sorted_by("products", F.expr("transform(entries, entry -> nanvl(entry.unit_price, NULL))")).alias("by_price"),
+        arrays.sorted_by(
+            "products", F.expr("transform(entries, entry -> nanvl(entry.unit_price, NULL))")
+        ).alias("by_price"),
     )
 
 
@@ -143,7 +152,9 @@ def basket_quantity_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_math(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element-wise arithmetic on the embeddings, and summary figures of each."""
-    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", F.transform("embedding", lambda entry: finite(entry)))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn(
+        "vector", F.transform("embedding", lambda entry: finite(entry))
+    )
     return with_vector_stats(vectors, "vector").select(
         "vec_id",
         arrays.recycled("vector", F.lit([1, 2, 3]), lambda entry, weight: entry * weight).alias("weighted"),
@@ -155,14 +166,20 @@ def vector_math(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_slice_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding read as an 8 by 8 matrix, cut to three rows and two columns, and transposed."""
-    cells = reshape.to_coordinates(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", {"row_no": 8, "col_no": 8})
-    return reshape.transpose_coordinates(reshape.slice_coordinates(cells, row_no=[2, 3, 4], col_no=[1, 5]), "row_no", "col_no")
+    cells = reshape.to_coordinates(
+        read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", {"row_no": 8, "col_no": 8}
+    )
+    return reshape.transpose_coordinates(
+        reshape.slice_coordinates(cells, row_no=[2, 3, 4], col_no=[1, 5]), "row_no", "col_no"
+    )
 
 
 def random_columns(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
     """Five independent, reproducible draws per shopper, and the densities of the two continuous ones."""
     streams = ["uniform", "integer", "choice", "normal", "lognormal"]
-    shoppers = read_table(spark, data_dir, "shoppers").withColumns({name: random.uniform(seed, name, "shopper_id") for name in streams})
+    shoppers = read_table(spark, data_dir, "shoppers").withColumns(
+        {name: random.uniform(seed, name, "shopper_id") for name in streams}
+    )
     choices = {1: 0.15, 2: 0.2, 3: 0.2, 4: 0.15, 5: 0.1, 10: 0.1, 12: 0.1}
     drawn = shoppers.select(
         "shopper_id",
@@ -173,7 +190,10 @@ def random_columns(spark: SparkSession, data_dir: str, seed: int = 12345) -> Dat
         F.exp(normal_quantile("lognormal") + 3).alias("lognormal_draw"),
     )
     return drawn.withColumns(
-        {"normal_density": random.normal_density("normal_draw", 3), "lognormal_density": random.lognormal_density("lognormal_draw", 3)}
+        {
+            "normal_density": random.normal_density("normal_draw", 3),
+            "lognormal_density": random.lognormal_density("lognormal_draw", 3),
+        }
     )
 
 
@@ -187,7 +207,9 @@ def _revenue_rows(total: float, entries: float, greatest: float, least: float) -
 
 def user_function_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue figures per branch, from plain Python functions applied per value, per group and as a table per group."""
-    entries = read_table(spark, data_dir, "shop_orders").select("branch", F.inline(F.arrays_zip("basket.unit_price", "basket.quantity")))
+    entries = read_table(spark, data_dir, "shop_orders").select(
+        "branch", F.inline(F.arrays_zip("basket.unit_price", "basket.quantity"))
+    )
     figures = reduce_groups(
         entries.withColumn("revenue", apply_to_values(_revenue, "unit_price", "quantity")),
         "revenue",

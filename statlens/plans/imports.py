@@ -29,10 +29,25 @@ from statlens.sources.xml_files import parse_xml_records
 CAR_FIELDS = "brand string, horsepower int, price int, age int, age_class string, km int"
 ADVERT_FIELDS = "brand string, reg_year int, horsepower int, odometer string, price string, litres double"
 STUDENT_FIELDS = """
-    student_no int, cohort string, birth_year int, height_cm double, hobbies array<string>, home struct<distance_km: double>"""
+    student_no int, cohort string, birth_year int, height_cm double, hobbies array<string>,
+    home struct<distance_km: double>"""
 FILM_FIELDS = "film_no int, title string, director string, released int"
 # The cells of a league table's row; the unnamed ones hold only crests and arrows.
-LEAGUE_CELLS = [None, "standing", None, None, "club", None, "played", "points", "won", "drawn", "lost", "goals", "goal_diff"]
+LEAGUE_CELLS = [
+    None,
+    "standing",
+    None,
+    None,
+    "club",
+    None,
+    "played",
+    "points",
+    "won",
+    "drawn",
+    "lost",
+    "goals",
+    "goal_diff",
+]
 
 _IDS_PER_SUBFOLDER = 10_000
 
@@ -63,23 +78,34 @@ def _set_aside(rows: DataFrame, output_dir: str | None, report: str, *details: s
 
 
 def import_car_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None, schema: str | None = CAR_FIELDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    schema: str | None = CAR_FIELDS,
 ) -> DataFrame:
     """Comma-separated car files as one typed table. Faulty lines go to ``rejected_lines``; no schema infers one."""
     rows = delimited.read_delimited(spark, folder or _restored(spark, data_dir, "cars_csv", "csv"), schema)
     return _set_aside(rows, output_dir, "rejected_lines", "line_no", "line", "misfits")
 
 
-def convert_semicolon_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def convert_semicolon_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Convert files with semicolons and decimal commas to ordinary CSV in ``export``, and return that export.
 
     Whatever can be read of a line is kept; its faults are listed in ``line_problems``.
     """
-    outputs, folder = Outputs(spark, output_dir), folder or _restored(spark, data_dir, "cars_semicolon", "csv")
-    rows = checkpointed(delimited.read_delimited(spark, folder, ADVERT_FIELDS, delimited.SEMICOLONS).select(_file_id(), "*"))
+    outputs = Outputs(spark, output_dir)
+    folder = folder or _restored(spark, data_dir, "cars_semicolon", "csv")
+    rows = checkpointed(
+        delimited.read_delimited(spark, folder, ADVERT_FIELDS, delimited.SEMICOLONS).select(_file_id(), "*")
+    )
     details = ["path", "line_no", "line", "problem", "misfits"]
     outputs.write_table("line_problems", rows.where("problem IS NOT NULL").select("file_id", *details))
-    export_csv(rows.where(~F.col("problem").eqNullSafe(delimited.BROKEN_QUOTING)).drop(*details), outputs.path("export"))
+    export_csv(
+        rows.where(~F.col("problem").eqNullSafe(delimited.BROKEN_QUOTING)).drop(*details), outputs.path("export")
+    )
     return read_export(spark, outputs.path("export"))
 
 
@@ -89,19 +115,29 @@ def import_text_lines(spark: SparkSession, data_dir: str, folder: str | None = N
     return lines.select(_file_id(), F.col("line_no").cast("int"), "line")
 
 
-def import_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def import_json_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Nested student records from JSON files as one flat table. Broken files go to ``unreadable_files``."""
     files = read_files(spark, folder or _restored(spark, data_dir, "json_records", "json"))
-    return _set_aside(parse_json_records(files, STUDENT_FIELDS), output_dir, "unreadable_files").select("*", "home.*").drop("home")
+    return (
+        _set_aside(parse_json_records(files, STUDENT_FIELDS), output_dir, "unreadable_files")
+        .select("*", "home.*")
+        .drop("home")
+    )
 
 
-def import_json_arrays(spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def import_json_arrays(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Ragged JSON arrays of arrays as coordinates and values. Broken files go to ``unreadable_files``."""
     files = read_files(spark, folder or _restored(spark, data_dir, "json_array", "json"))
     return _set_aside(parse_json_arrays(files), output_dir, "unreadable_files")
 
 
-def import_xml_records(spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def import_xml_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Film records from XML files as one typed table. Broken files go to ``unreadable_files``."""
     files = read_files(spark, folder or _restored(spark, data_dir, "films_xml", "xml"))
     # The archive holds decoded text, so restored files are UTF-8 whatever they declare.
@@ -131,11 +167,15 @@ def import_workbook_range(
     return rows.select("file_id", "sheet_no", "sheet_name", "row_no", F.inline("cells"))
 
 
-def race_team_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def race_team_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Ranking points (100 over the finishing place) and points per team, from all workbooks of race results."""
     files = read_files(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
     records = as_records(parse_workbooks(files, sheet=1), "team string, finish double, points double")
-    results = _set_aside(records, output_dir, "unreadable_files").withColumn("ranking", F.expr("try_divide(100, finish)"))
+    results = _set_aside(records, output_dir, "unreadable_files").withColumn(
+        "ranking", F.expr("try_divide(100, finish)")
+    )
     return results.groupBy("team").agg(
         *formulas(
             n_results="count(1)",
@@ -149,7 +189,9 @@ def race_team_report(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def scrape_league_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None, table_no: int = 1) -> DataFrame:
+def scrape_league_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_no: int = 1
+) -> DataFrame:
     """The standings in the stored league pages. Pages that lack the table go to ``pages_without_table``."""
     pages = spread(_archived(spark, data_dir, "league_html").select("file_id", "file_name", "file_text"))
     table = nth_table("file_text", table_no)
@@ -162,5 +204,9 @@ def scrape_league_tables(spark: SparkSession, data_dir: str, output_dir: str | N
 def table_bundle_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save offers, shoppers and orders as one ``bundle``, load it again, and take stock of what was loaded."""
     folder = Outputs(spark, output_dir).path("bundle")
-    save_bundle(spark, folder, {name: read_table(spark, data_dir, name) for name in ("used_cars", "shoppers", "shop_orders")})
-    return append_labelled({name: column_inventory(table) for name, table in load_bundle(spark, folder).items()}, "table_name")
+    save_bundle(
+        spark, folder, {name: read_table(spark, data_dir, name) for name in ("used_cars", "shoppers", "shop_orders")}
+    )
+    return append_labelled(
+        {name: column_inventory(table) for name, table in load_bundle(spark, folder).items()}, "table_name"
+    )

@@ -37,7 +37,10 @@ def network_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shopper's way through a given network, stage by stage, under each hidden and output activation."""
     shoppers = scored_shoppers(spark, data_dir)
     scaled = shoppers.select("shopper_id", *Scaler.fit(shoppers, BEHAVIOUR).columns()).toDF("shopper_id", *BEHAVIOUR)
-    traces = {name: _worked_example(name, "linear", 2).trace(scaled, BEHAVIOUR) for name in ("relu", "leaky_relu", "sigmoid", "tanh")}
+    traces = {
+        name: _worked_example(name, "linear", 2).trace(scaled, BEHAVIOUR)
+        for name in ("relu", "leaky_relu", "sigmoid", "tanh")
+    }
     traced = append_labelled(traces, "activation").selectExpr(
         "shopper_id", "activation", "in_1 AS hidden_in", "out_1 AS hidden_out", "in_2 AS out_linear"
     )
@@ -57,19 +60,24 @@ def network_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for setup, gradient in mean_gradients(shoppers, Scaler.fit(shoppers, BEHAVIOUR).columns(), setups).items():
         for layer, (weights, biases) in enumerate(gradient.layers(), start=1):
-            rows += [(setup, f"w{layer}", source + 1, unit + 1, value) for (source, unit), value in np.ndenumerate(weights)]
+            rows += [
+                (setup, f"w{layer}", source + 1, unit + 1, value) for (source, unit), value in np.ndenumerate(weights)
+            ]
             rows += [(setup, f"b{layer}", 0, unit, value) for unit, value in enumerate(biases, start=1)]
     return literal_table(spark, rows, "setup string, parameter string, from_unit int, to_unit int, gradient double")
 
 
 @returns(_HISTORY)
-def network_train_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: int = 40) -> DataFrame:
+def network_train_resume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: int = 40
+) -> DataFrame:
     """Train a small network on who renews, and return its loss and accuracy after each step.
 
     A run that finds ``training_state`` in its ``output_dir`` goes on from there. Also writes ``weights``,
     ``loss_history`` and a ``final_report`` with confusion counts and ROC area.
     """
-    shoppers, outputs = scored_shoppers(spark, data_dir, "renewed IN (0, 1)"), Outputs(spark, output_dir)
+    shoppers = scored_shoppers(spark, data_dir, "renewed IN (0, 1)")
+    outputs = Outputs(spark, output_dir)
     start = Network.from_layers([(_INTO_HIDDEN, 0.0), (np.full((3, 1), -0.5), 0.0)])
     model = train(
         shoppers,
@@ -81,13 +89,17 @@ def network_train_resume(spark: SparkSession, data_dir: str, output_dir: str | N
         state_folder=outputs.path("training_state"),
     )["renewal"]
     # The network calls a chance of exactly one half positive.
-    report = classifier_report(model.transform(shoppers), "renewed", F.col("outputs")[0], threshold=np.nextafter(0.5, 0))
+    report = classifier_report(
+        model.transform(shoppers), "renewed", F.col("outputs")[0], threshold=np.nextafter(0.5, 0)
+    )
     outputs.write_table("final_report", report)
     return _export(outputs, "", model)
 
 
-@returns("""optimiser string, n bigint, w1 array<array<double>>, b1 array<double>, w2 array<array<double>>,
-    b2 array<double>, loss double, accuracy double""")
+@returns(
+    "optimiser string, n bigint, w1 array<array<double>>, b1 array<double>, w2 array<array<double>>, "
+    "b2 array<double>, loss double, accuracy double"
+)
 def network_train_multiclass(
     spark: SparkSession,
     data_dir: str,
@@ -101,12 +113,15 @@ def network_train_multiclass(
 
     Writes ``<optimiser>_weights`` and ``<optimiser>_loss_history``.
     """
-    shoppers, outputs = scored_shoppers(spark, data_dir, "tier BETWEEN 0 AND 3"), Outputs(spark, output_dir)
+    shoppers = scored_shoppers(spark, data_dir, "tier BETWEEN 0 AND 3")
+    outputs = Outputs(spark, output_dir)
     starts = {
         kind: (Network.random((2, 16, 4), start, seed, output="softmax"), Optimiser(kind, rate, decay, decay_every))
         for kind, start, rate in (("sgd", "xavier", 1.0), ("momentum", "he", 1.0), ("adam", "shifted_normal", 0.2))
     }
-    models = train(shoppers, BEHAVIOUR, "tier", starts, loss="cross_entropy", steps=steps, batches=4, key="shopper_id", seed=seed)
+    models = train(
+        shoppers, BEHAVIOUR, "tier", starts, loss="cross_entropy", steps=steps, batches=4, key="shopper_id", seed=seed
+    )
     rows = []
     for kind, model in models.items():
         _export(outputs, f"{kind}_", model)

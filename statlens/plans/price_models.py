@@ -21,7 +21,11 @@ from statlens.sources.tables import read_table
 
 MEASURES = ["horsepower", "age", "km"]
 SQUARES = {f"{name}_squared": f"{name} * {name}" for name in MEASURES}
-INDICATORS = {"is_automatic": "int(gearbox <=> 'automatic')", "is_diesel": "int(fuel <=> 'diesel')", "had_accident": "int(accident <=> true)"}
+INDICATORS = {
+    "is_automatic": "int(gearbox <=> 'automatic')",
+    "is_diesel": "int(fuel <=> 'diesel')",
+    "had_accident": "int(accident <=> true)",
+}
 WORKFLOWS = {
     "age_only": ["age"],
     "linear": MEASURES,
@@ -31,7 +35,9 @@ WORKFLOWS = {
 
 
 @returns("degree int, point_no int, age double, fitted double, rmse double, n bigint")
-def polynomial_fit_comparison(spark: SparkSession, data_dir: str, degrees: Sequence[int] = (1, 4, 10), points: int = 300) -> DataFrame:
+def polynomial_fit_comparison(
+    spark: SparkSession, data_dir: str, degrees: Sequence[int] = (1, 4, 10), points: int = 300
+) -> DataFrame:
     """Curves of price against age of several degrees with their training error, to show under- and overfitting."""
     models = fit_polynomials(read_table(spark, data_dir, "used_cars"), "age", "price", degrees)
     if not models:
@@ -39,7 +45,12 @@ def polynomial_fit_comparison(spark: SparkSession, data_dir: str, degrees: Seque
     curves = []
     for degree, model in models.items():
         grid = evenly_spaced(spark, model.low, model.high, points, "age")
-        figures = {"degree": F.lit(degree), "fitted": F.col("prediction"), "rmse": F.lit(model.rmse), "n": F.lit(model.rows)}
+        figures = {
+            "degree": F.lit(degree),
+            "fitted": F.col("prediction"),
+            "rmse": F.lit(model.rmse),
+            "n": F.lit(model.rows),
+        }
         curves.append(model.transform(grid).withColumns(figures))
     return append(curves)
 
@@ -48,7 +59,9 @@ def polynomial_fit_comparison(spark: SparkSession, data_dir: str, degrees: Seque
 def evaluate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a linear price model, holding back every fourth offer, and measure it on both parts."""
     cars = drop_missing(read_table(spark, data_dir, "used_cars").select("car_id", "price", *MEASURES))
-    dealt = checkpointed(deal_in_turn(cars, ["car_id"], 4)).withColumn("dataset", F.expr("if(fold = 4, 'test', 'train')"))
+    dealt = checkpointed(deal_in_turn(cars, ["car_id"], 4)).withColumn(
+        "dataset", F.expr("if(fold = 4, 'test', 'train')")
+    )
     model = fit_linear(dealt.where("dataset = 'train'"), MEASURES, "price")
     # A row without values gives a part its line in the report even if it has no offers.
     parts = spark.range(1).selectExpr("explode(array('train', 'test')) AS dataset")
@@ -56,7 +69,9 @@ def evaluate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @returns("workflow_id string, rmse double, rmse_rank int, rsq double, rsq_rank int")
-def cross_validate_price_models(spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5) -> DataFrame:
+def cross_validate_price_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5
+) -> DataFrame:
     """Cross-validate four price workflows and rank them. Their scores per fold go to ``fold_metrics``."""
     cars = drop_missing(read_table(spark, data_dir, "used_cars"), "price")
     encoded = cars.select("car_id", "price", *MEASURES, *[F.expr(sql).alias(name) for name, sql in INDICATORS.items()])

@@ -17,7 +17,9 @@ def flight_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.selectExpr("if(is_overall, 'all', 'carrier') AS scope", "* EXCEPT (is_overall)")
 
 
-def flight_category_summary(spark: SparkSession, data_dir: str, top_n: int | None = 3, percent: bool = True) -> DataFrame:
+def flight_category_summary(
+    spark: SparkSession, data_dir: str, top_n: int | None = 3, percent: bool = True
+) -> DataFrame:
     """The most frequent carriers, destinations and planes, with valid, missing and distinct counts."""
     flights = read_table(spark, data_dir, "flights")
     summary = profile.profile_categorical(flights, ["carrier", "dest", "tailnum"], top_n=top_n, percent=percent)

@@ -22,13 +22,17 @@ def sort_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each destination's cumulative arrival delay in time order, and the change from flight to flight."""
-    flights = drop_missing(read_table(spark, data_dir, "flights"), "arr_delay").select("flight_id", "dest", "sched_dep", "arr_delay")
+    flights = (
+        drop_missing(read_table(spark, data_dir, "flights"), "arr_delay")
+        .select("flight_id", "dest", "sched_dep", "arr_delay")
+    )
     return running_total(flights, "arr_delay", ["sched_dep", "flight_id"], "dest").drop("sched_dep", "arr_delay")
 
 
 def slice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Selections from the offers in descending order of price: both ends, every tenth, an exclusion and a label range."""
-    cars, order = read_table(spark, data_dir, "used_cars").select("car_id", "price"), [Descending("price"), "car_id"]
+    """From the offers by descending price: both ends, every tenth, an exclusion and a label range."""
+    cars = read_table(spark, data_dir, "used_cars").select("car_id", "price")
+    order = [Descending("price"), "car_id"]
     selections = {
         "head": positions(last=6),
         "tail": positions(first=-6),

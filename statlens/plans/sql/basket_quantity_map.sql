@@ -7,7 +7,8 @@ WITH bought AS (
            coalesce(arg_min(quantity, product), 0) AS first_quantity
     FROM shop_orders LEFT JOIN bought USING (order_id) WHERE basket IS NOT NULL GROUP BY order_id
 ), edited AS (
-    SELECT order_id, product, quantity FROM bought JOIN firsts USING (order_id) WHERE product NOT IN (first_key, 'voucher')
+    SELECT order_id, product, quantity
+    FROM bought JOIN firsts USING (order_id) WHERE product NOT IN (first_key, 'voucher')
     UNION ALL
     SELECT order_id, 'voucher', 1 FROM firsts
 )

@@ -1,6 +1,7 @@
 WITH amounts AS (
     SELECT branch, try_cast(amount_text AS DOUBLE) AS number,
-           if(regexp_full_match(amount_text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *') AND isfinite(number),
+           if(regexp_full_match(amount_text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+               AND isfinite(number),
               number, NULL) AS amount
     FROM shop_orders
 )

@@ -1,5 +1,6 @@
 WITH cases AS (
-    SELECT *, least(greatest(prob, 1e-12), 1 - 1e-12) AS p, least(greatest(class_probs[true_class + 1], 1e-12), 1 - 1e-12) AS own
+    SELECT *, least(greatest(prob, 1e-12), 1 - 1e-12) AS p,
+           least(greatest(class_probs[true_class + 1], 1e-12), 1 - 1e-12) AS own
     FROM class_predictions
 )
 SELECT prediction_id, model_name,

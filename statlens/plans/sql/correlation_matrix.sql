@@ -10,7 +10,8 @@ WITH measures AS (
            deletion = 'pairwise' OR list_count(cells) = 9 AS usable
     FROM (SELECT *, unnest(names) AS var_a, unnest(cells) AS x FROM measures)
 ), masked AS (
-    SELECT deletion, var_a, var_b, if(usable AND y IS NOT NULL, x, NULL) AS a, if(usable AND x IS NOT NULL, y, NULL) AS b
+    SELECT deletion, var_a, var_b, if(usable AND y IS NOT NULL, x, NULL) AS a,
+           if(usable AND x IS NOT NULL, y, NULL) AS b
     FROM pairs
 )
 SELECT deletion, var_a, var_b, count(a) AS n, covar_samp(a, b) AS covariance,

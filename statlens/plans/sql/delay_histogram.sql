@@ -5,7 +5,8 @@ WITH delays AS (
            count(*) AS total, avg(x) AS mean, median(x) AS median, mode(x ORDER BY x) AS mode
     FROM delays
 ), counts AS (
-    SELECT (SELECT least(floor(k * (x - lo) / (hi - lo)), k - 1) FROM stats) AS bin, count(*) AS n FROM delays GROUP BY 1
+    SELECT (SELECT least(floor(k * (x - lo) / (hi - lo)), k - 1) FROM stats) AS bin, count(*) AS n
+    FROM delays GROUP BY 1
 )
 SELECT bin::INT AS bin, lo + bin * (hi - lo) / k AS bin_low, lo + (bin + 1) * (hi - lo) / k AS bin_high,
        coalesce(n, 0) AS n, coalesce(n, 0) / (total * (hi - lo) / k) AS density, mean, median, mode

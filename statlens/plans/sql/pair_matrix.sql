@@ -22,5 +22,6 @@ SELECT 'body_type', 'brand', body_type, brand, 'count', count(*) FROM kept GROUP
 UNION ALL
 SELECT category, category, level, NULL, 'count', count(*) FROM categories GROUP BY ALL
 UNION ALL
-SELECT number, number, if(hi = lo, 0, least(floor(20 * (x - lo) / (hi - lo)), 19))::INT::VARCHAR, NULL, 'count', count(*)
+SELECT number, number, if(hi = lo, 0, least(floor(20 * (x - lo) / (hi - lo)), 19))::INT::VARCHAR, NULL, 'count',
+       count(*)
 FROM numbers WHERE x IS NOT NULL GROUP BY ALL

@@ -4,6 +4,8 @@ WITH extent AS (
            unnest(range(90000)) AS cell
     FROM shoppers WHERE isfinite(x1) AND isfinite(x2) HAVING count(*) > 0
 )
-SELECT (cell // 300)::INT AS i, (cell % 300)::INT AS j, lo1 + i * (hi1 - lo1) / 299 AS x1, lo2 + j * (hi2 - lo2) / 299 AS x2,
-       1.5 * (x1 - mean1) / sd1 - 2 * (x2 - mean2) / sd2 AS score, (score > 0)::INT AS predicted, abs(score) < 1 AS in_margin
+SELECT (cell // 300)::INT AS i, (cell % 300)::INT AS j, lo1 + i * (hi1 - lo1) / 299 AS x1, lo2 + j
+       * (hi2 - lo2) / 299 AS x2,
+       1.5 * (x1 - mean1) / sd1 - 2 * (x2 - mean2) / sd2 AS score, (score > 0)::INT AS predicted,
+       abs(score) < 1 AS in_margin
 FROM extent

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT *, isfinite(truth) AND isfinite(estimate) AS usable, if(usable, truth, NULL) AS x, if(usable, estimate, NULL) AS y
+    SELECT *, isfinite(truth) AND isfinite(estimate) AS usable, if(usable, truth, NULL) AS x,
+           if(usable, estimate, NULL) AS y
     FROM price_predictions
 )
 SELECT workflow_id, config_id, unnest(['rmse', 'rsq']) AS metric,

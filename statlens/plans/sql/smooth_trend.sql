@@ -19,6 +19,7 @@ WITH offers AS (
 )
 SELECT gearbox, point_no, age,
        if(count(DISTINCT x) FILTER (w > 0) > 1, sum(coefficient * y), NULL) AS fitted,
-       if(fitted IS NULL, NULL, sqrt(sum(coefficient ** 2) * sum(w * (y - mean_y - slope * (x - mean_x)) ** 2) / sum(w)))
+       if(fitted IS NULL, NULL, sqrt(sum(coefficient ** 2)
+           * sum(w * (y - mean_y - slope * (x - mean_x)) ** 2) / sum(w)))
            AS std_error
 FROM lines GROUP BY gearbox, point_no, age

@@ -24,24 +24,36 @@ def _stream(outputs: Outputs, data_dir: str, arrivals: str | None, table: str, *
     return replay(read_table(outputs.spark, data_dir, table).select(*used), outputs.path(f"{table}_replay"))
 
 
-def stream_delay_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: str | None = None) -> DataFrame:
+def stream_delay_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: str | None = None
+) -> DataFrame:
     """A daily profile of departure delays per carrier, late flights included."""
-    outputs, keys = Outputs(spark, output_dir), ["carrier", "dep_date"]
+    outputs = Outputs(spark, output_dir)
+    keys = ["carrier", "dep_date"]
     flights = _stream(outputs, data_dir, arrivals, "flights", "carrier", "sched_dep", "dep_delay")
-    profile = summaries.running_profile(flights.withColumn("dep_date", F.col("sched_dep").cast("date")), "dep_delay", keys)
+    profile = summaries.running_profile(
+        flights.withColumn("dep_date", F.col("sched_dep").cast("date")), "dep_delay", keys
+    )
     return ResultTable(spark, outputs.path("delay_profile"), keys).catch_up(profile)
 
 
-def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: str | None = None) -> DataFrame:
+def stream_model_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: str | None = None
+) -> DataFrame:
     """Each classifier's daily confusion counts, accuracy and log loss."""
-    outputs, keys = Outputs(spark, output_dir), ["model_name", "scored_date"]
-    cases = _stream(outputs, data_dir, arrivals, "class_predictions", "prediction_id", "model_name", "scored_at", "truth", "prob")
+    outputs = Outputs(spark, output_dir)
+    keys = ["model_name", "scored_date"]
+    cases = _stream(
+        outputs, data_dir, arrivals, "class_predictions", "prediction_id", "model_name", "scored_at", "truth", "prob"
+    )
     dated = cases.withColumn("scored_date", F.col("scored_at").cast("date"))
     monitor = summaries.classifier_monitor(dated, "prediction_id", "truth", "prob", keys)
     return ResultTable(spark, outputs.path("model_monitor"), keys).catch_up(monitor)
 
 
-def stream_hashtag_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: str | None = None) -> DataFrame:
+def stream_hashtag_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: str | None = None
+) -> DataFrame:
     """Hashtags per day, with each message counted once however often it arrives."""
     outputs = Outputs(spark, output_dir)
     posts = _stream(outputs, data_dir, arrivals, "posts", "post_id", "posted_at", "body")
@@ -50,9 +62,12 @@ def stream_hashtag_counts(spark: SparkSession, data_dir: str, output_dir: str |
     return ResultTable(spark, outputs.path("hashtag_counts"), ["post_date", "hashtag"]).catch_up(counts)
 
 
-def upsert_car_ads(spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: str | None = None) -> DataFrame:
+def upsert_car_ads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: str | None = None
+) -> DataFrame:
     """The current state of every advert. A late, older crawl never overwrites a newer one."""
-    outputs, details = Outputs(spark, output_dir), ["brand", "horsepower", "price_text"]
+    outputs = Outputs(spark, output_dir)
+    details = ["brand", "horsepower", "price_text"]
     crawls = _stream(outputs, data_dir, arrivals, "raw_cars", "ad_id", "crawl_id", "crawled_at", *details)
     current = summaries.latest_versions(crawls, "ad_id", "crawled_at", "crawl_id")
     adverts = current.select("ad_id", "crawl_id", "crawled_at", "first_crawled_at", *details)

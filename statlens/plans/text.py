@@ -28,7 +28,8 @@ def _lists_by_language(spark: SparkSession, data_dir: str, prefix: str) -> DataF
 
 def prepare_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages after each stage of preparation: emoji named, abbreviations spelt out, stop words dropped."""
-    emoji, abbreviations = _word_list(spark, data_dir, "emoji"), _word_list(spark, data_dir, "abbreviation")
+    emoji = _word_list(spark, data_dir, "emoji")
+    abbreviations = _word_list(spark, data_dir, "abbreviation")
     stop_words = _lists_by_language(spark, data_dir, "stop_")
     return (
         _posts(spark, data_dir)
@@ -45,8 +46,11 @@ def correct_post_spelling(spark: SparkSession, data_dir: str, output_dir: str |
 
     The messages with those corrections applied are written to ``corrected_posts``.
     """
-    posts, outputs = _posts(spark, data_dir, "en", "de"), Outputs(spark, output_dir)
-    found = spelling.suggest_corrections(text.vocabulary(posts, "body", "lang"), _lists_by_language(spark, data_dir, "dict_"))
+    posts = _posts(spark, data_dir, "en", "de")
+    outputs = Outputs(spark, output_dir)
+    found = spelling.suggest_corrections(
+        text.vocabulary(posts, "body", "lang"), _lists_by_language(spark, data_dir, "dict_")
+    )
     corrections = checkpointed(found)
     outputs.write_table("corrected_posts", spelling.apply_corrections(posts, "post_id", "body", "lang", corrections))
     return corrections
@@ -81,7 +85,10 @@ def post_pattern_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each hashtag occurs, and in how many messages."""
-    return text.match_counts(read_table(spark, data_dir, "posts"), "post_id", "body", patterns.HASHTAG).toDF("hashtag", "n", "n_posts")
+    return (
+        text.match_counts(read_table(spark, data_dir, "posts"), "post_id", "body", patterns.HASHTAG)
+        .toDF("hashtag", "n", "n_posts")
+    )
 
 
 def sentiment_word_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +103,6 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's 30 most frequent words of more than six characters."""
-    return text.word_frequencies(spread(read_table(spark, data_dir, "documents").select("text")), "text", 30, shortest=7)
+    return text.word_frequencies(
+        spread(read_table(spark, data_dir, "documents").select("text")), "text", 30, shortest=7
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ class Dialect:
         field = f'"(?:[^"]++|"")*+"|[^"{separator}]*+'
         closed = F.concat(line, F.lit(self.separator))
         quoted = F.when(
-            closed.rlike(rf"\A(?:(?:{field}){separator})*+\z"), F.regexp_extract_all(closed, F.lit(f"({field}){separator}"))
+            closed.rlike(rf"\A(?:(?:{field}){separator})*+\z"),
+            F.regexp_extract_all(closed, F.lit(f"({field}){separator}")),
         )
         return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator))
 
@@ -56,16 +58,19 @@ def _data_fields(lines: DataFrame, dialect: Dialect, count: int) -> DataFrame:
 def infer_schema(lines: DataFrame, dialect: Dialect = COMMAS) -> T.StructType:
     """Names from the most common header, and for each column the narrowest type that fits all its values."""
     headers = lines.where("line_no = 1").groupBy("line").count().orderBy(F.desc("count"), "line")
-    header = headers.limit(1).select(F.transform(dialect.split(F.col("line")), lambda field: dialect.text(field))).first()
+    titles = F.transform(dialect.split(F.col("line")), lambda field: dialect.text(field))
+    header = headers.limit(1).select(titles).first()
     if header is None or header[0] is None:
         raise ValueError("no readable header to infer the columns from")
     names = [name or f"column_{index}" for index, name in enumerate(header[0], start=1)]
+
+    def fitting(text: str) -> Column:
+        filled = F.nullifzero(F.count(text))
+        return F.array(*[F.count(parse_as(text, kind, dialect.decimal)) == filled for kind in _GUESSES])
+
     data = _data_fields(lines, dialect, len(names)).where(F.array_size("_fields") == len(names))
-    texts = [F.col(f"_text_{index}") for index in range(len(names))]
-    fits = data.agg(
-        *[F.array(*[F.count(parse_as(text, kind, dialect.decimal)) == F.nullifzero(F.count(text)) for kind in _GUESSES]) for text in texts]
-    ).first()
-    kinds = [next((kind for kind, fit in zip(_GUESSES, found) if fit), T.StringType()) for found in fits]
+    fits = data.agg(*[fitting(f"_text_{index}") for index in range(len(names))]).first()
+    kinds = [next(compress(_GUESSES, found), T.StringType()) for found in fits]
     return T.StructType([T.StructField(name, kind) for name, kind in zip(names, kinds)])
 
 
@@ -82,7 +87,9 @@ def parse_delimited(lines: DataFrame, schema: T.StructType | str | None = None,
     typed = _data_fields(lines, dialect, len(schema)).withColumns(
         {field.name: parse_as(texts[field.name], field.dataType, dialect.decimal) for field in schema}
     )
-    misfits = F.concat_ws(", ", *[F.when(text.isNotNull() & column(name).isNull(), name) for name, text in texts.items()])
+    misfits = F.concat_ws(
+        ", ", *[F.when(text.isNotNull() & column(name).isNull(), name) for name, text in texts.items()]
+    )
     problem = (
         F.when(F.col("_fields").isNull(), BROKEN_QUOTING)
         .when(F.size("_fields") != len(schema), WRONG_LENGTH)
@@ -94,7 +101,11 @@ def parse_delimited(lines: DataFrame, schema: T.StructType | str | None = None,
 
 
 def read_delimited(
-    spark: SparkSession, folder: str, schema: T.StructType | str | None = None, dialect: Dialect = COMMAS, pattern: str = "*"
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType | str | None = None,
+    dialect: Dialect = COMMAS,
+    pattern: str = "*",
 ) -> DataFrame:
     """:func:`parse_delimited` for all files under a folder."""
     return parse_delimited(read_lines(spark, folder, pattern, lone_cr=False), schema, dialect)

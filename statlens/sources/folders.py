@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 import uuid
@@ -9,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,20 +23,36 @@ from statlens.sources.versions import make_folder
 
 WHOLE_FILE_BYTES = 64 * 2**20
 
+_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_OPEN = 64 * 2**10
 
-def _filled_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+
+def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     return files.select(F.col("_metadata.file_path").alias("path"), "length", "content")
 
 
+def _measure(files: DataFrame) -> Row:
+    """The number and sizes of the files, from the listing alone."""
+    return files.agg(*formulas(files="count(1)", bytes="coalesce(sum(length), 0)", largest="max(length)")).first()
+
+
+def _packed(files: DataFrame, sizes: Row) -> DataFrame:
+    """Give each task a fair share of small files. Spark by itself would start a task for every few dozen."""
+    tasks = math.ceil((sizes["bytes"] + _BYTES_PER_OPEN * sizes["files"]) / _BYTES_PER_TASK)
+    return files.coalesce(max(tasks, files.sparkSession.sparkContext.defaultParallelism))
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Every file of a folder and its subfolders as ``(path, length, content)``."""
-    files = _filled_files(spark, folder, pattern)
+    files = _scan(spark, folder, pattern)
+    sizes = _measure(files)
+    if sizes["files"] == len(files._jdf.inputFiles()):
+        return _packed(files, sizes)
     # Spark lists empty files but does not scan them. An empty delivery is a fault worth reporting, so they are added.
-    if files.count() == len(files._jdf.inputFiles()):
-        return files
     listed = literal_table(spark, [(re.sub("^file:/+", "file:/", path),) for path in files.inputFiles()], "path string")
-    return files.union(listed.join(files.select("path"), "path", "left_anti").selectExpr("path", "0", "X''"))
+    empty = listed.join(files.select("path"), "path", "left_anti").selectExpr("path", "0", "X''")
+    return _packed(files, sizes).union(empty)
 
 
 def _lines_of_large_files(lines: DataFrame) -> DataFrame:
@@ -43,7 +60,10 @@ def _lines_of_large_files(lines: DataFrame) -> DataFrame:
     # The split layout and the running ids belong to one particular scan, so that scan is stored.
     stored = checkpointed(
         lines.selectExpr(
-            "_metadata.file_path AS path", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS id", "line"
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS id",
+            "line",
         )
     )
     splits = stored.groupBy("path", "split").agg(*formulas(last_id="max(id)", lines="count(1)"))
@@ -53,19 +73,25 @@ def _lines_of_large_files(lines: DataFrame) -> DataFrame:
 
 
 def read_lines(
-    spark: SparkSession, folder: str, pattern: str = "*", *, lone_cr: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*",
+    *,
+    lone_cr: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The lines of all UTF-8 files under a folder as ``(path, line_no, line)``, numbered from 1 within each file.
 
     A line ends at LF, at CRLF and, with ``lone_cr``, at a CR on its own. Files up to ``whole_file_bytes`` are read
     whole, which needs no shuffle; larger ones are split over tasks.
     """
-    files = _filled_files(spark, folder, pattern)
+    files = _scan(spark, folder, pattern)
+    sizes = _measure(files)
     line_break = r"\r\n|\n|\r" if lone_cr else r"\r\n|\n"
     pieces = F.split(F.regexp_replace(F.col("content").cast("string"), rf"(?:{line_break})\z", ""), line_break)
-    lines = files.where(F.col("length") <= whole_file_bytes).select("path", F.posexplode(pieces))
+    lines = _packed(files.where(F.col("length") <= whole_file_bytes), sizes).select("path", F.posexplode(pieces))
     lines = lines.selectExpr("path", "pos + 1L AS line_no", "col AS line")
-    if files.where(F.col("length") > whole_file_bytes).count() == 0:
+    if (sizes["largest"] or 0) <= whole_file_bytes:
         return lines
     large = spark.read.text(folder, lineSep=None if lone_cr else "\n", recursiveFileLookup=True, pathGlobFilter=pattern)
     large = large.where(F.col("_metadata.file_size") > whole_file_bytes)
@@ -75,7 +101,7 @@ def read_lines(
 def parse_files(
     files: DataFrame, parse: Callable[[bytes], Iterable[dict]], schema: str, faults: tuple[type[Exception], ...]
 ) -> DataFrame:
-    """Parse each file into rows with its ``path``. A file that raises one of ``faults`` gives only a ``problem`` row."""
+    """Parse each file into rows with its ``path``. One that raises any of ``faults`` gives only a ``problem`` row."""
     fields = T.StructType.fromDDL(f"path string, problem string, {schema}")
     layout = to_arrow_schema(fields)
 

@@ -30,14 +30,18 @@ def nth_table(markup: str, table_no: int = 1) -> Column:
     return F.get(_contents(F.regexp_replace(column(markup), _COMMENT, ""), "table"), table_no - 1)
 
 
-def table_rows(pages: DataFrame, table: Column, keep: Names, *, header: bool = True, width: int | None = None) -> DataFrame:
+def table_rows(
+    pages: DataFrame, table: Column, keep: Names, *, header: bool = True, width: int | None = None
+) -> DataFrame:
     """The rows of a table as ``row_no`` from 1 and ``cells`` of plain text, null where empty.
 
     ``header`` leaves out the first row. With ``width``, rows with another number of cells, such as notes and
     spacers, are dropped before numbering. Only the decoding of entities runs in Python.
     """
     rows = F.transform(_contents(table, "tr"), lambda row: _contents(row, "t[dh]"))
-    kept = F.filter(rows, lambda cells, index: (index >= int(header)) & (F.lit(width is None) | (F.size(cells) == width)))
+    kept = F.filter(
+        rows, lambda cells, index: (index >= int(header)) & (F.lit(width is None) | (F.size(cells) == width))
+    )
     texts = F.transform("col", lambda cell: F.regexp_replace(cell, f"</?[A-Za-z]{_TAG_REST}", ""))
     return pages.select(*columns(keep), F.posexplode(kept)).select(
         *columns(keep), F.expr("pos + 1 AS row_no"), F.pandas_udf(_decode, "array<string>")(texts).alias("cells")

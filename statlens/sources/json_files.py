@@ -25,7 +25,9 @@ def _typed(value: Column, kind: T.DataType) -> Column:
         members = {field: F.try_variant_get(value, f'$["{field.name}"]', "variant") for field in kind}
         return F.struct(*[_typed(member, field.dataType).alias(field.name) for field, member in members.items()])
     if isinstance(kind, T.ArrayType):
-        fitting = F.forall(_items(value), lambda item: F.is_variant_null(item) | _typed(item, kind.elementType).isNotNull())
+        fitting = F.forall(
+            _items(value), lambda item: F.is_variant_null(item) | _typed(item, kind.elementType).isNotNull()
+        )
         return F.when(fitting, F.transform(_items(value), lambda item: _typed(item, kind.elementType)))
     found = F.schema_of_variant(value)
     if isinstance(kind, T.IntegralType):
@@ -41,28 +43,32 @@ def _top_level_items(content: Column) -> Column:
     """The elements of a file's array, or null if the file as a whole is not one valid JSON array."""
     # The parser stops after the first value, so text behind it is caught by requiring a marker to come next.
     marked = F.try_parse_json(F.concat(F.lit("["), content.cast("string"), F.lit(f', "{_END}"]')))
-    return with_value(
-        _items(marked),
-        lambda parts: F.when((F.array_size(parts) == 2) & (F.get(parts, 1).try_cast("string") == _END), _items(parts[0])),
-    )
+
+    def first_if_marked(parts: Column) -> Column:
+        intact = (F.array_size(parts) == 2) & (F.get(parts, 1).try_cast("string") == _END)
+        return F.when(intact, _items(parts[0]))
+
+    return with_value(_items(marked), first_if_marked)
 
 
 def _rows(files: DataFrame, items: Column, expected: str) -> DataFrame:
     """One row per item with its ``item_no`` from 1, or a single ``problem`` row where ``items`` is null."""
-    listed = with_value(
-        items,
-        lambda found: F.coalesce(
-            F.transform(found, lambda item: F.struct(F.lit(None).cast("string").alias("problem"), item.alias("item"))),
-            F.array(F.struct(F.lit(f"not a valid JSON array of {expected}").alias("problem"), F.lit(None).alias("item"))),
-        ),
+
+    def entry(problem: str | None, item: Column | None) -> Column:
+        return F.struct(F.lit(problem).alias("problem"), F.lit(item).alias("item"))
+
+    refusal = F.array(entry(f"not a valid JSON array of {expected}", None))
+    entries = files.select(
+        "path", F.posexplode(F.coalesce(F.transform(items, lambda item: entry(None, item)), refusal))
     )
-    return files.select("path", F.posexplode(listed)).selectExpr("path", "col.problem", "pos + 1 AS item_no", "col.item")
+    return entries.selectExpr("path", "col.problem", "pos + 1 AS item_no", "col.item")
 
 
 def parse_json_records(files: DataFrame, schema: str) -> DataFrame:
     """One row per object of each ``(path, content)`` file, with the fields of a declared schema.
 
-    A field that is absent or of another type is null. An unreadable file gives one row with a ``problem``.
+    A field that is absent or of another type is null. An unreadable file, which includes one that
+    repeats a key within an object, gives one row with a ``problem``.
     """
     kind = T.StructType.fromDDL(schema)
     records = with_value(
@@ -80,7 +86,9 @@ def parse_json_arrays(files: DataFrame, cell_type: str = "int") -> DataFrame:
     kind = T.ArrayType(T.DataType.fromDDL(cell_type))
     typed = F.transform(_top_level_items(F.col("content")), lambda row: _typed(row, kind))
     whole = with_value(typed, lambda rows: F.when(F.forall(rows, lambda row: row.isNotNull()), rows))
-    cells = _rows(files, whole, f"arrays of {cell_type}").select("path", "problem", "item_no", F.posexplode_outer("item"))
+    cells = _rows(files, whole, f"arrays of {cell_type}").select(
+        "path", "problem", "item_no", F.posexplode_outer("item")
+    )
     return cells.where("problem IS NOT NULL OR pos IS NOT NULL").selectExpr(
         "path", "problem", "if(problem IS NULL, item_no, NULL) AS row_no", "pos + 1 AS col_no", "col AS cell"
     )

@@ -14,7 +14,7 @@ from itertools import islice
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,7 +82,9 @@ class _Workbook:
         """The rows of a sheet that have a non-empty cell in the area. Unnumbered rows and cells follow the last."""
         row_no = 0
         for row in self._part(target).iterfind("{*}sheetData/{*}row"):
-            row_no, col_no, cells = int(row.get("r", row_no + 1)), 0, {}
+            row_no = int(row.get("r", row_no + 1))
+            col_no = 0
+            cells = {}
             for cell in row if area.first_row <= row_no <= area.last_row else ():
                 col_no = _column_number(cell.get("r", "").rstrip("0123456789")) or col_no + 1
                 if area.first_column <= col_no <= area.last_column and (value := self._value(cell)) != "":
@@ -95,13 +97,19 @@ def list_sheets(files: DataFrame) -> DataFrame:
     """``(sheet_no, sheet_name)`` for every sheet of each ``(path, content)`` workbook, or a ``problem`` row."""
 
     def sheets(content: bytes) -> list[dict]:
-        return [{"sheet_no": number, "sheet_name": name} for number, (name, _) in enumerate(_Workbook(content).sheets, 1)]
+        return [
+            {"sheet_no": number, "sheet_name": name} for number, (name, _) in enumerate(_Workbook(content).sheets, 1)
+        ]
 
     return parse_files(files, sheets, "sheet_no int, sheet_name string", _FAULTS)
 
 
 def parse_workbooks(
-    files: DataFrame, sheet: int | str | None = None, cell_range: str | None = None, header: bool = True, max_rows: int | None = None
+    files: DataFrame,
+    sheet: int | str | None = None,
+    cell_range: str | None = None,
+    header: bool = True,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """One row per non-empty sheet row, with its ``cells`` as ``(col_no, header, text_value, number_value)``.
 
@@ -134,8 +142,9 @@ def parse_workbooks(
 def as_records(rows: DataFrame, schema: str) -> DataFrame:
     """Turn the ``cells`` of :func:`parse_workbooks` into declared columns, by header. Other cell types give null."""
 
-    def value(field: T.StructField):
+    def value(field: T.StructField) -> Column:
         cell = F.get(F.filter("cells", lambda candidate: candidate["header"] == field.name), 0)
-        return cell["number_value" if isinstance(field.dataType, T.NumericType) else "text_value"].try_cast(field.dataType)
+        content = cell["number_value" if isinstance(field.dataType, T.NumericType) else "text_value"]
+        return content.try_cast(field.dataType)
 
     return rows.withColumns({field.name: value(field) for field in T.StructType.fromDDL(schema)}).drop("cells")

@@ -26,7 +26,8 @@ def parse_xml_records(
     for it. Empty values and values that do not fit are null. ``encoding`` overrides what the files declare. An
     unreadable file gives one row with a ``problem``.
     """
-    fields, attributes = T.StructType.fromDDL(schema), attributes or {}
+    fields = T.StructType.fromDDL(schema)
+    attributes = attributes or {}
 
     def text_of(record: ElementTree.Element, name: str) -> str | None:
         if name in attributes:

@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 from statlens.sources.versions import find_version, new_version
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType | str, files_per_batch: int = 1000) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: T.StructType | str, files_per_batch: int = 1000
+) -> DataFrame:
     """The files of a folder, and those still to come, as a stream with a declared schema."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

@@ -29,7 +29,10 @@ class ResultTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 32):
-        self.spark, self.folder, self.keys, self.compact_every = spark, folder, list(keys), compact_every
+        self.spark = spark
+        self.folder = folder
+        self.keys = list(keys)
+        self.compact_every = compact_every
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Insert the rows of new keys and update those of known ones."""

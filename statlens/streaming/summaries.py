@@ -28,7 +28,9 @@ def running_profile(events: DataFrame, value: str, by: Names) -> DataFrame:
     )
 
 
-def classifier_monitor(cases: DataFrame, key: str, truth: str, probability: str, by: Names, threshold: float = 0.5) -> DataFrame:
+def classifier_monitor(
+    cases: DataFrame, key: str, truth: str, probability: str, by: Names, threshold: float = 0.5
+) -> DataFrame:
     """Confusion counts, accuracy and log loss per group, counting each ``key`` once.
 
     Cases without a 0/1 truth or a finite probability are counted as skipped.
@@ -60,7 +62,11 @@ def running_match_counts(messages: DataFrame, key: str, text: str, pattern: str,
     """
     found = messages.select(*columns([key, *names(by)]), find_all(text, pattern).alias("_matches"))
     once = found.where(F.array_size("_matches") > 0).dropDuplicates([key])
-    return once.withColumn(output, F.explode("_matches")).groupBy(*columns([*names(by), output])).agg(F.count("*").alias("n"))
+    return (
+        once.withColumn(output, F.explode("_matches"))
+        .groupBy(*columns([*names(by), output]))
+        .agg(F.count("*").alias("n"))
+    )
 
 
 def latest_versions(events: DataFrame, key: str, time: str, tie_breaker: str) -> DataFrame:

@@ -16,14 +16,63 @@ from tests.workbook_maker import workbook
 NAN, INF = math.nan, math.inf
 LARGEST_INT = 2**31 - 1
 
-TEXT, INT, LONG, DOUBLE, FLAG, TIME = pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.bool_(), pa.timestamp("us")
+TEXT = pa.string()
+INT = pa.int32()
+LONG = pa.int64()
+DOUBLE = pa.float64()
+FLAG = pa.bool_()
+TIME = pa.timestamp("us")
 ENTRY = pa.struct({"product": TEXT, "department": TEXT, "unit_price": DOUBLE, "quantity": INT})
 
 PIECES = [
-    "the", "The", "und", "ist", "Kiste", "btw", "BTW,", "faq!", "ggü", "hause", "huase", "house", "hosue", "ohsue", "ca",
-    "hose", "xyzzyq", "Straße", "strase", "ponies", "hopping", "relational", "good", "GOOD", "bad", "δοκιμή", "日本語",
-    "extraordinary", "__init__", "#tag", "#Tag_x", "##zwei2", "#", "@kim", "a@b@c", "kim.o-n@mail.example",
-    "https://shop.example/a#top", "555-010-12345", "٣٤٥", "7", "😀", "👍🏽", "👍", "✈️✈", "🧑‍🔧x", "end.", "what?!", "...",
+    "the",
+    "The",
+    "und",
+    "ist",
+    "Kiste",
+    "btw",
+    "BTW,",
+    "faq!",
+    "ggü",
+    "hause",
+    "huase",
+    "house",
+    "hosue",
+    "ohsue",
+    "ca",
+    "hose",
+    "xyzzyq",
+    "Straße",
+    "strase",
+    "ponies",
+    "hopping",
+    "relational",
+    "good",
+    "GOOD",
+    "bad",
+    "δοκιμή",
+    "日本語",
+    "extraordinary",
+    "__init__",
+    "#tag",
+    "#Tag_x",
+    "##zwei2",
+    "#",
+    "@kim",
+    "a@b@c",
+    "kim.o-n@mail.example",
+    "https://shop.example/a#top",
+    "555-010-12345",
+    "٣٤٥",
+    "7",
+    "😀",
+    "👍🏽",
+    "👍",
+    "✈️✈",
+    "🧑‍🔧x",
+    "end.",
+    "what?!",
+    "...",
 ]
 GAPS = [" ", " ", " ", "  ", "\t", "\n", "\u00a0", "\u2003", ""]
 AMOUNTS = ["12.5", "3", " 7.25 ", "-4", "+.5", "5.", "1e2", "2E-1", "0.1", "0.2", "-0.3"]
@@ -56,7 +105,9 @@ class _Maker(random.Random):
         return "".join(self.choice(PIECES) + self.choice(GAPS) for _ in range(self.choice([0, 1, 5, 12, 60])))
 
     def rows(self, count, key, **columns):
-        return [{key: number, **{name: draw() for name, (_, draw) in columns.items()}} for number in range(1, count + 1)]
+        return [
+            {key: number, **{name: draw() for name, (_, draw) in columns.items()}} for number in range(1, count + 1)
+        ]
 
     def table(self, count, key, *, copies=0, adjust=None, **columns):
         rows = self.rows(count, key, **columns)
@@ -106,7 +157,20 @@ def _airlines(m):
 
 
 def _used_cars(m):
-    brands = ["velmora", "korvath", "ostrel", "Velmora", "velmora ", "brümmel", "", "x" * 30, "🚗", *"abc", "unpriced", "flat"]
+    brands = [
+        "velmora",
+        "korvath",
+        "ostrel",
+        "Velmora",
+        "velmora ",
+        "brümmel",
+        "",
+        "x" * 30,
+        "🚗",
+        *"abc",
+        "unpriced",
+        "flat",
+    ]
     return m.table(
         400,
         "car_id",
@@ -147,7 +211,11 @@ def _shoppers(m):
     def labelled(row):
         tier = m.choice([0, 0, 1, 2, 3])
         a, b = m.gauss(2 * (tier % 2) - 1, 0.6), m.gauss(2 * (tier // 2) - 1, 0.6)
-        known = {"bought": int(a - b + m.gauss(0, 0.5) > 0), "renewed": int(a * a + b * b + m.gauss(0, 0.3) < 2), "tier": tier}
+        known = {
+            "bought": int(a - b + m.gauss(0, 0.5) > 0),
+            "renewed": int(a * a + b * b + m.gauss(0, 0.3) < 2),
+            "tier": tier,
+        }
         group = m.choice([1, 1, 2, 3])
         return {
             "x1": m.gappy(lambda: round(50 + 10 * a), NAN, INF)(),
@@ -198,9 +266,11 @@ def _class_predictions(m):
         300,
         "prediction_id",
         copies=150,
-        adjust=lambda row: {"flat": {"prob": 0.3}, "no positives": {"truth": 0}, "blind": {"truth": None, "true_class": 7}}.get(
-            row["model_name"], {}
-        ),
+        adjust=lambda row: {
+            "flat": {"prob": 0.3},
+            "no positives": {"truth": 0},
+            "blind": {"truth": None, "true_class": 7},
+        }.get(row["model_name"], {}),
         model_name=(TEXT, m.pick("busy", "other", "flat", "no positives", "blind")),
         scored_at=(TIME, m.time(datetime(2024, 1, 1), 3)),
         truth=(INT, m.gappy(m.whole(0, 1), -1)),
@@ -208,7 +278,10 @@ def _class_predictions(m):
         prob=(DOUBLE, chance),
         margin=(DOUBLE, m.gappy(lambda: m.gauss(0, 2), NAN, -INF)),
         true_class=(INT, m.gappy(m.whole(0, 2), -1, 4)),
-        class_probs=(pa.list_(DOUBLE), m.gappy(m.several(m.gappy(m.pick(0.25, 0.0, 0.5, 1.0), NAN), 4, 4, 4, 4, 3, 5, 0))),
+        class_probs=(
+            pa.list_(DOUBLE),
+            m.gappy(m.several(m.gappy(m.pick(0.25, 0.0, 0.5, 1.0), NAN), 4, 4, 4, 4, 3, 5, 0)),
+        ),
     )
 
 
@@ -260,10 +333,26 @@ def _word_lists(_):
     lists = {
         "stop_en": dict.fromkeys(["the", "way"]),
         "stop_de": dict.fromkeys(["und", "ist"]),
-        "dict_en": {"the": 9.0, "house": 5.0, "horse": 5.0, "hose": None, "abc": 1.0, "cause": NAN, "pause": 0.5, "good": 2.0},
+        "dict_en": {
+            "the": 9.0,
+            "house": 5.0,
+            "horse": 5.0,
+            "hose": None,
+            "abc": 1.0,
+            "cause": NAN,
+            "pause": 0.5,
+            "good": 2.0,
+        },
         "dict_de": {"hause": 3.0, "straße": 2.0, "ist": 8.0, "a": 1.0, "kiste": None},
         "abbreviation": {"btw": "by the way", "faq": "questions & answers", "ggü": "gegenüber", "ca": None},
-        "emoji": {"😀": ":wide grin:", "👍": ":thumb:", "👍🏽": ":thumb: mid,  tone:", "✈": ":plane:", "🧑": None, "🔧": ":tool:"},
+        "emoji": {
+            "😀": ":wide grin:",
+            "👍": ":thumb:",
+            "👍🏽": ":thumb: mid,  tone:",
+            "✈": ":plane:",
+            "🧑": None,
+            "🔧": ":tool:",
+        },
         "sentiment": {"good": 0.5, "bad": -0.75, "the": NAN, "und": None, "absent": 1.0},
     }
     rows = [
@@ -271,12 +360,16 @@ def _word_lists(_):
         for name, entries in lists.items()
         for term, value in entries.items()
     ]
-    return pa.Table.from_pylist(rows, pa.schema({"list_name": TEXT, "term": TEXT, "replacement": TEXT, "weight": DOUBLE}))
+    return pa.Table.from_pylist(
+        rows, pa.schema({"list_name": TEXT, "term": TEXT, "replacement": TEXT, "weight": DOUBLE})
+    )
 
 
 def _documents(m):
     nothing = (TEXT, lambda: None)
-    return m.table(40, "doc_id", text=(TEXT, m.gappy(m.prose)), lang=nothing, source=nothing, n_chars=(LONG, lambda: None))
+    return m.table(
+        40, "doc_id", text=(TEXT, m.gappy(m.prose)), lang=nothing, source=nothing, n_chars=(LONG, lambda: None)
+    )
 
 
 def _embeddings(m):
@@ -285,47 +378,86 @@ def _embeddings(m):
 
 
 def _import_files(_):
-    cells = "".join(f"<td>{text}</td>" for text in ["", "+1", "", "", "{}", "", "3", "x", "2147483648", " 0 ", "", "4:5", "-1"])
+    cells = "".join(
+        f"<td>{text}</td>" for text in ["", "+1", "", "", "{}", "", "3", "x", "2147483648", " 0 ", "", "4:5", "-1"]
+    )
     texts = {
         "cars_csv": [
-            'h\r\n a ,+1,-2,007,"x, ""y""",NA\r\n\r\n"NA",,"3",4,,5\nshort,1\nlong,1,2,3,a,4,5\nw,x,2,3,a,4\n"open,1,2,3,a,4\n',
-            '\nb,2147483648,2,3,a,4\n"c"d,1,2,3,a,4\nb, 1,2,3,a,4\nb\rc,1,2,3,"",4\n \n#d\\,1,2,3,"""",4\nb,1.0,2,3,a,4',
+            'h\r\n a ,+1,-2,007,"x, ""y""",NA\r\n\r\n"NA",,"3",4,,5\n'
+            'short,1\nlong,1,2,3,a,4,5\nw,x,2,3,a,4\n"open,1,2,3,a,4\n',
+            '\nb,2147483648,2,3,a,4\n"c"d,1,2,3,a,4\nb, 1,2,3,a,4\nb\rc,1,2,3,"",4\n'
+            ' \n#d\\,1,2,3,"""",4\nb,1.0,2,3,a,4',
         ],
         "cars_semicolon": [
-            'h\n"a; ""b""";2005;x;1,000km;$5;-5,70\r\n \nshort;1\n\n"open;1\n c, d ;1;2;\\;#;5.7;extra\nc\rr;NA;;\t;"";5,\n;;;;;\n',
+            'h\n"a; ""b""";2005;x;1,000km;$5;-5,70\r\n \nshort;1\n\n"open;1\n'
+            ' c, d ;1;2;\\;#;5.7;extra\nc\rr;NA;;\t;"";5,\n;;;;;\n',
         ],
         "plain_text": ["a\r\nb\rc\n\n d \n", "\n", "\r\r\n\n", "no break", "😀\u2028x\x0bx\x85\n\n"],
         "json_records": [
             json.dumps(
                 [
                     {"student_no": 1, "cohort": "Süd\n", "height_cm": 180, "hobbies": [], "home": {"distance_km": 2}},
-                    {"student_no": 1.0, "cohort": 5, "birth_year": "1990", "height_cm": "1", "hobbies": "chess", "home": 3},
+                    {
+                        "student_no": 1.0,
+                        "cohort": 5,
+                        "birth_year": "1990",
+                        "height_cm": "1",
+                        "hobbies": "chess",
+                        "home": 3,
+                    },
                     {"student_no": 2**31, "Cohort": "A", "birth_year": True, "height_cm": 1e-7, "hobbies": ["a", 1]},
                     {"hobbies": ["b", "a", "b"], "home": {"distance_km": "far"}, "other": {"x": [1]}},
                     {},
                     {},
                 ]
             ),
-            "[]", '{"student_no": 1}', '[{"student_no": 1}, 2]', '[{"student_no": 1}] x', '[{"student_no": 1}]]',
-            '[{"student_no": 1}', '[{"height_cm": NaN}]', "[null]", "[{'student_no': 1}]",
+            "[]",
+            '{"student_no": 1}',
+            '[{"student_no": 1}, 2]',
+            '[{"student_no": 1}] x',
+            '[{"student_no": 1}]]',
+            '[{"student_no": 1}',
+            '[{"height_cm": NaN}]',
+            "[null]",
+            "[{'student_no': 1}]",
+        ],
+        "json_array": [
+            " [[1, null],\n[], [-3]] ",
+            "[[]]",
+            "[[1], 2]",
+            "[[1], null]",
+            "[[1.5]]",
+            '[["1"]]',
+            "[[2147483648]]",
+            "[[[1]]]",
+            "[[1],]",
         ],
-        "json_array": [" [[1, null],\n[], [-3]] ", "[[]]", "[[1], 2]", "[[1], null]", "[[1.5]]", '[["1"]]', "[[2147483648]]", "[[[1]]]", "[[1],]"],
         "films_xml": [
-            '<?xml version="1.0" encoding="ISO-8859-1"?><films><film no=" +1 "><title> Grün &amp; <![CDATA[<b>]]><!-- c -->!\n</title>'
+            '<?xml version="1.0" encoding="ISO-8859-1"?><films>'
+            '<film no=" +1 "><title> Grün &amp; <![CDATA[<b>]]><!-- c -->!\n</title>'
             "<title>second</title><released>19x</released></film><box><film no='2'/></box><film no='x'><director/>"
             "<released>\t-5</released></film><film/><film/></films>",
             '<films><film no="1"/><film no="2">',
             "<films>&nbsp;</films>",
         ],
         "league_html": [
-            f"<!-- <table><tr>{cells}</tr><tr>{cells}</tr></table> --><TABLE class='a>b'><thead><tr>{cells}</tr></thead>"
-            f"<tr>{cells.format('&nbsp;<b>Gr&uuml;n</b> &lt;1&gt; ')}</tr><tr><td>note</td></tr><TR >{cells.format('')}</TR></TABLE>"
+            f"<!-- <table><tr>{cells}</tr><tr>{cells}</tr></table> -->"
+            f"<TABLE class='a>b'><thead><tr>{cells}</tr></thead>"
+            f"<tr>{cells.format('&nbsp;<b>Gr&uuml;n</b> &lt;1&gt; ')}</tr><tr><td>note</td></tr>"
+            f"<TR >{cells.format('')}</TR></TABLE>"
             f"<table><tr></tr><tr>{cells.format('second table')}</tr></table>",
             "<p>no table</p>",
         ],
     }
     titles = ["race", "venue", "grid", None, "driver", "team", "finish", "points"]
-    results = [titles, [1, "v", 2, 7, " Kim & Co ", "Red", 2, 18], [], [1, "v", None, None, None, "red ", 0, "x"], [1], *[[1, "v", 1, 1, "d", 5, "dnf", 1]] * 3]
+    results = [
+        titles,
+        [1, "v", 2, 7, " Kim & Co ", "Red", 2, 18],
+        [],
+        [1, "v", None, None, None, "red ", 0, "x"],
+        [1],
+        *[[1, "v", 1, 1, "d", 5, "dnf", 1]] * 3,
+    ]
     whole = workbook({"results": results, "notes & more": [[], ["a", "b", "c", 1.5]]})
     books = [whole, workbook({"results": results}, inline=True), whole[:-40], b"not a workbook", None]
     files = [{"file_kind": kind, "file_text": text} for kind, some in texts.items() for text in [*some, "", None]]

@@ -48,7 +48,12 @@ def test_pearson_per_brand(spark, data_dir):
             r = cars.horsepower.corr(cars.price)
             ends = [math.tanh(math.atanh(r) + side * 1.959963985 / math.sqrt(n - 3)) for side in (-1, 1)]
             assert row[2:7] == pytest.approx((r, *t_test(r, n), *ends))
-            assert row["effect"] == ["none", "weak", "medium", "strong"][np.searchsorted([0.1, 0.3, 0.5], abs(r), "right")]
+            assert row["effect"] == [
+                "none",
+                "weak",
+                "medium",
+                "strong",
+            ][np.searchsorted([0.1, 0.3, 0.5], abs(r), "right")]
     assert not found
 
 
@@ -56,7 +61,11 @@ def test_pearson_of_perfect_and_tiny_groups(spark):
     rows = [("line", x, -3 * x) for x in range(5)] + [("two", 1, 1), ("two", 2, 5), ("one", 1, 1)]
     assert_rows(
         pearson_test(spark.createDataFrame(rows, "x string, a int, b int"), "a", "b", "x"),
-        [("line", 5, -1.0, None, 0.0, None, None, "strong"), ("two", 2, 1.0, *[None] * 4, "strong"), ("one", 1, *[None] * 6)],
+        [
+            ("line", 5, -1.0, None, 0.0, None, None, "strong"),
+            ("two", 2, 1.0, *[None] * 4, "strong"),
+            ("one", 1, *[None] * 6),
+        ],
     )
 
 
@@ -117,9 +126,18 @@ def test_kendall_is_exact_for_two_continuous_columns(spark):
 
 def test_rank_correlations_with_ties_constants_and_no_rows(spark):
     rows = [(x, y, 7, None) for x, y in zip([1, 2, 2, 3, 4, 5], [1, 1, 2, 3, 3, 2])]
-    df, pairs = spark.createDataFrame(rows, "x int, y int, flat int, gone int"), [("x", "y"), ("x", "flat"), ("x", "gone")]
-    for test, figure, value in ((spearman_test, "rho", 0.666973), (kendall_test, "tau_b", 0.540062), (approximate_kendall, "tau_b", 0.540062)):
-        assert_rows(test(df, pairs).select("var_b", "n", figure), [("y", 6, value), ("flat", 6, None), ("gone", 0, None)], rel=1e-6)
+    df = spark.createDataFrame(rows, "x int, y int, flat int, gone int")
+    pairs = [("x", "y"), ("x", "flat"), ("x", "gone")]
+    for test, figure, value in (
+        (spearman_test, "rho", 0.666973),
+        (kendall_test, "tau_b", 0.540062),
+        (approximate_kendall, "tau_b", 0.540062),
+    ):
+        assert_rows(
+            test(df, pairs).select("var_b", "n", figure),
+            [("y", 6, value), ("flat", 6, None), ("gone", 0, None)],
+            rel=1e-6,
+        )
 
 
 def test_approximate_kendall(spark, data_dir):
@@ -141,8 +159,11 @@ def test_linear_trend(spark, data_dir):
     cars, expected = frame(data_dir, "used_cars", ["km", "price"]), []
     for fuel, group in [(None, cars), *cars.groupby("fuel")]:
         n, (slope, intercept) = len(group), np.polyfit(group.km, group.price, 1)
-        spread = student_critical(n - 2) * math.sqrt(((group.price - intercept - slope * group.km) ** 2).sum() / (n - 2))
+        spread = student_critical(n - 2) * math.sqrt(
+            ((group.price - intercept - slope * group.km) ** 2).sum() / (n - 2)
+        )
         for number, km in enumerate(np.linspace(group.km.min(), group.km.max(), 100)):
-            fitted, margin = intercept + slope * km, spread * math.sqrt(1 / n + (km - group.km.mean()) ** 2 / group.km.var(ddof=0) / n)
+            fitted = intercept + slope * km
+            margin = spread * math.sqrt(1 / n + (km - group.km.mean()) ** 2 / group.km.var(ddof=0) / n)
             expected.append((fuel, number, n, slope, intercept, km, fitted, fitted - margin, fitted + margin))
     assert_rows(associations.linear_trend(spark, data_dir), expected, rel=1e-7)

@@ -22,7 +22,9 @@ def exact_logistic(features, labels):
     weights, penalty = np.zeros(design.shape[1]), np.diag([1.0] * (design.shape[1] - 1) + [0.0])
     for _ in range(40):
         chance = 1 / (1 + np.exp(-design @ weights))
-        weights -= np.linalg.solve(design.T * (chance * (1 - chance)) @ design + penalty, design.T @ (chance - labels) + penalty @ weights)
+        weights -= np.linalg.solve(
+            design.T * (chance * (1 - chance)) @ design + penalty, design.T @ (chance - labels) + penalty @ weights
+        )
     return weights
 
 
@@ -36,25 +38,34 @@ def exact_svm(kernel, labels, c=1.0):
     sides, shares = 2.0 * labels - 1, np.zeros(len(labels))
     low, high, pull = np.minimum(0, c * sides), np.maximum(0, c * sides), sides.copy()
     while True:
-        i, j = np.where(shares < high, pull, -np.inf).argmax(), np.where(shares > low, pull, np.inf).argmin()
+        i = np.where(shares < high, pull, -np.inf).argmax()
+        j = np.where(shares > low, pull, np.inf).argmin()
         if pull[i] - pull[j] < 1e-4:
             return kernel @ shares + (pull[i] + pull[j]) / 2, shares @ sides - shares @ kernel @ shares / 2
-        step = min(high[i] - shares[i], shares[j] - low[j], (pull[i] - pull[j]) / max(kernel[i, i] + kernel[j, j] - 2 * kernel[i, j], 1e-12))
+        step = min(
+            high[i] - shares[i],
+            shares[j] - low[j],
+            (pull[i] - pull[j]) / max(kernel[i, i] + kernel[j, j] - 2 * kernel[i, j], 1e-12),
+        )
         shares[i], shares[j] = shares[i] + step, shares[j] - step
         pull -= step * (kernel[i] - kernel[j])
 
 
 def test_logistic_coefficients(spark, data_dir):
     points, labels = labelled(data_dir, "bought")
-    raw, weights = frame(data_dir, "shoppers", ["x1", "x2", "bought"]), exact_logistic(points, labels)
+    raw = frame(data_dir, "shoppers", ["x1", "x2", "bought"])
+    weights = exact_logistic(points, labels)
     fit = log_loss(labels, points @ weights[:2] + weights[2]), len(labels)
-    terms = [(name, weight, raw[name].mean(), raw[name].std(ddof=0), *fit) for name, weight in zip(["x1", "x2"], weights)]
+    terms = [
+        (name, weight, raw[name].mean(), raw[name].std(ddof=0), *fit) for name, weight in zip(["x1", "x2"], weights)
+    ]
     assert_rows(classifiers.logistic_regression(spark, data_dir), [*terms, ("intercept", weights[2], None, None, *fit)])
 
 
 def test_late_arrivals(spark, data_dir):
     flights = frame(data_dir, "flights", ["arr_delay"])
-    late, training = (flights.arr_delay > 0).to_numpy(int), (flights.sched_dep.dt.month < 10).to_numpy()
+    late = (flights.arr_delay > 0).to_numpy(int)
+    training = (flights.sched_dep.dt.month < 10).to_numpy()
     numbers = flights[["dep_delay", "plane_age", "origin_precip", "dest_visib"]]
     numbers = numbers.fillna(numbers[training].mean())
     carriers = pd.get_dummies(flights.carrier)[flights.carrier[training].dropna().unique()]
@@ -69,19 +80,27 @@ def test_late_arrivals(spark, data_dir):
 
 
 def test_many_levels_give_the_same_model_through_mllib(spark, monkeypatch):
-    df = spark.range(600).selectExpr("id", "nullif(id % 11, 3) AS x", "nullif(string(id % 6), '5') AS kind", "int((id * 7 % 10) < id % 6 + id % 11 / 3) AS y")
+    df = spark.range(600).selectExpr(
+        "id",
+        "nullif(id % 11, 3) AS x",
+        "nullif(string(id % 6), '5') AS kind",
+        "int((id * 7 % 10) < id % 6 + id % 11 / 3) AS y",
+    )
     dense = logistic.fit_logistic_with_category(df, ["x"], "kind", "y").with_scores(df).collect()
     monkeypatch.setattr(logistic, "MOST_DENSE_LEVELS", 2)
     assert_rows(logistic.fit_logistic_with_category(df, ["x"], "kind", "y").with_scores(df), dense, absolute=1e-4)
 
 
 def test_linear_soft_margin_report(spark, data_dir, tmp_path):
-    (report,), (points, labels) = classifiers.svm_linear_report(spark, data_dir, str(tmp_path)).collect(), labelled(data_dir, "bought")
+    (report,) = classifiers.svm_linear_report(spark, data_dir, str(tmp_path)).collect()
+    points, labels = labelled(data_dir, "bought")
     weights = np.array([report["w1"], report["w2"]])
     scores = (points * weights).sum(axis=1) + report["bias"]
     margins = (2 * labels - 1) * scores
     hinge = np.maximum(0, 1 - margins)
-    counts = [((labels == label) & ((scores > 0) == called)).sum() for label, called in ((1, 1), (0, 1), (1, 0), (0, 0))]
+    counts = [
+        ((labels == label) & ((scores > 0) == called)).sum() for label, called in ((1, 1), (0, 1), (1, 0), (0, 0))
+    ]
     quality = (margins > 0).mean(), pairwise_auc(labels, scores), hinge.mean(), (margins <= 1.001).sum()
     assert report[4:] == pytest.approx((weights @ weights / 2 + hinge.sum(), *counts, *quality))
     assert report["objective"] <= 1.004 * exact_svm(points @ points.T, labels)[1]
@@ -91,7 +110,10 @@ def test_linear_soft_margin_report(spark, data_dir, tmp_path):
 def test_kernel_classifiers_match_exact_ones(spark, data_dir, tmp_path):
     found = classifiers.svm_kernel_classifiers(spark, data_dir, str(tmp_path)).toPandas().sort_values("shopper_id")
     points, labels = labelled(data_dir, "renewed")
-    kernels = {"rbf": np.exp(-0.5 * np.square(points[:, None] - points).sum(axis=2)), "poly": (0.5 * points @ points.T) ** 3}
+    kernels = {
+        "rbf": np.exp(-0.5 * np.square(points[:, None] - points).sum(axis=2)),
+        "poly": (0.5 * points @ points.T) ** 3,
+    }
     for name, kernel in kernels.items():
         own = found[found.kernel == name]
         assert (own.label == labels).all() and (own.predicted == (own.score > 0)).all()
@@ -103,7 +125,9 @@ def test_kernel_classifiers_match_exact_ones(spark, data_dir, tmp_path):
 
 def test_only_a_curved_border_separates_opposite_corners(spark):
     points = np.random.default_rng(0).uniform(-1, 1, (300, 2))
-    df = spark.createDataFrame([(a, b, "same" if a * b > 0 else "mixed") for a, b in points.tolist()], "a double, b double, kind string")
+    df = spark.createDataFrame(
+        [(a, b, "same" if a * b > 0 else "mixed") for a, b in points.tolist()], "a double, b double, kind string"
+    )
     assert accuracy(fit_svm(df, ["a", "b"], "kind", kernel="linear"), df, "kind") < 0.75
     assert accuracy(fit_svm(df, ["a", "b"], "kind", gamma="auto", c=10.0), df, "kind") > 0.95
     same, scaled = points.prod(axis=1) > 0, standardised(points)
@@ -128,7 +152,11 @@ def test_forest_is_as_good_as_nearest_neighbours_on_held_out_rows(spark, request
     found = classifiers.random_forest(spark, data_dir).toPandas().sort_values("shopper_id")
     points, labels = labelled(data_dir, "renewed")
     test = (found.split == "test").to_numpy()
-    assert (found.label == labels).all() and (found.predicted == (found.prob > 0.5)).all() and found.prob.between(0, 1).all()
+    assert (
+        (found.label == labels).all()
+        and (found.predicted == (found.prob > 0.5)).all()
+        and found.prob.between(0, 1).all()
+    )
     assert all(abs(test[labels == label].sum() - (labels == label).sum() / 4) < 1 for label in (0, 1))
     nearest = np.square(points[test, None] - points[~test]).sum(axis=2).argsort(axis=1)[:, :15]
     voted = ((labels[~test][nearest].mean(axis=1) > 0.5) == labels[test]).mean()

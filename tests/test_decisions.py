@@ -22,10 +22,19 @@ def iterated(steps, discount, iterations):
     for step in steps.itertuples():
         moves[step.from_state, step.action_no].append((step.reward, None if step.is_done else step.next_state))
     for _ in range(iterations):
-        values = {pair: sum(reward + discount * worth.get(after, 0) for reward, after in own) / len(own) for pair, own in moves.items()}
+        values = {
+            pair: sum(reward + discount * worth.get(after, 0) for reward, after in own) / len(own)
+            for pair, own in moves.items()
+        }
         worth = {state: max(value for pair, value in values.items() if pair[0] == state) for state, _ in values}
-    best = {state: min(action for (own, action), value in values.items() if own == state and value >= top - 1e-6) for state, top in worth.items()}
-    return [(state, action, len(moves[state, action]), value, action == best[state]) for (state, action), value in values.items()]
+    best = {
+        state: min(action for (own, action), value in values.items() if own == state and value >= top - 1e-6)
+        for state, top in worth.items()
+    }
+    return [
+        (state, action, len(moves[state, action]), value, action == best[state])
+        for (state, action), value in values.items()
+    ]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -45,7 +54,11 @@ def test_values_per_store_and_episode_rewards(spark, request, tables, tmp_path):
 
 
 def test_state_spaces_beyond_one_task_are_iterated_by_joins(spark, awkward_dir, as_if_large):
-    expected = [(store, *row) for store, own in steps_of(awkward_dir, "inventory").groupby("store_id") for row in iterated(own, 0.95, 4)]
+    expected = [
+        (store, *row)
+        for store, own in steps_of(awkward_dir, "inventory").groupby("store_id")
+        for row in iterated(own, 0.95, 4)
+    ]
     assert_rows(decisions.inventory_q_by_store(spark, awkward_dir, iterations=4), expected)
 
 

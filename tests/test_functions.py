@@ -17,8 +17,12 @@ from tests.support import assert_rows, student_critical, student_two_sided
 
 def test_slices_follow_python(spark):
     cuts = list(product([None, -9, -2, 1], [None, -1, 0, 3, 9], [1, 3]))
-    df = literal_table(spark, [(text, list(text)) for text in ["", "😀", "a😀\ncdef"]], "text string, letters array<string>")
-    for row in df.select("text", *[F.struct(strings.substring("text", *cut), arrays.sliced("letters", *cut)) for cut in cuts]).collect():
+    df = literal_table(
+        spark, [(text, list(text)) for text in ["", "😀", "a😀\ncdef"]], "text string, letters array<string>"
+    )
+    for row in df.select(
+        "text", *[F.struct(strings.substring("text", *cut), arrays.sliced("letters", *cut)) for cut in cuts]
+    ).collect():
         assert [tuple(found) for found in row[1:]] == [(row[0][slice(*cut)], list(row[0][slice(*cut)])) for cut in cuts]
 
 
@@ -50,17 +54,25 @@ def test_student_becomes_normal_and_needs_freedom(spark):
 
 def test_formats_follow_python(spark):
     df = literal_table(spark, [(-1234567.125, "äb"), (2.5, "too long")], "x double, text string")
-    found = df.select(format_number("x", 2, grouped=True, signed=True), format_number("x"), align("text", 5, "centre", "*"))
+    found = df.select(
+        format_number("x", 2, grouped=True, signed=True), format_number("x"), align("text", 5, "centre", "*")
+    )
     assert_rows(found, [(f"{x:+,.2f}", f"{x:.0f}", f"{text:*^5}") for x, text in df.collect()])
 
 
 def test_times_ignore_the_session_zone(spark):
     moment, pattern = datetime(2024, 3, 31, 2, 30, 7), "%a %A %d %b %B %y %j %w %I%p %H:%M:%S %%"
     with overridden(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
-        parsed = literal_table(spark, [("31 Mar 24 (02.30.07)",)], "text string").select(dates.parse_time("text", ["%d %b %y (%H.%M.%S)"]).alias("at"))
+        parsed = literal_table(spark, [("31 Mar 24 (02.30.07)",)], "text string").select(
+            dates.parse_time("text", ["%d %b %y (%H.%M.%S)"]).alias("at")
+        )
         since_midnight = dates.time_between(F.col("at").cast("date"), "at")
-        found = parsed.select("at", dates.format_time("at", pattern), since_midnight, dates.calendar_fields("at")["epoch_seconds"])
-        assert_rows(found, [(moment, moment.strftime(pattern), 9007.0, (moment - datetime(1970, 1, 1)).total_seconds())])
+        found = parsed.select(
+            "at", dates.format_time("at", pattern), since_midnight, dates.calendar_fields("at")["epoch_seconds"]
+        )
+        assert_rows(
+            found, [(moment, moment.strftime(pattern), 9007.0, (moment - datetime(1970, 1, 1)).total_seconds())]
+        )
 
 
 def test_unknown_time_codes_are_refused(spark):

@@ -15,7 +15,11 @@ from tests.support import assert_rows, records, rows_of
 
 
 def texts(data_dir, kind):
-    return [(file["file_id"], file["file_text"] or "") for file in records(data_dir, "import_files") if file["file_kind"] == kind]
+    return [
+        (file["file_id"], file["file_text"] or "")
+        for file in records(data_dir, "import_files")
+        if file["file_kind"] == kind
+    ]
 
 
 def whole(text):
@@ -61,7 +65,10 @@ class FirstTable(HTMLParser):
 @pytest.fixture
 def run(spark, awkward_dir, tmp_path):
     """Run an import on the faulty files; return its rows without their file id, and a reader of its reports."""
-    return lambda job, **options: (job(spark, awkward_dir, str(tmp_path), **options).drop("file_id"), Outputs(spark, str(tmp_path)).read_table)
+    return lambda job, **options: (
+        job(spark, awkward_dir, str(tmp_path), **options).drop("file_id"),
+        Outputs(spark, str(tmp_path)).read_table,
+    )
 
 
 def test_car_files(spark, larger_sample_dir):
@@ -75,7 +82,12 @@ def test_car_files(spark, larger_sample_dir):
 
 def test_faulty_car_lines_are_set_aside(run):
     rows, report = run(imports.import_car_csv)
-    accepted = [(" a ", 1, -2, 7, 'x, "y"', None), (None, None, 3, 4, None, 5), ("b\rc", 1, 2, 3, None, 4), ("#d\\", 1, 2, 3, '"', 4)]
+    accepted = [
+        (" a ", 1, -2, 7, 'x, "y"', None),
+        (None, None, 3, 4, None, 5),
+        ("b\rc", 1, 2, 3, None, 4),
+        ("#d\\", 1, 2, 3, '"', 4),
+    ]
     assert_rows(rows, accepted)
     assert_rows(
         report("rejected_lines").groupBy("problem").count(),
@@ -127,7 +139,11 @@ def test_json_records(spark, larger_sample_dir):
 
 def test_json_values_are_never_coerced_and_broken_files_give_nothing(run):
     rows, report = run(imports.import_json_records)
-    partial = [(1, "Süd\n", None, 180.0, [], 2.0), (None, None, None, 1e-7, None, None), (*[None] * 4, ["b", "a", "b"], None)]
+    partial = [
+        (1, "Süd\n", None, 180.0, [], 2.0),
+        (None, None, None, 1e-7, None, None),
+        (*[None] * 4, ["b", "a", "b"], None),
+    ]
     assert_rows(rows, partial + [(None,) * 6] * 3, absolute=0)
     assert report("unreadable_files").count() == 10
 
@@ -150,10 +166,18 @@ def test_json_arrays_of_another_shape_give_nothing(run):
 
 def test_xml_records(spark, larger_sample_dir):
     def text(film, tag):
-        return "".join(node.data for child in film.getElementsByTagName(tag)[:1] for node in child.childNodes).strip() or None
+        return "".join(
+            node.data for child in film.getElementsByTagName(tag)[:1] for node in child.childNodes
+        ).strip() or None
 
     expected = [
-        (file_id, whole(film.getAttribute("no")), text(film, "title"), text(film, "director"), whole(text(film, "released")))
+        (
+            file_id,
+            whole(film.getAttribute("no")),
+            text(film, "title"),
+            text(film, "director"),
+            whole(text(film, "released")),
+        )
         for file_id, document in parsed(larger_sample_dir, "films_xml", minidom.parseString)
         for film in document.getElementsByTagName("film")
     ]
@@ -174,9 +198,15 @@ def test_workbook_sheets(spark, awkward_dir):
 def test_workbook_range(run):
     rows, report = run(imports.import_workbook_range)
     results = [
-        (2, 3, "grid", None, 2.0), (2, 4, None, None, 7.0), (2, 5, "driver", " Kim & Co ", None), (2, 6, "team", "Red", None),
+        (2, 3, "grid", None, 2.0),
+        (2, 4, None, None, 7.0),
+        (2, 5, "driver", " Kim & Co ", None),
+        (2, 6, "team", "Red", None),
         (4, 6, "team", "red ", None),
-        (6, 3, "grid", None, 1.0), (6, 4, None, None, 1.0), (6, 5, "driver", "d", None), (6, 6, "team", None, 5.0),
+        (6, 3, "grid", None, 1.0),
+        (6, 4, None, None, 1.0),
+        (6, 5, "driver", "d", None),
+        (6, 6, "team", None, 5.0),
     ]
     notes = [(2, 3, None, "c", None), (2, 4, None, None, 1.5)]
     assert_rows(rows, 2 * [(1, "results", *cell) for cell in results] + [(2, "notes & more", *cell) for cell in notes])
@@ -190,7 +220,14 @@ def test_workbook_sheet_range_header_and_row_limit_are_parameters(run):
 
 def test_team_report(run):
     rows, _ = run(imports.race_team_report)
-    assert_rows(rows, [("Red", 2, 2, 50.0, 50.0, 50.0, 18.0, 18.0), ("red ", 2, 0, *[None] * 5), (None, 8, 0, None, None, None, 1.0, 1.0)])
+    assert_rows(
+        rows,
+        [
+            ("Red", 2, 2, 50.0, 50.0, 50.0, 18.0, 18.0),
+            ("red ", 2, 0, *[None] * 5),
+            (None, 8, 0, None, None, None, 1.0, 1.0),
+        ],
+    )
 
 
 def test_league_tables(spark, larger_sample_dir):
@@ -198,13 +235,17 @@ def test_league_tables(spark, larger_sample_dir):
     for file_id, page in parsed(larger_sample_dir, "league_html", FirstTable):
         for row_no, cells in enumerate([row for row in page.rows[1:] if len(row) == 13], start=1):
             named = [(name, cell.strip() or None) for name, cell in zip(imports.LEAGUE_CELLS, cells) if name]
-            expected.append((file_id, row_no, *[cell if name in ("club", "goals") else whole(cell) for name, cell in named]))
+            expected.append(
+                (file_id, row_no, *[cell if name in ("club", "goals") else whole(cell) for name, cell in named])
+            )
     assert_rows(imports.scrape_league_tables(spark, larger_sample_dir), expected)
 
 
 def test_league_pages_with_comments_entities_and_several_tables(run):
     rows, report = run(imports.scrape_league_tables)
-    assert_rows(rows, [(number, 1, club, 3, None, None, 0, None, "4:5", -1) for number, club in [(1, "Grün <1>"), (2, None)]])
+    assert_rows(
+        rows, [(number, 1, club, 3, None, None, 0, None, "4:5", -1) for number, club in [(1, "Grün <1>"), (2, None)]]
+    )
     assert report("pages_without_table").count() == 3
     rows, _ = run(imports.scrape_league_tables, table_no=2)
     assert rows_of(rows.select("club")) == [("second table",)]

@@ -19,7 +19,9 @@ def test_copies_of_one_row_do_not_meet_in_one_task(spark, as_if_large):
     rows = spark.range(0, 20_000, numPartitions=40).selectExpr("if(id % 2 = 0, 0, id) AS key")
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
         joined = lookup_join(rows, spark.range(20_000).selectExpr("id AS key", "-id AS entry"), "key")
-        loads = [row["count"] for row in joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+        loads = [
+            row["count"] for row in joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+        ]
     assert sum(loads) == 20_000 and max(loads) < 0.3 * sum(loads)
 
 

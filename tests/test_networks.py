@@ -43,7 +43,9 @@ def differences(loss, weights):
         for place in np.ndindex(values.shape):
             nudge = np.zeros_like(values)
             nudge[place] = 1e-7
-            slopes[name][place] = (loss({**weights, name: values + nudge}) - loss({**weights, name: values - nudge})) / 2e-7
+            slopes[name][place] = (
+                loss({**weights, name: values + nudge}) - loss({**weights, name: values - nudge})
+            ) / 2e-7
     return slopes
 
 
@@ -57,16 +59,29 @@ def test_gradients(spark, data_dir):
         ("sigmoid", "sigmoid", 1, squared_error, "renewed"),
     ]:
         second = [[np.cos(j + 3 * k) for k in range(1, units + 1)] for j in (1, 2, 3)]
-        weights = {"w1": np.array(FIRST_WEIGHTS), "b1": np.full((1, 3), 0.1), "w2": np.array(second), "b2": np.full((1, units), 0.1)}
-        slopes = differences(lambda trial: loss(outputs(trial, points, hidden, output), shoppers[label].to_numpy(int)), weights)
+        weights = {
+            "w1": np.array(FIRST_WEIGHTS),
+            "b1": np.full((1, 3), 0.1),
+            "w2": np.array(second),
+            "b2": np.full((1, units), 0.1),
+        }
+        slopes = differences(
+            lambda trial: loss(outputs(trial, points, hidden, output), shoppers[label].to_numpy(int)), weights
+        )
         for name, values in slopes.items():
-            expected += [(hidden, name, i + name.startswith("w"), j + 1, slope) for (i, j), slope in np.ndenumerate(values)]
+            expected += [
+                (hidden, name, i + name.startswith("w"), j + 1, slope) for (i, j), slope in np.ndenumerate(values)
+            ]
     assert_rows(networks.network_gradients(spark, data_dir), expected, absolute=1e-7)
 
 
 def test_a_loss_must_suit_the_output(spark):
     with pytest.raises(ValueError, match="does not suit"):
-        mean_gradients(spark.range(3), ["id"], {"wrong": (Network.random((1, 2, 1), "he", 0, output="linear"), "cross_entropy", "id")})
+        mean_gradients(
+            spark.range(3),
+            ["id"],
+            {"wrong": (Network.random((1, 2, 1), "he", 0, output="linear"), "cross_entropy", "id")},
+        )
 
 
 def test_training_stopped_and_resumed_follows_adam(spark, awkward_dir, tmp_path):
@@ -75,9 +90,13 @@ def test_training_stopped_and_resumed_follows_adam(spark, awkward_dir, tmp_path)
     weights = {"w1": np.array(FIRST_WEIGHTS), "b1": np.zeros(3), "w2": np.full((3, 1), -0.5), "b2": np.zeros(1)}
     first, second, expected = dict.fromkeys(weights, 0), dict.fromkeys(weights, 0), []
     for step in range(1, 41):
-        for name, slope in differences(lambda trial: binary_cross_entropy(outputs(trial, points, "relu", "sigmoid"), labels), weights).items():
+        for name, slope in differences(
+            lambda trial: binary_cross_entropy(outputs(trial, points, "relu", "sigmoid"), labels), weights
+        ).items():
             first[name], second[name] = 0.9 * first[name] + 0.1 * slope, 0.999 * second[name] + 0.001 * slope**2
-            weights[name] = weights[name] - 0.05 * first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.999**step)) + 1e-8)
+            weights[name] = weights[name] - 0.05 * first[name] / (1 - 0.9**step) / (
+                np.sqrt(second[name] / (1 - 0.999**step)) + 1e-8
+            )
         found = outputs(weights, points, "relu", "sigmoid")
         expected.append((step, binary_cross_entropy(found, labels), ((found[:, 0] >= 0.5) == labels).mean()))
 
@@ -100,7 +119,9 @@ def test_every_optimiser_learns_the_tiers(spark, data_dir, tmp_path):
     assert [run["optimiser"] for run in runs] == ["sgd", "momentum", "adam"]
     for run in runs:
         found = outputs(run, points, "relu", "softmax")
-        assert (run["n"], run["loss"], run["accuracy"]) == pytest.approx((len(labels), cross_entropy(found, labels), (found.argmax(axis=1) == labels).mean()))
+        assert (run["n"], run["loss"], run["accuracy"]) == pytest.approx(
+            (len(labels), cross_entropy(found, labels), (found.argmax(axis=1) == labels).mean())
+        )
         assert run["accuracy"] >= baseline - 0.025
         assert Outputs(spark, str(tmp_path)).read_json(f"{run['optimiser']}_weights")["w2"] == run["w2"]
 

@@ -21,13 +21,19 @@ def table(spark):
 
 def test_the_type_selects_the_profile(table):
     numeric = profile.profile(table, "x.y z")
-    assert_rows(numeric, [(12, 10, 2, 2, 6.7, 1, 30, 8.564137, 2.25, 3.5, 6.75, 4.5, -4.5, 13.5, 2.264995, 6.821103, "right", "peaked")], rel=1e-6)
+    assert_rows(
+        numeric,
+        [(12, 10, 2, 2, 6.7, 1, 30, 8.564137, 2.25, 3.5, 6.75, 4.5, -4.5, 13.5, 2.264995, 6.821103, "right", "peaked")],
+        rel=1e-6,
+    )
     categorical = profile.profile(table, "kind", percent=False)
     assert_rows(categorical, [("kind", *level, 12, 11, 1, 3) for level in [(1, "a", 5), (2, "b", 3), (3, "c", 3)]])
 
 
 def test_rounded_fences_come_from_rounded_quartiles(table):
-    assert_rows(profile.profile_rounded(table, "x.y z").select("q1", "q3", "fence_low", "fence_high"), [(2.2, 6.8, -4.7, 13.7)])
+    assert_rows(
+        profile.profile_rounded(table, "x.y z").select("q1", "q3", "fence_low", "fence_high"), [(2.2, 6.8, -4.7, 13.7)]
+    )
 
 
 def test_histogram_by_count_or_width(table):
@@ -41,14 +47,19 @@ def test_histogram_by_count_or_width(table):
         histograms.histogram(table, "x.y z", 3, width=1)
 
 
-@pytest.mark.parametrize("missing, rows, last", [("exclude", "true", ("c", 3)), ("if_any", "kind = 'c'", ("c", 3)), ("always", "kind = 'c'", (None, 0))])
+@pytest.mark.parametrize(
+    "missing, rows, last",
+    [("exclude", "true", ("c", 3)), ("if_any", "kind = 'c'", ("c", 3)), ("always", "kind = 'c'", (None, 0))],
+)
 def test_missing_values_in_a_frequency_table(table, missing, rows, last):
     found = max(rows_of(frequencies.frequency_table(table.where(rows), "kind", missing=missing)))
     assert (*found[1:3], found[-1]) == (*last, 100)
 
 
 def test_sums_in_pivots_and_stacks(spark):
-    df = literal_table(spark, [("p", "a", 3), ("p", "a", 1), ("p", "b", 4), ("q", "b", None)], "x string, hue string, v int")
+    df = literal_table(
+        spark, [("p", "a", 3), ("p", "a", 1), ("p", "b", 4), ("q", "b", None)], "x string, hue string, v int"
+    )
     assert_rows(reshape.pivot_sum(df, "x", "hue", ["a", "b"], "v"), [("p", 4, 4), ("q", 0, 0)])
     stacks = frequencies.stacked_shares(df, "x", "hue", "v").select("x", "hue", "n_upper", "percent")
     assert_rows(stacks, [("p", "a", 4, 50), ("p", "b", 8, 50), ("q", "a", 0, None), ("q", "b", 0, None)])

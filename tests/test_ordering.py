@@ -21,7 +21,10 @@ from tests.support import assert_rows, rows_of
 def skewed(spark):
     """One group holds half of the rows, and a third of all rows share one time."""
     return spark.range(3000).selectExpr(
-        "id", "if(id % 2 = 0, 0, nullif(id % 41, 7)) AS `the.group`", "if(id % 3 = 0, 5, id * 37 % 101) AS time", "nullif(id * 13 % 17, 4) AS x"
+        "id",
+        "if(id % 2 = 0, 0, nullif(id % 41, 7)) AS `the.group`",
+        "if(id % 3 = 0, 5, id * 37 % 101) AS time",
+        "nullif(id * 13 % 17, 4) AS x",
     )
 
 
@@ -39,7 +42,13 @@ def test_scan_equals_a_window(spark, skewed, either_size, by):
     )
     group = Window.partitionBy(*([f"`{by}`"] if by else []))
     ordered = group.orderBy(F.desc("time"), "id")
-    figures = [F.row_number().over(ordered), F.sum("x").over(ordered), F.max("id").over(ordered), F.sum("x").over(group), F.lag("x").over(ordered)]
+    figures = [
+        F.row_number().over(ordered),
+        F.sum("x").over(ordered),
+        F.max("id").over(ordered),
+        F.sum("x").over(group),
+        F.lag("x").over(ordered),
+    ]
     assert_rows(found, rows_of(skewed.select("*", *figures)))
 
 
@@ -57,7 +66,10 @@ def test_a_dominant_group_is_spread_evenly(skewed, as_if_large):
         ("string", ["😀", "￿", "ab", "a", "", None]),
         ("boolean", [True, False, None]),
         ("date", [date(2024, 1, 1), date(1960, 1, 1), None]),
-        ("timestamp_ntz", [datetime(2024, 1, 1, 0, 0, 0, 2), datetime(2024, 1, 1, 0, 0, 0, 1), datetime(1960, 1, 1), None]),
+        (
+            "timestamp_ntz",
+            [datetime(2024, 1, 1, 0, 0, 0, 2), datetime(2024, 1, 1, 0, 0, 0, 1), datetime(1960, 1, 1), None],
+        ),
     ],
 )
 def test_descending_order_puts_missing_values_last(spark, as_if_large, kind, descending):
@@ -67,7 +79,11 @@ def test_descending_order_puts_missing_values_last(spark, as_if_large, kind, des
 
 def test_long_ranges_are_expanded_by_many_tasks(spark):
     ranges = spark.createDataFrame([(1, 1000), (5, 4), (7, 7)], "low int, high int")
-    rows = ordering.expand_ranges(ranges, "low", "high", "number", chunk=50).select("number", F.spark_partition_id()).collect()
+    rows = (
+        ordering.expand_ranges(ranges, "low", "high", "number", chunk=50)
+        .select("number", F.spark_partition_id())
+        .collect()
+    )
     assert sorted(number for number, _ in rows) == sorted([*range(1, 1001), 7])
     assert len({task for _, task in rows}) == 8
 

@@ -27,7 +27,9 @@ def test_polynomial_curves(spark, data_dir):
     for degree in degrees:
         curve = np.polynomial.Legendre.fit(cars.age, cars.price, degree)
         rmse = np.sqrt(np.mean((curve(cars.age) - cars.price) ** 2))
-        expected += [(degree, number, *point, rmse, len(cars)) for number, point in enumerate(zip(*curve.linspace(300)))]
+        expected += [
+            (degree, number, *point, rmse, len(cars)) for number, point in enumerate(zip(*curve.linspace(300)))
+        ]
     assert_rows(price_models.polynomial_fit_comparison(spark, data_dir, degrees), expected, rel=1e-6)
 
 
@@ -61,14 +63,19 @@ def test_evaluation_takes_mllib_regressors_and_refuses_classifiers(spark):
     assemble = VectorAssembler(inputCols=["x"], outputCol="features")
     regressor = Pipeline(stages=[assemble, LinearRegression(labelCol="y", predictionCol="guess")]).fit(df)
     assert_rows(evaluate_model(regressor, df, "y"), evaluate_model(fit_linear(df, ["x"], "y"), df, "y").collect())
-    for classifier in (Pipeline(stages=[assemble, LogisticRegression(labelCol="flag", maxIter=1)]).fit(df), fit_logistic(df, ["x"], "flag")):
+    for classifier in (
+        Pipeline(stages=[assemble, LogisticRegression(labelCol="flag", maxIter=1)]).fit(df),
+        fit_logistic(df, ["x"], "flag"),
+    ):
         with pytest.raises(TypeError, match="not a regression model"):
             evaluate_model(classifier, df, "flag")
 
 
 def test_cross_validated_workflows(spark, data_dir, tmp_path):
     cars = frame(data_dir, "used_cars", ["price"]).sort_values("car_id").reset_index()
-    cars = cars.assign(is_automatic=cars.gearbox == "automatic", is_diesel=cars.fuel == "diesel", had_accident=cars.accident.eq(True))
+    cars = cars.assign(
+        is_automatic=cars.gearbox == "automatic", is_diesel=cars.fuel == "diesel", had_accident=cars.accident.eq(True)
+    )
     measures, per_fold = price_models.MEASURES, {}
     for fold in range(5):
         held_out = cars.index % 5 == fold
@@ -76,9 +83,17 @@ def test_cross_validated_workflows(spark, data_dir, tmp_path):
         filled[list(price_models.SQUARES)] = filled[measures] ** 2
         for name, features in price_models.WORKFLOWS.items():
             per_fold[name, fold + 1] = (held_out.sum(), *scores(filled[~held_out], filled[held_out], features))
-    means = {name: np.mean([per_fold[name, fold][1:] for fold in range(1, 6)], axis=0) for name in price_models.WORKFLOWS}
+    means = {
+        name: np.mean([per_fold[name, fold][1:] for fold in range(1, 6)], axis=0) for name in price_models.WORKFLOWS
+    }
     expected = [
-        (name, rmse, 1 + sum(other[0] < rmse for other in means.values()), rsq, 1 + sum(other[1] > rsq for other in means.values()))
+        (
+            name,
+            rmse,
+            1 + sum(other[0] < rmse for other in means.values()),
+            rsq,
+            1 + sum(other[1] > rsq for other in means.values()),
+        )
         for name, (rmse, rsq) in means.items()
     ]
     assert_rows(price_models.cross_validate_price_models(spark, data_dir, str(tmp_path)), expected, rel=1e-6)

@@ -48,7 +48,10 @@ def test_split_and_folds_keep_the_class_shares(spark, data_dir):
 def test_results_do_not_depend_on_partitioning(spark, request):
     def draws(partitions):
         df = spark.range(0, 300, numPartitions=partitions).selectExpr("id", "id % 3 AS label")
-        tables = [sampling.sample_with_replacement(df, "id", 20, 5), sampling.sample_without_replacement(df, "id", 20, 5)]
+        tables = [
+            sampling.sample_with_replacement(df, "id", 20, 5),
+            sampling.sample_without_replacement(df, "id", 20, 5),
+        ]
         return [rows_of(table) for table in [*tables, sampling.stratified_split(df, "id", "label")]]
 
     whole = draws(1)

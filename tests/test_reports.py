@@ -12,20 +12,28 @@ from tests.support import assert_rows, frame, pairwise_auc
 
 def test_chart_book(spark, awkward_dir, tmp_path):
     cars = frame(awkward_dir, "used_cars")
-    cars, cases = cars[cars.brand.isin(LEADING_BRANDS)], frame(awkward_dir, "class_predictions").query("truth in (0, 1)")
+    cars = cars[cars.brand.isin(LEADING_BRANDS)]
+    cases = frame(awkward_dir, "class_predictions").query("truth in (0, 1)")
     pages = {
         "hist hist_density": (cars[["age"]], lambda rows: rows.age.mean()),
         "qq": (cars[["age"]], lambda rows: (((rows.age - rows.age.mean()) / rows.age.std(ddof=0)) ** 3).mean()),
         "box": (cars[["price"]], lambda rows: rows.price.median()),
         "bar": (cars[["brand"]], lambda rows: rows.value_counts().max()),
-        "stackcolumn stack100column dodgecolumn": (cars[["brand", "age_class"]], lambda rows: rows.value_counts().max()),
+        "stackcolumn stack100column dodgecolumn": (
+            cars[["brand", "age_class"]],
+            lambda rows: rows.value_counts().max(),
+        ),
         "line": (cars[["age", "brand", "price"]], lambda rows: rows.groupby(["age", "brand"]).price.mean().max()),
         "scatter scatterjoint": (cars[["km", "price"]], lambda rows: rows.km.corr(rows.price)),
-        "pairplot cormatrix": (cars[["price", "horsepower", "age", "km"]], lambda rows: rows.price.corr(rows.horsepower)),
+        "pairplot cormatrix": (
+            cars[["price", "horsepower", "age", "km"]],
+            lambda rows: rows.price.corr(rows.horsepower),
+        ),
         "confmat": (cases[["truth", "predicted"]], lambda rows: (rows.truth == rows.predicted).mean()),
         "auc": (cases[["truth", "prob"]], lambda rows: pairwise_auc(rows.truth, rows.prob)),
     }
-    found, stored = charts.chart_data_report(spark, awkward_dir, str(tmp_path)), Outputs(spark, str(tmp_path))
+    found = charts.chart_data_report(spark, awkward_dir, str(tmp_path))
+    stored = Outputs(spark, str(tmp_path))
     expected = [
         (kind, len(rows.dropna()), headline(rows.dropna()), stored.read_table(kind).count())
         for kinds, (rows, headline) in pages.items()
@@ -57,7 +65,9 @@ def test_unknown_kinds_and_wrong_column_counts_are_refused(spark):
 
 def test_cleaning_reports_follow_the_parameters(spark, awkward_dir, tmp_path):
     raw, stored = frame(awkward_dir, "raw_cars"), Outputs(spark, str(tmp_path))
-    cleaned = cleaning.clean_raw_cars(spark, awkward_dir, stored.folder, euros_per_dollar=2, first_year=2000, last_year=2010)
+    cleaned = cleaning.clean_raw_cars(
+        spark, awkward_dir, stored.folder, euros_per_dollar=2, first_year=2000, last_year=2010
+    )
     assert_rows(cleaned.selectExpr("min(reg_year)", "max(reg_year)", "max(price_eur)"), [(2000, 2010, 14_500)])
     outside = raw.reg_year[~raw.reg_year.between(2000, 2010)]
     assert_rows(stored.read_table("implausible_years"), outside.value_counts().items())

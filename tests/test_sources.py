@@ -20,7 +20,9 @@ from tests.workbook_maker import workbook
 def test_a_file_split_over_tasks_is_numbered_like_a_whole_one(spark, tmp_path, lone_cr):
     breaks = ["\n", "\r\n", "\r"]
     (tmp_path / "sub folder").mkdir()
-    (tmp_path / "sub folder" / "long.txt").write_bytes("".join(f"Zeile {n} ä{breaks[n % 3]}" for n in range(2999)).encode())
+    (tmp_path / "sub folder" / "long.txt").write_bytes(
+        "".join(f"Zeile {n} ä{breaks[n % 3]}" for n in range(2999)).encode()
+    )
     (tmp_path / "short.txt").write_text("only line")
     whole = rows_of(read_lines(spark, str(tmp_path), lone_cr=lone_cr))
     assert len(whole) == (3000 if lone_cr else 2001)
@@ -29,24 +31,42 @@ def test_a_file_split_over_tasks_is_numbered_like_a_whole_one(spark, tmp_path, l
 
 
 def test_column_names_and_types_can_be_inferred(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Größe;big;share.of;ok;name;none\n1;3000000000;1;TRUE;7;NA\nNA;2;0,5;false;x;\n", "utf-8")
+    (tmp_path / "a.csv").write_text(
+        "Größe;big;share.of;ok;name;none\n1;3000000000;1;TRUE;7;NA\nNA;2;0,5;false;x;\n", "utf-8"
+    )
     rows = read_delimited(spark, str(tmp_path), dialect=SEMICOLONS).drop("path", "line_no", "line", "misfits")
-    assert rows.dtypes[1:] == [("Größe", "int"), ("big", "bigint"), ("share.of", "double"), ("ok", "boolean"), ("name", "string"), ("none", "string")]
+    assert rows.dtypes[1:] == [
+        ("Größe", "int"),
+        ("big", "bigint"),
+        ("share.of", "double"),
+        ("ok", "boolean"),
+        ("name", "string"),
+        ("none", "string"),
+    ]
     assert_rows(rows, [(None, 1, 3_000_000_000, 1.0, True, "7", None), (None, None, 2, 0.5, False, "x", None)])
 
 
 def test_restored_files_are_read_back_and_cannot_leave_their_folder(spark, tmp_path):
     folder, book = str(tmp_path / "in box"), workbook({"b": [], "a": []})
-    restore_files(literal_table(spark, [("x y/book.xlsx", book), ("no content", None)], "name string, content binary"), folder)
+    restore_files(
+        literal_table(spark, [("x y/book.xlsx", book), ("no content", None)], "name string, content binary"), folder
+    )
     files = read_files(spark, folder)
     assert_rows(files.select("content"), [(book,), (b"",)])
-    assert_rows(list_sheets(files).selectExpr("problem IS NULL", "sheet_no", "sheet_name"), [(True, 1, "b"), (True, 2, "a"), (False, None, None)])
+    assert_rows(
+        list_sheets(files).selectExpr("problem IS NULL", "sheet_no", "sheet_name"),
+        [(True, 1, "b"), (True, 2, "a"), (False, None, None)],
+    )
     with pytest.raises(Exception, match="outside the folder"):
         restore_files(literal_table(spark, [("../escaped", b"x")], "name string, content binary"), folder)
 
 
 def test_an_export_is_read_back_unchanged_and_replaces_the_last(spark, tmp_path):
-    rows = [(' a,"b"\r\n', 1e-300, [0.1, None], datetime(2024, 3, 31, 2, 30, 0, 7)), ("", None, [], None), ("\\", -0.5, None, None)]
+    rows = [
+        (' a,"b"\r\n', 1e-300, [0.1, None], datetime(2024, 3, 31, 2, 30, 0, 7)),
+        ("", None, [], None),
+        ("\\", -0.5, None, None),
+    ]
     table = literal_table(spark, rows, "`the text` string, x double, xs array<double>, at timestamp_ntz")
     export_csv(spark.range(5), str(tmp_path))
     export_csv(table, str(tmp_path))

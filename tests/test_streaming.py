@@ -30,10 +30,14 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(spark, awkward_dir, tmp
     def monitor(cases):
         return summaries.classifier_monitor(cases, "prediction_id", "truth", "prob", "model_name")
 
-    cases, source, folder = read_table(spark, awkward_dir, "class_predictions"), str(tmp_path / "replay"), str(tmp_path / "table")
+    cases = read_table(spark, awkward_dir, "class_predictions")
+    source = str(tmp_path / "replay")
+    folder = str(tmp_path / "table")
     with pytest.raises(StreamingQueryException):
         Crashing(spark, folder, ["model_name"]).catch_up(monitor(replay(cases, source)))
-    assert_rows(ResultTable(spark, folder, ["model_name"]).catch_up(monitor(replay(cases, source))), rows_of(monitor(cases)))
+    assert_rows(
+        ResultTable(spark, folder, ["model_name"]).catch_up(monitor(replay(cases, source))), rows_of(monitor(cases))
+    )
 
 
 def test_snapshots_and_repeated_batches_change_nothing(spark, tmp_path):
@@ -42,5 +46,8 @@ def test_snapshots_and_repeated_batches_change_nothing(spark, tmp_path):
     current = {}
     for batch in (0, 1, 2, 2, 3, 1):
         table.upsert(spark.createDataFrame(batches[batch], "key string, value int"), batch)
-        current |= {key: max(current.get(key, (-1,)), (batch, value), key=lambda entry: entry[0]) for key, value in batches[batch]}
+        current |= {
+            key: max(current.get(key, (-1,)), (batch, value), key=lambda entry: entry[0])
+            for key, value in batches[batch]
+        }
         assert_rows(table.read(), [(key, value) for key, (_, value) in current.items()])

@@ -44,7 +44,9 @@ def correction_of(word, weights):
 
 
 def test_prepared_posts(spark, data_dir):
-    emoji, short = ({k: v for k, v in word_list(data_dir, name, "replacement").items() if v} for name in ("emoji", "abbreviation"))
+    emoji, short = (
+        {k: v for k, v in word_list(data_dir, name, "replacement").items() if v} for name in ("emoji", "abbreviation")
+    )
     stop_words = {lang: word_list(data_dir, f"stop_{lang}") for lang in ("en", "de")}
     finder, expected = regex.compile("|".join(sorted(emoji, key=len, reverse=True))), []
     for post in records(data_dir, "posts"):
@@ -63,7 +65,13 @@ def test_prepared_posts(spark, data_dir):
 def test_stages_run_alone_with_short_and_long_word_lists(spark, either_size, padding, monkeypatch):
     monkeypatch.setattr("statlens.operators.text.MOST_INLINE_TERMS", 100)
     posts = spark.createDataFrame(
-        [(1, "en", "The btw, the end!"), (1, "en", "The btw, the end!"), (2, None, "the"), (3, "en", None), (4, "en", " ")],
+        [
+            (1, "en", "The btw, the end!"),
+            (1, "en", "The btw, the end!"),
+            (2, None, "the"),
+            (3, "en", None),
+            (4, "en", " "),
+        ],
         "id int, lang string, body string",
     )
     filler = [f"unused{number}" for number in range(padding)]
@@ -84,11 +92,18 @@ def test_spelling_corrections_and_corrected_posts(spark, data_dir, tmp_path):
     dictionaries = {lang: word_list(data_dir, f"dict_{lang}", "weight") for lang in ("en", "de")}
     posts = [post for post in records(data_dir, "posts") if post["lang"] in dictionaries and post["body"] is not None]
     counts = Counter((post["lang"], word.lower()) for post in posts for word in LETTERS.findall(post["body"]))
-    unknown = {(lang, word): correction_of(word, dictionaries[lang]) for lang, word in counts if word not in dictionaries[lang]}
-    assert_rows(text.correct_post_spelling(spark, data_dir, str(tmp_path)), [(*key, counts[key], *found) for key, found in unknown.items()])
+    unknown = {
+        (lang, word): correction_of(word, dictionaries[lang]) for lang, word in counts if word not in dictionaries[lang]
+    }
+    assert_rows(
+        text.correct_post_spelling(spark, data_dir, str(tmp_path)),
+        [(*key, counts[key], *found) for key, found in unknown.items()],
+    )
 
     def corrected(post):
-        return LETTERS.sub(lambda match: unknown.get((post["lang"], match[0].lower()), [None])[-1] or match[0], post["body"])
+        return LETTERS.sub(
+            lambda match: unknown.get((post["lang"], match[0].lower()), [None])[-1] or match[0], post["body"]
+        )
 
     expected = [(post["post_id"], post["lang"], corrected(post)) for post in posts]
     assert_rows(Outputs(spark, str(tmp_path)).read_table("corrected_posts"), expected)
@@ -162,5 +177,8 @@ def test_title_fields_equal_pythons_string_methods(spark, data_dir):
         return title.upper(), title.lower(), len(title), words[0] if words else None, "-".join(words), *searched, *cut
 
     adverts = records(data_dir, "raw_cars")
-    expected = [(advert["crawl_id"], *([None] * 13 if advert["title"] is None else derived(advert["title"]))) for advert in adverts]
+    expected = [
+        (advert["crawl_id"], *([None] * 13 if advert["title"] is None else derived(advert["title"])))
+        for advert in adverts
+    ]
     assert_rows(fields.title_string_fields(spark, data_dir), expected)

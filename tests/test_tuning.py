@@ -31,7 +31,9 @@ def assert_ranked(table):
 def test_multinomial_weights_equal_mllibs(spark, shoppers):
     df = spark.createDataFrame(shoppers).coalesce(1)
     model = fit_logistic(df, FEATURES, "tier", c=0.5)
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df.select(*model.scaler.columns(), "tier").toDF(*FEATURES, "label"))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+        df.select(*model.scaler.columns(), "tier").toDF(*FEATURES, "label")
+    )
     other = LogisticRegression(regParam=1 / (0.5 * len(shoppers)), standardization=False, tol=1e-12).fit(vectors)
     assert np.allclose(model.weights[:, :-1], other.coefficientMatrix.toArray(), atol=1e-4)
     assert np.allclose(model.weights[:, -1] - model.weights[:, -1].mean(), other.interceptVector, atol=1e-4)
@@ -52,7 +54,10 @@ def test_each_scoring_matches_the_single_folds(spark, shoppers):
         for scoring in search.SCORINGS:
             (trial,) = search.search(data, fit_logistic_models, search.grid(c=[0.01]), scoring).trials
             for scores, validation in ((trial.fold_scores, True), (trial.train_scores, False)):
-                expected = [figures(model, shoppers[(shoppers.fold == fold) == validation])[scoring] for fold, model in models.items()]
+                expected = [
+                    figures(model, shoppers[(shoppers.fold == fold) == validation])[scoring]
+                    for fold, model in models.items()
+                ]
                 assert scores == pytest.approx(expected)
         forests = search.search(data, fit_forest_models, search.grid(trees=[3], depth=[1, 5]), "roc_auc")
         assert forests.best.settings["depth"] == 5 and forests.best.cv_score > 0.9
@@ -61,7 +66,12 @@ def test_each_scoring_matches_the_single_folds(spark, shoppers):
 
 
 def test_random_candidates_are_seeded_and_stay_in_their_spaces():
-    spaces = {"c": search.log_uniform(0.001, 1000), "share": search.uniform(0.3, 1), "depth": range(2, 5), "flag": [True, False]}
+    spaces = {
+        "c": search.log_uniform(0.001, 1000),
+        "share": search.uniform(0.3, 1),
+        "depth": range(2, 5),
+        "flag": [True, False],
+    }
     drawn = search.random_candidates(200, 1, **spaces)
     assert drawn == search.random_candidates(200, 1, **spaces) != search.random_candidates(200, 2, **spaces)
     assert all(0.001 <= own["c"] <= 1000 and 0.3 <= own["share"] <= 1 for own in drawn)
@@ -69,13 +79,17 @@ def test_random_candidates_are_seeded_and_stay_in_their_spaces():
 
 
 def test_tuning_comparison(spark, awkward_dir, tmp_path):
-    found, outputs = tuning.tuning_comparison(spark, awkward_dir, str(tmp_path)).toPandas(), Outputs(spark, str(tmp_path))
+    found = tuning.tuning_comparison(spark, awkward_dir, str(tmp_path)).toPandas()
+    outputs = Outputs(spark, str(tmp_path))
     assert found.groupby("method").size().to_dict() == {"grid": 3, "random": 25}
     for method, table in found.groupby("method"):
         assert_ranked(table)
         assert table.test_accuracy.max() > 0.85
         exported = read_export(spark, outputs.path(f"{method}_results")).toPandas()
-        assert np.allclose(exported.fold_scores.map(np.mean), table.cv_score) and np.allclose(exported.fold_scores.map(np.std), table.cv_sd)
+        assert (
+            np.allclose(exported.fold_scores.map(np.mean), table.cv_score)
+            and np.allclose(exported.fold_scores.map(np.std), table.cv_sd)
+        )
     assert set(outputs.read_json("run_times")) == {"grid", "random"}
     assert outputs.read_table("feature_summary").count() == 2
 
@@ -101,4 +115,7 @@ def test_stability_over_seeds(spark, awkward_dir):
     assert found[["cv_best", "test_accuracy"]].min().min() > 0.82
     for _, runs in found.groupby("method"):
         for prefix, scores in (("cv", runs.cv_best), ("test", runs.test_accuracy)):
-            assert np.allclose(runs[f"{prefix}_median"], scores.median()) and np.allclose(runs[f"{prefix}_range"], np.ptp(scores))
+            assert (
+                np.allclose(runs[f"{prefix}_median"], scores.median())
+                and np.allclose(runs[f"{prefix}_range"], np.ptp(scores))
+            )

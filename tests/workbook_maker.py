@@ -26,13 +26,17 @@ def workbook(sheets, inline=False):
         return f'<row r="{number}">{"".join(cells)}</row>' if cells else ""
 
     with ZipFile(buffer, "w", ZIP_DEFLATED) as archive:
-        listed, links = "", f'<Relationship Id="s" Type="{RELATIONS}/sharedStrings" Target="/xl/sharedStrings.xml"/>'
+        listed = ""
+        links = f'<Relationship Id="s" Type="{RELATIONS}/sharedStrings" Target="/xl/sharedStrings.xml"/>'
         for number, (name, rows) in zip(range(len(sheets), 0, -1), sheets.items()):
             listed += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="r{number}"/>'
-            links += f'<Relationship Id="r{number}" Type="{RELATIONS}/worksheet" Target="worksheets/sheet{number}.xml"/>'
+            target = f"worksheets/sheet{number}.xml"
+            links += f'<Relationship Id="r{number}" Type="{RELATIONS}/worksheet" Target="{target}"/>'
             data = "".join(row(*numbered) for numbered in enumerate(rows, start=1))
-            archive.writestr(f"xl/worksheets/sheet{number}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>')
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}"><sheets>{listed}</sheets></workbook>')
+            archive.writestr(f"xl/{target}", f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>')
+        archive.writestr(
+            "xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}"><sheets>{listed}</sheets></workbook>'
+        )
         archive.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PACKAGE}">{links}</Relationships>')
         archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{"".join(strings)}</sst>')
     return buffer.getvalue()
