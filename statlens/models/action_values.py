@@ -1,7 +1,7 @@
 """Long-run values of actions, learnt from a log of decisions by fitted Q iteration.
 
 A log has the columns ``episode_id``, ``step_no``, ``from_state``, ``action_no``, ``reward``, ``next_state`` and
-``is_done``. It is scanned once and reduced to counts and reward sums per move; all iteration runs on those.
+``is_done``. Its :func:`logged_steps` are reduced once to counts and reward sums per move; all iteration runs on those.
 """
 
 from __future__ import annotations
@@ -38,17 +38,15 @@ def logged_steps(log: DataFrame, by: Names = None) -> DataFrame:
     return log.where(is_finite("reward")).select(*columns(by), *fields).distinct()
 
 
-def episode_rewards(log: DataFrame, by: Names = None) -> DataFrame:
+def episode_rewards(steps: DataFrame, by: Names = None) -> DataFrame:
     """The number of steps and the total reward of each episode."""
-    return logged_steps(log, by).groupBy(*columns(by), "episode_id").agg(
-        *formulas(n_steps="count(1)", total_reward="sum(reward)")
-    )
+    return steps.groupBy(*columns(by), "episode_id").agg(*formulas(n_steps="count(1)", total_reward="sum(reward)"))
 
 
-def _moves(log: DataFrame, by: Names) -> Sized:
+def _moves(steps: DataFrame, by: Names) -> Sized:
     """Steps and summed rewards per state, action and following state, which is null where the episode ends."""
     following = F.expr("if(is_done, NULL, next_state) AS next_state")
-    moves = logged_steps(log, by).groupBy(*columns(by), "from_state", "action_no", following)
+    moves = steps.groupBy(*columns(by), "from_state", "action_no", following)
     return materialize(moves.agg(*formulas(n="count(1)", rewards="sum(reward)")))
 
 
@@ -90,7 +88,7 @@ def _iterate_by_joins(moves: DataFrame, by: list[str], discount: float, iteratio
 
 
 def action_values(
-    log: DataFrame, discount: float, by: Names = None, *, iterations: int | None = None, tolerance: float = 1e-12
+    steps: DataFrame, discount: float, by: Names = None, *, iterations: int | None = None, tolerance: float = 1e-12
 ) -> DataFrame:
     """``q_value`` of every logged state and action, per group, and ``is_greedy`` for each state's best action.
 
@@ -100,8 +98,8 @@ def action_values(
         raise ValueError("the discount must lie between 0 and 1, and there must be at least one iteration")
     by = names(by)
     iterations = iterations or math.ceil(math.log(tolerance) / math.log(discount))
-    moves = _moves(log, by)
-    limit = setting(log.sparkSession, SMALL_TABLE_ROWS)
+    moves = _moves(steps, by)
+    limit = setting(steps.sparkSession, SMALL_TABLE_ROWS)
     compact = moves.is_small or moves.df.groupBy(*columns(by)).count().where(F.col("count") > limit).isEmpty()
     values = (_iterate_in_tasks if compact else _iterate_by_joins)(moves.df, by, discount, iterations)
     state = Window.partitionBy(*columns(by), "from_state")
@@ -161,31 +159,31 @@ def _untrained(moves: DataFrame, discount: float, hidden: tuple[int, ...], seed:
 
 
 def network_action_values(
-    log: DataFrame,
+    steps: DataFrame,
     discount: float,
     hidden: tuple[int, ...] = (24, 24),
     *,
     iterations: int = 120,
-    steps: int = 40,
+    updates: int = 40,
     seed: int = 42,
 ) -> DataFrame:
     """Fit a network from a numeric state to the value of each action, and tabulate it for all states and actions.
 
     In each iteration a frozen copy of the network sets the targets. Their mean per state and action, weighted by its
-    steps, has the same squared-error gradient as the log itself, so ``steps`` Adam updates on those means stand for
+    steps, has the same squared-error gradient as the log itself, so ``updates`` Adam steps on those means stand for
     full passes over every logged step. ``target`` is the last such mean; ``n`` is 0 where the network generalises.
     """
-    moves = _moves(log, None)
+    moves = _moves(steps, None)
     model = _untrained(moves.df, discount, hidden, seed)
     summarise = _summariser(moves)
-    optimiser = Optimiser("adam", 0.01, decay=0.5, decay_every=max(iterations * steps // 6, 1))
+    optimiser = Optimiser("adam", 0.01, decay=0.5, decay_every=max(iterations * updates // 6, 1))
     averages = 0.0
-    for step in range(iterations * steps):
-        if step % steps == 0:
+    for update in range(iterations * updates):
+        if update % updates == 0:
             counts, sums = summarise(partial(model.target_sums, discount))
         layers = model.layers_at(model.states)
         gradient = model.network.backward(layers, 2 * (counts * layers[-1] - sums / model.unit) / counts.sum())
-        change, averages = optimiser.update(gradient, averages, step + 1)
+        change, averages = optimiser.update(gradient, averages, update + 1)
         model = replace(model, network=model.network.with_parameters(model.network.parameters + change))
 
     rows = []
@@ -195,4 +193,6 @@ def network_action_values(
             rows.append((state, action, int(n), value, total / n if n else None, action == best))
     kinds = dict(moves.df.dtypes)
     keys = f"from_state {kinds['from_state']}, action_no {kinds['action_no']}"
-    return literal_table(log.sparkSession, rows, f"{keys}, n bigint, q_value double, target double, is_greedy boolean")
+    return literal_table(
+        steps.sparkSession, rows, f"{keys}, n bigint, q_value double, target double, is_greedy boolean"
+    )

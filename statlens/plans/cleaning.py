@@ -20,13 +20,30 @@ from statlens.operators.cleaning import (
     with_statistics,
 )
 from statlens.operators.ordering import Descending, top_k
-from statlens.operators.reshape import map_columns, select_columns, unpivot_levels
-from statlens.operators.sets import append_labelled
+from statlens.operators.reshape import map_columns, select_columns, stacked, unpivot_levels
 from statlens.operators.sizing import with_totals
 from statlens.sources.outputs import Outputs
 from statlens.sources.tables import AGE_CLASSES, CAR_MEASURES, read_table
 
 
+def _gaps_after_each_rule(adverts: DataFrame) -> DataFrame:
+    """Missing years, odometer readings and prices at each stage of cleaning, from a single scan."""
+    fields = ["reg_year", "odometer_km", "price_eur"]
+    stages = {
+        "0 raw": ["stated_year", "odometer_text", "price_text"],
+        "1 parsed": ["stated_year", "odometer_km", "price_eur"],
+        "2 years checked": ["checked_year", "odometer_km", "price_eur"],
+        "3 years filled": fields,
+        "4 unpriced dropped": fields,
+    }
+    seen = stacked(
+        {"stage": stage, **{field: F.when(F.isnotnull(source), True) for field, source in zip(fields, sources)}}
+        for stage, sources in stages.items()
+    )
+    states = adverts.select("price_text", seen).where("stage != '4 unpriced dropped' OR price_text IS NOT NULL")
+    return missing_counts(states, fields, "stage")
+
+
 def clean_raw_cars(
     spark: SparkSession,
     data_dir: str,
@@ -40,42 +57,20 @@ def clean_raw_cars(
     Writes ``cleaned_cars``, the ``missing_counts`` after each rule, and the ``implausible_years``.
     """
     outputs = Outputs(spark, output_dir)
-    raw = read_table(spark, data_dir, "raw_cars").selectExpr(
-        "crawl_id",
-        "brand",
-        "horsepower",
-        "reg_year",
-        "odometer_text AS odometer_km",
-        "price_text AS price_eur",
-        "price_text",
-    )
-    parsed = raw.withColumns(
-        {
-            "odometer_km": parse_quantity("odometer_km", "km"),
-            "price_eur": parse_currency("price_eur", rate=euros_per_dollar),
-        }
-    )
-    checked = null_outside(parsed, "reg_year", first_year, last_year).withColumn("year_imputed", F.isnull("reg_year"))
-    filled = impute(checked, {"reg_year": "rounded_mean"})
-    priced = drop_missing(filled, "price_text")
-    cleaned = outputs.write_table(
-        "cleaned_cars",
-        priced.select("crawl_id", "brand", "horsepower", "reg_year", "year_imputed", "odometer_km", "price_eur"),
-    )
-
-    stages = {
-        "0 raw": raw,
-        "1 parsed": parsed,
-        "2 years checked": checked,
-        "3 years filled": filled,
-        "4 unpriced dropped": cleaned,
-    }
-    gaps = {stage: missing_counts(table, ["reg_year", "odometer_km", "price_eur"]) for stage, table in stages.items()}
-    outputs.write_table("missing_counts", append_labelled(gaps, "stage"))
-    outputs.write_table(
-        "implausible_years", raw.where(~F.col("reg_year").between(first_year, last_year)).groupBy("reg_year").count()
+    raw = read_table(spark, data_dir, "raw_cars")
+    adverts = (
+        raw.withColumn("odometer_km", parse_quantity("odometer_text", "km"))
+        .withColumn("price_eur", parse_currency("price_text", rate=euros_per_dollar))
+        .withColumn("stated_year", F.col("reg_year"))
+        .transform(null_outside, "reg_year", first_year, last_year)
+        .withColumns({"checked_year": F.col("reg_year"), "year_imputed": F.isnull("reg_year")})
+        .transform(impute, {"reg_year": "rounded_mean"})
     )
-    return cleaned
+    outputs.write_table("missing_counts", _gaps_after_each_rule(adverts))
+    implausible = raw.where(~F.col("reg_year").between(first_year, last_year))
+    outputs.write_table("implausible_years", implausible.groupBy("reg_year").count())
+    kept = ["crawl_id", "brand", "horsepower", "reg_year", "year_imputed", "odometer_km", "price_eur"]
+    return outputs.write_table("cleaned_cars", drop_missing(adverts, "price_text").select(*kept))
 
 
 def repair_used_cars(spark: SparkSession, data_dir: str) -> DataFrame:

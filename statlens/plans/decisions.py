@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlens.models.action_values import action_values, episode_rewards, network_action_values
+from statlens.models.action_values import action_values, episode_rewards, logged_steps, network_action_values
+from statlens.operators.sizing import checkpointed
 from statlens.plans._learning import returns
 from statlens.sources.outputs import Outputs
 from statlens.sources.tables import read_table
 
 
-def _log(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
-    return read_table(spark, data_dir, "transitions").where(F.col("task") == task)
+def _steps(spark: SparkSession, data_dir: str, task: str, by: str | None = None) -> DataFrame:
+    return logged_steps(read_table(spark, data_dir, "transitions").where(F.col("task") == task), by)
 
 
 def retention_q_values(spark: SparkSession, data_dir: str, discount: float = 0.9) -> DataFrame:
     """The long-run value of each marketing action in each customer state, and the best action."""
-    return action_values(_log(spark, data_dir, "retention"), discount)
+    return action_values(_steps(spark, data_dir, "retention"), discount)
 
 
 def inventory_q_by_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, discount: float = 0.95, iterations: int = 50
 ) -> DataFrame:
     """Each store's value of every order size at every stock level. Totals per episode go to ``episode_rewards``."""
-    log = _log(spark, data_dir, "inventory")
-    Outputs(spark, output_dir).write_table("episode_rewards", episode_rewards(log, "store_id"))
-    return action_values(log, discount, "store_id", iterations=iterations)
+    steps = checkpointed(_steps(spark, data_dir, "inventory", "store_id"))
+    Outputs(spark, output_dir).write_table("episode_rewards", episode_rewards(steps, "store_id"))
+    return action_values(steps, discount, "store_id", iterations=iterations)
 
 
 @returns("stock int, order_size int, n bigint, q_value double, target double, is_greedy boolean")
 def inventory_q_network(spark: SparkSession, data_dir: str, discount: float = 0.95) -> DataFrame:
     """A neural model of the value of ordering, over all stores, tabulated by stock level and order size."""
-    values = network_action_values(_log(spark, data_dir, "inventory"), discount, hidden=(24, 24))
+    values = network_action_values(_steps(spark, data_dir, "inventory"), discount, hidden=(24, 24))
     return values.withColumnsRenamed({"from_state": "stock", "action_no": "order_size"})

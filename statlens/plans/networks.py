@@ -104,21 +104,23 @@ def network_train_multiclass(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    steps: int = 24,
+    start: str | None = None,
+    steps: int = 32,
     decay: float = 0.5,
     decay_every: int = 12,
     seed: int = 7,
 ) -> DataFrame:
-    """Train a network on the four tiers with each optimiser, from another kind of start weights each time.
+    """Train a network on the four tiers with each optimiser.
 
-    Writes ``<optimiser>_weights`` and ``<optimiser>_loss_history``.
+    Each gets another kind of start weights, unless ``start`` names one for all. Writes ``<optimiser>_weights`` and
+    ``<optimiser>_loss_history``.
     """
     shoppers = scored_shoppers(spark, data_dir, "tier BETWEEN 0 AND 3")
     outputs = Outputs(spark, output_dir)
-    starts = {
-        kind: (Network.random((2, 16, 4), start, seed, output="softmax"), Optimiser(kind, rate, decay, decay_every))
-        for kind, start, rate in (("sgd", "xavier", 1.0), ("momentum", "he", 1.0), ("adam", "shifted_normal", 0.2))
-    }
+    starts = {}
+    for kind, own_start, rate in (("sgd", "shifted_normal", 2.0), ("momentum", "xavier", 2.0), ("adam", "he", 0.1)):
+        network = Network.random((2, 16, 4), start or own_start, seed, output="softmax")
+        starts[kind] = network, Optimiser(kind, rate, decay, decay_every)
     models = train(
         shoppers, BEHAVIOUR, "tier", starts, loss="cross_entropy", steps=steps, batches=4, key="shopper_id", seed=seed
     )

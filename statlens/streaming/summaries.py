@@ -6,6 +6,10 @@ and seen keys as state, and pre-aggregates within a batch, so a busy key does no
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,21 @@ from statlens.functions.losses import binary_log_loss
 from statlens.functions.patterns import find_all
 
 
+def _once(events: DataFrame, key: str) -> DataFrame:
+    """Each key's first row.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to one task. Dropping copies within each task first
+    keeps a flood of repeats away from it.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return events.mapInArrow(thin, events.schema).dropDuplicates([key])
+
+
 def running_profile(events: DataFrame, value: str, by: Names) -> DataFrame:
     """Row and missing counts, mean, range and sample sd of a value per group."""
     return events.withColumn("_value", finite(value)).groupBy(*columns(by)).agg(
@@ -41,7 +60,7 @@ def classifier_monitor(
         column(truth).alias("_truth"),
         (finite(probability) > threshold).alias("_called"),
     )
-    return judged.dropDuplicates([key]).groupBy(*columns(by)).agg(
+    return _once(judged, key).groupBy(*columns(by)).agg(
         *formulas(
             n="count(1)",
             n_skipped="count_if(_loss IS NULL)",
@@ -61,7 +80,7 @@ def running_match_counts(messages: DataFrame, key: str, text: str, pattern: str,
     Messages without a match are dropped first, so their keys never enter the state.
     """
     found = messages.select(*columns([key, *names(by)]), find_all(text, pattern).alias("_matches"))
-    once = found.where(F.array_size("_matches") > 0).dropDuplicates([key])
+    once = _once(found.where(F.array_size("_matches") > 0), key)
     return (
         once.withColumn(output, F.explode("_matches"))
         .groupBy(*columns([*names(by), output]))

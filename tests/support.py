@@ -1,5 +1,7 @@
 """Reading tables without Spark, and comparing results."""
 
+import contextlib
+import io
 import math
 
 import numpy as np
@@ -83,3 +85,10 @@ def student_critical(freedom, confidence=0.95):
         middle = (low + high) / 2
         low, high = (middle, high) if student_two_sided(middle, freedom) > 1 - confidence else (low, middle)
     return low
+
+
+def physical_plan(df):
+    """The text that ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
