@@ -20,12 +20,23 @@ from pyspark.sql import functions as F
 
 from statlens.models.labelled import Classifier, Fit, Labelled
 from statlens.operators.histograms import quantile_binner
-from statlens.operators.sizing import materialize
+from statlens.operators.sizing import checkpointed, materialize
 from statlens.session import concurrently
 
 _DEEPEST = 30
 
 
+class _LazyTreesModel(RandomForestClassificationModel):
+    """PySpark wraps every tree in Python while it lists a model's parameters, which can take longer than the fit."""
+
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class _Estimator(RandomForestClassifier):
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _LazyTreesModel(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """``feature_share`` of the features, at least one, is tried at each node; by default their square root.
@@ -50,7 +61,7 @@ class ForestSettings:
             sizes = {"minInstancesPerNode": leaf}
         else:
             sizes = {"weightCol": "_weight", "minWeightFractionPerNode": min((leaf - 0.5) / weight, 0.49)}
-        return RandomForestClassifier(
+        return _Estimator(
             featuresCol="_features",
             labelCol="_class",
             probabilityCol="_chances",
@@ -86,36 +97,49 @@ class Forest(Classifier):
         return super().tally(data) if self.cells is None else self._vote(self.cells)
 
 
+def _assembler(inputs: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(inputs), outputCol="_features", handleInvalid="keep")
+
+
+def _grow(data: Labelled, vectors: DataFrame, fit: Fit, weight: int | None = None) -> RandomForestClassificationModel:
+    # Bins are ordered, not nominal; and stating the number of classes saves MLlib a scan per forest.
+    described = vectors.select(
+        F.col("_features").alias("_features", metadata={"ml_attr": {"num_attrs": len(data.features)}}),
+        F.col("_class").alias("_class", metadata={"ml_attr": {"type": "nominal", "num_vals": len(data.classes)}}),
+        *([] if weight is None else ["_weight"]),
+        "_fold",
+    )
+    estimator = ForestSettings(**fit.settings).estimator(len(data.features), weight)
+    return estimator.fit(described.where(f"_fold != {fit.held_out}"))
+
+
+def _grow_on_cells(data: Labelled, fits: Sequence[Fit]) -> list[Forest]:
+    bins = [f"_bin_{index}" for index in range(len(data.features))]
+    finest = max(ForestSettings(**fit.settings).bins for fit in fits)
+    binner = quantile_binner(data.df, data.features, bins, finest)
+    preparation = PipelineModel([binner, _assembler(bins)])
+    keys = ["_class", "_fold", *bins]
+    counts = materialize(binner.transform(data.df).groupBy(*keys).agg(F.count("*").alias("_weight"))).df
+    # MLlib draws its bootstrap in row order, so a fixed order makes the forests repeatable.
+    cells = checkpointed(_assembler(bins).transform(counts.sortWithinPartitions(*keys)))
+    fold_sizes = dict(cells.groupBy("_fold").sum("_weight").collect())
+
+    def grow(fit: Fit) -> Forest:
+        weight = sum(size for fold, size in fold_sizes.items() if fold != fit.held_out)
+        return Forest(data.classes, preparation, _grow(data, cells, fit, weight), cells)
+
+    return concurrently(cells.sparkSession, grow, fits, threads=8)
+
+
 def fit_forest_models(data: Labelled, fits: Sequence[Fit]) -> list[Forest]:
     """One forest per request, whose settings are those of :class:`ForestSettings`.
 
     A single forest bootstraps rows. Several grow side by side on shared cells, and bootstrap those.
     """
-    settings = [ForestSettings(**fit.settings) for fit in fits]
-    inputs = list(data.features)
-    stages = []
     if len(fits) > 1:
-        inputs = [f"_bin_{index}" for index in range(len(inputs))]
-        stages = [quantile_binner(data.df, data.features, inputs, max(own.bins for own in settings))]
-    preparation = PipelineModel(
-        [*stages, VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")]
-    )
-    rows, cells, fold_sizes = preparation.transform(data.df), None, {}
-    if len(fits) > 1:
-        counted = materialize(rows.groupBy("_class", "_fold", *inputs).agg(F.count("*").alias("_weight")))
-        rows = cells = preparation.stages[-1].transform(counted.df.sortWithinPartitions("_class", "_fold", *inputs))
-        fold_sizes = dict(cells.groupBy("_fold").sum("_weight").collect())
-    # Bins are ordered, not nominal; and stating the number of classes saves MLlib a scan per forest.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(data.classes)}}
-    rows = rows.withMetadata("_features", {"ml_attr": {"num_attrs": len(inputs)}}).withMetadata("_class", classes)
-
-    def grow(request: tuple[Fit, ForestSettings]) -> Forest:
-        fit, own = request
-        weight = sum(size for fold, size in fold_sizes.items() if fold != fit.held_out) or None
-        trees = own.estimator(len(inputs), weight).fit(rows.where(f"_fold != {fit.held_out}"))
-        return Forest(data.classes, preparation, trees, cells)
-
-    return concurrently(rows.sparkSession, grow, zip(fits, settings), threads=8)
+        return _grow_on_cells(data, fits)
+    preparation = PipelineModel([_assembler(data.features)])
+    return [Forest(data.classes, preparation, _grow(data, preparation.transform(data.df), fit), None) for fit in fits]
 
 
 def fit_forest(df: DataFrame, features: Sequence[str], label: str, **settings: object) -> Forest:

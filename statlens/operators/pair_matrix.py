@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from statlens.operators.correlation import pair_moments
 from statlens.operators.distribution import QUARTILES, Distribution
 from statlens.operators.levels import keep_top_levels
 from statlens.operators.reshape import literal_table, stacked
+from statlens.operators.sets import append
 from statlens.operators.sizing import with_totals
 
 MOST_COLUMNS = 8
@@ -27,13 +27,16 @@ def _text(name: str) -> Column:
 
 
 def _correlations(df: DataFrame, numbers: list[str], hues: list[str]) -> DataFrame:
+    pairs = list(combinations(numbers, 2))
     cells = (
         {"var_a": a, "var_b": b, "level_b": level, "x": finite(a), "y": finite(b)}
-        for a, b in combinations(numbers, 2)
+        for a, b in pairs
         for level in [F.lit(None).cast("string"), *map(_text, hues)]
     )
     keys = ["var_a", "var_b", "level_b"]
-    return pair_moments(df.select(stacked(cells)), "x", "y", keys).selectExpr(*keys, "'r' AS statistic", "r AS value")
+    # A row without values gives each pair its overall line even if no rows are kept.
+    points = append([df.select(stacked(cells)), literal_table(df.sparkSession, pairs, "var_a string, var_b string")])
+    return pair_moments(points, "x", "y", keys).selectExpr(*keys, "'r' AS statistic", "r AS value")
 
 
 def _quartiles(df: DataFrame, numbers: list[str], categories: list[str]) -> DataFrame:
@@ -76,4 +79,4 @@ def pair_matrix(df: DataFrame, among: Sequence[str], bins: int = 20, most_levels
         panels.append(_correlations(kept, numbers, categories[-1:]))
     if numbers and categories:
         panels.append(_quartiles(kept, numbers, categories))
-    return reduce(lambda done, panel: done.unionByName(panel, allowMissingColumns=True), panels)
+    return append(panels)

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from statlens.session import BROADCAST_BYTES, SMALL_TABLE_ROWS, build_session, overridden
+from statlens.session import build_session, overridden
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -48,7 +49,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Make every operator take the path for tables that fit neither one task nor a broadcast."""
-    with overridden(spark, {SMALL_TABLE_ROWS: 0, BROADCAST_BYTES: 0}):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,12 +1,16 @@
 """Reading tables without Spark, and comparing results."""
 
 import contextlib
-import io
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow.parquet as pq
 
+from statlens.session import BROADCAST_BYTES, SMALL_TABLE_ROWS
+
+AS_IF_LARGE = {SMALL_TABLE_ROWS: 0, BROADCAST_BYTES: 0}
+
 _QUADRATURE = np.polynomial.legendre.leggauss(400)
 
 
@@ -88,7 +92,16 @@ def student_critical(freedom, confidence=0.95):
 
 
 def physical_plan(df):
-    """The text that ``explain`` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """The text that ``explain('formatted')`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+@contextlib.contextmanager
+def started_ahead(request, work):
+    """Futures of ``work(name)`` for the selected tests of a module. Tiny Spark jobs mostly wait, so they overlap."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(work, name) for name in dict.fromkeys(selected)}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -3,6 +3,7 @@
 import pytest
 
 from statlens.cli import jobs
+from tests.support import started_ahead
 
 FIXED_ROWS = {
     "approx_kendall_continuous": 2,
@@ -13,6 +14,7 @@ FIXED_ROWS = {
     "frequency_table": 7,
     "income_spend_kendall": 1,
     "kendall_test": 3,
+    "pair_matrix": 1,
     "pooled_percentiles": 2,
     "profile_all_columns": 11,
     "spearman_test": 4,
@@ -22,6 +24,12 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    with started_ahead(request, lambda name: jobs()[name](spark, empty_dir).collect()) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", jobs())
-def test_job_on_empty_tables(spark, empty_dir, name):
-    assert len(jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_job_on_empty_tables(results, name):
+    assert len(results[name].result()) == FIXED_ROWS.get(name, 0)
