@@ -15,6 +15,7 @@ from statlens.models.labelled import DRAW, FEATURES, FOLD, LABEL, Labelled
 
 log = logging.getLogger(__name__)
 
+# Each warm-up stage has at most this many times the rows of the one before.
 _GROWTH = 32
 _MOST_PASSES = 200
 
@@ -35,6 +36,33 @@ class Design:
         return np.vstack([self.expand(training[FEATURES]), np.ones(training.shape[1])]), training[LABEL].astype(int)
 
 
+@dataclass(frozen=True, eq=False)
+class _Quadratic:
+    """An objective to second order around some weights, in the principal axes of its curvature."""
+
+    axes: np.ndarray
+    slopes: np.ndarray
+    curvatures: np.ndarray
+
+    @classmethod
+    def of(cls, gradient: np.ndarray, hessian: np.ndarray) -> _Quadratic:
+        curvatures, axes = np.linalg.eigh(hessian)
+        # The floor settles directions in which the loss is flat, such as a shift of all intercepts.
+        return cls(axes, gradient @ axes, np.maximum(curvatures, 1e-12 * max(curvatures[-1], 1)))
+
+    @property
+    def decrement(self) -> float:
+        """Twice what an unconfined step would gain."""
+        return self.slopes @ (self.slopes / self.curvatures)
+
+    def step(self, radius: float) -> tuple[np.ndarray, float]:
+        """A nearly best step of at most this length, and the gain that it promises."""
+        damping = 0.0
+        while np.linalg.norm(step := -self.slopes / (self.curvatures + damping)) > radius:
+            damping = 1.5 * damping + self.curvatures[0] / 2
+        return self.axes @ step, -step @ (self.slopes + self.curvatures * step / 2)
+
+
 class Problem:
     """Minimise ``cost`` times the summed loss plus half the squared weights. The last column is not penalised.
 
@@ -50,38 +78,39 @@ class Problem:
         self.cost = cost
         self.tolerance = tolerance
         self.weights = start
+        self.accepted = start
+        self.objective = np.inf
+        self.done = False
         self._penalised = np.broadcast_to(np.arange(start.shape[1]) < start.shape[1] - 1, start.shape).ravel()
+        self._around_accepted = None
         self._radius = np.inf
-        self.restart()
+        self._promised = 0.0
 
     def restart(self) -> None:
         """Accept the current weights whatever their objective, as is needed when the loss or the rows change."""
-        self.objective, self._promised, self.done = np.inf, 0.0, False
+        self.objective = np.inf
+        self.done = False
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Propose the next weights, given the loss and its derivatives at the current ones."""
+        """Propose the next ``weights``, given the loss and its derivatives at the current ones."""
         penalised = self.weights.ravel() * self._penalised
         objective = self.cost * loss + penalised @ penalised / 2
         gain = self.objective - objective
         if not gain > self._promised / 4:
-            self._radius = np.linalg.norm(self.weights - self._accepted) / 4
+            self._radius = np.linalg.norm(self.weights - self.accepted) / 4
         elif gain > self._promised * 3 / 4:
             self._radius *= 2
         if gain > 0:
-            curvatures, self._axes = np.linalg.eigh(self.cost * hessian + np.diag(self._penalised))
-            # The floor settles directions in which the loss is flat, such as a shift of all intercepts.
-            self._curvatures = np.maximum(curvatures, 1e-12 * max(curvatures[-1], 1))
-            self._slopes = (self.cost * gradient.ravel() + penalised) @ self._axes
-            self.objective, self._accepted = objective, self.weights
+            self.accepted, self.objective = self.weights, objective
+            self._around_accepted = _Quadratic.of(
+                self.cost * gradient.ravel() + penalised, self.cost * hessian + np.diag(self._penalised)
+            )
 
-        damping = 0.0
-        while np.linalg.norm(step := -self._slopes / (self._curvatures + damping)) > self._radius:
-            damping = 1.5 * damping + self._curvatures[0] / 2
-        self._promised = -step @ (self._slopes + self._curvatures * step / 2)
-        self.weights = self._accepted + (self._axes @ step).reshape(self.weights.shape)
-        decrement = self._slopes @ (self._slopes / self._curvatures)
+        step, self._promised = self._around_accepted.step(self._radius)
+        self.weights = self.accepted + step.reshape(self.accepted.shape)
         scale = max(self.objective, self.cost)
-        self.done = decrement <= self.tolerance * scale or self._promised <= 1e-14 * scale
+        lost_in_rounding = not gain > 0 and self._promised <= 1e-14 * scale
+        self.done = self._around_accepted.decrement <= self.tolerance * scale or lost_in_rounding
 
 
 def _evaluate(trials: dict[Design, list], block: np.ndarray) -> list[tuple]:

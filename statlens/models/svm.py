@@ -152,7 +152,7 @@ class _MarginProblem(Problem):
         if not self.done:
             return
         # The gap vouches for the weights that were measured, not for a further step.
-        self.weights = self._accepted
+        self.weights = self.accepted
         if self.cost * gap > self._gap * self.objective and self._softness > 1e-6:
             self._softness /= 3
             self.loss = partial(_smooth_hinge, self._positive, self._softness)

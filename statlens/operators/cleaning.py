@@ -6,10 +6,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statlens.functions.arrays import numbered
 from statlens.functions.columns import Names, all_of, column, columns, finite, is_finite, is_floating, names, present
 from statlens.functions.numeric import band_code
+from statlens.functions.parsing import parse_number
 from statlens.operators.distribution import Distribution
 from statlens.operators.joins import lookup_join
 from statlens.operators.sizing import with_totals
@@ -26,6 +28,18 @@ def drop_missing(df: DataFrame, among: Names = None) -> DataFrame:
     return df.where(is_complete(df, among))
 
 
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert columns to other types. What cannot be converted becomes null; whole-number types cut off fractions."""
+
+    def converted(name: str, kind: T.DataType) -> Column:
+        direct = column(name).try_cast(kind)
+        if isinstance(df.schema[name].dataType, T.StringType) and isinstance(kind, T.IntegralType):
+            return F.coalesce(direct, parse_number(name).try_cast(kind))
+        return direct
+
+    return df.withColumns({name: converted(name, T.DataType.fromDDL(kind)) for name, kind in types.items()})
+
+
 def update_where(df: DataFrame, name: str, condition: Column, value: object) -> DataFrame:
     """Overwrite the cells of a column where a condition holds."""
     return df.withColumn(name, F.when(condition, value).otherwise(column(name)))

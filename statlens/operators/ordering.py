@@ -91,7 +91,7 @@ class Slices:
     may_cross: Column
 
     @classmethod
-    def of(cls, df: DataFrame, order_by: OrderBy, by: Names, rows: int) -> Slices:
+    def of(cls, df: DataFrame, order_by: OrderBy, by: Names, rows: int, fewest: int = 2) -> Slices:
         """Fix the borders from a bounded probe of the keys.
 
         After that a row's slice depends on nothing but the row, so lost tasks can be repeated safely. Poor borders
@@ -99,7 +99,7 @@ class Slices:
         """
         wanted = max(shuffle_partitions(df.sparkSession), math.ceil(rows / _MOST_ROWS_PER_SLICE))
         worthwhile = rows // max(setting(df.sparkSession, SMALL_TABLE_ROWS) // _SLICES_PER_SMALL_TABLE, 1)
-        count = max(2, min(wanted, worthwhile, _MOST_SLICES))
+        count = min(max(min(wanted, worthwhile), fewest, 2), _MOST_SLICES)
         key = sort_key(df, [*names(by), *order_by])
         group = F.xxhash64(sort_key(df, names(by)))
         probes = df.select(key.alias("key"), group.alias("group"))

@@ -12,6 +12,8 @@ from statlens.operators.ordering import (
     OrderBy, Slices, group_sum, ordered_scan, previous, row_number, running_sum, sort_key, with_position,
 )
 
+_BYTES_PER_PIECE = 64 * 2**20
+
 
 def running_total(df: DataFrame, value: str, order_by: OrderBy, by: Names = None) -> DataFrame:
     """Add ``step_no`` from 1, the ``running_total`` of a value and its ``difference`` from the row before."""
@@ -50,11 +52,12 @@ def bind_columns(
 def history_pieces(df: DataFrame, text: str, order_by: OrderBy, by: Names, separator: str) -> DataFrame:
     """Each group's texts joined in order, as ``(piece, n, history)``; a large group has several pieces.
 
-    No row grows with its group, so this form also serves groups whose whole history would not fit in one value.
+    A piece is at most one task's share, so this form also serves groups whose history would not fit in one value.
     Rows that are equal in order and text count once, and null texts are skipped.
     """
     texts = df.where(column(text).isNotNull())
-    sliced = Slices.of(texts, order_by, by, texts.count()).df
+    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length(column(text)))).first()
+    sliced = Slices.of(texts, order_by, by, rows, fewest=(size or 0) // _BYTES_PER_PIECE).df
     entry = F.struct(sort_key(df, order_by), column(text).alias("text"))
     entries = sliced.groupBy(*columns(by), F.col("_slice").alias("piece")).agg(
         F.sort_array(F.collect_set(entry)).alias("entries")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ def _worked_example(hidden: str, output: str, outputs: int) -> Network:
 
 def _export(outputs: Outputs, prefix: str, model: TrainedNetwork) -> DataFrame:
     history = literal_table(outputs.spark, model.history, _HISTORY)
-    outputs.write_json(f"{prefix}weights", model.network.named_weights())
+    outputs.write_json(f"{prefix}weights", {**model.network.named_weights(), "scaling": asdict(model.scaler)})
     outputs.write_csv(f"{prefix}loss_history", history.select("step", "loss").coalesce(1))
     return history
 

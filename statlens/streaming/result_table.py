@@ -12,12 +12,19 @@ from statlens.functions.columns import columns
 from statlens.session import overridden
 from statlens.sources.versions import exists, find_version, new_version, read_text, write_text
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# State that never expires belongs on disk rather than on the executors' heaps.
-_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def _state_settings(spark: SparkSession) -> dict[str, object]:
+    """How a new stream keeps its state, as far as the session has not decided that itself."""
+    # State that never expires belongs on disk rather than on the executors' heaps.
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": provider,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        # Streams cannot coalesce partitions, so one machine would open 200 stores per operator and batch.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 class ResultTable:
@@ -54,7 +61,7 @@ class ResultTable:
     def follow(self, updates: DataFrame, **trigger: object) -> StreamingQuery:
         """Start, or resume, writing a streaming aggregate into the table. ``trigger`` is passed on to Spark."""
         writer = updates.writeStream.outputMode("update").foreachBatch(self.upsert).trigger(**trigger)
-        with overridden(self.spark, {} if self.spark.conf.get(_STATE_STORE, None) else _DISK_STATE):
+        with overridden(self.spark, _state_settings(self.spark)):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, updates: DataFrame) -> DataFrame:

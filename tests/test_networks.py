@@ -105,7 +105,8 @@ def test_training_stopped_and_resumed_follows_adam(spark, awkward_dir, tmp_path)
     history = rows_of(networks.network_train_resume(spark, awkward_dir, stored.folder))
     assert_rows(history, expected, rel=1e-5)
     assert_rows(networks.network_train_resume(spark, awkward_dir, stored.folder), history)
-    assert all(np.allclose(values, weights[name], atol=1e-4) for name, values in stored.read_json("weights").items())
+    assert all(np.allclose(stored.read_json("weights")[name], values, atol=1e-4) for name, values in weights.items())
+    assert np.allclose(stored.read_json("weights")["scaling"]["centres"], shoppers[["x1", "x2"]].mean())
     assert_rows(read_export(spark, stored.path("loss_history")), [entry[:2] for entry in history])
     assert stored.read_table("final_report").first()["accuracy"] == expected[-1][2]
 

@@ -97,6 +97,12 @@ def test_choosing_mapping_and_updating_columns(spark):
     assert_rows(cleaning.update_where(df, "b", F.col("a") == 1, "y"), [(1, "y", 3, 4)])
 
 
+def test_casts_cut_off_fractions_and_never_fail(spark):
+    df = literal_table(spark, [("-3.9", 2.7, 0), ("many", math.nan, 5)], "a string, b double, c int")
+    converted = cleaning.cast_columns(df, {"a": "int", "b": "int", "c": "boolean"})
+    assert_rows(converted, [(-3, 2, False), (None, None, True)])
+
+
 def test_sequences_of_numbers(spark):
     assert_rows(reshape.evenly_spaced(spark, 1, 2, 3), [(0, 1.0), (1, 1.5), (2, 2.0)])
     assert_rows(reshape.stepped(spark, 1, 0, -0.5), [(0, 1.0), (1, 0.5)])

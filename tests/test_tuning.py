@@ -59,6 +59,8 @@ def test_each_scoring_matches_the_single_folds(spark, shoppers):
                     for fold, model in models.items()
                 ]
                 assert scores == pytest.approx(expected)
+        whole = search.roc_area(models[1], spark.createDataFrame(shoppers), "tier")
+        assert whole == pytest.approx(figures(models[1], shoppers)["roc_auc"])
         forests = search.search(data, fit_forest_models, search.grid(trees=[3], depth=[1, 5]), "roc_auc")
         assert forests.best.settings["depth"] == 5 and forests.best.cv_score > 0.9
         with pytest.raises(ValueError, match="scoring"):
