@@ -108,7 +108,7 @@ def _dense_weights(rows: DataFrame, levels: int, c: float) -> np.ndarray:
 
     start = np.zeros((1, len(rows.columns) - 2 + levels + 1))
     problem = Problem(Design(NO_FOLD, expand), _binary_loss, c, start, _TOLERANCE)
-    with Labelled.cached(rows, [*rows.columns[2:], "_code"], "_label") as data:
+    with Labelled.cached(rows, [*rows.columns[2:], "_code"], "_label", classes=(0, 1)) as data:
         minimise(data, [problem])
     return problem.weights[0]
 

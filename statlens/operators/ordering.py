@@ -112,7 +112,7 @@ class Slices:
             .first()
         )
         # Passed as one JSON text, the borders are a single constant of the plan, whatever their number.
-        borders = F.sort_array(F.from_json(F.lit(keys), T.ArrayType(probes.schema["key"].dataType)))
+        borders = F.from_json(F.lit(keys), T.ArrayType(probes.schema["key"].dataType), {"mode": "FAILFAST"})
 
         # A binary search, unrolled into one projection per step so that it compiles to straight-line code.
         searched = df.withColumns({"_key": key, "_slice": F.lit(0)})

@@ -21,20 +21,23 @@ from statlens.operators.ordering import Descending, top_k
 from statlens.operators.reshape import stacked
 from statlens.operators.sizing import materialize, with_totals
 
-# A dictionary of up to this many terms is written into the plan.
+# A dictionary is written into the plan if it has at most this many entries, each of at most this many characters.
 MOST_INLINE_TERMS = 50_000
+_LONGEST_INLINE_ENTRY = 500
 
 
 def _inline(dictionary: DataFrame) -> tuple[list[str], Callable[[Column], Column]] | None:
-    """The terms of a ``(term, replacement)`` table and an expression that looks them up, unless there are too many."""
-    entries = dictionary.select("term", "replacement", F.hash("term")).limit(MOST_INLINE_TERMS + 1).collect()
-    if len(entries) > MOST_INLINE_TERMS:
+    """The terms of a ``(term, replacement)`` table and an expression that looks them up, unless it is too large."""
+    is_short = F.length(F.concat_ws("", "term", "replacement")) <= _LONGEST_INLINE_ENTRY
+    fetched = dictionary.select(F.when(is_short, F.struct("term", "replacement", F.hash("term"))))
+    entries = [entry for (entry,) in fetched.limit(MOST_INLINE_TERMS + 1).collect()]
+    if len(entries) > MOST_INLINE_TERMS or None in entries:
         return None
     # Spark searches a map entry by entry, so the terms are hashed into many short maps.
     maps = [{} for _ in range(len(entries) // 2 + 1)]
     for term, replacement, code in entries:
         maps[code % len(maps)][term] = replacement
-    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string, string>>")
+    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string, string>>", {"mode": "FAILFAST"})
     return [entry["term"] for entry in entries], lambda term: F.get(table, F.pmod(F.hash(term), len(maps)))[term]
 
 
@@ -79,7 +82,7 @@ def replace_emoji(df: DataFrame, text: str, emoji: DataFrame, output: str) -> Da
     name = F.array_join(split_words(F.translate("replacement", ":,", "")), "_")
     inline = _inline(emoji.where("term != '' AND replacement IS NOT NULL").withColumn("replacement", name))
     if inline is None:
-        raise ValueError(f"the emoji list has over {MOST_INLINE_TERMS} entries, many times what Unicode defines")
+        raise ValueError("the emoji list is many times larger than all the emoji that Unicode defines")
     terms, look_up = inline
     return df.withColumn(output, replace_matches(text, patterns.any_of(terms), look_up) if terms else column(text))
 

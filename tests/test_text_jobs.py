@@ -9,7 +9,14 @@ import regex
 
 from statlens.functions.stemming import stem_word
 from statlens.operators.spelling import suggest_corrections
-from statlens.operators.text import expand_abbreviations, remove_stop_words, replace_emoji
+from statlens.operators.text import (
+    expand_abbreviations,
+    remove_stop_words,
+    replace_emoji,
+    stem_texts,
+    stem_vocabulary,
+    vocabulary,
+)
 from statlens.plans import fields, text
 from statlens.sources.outputs import Outputs
 from tests.support import assert_rows, records, rows_of
@@ -151,6 +158,13 @@ def test_stem_counts_and_stemmed_posts(spark, data_dir, tmp_path):
     assert_rows(stemmed, [(key, list(map(stem_word, own))) for key, own in words])
 
 
+def test_one_enormous_word_does_not_disturb_the_others(spark):
+    giant = "ab" * 50_000
+    posts = spark.createDataFrame([(1, f"Ponies {giant}s hopping")], "id int, body string")
+    stemmed = stem_texts(posts, "id", "body", stem_vocabulary(vocabulary(posts, "body")))
+    assert stemmed.first()["stems"] == ["poni", giant, "hop"]
+
+
 def test_entities_with_code_point_positions(spark, data_dir):
     kinds = {
         "hashtag": r"#[\p{L}\d]+",
