@@ -15,6 +15,7 @@ _FORMAT = {
     "header": True,
     "nullValue": "NA",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -46,5 +47,5 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType.fromJson(json.loads(read_text(spark, f"{path}/_schema.json")))
     nested = _nested(schema)
     flat = T.StructType([T.StructField(field.name, T.StringType()) if field in nested else field for field in schema])
-    rows = spark.read.options(**_FORMAT, multiLine=True).csv(path, flat)
+    rows = spark.read.options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(path, flat)
     return rows.withColumns({field.name: F.from_json(column(field.name), field.dataType) for field in nested})

@@ -1,6 +1,7 @@
 """Folders, exports and bundles."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -74,6 +75,13 @@ def test_an_export_is_read_back_unchanged_and_replaces_the_last(spark, tmp_path)
     assert_rows(read_export(spark, str(tmp_path)), rows, absolute=0)
 
 
+def test_every_mix_of_special_characters_survives_an_export(spark, tmp_path):
+    texts = ["".join(characters) for length in range(4) for characters in product("\", \\\r\n\0\ufeff#a", repeat=length)]
+    rows = list(enumerate(texts))
+    export_csv(literal_table(spark, rows, "id int, text string"), str(tmp_path))
+    assert_rows(read_export(spark, str(tmp_path)), rows)
+
+
 def test_a_bundle_is_replaced_whole_or_not_at_all(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):
