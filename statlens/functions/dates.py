@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statlens.functions.arrays import numbered
 from statlens.functions.columns import ColumnLike, column
 
+# Full names by language: months from January, weekdays from Sunday.
 MONTH_NAMES = {
     "en": "January February March April May June July August September October November December".split(),
     "de": "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split(),

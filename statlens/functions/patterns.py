@@ -24,6 +24,7 @@ HASHTAG = rf"#[{LETTER}{DIGIT}]+"
 
 _ADDRESS = rf"[{WORD_CHARACTER}.\-]"
 
+# What messages are searched for, by kind.
 ENTITIES = {
     "hashtag": HASHTAG,
     "mention": rf"@[{LETTER}{DIGIT}]+",

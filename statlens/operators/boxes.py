@@ -11,6 +11,7 @@ from statlens.functions.columns import (
     Names, column, columns, formulas, is_finite, require_categorical,
 )
 from statlens.operators.distribution import Distribution
+from statlens.operators.grouping import grouped
 from statlens.operators.joins import lookup_join
 from statlens.operators.levels import level_code, report_cut
 from statlens.operators.ordering import with_position
@@ -33,6 +34,7 @@ def _boxes(values: Distribution) -> DataFrame:
     return boxes.withColumnRenamed("n_valid", "n")
 
 
+@grouped
 def box_stats(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     """Count, mean, exact quartiles, fences, whiskers and the number of outliers, per group that has values."""
     return _boxes(Distribution.of_present(df, name, by))
@@ -47,6 +49,7 @@ def box_outliers(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     return joined.withColumn("side", side).where("side IS NOT NULL")
 
 
+@grouped
 def box_by_group(df: DataFrame, name: str, by: Names) -> DataFrame:
     """Boxes numbered from 1 by ascending median, and at position 0 the box of all groups together."""
     values = Distribution.of_present(df, name, by)

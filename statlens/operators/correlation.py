@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statlens.functions.columns import ColumnLike, Names, columns, finite, formulas, is_finite, names, require_numeric
 from statlens.functions.probability import reported, student_two_sided
+from statlens.operators.grouping import grouped
 from statlens.operators.passes import NumericRows
 from statlens.operators.reshape import literal_table
 
@@ -26,15 +27,15 @@ def correlation_from(sxy: str, sxx: str, syy: str) -> Column:
     return F.expr(f"CASE WHEN {sxx} > 0 AND {syy} > 0 THEN greatest(least({ratio}, 1), -1) END")
 
 
+@grouped
 def pair_moments(df: DataFrame, x: ColumnLike, y: ColumnLike, by: Names = None, **further: str) -> DataFrame:
     """Count, means, sums of squared deviations and ``r`` over the rows where both values are present.
 
     A constant variable gets exactly 0, not rounding noise. ``further`` are SQL aggregates over ``x`` and ``y``.
     """
     complete = is_finite(x, y)
-    keys = [key.alias(f"_key_{index}") for index, key in enumerate(columns(by))]
-    points = df.select(*keys, F.when(complete, finite(x)).alias("x"), F.when(complete, finite(y)).alias("y"))
-    moments = points.groupBy(*points.columns[:-2]).agg(
+    points = df.select(*columns(by), F.when(complete, finite(x)).alias("x"), F.when(complete, finite(y)).alias("y"))
+    moments = points.groupBy(*columns(by)).agg(
         *formulas(
             n="count(x)",
             min_x="min(x)",
@@ -47,9 +48,7 @@ def pair_moments(df: DataFrame, x: ColumnLike, y: ColumnLike, by: Names = None,
             **further,
         )
     )
-    return moments.toDF(*names(by), *moments.columns[len(keys) :]).withColumn(
-        "r", correlation_from("sxy", "sxx", "syy")
-    )
+    return moments.withColumn("r", correlation_from("sxy", "sxx", "syy"))
 
 
 def with_significance(df: DataFrame) -> DataFrame:
@@ -60,6 +59,7 @@ def with_significance(df: DataFrame) -> DataFrame:
     return tested.withColumn("p_value", reported(F.col("p_value"))).drop("_freedom")
 
 
+@grouped
 def pearson_test(df: DataFrame, x: str, y: str, by: Names = None, confidence: float = 0.95) -> DataFrame:
     """The correlation of two columns with its t test, Fisher's interval and Cohen's effect label."""
     require_numeric(df, x, y)

@@ -9,6 +9,7 @@ from statlens.functions.columns import Names, columns, formulas
 from statlens.functions.numeric import step_between
 from statlens.functions.random import normal_density
 from statlens.operators.distribution import Distribution
+from statlens.operators.grouping import grouped
 from statlens.operators.joins import join_on, lookup_join
 from statlens.operators.sizing import materialize
 
@@ -17,6 +18,7 @@ _CELLS_PER_BANDWIDTH = 32
 _REACH = 8
 
 
+@grouped
 def kernel_density(df: DataFrame, name: str, by: Names = None, points: int = 512) -> DataFrame:
     """A density curve per group, on an even grid over the group's range, with Silverman's bandwidth.
 

@@ -17,6 +17,7 @@ from statlens.functions.columns import (
 from statlens.functions.numeric import band_code, equal_width_bin, step_between
 from statlens.operators.cleaning import drop_missing
 from statlens.operators.distribution import Distribution
+from statlens.operators.grouping import grouped
 from statlens.operators.levels import keep_top_levels
 from statlens.operators.reshape import literal_table
 
@@ -87,6 +88,7 @@ def histogram_of(
     )
 
 
+@grouped
 def histogram_by(df: DataFrame, name: str, by: Names, bins: int = 20) -> DataFrame:
     """A histogram per group on bins that all groups share, empty bins included."""
     require_numeric(df, name)

@@ -13,11 +13,13 @@ from statlens.functions.columns import Names, columns, finite, formulas, is_fini
 from statlens.functions.probability import student_critical
 from statlens.functions.random import random_bits
 from statlens.operators.distribution import Distribution
+from statlens.operators.grouping import grouped
 from statlens.operators.joins import lookup_join
 from statlens.operators.ordering import with_position
 from statlens.operators.sizing import materialize, spread
 
 
+@grouped
 def mean_interval(df: DataFrame, name: str, by: Names = None, confidence: float = 0.95) -> DataFrame:
     """The mean of each group with its standard error and Student interval; these are null for a single value."""
     require_numeric(df, name)
@@ -43,6 +45,7 @@ def _resample_sums(batch: pa.RecordBatch, resamples: int) -> Iterator[pa.RecordB
         )
 
 
+@grouped
 def bootstrap_mean_interval(
     df: DataFrame, name: str, by: Names = None, *, resamples: int = 1000, confidence: float = 0.95, seed: int = 42
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from statlens.functions.columns import Names, columns, formulas
 from statlens.functions.numeric import denoised
 from statlens.functions.probability import normal_quantile, normal_tail, reported
 from statlens.operators.distribution import Distribution
+from statlens.operators.grouping import grouped
 from statlens.operators.joins import lookup_join
 from statlens.operators.ordering import expand_ranges
 
@@ -48,6 +49,7 @@ def _normal_scores(values: Distribution, lower_probability: str) -> DataFrame:
     )
 
 
+@grouped
 def qq_normal(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     """Every sorted value against its normal quantile (Filliben's positions), with the least-squares line."""
     return qq_normal_of(Distribution.of_present(df, name, by))
@@ -68,6 +70,7 @@ def qq_normal_of(values: Distribution) -> DataFrame:
     )
 
 
+@grouped
 def normality_test(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     """The Shapiro-Wilk ``w`` and its p-value per group, with skewness and excess kurtosis."""
     return normality_test_of(Distribution.of_present(df, name, by))

@@ -208,6 +208,8 @@ def ordered_scan(table: DataFrame | Sized, order_by: OrderBy, by: Names = None,
     """
     df = table.df if isinstance(table, Sized) else table
     by = names(by)
+    if taken := set(measures) & set(df.columns):
+        raise ValueError(f"the table already has columns called {', '.join(sorted(taken))}")
     order = sort_columns(df, order_by)
     if isinstance(table, Sized) and table.is_small:
         window = Window.partitionBy(*columns(by)).orderBy(*order)

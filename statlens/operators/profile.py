@@ -13,6 +13,7 @@ from statlens.functions.columns import (
 )
 from statlens.functions.numeric import denoised, excess_kurtosis_as, sign_label, skewness_as
 from statlens.operators.distribution import QUARTILES, Distribution
+from statlens.operators.grouping import grouped
 from statlens.operators.joins import lookup_join
 from statlens.operators.ordering import Descending, top_k_per_group
 from statlens.operators.reshape import levels_long, literal_table, numbers_long, stacked
@@ -37,6 +38,7 @@ def profile(
     return profile_categorical(df, name, by, top_n=top_n, percent=percent)
 
 
+@grouped
 def profile_numeric(df: DataFrame, name: str, by: Names = None, *, overall: bool = False) -> DataFrame:
     """Exact counts, mode, mean, spread, quartiles, fences and shape of a numeric column.
 
@@ -57,6 +59,7 @@ def profile_numeric(df: DataFrame, name: str, by: Names = None, *, overall: bool
     )
 
 
+@grouped
 def profile_categorical(
     df: DataFrame, among: Names, by: Names = None, *, top_n: int | None = None, percent: bool = True
 ) -> DataFrame:
@@ -108,6 +111,7 @@ def profile_columns(df: DataFrame, among: Names = None) -> DataFrame:
     return listed.join(found, "column_name", "left").fillna(0, ["n", "n_missing", "n_distinct"])
 
 
+@grouped
 def profile_rounded(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     """The report form of the numeric profile.
 
@@ -133,6 +137,7 @@ def profile_rounded(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     )
 
 
+@grouped
 def all_modes(df: DataFrame, among: Names, by: Names = None) -> DataFrame:
     """Every value tied for the highest count, as text, with that count and the number of values tied."""
     keys = [*names(by), "column_name"]
@@ -143,6 +148,7 @@ def all_modes(df: DataFrame, among: Names, by: Names = None) -> DataFrame:
     return lookup_join(counts.df, counts.reduced(highest), keys).where("n = highest").drop("highest")
 
 
+@grouped
 def shape_statistics(df: DataFrame, name: str, by: Names = None) -> DataFrame:
     """Skewness and excess kurtosis in three conventions, and the direction that mode, median and mean suggest."""
     figures = []

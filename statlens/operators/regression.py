@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from statlens.functions.columns import Names, columns, formulas, names
 from statlens.models.base import Model, Regressor
 from statlens.operators.correlation import pair_moments
+from statlens.operators.grouping import grouped
 from statlens.operators.ordering import Descending, with_position
 from statlens.operators.sizing import materialize
 
 
+@grouped
 def regression_scores(df: DataFrame, truth: str, estimate: str, by: Names = None) -> DataFrame:
     """``n``, ``rmse`` and ``rsq`` per group. ``rsq`` is the squared correlation, so a biased model can score 1."""
     moments = pair_moments(df, truth, estimate, by, rmse="sqrt(avg((x - y) * (x - y)))")

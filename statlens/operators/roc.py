@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statlens.functions.arrays import count_below, cumulative_sums
 from statlens.functions.columns import ColumnLike, Names, column, columns, formulas, is_finite
+from statlens.operators.grouping import grouped
 from statlens.operators.joins import lookup_join
 from statlens.operators.ordering import Descending, group_sum, ordered_scan, row_number, running_sum
 from statlens.operators.sizing import materialize
@@ -45,11 +46,13 @@ def score_steps(
     )
 
 
+@grouped
 def roc_auc(df: DataFrame, truth: ColumnLike, score: ColumnLike, by: Names = None, positive: object = 1) -> DataFrame:
     """The exact chance that a positive outscores a negative, ties counting half; null if a class is absent."""
     return score_steps(df, truth, score, by, positive).groupBy(*columns(by)).agg(*formulas(auc=AREA))
 
 
+@grouped
 def roc_curve(
     df: DataFrame, truth: ColumnLike, score: ColumnLike, by: Names = None, positive: object = 1, with_area: bool = False
 ) -> DataFrame:
@@ -64,6 +67,7 @@ def roc_curve(
     return lookup_join(curve, steps.groupBy(*columns(by)).agg(*formulas(auc=AREA)), by) if with_area else curve
 
 
+@grouped
 def approximate_roc_curve(
     df: DataFrame, truth: ColumnLike, score: ColumnLike, by: Names = None, positive: object = 1, points: int = 200
 ) -> DataFrame:

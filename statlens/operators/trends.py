@@ -12,6 +12,7 @@ from statlens.functions.numeric import step_between
 from statlens.functions.probability import student_critical
 from statlens.operators.cleaning import drop_missing
 from statlens.operators.correlation import pair_moments
+from statlens.operators.grouping import grouped
 from statlens.operators.joins import lookup_join
 from statlens.operators.ordering import group_sum, ordered_scan, running_max, running_sum, with_position
 from statlens.operators.sizing import Sized, materialize, spread
@@ -33,6 +34,7 @@ def line_series(df: DataFrame, x: str, y: str, by: Names = None) -> DataFrame:
     return with_position(materialize(means), [x], by, "point_no").select(*columns(keys), "point_no", "n", "mean")
 
 
+@grouped
 def linear_trend(
     df: DataFrame, x: str, y: str, by: Names = None, points: int = 100, confidence: float = 0.95
 ) -> DataFrame:
@@ -81,6 +83,7 @@ def _neighbourhoods(cells: Sized, by: list[str], span: Fraction) -> DataFrame:
     return answered.where("is_question").select(*columns(by), "x", "far")
 
 
+@grouped
 def smooth_trend(df: DataFrame, x: str, y: str, by: Names = None, points: int = 80, span: float = 0.75) -> DataFrame:
     """Local linear regression with tricube weights over the nearest share ``span`` of the rows, with standard errors.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlens.functions.columns import ColumnLike, Names, column, columns, finite, is_finite, names
+from statlens.operators.grouping import grouped
 
 Reduce = Callable[[np.ndarray], float]
 
@@ -45,6 +46,7 @@ def _reduce_table(table: pa.Table, keys: list[str], steps: Mapping[str, tuple[st
     return reduced
 
 
+@grouped
 def reduce_groups(df: DataFrame, value: str, by: Names, **reducers: Reducer) -> DataFrame:
     """One number per reducer for each group that has finite values.
 

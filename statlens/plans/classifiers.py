@@ -70,7 +70,11 @@ def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     "tn bigint, accuracy double, auc double, mean_hinge double, n_support bigint"
 )
 def svm_linear_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0) -> DataFrame:
-    """A linear soft-margin model of who buys. Each shopper's score, loss and support flag go to ``shopper_scores``."""
+    """A linear soft-margin model of who buys: its weights, confusion counts, ROC area and support vectors.
+
+    Each shopper's score, loss and support flag go to ``shopper_scores``. :func:`svm_tier_confusion` applies the same
+    fit to a label with more than two classes.
+    """
     shoppers = scored_shoppers(spark, data_dir, "bought IN (0, 1)")
     model = fit_svm(shoppers, BEHAVIOUR, "bought", "shopper_id", kernel="linear", c=c, gap=0.003)
     scored = model.with_scores(shoppers).selectExpr("shopper_id", "bought", "scores[0] AS score").withColumns(

@@ -18,6 +18,7 @@ from statlens.operators.sizing import spread
 from statlens.operators.user_functions import Reducer, apply_to_values, expand_groups, reduce_groups
 from statlens.sources.tables import CAR_MEASURES, read_table
 
+# The forms in which adverts state their listing time.
 LISTING_TIME_PATTERNS = ["%Y-%m-%d %H:%M:%S", "%d.%m.%Y, %H:%M:%S", "%d.%m.%Y", "%B %d, %Y %H:%M"]
 
 

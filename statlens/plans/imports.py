@@ -50,6 +50,7 @@ LEAGUE_CELLS = [
 ]
 
 _IDS_PER_SUBFOLDER = 10_000
+_LINE_DETAILS = ["line_no", "line", "misfits"]
 
 
 def _archived(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -68,13 +69,19 @@ def _file_id() -> Column:
     return F.regexp_extract("path", r"(?<=/)(-?[0-9]+)\.[^./]*$", 1).try_cast("long").alias("file_id")
 
 
+def _report_problems(rows: DataFrame, outputs: Outputs, report: str, *details: str) -> DataFrame:
+    """Write out the rows that have a ``problem``, and return all rows. The files are read only once for both."""
+    details = ("path", *details)
+    only_if_faulty = {name: F.when(F.isnotnull("problem"), F.col(name)) for name in details}
+    parsed = checkpointed(rows.select(_file_id(), "*").withColumns(only_if_faulty))
+    outputs.write_table(report, parsed.where("problem IS NOT NULL").select("file_id", "problem", *details))
+    return parsed.drop(*details)
+
+
 def _set_aside(rows: DataFrame, output_dir: str | None, report: str, *details: str) -> DataFrame:
-    """Report the rows that have a ``problem`` and return the others. The files are read only once for both."""
-    parsed = checkpointed(rows.select(_file_id(), "*"))
-    Outputs(rows.sparkSession, output_dir).write_table(
-        report, parsed.where("problem IS NOT NULL").select("file_id", "path", "problem", *details)
-    )
-    return parsed.where("problem IS NULL").drop("path", "problem", *details)
+    """Report the rows that have a ``problem`` and return the others."""
+    parsed = _report_problems(rows, Outputs(rows.sparkSession, output_dir), report, *details)
+    return parsed.where("problem IS NULL").drop("problem")
 
 
 def import_car_csv(
@@ -84,9 +91,12 @@ def import_car_csv(
     folder: str | None = None,
     schema: str | None = CAR_FIELDS,
 ) -> DataFrame:
-    """Comma-separated car files as one typed table. Faulty lines go to ``rejected_lines``; no schema infers one."""
+    """Comma-separated car files as one typed table.
+
+    With ``schema=None`` the column types are inferred. Faulty lines go to ``rejected_lines`` with their file.
+    """
     rows = delimited.read_delimited(spark, folder or _restored(spark, data_dir, "cars_csv", "csv"), schema)
-    return _set_aside(rows, output_dir, "rejected_lines", "line_no", "line", "misfits")
+    return _set_aside(rows, output_dir, "rejected_lines", *_LINE_DETAILS)
 
 
 def convert_semicolon_csv(
@@ -98,14 +108,10 @@ def convert_semicolon_csv(
     """
     outputs = Outputs(spark, output_dir)
     folder = folder or _restored(spark, data_dir, "cars_semicolon", "csv")
-    rows = checkpointed(
-        delimited.read_delimited(spark, folder, ADVERT_FIELDS, delimited.SEMICOLONS).select(_file_id(), "*")
-    )
-    details = ["path", "line_no", "line", "problem", "misfits"]
-    outputs.write_table("line_problems", rows.where("problem IS NOT NULL").select("file_id", *details))
-    export_csv(
-        rows.where(~F.col("problem").eqNullSafe(delimited.BROKEN_QUOTING)).drop(*details), outputs.path("export")
-    )
+    lines = delimited.read_delimited(spark, folder, ADVERT_FIELDS, delimited.SEMICOLONS)
+    rows = _report_problems(lines, outputs, "line_problems", *_LINE_DETAILS)
+    readable = rows.where(~F.col("problem").eqNullSafe(delimited.BROKEN_QUOTING)).drop("problem")
+    export_csv(readable, outputs.path("export"))
     return read_export(spark, outputs.path("export"))
 
 
@@ -204,9 +210,7 @@ def scrape_league_tables(
 def table_bundle_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save offers, shoppers and orders as one ``bundle``, load it again, and take stock of what was loaded."""
     folder = Outputs(spark, output_dir).path("bundle")
-    save_bundle(
-        spark, folder, {name: read_table(spark, data_dir, name) for name in ("used_cars", "shoppers", "shop_orders")}
-    )
-    return append_labelled(
-        {name: column_inventory(table) for name, table in load_bundle(spark, folder).items()}, "table_name"
-    )
+    tables = {name: read_table(spark, data_dir, name) for name in ("used_cars", "shoppers", "shop_orders")}
+    save_bundle(spark, folder, tables)
+    loaded = load_bundle(spark, folder)
+    return append_labelled({name: column_inventory(table) for name, table in loaded.items()}, "table_name")
