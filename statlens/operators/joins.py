@@ -17,12 +17,13 @@ def join_on(left: DataFrame, right: DataFrame, on: Names, how: str = "inner") ->
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner") -> DataFrame:
     """Shuffle join in which a key with more than a task's share of ``rows`` is dealt over several tasks.
 
     There cannot be more such keys than tasks, so their list is safe to broadcast, and only their lookup rows are
-    copied.
+    copied. The keys of ``rows`` are read once more to find them, so checkpoint rows whose keys are costly.
     """
+    keys = names(on)
     tasks = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
     shares = with_totals(counts, counts.agg((F.sum("_rows") / tasks).alias("_share")))
@@ -50,7 +51,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Sized, on: Names, how: str
     lookup = lookup if isinstance(lookup, Sized) else materialize(lookup)
     if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.df), keys, how)
-    return _salted_join(rows, lookup.df, keys, how)
+    return salted_join(rows, lookup.df, keys, how)
 
 
 def merge(
