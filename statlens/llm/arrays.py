@@ -83,11 +83,20 @@ def sort_keys(fields: np.ndarray) -> np.ndarray:
     return keys
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of unsigned keys. Sorting values is far faster, so each key takes its position along."""
+    position_bits = len(keys).bit_length()
+    dropped = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    tagged = np.sort(keys >> dropped << position_bits | np.arange(len(keys), dtype=np.uint64))
+    order = (tagged & (1 << position_bits) - 1).view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")] if dropped else order
+
+
 def distinct_tuples(fields: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tuples in ascending order, and each given tuple's place among them."""
     keys = sort_keys(fields)
-    order = np.argsort(keys)
-    fresh = starts_run(keys[None, order])
+    order = sorting_order(keys)
+    fresh = starts_run(keys[order][None])
     places = np.empty(len(keys), np.int64)
     places[order] = np.cumsum(fresh) - 1
     return fields.take(order[fresh], axis=1), places
@@ -96,8 +105,8 @@ def distinct_tuples(fields: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def tally(fields: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
     """The distinct tuples in ascending order, followed by their counts, or by their sums of each row of ``amounts``."""
     keys = sort_keys(fields)
-    order = np.argsort(keys)
-    starts = np.flatnonzero(starts_run(keys[None, order]))
+    order = sorting_order(keys)
+    starts = np.flatnonzero(starts_run(keys[order][None]))
     if amounts is None:
         sums = np.diff(starts, append=len(keys)).astype(np.uint64)
     else:

@@ -78,7 +78,7 @@ def _parcels(block: np.ndarray, records: np.ndarray, span: int, kind: int, sorte
     if span > 1:
         records = np.vstack([records, block.astype(np.uint64)])
     order = np.argsort(address.astype(np.min_scalar_type(address.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(starts_run(address[None, order]))
+    starts = np.flatnonzero(starts_run(address[order][None]))
     members = np.split(order, starts)[1:]
     payloads = [pack(records.take(chosen, axis=1), sorted_fields) for chosen in members]
     values = [address[order[starts]], [kind] * len(members), list(map(len, members)), payloads]

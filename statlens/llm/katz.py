@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from statlens.llm.arrays import bucket_of, hash_tuples, ranges, scramble, sort_keys, starts_run
+from statlens.llm.arrays import bucket_of, hash_tuples, ranges, scramble, starts_run
 from statlens.llm.words import LOWER_CASED, Words
 
 START, END = 0, 2**64 - 1
@@ -71,6 +71,14 @@ def normalised(total: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> tup
     return denominator, np.log10(left_over / np.maximum(1 - covered, np.finfo(float).eps))
 
 
+def _places(listed: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted hash is listed, or -1."""
+    codes, distinct = pd.factorize(np.concatenate([listed, wanted]), size_hint=len(listed))
+    places = np.full(len(distinct), -1)
+    places[codes[: len(listed)]] = np.arange(len(listed))
+    return places[codes[len(listed) :]]
+
+
 def context_starts(table: np.ndarray) -> np.ndarray:
     """Where the n-grams of each context begin in a block."""
     return np.flatnonzero(starts_run(table[:-2]))
@@ -113,26 +121,20 @@ class Level:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count, discounted probability and the context's log10 backoff weight, for n-grams that are hot or belong
         to the block ``table``. An unseen n-gram has probability 0, and an unseen context weight 1."""
-        count = self.hot_count(grams)
-        denominator, backoff = np.ones(len(count)), np.zeros(len(count))
-        if table is not None:
-            listed, wanted = np.split(sort_keys(np.hstack([table[:-1], grams])), [table.shape[1]])
-            place = np.minimum(np.searchsorted(listed, wanted), len(listed) - 1)
-            seen = listed[place] == wanted
-            count[seen] = table[-1, place[seen]]
-            # An unseen n-gram would stand next to the others of its context, if there are any.
-            unseen = np.flatnonzero(~seen)
-            for step in (0, 1):
-                place[unseen] = np.maximum(place[unseen] - step, 0)
-                unseen = unseen[(table[:-2, place[unseen]] != grams[:-1, unseen]).any(axis=0)]
-            starts = context_starts(table)
-            context = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(listed)))[place]
-            freed = np.add.reduceat(self.loss(table[-1]), starts)
-            denominator = (np.add.reduceat(table[-1], starts) + (freed == 0))[context].astype(float)
-            if backoffs is not None:
-                backoff = backoffs[context].astype(float)
-                backoff[unseen] = 0
-        slot = self.hot_contexts.get_indexer(hashed(grams[:-1]))
-        hot = np.flatnonzero(slot >= 0)
-        denominator[hot], backoff[hot] = self.denominators[slot[hot]], self.backoffs[slot[hot]]
-        return count, (count - self.loss(count)) / denominator, backoff
+        context = hashed(grams[:-1])
+        slot = self.hot_contexts.get_indexer(context)
+        denominators, weights = np.append(self.denominators, 1), np.append(self.backoffs, 0)
+        if table is None:
+            count = self.hot_count(grams)
+        else:
+            count = np.append(table[-1].view(np.int64), 0)[_places(hashed(table[:-1]), hashed(grams))]
+            unlisted = np.flatnonzero(count == 0)
+            count[unlisted] = self.hot_count(grams.take(unlisted, axis=1))
+        if backoffs is not None:
+            starts, cold = context_starts(table), np.flatnonzero(slot < 0)
+            place = _places(hashed(table[:-2].take(starts, axis=1)), context[cold])
+            slot[cold] = np.where(place < 0, -1, len(self.hot_contexts) + place)
+            total, freed = (np.add.reduceat(values, starts) for values in (table[-1], self.loss(table[-1])))
+            denominators = np.concatenate([self.denominators, total + (freed == 0), [1]])
+            weights = np.concatenate([self.backoffs, backoffs, [0]])
+        return count, (count - self.loss(count)) / denominators[slot], weights[slot]

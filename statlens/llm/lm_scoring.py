@@ -33,8 +33,9 @@ _TOTALS = 0  # (document, one amount per name below)
 _WORDS = -1  # (document, word), for the unigram score
 _AMOUNTS = ["copies", "n_tokens", "n_known", "log_counts", "cost"]
 
-# Logarithms are summed as whole multiples of this, so the order of the additions cannot change a score.
-_UNIT = 2.0**-32
+# Logarithms are summed as whole multiples of these, so the order of the additions cannot change a score. Costs need
+# be no finer than the backoff weights, which have single precision.
+_UNIT, _COST_UNIT = 2.0**-32, 2.0**-23
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class _Scorer:
         if kind == _WORDS:
             yield self._charge(tokens[0], n_known=seen.astype(float), log_counts=np.log10(count + 1) / _UNIT)
             return
-        yield self._charge(tokens[0], cost=np.log10(probability, out=backoff, where=seen) / -_UNIT)
+        yield self._charge(tokens[0], cost=np.log10(probability, out=backoff, where=seen) / -_COST_UNIT)
         if kind > 1 and not seen.all():
             yield from self._forward(kind - 1, np.delete(tokens.compress(~seen, axis=1), 1, axis=0))
 
@@ -86,8 +87,9 @@ class _Scorer:
         """From (document, text) to the first parcels."""
         order = len(self.levels.value)
         for portion in text_portions(batches, BYTES_PER_TOKEN * self.block_tokens):
-            grams, lengths = ngrams(as_bytes(portion["text"]), self.common_words.value, order)
-            documents = portion["document"].to_numpy().view(np.uint64)
+            texts = portion.sort_by("document")
+            grams, lengths = ngrams(as_bytes(texts["text"]), self.common_words.value, order)
+            documents = texts["document"].to_numpy().view(np.uint64)
             yield self._charge(documents, copies=np.ones(len(lengths)), n_tokens=lengths)
             yield from self._forward(_WORDS, np.vstack([np.repeat(documents, lengths), grams[-1]]))
             yield from self._forward(order, np.vstack([np.repeat(documents, lengths), grams]))
@@ -157,7 +159,7 @@ def score_documents(docs: DataFrame, model: KatzModel, *, key: str = "doc_id", t
     totals = stored(scorer.finish(parcels))
 
     each = totals.select("document", *formulas(**{name: f"{name} div copies" for name in _AMOUNTS[1:]}))
-    score = F.col("cost") * -_UNIT
+    score = F.col("cost") * -_COST_UNIT
     unigram_score = F.col("log_counts") * _UNIT - F.col("n_tokens") * math.log10(model.tokens + model.vocabulary + 1)
     return salted_join(texts.select("key", "document"), each, "document").select(
         F.col("key").alias(key),
