@@ -6,18 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN, _FIRST, _SECOND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of unsigned 64-bit numbers under which related inputs look independent."""
-    mixed = values ^ (values >> 30)
-    mixed *= _FIRST
-    mixed ^= mixed >> 27
-    mixed *= _SECOND
-    mixed ^= mixed >> 31
-    return mixed
+from statlens.functions.hashing import GOLDEN, scramble
 
 
 def hash_tuples(fields: Iterable[np.ndarray], count: int) -> np.ndarray:

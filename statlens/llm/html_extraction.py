@@ -22,7 +22,9 @@ from statlens.llm.words import per_text
 
 # HTML elements by the part that they play here.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = set("aside dialog footer header menu nav".split())
 _PROSE = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _CONTAINERS = set("address article center details div fieldset form main section summary table tbody td th tr".split())
@@ -241,7 +243,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
-    """Add ``text``: each page's article without menus, headers, footers, sidebars, notices, adverts, forms and comments.
+    """Add ``text``: the article without menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
     Character references are decoded, every run of white space becomes one space, and blocks are joined by a space.
     ``sigma`` is the width of the smoothing kernel, in lines. A null or empty page, or one without an article, gives an

@@ -9,7 +9,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from statlens.llm.arrays import GOLDEN, bounded_slices, offsets_of, owners, ranges, run_sums, scramble, starts_run
+from statlens.functions.hashing import GOLDEN, scramble
+from statlens.llm.arrays import bounded_slices, offsets_of, owners, ranges, run_sums, starts_run
 from statlens.llm.words import LOWER_CASED, Words
 
 # A column that adds to more than one in so many cells of a product is cheaper as part of a dense matrix.

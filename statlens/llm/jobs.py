@@ -61,7 +61,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             items_sha256="sha2(array_join(items, ','), 256)",
             contaminated="n_hit > 0",
             longest_match="coalesce(array_max(matches.length), 0)",
-            longest_match_start="get(matches.start, int(array_position(matches.length, array_max(matches.length))) - 1)",
+            longest_match_start="array_min(transform(matches, match -> struct(-match.length, match.start))).start",
         ),
     )
 

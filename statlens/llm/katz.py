@@ -17,7 +17,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from statlens.llm.arrays import bucket_of, hash_tuples, ranges, scramble, starts_run
+from statlens.functions.hashing import scramble
+from statlens.llm.arrays import bucket_of, hash_tuples, ranges, starts_run
 from statlens.llm.words import LOWER_CASED, Words
 
 START, END = 0, 2**64 - 1

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlens.functions.columns import column, formulas
-from statlens.llm.arrays import bucket_of, scramble, starts_run, tally
+from statlens.functions.hashing import scramble
+from statlens.llm.arrays import bucket_of, starts_run, tally
 from statlens.llm.exchange import PARCELS, Exchange, as_table, opened_in_portions, records_of
 from statlens.llm.katz import Level, ngrams
 from statlens.llm.language_model import BYTES_PER_TOKEN, KatzModel, block_arrays
@@ -125,7 +126,7 @@ class _Scorer:
 
 
 def _numbered(texts: DataFrame) -> DataFrame:
-    """Add ``document``, a number that only rows with the same key and text share. Unique ids pack best, so they serve."""
+    """Add ``document``, a number that only rows with the same key and text share. Unique ids pack best."""
     fingerprint = F.xxhash64("key", "text")
     if not isinstance(texts.schema["key"].dataType, T.IntegralType):
         return texts.withColumn("document", fingerprint)

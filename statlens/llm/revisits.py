@@ -67,7 +67,7 @@ def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
     # Latin-1 has one character per byte, so positions in the text are positions in the record.
     rows = raw.select(column(record).cast("binary").alias("bytes"))
     rows = rows.withColumn("heads", F.expr(r"substring_index(decode(bytes, 'ISO-8859-1'), '\r\n\r\n', 2)"))
-    rows = rows.withColumn("warc", F.expr(r"if(startswith(heads, 'WARC/'), substring_index(heads, '\r\n\r\n', 1), NULL)"))
+    rows = rows.withColumn("warc", F.when(F.col("heads").like("WARC/%"), F.substring_index("heads", "\r\n\r\n", 1)))
     rows = rows.withColumn("block", F.expr("substr(heads, length(warc) + 5)"))
     rows = rows.withColumns(
         {
@@ -107,18 +107,10 @@ def _with_merged_headers(pairs: DataFrame) -> DataFrame:
     """Add ``merged``: the stored headers, with those replaced or added that the 304 is allowed to set."""
     connection = "concat_ws(',', filter(headers, field -> lower(field.name) = 'connection').value)"
     protected = F.concat(F.lit(HOP_BY_HOP + ABOUT_PAYLOAD), F.split(F.lower(F.expr(connection)), r"\s*,\s*"))
-    steps = {
-        "protected": protected,
-        "updates": F.expr("filter(nvl(headers, array()), field -> NOT array_contains(protected, lower(field.name)))"),
-        "merged": F.expr(
-            """concat(
-                filter(nvl(kept_headers, array()), old -> NOT exists(updates, new -> lower(new.name) = lower(old.name))),
-                updates)"""
-        ),
-    }
-    for name, value in steps.items():
-        pairs = pairs.withColumn(name, value)
-    return pairs
+    updates = "filter(nvl(headers, array()), field -> NOT array_contains(protected, lower(field.name)))"
+    others = "filter(nvl(kept_headers, array()), old -> NOT exists(updates, new -> lower(new.name) = lower(old.name)))"
+    updated = pairs.withColumn("protected", protected).withColumn("updates", F.expr(updates))
+    return updated.withColumn("merged", F.expr(f"concat({others}, updates)"))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlens.functions.columns import ColumnLike, column
+from statlens.llm.tables import boxed
 from statlens.llm.transfers import Transfer, cheapest_transfers
 from statlens.operators.ordering import ordered_scan, running_sum
 from statlens.operators.reshape import literal_table
@@ -108,7 +109,7 @@ class Layout:
         paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file.path)) for file in self.files]
         scan = self.spark.read.schema(self.schema).parquet(*paths)
         file = scan.metadataColumn("_metadata")
-        rows = scan.select(F.struct("*").alias("row"), file["file_path"].alias("path"), file["row_index"].alias("index"))
+        rows = boxed(scan, path=file["file_path"], index=file["row_index"])
         placed = rows.join(F.broadcast(literal_table(self.spark, self.files, _FILES)), "path")
         return placed.select("row", "shard", (F.col("first_slot") + F.col("index")).alias("slot"))
 

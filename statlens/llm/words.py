@@ -16,7 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from statlens.functions.columns import ColumnLike, column
-from statlens.llm.arrays import GOLDEN, bounded_slices, offsets_of, ranges, run_sums, scramble
+from statlens.functions.hashing import GOLDEN, scramble
+from statlens.llm.arrays import bounded_slices, offsets_of, ranges, run_sums
 
 _SPACE = ord(" ")
 _WHITE_SPACE = b" \t\n\v\f\r"

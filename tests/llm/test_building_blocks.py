@@ -52,7 +52,8 @@ def test_packing_is_an_exact_round_trip_in_any_order(tuples, sorted_fields, asce
 
 
 def test_slices_cover_everything_and_give_a_heavy_item_its_own():
-    assert list(bounded_slices(np.array([1, 1, 9, 1, 1, 1]), 4, 2)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    slices = bounded_slices(np.array([1, 1, 9, 1, 1, 1]), 4, 2)
+    assert list(slices) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
 
 def test_portions_join_small_batches_and_lose_no_row():

@@ -28,8 +28,9 @@ def stages(spark, larger_sample_dir, tmp_path_factory):
     docs = records(larger_sample_dir, "documents")
     good = {label["doc_id"] for label in records(larger_sample_dir, "labels") if label["quality"]}
     clean = [" ".join(reversed(doc["text"].split())) for doc in docs if doc["doc_id"] in good and doc["n_chars"] > 2000]
+    item = records(larger_sample_dir, "benchmark")[0]["text"]
     # Made up for the test: a clean text, its copies, a leak, deliberately corrupted text and a very long text.
-    planted = [clean[0], clean[0], clean[0] + " extra", clean[1] + " " + records(larger_sample_dir, "benchmark")[0]["text"]]
+    planted = [clean[0], clean[0], clean[0] + " extra", clean[1] + " " + item]
     planted += [clean[2].replace(" ", "$$$ "), " ".join(clean[3:]), None, ""]
     docs += [{"doc_id": 10_000 + n, "text": text} for n, text in enumerate(planted)]
     docs += [{"doc_id": 10_000, "text": clean[0]}, {"text": clean[2]}]

@@ -16,6 +16,7 @@ from tests.support import assert_rows, records
 BLOCKS = ["A headline", *[" ".join(prose(n, length)) for n, length in enumerate([80, 1, 120, 60, 2])]]
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
+SOUP = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <article> <h1> <svg> </svg> <![x <!-- < &#x; word".split()
 NOISE = " ".join(["unwanted"] * 25)
 
 LAYOUTS = {
@@ -55,9 +56,7 @@ def test_smoothing_and_clustering():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from(
-    "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <article> </article> <h1> <svg> </svg> <![x <!-- < &#x; word".split()
-)))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_tidy_text(parts):
     text = main_text(" ".join(parts))
     assert text == " ".join(text.split())

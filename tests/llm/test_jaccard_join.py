@@ -74,7 +74,8 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 
 def test_one_row_of_each_group_stays_unchanged(spark):
     long, short = prose(0, 150_000), " ".join(prose(1, 50))
-    staying = [(1, " ".join(long)), (3, " ".join(long[:100_000])), (5, short), (5, "other"), (6, None), (6, None), (7, "")]
+    staying = [(1, " ".join(long)), (3, " ".join(long[:100_000])), (5, short), (5, "other")]
+    staying += [(6, None), (6, None), (7, "")]
     going = [(2, " ".join(long[9:])), (5, short), (None, short), (8, short + " more")]
     docs = with_clashes(table(spark, staying + going))
     kept = drop_near_duplicates(docs)

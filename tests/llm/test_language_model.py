@@ -63,7 +63,8 @@ class Textbook:
 
 
 TRAINING = [" ".join(prose(n, n)) for n in range(90)] + ["Always the same line"] * 60 + ["", None]
-SCORED = [*enumerate(TRAINING[::7]), (None, "never seen words"), (None, None), (1, "ALWAYS the other"), (50, ""), (50, "")]
+SCORED = [*enumerate(TRAINING[::7]), (None, "never seen words"), (None, None)]
+SCORED += [(1, "ALWAYS the other"), (50, ""), (50, "")]
 
 
 def test_good_turing_losses_by_hand():

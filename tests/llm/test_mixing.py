@@ -62,7 +62,8 @@ def test_empty_table_and_wrong_weights(spark):
 
 
 def test_job_on_sample_documents(spark, larger_sample_dir):
-    docs = {doc["doc_id"]: (doc["source"], len(words_of(doc["text"]))) for doc in records(larger_sample_dir, "documents")}
+    rows = records(larger_sample_dir, "documents")
+    docs = {doc["doc_id"]: (doc["source"], len(words_of(doc["text"]))) for doc in rows}
     sizes, squares, taken = Counter(), Counter(), Counter()
     for source, size in docs.values():
         sizes[source] += size

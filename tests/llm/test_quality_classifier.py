@@ -44,7 +44,8 @@ def test_scores_are_votes_of_the_exact_neighbours(spark, model):
 def test_unseen_junk_goes_and_other_rows_stay_unchanged(spark, model):
     long_junk = made_up(1000) + " " + " ".join([made_up(1001)] * 3000)
     good = [(None, made_up(number)) for number in range(1000, 1040, 2)] + [(1, None), (1, None), (2, " ")]
-    docs = with_clashes(table(spark, good + [(3, made_up(number)) for number in range(1001, 1040, 2)] + [(4, long_junk)]))
+    junk = [(3, made_up(number)) for number in range(1001, 1040, 2)] + [(4, long_junk)]
+    docs = with_clashes(table(spark, good + junk))
     kept = model.keep_good(docs, least_score=0.3)
     assert kept.columns == docs.columns and "Exchange" not in physical_plan(kept)
     assert_rows(kept, [(*row, *CLASHING) for row in good])

@@ -46,11 +46,12 @@ def test_growing_moves_one_share_and_unchanged_shards_keep_their_files(spark, tm
     draw = random.Random(0)
     texts = ["é" * draw.randrange(40) for _ in range(900)]
     three = reshard(Layout.of(numbered(spark, texts)), 3, str(tmp_path / "three shards"))
-    total = sum(shard_bytes(three).values())
+    sizes = shard_bytes(three)
+    total = sizes.total()
     moved = sum(block.bytes for block in plan_blocks(three, 4) if block.source != block.target)
     assert abs(moved - total / 4) <= 96
 
-    halved = reshard(three, [*map(shard_bytes(three).get, (0, 1)), *[shard_bytes(three)[2] / 2] * 2], str(tmp_path / "b"))
+    halved = reshard(three, [sizes[0], sizes[1], sizes[2] / 2, sizes[2] / 2], str(tmp_path / "b"))
     assert [file for file in halved.files if file.shard < 2] == [file for file in three.files if file.shard < 2]
     assert abs(shard_bytes(halved)[3] - total / 6) <= 96
     loaded = Layout.load(spark, str(tmp_path / "b"))
