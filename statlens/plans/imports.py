@@ -1,7 +1,8 @@
 """Loading landing folders of CSV, text, JSON, XML, workbook and HTML files, and bundling tables.
 
-Each job reads the ``folder`` it is given, whose files are named by their id. Without one, it first restores the
-files of its kind from the archive table ``import_files``. What cannot be loaded is written to ``output_dir``.
+Each job reads the ``folder`` it is given, and its rows then name their file in ``path``; ``file_id`` is the number in
+a name such as ``17.csv``. Without a folder, it first restores the files of its kind from the archive table
+``import_files``. What cannot be loaded is written to ``output_dir``.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlens.functions.columns import formulas
+from statlens.functions.columns import columns, formulas
 from statlens.functions.parsing import parse_integer
 from statlens.operators.profile import column_inventory
 from statlens.operators.sets import append_labelled
@@ -65,22 +66,24 @@ def _restored(spark: SparkSession, data_dir: str, kind: str, extension: str) ->
     return folder
 
 
-def _file_id() -> Column:
-    return F.regexp_extract("path", r"(?<=/)(-?[0-9]+)\.[^./]*$", 1).try_cast("long").alias("file_id")
+def _origin(folder: str | None) -> list[Column]:
+    """The columns that say which file a row comes from. The paths of restored files would mean nothing."""
+    file_id = F.regexp_extract("path", r"(?<=/)(-?[0-9]+)\.[^./]*$", 1).try_cast("long").alias("file_id")
+    return [file_id, F.col("path")] if folder else [file_id]
 
 
-def _report_problems(rows: DataFrame, outputs: Outputs, report: str, *details: str) -> DataFrame:
+def _report_problems(rows: DataFrame, folder: str | None, outputs: Outputs, report: str, *details: str) -> DataFrame:
     """Write out the rows that have a ``problem``, and return all rows. The files are read only once for both."""
-    details = ("path", *details)
-    only_if_faulty = {name: F.when(F.isnotnull("problem"), F.col(name)) for name in details}
-    parsed = checkpointed(rows.select(_file_id(), "*").withColumns(only_if_faulty))
-    outputs.write_table(report, parsed.where("problem IS NOT NULL").select("file_id", "problem", *details))
-    return parsed.drop(*details)
+    fault = F.when(F.isnotnull("problem"), F.struct("path", *details)).alias("_fault")
+    content = columns([name for name in rows.columns if name not in ("path", *details)])
+    parsed = checkpointed(rows.select(*_origin(folder), *content, fault))
+    outputs.write_table(report, parsed.where("problem IS NOT NULL").select("file_id", "problem", "_fault.*"))
+    return parsed.drop("_fault")
 
 
-def _set_aside(rows: DataFrame, output_dir: str | None, report: str, *details: str) -> DataFrame:
+def _set_aside(rows: DataFrame, folder: str | None, output_dir: str | None, report: str, *details: str) -> DataFrame:
     """Report the rows that have a ``problem`` and return the others."""
-    parsed = _report_problems(rows, Outputs(rows.sparkSession, output_dir), report, *details)
+    parsed = _report_problems(rows, folder, Outputs(rows.sparkSession, output_dir), report, *details)
     return parsed.where("problem IS NULL").drop("problem")
 
 
@@ -96,7 +99,7 @@ def import_car_csv(
     With ``schema=None`` the column types are inferred. Faulty lines go to ``rejected_lines`` with their file.
     """
     rows = delimited.read_delimited(spark, folder or _restored(spark, data_dir, "cars_csv", "csv"), schema)
-    return _set_aside(rows, output_dir, "rejected_lines", *_LINE_DETAILS)
+    return _set_aside(rows, folder, output_dir, "rejected_lines", *_LINE_DETAILS)
 
 
 def convert_semicolon_csv(
@@ -107,9 +110,9 @@ def convert_semicolon_csv(
     Whatever can be read of a line is kept; its faults are listed in ``line_problems``.
     """
     outputs = Outputs(spark, output_dir)
-    folder = folder or _restored(spark, data_dir, "cars_semicolon", "csv")
-    lines = delimited.read_delimited(spark, folder, ADVERT_FIELDS, delimited.SEMICOLONS)
-    rows = _report_problems(lines, outputs, "line_problems", *_LINE_DETAILS)
+    source = folder or _restored(spark, data_dir, "cars_semicolon", "csv")
+    lines = delimited.read_delimited(spark, source, ADVERT_FIELDS, delimited.SEMICOLONS)
+    rows = _report_problems(lines, folder, outputs, "line_problems", *_LINE_DETAILS)
     readable = rows.where(~F.col("problem").eqNullSafe(delimited.BROKEN_QUOTING)).drop("problem")
     export_csv(readable, outputs.path("export"))
     return read_export(spark, outputs.path("export"))
@@ -118,7 +121,7 @@ def convert_semicolon_csv(
 def import_text_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The numbered lines of all text files."""
     lines = read_lines(spark, folder or _restored(spark, data_dir, "plain_text", "txt"))
-    return lines.select(_file_id(), F.col("line_no").cast("int"), "line")
+    return lines.select(*_origin(folder), F.col("line_no").cast("int"), "line")
 
 
 def import_json_records(
@@ -127,7 +130,7 @@ def import_json_records(
     """Nested student records from JSON files as one flat table. Broken files go to ``unreadable_files``."""
     files = read_files(spark, folder or _restored(spark, data_dir, "json_records", "json"))
     return (
-        _set_aside(parse_json_records(files, STUDENT_FIELDS), output_dir, "unreadable_files")
+        _set_aside(parse_json_records(files, STUDENT_FIELDS), folder, output_dir, "unreadable_files")
         .select("*", "home.*")
         .drop("home")
     )
@@ -138,7 +141,7 @@ def import_json_arrays(
 ) -> DataFrame:
     """Ragged JSON arrays of arrays as coordinates and values. Broken files go to ``unreadable_files``."""
     files = read_files(spark, folder or _restored(spark, data_dir, "json_array", "json"))
-    return _set_aside(parse_json_arrays(files), output_dir, "unreadable_files")
+    return _set_aside(parse_json_arrays(files), folder, output_dir, "unreadable_files")
 
 
 def import_xml_records(
@@ -148,13 +151,13 @@ def import_xml_records(
     files = read_files(spark, folder or _restored(spark, data_dir, "films_xml", "xml"))
     # The archive holds decoded text, so restored files are UTF-8 whatever they declare.
     films = parse_xml_records(files, "film", FILM_FIELDS, {"film_no": "no"}, encoding=None if folder else "utf-8")
-    return _set_aside(films, output_dir, "unreadable_files")
+    return _set_aside(films, folder, output_dir, "unreadable_files")
 
 
 def workbook_sheets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sheets of every workbook, empty ones too, and for an unreadable workbook its ``problem``."""
     files = read_files(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
-    return list_sheets(files).select(_file_id(), "sheet_no", "sheet_name", "problem")
+    return list_sheets(files).select(*_origin(folder), "sheet_no", "sheet_name", "problem")
 
 
 def import_workbook_range(
@@ -169,8 +172,8 @@ def import_workbook_range(
 ) -> DataFrame:
     """The non-empty cells of one range of every workbook's sheets. Broken files go to ``unreadable_files``."""
     files = read_files(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
-    rows = _set_aside(parse_workbooks(files, sheet, cell_range, header, max_rows), output_dir, "unreadable_files")
-    return rows.select("file_id", "sheet_no", "sheet_name", "row_no", F.inline("cells"))
+    rows = parse_workbooks(files, sheet, cell_range, header, max_rows)
+    return _set_aside(rows, folder, output_dir, "unreadable_files").select("*", F.inline("cells")).drop("cells")
 
 
 def race_team_report(
@@ -179,7 +182,7 @@ def race_team_report(
     """Ranking points (100 over the finishing place) and points per team, from all workbooks of race results."""
     files = read_files(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
     records = as_records(parse_workbooks(files, sheet=1), "team string, finish double, points double")
-    results = _set_aside(records, output_dir, "unreadable_files").withColumn(
+    results = _set_aside(records, folder, output_dir, "unreadable_files").withColumn(
         "ranking", F.expr("try_divide(100, finish)")
     )
     return results.groupBy("team").agg(

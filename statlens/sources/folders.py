@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import codecs
 import math
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,7 +20,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from statlens.functions.columns import formulas
 from statlens.operators.joins import lookup_join
-from statlens.operators.reshape import literal_table
 from statlens.operators.sizing import checkpointed
 from statlens.sources.versions import make_folder
 
@@ -25,6 +27,7 @@ WHOLE_FILE_BYTES = 64 * 2**20
 
 _BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_OPEN = 64 * 2**10
+_ROWS_PER_BATCH = 10_000
 
 
 def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -44,32 +47,59 @@ def _packed(files: DataFrame, sizes: Row) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every file of a folder and its subfolders as ``(path, length, content)``."""
+    """Every file of a folder and its subfolders as ``(path, length, content)``.
+
+    As everywhere in Spark, names that begin with '_' or '.' mark unfinished or auxiliary files, which are not read.
+    """
     files = _scan(spark, folder, pattern)
     sizes = _measure(files)
     if sizes["files"] == len(files._jdf.inputFiles()):
         return _packed(files, sizes)
     # Spark lists empty files but does not scan them. An empty delivery is a fault worth reporting, so they are added.
-    listed = literal_table(spark, [(re.sub("^file:/+", "file:/", path),) for path in files.inputFiles()], "path string")
-    empty = listed.join(files.select("path"), "path", "left_anti").selectExpr("path", "0", "X''")
+    empty = _listing(files).join(files.select("path"), "path", "left_anti").selectExpr("path", "0", "X''")
     return _packed(files, sizes).union(empty)
 
 
-def _lines_of_large_files(lines: DataFrame) -> DataFrame:
-    """Number lines that several tasks have read: by their place in the split, plus the lines of earlier splits."""
+def _listing(files: DataFrame) -> DataFrame:
+    """Spark's own list of a scan's files as a table. The list stays in the JVM."""
+    spark = files.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", "^file:/+", "file:/").alias("path"))
+
+
+def _lines_of_large_files(pieces: DataFrame, lone_cr: bool) -> DataFrame:
+    """Turn what several tasks have read between line feeds into the lines that reading the whole file gives.
+
+    A line's number is its place in the split plus the lines of earlier splits. The reader hides a leading byte order
+    mark, and whether the file ends with a line feed. Both follow from the bytes that the pieces leave unexplained.
+    """
+    bare = r"regexp_replace(value, r'\r\z', '')"
+    lines = pieces.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size AS size",
+        "_metadata.file_block_start AS split",
+        "octet_length(value) + 1 AS bytes",
+        rf"endswith(value, '\r') AND NOT {lone_cr} AS had_cr",
+        rf"posexplode(if({lone_cr}, split({bare}, '\r'), array({bare}))) AS (part, line)",
+    )
     # The split layout and the running ids belong to one particular scan, so that scan is stored.
-    stored = checkpointed(
-        lines.selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS id",
-            "line",
-        )
+    stored = checkpointed(lines.withColumn("id", F.monotonically_increasing_id()))
+    splits = stored.groupBy("path", "split", "size").agg(
+        *formulas(last_id="max(id)", lines="count(1)", bytes="sum(if(part = 0, bytes, 0))")
+    )
+    file = Window.partitionBy("path")
+    facts = splits.select(
+        "path",
+        "split",
+        (F.sum("lines").over(file.orderBy("split")) - F.col("last_id")).alias("shift"),
+        F.sum("lines").over(file).alias("last_no"),
+        (F.col("size") - F.sum("bytes").over(file)).alias("unexplained"),
     )
-    splits = stored.groupBy("path", "split").agg(*formulas(last_id="max(id)", lines="count(1)"))
-    upto = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
-    shifts = splits.select("path", "split", (upto - F.col("last_id")).alias("shift"))
-    return lookup_join(stored, shifts, ["path", "split"]).selectExpr("path", "id + shift AS line_no", "line")
+    mark = r"if(line_no = 1 AND unexplained > 0, '\uFEFF', '')"
+    final_cr = r"if(line_no = last_no AND had_cr AND unexplained IN (-1, 2), '\r', '')"
+    numbered = lookup_join(stored, facts, ["path", "split"]).withColumn("line_no", F.expr("id + shift"))
+    return numbered.selectExpr("path", "line_no", f"concat({mark}, line, {final_cr}) AS line")
 
 
 def read_lines(
@@ -83,8 +113,9 @@ def read_lines(
     """The lines of all UTF-8 files under a folder as ``(path, line_no, line)``, numbered from 1 within each file.
 
     A line ends at LF, at CRLF and, with ``lone_cr``, at a CR on its own. Files up to ``whole_file_bytes`` are read
-    whole, which needs no shuffle; larger ones are split over tasks.
+    whole, which needs no shuffle; larger ones are split over tasks at their line feeds. The lines are the same.
     """
+    whole_file_bytes = max(whole_file_bytes, len(codecs.BOM_UTF8))
     files = _scan(spark, folder, pattern)
     sizes = _measure(files)
     line_break = r"\r\n|\n|\r" if lone_cr else r"\r\n|\n"
@@ -93,9 +124,9 @@ def read_lines(
     lines = lines.selectExpr("path", "pos + 1L AS line_no", "col AS line")
     if (sizes["largest"] or 0) <= whole_file_bytes:
         return lines
-    large = spark.read.text(folder, lineSep=None if lone_cr else "\n", recursiveFileLookup=True, pathGlobFilter=pattern)
+    large = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
     large = large.where(F.col("_metadata.file_size") > whole_file_bytes)
-    return lines.unionByName(_lines_of_large_files(large.withColumn("line", F.regexp_replace("value", r"\r\z", ""))))
+    return lines.unionByName(_lines_of_large_files(large, lone_cr))
 
 
 def parse_files(
@@ -105,14 +136,17 @@ def parse_files(
     fields = T.StructType.fromDDL(f"path string, problem string, {schema}")
     layout = to_arrow_schema(fields)
 
+    def rows_of(path: pa.Scalar, content: pa.Scalar) -> list[dict]:
+        origin = {"path": path.as_py()}
+        try:
+            return [origin | row for row in parse(content.as_py() or b"")]
+        except faults as fault:
+            return [origin | {"problem": f"{type(fault).__name__}: {fault}"}]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                try:
-                    rows = list(parse(content.as_py() or b""))
-                except faults as fault:
-                    rows = [{"problem": f"{type(fault).__name__}: {fault}"}]
-                yield pa.RecordBatch.from_pylist([{"path": path, **row} for row in rows], layout)
+        rows = (row for batch in batches for file in zip(*batch.columns) for row in rows_of(*file))
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, layout)
 
     return files.select("path", "content").mapInArrow(run, fields)
 
@@ -126,12 +160,13 @@ def restore_files(files: DataFrame, folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
+        create_once = cache(system.create_dir)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 target = posixpath.normpath(f"{root}/{name}")
                 if not target.startswith(f"{posixpath.normpath(root)}/"):
                     raise ValueError(f"{name!r} lies outside the folder")
-                system.create_dir(posixpath.dirname(target))
+                create_once(posixpath.dirname(target))
                 draft = f"{posixpath.dirname(target)}/_{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
                     stream.write(content.as_py() or b"")

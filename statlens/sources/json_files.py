@@ -1,81 +1,95 @@
-"""JSON files that hold one array each. They are parsed as variants, so no value is coerced to another type."""
+"""JSON files that hold one array each.
 
-from __future__ import annotations
+A file is decoded element by element, so only its text and the declared fields are ever in memory. No value is
+coerced to another type, and of a repeated key the last value counts.
+"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from __future__ import annotations
 
-from statlens.functions.arrays import with_value
+import json
+import re
+from collections.abc import Callable, Iterator
+from decimal import Decimal
 
-_END = "end of file"
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
+from statlens.sources.folders import parse_files
 
-def _items(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
+_FAULTS = (ValueError, RecursionError)
+_OPENING = re.compile(r"[ \t\n\r]*\[[ \t\n\r]*(\][ \t\n\r]*\Z)?")
+_AFTER_ELEMENT = re.compile(r"[ \t\n\r]*(?:,[ \t\n\r]*|(\][ \t\n\r]*\Z))")
+_INTEGER_BITS = {T.ByteType(): 8, T.ShortType(): 16, T.IntegerType(): 32, T.LongType(): 64}
 
 
-def _is_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "map<string, variant>").isNotNull()
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
-def _typed(value: Column, kind: T.DataType) -> Column:
-    """A JSON value as the declared type, or null if it is of another one."""
-    if isinstance(kind, T.StructType):
-        members = {field: F.try_variant_get(value, f'$["{field.name}"]', "variant") for field in kind}
-        return F.struct(*[_typed(member, field.dataType).alias(field.name) for field, member in members.items()])
-    if isinstance(kind, T.ArrayType):
-        fitting = F.forall(
-            _items(value), lambda item: F.is_variant_null(item) | _typed(item, kind.elementType).isNotNull()
-        )
-        return F.when(fitting, F.transform(_items(value), lambda item: _typed(item, kind.elementType)))
-    found = F.schema_of_variant(value)
-    if isinstance(kind, T.IntegralType):
-        fits = found == "BIGINT"
-    elif isinstance(kind, T.NumericType):
-        fits = found.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    else:
-        fits = found == ("BOOLEAN" if isinstance(kind, T.BooleanType) else "STRING")
-    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
+def _whole_number(digits: str) -> int | float:
+    """Python refuses very long integers, which are valid JSON all the same."""
+    return int(digits) if len(digits) < 40 else float(digits)
 
 
-def _top_level_items(content: Column) -> Column:
-    """The elements of a file's array, or null if the file as a whole is not one valid JSON array."""
-    # The parser stops after the first value, so text behind it is caught by requiring a marker to come next.
-    marked = F.try_parse_json(F.concat(F.lit("["), content.cast("string"), F.lit(f', "{_END}"]')))
+def _elements(content: bytes) -> Iterator[object]:
+    """The elements of a file's array. Raises ``ValueError`` unless the file as a whole is one valid array."""
+    text, decoder = content.decode(), json.JSONDecoder(parse_int=_whole_number, parse_constant=_refuse_constant)
+    position, border = 0, _OPENING.match(text)
+    while border and not border[1]:
+        element, position = decoder.raw_decode(text, border.end())
+        yield element
+        border = _AFTER_ELEMENT.match(text, position)
+    if not border:
+        raise ValueError(f"not one JSON array: unexpected text after character {position}")
 
-    def first_if_marked(parts: Column) -> Column:
-        intact = (F.array_size(parts) == 2) & (F.get(parts, 1).try_cast("string") == _END)
-        return F.when(intact, _items(parts[0]))
 
-    return with_value(_items(marked), first_if_marked)
+def _reader(kind: T.DataType) -> Callable[[object], object]:
+    """A function that gives a JSON value as the declared type, or ``None`` if it is of another one."""
+    if isinstance(kind, T.StructType):
+        members = {field.name: _reader(field.dataType) for field in kind}
+        return lambda value: {n: read(value.get(n)) for n, read in members.items()} if type(value) is dict else None
+    if isinstance(kind, T.ArrayType):
+        read = _reader(kind.elementType)
 
+        def read_all(value: object) -> list | None:
+            items = list(map(read, value)) if type(value) is list else None
+            return items if items is not None and items.count(None) == value.count(None) else None
 
-def _rows(files: DataFrame, items: Column, expected: str) -> DataFrame:
-    """One row per item with its ``item_no`` from 1, or a single ``problem`` row where ``items`` is null."""
+        return read_all
+    if isinstance(kind, T.IntegralType):
+        limit = 2 ** (_INTEGER_BITS[kind] - 1)
+        return lambda value: value if type(value) is int and -limit <= value < limit else None
+    if isinstance(kind, T.DecimalType):
 
-    def entry(problem: str | None, item: Column | None) -> Column:
-        return F.struct(F.lit(problem).alias("problem"), F.lit(item).alias("item"))
+        def read_decimal(value: object) -> Decimal | None:
+            rounded = Decimal(f"{Decimal(str(value)):.{kind.scale}f}") if type(value) in (int, float) else None
+            return rounded if rounded is not None and abs(rounded) < 10 ** (kind.precision - kind.scale) else None
 
-    refusal = F.array(entry(f"not a valid JSON array of {expected}", None))
-    entries = files.select(
-        "path", F.posexplode(F.coalesce(F.transform(items, lambda item: entry(None, item)), refusal))
-    )
-    return entries.selectExpr("path", "col.problem", "pos + 1 AS item_no", "col.item")
+        return read_decimal
+    if isinstance(kind, T.NumericType):
+        return lambda value: float(value) if type(value) in (int, float) else None
+    if isinstance(kind, T.BooleanType):
+        return lambda value: value if type(value) is bool else None
+    if isinstance(kind, T.StringType):
+        # An escape may name half of a surrogate pair, which UTF-8 cannot hold.
+        return lambda value: value.encode(errors="replace").decode() if type(value) is str else None
+    raise ValueError(f"JSON has no values of type {kind.simpleString()}; read them as text and convert them")
 
 
 def parse_json_records(files: DataFrame, schema: str) -> DataFrame:
     """One row per object of each ``(path, content)`` file, with the fields of a declared schema.
 
-    A field that is absent or of another type is null. An unreadable file, which includes one that
-    repeats a key within an object, gives one row with a ``problem``.
+    A field that is absent or of another type is null. An unreadable file gives one row with a ``problem``.
     """
-    kind = T.StructType.fromDDL(schema)
-    records = with_value(
-        _top_level_items(F.col("content")),
-        lambda items: F.when(F.forall(items, _is_object), F.transform(items, lambda item: _typed(item, kind))),
-    )
-    return _rows(files, records, "objects").select("path", "problem", "item.*")
+    read = _reader(T.StructType.fromDDL(schema))
+
+    def records(content: bytes) -> Iterator[dict]:
+        for record in map(read, _elements(content)):
+            if record is None:
+                raise ValueError("not an array of objects")
+            yield record
+
+    return parse_files(files, records, schema, _FAULTS)
 
 
 def parse_json_arrays(files: DataFrame, cell_type: str = "int") -> DataFrame:
@@ -83,12 +97,15 @@ def parse_json_arrays(files: DataFrame, cell_type: str = "int") -> DataFrame:
 
     A file of any other shape gives one row with a ``problem``.
     """
-    kind = T.ArrayType(T.DataType.fromDDL(cell_type))
-    typed = F.transform(_top_level_items(F.col("content")), lambda row: _typed(row, kind))
-    whole = with_value(typed, lambda rows: F.when(F.forall(rows, lambda row: row.isNotNull()), rows))
-    cells = _rows(files, whole, f"arrays of {cell_type}").select(
-        "path", "problem", "item_no", F.posexplode_outer("item")
-    )
-    return cells.where("problem IS NOT NULL OR pos IS NOT NULL").selectExpr(
-        "path", "problem", "if(problem IS NULL, item_no, NULL) AS row_no", "pos + 1 AS col_no", "col AS cell"
-    )
+    read = _reader(T.ArrayType(T.DataType.fromDDL(cell_type)))
+
+    def rows(content: bytes) -> Iterator[dict]:
+        for row_no, cells in enumerate(map(read, _elements(content)), start=1):
+            if cells is None:
+                raise ValueError(f"not an array of arrays of {cell_type}")
+            if cells:
+                yield {"row_no": row_no, "cells": cells}
+
+    parsed = parse_files(files, rows, f"row_no int, cells array<{cell_type}>", _FAULTS)
+    cells = parsed.selectExpr("path", "problem", "row_no", "posexplode_outer(cells)")
+    return cells.selectExpr("path", "problem", "row_no", "pos + 1 AS col_no", "col AS cell")

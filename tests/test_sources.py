@@ -6,12 +6,14 @@ from itertools import product
 import pytest
 
 from statlens.operators.reshape import literal_table
+from statlens.plans import imports
 from statlens.session import overridden
 from statlens.sources import versions
 from statlens.sources.bundles import load_bundle, save_bundle
 from statlens.sources.csv_export import export_csv, read_export
 from statlens.sources.delimited import SEMICOLONS, read_delimited
 from statlens.sources.folders import read_files, read_lines, restore_files
+from statlens.sources.json_files import parse_json_arrays, parse_json_records
 from statlens.sources.workbooks import list_sheets
 from tests.support import assert_rows, rows_of
 from tests.workbook_maker import workbook
@@ -31,6 +33,41 @@ def test_a_file_split_over_tasks_is_numbered_like_a_whole_one(spark, tmp_path, l
         assert_rows(read_lines(spark, str(tmp_path), lone_cr=lone_cr, whole_file_bytes=100), whole)
 
 
+@pytest.mark.parametrize("lone_cr", [True, False])
+def test_both_line_readers_agree_on_marks_and_final_breaks(spark, tmp_path, lone_cr):
+    ends = ["", "\n", "\r", "\r\n", "\r\r", "\n\r", "\r\r\n"]
+    for number, parts in enumerate(product(["", "\ufeff", "\ufeff\ufeff", "\ufeff\n", "\r"], ["ab\r\nä"], ends)):
+        (tmp_path / f"{number}.txt").write_bytes("".join(parts).encode())
+    whole = rows_of(read_lines(spark, str(tmp_path), lone_cr=lone_cr))
+    assert {"\ufeffab", "ä" if lone_cr else "ä\r"} <= {line for *_, line in whole}
+    assert_rows(read_lines(spark, str(tmp_path), lone_cr=lone_cr, whole_file_bytes=0), whole)
+
+
+def test_a_json_array_of_140_mib_loads_whole(spark, tmp_path):
+    with open(tmp_path / "large.json", "w") as file:
+        file.writelines(f'{"," if n else "["}{{"no": {n}, "note": "{"x" * 1030}"}}' for n in range(140_000))
+        file.write("]")
+    records = parse_json_records(read_files(spark, str(tmp_path)), "no int")
+    assert_rows(records.selectExpr("count(DISTINCT no)", "count(problem)"), [(140_000, 0)])
+
+
+def test_repeated_keys_are_valid_json_and_trailing_text_is_not(spark):
+    def files(*texts):
+        rows = [(str(number), text.encode()) for number, text in enumerate(texts)]
+        return literal_table(spark, rows, "path string, content binary")
+
+    valid = files('[{"no": 1, "no": 2, "x": 1, "x": 2}] \n', f'[{{"no": {"9" * 5000}, "s": "\\ud800"}}]')
+    assert_rows(parse_json_records(valid, "no int, s string"), [("0", None, 2, None), ("1", None, None, "?")])
+    broken = files('[[1, 2]], "end of file"] junk', "[[1]] []", "[[1]],", "[] x", "")
+    assert_rows(parse_json_arrays(broken).selectExpr("problem IS NULL", "cell"), [(False, None)] * 5)
+
+
+def test_rows_from_a_callers_folder_name_their_file(spark, tmp_path):
+    (tmp_path / "march cars.csv").write_text("header\nvelmora,90,100,3,aged,50\n")
+    (row,) = imports.import_car_csv(spark, "unused", folder=str(tmp_path)).collect()
+    assert row.path.endswith("/march%20cars.csv") and row.file_id is None and row.price == 100
+
+
 def test_column_names_and_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         "Größe;big;share.of;ok;name;none\n1;3000000000;1;TRUE;7;NA\nNA;2;0,5;false;x;\n", "utf-8"
@@ -76,7 +113,7 @@ def test_an_export_is_read_back_unchanged_and_replaces_the_last(spark, tmp_path)
 
 
 def test_every_mix_of_special_characters_survives_an_export(spark, tmp_path):
-    texts = ["".join(characters) for length in range(4) for characters in product("\", \\\r\n\0\ufeff#a", repeat=length)]
+    texts = ["".join(chars) for length in range(4) for chars in product("\", \\\r\n\0\ufeff#a", repeat=length)]
     rows = list(enumerate(texts))
     export_csv(literal_table(spark, rows, "id int, text string"), str(tmp_path))
     assert_rows(read_export(spark, str(tmp_path)), rows)
