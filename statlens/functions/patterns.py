@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,12 +89,3 @@ def located_matches(text: ColumnLike, pattern: str) -> Column:
         )
 
     return with_value(find_all(text, pattern), lambda matches: F.when(F.size(matches) > 0, locate(matches)))
-
-
-def replace_matches(text: ColumnLike, pattern: str, replacement: Callable[[Column], Column]) -> Column:
-    """Replace each match by an expression of it."""
-    text = column(text)
-    pieces = F.zip_with(
-        F.split(text, pattern), find_all(text, pattern), lambda gap, match: F.concat_ws("", gap, replacement(match))
-    )
-    return F.array_join(pieces, "")

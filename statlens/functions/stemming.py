@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import lru_cache
 from collections.abc import Mapping
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,9 +77,22 @@ def stem_word(word: str) -> str:
 
 
 def stem(word: ColumnLike) -> Column:
-    """:func:`stem_word` as a column. It runs in Python, so apply it to a vocabulary rather than to running text."""
+    """:func:`stem_word` as a column. For running text, see :func:`stem_all`."""
 
     def stem_batch(words: pd.Series) -> pd.Series:
         return words.map(stem_word, na_action="ignore")
 
     return F.pandas_udf(stem_batch, "string")(column(word))
+
+
+def stem_all(words: ColumnLike) -> Column:
+    """The stems of a list of words. Each task stems a common word only once."""
+
+    def stem_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remembered = lru_cache(2**18)(stem_word)
+        for lists in batches:
+            coded = lists.values.dictionary_encode()
+            stems = pa.array(map(remembered, coded.dictionary.to_pylist()), pa.string()).take(coded.indices)
+            yield pa.ListArray.from_arrays(lists.offsets, stems, mask=lists.is_null())
+
+    return F.arrow_udf(stem_lists, "array<string>")(column(words))

@@ -73,13 +73,13 @@ def suggest_corrections(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     return unknown.join(best, ["lang", "word"], "left").fillna(0, ["n_candidates"])
 
 
-def apply_corrections(df: DataFrame, key: str, text: str, language: str, corrections: DataFrame) -> DataFrame:
+def apply_corrections(df: DataFrame, text: str, language: str, corrections: DataFrame) -> DataFrame:
     """Replace each correctable word of the column ``text``, and leave everything around it unchanged."""
     entries = corrections.where("correction IS NOT NULL").selectExpr(
         "concat(lang, ' ', word) AS term", "correction AS replacement"
     )
     pieces = df.withColumn(text, find_all(text, f"{LETTERS}|[^{LETTER}]+"))
     corrected = rewrite_tokens(
-        pieces, key, text, entries, lambda piece: F.concat(column(language), F.lit(" "), F.lower(piece))
+        pieces, text, entries, lambda piece: F.concat(column(language), F.lit(" "), F.lower(piece))
     )
     return corrected.withColumn(text, F.array_join(column(text), ""))

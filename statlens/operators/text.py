@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from statlens.functions import patterns
 from statlens.functions.columns import Names, column, columns, formulas, is_finite
-from statlens.functions.patterns import count_matches, find_all, located_matches, remove_matches, replace_matches
-from statlens.functions.stemming import stem
+from statlens.functions.patterns import count_matches, find_all, located_matches, remove_matches
+from statlens.functions.stemming import stem, stem_all
 from statlens.functions.strings import split_words
 from statlens.operators.joins import lookup_join
 from statlens.operators.ordering import Descending, top_k
@@ -24,86 +24,78 @@ from statlens.operators.sizing import materialize, with_totals
 # A dictionary is written into the plan if it has at most this many entries, each of at most this many characters.
 MOST_INLINE_TERMS = 50_000
 _LONGEST_INLINE_ENTRY = 500
+MOST_EMOJI = 100_000
 
 
-def _inline(dictionary: DataFrame) -> tuple[list[str], Callable[[Column], Column]] | None:
-    """The terms of a ``(term, replacement)`` table and an expression that looks them up, unless it is too large."""
-    is_short = F.length(F.concat_ws("", "term", "replacement")) <= _LONGEST_INLINE_ENTRY
-    fetched = dictionary.select(F.when(is_short, F.struct("term", "replacement", F.hash("term"))))
-    entries = [entry for (entry,) in fetched.limit(MOST_INLINE_TERMS + 1).collect()]
-    if len(entries) > MOST_INLINE_TERMS or None in entries:
+def _inline(entries: DataFrame) -> Callable[[Column], Column] | None:
+    """An expression that looks up the terms of a ``(term, replacement)`` table, unless the table is too large."""
+    is_short = F.length(F.concat("term", "replacement")) <= _LONGEST_INLINE_ENTRY
+    fetched = entries.select(F.when(is_short, F.struct("term", "replacement", F.hash("term"))))
+    listed = [entry for (entry,) in fetched.limit(MOST_INLINE_TERMS + 1).collect()]
+    if len(listed) > MOST_INLINE_TERMS or None in listed:
         return None
     # Spark searches a map entry by entry, so the terms are hashed into many short maps.
-    maps = [{} for _ in range(len(entries) // 2 + 1)]
-    for term, replacement, code in entries:
-        maps[code % len(maps)][term] = replacement
+    maps = [{} for _ in range(len(listed) // 2 + 1)]
+    for term, replacement, code in sorted(listed):
+        maps[code % len(maps)].setdefault(term, replacement)
     table = F.from_json(F.lit(json.dumps(maps)), "array<map<string, string>>", {"mode": "FAILFAST"})
-    return [entry["term"] for entry in entries], lambda term: F.get(table, F.pmod(F.hash(term), len(maps)))[term]
+    return lambda term: F.get(table, F.pmod(F.hash(term), len(maps)))[term]
 
 
-def rewrite_tokens(
-    df: DataFrame, key: str, tokens: str, dictionary: DataFrame, term_of: Callable[[Column], Column]
-) -> DataFrame:
+def _with_own_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``_entries``, a map of the dictionary's entries for the row's ``_terms``. Rows with equal terms share it."""
+    keyed = rows.withColumn("_digest", F.unhex(F.md5(F.to_json("_terms"))))
+    used = keyed.select("_digest", F.explode(F.array_distinct("_terms")).alias("term"))
+    found = lookup_join(used, entries.groupBy("term").agg(F.min("replacement").alias("replacement")), "term")
+    maps = found.groupBy("_digest").agg(*formulas(_entries="map_from_entries(collect_set(struct(term, replacement)))"))
+    return lookup_join(keyed, maps, "_digest", "left").drop("_digest")
+
+
+def rewrite_tokens(df: DataFrame, tokens: str, dictionary: DataFrame, term_of: Callable[[Column], Column]) -> DataFrame:
     """In the array column ``tokens``, replace each token whose ``term_of`` is in a ``(term, replacement)`` table.
 
-    A short dictionary becomes part of the expression and nothing is shuffled. A longer one is joined to the single
-    tokens, which are then put together again by ``key``; rows with equal keys must be copies of each other.
+    Of several replacements for a term the least counts, and null ones are ignored. A short dictionary becomes part of
+    the expression. A longer one is joined to each row's distinct terms, and only the entries found come back to the
+    row. The result is the same either way.
     """
-    entries = dictionary.select("term", "replacement")
-    if inline := _inline(entries):
-        _, look_up = inline
-        terms = F.transform(column(tokens), lambda token: term_of(token))
-        return df.withColumn(
-            tokens, F.zip_with(terms, column(tokens), lambda term, token: F.coalesce(look_up(term), token))
-        )
-
-    # Copies are folded per input partition only, so that unfolding them again is shared by as many tasks.
-    others = [name for name in df.columns if name not in (key, tokens)]
-    texts = df.withColumn("_part", F.spark_partition_id()).groupBy(column(key), "_part").agg(
-        F.count("*").alias("_copies"), *[F.first(column(name)).alias(name) for name in [*others, tokens]]
-    )
-    single = texts.select("*", F.posexplode_outer(column(tokens)).alias("_place", "_token")).select(
-        column(key),
-        *["_part", "_place", "_token"],
-        term_of(F.col("_token")).alias("term"),
-        F.when(F.expr("coalesce(_place, 0) = 0"), F.struct("_copies", *columns([*others, tokens]))).alias("_row"),
-    )
-    gathered = lookup_join(single, entries, "term", "left").groupBy(column(key), "_part").agg(
-        F.first("_row", ignorenulls=True).alias("_row"),
-        F.expr("sort_array(collect_list(struct(_place, coalesce(replacement, _token) AS token))).token AS _tokens"),
-    )
-    restored = gathered.select(column(key), "_row.*", "_tokens", F.expr("explode(sequence(1, _row._copies)) AS _copy"))
-    rewritten = F.when(F.array_size(column(tokens)) > 0, F.col("_tokens")).otherwise(column(tokens))
-    return restored.withColumn(tokens, rewritten).select(*columns(df.columns))
+    entries = dictionary.select("term", "replacement").dropna()
+    rows = df.withColumn("_terms", F.transform(column(tokens), lambda token: term_of(token)))
+    look_up = _inline(entries)
+    if look_up is None:
+        rows, look_up = _with_own_entries(rows, entries), F.col("_entries").__getitem__
+    rewritten = F.zip_with("_terms", column(tokens), lambda term, token: F.coalesce(look_up(term), token))
+    return rows.withColumn(tokens, rewritten).drop("_terms", "_entries")
 
 
 def replace_emoji(df: DataFrame, text: str, emoji: DataFrame, output: str) -> DataFrame:
-    """Write each emoji of a ``(term, replacement)`` table as its name, joined by '_'. The longest match wins."""
-    name = F.array_join(split_words(F.translate("replacement", ":,", "")), "_")
-    inline = _inline(emoji.where("term != '' AND replacement IS NOT NULL").withColumn("replacement", name))
-    if inline is None:
-        raise ValueError("the emoji list is many times larger than all the emoji that Unicode defines")
-    terms, look_up = inline
-    return df.withColumn(output, replace_matches(text, patterns.any_of(terms), look_up) if terms else column(text))
-
+    """Write each emoji of a ``(term, replacement)`` table as its name, joined by '_'. The longest match wins.
 
-def expand_abbreviations(df: DataFrame, key: str, text: str, abbreviations: DataFrame, output: str) -> DataFrame:
+    The terms become one pattern, so there may be at most ``MOST_EMOJI`` of them. Names can have any length.
+    """
+    name = F.array_join(split_words(F.translate("replacement", ":,", "")), "_")
+    named = emoji.where("term != '' AND replacement IS NOT NULL").withColumn("replacement", name)
+    terms = [term for (term,) in named.select("term").limit(MOST_EMOJI + 1).collect()]
+    if len(terms) > MOST_EMOJI:
+        raise ValueError(f"the list has over {MOST_EMOJI} terms, many times more than the emoji that Unicode defines")
+    if not terms:
+        return df.withColumn(output, column(text))
+    pattern = patterns.any_of(terms)
+    found = rewrite_tokens(df.withColumn("_emoji", find_all(text, pattern)), "_emoji", named, lambda match: match)
+    pieces = F.zip_with(F.split(column(text), pattern), "_emoji", lambda gap, match: F.concat_ws("", gap, match))
+    return found.withColumn(output, F.array_join(pieces, "")).drop("_emoji")
+
+
+def expand_abbreviations(df: DataFrame, text: str, abbreviations: DataFrame, output: str) -> DataFrame:
     """Strip punctuation, and spell out the words whose lower-case form is in a ``(term, replacement)`` table."""
     words = df.withColumn(output, split_words(remove_matches(text, patterns.PUNCTUATION)))
-    expanded = rewrite_tokens(words, key, output, abbreviations.where("replacement IS NOT NULL"), F.lower)
-    return expanded.withColumn(output, F.array_join(column(output), " "))
+    return rewrite_tokens(words, output, abbreviations, F.lower).withColumn(output, F.array_join(column(output), " "))
 
 
-def remove_stop_words(
-    df: DataFrame, key: str, text: str, language: str, stop_words: DataFrame, output: str
-) -> DataFrame:
+def remove_stop_words(df: DataFrame, text: str, language: str, stop_words: DataFrame, output: str) -> DataFrame:
     """Drop the words that a ``(lang, term)`` table lists for the row's language. Case matters and order is kept."""
-    entries = (
-        stop_words.select(F.concat_ws(" ", "lang", "term").alias("term"), F.lit("").alias("replacement"))
-        .distinct()
-    )
+    entries = stop_words.selectExpr("concat(lang, ' ', term) AS term", "'' AS replacement")
     words = df.withColumn(output, split_words(text))
-    blanked = rewrite_tokens(words, key, output, entries, lambda word: F.concat(column(language), F.lit(" "), word))
+    blanked = rewrite_tokens(words, output, entries, lambda word: F.concat(column(language), F.lit(" "), word))
     return blanked.withColumn(output, F.array_join(F.array_remove(column(output), ""), " "))
 
 
@@ -155,10 +147,10 @@ def stem_vocabulary(words: DataFrame) -> DataFrame:
     return stems.withColumn("n_stem", F.sum("n").over(Window.partitionBy("stem")))
 
 
-def stem_texts(df: DataFrame, key: str, text: str, stems: DataFrame, output: str = "stems") -> DataFrame:
-    """Replace the column ``text`` by its stems in reading order, looked up in a :func:`stem_vocabulary`."""
-    words = df.withColumn("_words", find_all(text, patterns.LETTERS)).drop(text).withColumnRenamed("_words", output)
-    return rewrite_tokens(words, key, output, stems.selectExpr("word AS term", "stem AS replacement"), F.lower)
+def stem_texts(df: DataFrame, text: str, output: str = "stems") -> DataFrame:
+    """Replace the column ``text`` by the English stems of its words, in reading order. Nothing is shuffled."""
+    words = F.transform(find_all(text, patterns.LETTERS), lambda word: F.lower(word))
+    return df.withColumn("_stems", stem_all(words)).drop(text).withColumnRenamed("_stems", output)
 
 
 def sentiment_words(df: DataFrame, text: str, weights: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def prepare_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
         _posts(spark, data_dir)
         .transform(text.replace_emoji, "body", emoji, "emoji_text")
         .drop("body")
-        .transform(text.expand_abbreviations, "post_id", "emoji_text", abbreviations, "expanded_text")
-        .transform(text.remove_stop_words, "post_id", "expanded_text", "lang", stop_words, "content_text")
+        .transform(text.expand_abbreviations, "emoji_text", abbreviations, "expanded_text")
+        .transform(text.remove_stop_words, "expanded_text", "lang", stop_words, "content_text")
         .drop("lang")
     )
 
@@ -52,16 +52,15 @@ def correct_post_spelling(spark: SparkSession, data_dir: str, output_dir: str |
         text.vocabulary(posts, "body", "lang"), _lists_by_language(spark, data_dir, "dict_")
     )
     corrections = checkpointed(found)
-    outputs.write_table("corrected_posts", spelling.apply_corrections(posts, "post_id", "body", "lang", corrections))
+    outputs.write_table("corrected_posts", spelling.apply_corrections(posts, "body", "lang", corrections))
     return corrections
 
 
 def stem_english_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The words of English messages with their stems and counts. Each message's stems go to ``stemmed_posts``."""
     posts = _posts(spark, data_dir, "en").drop("lang")
-    stems = checkpointed(text.stem_vocabulary(text.vocabulary(posts, "body")))
-    Outputs(spark, output_dir).write_table("stemmed_posts", text.stem_texts(posts, "post_id", "body", stems))
-    return stems
+    Outputs(spark, output_dir).write_table("stemmed_posts", text.stem_texts(posts, "body"))
+    return text.stem_vocabulary(text.vocabulary(posts, "body"))
 
 
 def extract_post_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,17 +9,10 @@ import regex
 
 from statlens.functions.stemming import stem_word
 from statlens.operators.spelling import suggest_corrections
-from statlens.operators.text import (
-    expand_abbreviations,
-    remove_stop_words,
-    replace_emoji,
-    stem_texts,
-    stem_vocabulary,
-    vocabulary,
-)
+from statlens.operators.text import expand_abbreviations, remove_stop_words, replace_emoji, stem_texts
 from statlens.plans import fields, text
 from statlens.sources.outputs import Outputs
-from tests.support import assert_rows, records, rows_of
+from tests.support import assert_rows, physical_plan, records, rows_of
 
 LETTERS = regex.compile(r"\p{L}+")
 PIECES = regex.compile(r"\P{White_Space}+")
@@ -85,11 +78,11 @@ def test_stages_run_alone_with_short_and_long_word_lists(spark, either_size, pad
     short = spark.createDataFrame([("btw", "by the way"), *zip(filler, filler)], "term string, replacement string")
     stop = spark.createDataFrame([("en", term) for term in ["the", *filler]], "lang string, term string")
     assert_rows(
-        expand_abbreviations(posts, "id", "body", short, "out").select("id", "out"),
+        expand_abbreviations(posts, "body", short, "out").select("id", "out"),
         [(1, "The by the way the end")] * 2 + [(2, "the"), (3, None), (4, "")],
     )
     assert_rows(
-        remove_stop_words(posts, "id", "body", "lang", stop, "out").select("id", "out"),
+        remove_stop_words(posts, "body", "lang", stop, "out").select("id", "out"),
         [(1, "The btw, end!")] * 2 + [(2, "the"), (3, None), (4, "")],
     )
     assert_rows(replace_emoji(posts, "body", short.limit(0), "body"), rows_of(posts))
@@ -161,7 +154,7 @@ def test_stem_counts_and_stemmed_posts(spark, data_dir, tmp_path):
 def test_one_enormous_word_does_not_disturb_the_others(spark):
     giant = "ab" * 50_000
     posts = spark.createDataFrame([(1, f"Ponies {giant}s hopping")], "id int, body string")
-    stemmed = stem_texts(posts, "id", "body", stem_vocabulary(vocabulary(posts, "body")))
+    stemmed = stem_texts(posts, "body")
     assert stemmed.first()["stems"] == ["poni", giant, "hop"]
 
 
@@ -196,3 +189,20 @@ def test_title_fields_equal_pythons_string_methods(spark, data_dir):
         for advert in adverts
     ]
     assert_rows(fields.title_string_fields(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("unused", [[], [("never", "x" * 501)]])
+def test_unused_entries_change_nothing_even_where_ids_repeat(spark, unused):
+    posts = spark.createDataFrame([(1, "u one ☺"), (1, "u two")], "id int, body string")
+    entries = [("u", "you"), ("u", "yourself"), ("one", None), ("☺", "long " * 200), *unused]
+    words = spark.createDataFrame(entries, "term string, replacement string")
+    expanded = expand_abbreviations(posts, "body", words.where("term != '☺'"), "body")
+    assert_rows(expanded, [(1, "you one"), (1, "you two")])
+    named = replace_emoji(posts, "body", words.where("term != 'u'"), "body")
+    assert_rows(named, [(1, "u one " + "_".join(["long"] * 200)), (1, "u two")])
+
+
+def test_texts_are_stemmed_without_a_shuffle(spark):
+    stemmed = stem_texts(spark.createDataFrame([["Running ponies, running"], [""], [None]], "body string"), "body")
+    assert_rows(stemmed, [[["run", "poni", "run"]], [[]], [None]])
+    assert "Exchange" not in physical_plan(stemmed)
