@@ -1,9 +1,21 @@
-"""Running a caller's own Python functions per value and per group, without ever gathering a group's rows."""
+"""Running a caller's own Python functions per value and per group.
+
+A group function is right for the whole group in each of three ways, and is refused if none applies:
+
+* a :class:`Reducer` says how its partial results merge;
+* a plain function that uses its values only through ``len`` and NumPy's ``sum``, ``mean``, ``min``, ``max``, ``std``,
+  ``var``, ``median``, ``quantile`` and ``percentile`` gets those figures from Spark, for groups of any size;
+* any other function gets the group's values in ascending order, if no group has more than ``most_values``.
+"""
 
 from __future__ import annotations
 
+import math
+import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,19 +23,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from statlens.functions.columns import ColumnLike, Names, column, columns, finite, is_finite, names
+from statlens.operators.distribution import Distribution
 from statlens.operators.grouping import grouped
+from statlens.operators.joins import join_on
 
-Reduce = Callable[[np.ndarray], float]
+MOST_VALUES = 10_000_000
 
 
 @dataclass(frozen=True)
 class Reducer:
-    """Reduces some of a group's values to one number; ``merge`` reduces such numbers further, by default alike."""
+    """``start`` turns some of a group's values into a state, ``merge`` joins two states, and ``finish`` gives the
+    number. The result must not depend on how the values are split or ordered."""
 
-    reduce: Reduce
-    merge: Reduce | None = None
+    start: Callable[[np.ndarray], object]
+    merge: Callable[[object, object], object]
+    finish: Callable[[object], float] = float
 
 
 def apply_to_values(
@@ -37,50 +54,165 @@ def apply_to_values(
     return F.pandas_udf(on_batch, returns)(*map(column, inputs))
 
 
-def _reduce_table(table: pa.Table, keys: list[str], steps: Mapping[str, tuple[str, Reduce]]) -> pa.Table:
-    grouped = table.group_by(keys, use_threads=False).aggregate([(source, "list") for source in dict(steps.values())])
-    reduced = grouped.select(keys)
-    for name, (source, function) in steps.items():
-        figures = [float(function(values.values.to_numpy())) for values in grouped[f"{source}_list"]]
-        reduced = reduced.append_column(name, pa.array(figures, pa.float64()))
-    return reduced
+class _Figures:
+    """Stands in for a group's values, and answers NumPy's reductions from figures that Spark has worked out.
+
+    The figures go by their names in :meth:`Distribution.summary`, and quantiles by their probability.
+    """
+
+    def __init__(self, figures: Mapping[str | float, float]) -> None:
+        self._figures = figures
+
+    def __len__(self) -> int:
+        return int(self._figures["n_valid"])
+
+    def __array__(self, *args, **kwargs):
+        raise TypeError("the single values of this group are not at hand")
+
+    __eq__ = __ne__ = __array__
+
+    def __array_function__(self, function: Callable, types: tuple, args: tuple, kwargs: dict):
+        return getattr(args[0], function.__name__)(*args[1:], **kwargs)
+
+    def sum(self) -> float:
+        return self._figures["total"]
+
+    def mean(self) -> float:
+        return self._figures["mean"]
+
+    def min(self) -> float:
+        return self._figures["min"]
+
+    def max(self) -> float:
+        return self._figures["max"]
+
+    def var(self, *, ddof: int = 0) -> float:
+        squares = self._figures["sd_population"] ** 2 * len(self)
+        return squares / (len(self) - ddof) if len(self) > ddof else math.nan
+
+    def std(self, *, ddof: int = 0) -> float:
+        return np.sqrt(self.var(ddof=ddof))
+
+    def median(self) -> float:
+        return self.quantile(0.5)
+
+    def quantile(self, q: float | Sequence[float]) -> float | np.ndarray:
+        return np.array(list(map(self.quantile, q))) if np.ndim(q) else self._figures[float(q)]
+
+    def percentile(self, q: float | Sequence[float]) -> float | np.ndarray:
+        return self.quantile(np.divide(q, 100))
+
+
+def _quantiles_asked_by(function: Callable) -> list[float] | None:
+    """Found in a trial run on made-up figures; ``None`` if the function needs more than figures."""
+    asked = defaultdict(lambda: np.float64(100 + len(asked)))
+    try:
+        function(_Figures(asked))
+    except (TypeError, AttributeError, ValueError):
+        return None
+    return sorted({0.25, 0.5, 0.75, *(key for key in asked if isinstance(key, float))})
+
+
+def _whole_groups(values: Distribution, function: Callable, result: T.DataType, most_values: int) -> DataFrame:
+    """Each group with ``_result``, the function of all its values."""
+    layout, probabilities = to_arrow_type(result), _quantiles_asked_by(function)
+    if probabilities is not None:
+        basics = ["n_valid", "total", "mean", "min", "max", "sd_population"]
+        quantiles = {f"quantile_{index}": probability for index, probability in enumerate(probabilities)}
+        groups = values.summary(quantiles).withColumn("_input", F.array(*basics, *quantiles))
+
+        def unfold(figures: pa.Array) -> _Figures:
+            return _Figures(dict(zip([*basics, *probabilities], figures.to_numpy())))
+    else:
+        sizes = values.counts.df.groupBy(*columns(values.by)).agg(F.sum("n").alias("n"))
+        if (largest := sizes.agg(F.max("n")).first()[0] or 0) > most_values:
+            raise ValueError(f"a group has {largest} values, too many for one task; use a Reducer or raise most_values")
+        counts = F.flatten(F.sort_array(F.collect_list(F.array("value", "n"))))
+        groups = values.counts.df.groupBy(*columns(values.by)).agg(counts.alias("_input"))
+
+        def unfold(pairs: pa.Array) -> np.ndarray:
+            return np.repeat(pairs.to_numpy()[::2], pairs.to_numpy()[1::2].astype(int))
+
+    def on_batch(inputs: pa.Array) -> pa.Array:
+        return pa.array([function(unfold(entry.values)) for entry in inputs], layout, from_pandas=True)
+
+    return groups.select(*columns(values.by), F.arrow_udf(on_batch, result)("_input").alias("_result"))
+
+
+def _merged(rows: DataFrame, keys: list[str], reducers: Mapping[str, Reducer]) -> DataFrame:
+    """Each task reduces its own rows first, so a group sends one row per task into the shuffle, however large it is."""
+
+    def per_group(table: pa.Table, source: str, states_of: Callable[[pa.Array], list]) -> pa.Table:
+        groups = table.group_by(keys, use_threads=False).aggregate([(source, "list")])
+        states = [pickle.dumps(states_of(entries.values)) for entries in groups[f"{source}_list"]]
+        return groups.select(keys).append_column("_states", pa.array(states, pa.binary()))
+
+    def start(values: pa.Array) -> list:
+        return [reducer.start(values.to_numpy()) for reducer in reducers.values()]
+
+    def merge(states: pa.Array) -> list:
+        by_reducer = zip(*map(pickle.loads, states.to_pylist()))
+        return [reduce(reducer.merge, own) for reducer, own in zip(reducers.values(), by_reducer)]
+
+    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [per_group(pa.table(batch), "_value", start) for batch in batches]:
+            yield from per_group(pa.concat_tables(parts), "_states", merge).to_batches()
+
+    def across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            table = per_group(pa.Table.from_batches(parts), "_states", merge)
+            states = list(map(pickle.loads, table["_states"].to_pylist()))
+            for index, (name, reducer) in enumerate(reducers.items()):
+                figures = [reducer.finish(own[index]) for own in states]
+                table = table.append_column(name, pa.array(figures, pa.float64(), from_pandas=True))
+            yield from table.drop_columns("_states").to_batches()
+
+    partial = rows.mapInArrow(within_task, T.StructType([*rows.schema[:-1], T.StructField("_states", T.BinaryType())]))
+    finished = T.StructType([*rows.schema[:-1], *[T.StructField(name, T.DoubleType()) for name in reducers]])
+    return partial.repartition(*keys).mapInArrow(across_tasks, finished)
+
+
+def _keyed_values(df: DataFrame, value: str, by: Names) -> tuple[DataFrame, list[str]]:
+    rows = df.select(*(columns(by) or [F.lit(0).alias("_all")]), finite(value).alias("_value"))
+    return rows.where(is_finite("_value")), names(by) or ["_all"]
 
 
 @grouped
-def reduce_groups(df: DataFrame, value: str, by: Names, **reducers: Reducer) -> DataFrame:
-    """One number per reducer for each group that has finite values.
+def reduce_groups(
+    df: DataFrame, value: str, by: Names, *, most_values: int = MOST_VALUES, **functions: Reducer | Callable
+) -> DataFrame:
+    """One number per function for each group that has finite values. NaN becomes null."""
+    rows, keys = _keyed_values(df, value, by)
+    reducers = {name: function for name, function in functions.items() if isinstance(function, Reducer)}
+    plain = {name: function for name, function in functions.items() if name not in reducers}
+    parts = [_merged(rows, keys, reducers)] if reducers or not plain else []
+    if plain:
+        result = T.StructType([T.StructField(name, T.DoubleType()) for name in plain])
 
-    Each task reduces its own rows first, so a group sends one row per task into the shuffle, however large it is.
-    """
-    keys = names(by) or ["_all"]
-    first = {name: ("_value", reducer.reduce) for name, reducer in reducers.items()}
-    further = {name: (name, reducer.merge or reducer.reduce) for name, reducer in reducers.items()}
-
-    def per_task(steps: Mapping[str, tuple[str, Reduce]]) -> Callable:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parts := [_reduce_table(pa.table(batch), keys, steps) for batch in batches]:
-                yield from _reduce_table(pa.concat_tables(parts), keys, further).to_batches()
-
-        return run
-
-    rows = (
-        df.select(*(columns(by) or [F.lit(0).alias("_all")]), finite(value).alias("_value"))
-        .where(is_finite("_value"))
-    )
-    schema = T.StructType([*rows.schema[:-1], *[T.StructField(name, T.DoubleType()) for name in reducers]])
-    partial = rows.mapInArrow(per_task(first), schema)
-    return partial.repartition(*columns(keys)).mapInArrow(per_task(further), schema).drop("_all")
-
-
-def expand_groups(figures: DataFrame, by: Names, function: Callable[..., Iterable[Sequence]], schema: str) -> DataFrame:
-    """Turn each group's row of figures into several rows. The function gets the figures as keyword arguments."""
-    fields = T.StructType.fromDDL(schema)
-
-    def on_batch(groups: pd.DataFrame) -> pd.Series:
-        tables = [function(**group) for group in groups.to_dict("records")]
-        return pd.Series(
-            [[dict(zip(fields.names, row, strict=True)) for row in table] for table in tables], dtype=object
-        )
-
-    inputs = F.struct(*columns([name for name in figures.columns if name not in names(by)]))
-    return figures.select(*columns(by), F.inline(F.pandas_udf(on_batch, T.ArrayType(fields))(inputs)))
+        def all_at_once(values: np.ndarray) -> dict:
+            return {name: function(values) for name, function in plain.items()}
+
+        figures = _whole_groups(Distribution.of(rows, "_value", keys), all_at_once, result, most_values)
+        parts.append(figures.select(*keys, "_result.*"))
+    return reduce(lambda left, right: join_on(left, right, keys), parts).select(*columns([*names(by), *functions]))
+
+
+@grouped
+def tabulate_groups(
+    df: DataFrame,
+    value: str,
+    by: Names,
+    function: Callable[[np.ndarray], Iterable[Sequence]],
+    schema: str,
+    *,
+    most_values: int = MOST_VALUES,
+) -> DataFrame:
+    """The rows of ``schema`` that a function makes from all finite values of each group."""
+    rows, keys = _keyed_values(df, value, by)
+
+    def table_of(values: np.ndarray) -> list[tuple]:
+        return list(map(tuple, function(values)))
+
+    result = T.ArrayType(T.StructType.fromDDL(schema))
+    tables = _whole_groups(Distribution.of(rows, "_value", keys), table_of, result, most_values)
+    return tables.select(*columns(by), F.inline("_result"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,9 @@ from statlens.functions.numeric import clip
 from statlens.functions.probability import normal_quantile
 from statlens.operators import reshape
 from statlens.operators.rowwise import with_vector_stats
-from statlens.operators.sizing import spread
-from statlens.operators.user_functions import Reducer, apply_to_values, expand_groups, reduce_groups
+from statlens.operators.sets import append_labelled
+from statlens.operators.sizing import checkpointed, spread
+from statlens.operators.user_functions import Reducer, apply_to_values, reduce_groups, tabulate_groups
 from statlens.sources.tables import CAR_MEASURES, read_table
 
 # The forms in which adverts state their listing time.
@@ -202,8 +205,8 @@ def _revenue(unit_price: pd.Series, quantity: pd.Series, default_quantity: int =
     return unit_price * quantity.fillna(default_quantity)
 
 
-def _revenue_rows(total: float, entries: float, greatest: float, least: float) -> list[tuple[str, float]]:
-    return [("total", total), ("mean", total / entries), ("max", greatest), ("min", least)]
+def _revenue_rows(values: np.ndarray) -> list[tuple[str, float]]:
+    return [("mean", values.mean()), ("max", values.max()), ("min", values.min())]
 
 
 def user_function_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,13 +214,25 @@ def user_function_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = read_table(spark, data_dir, "shop_orders").select(
         "branch", F.inline(F.arrays_zip("basket.unit_price", "basket.quantity"))
     )
-    figures = reduce_groups(
-        entries.withColumn("revenue", apply_to_values(_revenue, "unit_price", "quantity")),
-        "revenue",
-        "branch",
-        total=Reducer(np.sum),
-        entries=Reducer(len, merge=np.sum),
-        greatest=Reducer(np.max),
-        least=Reducer(np.min),
-    )
-    return expand_groups(figures, "branch", _revenue_rows, "statistic string, value double")
+    revenue = apply_to_values(_revenue, "unit_price", "quantity").alias("revenue")
+    revenues = checkpointed(entries.select("branch", revenue))
+    totals = reduce_groups(revenues, "revenue", "branch", total=Reducer(np.sum, merge=operator.add))
+    others = tabulate_groups(revenues, "revenue", "branch", _revenue_rows, "statistic string, value double")
+    return totals.unpivot("branch", "total", "statistic", "value").union(others)
+
+
+def _six_figures(values: np.ndarray) -> list[tuple[str, float]]:
+    q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75])
+    figures = {"min": values.min(), "q1": q1, "median": median, "mean": values.mean(), "q3": q3, "max": values.max()}
+    return list(figures.items())
+
+
+def user_function_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices per gearbox and accident state, through plain NumPy functions that each see a whole group."""
+    cars, by = read_table(spark, data_dir, "used_cars"), ["gearbox", "accident"]
+    functions = {"count": len, "mean": np.mean, "sd": lambda values: np.std(values, ddof=1), "median": np.median}
+    kinds = {
+        "single": reduce_groups(cars, "price", by, **functions).unpivot(by, list(functions), "statistic", "value"),
+        "summary": tabulate_groups(cars, "price", by, _six_figures, "statistic string, value double"),
+    }
+    return append_labelled(kinds, "kind").select(*by, "kind", "statistic", "value")

@@ -1,6 +1,7 @@
 """Options and refusals of the operators that the ready-made jobs do not reach."""
 
 import math
+import operator
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,4 +121,5 @@ def test_user_functions_with_arguments_and_without_groups(spark):
         return values * factor
 
     df = spark.range(0, 100, numPartitions=5).select(apply_to_values(scaled, "id", factor=3).alias("x"))
-    assert_rows(reduce_groups(df, "x", None, total=Reducer(sum), n=Reducer(len, merge=sum)), [(14850, 100)])
+    reducers = {"total": Reducer(sum, operator.add), "n": Reducer(len, operator.add)}
+    assert_rows(reduce_groups(df, "x", None, **reducers), [(14850, 100)])
