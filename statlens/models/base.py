@@ -11,6 +11,10 @@ class NotEnoughData(ValueError):
     """The table does not determine a model: it is empty, has a single class, or has too few distinct points."""
 
 
+class NotConverged(UserWarning):
+    """An iterative fit has used up its steps, and its result is the last one that it reached."""
+
+
 class Model(ABC):
     """A fitted model. Like MLlib's models, it is applied with ``transform``."""
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 import math
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,10 +11,9 @@ from functools import partial
 import numpy as np
 from pyspark.sql import functions as F
 
+from statlens.models.base import NotConverged
 from statlens.models.labelled import DRAW, FEATURES, FOLD, LABEL, Labelled
 
-log = logging.getLogger(__name__)
-
 # Each warm-up stage has at most this many times the rows of the one before.
 _GROWTH = 32
 _MOST_PASSES = 200
@@ -149,4 +148,4 @@ def minimise(data: Labelled, problems: Sequence[Problem]) -> None:
         _solve(data.rows.where(F.col(f"v{DRAW}") <= share).summarise, problems, share)
     _solve(data.rows.summarise, problems, 1.0)
     if not all(problem.done for problem in problems):
-        log.warning("some fits had not converged after %d passes", _MOST_PASSES)
+        warnings.warn(f"some fits had not converged after {_MOST_PASSES} passes", NotConverged, stacklevel=2)
