@@ -1,29 +1,36 @@
-"""Random forests, grown by MLlib.
+"""Random forests.
 
-A forest scans its rows once per tree level, so a search would scan them thousands of times. But trees see a feature
-only by its quantile bin. When many forests are wanted, rows that agree in class, fold and all bins are therefore
-merged into one weighted cell first, and the forests grow and are scored on the cells.
+:func:`fit_forest` grows one forest with MLlib, which scans all rows once per tree level and splits between quantile
+bins. A search would need thousands of such scans, so :func:`fit_forest_models` spreads the trees over the cluster
+instead: the rows are shuffled once, and every task grows whole trees of all requested forests, with exact splits and
+to any depth. A search validates and refits through that one function.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlens.models.labelled import Classifier, Fit, Labelled
-from statlens.operators.histograms import quantile_binner
-from statlens.operators.sizing import checkpointed, materialize
-from statlens.session import concurrently
+from statlens.models.labelled import DRAW, FEATURES, FOLD, LABEL, Classifier, Fit, Labelled, MatrixClassifier
+from statlens.models.trees import ForestSettings, Sample, mean_chances, node_type
+from statlens.operators.passes import as_matrix
+from statlens.operators.sizing import checkpointed
 
-_DEEPEST = 30
+ROWS_PER_TREE = 300_000
+
+_MLLIB_DEPTH = 30
+_ENTRIES_AT_ONCE = 2**16
+_GROWN = pa.schema({"fit": pa.int64(), "tree": pa.int64(), "nodes": pa.binary()})
 
 
 class _LazyTreesModel(RandomForestClassificationModel):
@@ -37,112 +44,103 @@ class _Estimator(RandomForestClassifier):
         return _LazyTreesModel(java_model)
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """``feature_share`` of the features, at least one, is tried at each node; by default their square root.
-
-    MLlib has no least size for a split, so ``split_size`` acts through the leaves: each must hold half of it.
-    """
-
-    trees: int = 100
-    depth: int = 8
-    split_size: int = 2
-    leaf_size: int = 1
-    feature_share: float | None = None
-    bootstrap: bool = True
-    bins: int = 32
-    seed: int = 42
-
-    def estimator(self, features: int, weight: int | None = None) -> RandomForestClassifier:
-        """The MLlib estimator, for plain rows or for cells that stand for ``weight`` rows in all."""
-        tried = math.sqrt(features) if self.feature_share is None else self.feature_share * features
-        leaf = max(self.leaf_size, math.ceil(self.split_size / 2))
-        if weight is None:
-            sizes = {"minInstancesPerNode": leaf}
-        else:
-            sizes = {"weightCol": "_weight", "minWeightFractionPerNode": min((leaf - 0.5) / weight, 0.49)}
-        return _Estimator(
-            featuresCol="_features",
-            labelCol="_class",
-            probabilityCol="_chances",
-            rawPredictionCol="_votes",
-            predictionCol="_voted",
-            numTrees=self.trees,
-            maxDepth=min(self.depth, _DEEPEST),
-            featureSubsetStrategy=str(max(int(tried), 1)),
-            bootstrap=self.bootstrap,
-            maxBins=self.bins,
-            seed=self.seed,
-            **sizes,
-        )
-
-
 @dataclass(frozen=True, eq=False)
-class Forest(Classifier):
-    """A fitted forest. Besides the scores it adds ``chances``, the probability of each class."""
+class BinnedForest(Classifier):
+    """A forest grown by MLlib. Besides the scores it adds ``chances``, the probability of each class."""
 
-    preparation: PipelineModel
+    assembler: VectorAssembler
     trees: RandomForestClassificationModel
-    cells: DataFrame | None
-
-    def _vote(self, prepared: DataFrame) -> DataFrame:
-        voted = self.trees.transform(prepared).withColumn("chances", vector_to_array("_chances"))
-        return voted.withColumn("scores", F.expr("array(chances[1] - 0.5D)" if len(self.classes) == 2 else "chances"))
 
     def with_scores(self, df: DataFrame) -> DataFrame:
-        scored = self._vote(self.preparation.transform(df))
+        voted = self.trees.transform(self.assembler.transform(df)).withColumn("chances", vector_to_array("_chances"))
+        scored = voted.withColumn("scores", F.expr("array(chances[1] - 0.5D)" if len(self.classes) == 2 else "chances"))
         return scored.drop(*scored.columns[len(df.columns) : -2])
 
-    def tally(self, data: Labelled) -> DataFrame:
-        return super().tally(data) if self.cells is None else self._vote(self.cells)
-
 
-def _assembler(inputs: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(inputs), outputCol="_features", handleInvalid="keep")
+def fit_forest(df: DataFrame, features: Sequence[str], label: str, bins: int = 32, **settings: object) -> BinnedForest:
+    """Fit one forest on all complete rows, with the settings of :class:`ForestSettings`.
 
-
-def _grow(data: Labelled, vectors: DataFrame, fit: Fit, weight: int | None = None) -> RandomForestClassificationModel:
-    # Bins are ordered, not nominal; and stating the number of classes saves MLlib a scan per forest.
-    described = vectors.select(
-        F.col("_features").alias("_features", metadata={"ml_attr": {"num_attrs": len(data.features)}}),
-        F.col("_class").alias("_class", metadata={"ml_attr": {"type": "nominal", "num_vals": len(data.classes)}}),
-        *([] if weight is None else ["_weight"]),
-        "_fold",
+    MLlib has no least size for a split, so ``split_size`` acts through the leaves: each must hold half of it.
+    """
+    chosen = ForestSettings(**settings)
+    if chosen.depth is None or chosen.depth > _MLLIB_DEPTH:
+        raise ValueError(f"MLlib grows trees to a depth of {_MLLIB_DEPTH} at most; use fit_forest_models beyond it")
+    estimator = _Estimator(
+        featuresCol="_features",
+        labelCol="_class",
+        probabilityCol="_chances",
+        rawPredictionCol="_votes",
+        predictionCol="_voted",
+        numTrees=chosen.trees,
+        maxDepth=chosen.depth,
+        featureSubsetStrategy=str(chosen.features_tried(len(features))),
+        bootstrap=chosen.bootstrap,
+        maxBins=bins,
+        seed=chosen.seed,
+        minInstancesPerNode=max(chosen.leaf_size, math.ceil(chosen.split_size / 2)),
     )
-    estimator = ForestSettings(**fit.settings).estimator(len(data.features), weight)
-    return estimator.fit(described.where(f"_fold != {fit.held_out}"))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+    with Labelled.cached(df, features, label) as data:
+        # Stating the number of classes saves MLlib a scan.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(data.classes)}}
+        vectors = assembler.transform(data.df).withMetadata("_class", classes)
+        return BinnedForest(data.classes, assembler, estimator.fit(vectors))
 
 
-def _grow_on_cells(data: Labelled, fits: Sequence[Fit]) -> list[Forest]:
-    bins = [f"_bin_{index}" for index in range(len(data.features))]
-    finest = max(ForestSettings(**fit.settings).bins for fit in fits)
-    binner = quantile_binner(data.df, data.features, bins, finest)
-    preparation = PipelineModel([binner, _assembler(bins)])
-    keys = ["_class", "_fold", *bins]
-    counts = materialize(binner.transform(data.df).groupBy(*keys).agg(F.count("*").alias("_weight"))).df
-    # MLlib draws its bootstrap in row order, so a fixed order makes the forests repeatable.
-    cells = checkpointed(_assembler(bins).transform(counts.sortWithinPartitions(*keys)))
-    fold_sizes = dict(cells.groupBy("_fold").sum("_weight").collect())
+@dataclass(frozen=True, eq=False)
+class Forest(MatrixClassifier):
+    """Trees with exact splits, as one array of nodes."""
 
-    def grow(fit: Fit) -> Forest:
-        weight = sum(size for fold, size in fold_sizes.items() if fold != fit.held_out)
-        return Forest(data.classes, preparation, _grow(data, cells, fit, weight), cells)
+    features: tuple[str, ...]
+    nodes: np.ndarray
 
-    return concurrently(cells.sparkSession, grow, fits, threads=8)
+    @property
+    def size(self) -> int:
+        return self.nodes.nbytes
 
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        chances = mean_chances(self.nodes, features)
+        return chances[1:] - 0.5 if len(self.classes) == 2 else chances
 
-def fit_forest_models(data: Labelled, fits: Sequence[Fit]) -> list[Forest]:
-    """One forest per request, whose settings are those of :class:`ForestSettings`.
+    def with_scores(self, df: DataFrame) -> DataFrame:
+        return self.scored_in_batches(df, self.features)
 
-    A single forest bootstraps rows. Several grow side by side on shared cells, and bootstrap those.
-    """
-    if len(fits) > 1:
-        return _grow_on_cells(data, fits)
-    preparation = PipelineModel([_assembler(data.features)])
-    return [Forest(data.classes, preparation, _grow(data, preparation.transform(data.df), fit), None) for fit in fits]
 
+def fit_forest_models(data: Labelled, fits: Sequence[Fit], rows_per_tree: int = ROWS_PER_TREE) -> Iterator[Forest]:
+    """One forest per request, whose settings are those of :class:`ForestSettings`. They are fetched one at a time.
 
-def fit_forest(df: DataFrame, features: Sequence[str], label: str, **settings: object) -> Forest:
-    """Fit one forest on the complete rows, with the settings of :class:`ForestSettings`."""
-    with Labelled.cached(df, features, label) as data:
-        return fit_forest_models(data, [Fit(settings)])[0]
+    ``rows_per_tree`` bounds the labelled rows that one tree sees. Up to that many, every tree bootstraps all training
+    rows. A larger table is cut at random into shares of about that size, and the trees of a forest take the shares
+    in turn, so a forest learns from at most ``trees * rows_per_tree`` rows.
+    """
+    spark, classes = data.df.sparkSession, len(data.classes)
+    requests = [(ForestSettings(**fit.settings), fit.held_out) for fit in fits]
+    shares = max(math.ceil(data.df.count() / rows_per_tree), 1)
+    used = min(shares, max(settings.trees for settings, _ in requests))
+    # With more cores than shares, several tasks get a copy of a share and divide its trees between them.
+    lanes = max(spark.sparkContext.defaultParallelism // used, 1)
+
+    def grow(key: tuple, rows: pa.Table) -> pa.Table:
+        share, lane = divmod(key[0].as_py(), lanes)
+        block = as_matrix(rows.drop_columns("task"))
+        block = block[:, np.lexsort(block)]
+        grown, turn = [], 0
+        for index, (settings, held_out) in enumerate(requests):
+            numbers = range(share, settings.trees, shares)
+            step = max(_ENTRIES_AT_ONCE // block.shape[1], 1)
+            batches = [numbers[first : first + step] for first in range(0, len(numbers), step)]
+            own, turn = batches[(lane - turn) % lanes :: lanes], turn + len(batches)
+            if own and (training := block[:, block[FOLD] != held_out]).size:
+                sample = Sample(np.ascontiguousarray(training[FEATURES]), training[LABEL].astype(int), classes)
+                grown += [{"fit": index, "tree": n[0], "nodes": sample.grow(settings, n).tobytes()} for n in own]
+        return pa.Table.from_pylist(grown, _GROWN)
+
+    first = F.floor(F.col(f"v{DRAW}") * shares).cast("int") * lanes
+    dealt = data.rows.df.where(first < used * lanes).withColumn("task", F.explode(F.sequence(first, first + lanes - 1)))
+    tasks = dealt.repartitionById(used * lanes, "task").groupBy("task")
+    grown = tasks.applyInArrow(grow, "fit bigint, tree bigint, nodes binary")
+    # An empty entry per request makes sure that each gets a forest, even if its folds have no rows.
+    listed = checkpointed(grown).union(spark.range(len(fits)).selectExpr("id", "-1L", "X''"))
+    for _, parts in groupby(listed.orderBy("fit", "tree").toLocalIterator(), key=lambda part: part.fit):
+        nodes = np.frombuffer(b"".join(part.nodes for part in parts), node_type(classes))
+        yield Forest(data.classes, data.features, nodes)

@@ -13,12 +13,9 @@ from dataclasses import dataclass
 from functools import cache, partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from statlens.functions.columns import finite
-from statlens.models.labelled import FEATURES, FOLD, Fit, Labelled, MatrixClassifier
+from statlens.models.labelled import FEATURES, FOLD, PILOT_ROWS, Fit, Labelled, MatrixClassifier
 from statlens.models.logistic import LinearClassifier
 from statlens.models.newton import Design, Problem, minimise
 from statlens.models.scaling import Scaler
@@ -113,12 +110,7 @@ class KernelClassifier(MatrixClassifier):
         return sum(terms, np.repeat(self.weights[:, -1:], features.shape[1], axis=1))
 
     def with_scores(self, df: DataFrame) -> DataFrame:
-        def on_batch(*features: pa.Array) -> pa.Array:
-            scores = self.scores(np.array([values.to_numpy(zero_copy_only=False) for values in features]))
-            return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(scores)), scores.T.ravel())
-
-        inputs = map(finite, self.features.scaler.features)
-        return df.withColumn("scores", F.arrow_udf(on_batch, "array<double>")(*inputs))
+        return self.scored_in_batches(df, self.features.scaler.features)
 
 
 def _smooth_hinge(positive: int, softness: float, weights: np.ndarray, design: np.ndarray, labels: np.ndarray) -> tuple:
@@ -189,8 +181,16 @@ def fit_svm_models(data: Labelled, fits: Sequence[Fit]) -> list[MatrixClassifier
 
 
 def fit_svm(
-    df: DataFrame, features: Sequence[str], label: str, key: str | None = None, **settings: object
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    key: str | None = None,
+    landmark_pool: int = PILOT_ROWS,
+    **settings: object,
 ) -> MatrixClassifier:
-    """Fit one classifier on the complete rows, with the settings of :class:`SvmSettings`."""
-    with Labelled.cached(df, features, label, key=key) as data:
+    """Fit one classifier on all complete rows, with the settings of :class:`SvmSettings`.
+
+    A kernel's landmarks are chosen among ``landmark_pool`` random rows.
+    """
+    with Labelled.cached(df, features, label, key=key, pilot_rows=landmark_pool) as data:
         return fit_svm_models(data, [Fit(settings)])[0]

@@ -11,7 +11,7 @@ from statlens.functions.losses import binary_log_loss, hinge_loss, signed_margin
 from statlens.functions.numeric import logistic
 from statlens.models.forest import fit_forest
 from statlens.models.grid import score_grid
-from statlens.models.labelled import Fit, Labelled
+from statlens.models.labelled import PILOT_ROWS, Fit, Labelled
 from statlens.models.logistic import LinearClassifier, fit_logistic, fit_logistic_with_category
 from statlens.models.scaling import Scaler
 from statlens.models.svm import fit_svm, fit_svm_models
@@ -98,11 +98,15 @@ def svm_kernel_classifiers(
     c: float = 1.0,
     gamma: float | str = 0.5,
     degree: int = 3,
+    landmark_pool: int = PILOT_ROWS,
 ) -> DataFrame:
-    """Score who renews with a radial and a polynomial kernel. Counts and ROC areas go to ``kernel_report``."""
+    """Score who renews with a radial and a polynomial kernel. Counts and ROC areas go to ``kernel_report``.
+
+    The kernels' landmarks are chosen among ``landmark_pool`` random shoppers.
+    """
     shoppers = scored_shoppers(spark, data_dir, "renewed IN (0, 1)")
     kernels = ["rbf", "poly"]
-    with Labelled.cached(shoppers, BEHAVIOUR, "renewed", key="shopper_id") as data:
+    with Labelled.cached(shoppers, BEHAVIOUR, "renewed", key="shopper_id", pilot_rows=landmark_pool) as data:
         models = fit_svm_models(
             data, [Fit({"kernel": kernel, "c": c, "gamma": gamma, "degree": degree}) for kernel in kernels]
         )
@@ -118,7 +122,7 @@ def svm_kernel_classifiers(
 
 @returns("actual_class int, predicted_class int, row_no int, col_no int, n bigint")
 def svm_tier_confusion(spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
-    """Which tiers a soft-margin classifier confuses on held-out shoppers; see ``SvmSettings`` for options."""
+    """Which tiers a soft-margin classifier confuses on held-out shoppers; see ``fit_svm`` for options."""
     shoppers = scored_shoppers(spark, data_dir, "tier IS NOT NULL").select("shopper_id", "tier", *BEHAVIOUR)
     dealt = checkpointed(stratified_split(shoppers, "shopper_id", "tier"))
     model = fit_svm(dealt.where("split = 'train'"), BEHAVIOUR, "tier", "shopper_id", **settings)

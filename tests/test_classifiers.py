@@ -160,4 +160,4 @@ def test_forest_is_as_good_as_nearest_neighbours_on_held_out_rows(spark, request
     assert all(abs(test[labels == label].sum() - (labels == label).sum() / 4) < 1 for label in (0, 1))
     nearest = np.square(points[test, None] - points[~test]).sum(axis=2).argsort(axis=1)[:, :15]
     voted = ((labels[~test][nearest].mean(axis=1) > 0.5) == labels[test]).mean()
-    assert (found.predicted == labels)[test].mean() >= voted - 0.06
+    assert (found.predicted == labels)[test].mean() >= voted - min(0.06, 0.02 + 2 / len(labels) ** 0.5)

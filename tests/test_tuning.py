@@ -12,7 +12,7 @@ from statlens.models.logistic import fit_logistic, fit_logistic_models
 from statlens.plans import tuning
 from statlens.sources.csv_export import read_export
 from statlens.sources.outputs import Outputs
-from tests.support import frame, pairwise_auc
+from tests.support import frame, pairwise_auc, standardised
 
 FEATURES = ["x1", "x2"]
 
@@ -28,6 +28,41 @@ def assert_ranked(table):
     assert list(table.index[table.test_accuracy.notna()]) == [table["rank"].idxmin()]
 
 
+def labelled(data_dir, label):
+    rows = frame(data_dir, "shoppers", [*FEATURES, label])
+    return standardised(rows[FEATURES]), rows[label].to_numpy(int)
+
+
+def neighbour_figures(points, labels):
+    """Accuracy and mean ROC area of a vote of the 15 nearest other rows."""
+    votes = labels[np.square(points[:, None] - points).sum(axis=2).argsort(axis=1)[:, 1:16]]
+    shares = np.array([(votes == label).mean(axis=1) for label in range(labels.max() + 1)])
+    areas = [pairwise_auc(labels == label, share) for label, share in enumerate(shares)]
+    return (shares.argmax(axis=0) == labels).mean(), np.mean(areas)
+
+
+def exact_logistic_accuracy(points, labels):
+    """The training accuracy at a cost of 1, by plain gradient descent."""
+    design, targets = np.column_stack([points, np.ones(len(points))]), np.eye(labels.max() + 1)[labels]
+    weights = np.zeros((3, targets.shape[1]))
+    for _ in range(3000):
+        odds = np.exp(design @ weights)
+        weights -= (design.T @ (odds / odds.sum(axis=1)[:, None] - targets) + weights * [[1], [1], [0]]) / len(design)
+    return ((design @ weights).argmax(axis=1) == labels).mean()
+
+
+def exact_kernel_figures(points, labels, c, gamma):
+    """Accuracy and ROC area on every fourth row, with the whole kernel matrix and dual coordinate ascent."""
+    test, signs = np.arange(len(points)) % 4 == 0, 2 * labels - 1
+    kernel = 1 + np.exp(-gamma * np.square(points[:, None] - points).sum(axis=2))
+    weights, scores = np.zeros((2, len(points)))
+    for row in np.tile(np.flatnonzero(~test), 100):
+        change = np.clip(weights[row] + (1 - signs[row] * scores[row]) / 2, 0, c) - weights[row]
+        weights[row] += change
+        scores += change * signs[row] * kernel[row]
+    return ((scores > 0) == labels)[test].mean(), pairwise_auc(labels[test], scores[test])
+
+
 def test_multinomial_weights_equal_mllibs(spark, shoppers):
     df = spark.createDataFrame(shoppers).coalesce(1)
     model = fit_logistic(df, FEATURES, "tier", c=0.5)
@@ -105,10 +140,39 @@ def test_kernel_grid_prefers_a_border_that_can_bend(spark, awkward_dir):
 
 
 def test_forest_search(spark, awkward_dir):
-    found = tuning.forest_random_search(spark, awkward_dir, draws=3).toPandas()
-    assert len(found) == 3
+    found = tuning.forest_random_search(spark, awkward_dir).toPandas()
+    assert len(found) == 25 and found.trees.max() > 200 and found.depth.max() > 30 and set(found.features_tried) == {1}
+    assert_ranked(found)
+    assert found.test_accuracy.max() > 0.8 and found.cv_score.max() > 0.8 and found.test_auc.max() > 0.85
+
+
+def test_forest_grid_is_as_good_as_nearest_neighbours(spark, sample_dir):
+    found = tuning.forest_grid_search(spark, sample_dir).toPandas()
+    assert found[["trees", "max_depth"]].fillna(0).values.tolist() == [[t, d] for t in (100, 200) for d in (0, 8, 16)]
+    assert_ranked(found)
+    accuracy, area = neighbour_figures(*labelled(sample_dir, "tier"))
+    bound = 0.03 + 3 / found.n[0] ** 0.5
+    assert (found.cv_score - area).abs().max() < bound and abs(found.test_auc.max() - area) < bound
+    assert abs(found.test_accuracy.max() - accuracy) < bound and found.train_score[[0, 3]].min() > 0.995
+
+
+@pytest.mark.parametrize("job, candidates", [(tuning.svm_grid_search, 12), (tuning.svm_random_search, 25)])
+def test_kernel_searches_come_close_to_an_exact_fit(spark, larger_sample_dir, job, candidates):
+    found = job(spark, larger_sample_dir).toPandas()
+    assert len(found) == candidates
     assert_ranked(found)
-    assert found.test_accuracy.max() > 0.8 and found.cv_score.max() > 0.8
+    best = found.loc[found["rank"].idxmin()]
+    accuracy, area = exact_kernel_figures(*labelled(larger_sample_dir, "renewed"), best.c, best.gamma)
+    misses = best.cv_score - accuracy, best.test_accuracy - accuracy, best.get("test_auc", area) - area
+    assert np.abs(misses).max() < 0.03 + 3 / best.n**0.5
+
+
+def test_logistic_searches_come_close_to_an_exact_fit(spark, larger_sample_dir):
+    tiers = tuning.tuning_comparison(spark, larger_sample_dir).dropna().select("n", "cv_score", "test_accuracy")
+    buyers = tuning.search_stability(spark, larger_sample_dir, seeds=[42]).select("n", "cv_best", "test_accuracy")
+    for label, winners in (("tier", tiers), ("bought", buyers)):
+        exact = exact_logistic_accuracy(*labelled(larger_sample_dir, label))
+        assert all(abs(score - exact) < 0.01 + 3 / n**0.5 for n, *scores in winners.collect() for score in scores)
 
 
 def test_stability_over_seeds(spark, awkward_dir):
