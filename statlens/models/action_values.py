@@ -7,9 +7,6 @@ A log has the columns ``episode_id``, ``step_no``, ``from_state``, ``action_no``
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlens.functions.columns import Names, columns, formulas, is_finite, names
-from statlens.models.base import NotEnoughData
-from statlens.models.network import Network
-from statlens.operators.passes import NumericRows, as_matrix
-from statlens.models.training import Optimiser
 from statlens.operators.joins import lookup_join
-from statlens.operators.reshape import literal_table
+from statlens.operators.passes import as_matrix
 from statlens.operators.sizing import Sized, materialize
 from statlens.session import SMALL_TABLE_ROWS, setting
 
+MOVE = ["from_state", "action_no", "next_state", "n", "rewards"]
+
 # Actions whose values differ by less than this are equally good.
 _TIE = 1e-6
-_MOST_NETWORK_CELLS = 1_000_000
-_MOVE = ["from_state", "action_no", "next_state", "n", "rewards"]
 
 
 def logged_steps(log: DataFrame, by: Names = None) -> DataFrame:
@@ -43,7 +36,7 @@ def episode_rewards(steps: DataFrame, by: Names = None) -> DataFrame:
     return steps.groupBy(*columns(by), "episode_id").agg(*formulas(n_steps="count(1)", total_reward="sum(reward)"))
 
 
-def _moves(steps: DataFrame, by: Names) -> Sized:
+def summed_moves(steps: DataFrame, by: Names = None) -> Sized:
     """Steps and summed rewards per state, action and following state, which is null where the episode ends."""
     following = F.expr("if(is_done, NULL, next_state) AS next_state")
     moves = steps.groupBy(*columns(by), "from_state", "action_no", following)
@@ -54,7 +47,7 @@ def _iterate_in_tasks(moves: DataFrame, by: list[str], discount: float, iteratio
     """All iterations of a group inside one task, for groups with few distinct moves."""
 
     def iterate(group: pa.Table) -> pa.Table:
-        state, action, following, n, rewards = as_matrix(group.select(_MOVE))
+        state, action, following, n, rewards = as_matrix(group.select(MOVE))
         # Complex numbers sort by state and then by action, so each state's actions lie together.
         pairs, first, pair = np.unique(state + 1j * action, return_index=True, return_inverse=True)
         states, starts = np.unique(pairs.real, return_index=True)
@@ -98,7 +91,7 @@ def action_values(
         raise ValueError("the discount must lie between 0 and 1, and there must be at least one iteration")
     by = names(by)
     iterations = iterations or math.ceil(math.log(tolerance) / math.log(discount))
-    moves = _moves(steps, by)
+    moves = summed_moves(steps, by)
     limit = setting(steps.sparkSession, SMALL_TABLE_ROWS)
     compact = moves.is_small or moves.df.groupBy(*columns(by)).count().where(F.col("count") > limit).isEmpty()
     values = (_iterate_in_tasks if compact else _iterate_by_joins)(moves.df, by, discount, iterations)
@@ -108,91 +101,3 @@ def action_values(
         best.withColumn("is_greedy", F.col("action_no") == F.min(F.expr("if(_best, action_no, NULL)")).over(state))
         .drop("_best")
     )
-
-
-def _summariser(moves: Sized) -> Callable:
-    """Passes over the moves. If they have been measured as small, they are fetched once instead of scanned again."""
-    rows = NumericRows.of(moves.df, _MOVE)
-    if not moves.is_small:
-        return rows.summarise
-    block = as_matrix(rows.df.toArrow())
-    return lambda summary: summary(block)
-
-
-@dataclass(frozen=True, eq=False)
-class _ValueNetwork:
-    """A network from a state, in standard units, to the value of each action in multiples of ``unit``."""
-
-    network: Network
-    states: np.ndarray
-    actions: np.ndarray
-    unit: float
-
-    def layers_at(self, states: np.ndarray) -> list[np.ndarray]:
-        return self.network.forward((states[None] - self.states.mean()) / (self.states.std() or 1.0))
-
-    def values_at(self, states: np.ndarray) -> np.ndarray:
-        return self.unit * self.layers_at(states)[-1]
-
-    def target_sums(self, discount: float, moves: np.ndarray) -> np.ndarray:
-        """The number of steps and their summed targets, each by action and state."""
-        state, action, following, n, rewards = moves
-        worth = np.nan_to_num(self.values_at(following).max(axis=0))
-        cell = np.searchsorted(self.actions, action) * len(self.states) + np.searchsorted(self.states, state)
-        shape = len(self.actions), len(self.states)
-        sums = [np.bincount(cell, term, math.prod(shape)) for term in (n, rewards + discount * n * worth)]
-        return np.reshape(sums, (2, *shape))
-
-
-def _untrained(moves: DataFrame, discount: float, hidden: tuple[int, ...], seed: int) -> _ValueNetwork:
-    size = "count(DISTINCT from_state) * count(DISTINCT action_no)"
-    cells, typical_reward = moves.selectExpr(size, "sum(abs(rewards)) / sum(n)").first()
-    if cells == 0:
-        raise NotEnoughData("the log has no usable steps")
-    if cells > _MOST_NETWORK_CELLS:
-        raise ValueError(f"{cells} pairs of state and action are too many to tabulate; use action_values")
-    found = moves.agg(F.collect_set("from_state"), F.collect_set("action_no")).first()
-    states, actions = map(np.sort, found)
-    network = Network.random((1, *hidden, len(actions)), "he", seed, output="linear")
-    # A few steps' typical reward keeps the network's outputs near 1.
-    return _ValueNetwork(network, states, actions, (typical_reward or 1.0) / math.sqrt(1 - discount))
-
-
-def network_action_values(
-    steps: DataFrame,
-    discount: float,
-    hidden: tuple[int, ...] = (24, 24),
-    *,
-    iterations: int = 120,
-    updates: int = 40,
-    seed: int = 42,
-) -> DataFrame:
-    """Fit a network from a numeric state to the value of each action, and tabulate it for all states and actions.
-
-    In each iteration a frozen copy of the network sets the targets. Their mean per state and action, weighted by its
-    steps, has the same squared-error gradient as the log itself, so ``updates`` Adam steps on those means stand for
-    full passes over every logged step. ``target`` is the last such mean; ``n`` is 0 where the network generalises.
-    """
-    moves = _moves(steps, None)
-    model = _untrained(moves.df, discount, hidden, seed)
-    summarise = _summariser(moves)
-    optimiser = Optimiser("adam", 0.01, decay=0.5, decay_every=max(iterations * updates // 6, 1))
-    averages = 0.0
-    for update in range(iterations * updates):
-        if update % updates == 0:
-            counts, sums = summarise(partial(model.target_sums, discount))
-        layers = model.layers_at(model.states)
-        gradient = model.network.backward(layers, 2 * (counts * layers[-1] - sums / model.unit) / counts.sum())
-        change, averages = optimiser.update(gradient, averages, update + 1)
-        model = replace(model, network=model.network.with_parameters(model.network.parameters + change))
-
-    rows = []
-    for state, values, ns, totals in zip(model.states.tolist(), model.values_at(model.states).T, counts.T, sums.T):
-        best = model.actions[values.argmax()]
-        for action, value, n, total in zip(model.actions.tolist(), values, ns, totals):
-            rows.append((state, action, int(n), value, total / n if n else None, action == best))
-    kinds = dict(moves.df.dtypes)
-    keys = f"from_state {kinds['from_state']}, action_no {kinds['action_no']}"
-    return literal_table(
-        steps.sparkSession, rows, f"{keys}, n bigint, q_value double, target double, is_greedy boolean"
-    )

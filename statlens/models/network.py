@@ -120,14 +120,24 @@ class Network:
                 values.append(ACTIVATIONS[name].of_matrix(sums))
         return values
 
-    def backward(self, values: list[np.ndarray], error: np.ndarray) -> np.ndarray:
-        """The summed gradient of the parameters, given the loss's derivative by the output layer's weighted sums."""
-        pieces = []
+    def _errors(self, values: list[np.ndarray], error: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's inputs and the derivative by its weighted sums, from the first layer on."""
+        found = []
         for (weights, _), inputs in zip(self.layers()[::-1], values[-2::-1]):
-            pieces = [(inputs @ error.T).ravel(), error.sum(axis=1), *pieces]
+            found.insert(0, (inputs, error))
             if inputs is not values[0]:
                 error = (weights @ error) * ACTIVATIONS[self.hidden].slope(inputs)
-        return np.concatenate(pieces)
+        return found
+
+    def backward(self, values: list[np.ndarray], error: np.ndarray) -> np.ndarray:
+        """The summed gradient of the parameters, given the loss's derivative by the output layer's weighted sums."""
+        layers = self._errors(values, error)
+        return np.concatenate([part for inputs, own in layers for part in ((inputs @ own.T).ravel(), own.sum(axis=1))])
+
+    def jacobian(self, values: list[np.ndarray], error: np.ndarray) -> np.ndarray:
+        """The terms that :meth:`backward` sums, one row per case."""
+        layers = self._errors(values, error)
+        return np.vstack([part for inputs, own in layers for part in (*(inputs[:, None] * own), own)]).T
 
     def check_loss(self, loss: str) -> None:
         """Raise ``ValueError`` unless the loss suits the output activation."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlens.models.action_values import action_values, episode_rewards, logged_steps, network_action_values
+from statlens.models.action_values import action_values, episode_rewards, logged_steps
+from statlens.models.value_network import network_action_values
 from statlens.operators.sizing import checkpointed
 from statlens.plans._learning import returns
 from statlens.sources.outputs import Outputs

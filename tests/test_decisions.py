@@ -6,7 +6,7 @@ from itertools import product
 import pandas as pd
 import pytest
 
-from statlens.models.action_values import network_action_values
+from statlens.models.value_network import network_action_values
 from statlens.plans import decisions
 from statlens.sources.outputs import Outputs
 from tests.support import assert_rows, frame
@@ -73,9 +73,12 @@ def test_the_network_comes_close_to_the_exact_values_of_a_complete_log(spark):
     assert sum(abs(row["q_value"] - exact[row[:2]]) for row in found) < 0.02 * sum(map(abs, exact.values()))
 
 
-def test_the_network_table_covers_every_stock_level_and_order_size(spark, larger_sample_dir):
+def test_the_network_table_is_complete_and_near_value_iteration(spark, larger_sample_dir):
     logged = steps_of(larger_sample_dir, "inventory").groupby(["from_state", "action_no"]).size()
     found = decisions.inventory_q_network(spark, larger_sample_dir).toPandas().set_index(["stock", "order_size"])
     assert found.n.to_dict() == logged.unstack(fill_value=0).stack().to_dict()
-    assert list(found.index[found.is_greedy]) == list(found.groupby("stock").q_value.idxmax())
+    assert sorted(found.index[found.is_greedy]) == list(found.groupby("stock").q_value.idxmax())
     assert abs((found.n * (found.q_value - found.target)).sum() / found.n.sum()) < 0.05
+    exact = pd.Series({row[:2]: row[3] for row in iterated(steps_of(larger_sample_dir, "inventory"), 0.95, 150)})
+    exact = exact.rename_axis(found.index.names)
+    assert (found.n * (found.q_value - exact).abs()).sum() < 0.08 * (found.n * exact.abs()).sum()
