@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,44 +18,84 @@ from statlens.operators.distribution import Distribution
 from statlens.operators.frequencies import frequency_table, stacked_shares
 from statlens.operators.histograms import histogram_of, joint_distribution
 from statlens.operators.intervals import mean_interval
+from statlens.operators.joins import lookup_join
+from statlens.operators.levels import Levels, keep_declared, with_level_positions
 from statlens.operators.normality import normality_test_of, qq_normal_of
-from statlens.operators.pair_matrix import MOST_COLUMNS, pair_matrix
+from statlens.operators.pair_matrix import MOST_COLUMNS, pair_matrix, pair_plot
 from statlens.operators.roc import roc_curve
-from statlens.operators.sets import append_labelled
-from statlens.operators.sizing import with_totals
+from statlens.operators.sets import append, append_labelled
+from statlens.operators.sizing import checkpointed, materialize, with_totals
 from statlens.operators.trends import line_series, linear_trend
 
 
-def _with_shape(df: DataFrame, x: str, chart: Callable[[Distribution], DataFrame]) -> DataFrame:
-    require_numeric(df, x)
-    values = Distribution.of(df, x)
-    shape = normality_test_of(values).selectExpr("p_value AS normality_p", "skewness", "excess_kurtosis")
-    return with_totals(chart(values), shape)
+@dataclass(frozen=True)
+class _Rows:
+    """The rows behind one chart, and the results that the charts of a table share."""
+
+    df: DataFrame
+    levels: Mapping[str, Sequence]
+    results: dict = field(default_factory=dict)
+    locks: dict = field(default_factory=dict)
+
+    def once(self, key: Hashable, compute: Callable[[], object]):
+        """The result for ``key``, even if several threads ask at the same time."""
+        with self.locks.setdefault(key, Lock()):
+            if key not in self.results:
+                self.results[key] = compute()
+        return self.results[key]
+
+
+def _with_shape(rows: _Rows, x: str, chart: Callable[[Distribution], DataFrame]) -> DataFrame:
+    require_numeric(rows.df, x)
+    values = rows.once(("values", x), lambda: Distribution.of(rows.df, x))
+    test = rows.once(("normality", x), lambda: checkpointed(normality_test_of(values)))
+    shape = test.selectExpr("p_value AS normality_p", "skewness", "excess_kurtosis")
+    return with_totals(rows.once((chart, x), lambda: chart(values)), shape)
 
 
-def _histogram(df: DataFrame, x: str) -> DataFrame:
-    return _with_shape(df, x, histogram_of) if is_numeric(df, x) else frequency_table(df, x)
+def _bars(rows: _Rows, x: str) -> DataFrame:
+    return frequency_table(rows.df, x, rows.levels.get(x))
 
 
-def _box(df: DataFrame, *among: str) -> DataFrame:
+def _histogram(rows: _Rows, x: str) -> DataFrame:
+    return _with_shape(rows, x, histogram_of) if is_numeric(rows.df, x) and x not in rows.levels else _bars(rows, x)
+
+
+def _box(rows: _Rows, *among: str) -> DataFrame:
     *by, value = among
-    return box_by_group(df, value, by) if by else box_stats(df, value)
+    return box_by_group(rows.df, value, by) if by else box_stats(rows.df, value)
+
+
+def _stacks(rows: _Rows, x: str, hue: str, value: str | None = None) -> DataFrame:
+    return rows.once(("stacks", x, hue, value), lambda: stacked_shares(rows.df, x, hue, value, rows.levels.get(hue)))
 
 
-def _side_by_side(df: DataFrame, x: str, hue: str, value: str | None = None) -> DataFrame:
+def _side_by_side(rows: _Rows, x: str, hue: str, value: str | None = None) -> DataFrame:
     if value is None:
-        return df.groupBy(*columns([x, hue])).agg(F.count("*").alias("n"))
-    return mean_interval(df, value, [x, hue])
+        return rows.df.groupBy(*columns([x, hue])).agg(F.count("*").alias("n"))
+    return mean_interval(rows.df, value, [x, hue])
 
 
-def _scatter(df: DataFrame, x: str, y: str, hue: str | None = None, *, margins: bool = False) -> DataFrame:
-    cloud = joint_distribution(df, x, y)
-    layers = {
-        "correlation": pearson_test(df, x, y, hue),
-        "trend": linear_trend(df.select(*columns(hue), column(x).alias("x"), column(y).alias("y")), "x", "y", hue),
-        "points": cloud if margins else cloud.where("panel = 'joint'"),
-    }
-    return append_labelled(layers, "layer")
+def _scatter(rows: _Rows, x: str, y: str, hue: str | None = None) -> DataFrame:
+    def layers() -> DataFrame:
+        points = rows.df.select(*columns(hue), column(x).alias("x"), column(y).alias("y"))
+        tables = {
+            "correlation": pearson_test(rows.df, x, y, hue),
+            "trend": linear_trend(points, "x", "y", hue),
+            "points": joint_distribution(rows.df, x, y),
+        }
+        return checkpointed(append_labelled(tables, "layer"))
+
+    return rows.once(("scatter", x, y, hue), layers)
+
+
+def _roc(rows: _Rows, truth: str, score: str, by: str | None = None) -> DataFrame:
+    positive = column(truth) == 1
+    accuracy = F.avg((positive == (column(score) > 0.5)).cast("double")).alias("accuracy")
+    one_class = (F.bool_and(positive) == F.bool_or(positive)).alias("_one_class")
+    groups = materialize(rows.df.groupBy(*columns(by)).agg(accuracy, one_class))
+    curves = lookup_join(roc_curve(rows.df, truth, score, by, with_area=True), groups, by)
+    return append([curves, groups.df.where("_one_class")]).drop("_one_class")
 
 
 @dataclass(frozen=True)
@@ -65,27 +106,49 @@ class _Kind:
 
 
 _KINDS = {
-    "hist": _Kind(1, 1, lambda df, x: _histogram(df, x).drop("density")),
+    "hist": _Kind(1, 1, lambda rows, x: _histogram(rows, x).drop("density")),
     "hist_density": _Kind(1, 1, _histogram),
-    "qq": _Kind(1, 1, lambda df, x: _with_shape(df, x, qq_normal_of)),
+    "qq": _Kind(1, 1, lambda rows, x: _with_shape(rows, x, qq_normal_of)),
     "box": _Kind(1, 2, _box),
-    "bar": _Kind(1, 1, frequency_table),
-    "stackcolumn": _Kind(2, 3, lambda *args: stacked_shares(*args).drop("percent", "percent_lower", "percent_upper")),
-    "stack100column": _Kind(2, 3, lambda *args: stacked_shares(*args).drop("n_lower", "n_upper")),
+    "bar": _Kind(1, 1, _bars),
+    "stackcolumn": _Kind(2, 3, lambda *args: _stacks(*args).drop("percent", "percent_lower", "percent_upper")),
+    "stack100column": _Kind(2, 3, lambda *args: _stacks(*args).drop("n_lower", "n_upper")),
     "dodgecolumn": _Kind(2, 3, _side_by_side),
-    "line": _Kind(3, 3, lambda df, x, hue, y: line_series(df, x, y, hue)),
-    "scatter": _Kind(2, 3, _scatter),
-    "scatterjoint": _Kind(2, 3, lambda *args: _scatter(*args, margins=True)),
-    "pairplot": _Kind(2, MOST_COLUMNS, lambda df, *among: pair_matrix(df, among)),
-    "cormatrix": _Kind(2, float("inf"), lambda df, *among: target_correlations(df, among)),
-    "confmat": _Kind(2, 2, lambda df, truth, predicted: confusion_matrix(df, truth, predicted, [1, 0])),
-    "auc": _Kind(2, 2, lambda df, truth, score: roc_curve(df, truth, score, with_area=True)),
+    "line": _Kind(3, 3, lambda rows, x, hue, y: line_series(rows.df, x, y, hue)),
+    "scatter": _Kind(2, 3, lambda *args: _scatter(*args).where("layer != 'points' OR panel = 'joint'")),
+    "scatterjoint": _Kind(2, 3, _scatter),
+    "pairplot": _Kind(2, MOST_COLUMNS, lambda rows, *among: pair_matrix(rows.df, among)),
+    "cormatrix": _Kind(2, float("inf"), lambda rows, *among: target_correlations(rows.df, among)),
+    "confmat": _Kind(2, 2, lambda rows, truth, predicted: confusion_matrix(rows.df, truth, predicted, [1, 0])),
+    "auc": _Kind(2, 3, _roc),
 }
 
 CHART_KINDS = tuple(_KINDS)
 
 
-def chart_data(df: DataFrame, among: Names, kind: str) -> DataFrame:
+class Charts:
+    """Several charts of one table. What more than one of them needs is computed once."""
+
+    def __init__(self, df: DataFrame, levels: Levels = None) -> None:
+        self._rows = _Rows(df, levels or {})
+
+    def data(self, among: Names, kind: str, hue: str | None = None) -> DataFrame:
+        """See :func:`chart_data`."""
+        among, levels = names(among), self._rows.levels
+        if kind not in _KINDS:
+            raise ValueError(f"unknown chart kind {kind!r}; choose from {', '.join(_KINDS)}")
+        if not _KINDS[kind].fewest <= len(among) <= _KINDS[kind].most:
+            raise ValueError(f"a {kind} chart cannot be made from {len(among)} column(s)")
+        if hue is not None and kind != "pairplot":
+            raise ValueError("only a pairplot takes its hue by name; other kinds have it among their columns")
+        declared = keep_declared(self._rows.df, [*among, *names(hue)], levels)
+        if hue is not None:
+            return with_level_positions(pair_plot(declared, among, hue), levels)
+        rows = replace(self._rows, df=drop_missing(declared, among))
+        return with_level_positions(_KINDS[kind].build(rows, *among), levels)
+
+
+def chart_data(df: DataFrame, among: Names, kind: str, *, hue: str | None = None, levels: Levels = None) -> DataFrame:
     """The table behind a chart, from the rows that are complete in its columns.
 
     ============================================  ==========================================================
@@ -97,12 +160,12 @@ def chart_data(df: DataFrame, among: Names, kind: str) -> DataFrame:
     line                                          x, hue, value
     scatter, scatterjoint                         x, y[, hue]
     pairplot, cormatrix                           two or more; cormatrix takes the first as its target
-    confmat, auc                                  0/1 truth, then the predicted label or the score
+    confmat                                       0/1 truth, predicted label
+    auc                                           0/1 truth, probability[, group]; with area and accuracy
     ============================================  ==========================================================
+
+    ``levels`` declares the order of categories by column. Other values are then left out, bars and stacks follow
+    that order and show every level, and such a column gets its place beside it as ``<name>_position``. A pairplot of
+    numbers can name a ``hue``, and is then the table of :func:`pair_plot`.
     """
-    among = names(among)
-    if kind not in _KINDS:
-        raise ValueError(f"unknown chart kind {kind!r}; choose from {', '.join(_KINDS)}")
-    if not _KINDS[kind].fewest <= len(among) <= _KINDS[kind].most:
-        raise ValueError(f"a {kind} chart cannot be made from {len(among)} column(s)")
-    return _KINDS[kind].build(drop_missing(df, among), *among)
+    return Charts(df, levels).data(among, kind, hue)

@@ -16,23 +16,32 @@ from statlens.operators.sizing import materialize
 _CELLS_PER_BANDWIDTH = 32
 # Further than this many bandwidths from its centre, a kernel is below 1e-14 of its peak.
 _REACH = 8
+_BANDWIDTHS = {
+    "silverman": "0.9D * if(q3 > q1, least(sd, (q3 - q1) / 1.34D), sd) * pow(n, -0.2D)",
+    "scott": "sd * pow(n, -0.2D)",
+}
 
 
 @grouped
-def kernel_density(df: DataFrame, name: str, by: Names = None, points: int = 512) -> DataFrame:
-    """A density curve per group, on an even grid over the group's range, with Silverman's bandwidth.
+def kernel_density(
+    df: DataFrame, name: str, by: Names = None, points: int = 512, rule: str = "silverman", margin: float = 0.0
+) -> DataFrame:
+    """A density curve per group, on an even grid over the group's range and ``margin`` bandwidths beyond each end.
+
+    The bandwidth follows the ``rule`` 'silverman' or 'scott'.
 
     Values are first gathered into cells a small fraction of the bandwidth wide, and each cell adds only to the grid
     points within its reach. Every value counts, the error stays below 0.02% of the peak, and the work per group is
     bounded by the grid rather than by the rows. Groups with fewer than two distinct values give no curve.
     """
+    if rule not in _BANDWIDTHS:
+        raise ValueError(f"rule must be one of {', '.join(_BANDWIDTHS)}")
     values = Distribution.of_present(df, name, by)
     keys = columns(by)
     steps = points - 1
-    bandwidth = "0.9D * if(q3 > q1, least(sd, (q3 - q1) / 1.34D), sd) * pow(n, -0.2D)"
-    curves = materialize(
-        values.summary().where("n_distinct > 1").select(*keys, "n_valid", "min", "max", *formulas(bandwidth=bandwidth))
-    )
+    spans = values.summary().where("n_distinct > 1").withColumn("bandwidth", F.expr(_BANDWIDTHS[rule]))
+    ends = formulas(min=f"min - {margin!r}D * bandwidth", max=f"max + {margin!r}D * bandwidth")
+    curves = materialize(spans.select(*keys, "n_valid", *ends, "bandwidth"))
     x = step_between("min", "max", "point_no", steps)
 
     cell = F.expr(f"rint((value - min) / bandwidth * {_CELLS_PER_BANDWIDTH})")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlens.functions.arrays import numbered
-from statlens.functions.columns import column, columns, formulas, present
+from statlens.functions.columns import column, columns, finite, formulas, present
 from statlens.operators.cleaning import drop_missing
 from statlens.operators.joins import lookup_join
 from statlens.operators.levels import level_code
@@ -92,15 +92,36 @@ def crosstab(df: DataFrame, down: str, across: str, *, margins: bool = True) ->
     )
 
 
-def stacked_shares(df: DataFrame, x: str, hue: str, value: str | None = None) -> DataFrame:
+def level_maxima(df: DataFrame, value: str, by: str, levels: Sequence | None = None) -> DataFrame:
+    """The greatest value per level, in declared order or else by ascending maximum. Declared levels all appear."""
+    key = present(df, by) if levels is None else level_code(by, levels)
+    rows = df.select(key.alias("key"), finite(value).alias("max")).where("key IS NOT NULL")
+    if levels is not None:
+        rows = rows.union(df.sparkSession.range(1, len(levels) + 1).selectExpr("int(id)", "double(NULL)"))
+    maxima = materialize(rows.groupBy("key").agg(F.max("max").alias("max")))
+    if levels is None:
+        return with_position(maxima, ["max", "key"]).selectExpr("position", "key AS level", "max")
+    return maxima.df.select(F.col("key").cast("long").alias("position"), numbered(levels, "key").alias("level"), "max")
+
+
+def stacked_shares(
+    df: DataFrame, x: str, hue: str, value: str | None = None, levels: Sequence | None = None
+) -> DataFrame:
     """Heights and offsets of stacked columns: ``n`` per (x, hue), as it is and as percent of the column.
 
-    ``n`` is the row count, or the sum of ``value``. Every column has a segment for every hue, in ascending order.
+    ``n`` is the row count, or the sum of ``value``. Every column has a segment for every hue in ascending order, or
+    for every one of the declared ``levels`` in theirs.
     """
     height = F.count("*") if value is None else F.sum(present(df, value))
-    cells = materialize(drop_missing(df, [x, hue]).groupBy(*columns([x, hue])).agg(height.alias("n")))
-    grid = materialize(_with_empty_cells(cells, x, hue))
-    return ordered_scan(grid, [hue], x, n_upper=running_sum("n"), total=group_sum("n")).select(
+    rows = drop_missing(df, [x, hue]).where(F.lit(True) if levels is None else column(hue).isin(list(levels)))
+    cells = materialize(rows.groupBy(*columns([x, hue])).agg(height.alias("n")))
+    if levels is None:
+        grid = _with_empty_cells(cells, x, hue).withColumn("_place", column(hue))
+    else:
+        zeros = cells.df.select(column(x), F.explode(F.lit(list(levels))), F.lit(0))
+        grid = cells.df.union(zeros).groupBy(*columns([x, hue])).agg(F.sum("n").alias("n"))
+        grid = grid.withColumn("_place", level_code(hue, levels))
+    return ordered_scan(materialize(grid), ["_place"], x, n_upper=running_sum("n"), total=group_sum("n")).select(
         *columns([x, hue]),
         "n",
         *formulas(

@@ -8,12 +8,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlens.functions.columns import ColumnLike, Names, column, columns, names, present
+from statlens.functions.columns import ColumnLike, Names, all_of, column, columns, names, present
 from statlens.operators.joins import lookup_join
 from statlens.operators.ordering import Descending, group_sum, ordered_scan, row_number, with_position
 from statlens.operators.reshape import stacked
 from statlens.operators.sizing import Sized, materialize
 
+# The declared order of categories, by column.
+Levels = Mapping[str, Sequence] | None
+
 
 class LevelsCut(UserWarning):
     """A summary shows only some of a column's levels."""
@@ -31,6 +34,18 @@ def level_code(value: ColumnLike, levels: Sequence) -> Column:
     return F.coalesce(*codes, F.lit(None).cast("int"))
 
 
+def keep_declared(df: DataFrame, among: Names, levels: Levels) -> DataFrame:
+    """Keep the rows that have a declared value in each of these columns for which ``levels`` declares any."""
+    declared = [name for name in names(among) if name in (levels or {})]
+    return df.where(all_of(column(name).isin(list(levels[name])) for name in declared))
+
+
+def with_level_positions(df: DataFrame, levels: Levels) -> DataFrame:
+    """Add ``<name>_position`` for each of the table's columns that has declared levels."""
+    declared = [name for name in df.columns if name in (levels or {})]
+    return df.withColumns({f"{name}_position": level_code(name, levels[name]) for name in declared})
+
+
 def top_levels(df: DataFrame, name: str, k: int = 10) -> list:
     """The ``k`` most frequent values, the lower first on ties. Warns with :class:`LevelsCut` if there are more."""
     counts = df.groupBy(present(df, name).alias("level")).count().where("level IS NOT NULL")

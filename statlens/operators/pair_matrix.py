@@ -1,4 +1,4 @@
-"""The numbers behind a plot matrix of a mixed table."""
+"""The numbers behind a plot matrix of a mixed table, and behind a pair plot of numbers coloured by a group."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlens.functions.columns import column, finite, formulas, is_numeric
+from statlens.functions.columns import column, finite, formulas, is_finite, is_numeric, require_numeric
 from statlens.functions.numeric import equal_width_bin
+from statlens.operators.cleaning import drop_missing
 from statlens.operators.correlation import pair_moments
+from statlens.operators.density import kernel_density
 from statlens.operators.distribution import QUARTILES, Distribution
 from statlens.operators.levels import keep_top_levels
 from statlens.operators.reshape import literal_table, stacked
@@ -80,3 +82,41 @@ def pair_matrix(df: DataFrame, among: Sequence[str], bins: int = 20, most_levels
     if numbers and categories:
         panels.append(_quartiles(kept, numbers, categories))
     return append(panels)
+
+
+def pair_plot(df: DataFrame, among: Sequence[str], hue: str, bins: int = 20, points: int = 200) -> DataFrame:
+    """Rows of (var_a, var_b, ``hue``, i, j, n, x, value) for two or more numbers. The hue may be of any type.
+
+    On the diagonal, each hue has a density curve with ``value`` at point ``i``, scaled by its share of the panel's
+    rows. Each later variable gives the count per hue and non-empty pair of bins ``i`` and ``j``. A panel uses all
+    rows that have its own variables and a hue; ``n`` counts those of the hue.
+    """
+    require_numeric(df, *among)
+    rows = drop_missing(df, hue)
+    pairs = list(combinations(among, 2))
+
+    def extent(name: str, *needed: str) -> Column:
+        value = F.when(is_finite(*needed), finite(name))
+        return F.array(F.min(value), F.max(value))
+
+    sizes, extents = rows.agg(
+        F.array(*[F.count(finite(name)) for name in among]),
+        F.array(*[F.array(extent(a, a, b), extent(b, a, b)) for a, b in pairs]),
+    ).first()
+
+    def binned(name: str, ends: list[float | None]) -> Column:
+        return equal_width_bin(finite(name), *[F.lit(end).cast("double") for end in ends], bins)
+
+    keys, group = ["var_a", "var_b", "_hue"], column(hue).alias("_hue")
+    diagonal = ({"var_a": a, "var_b": a, "_rows": size, "value": finite(a)} for a, size in zip(among, sizes))
+    curves = kernel_density(rows.select(group, stacked(diagonal)), "value", [*keys, "_rows"], points, "scott", margin=3)
+    curves = curves.select(*keys, *formulas(i="point_no", j="0"), "n", "x", *formulas(value="density * n / _rows"))
+
+    places = (
+        {"var_a": a, "var_b": b, "i": binned(a, ends[0]), "j": binned(b, ends[1])}
+        for (a, b), ends in zip(pairs, extents)
+    )
+    cells = rows.select(group, stacked(places)).dropna(subset=["i", "j"]).groupBy(*keys, "i", "j").count()
+    in_panel = f"sum(count) OVER (PARTITION BY {', '.join(keys)})"
+    clouds = cells.select(*keys, "i", "j", *formulas(n=in_panel, x="double(NULL)", value="double(count)"))
+    return curves.union(clouds).withColumnRenamed("_hue", hue)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from statlens.functions.columns import Names, WrongColumnType, column, names, require_categorical, require_numeric
 from statlens.operators.boxes import box_extreme_groups
-from statlens.operators.frequencies import frequency_table
+from statlens.operators.frequencies import frequency_table, level_maxima
 from statlens.operators.histograms import binned_group_counts, faceted_histogram, quantile_bins
-from statlens.operators.levels import keep_top_levels
+from statlens.operators.levels import Levels, keep_declared, keep_top_levels, with_level_positions
 from statlens.operators.pair_matrix import pair_matrix
 from statlens.operators.sets import append_labelled
 from statlens.operators.trends import line_series, smooth_trend
@@ -26,23 +26,33 @@ class View:
     refusal: str | None = None
 
 
-def _bars(df: DataFrame, x: str, *others: str) -> DataFrame:
+def _bars(df: DataFrame, levels: Mapping, x: str, *others: str) -> DataFrame:
     require_categorical(df, *others)
     if len(others) == 2:
         return binned_group_counts(df, x, *others)
-    return append_labelled({x: quantile_bins(df, x), others[0]: frequency_table(df, others[0])}, "variable")
+    counts = frequency_table(df, others[0], levels.get(others[0]))
+    return append_labelled({x: quantile_bins(df, x), others[0]: counts}, "variable")
 
 
-def _boxes(df: DataFrame, x: str, *others: str) -> DataFrame:
+def _max_bars(df: DataFrame, levels: Mapping, x: str, *others: str) -> DataFrame:
     def per_level(by: str) -> DataFrame:
-        return box_extreme_groups(df, x, by).withColumn(by, column(by).cast("string")).withColumnRenamed(by, "level")
+        return level_maxima(df, x, by, levels.get(by)).withColumn("level", column("level").cast("string"))
+
+    require_categorical(df, *others)
+    return append_labelled({by: per_level(by) for by in others}, "variable")
+
+
+def _boxes(df: DataFrame, levels: Mapping, x: str, *others: str) -> DataFrame:
+    def per_level(by: str) -> DataFrame:
+        boxes = box_extreme_groups(df, x, by, levels.get(by))
+        return boxes.withColumn(by, column(by).cast("string")).withColumnRenamed(by, "level")
 
     require_categorical(df, *others)
     return append_labelled({by: per_level(by) for by in others}, "variable")
 
 
 def _curves(curve: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    def build(df: DataFrame, x: str, y: str, *hue: str) -> DataFrame:
+    def build(df: DataFrame, _: Mapping, x: str, y: str, *hue: str) -> DataFrame:
         require_numeric(df, y)
         require_categorical(df, *hue)
         return curve(keep_top_levels(df, hue), x, y, hue)
@@ -51,20 +61,26 @@ def _curves(curve: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 _VIEWS = {
-    "hist": lambda df, x, *facets: faceted_histogram(df, x, facets),
+    "hist": lambda df, _, x, *facets: faceted_histogram(df, x, facets),
     "bar": _bars,
+    "max_bar": _max_bars,
     "box": _boxes,
     "line": _curves(line_series),
     "scatter": _curves(smooth_trend),
-    "pairs": lambda df, *among: pair_matrix(df, among),
+    "pairs": lambda df, _, *among: pair_matrix(df, among),
 }
 
 
-def summarise_against(df: DataFrame, x: str, others: Names, views: Sequence[str] = tuple(_VIEWS)) -> dict[str, View]:
+def summarise_against(
+    df: DataFrame, x: str, others: Names, views: Sequence[str] = tuple(_VIEWS), levels: Levels = None
+) -> dict[str, View]:
     """Views of the number ``x`` against one or two ``others``.
 
-    'hist', 'bar' and 'box' need categories; 'line' and 'scatter' need a number and then optionally a category;
-    'pairs' takes anything. A view that does not suit the types is refused without stopping the others.
+    'hist', 'bar', 'max_bar' and 'box' need categories; 'line' and 'scatter' need a number and then optionally a
+    category; 'pairs' takes anything. A view that does not suit the types is refused without stopping the others.
+
+    ``levels`` declares the order of categories by column. Other values are then left out, bars and boxes follow that
+    order, and the other views give such a column's place as ``<name>_position``.
     """
     others = names(others)
     require_numeric(df, x)
@@ -73,7 +89,8 @@ def summarise_against(df: DataFrame, x: str, others: Names, views: Sequence[str]
 
     def build(view: str) -> View:
         try:
-            return View(table=_VIEWS[view](df, x, *others))
+            table = _VIEWS[view](keep_declared(df, others, levels), levels or {}, x, *others)
+            return View(table=with_level_positions(table, levels))
         except WrongColumnType as error:
             return View(refusal=str(error))
 

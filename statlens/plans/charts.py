@@ -7,13 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlens.operators.charts import chart_data
-from statlens.operators.cleaning import is_complete
+from statlens.operators.charts import Charts, chart_data
+from statlens.operators.cleaning import drop_missing, is_complete
 from statlens.operators.reshape import literal_table
+from statlens.operators.sets import append_labelled
 from statlens.operators.views import View, summarise_against
 from statlens.session import concurrently
 from statlens.sources.outputs import Outputs
-from statlens.sources.tables import LEADING_BRANDS, read_table
+from statlens.sources.tables import LEADING_BRANDS, MOODS, read_table
 
 
 class _Page(NamedTuple):
@@ -52,7 +53,7 @@ def chart_data_report(spark: SparkSession, data_dir: str, output_dir: str | None
         "cars": read_table(spark, data_dir, "used_cars").where(F.col("brand").isin(LEADING_BRANDS)),
         "cases": read_table(spark, data_dir, "class_predictions").where("truth IN (0, 1)"),
     }
-    used = {}
+    charts, used = {name: Charts(table) for name, table in tables.items()}, {}
     for name, table in tables.items():
         counts = [
             F.count_if(is_complete(table, page.columns)).alias(page.kind) for page in _PAGES if page.table == name
@@ -60,7 +61,7 @@ def chart_data_report(spark: SparkSession, data_dir: str, output_dir: str | None
         used |= table.agg(*counts).first().asDict()
 
     def store(page: _Page) -> tuple:
-        stored = outputs.write_table(page.kind, chart_data(tables[page.table], page.columns, page.kind))
+        stored = outputs.write_table(page.kind, charts[page.table].data(page.columns, page.kind))
         headline = page.headline.format(n_used=used[page.kind])
         return page.kind, used[page.kind], *stored.selectExpr(f"double({headline})", "count(1)").first()
 
@@ -85,3 +86,33 @@ def variable_views_report(spark: SparkSession, data_dir: str, output_dir: str |
 
     rows = concurrently(spark, store, views, threads=8)
     return literal_table(spark, rows, "variables string, view_name string, n_stored bigint, refusal string")
+
+
+def customer_chart_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dashboard: shoppers and their spend by stated mood and country, and each model's ROC area and accuracy."""
+    levels = {"mood": [mood for mood in MOODS if mood != "no opinion"]}
+    shoppers = drop_missing(read_table(spark, data_dir, "shoppers"), ["country", "annual_spend"])
+    cases = read_table(spark, data_dir, "class_predictions").where("truth IN (0, 1)")
+
+    bars = chart_data(shoppers, "mood", "bar", levels=levels)
+    stacks = chart_data(shoppers, ["country", "mood", "annual_spend"], "stackcolumn", levels=levels)
+    maxima = summarise_against(shoppers, "annual_spend", ["mood", "country"], ["max_bar"], levels)["max_bar"].table
+    models = chart_data(cases, ["truth", "prob", "model_name"], "auc").where("coalesce(point_no, 0) = 0")
+    figures = {
+        "bar": bars.selectExpr("'mood' AS panel", "level", "position", "n AS value"),
+        "stackcolumn": stacks.selectExpr(
+            "country AS panel", "mood AS level", "mood_position AS position", "n AS value", "n_lower AS base"
+        ),
+        "max_bar": maxima.selectExpr("variable AS panel", "level", "position", "max AS value"),
+        "auc": models.selectExpr(
+            "model_name AS panel", "stack(2, 'area', 1, auc, 'accuracy', 2, accuracy) AS (level, position, value)"
+        ),
+    }
+    return append_labelled(figures, "chart").selectExpr(
+        "chart", "panel", "level", "int(position) AS position", "double(value) AS value", "double(base) AS base"
+    )
+
+
+def pair_plot_by_hue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Densities and point clouds of the shoppers' income, spend and first behaviour score, coloured by tier."""
+    return chart_data(read_table(spark, data_dir, "shoppers"), ["income", "annual_spend", "x1"], "pairplot", hue="tier")

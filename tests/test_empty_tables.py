@@ -10,6 +10,7 @@ FIXED_ROWS = {
     "association_2x2": 1,
     "chart_data_report": 15,
     "correlation_matrix": 162,
+    "customer_chart_figures": 10,
     "flight_delay_summary": 1,
     "frequency_table": 7,
     "income_spend_kendall": 1,
@@ -20,7 +21,7 @@ FIXED_ROWS = {
     "spearman_test": 4,
     "table_bundle_roundtrip": 32,
     "target_correlations": 6,
-    "variable_views_report": 12,
+    "variable_views_report": 14,
 }
 
 

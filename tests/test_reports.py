@@ -2,11 +2,12 @@
 
 import pytest
 
-from statlens.operators.charts import CHART_KINDS, chart_data
+from statlens.operators.charts import CHART_KINDS, Charts, chart_data
+from statlens.operators.distribution import Distribution
 from statlens.operators.views import summarise_against
 from statlens.plans import charts, cleaning
 from statlens.sources.outputs import Outputs
-from statlens.sources.tables import LEADING_BRANDS, read_table
+from statlens.sources.tables import AGE_CLASSES, LEADING_BRANDS, read_table
 from tests.support import assert_rows, frame, pairwise_auc
 
 
@@ -84,13 +85,38 @@ def test_skipped_orders_are_listed(spark, awkward_dir, tmp_path):
 def test_views_follow_the_variables_types(spark, awkward_dir, tmp_path):
     found = {row[:2]: row[2:] for row in charts.variable_views_report(spark, awkward_dir, str(tmp_path)).collect()}
     refused = {("price_gearbox_age_class", view): "not numeric: gearbox" for view in ("line", "scatter")}
-    refused |= {("age_horsepower_fuel", view): "not categorical: horsepower" for view in ("hist", "bar", "box")}
-    assert len(found) == 12
+    by_category = ("hist", "bar", "max_bar", "box")
+    refused |= {("age_horsepower_fuel", view): "not categorical: horsepower" for view in by_category}
+    assert len(found) == 14
     for (variables, view), (stored, refusal) in found.items():
         assert refusal == refused.get((variables, view))
         assert refusal or 0 < stored == Outputs(spark, str(tmp_path)).read_table(f"{variables}/{view}").count()
     cars = frame(awkward_dir, "used_cars", ["age", "horsepower", "fuel"])
     assert found["age_horsepower_fuel", "line"][0] == len(cars.groupby(["fuel", "age"]))
+    stored = Outputs(spark, str(tmp_path))
+    means = cars.groupby(["fuel", "age"]).horsepower.mean()
+    line = stored.read_table("age_horsepower_fuel/line").select("fuel", "age", "mean")
+    assert_rows(line, [(*key, mean) for key, mean in means.items()])
+    prices = frame(awkward_dir, "used_cars", ["price"]).groupby("gearbox").price
+    for view, figure in (("box", "median"), ("max_bar", "max")):
+        table = stored.read_table(f"price_gearbox_age_class/{view}").where("variable = 'gearbox'")
+        assert_rows(table.select("level", figure).dropna(), prices.agg(figure).items())
+
+
+def test_declared_levels_order_stacks_and_boxes(spark, sample_dir):
+    cars, levels = read_table(spark, sample_dir, "used_cars"), {"age_class": AGE_CLASSES}
+    stacks = chart_data(cars, ["gearbox", "age_class"], "stack100column", levels=levels).where("gearbox = 'automatic'")
+    ordered = stacks.orderBy("percent_lower", "age_class_position").collect()
+    assert [row.age_class for row in ordered] == AGE_CLASSES and ordered[-1].percent_upper == 100
+    boxes = summarise_against(cars, "price", "age_class", ["box"], levels)["box"].table.orderBy("position").collect()
+    assert [row.level for row in boxes] == AGE_CLASSES[: len(boxes)]
+
+
+def test_charts_of_one_table_count_its_values_once(spark, sample_dir, monkeypatch):
+    calls, count = [], Distribution.of
+    monkeypatch.setattr(Distribution, "of", lambda *arguments: calls.append(arguments) or count(*arguments))
+    shared = Charts(read_table(spark, sample_dir, "used_cars"))
+    assert all(shared.data("age", kind).count() for kind in ("hist", "hist_density", "qq")) and len(calls) == 1
 
 
 def test_bars_of_a_number_and_one_category(spark, awkward_dir):
