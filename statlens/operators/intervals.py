@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlens.functions.columns import Names, columns, finite, formulas, is_finite, require_numeric
+from statlens.functions.hashing import random_streams
 from statlens.functions.probability import student_critical
 from statlens.functions.random import random_bits
 from statlens.operators.distribution import Distribution
@@ -18,6 +21,8 @@ from statlens.operators.joins import lookup_join
 from statlens.operators.ordering import with_position
 from statlens.operators.sizing import materialize, spread
 
+_VALUES_AT_ONCE = 128
+
 
 @grouped
 def mean_interval(df: DataFrame, name: str, by: Names = None, confidence: float = 0.95) -> DataFrame:
@@ -31,15 +36,29 @@ def mean_interval(df: DataFrame, name: str, by: Names = None, confidence: float
     )
 
 
+def _poisson_table(mean: int) -> np.ndarray:
+    """A Poisson distribution as equally likely entries, one for each value of 16 random bits."""
+    reach = 10 + int(6 * math.sqrt(mean))
+    outcomes = np.arange(max(mean - reach, 0), mean + reach, dtype=float)
+    logs = np.cumsum(np.log(mean / np.maximum(outcomes, 1)))
+    upto = np.cumsum(np.exp(logs - logs.max()))
+    return np.repeat(outcomes, np.diff(np.rint(upto / upto[-1] * 2**16).astype(int), prepend=0))
+
+
 def _resample_sums(batch: pa.RecordBatch, resamples: int) -> Iterator[pa.RecordBatch]:
-    """For each group in a batch of value counts, the size and the sum of its share of every resample."""
+    """For each group in a batch of value counts, the size and the sum of its share of every resample.
+
+    The batch is sorted by group and count, so the values with one count are drawn for a block at a time.
+    """
     group, deviation, count, bits = (field.to_numpy() for field in batch.columns)
+    table_for = lru_cache(64)(_poisson_table)
     for rows in np.split(np.arange(len(group)), np.flatnonzero(np.diff(group)) + 1):
-        sizes, sums = np.zeros(resamples), np.zeros(resamples)
-        for row in rows:
-            drawn = np.random.default_rng(bits[row].view(np.uint64)).poisson(count[row], resamples)
-            sizes += drawn
-            sums += drawn * deviation[row]
+        sizes, sums = totals = np.zeros((2, resamples))
+        borders = np.flatnonzero((np.diff(count[rows]) != 0) | (rows[1:] % _VALUES_AT_ONCE == 0)) + 1
+        for block in np.split(rows, borders):
+            places = random_streams(bits[block].view(np.uint64), math.ceil(resamples / 4)).view(np.uint16)
+            drawn = table_for(count[block[0]]).take(places[:, :resamples])
+            totals += np.stack([np.ones(len(block)), deviation[block]]) @ drawn
         yield pa.record_batch(
             {"_group": np.full(resamples, group[rows[0]]), "resample": np.arange(resamples), "size": sizes, "sum": sums}
         )
@@ -63,7 +82,7 @@ def bootstrap_mean_interval(
     cells = lookup_join(spread(values.counts.df), groups, by).select(
         "_group", F.expr("value - mean"), "n", random_bits(seed, "bootstrap", *values.by, "value")
     )
-    partial = cells.toDF("_group", "deviation", "n", "bits").sortWithinPartitions("_group").mapInArrow(
+    partial = cells.toDF("_group", "deviation", "n", "bits").sortWithinPartitions("_group", "n").mapInArrow(
         lambda batches: (sums for batch in batches for sums in _resample_sums(batch, resamples)),
         "_group bigint, resample bigint, size double, sum double",
     )
