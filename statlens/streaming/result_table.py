@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statlens.functions.columns import columns
+from statlens.operators.joins import lookup_join
+from statlens.operators.sizing import Sized, materialize
 from statlens.session import overridden
 from statlens.sources.versions import exists, find_version, new_version, read_text, write_text
 
@@ -27,36 +31,79 @@ def _state_settings(spark: SparkSession) -> dict[str, object]:
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
+class _Snapshot(NamedTuple):
+    """The table as of one batch. Each bucket of keys lies in the version that last changed it."""
+
+    batch_no: int
+    buckets: dict[str, str]
+
+
 class ResultTable:
     """Rows by key in a folder of Parquet files, together with the checkpoint of the stream that writes them.
 
     A batch stores only the rows that it changed, under its batch number, and a key's row is the one with the highest
     number. So a batch costs what it changes, and writing it twice changes nothing. Every ``compact_every`` batches
-    the changes are folded into a snapshot, which bounds what a reader has to merge.
+    the changes are folded into a snapshot, which rewrites only those of the ``buckets`` of keys that they touch. A
+    reader lists only the batches after the snapshot. Keep ``buckets`` the same for the life of a table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 32, buckets: int = 256
+    ):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.buckets = buckets
+
+    def _snapshot(self) -> _Snapshot:
+        version = find_version(self.spark, f"{self.folder}/snapshots")
+        return _Snapshot(*json.loads(read_text(self.spark, f"{version}/_manifest"))) if version else _Snapshot(-1, {})
+
+    def _changes_folder(self, snapshot: _Snapshot) -> str:
+        return f"{self.folder}/changes/from_{snapshot.batch_no + 1}"
+
+    def _changes(self, snapshot: _Snapshot) -> Sized:
+        """The newest row of every key that has changed since the snapshot."""
+        stored = self.spark.read.parquet(self._changes_folder(snapshot))
+        row = F.struct(*columns([name for name in stored.columns if name != "batch_no"]))
+        newest = stored.groupBy(*columns(self.keys)).agg(F.max_by(row, "batch_no").alias("_row"))
+        return materialize(newest.select("_row.*"))
+
+    def _current(self, snapshot: _Snapshot, buckets: Iterable[str], changes: Sized | None) -> DataFrame:
+        """Some buckets of the snapshot with the changes applied."""
+        paths = [f"{self.folder}/snapshots/{snapshot.buckets[n]}/_bucket={n}" for n in buckets if n in snapshot.buckets]
+        if not paths:
+            return changes.df
+        stored = self.spark.read.parquet(*paths)
+        return lookup_join(stored, changes, self.keys, "left_anti").unionByName(changes.df) if changes else stored
+
+    def _compact(self, snapshot: _Snapshot, batch: int) -> None:
+        changes = self._changes(snapshot)
+        bucket = F.pmod(F.xxhash64(*columns(self.keys)), self.buckets)
+        if touched := [str(number) for (number,) in changes.df.select(bucket).distinct().collect()]:
+            rows = self._current(snapshot, touched, changes).withColumn("_bucket", bucket)
+            with new_version(self.spark, f"{self.folder}/snapshots") as path:
+                rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+                places = snapshot.buckets | dict.fromkeys(touched, path.rpartition("/")[2])
+                write_text(self.spark, f"{path}/_manifest", json.dumps(_Snapshot(batch, places)))
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Insert the rows of new keys and update those of known ones."""
-        changed.write.mode("append").parquet(f"{self.folder}/changes/batch_no={batch}")
-        if batch > 0 and batch % self.compact_every == 0:
-            with new_version(self.spark, f"{self.folder}/snapshots") as path:
-                self.read().withColumn("batch_no", F.lit(batch)).write.parquet(path)
-                write_text(self.spark, f"{path}/_batch_no", str(batch))
+        snapshot = self._snapshot()
+        if batch <= snapshot.batch_no:
+            # The snapshot has these rows already, but a stream advances its state only if its batch is computed.
+            changed.write.format("noop").mode("append").save()
+            return
+        changed.write.mode("append").parquet(f"{self._changes_folder(snapshot)}/batch_no={batch}")
+        if batch - snapshot.batch_no >= self.compact_every:
+            self._compact(snapshot, batch)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        stored = self.spark.read.parquet(f"{self.folder}/changes")
-        if snapshot := find_version(self.spark, f"{self.folder}/snapshots"):
-            later = stored.where(F.col("batch_no") > int(read_text(self.spark, f"{snapshot}/_batch_no")))
-            stored = later.unionByName(self.spark.read.parquet(snapshot))
-        row = F.struct(*columns([name for name in stored.columns if name != "batch_no"]))
-        return stored.groupBy(*columns(self.keys)).agg(F.max_by(row, "batch_no").alias("_row")).select("_row.*")
+        """The current row of every key. The snapshot is shuffled only if the changes are too many to broadcast."""
+        snapshot = self._snapshot()
+        settled = snapshot.buckets and not exists(self.spark, self._changes_folder(snapshot))
+        return self._current(snapshot, snapshot.buckets, None if settled else self._changes(snapshot))
 
     def follow(self, updates: DataFrame, **trigger: object) -> StreamingQuery:
         """Start, or resume, writing a streaming aggregate into the table. ``trigger`` is passed on to Spark."""

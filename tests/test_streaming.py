@@ -51,3 +51,11 @@ def test_snapshots_and_repeated_batches_change_nothing(spark, tmp_path):
             for key, value in batches[batch]
         }
         assert_rows(table.read(), [(key, value) for key, (_, value) in current.items()])
+
+
+def test_reads_skip_compacted_batches_and_untouched_buckets_are_not_rewritten(spark, tmp_path):
+    table = ResultTable(spark, str(tmp_path), ["id"], compact_every=1, buckets=4)
+    table.upsert(spark.range(40).selectExpr("id", "0 AS value"), 0)
+    table.upsert(spark.range(1).selectExpr("id", "1 AS value"), 1)
+    assert_rows(table.read(), [(key, int(key == 0)) for key in range(40)])
+    assert sorted(path.split("/")[-3] for path in table.read().inputFiles()) == ["v000001"] * 3 + ["v000002"]
