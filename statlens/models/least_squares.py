@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from numpy.polynomial import chebyshev
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlens.functions.arrays import numbered
-from statlens.functions.columns import column, finite, is_finite
+from statlens.functions.columns import ColumnLike, column, finite, is_finite
 from statlens.functions.numeric import weighted_sum
 from statlens.models.base import NotEnoughData, Regressor
 from statlens.operators.passes import NumericRows
@@ -54,30 +54,49 @@ def _solve(factor: np.ndarray, predictors: Sequence[int]) -> tuple[np.ndarray, b
 
 @dataclass(frozen=True)
 class LinearModel(Regressor):
-    """An intercept plus a weight per feature."""
+    """An intercept plus a weight per feature. With ``fills``, a missing feature takes its fill value."""
 
     features: tuple[str, ...]
     intercept: float
     weights: tuple[float, ...]
+    fills: tuple[float, ...] = ()
+
+    @classmethod
+    def from_document(cls, document: Mapping) -> LinearModel:
+        """The reverse of :meth:`as_document`."""
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in document.items()})
+
+    def as_document(self) -> dict:
+        """Everything that scoring needs, in a form that JSON holds exactly."""
+        return asdict(self)
 
     def prediction(self) -> Column:
         """The prediction as an expression."""
-        return weighted_sum(self.features, self.weights, self.intercept)
+        return weighted_sum(_filled(self.features, self.fills), self.weights, self.intercept)
 
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumn("prediction", self.prediction())
 
 
-def fit_linear(df: DataFrame, features: Sequence[str], target: str) -> LinearModel:
-    """Fit on the complete rows. Raises :class:`NotEnoughData` if the fit is not unique."""
-    rows = NumericRows.of(df.where(is_finite(*features, target)), [*features, target])
+def _filled(features: Sequence[str], fills: Sequence[float]) -> list[ColumnLike]:
+    return [F.coalesce(finite(name), F.lit(fill)) for name, fill in zip(features, fills)] or list(features)
+
+
+def fit_linear(df: DataFrame, features: Sequence[str], target: str, *, fill_gaps: bool = False) -> LinearModel:
+    """Fit on the complete rows. Raises :class:`NotEnoughData` if the fit is not unique.
+
+    With ``fill_gaps``, all rows that have a target count, and a missing feature takes its mean over those rows.
+    """
+    fills = Scaler.fit(df.where(is_finite(target)), features).centres if fill_gaps else ()
+    values = [*_filled(features, fills), target]
+    rows = NumericRows.of(df.where(is_finite(*values)), values)
     factor = rows.summarise(lambda block: _factor(_with_constant(block)), _merge_factors)
     if factor is None:
         raise NotEnoughData("there are no complete rows")
     coefficients, unique = _solve(factor, range(len(features) + 1))
     if not unique:
         raise NotEnoughData("the features are linearly dependent on these rows")
-    return LinearModel(tuple(features), float(coefficients[0]), tuple(coefficients[1:].tolist()))
+    return LinearModel(tuple(features), float(coefficients[0]), tuple(coefficients[1:].tolist()), fills)
 
 
 @dataclass(frozen=True)

@@ -29,13 +29,17 @@ def drop_missing(df: DataFrame, among: Names = None) -> DataFrame:
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert columns to other types. What cannot be converted becomes null; whole-number types cut off fractions."""
+    """Convert columns to other types. What cannot be converted becomes null; whole-number types cut off fractions.
+
+    Text becomes a number only if it is a finite decimal number, with nothing but spaces around it.
+    """
 
     def converted(name: str, kind: T.DataType) -> Column:
-        direct = column(name).try_cast(kind)
-        if isinstance(df.schema[name].dataType, T.StringType) and isinstance(kind, T.IntegralType):
-            return F.coalesce(direct, parse_number(name).try_cast(kind))
-        return direct
+        if not isinstance(df.schema[name].dataType, T.StringType) or not isinstance(kind, T.NumericType):
+            return column(name).try_cast(kind)
+        # The direct cast comes first because it keeps digits that a double would lose.
+        number = parse_number(name)
+        return F.when(number.isNotNull(), F.coalesce(column(name).try_cast(kind), number.try_cast(kind)))
 
     return df.withColumns({name: converted(name, T.DataType.fromDDL(kind)) for name, kind in types.items()})
 

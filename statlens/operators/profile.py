@@ -29,6 +29,19 @@ def fences() -> dict[str, Column]:
     }
 
 
+def _outgrows_double(df: DataFrame, name: str) -> bool:
+    """Whether two different values of the column can become the same double."""
+    kind = df.schema[name].dataType
+    return isinstance(kind, T.LongType) or (isinstance(kind, T.DecimalType) and kind.precision > 15)
+
+
+def _exact_modes(df: DataFrame, name: str, by: Names = None) -> DataFrame:
+    """``n_distinct`` and the smallest ``mode`` per group, counted in the column's own type."""
+    counts = df.groupBy(*columns(by), column(name).alias("value")).count()
+    mode = "min(if(value IS NULL, NULL, struct(-count, value))).value"
+    return counts.groupBy(*columns(by)).agg(*formulas(n_distinct="count(value)", mode=mode))
+
+
 def profile(
     df: DataFrame, name: str, by: Names = None, *, overall: bool = False, top_n: int | None = None, percent: bool = True
 ) -> DataFrame:
@@ -45,10 +58,16 @@ def profile_numeric(df: DataFrame, name: str, by: Names = None, *, overall: bool
     With ``overall``, one more row covers all groups together and is marked in ``is_overall``.
     """
     require_numeric(df, name)
+
+    def summary_of(values: Distribution) -> DataFrame:
+        if not _outgrows_double(df, name):
+            return values.summary()
+        return lookup_join(values.summary().drop("n_distinct", "mode"), _exact_modes(df, name, values.by), values.by)
+
     values = Distribution.of(df, name, by)
-    summary = values.summary()
+    summary = summary_of(values)
     if overall:
-        pooled = values.pooled().summary().withColumn("is_overall", F.lit(True))
+        pooled = summary_of(values.pooled()).withColumn("is_overall", F.lit(True))
         summary = summary.withColumn("is_overall", F.lit(False)).unionByName(pooled, allowMissingColumns=True)
     return summary.withColumns({**fences(), "skewness": denoised("skewness")}).select(
         *(["is_overall"] if overall else []),
@@ -94,6 +113,10 @@ def profile_columns(df: DataFrame, among: Names = None) -> DataFrame:
         digits = F.when(F.col("column_name").isin(whole), F.expr("string(try_cast(mode AS bigint))"))
         summary = Distribution.of(numbers_long(df, numeric), "value", "column_name").summary()
         summary = summary.withColumns({"mode": digits.otherwise(F.expr("string(mode)")), "sd_sample": F.col("sd")})
+        for name in (name for name in numeric if _outgrows_double(df, name)):
+            exact = _exact_modes(df, name).select(F.expr("struct(n_distinct, string(mode) AS mode)")).scalar()
+            own = F.when(F.col("column_name") == name, exact)
+            summary = summary.withColumns({count: F.coalesce(own[count], count) for count in ("n_distinct", "mode")})
         found = summary.select(*found.columns)
     if categorical:
         counts = levels_long(df, categorical).groupBy("column_name", "level").count()

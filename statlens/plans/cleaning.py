@@ -11,6 +11,7 @@ from statlens.functions.parsing import parse_currency, parse_number, parse_quant
 from statlens.models.scaling import Scaler
 from statlens.operators.aggregates import missing_counts, sum_until_invalid, sum_valid
 from statlens.operators.cleaning import (
+    cast_columns,
     centre,
     drop_missing,
     impute,
@@ -162,3 +163,15 @@ def orders_until_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
         "stopped_text",
         "completed",
     )
+
+
+def cast_order_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's fields converted between text, number, integer, boolean and date. A misfit becomes null."""
+    orders = read_table(spark, data_dir, "shop_orders").withColumn("has_items", F.array_size("basket"))
+    fields = orders.select("*", *formulas(amount="amount_text", shopper_text="shopper_id", ordered_on="ordered_at"))
+    types = {"amount": "double", "has_items": "boolean", "shopper_text": "string", "ordered_on": "date"}
+    fields = cast_columns(fields, types).select("*", *formulas(whole_euros="amount", has_items_no="has_items"))
+    fields = cast_columns(fields, {"whole_euros": "int", "has_items_no": "int"})
+    return cast_columns(fields.withColumn("euros_text", F.col("whole_euros")), {"euros_text": "string"}).select(
+        "order_id", "amount", "whole_euros", "has_items", "has_items_no", "euros_text", "shopper_text", "ordered_on"
+    )

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlens.functions.numeric import added
+from statlens.functions.parsing import parse_currency, parse_quantity
 from statlens.models.base import NotEnoughData
-from statlens.models.least_squares import cross_validate, fit_linear, fit_polynomials
+from statlens.models.least_squares import LinearModel, cross_validate, fit_linear, fit_polynomials
 from statlens.operators.cleaning import drop_missing
 from statlens.operators.regression import evaluate_model, leaderboard
 from statlens.operators.reshape import evenly_spaced
@@ -18,6 +20,7 @@ from statlens.operators.sizing import checkpointed
 from statlens.plans._learning import returns
 from statlens.sources.outputs import Outputs
 from statlens.sources.tables import read_table
+from statlens.streaming.summaries import latest_versions
 
 MEASURES = ["horsepower", "age", "km"]
 SQUARES = {f"{name}_squared": f"{name} * {name}" for name in MEASURES}
@@ -84,3 +87,39 @@ def cross_validate_price_models(
         derive=lambda filled: filled.withColumns({name: F.expr(sql) for name, sql in SQUARES.items()}),
     )
     return leaderboard(Outputs(spark, output_dir).write_table("fold_metrics", scores), "workflow_id")
+
+
+@returns("ad_id bigint, crawl_id bigint, n_filled int, estimate double, asking_eur double")
+def appraise_car_adverts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    euros_per_dollar: float = 0.89,
+) -> DataFrame:
+    """Estimate the price of every advert as last crawled, and write it beside the asking price to ``appraisals``.
+
+    The model and its fill values are read from ``model_dir``, the ``output_dir`` of an earlier run. Without one, they
+    are first learnt from the used cars and saved as ``price_model``.
+    """
+    outputs = Outputs(spark, output_dir)
+    if model_dir is None:
+        fitted = fit_linear(read_table(spark, data_dir, "used_cars"), MEASURES, "price", fill_gaps=True)
+        outputs.write_json("price_model", fitted.as_document())
+    model = LinearModel.from_document(Outputs(spark, model_dir or outputs.folder).read_json("price_model"))
+
+    crawls = read_table(spark, data_dir, "raw_cars").drop("listed_text", "title", "brand")
+    adverts = latest_versions(crawls, "ad_id", "crawled_at", "crawl_id")
+    features = {
+        "horsepower": F.expr("if(horsepower > 0, horsepower, NULL)"),
+        "age": F.expr("if(reg_year BETWEEN 1900 AND year(crawled_at), year(crawled_at) - reg_year, NULL)"),
+        "km": parse_quantity("odometer_text", "km") / 1000,
+    }
+    appraised = adverts.withColumns(features).select(
+        "ad_id",
+        "crawl_id",
+        added(F.col(name).isNull().cast("int") for name in MEASURES).alias("n_filled"),
+        model.prediction().alias("estimate"),
+        parse_currency("price_text", rate=euros_per_dollar).alias("asking_eur"),
+    )
+    return outputs.write_table("appraisals", appraised)

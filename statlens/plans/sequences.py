@@ -9,7 +9,9 @@ from statlens.functions.columns import finite
 from statlens.operators import sampling
 from statlens.operators.cleaning import drop_missing
 from statlens.operators.ordering import Descending, with_position
-from statlens.operators.sequences import between_labels, join_history, positions, running_total, select_rows
+from statlens.operators.sequences import (
+    between_labels, history_pieces, join_history, positions, running_total, select_rows,
+)
 from statlens.operators.sets import append_labelled
 from statlens.sources.tables import read_table
 
@@ -64,3 +66,13 @@ def shopper_post_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's messages joined into one contact history, in time order."""
     posts = drop_missing(read_table(spark, data_dir, "posts"), "shopper_id")
     return join_history(posts, "body", ["posted_at", "post_id"], "shopper_id", " | ").withColumnRenamed("n", "n_posts")
+
+
+def shopper_history_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contact histories in pieces of bounded size, to be joined in the order of ``piece``.
+
+    Unlike :func:`shopper_post_history`, this also serves a shopper whose messages fit neither one task nor one value.
+    """
+    posts = drop_missing(read_table(spark, data_dir, "posts"), "shopper_id")
+    pieces = history_pieces(posts, "body", ["posted_at", "post_id"], "shopper_id", " | ")
+    return pieces.withColumnRenamed("n", "n_posts")
