@@ -10,14 +10,12 @@ product is ruled out by bounds that follow from set sizes and the threshold t, a
 4. Rows with a common prefix shingle are gathered in blocks of bounded size. A tile of the product, one block by
    another, is computed only if their prefixes meet at sizes that allow a link.
 
-A tile reports a spanning forest and a count of links per row, never its pairs. Shingles and sets are compared by
-64-bit hashes.
+Shingles and sets are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -28,22 +26,13 @@ from pyspark.sql import functions as F
 
 from statlens.functions.columns import column, formulas
 from statlens.llm.arrays import bucket_of, distinct_tuples, owners, ranges, tally
-from statlens.llm.components import connected_components, local_roots
+from statlens.llm.components import connected_components
 from statlens.llm.exchange import PARCELS, Exchange, as_table, in_asked_order, opened, records_of
-from statlens.llm.incidence import Rows, overlaps
+from statlens.llm.incidence import Rows
 from statlens.llm.tables import boxed, one_row_per_key, stored
+from statlens.llm.tiles import Blocking, Product
 from statlens.llm.words import as_bytes, per_text, text_portions
 from statlens.operators.joins import lookup_join, salted_join
-from statlens.session import shuffle_partitions
-
-
-@dataclass(frozen=True)
-class Blocking:
-    """How much one task handles at a time. The result does not depend on it."""
-
-    entries: int = 2**20  # of the matrix, when its columns are counted
-    tile_rows: int = 1024
-    tile_entries: int = 2**18
 
 
 def _row_key(key: Column, text: Column) -> Column:
@@ -151,66 +140,23 @@ def _prefixes(matrix: DataFrame, threshold: Fraction, blocking: Blocking) -> Dat
     return stored(dealt().groupBy("block").cogroup(answers).applyInArrow(cut, schema))
 
 
-def _row_blocks(prefixes: DataFrame, blocking: Blocking) -> DataFrame:
-    """(set_id, block). Rows gather around the lowest row that they share a prefix shingle with; crowds are split."""
-    lowest = prefixes.groupBy("shingle").agg(*formulas(lowest="min(set_id)", rows="count(*)")).where("rows > 1")
-    anchored = salted_join(prefixes.drop("reach"), lowest.drop("rows"), "shingle")
-    anchored = stored(anchored.groupBy("set_id", "size").agg(F.min("lowest").alias("anchor")))
-    parts = f"ceil(greatest(count(*) / {blocking.tile_rows}, sum(size) / {blocking.tile_entries}))"
-    crowded = anchored.groupBy("anchor").agg(*formulas(parts=parts)).where("parts > 1")
-    block = formulas(block="xxhash64(anchor, pmod(set_id, coalesce(parts, 1)))")
-    return lookup_join(anchored, crowded, "anchor", "left").select("set_id", *block)
-
-
-def _tiles(matrix: DataFrame, prefixes: DataFrame, blocking: Blocking) -> DataFrame:
-    """The tiles that can hold a link, as two lists of rows. On the diagonal the second list is null."""
-    placed = _row_blocks(prefixes, blocking)
-    pattern = prefixes.join(placed, "set_id").groupBy("shingle", "block").agg(F.min("size"), F.max("reach"))
-    left = pattern.toDF("shingle", "left_block", "left_size", "left_reach")
-    right = pattern.toDF("shingle", "right_block", "right_size", "right_reach")
-    possible = "left_block < right_block AND left_size <= right_reach AND right_size <= left_reach"
-    meeting = stored(left.join(right, "shingle").where(possible).select("left_block", "right_block").distinct())
-
-    rows = F.collect_list(F.struct("set_id", "copies", "shingles"))
-    blocks = stored(matrix.join(placed, "set_id").groupBy("block").agg(rows))
-    left, right = blocks.toDF("left_block", "left"), blocks.toDF("right_block", "right")
-    apart = salted_join(meeting, left, "left_block")
-    apart = salted_join(apart, right, "right_block")
-    apart = apart.repartition(shuffle_partitions(matrix.sparkSession), "left_block", "right_block")
-    return apart.unionByName(left.where("size(left) > 1"), allowMissingColumns=True).select("left", "right")
-
-
-def _tile_links(left: list[dict], right: list[dict] | None, threshold: Fraction) -> np.ndarray:
-    """For each linked row of a tile: its set, the lowest set that it is connected with here, and its linked copies."""
-    ids, copies = np.array([(row["set_id"], row["copies"]) for row in left + (right or [])]).T
-    first, second = (Rows.of_bytes([row["shingles"] for row in block]) for block in (left, right or left))
-    shared = overlaps(first, second)
-    linked = shared * threshold.denominator >= (first.sizes[:, None] + second.sizes - shared) * threshold.numerator
-    one, other = np.nonzero(linked if right else np.triu(linked, 1))
-    other += len(left) if right else 0
-    links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
-    ascending, rank = np.unique(ids, return_inverse=True)
-    root = ascending[local_roots(len(ids), rank[one], rank[other])[rank]]
-    return np.stack([ids, root, links.astype(np.int64)])[:, links > 0]
-
-
-def _classes(docs: DataFrame, width: int, threshold: float, key: str, text: str, blocking: Blocking) -> DataFrame:
-    """Per input row: key, row_key, size, n_links, and ``root``, which names its component and is null without words."""
+def _classes(
+    docs: DataFrame, width: int, threshold: float, key: str, text: str, blocking: Blocking, count_links: bool
+) -> DataFrame:
+    """Per input row: key, row_key, size, n_links, and ``root``, which names its component and is null without words.
+
+    Without ``count_links``, n_links tells only whether there are any.
+    """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     least = max(Fraction(threshold).limit_denominator(10**6), Fraction(1, 10**6))
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in filter(len, batches):
-            found = np.hstack([_tile_links(left.as_py(), right.as_py(), least) for left, right in zip(*tiles.columns)])
-            yield pa.record_batch(list(found), ["set_id", "root", "links"])
-
     texts = docs.select(column(key).alias("key"), column(text).cast("string").alias("text"))
     texts = texts.withColumn("row_key", _row_key(F.col("key"), F.col("text")))
     members = _memberships(texts, width)
     matrix = _matrix(texts, members, width, least, blocking)
-    tiles = _tiles(matrix, _prefixes(matrix, least, blocking), blocking)
-    found = stored(tiles.mapInArrow(multiply, "set_id bigint, root bigint, links bigint"))
+    product = Product(matrix, _prefixes(matrix, least, blocking), least, blocking)
+    found = product.links() if count_links else product.connections()
 
     # A document links with its copies but not with itself, and the root of a component is its lowest set.
     copies = members.where("size > 0").selectExpr("set_id", "set_id AS root", "1L AS links")
@@ -240,7 +186,7 @@ def jaccard_join(
     component has a null id only if all its keys are null. Other columns are ignored. Counting the links among n
     distinct near copies takes arithmetic in proportion to n squared, which is spread over tiles of bounded size.
     """
-    classes = _classes(docs, width, threshold, key, text, blocking)
+    classes = _classes(docs, width, threshold, key, text, blocking, count_links=True)
     least = classes.where("n_links > 0").groupBy("root").agg(F.min("key").alias("least"))
     return salted_join(classes, least, "root", "left").select(
         F.col("key").alias(key), *formulas(n_shingles="size", component_id="coalesce(least, key)"), "n_links"
@@ -259,9 +205,10 @@ def drop_near_duplicates(
     """Keep exactly one row of each component of :func:`jaccard_join`, with all its columns unchanged.
 
     It is the row with the least key; null keys come last, and a hash of the text settles ties. Of rows that agree in
-    key and text, any one stays. Texts without words link with nothing, so they all stay.
+    key and text, any one stays. Texts without words link with nothing, so they all stay. Since no links are counted,
+    a crowd of near copies costs work in proportion to its size.
     """
-    linked = _classes(docs, width, threshold, key, text, blocking).where("n_links > 0")
+    linked = _classes(docs, width, threshold, key, text, blocking, count_links=False).where("n_links > 0")
     winners = linked.groupBy("root").agg(*formulas(winner="min_by(row_key, struct(key IS NULL, key, row_key))"))
     losers = salted_join(linked, winners, "root").where("row_key != winner").select("row_key").distinct()
     rows = boxed(docs, row_key=_row_key(column(key), column(text)))

@@ -7,7 +7,8 @@ import pytest
 from statlens.llm import jobs
 from statlens.llm.exchange import FAN_OUT
 from statlens.llm.incidence import Rows, overlaps
-from statlens.llm.jaccard_join import Blocking, drop_near_duplicates, jaccard_join
+from statlens.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from statlens.llm.tiles import Blocking, Product
 from statlens.session import overridden
 from tests.llm.corpus import CLASHING, prose, table, with_clashes, words_of
 from tests.support import AS_IF_LARGE, assert_rows, records
@@ -83,6 +84,21 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert_rows(kept, [(*row, *CLASHING) for row in staying])
 
 
+def test_a_crowd_is_connected_first_which_saves_most_tiles_and_loses_no_link(spark, monkeypatch):
+    def counting(product, placed, tiles):
+        counts.append(tiles.count())
+        return multiplied(product, placed, tiles)
+
+    counts, multiplied, base = [], Product._multiplied, prose(5, 120)
+    monkeypatch.setattr(Product, "_multiplied", counting)
+    texts = [" ".join([*base, f"end{n}"]) for n in range(240)]
+    texts += [" ".join(base + prose(6, length)) for length in (20, 45, 70)] + [" ".join(base + prose(7, 45))]
+    rows = list(enumerate(texts))
+    kept = drop_near_duplicates(table(spark, rows), blocking=Blocking(tile_rows=6, crowd_blocks=4))
+    assert_rows(kept.select("doc_id"), {(least,) for _, _, least, _ in brute_force(rows, 5, 80)})
+    assert len(counts) == 2 and sum(counts) < 40 * 39 / 2 / 4
+
+
 def test_empty_table_and_wrong_threshold(spark):
     assert jaccard_join(table(spark, [])).collect() == []
     with pytest.raises(ValueError):
