@@ -14,9 +14,31 @@ def hash_tuples(fields: Iterable[np.ndarray], count: int) -> np.ndarray:
     hashes = np.zeros(count, np.uint64)
     for field in fields:
         hashes += field
-        hashes += GOLDEN
-        hashes = scramble(hashes)
-    return hashes
+        hashes *= GOLDEN
+    return scramble(hashes)
+
+
+def places_among(listed: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted hash is listed, or -1.
+
+    The listed hashes go into slots by their leading bits. The few that lose their slot are found by binary search.
+    """
+    if not len(listed):
+        return np.full(len(wanted), -1)
+    shift = 62 - len(listed).bit_length()
+    slots, numbers = (listed >> shift).view(np.int64), np.arange(len(listed), dtype=np.int32)
+    holder, contested = np.zeros(1 << 64 - shift, np.int32), np.zeros(len(listed), bool)
+    holder[slots] = numbers
+    losers = np.flatnonzero(holder[slots] != numbers)
+    contested[holder[slots[losers]]] = True
+
+    places = holder[(wanted >> shift).view(np.int64)].astype(np.int64)
+    missed = listed[places] != wanted
+    if len(losers):
+        losers, again = losers[np.argsort(listed[losers])], np.flatnonzero(missed & contested[places])
+        places[again] = losers.take(np.searchsorted(listed[losers], wanted[again]), mode="clip")
+        missed[again] = listed[places[again]] != wanted[again]
+    return np.where(missed, -1, places)
 
 
 def bucket_of(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:

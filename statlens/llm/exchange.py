@@ -29,7 +29,8 @@ _ARROW_PARCELS = pa.schema({"block": pa.int32(), "kind": pa.int32(), "records":
 FAN_OUT = "spark.statlens.llm.fanOut"
 
 _HEADER = "<HHQ"
-_WIDE = 2**32 - 1
+# Numbers from here on are listed apart, and this one marks their places.
+_WIDE = 0xFF000000
 
 
 def records_of(*fields: np.ndarray | int) -> np.ndarray:

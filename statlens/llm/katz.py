@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 
 from statlens.functions.hashing import scramble
-from statlens.llm.arrays import bucket_of, hash_tuples, ranges, starts_run
+from statlens.llm.arrays import bucket_of, hash_tuples, places_among, ranges, starts_run
 from statlens.llm.words import LOWER_CASED, Words
 
 START, END = 0, 2**64 - 1
@@ -72,14 +72,6 @@ def normalised(total: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> tup
     return denominator, np.log10(left_over / np.maximum(1 - covered, np.finfo(float).eps))
 
 
-def _places(listed: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted hash is listed, or -1."""
-    codes, distinct = pd.factorize(np.concatenate([listed, wanted]), size_hint=len(listed))
-    places = np.full(len(distinct), -1)
-    places[codes[: len(listed)]] = np.arange(len(listed))
-    return places[codes[len(listed) :]]
-
-
 def context_starts(table: np.ndarray) -> np.ndarray:
     """Where the n-grams of each context begin in a block."""
     return np.flatnonzero(starts_run(table[:-2]))
@@ -115,27 +107,36 @@ class Level:
 
     def hot_count(self, grams: np.ndarray) -> np.ndarray:
         """The count of each n-gram if it is hot, and otherwise 0."""
-        return np.append(self.hot_counts, 0)[self.hot_grams.get_indexer(hashed(grams))]
+        if not len(self.hot_grams):
+            return np.zeros(grams.shape[1], np.int64)
+        place = self.hot_grams.get_indexer(hashed(grams))
+        return self.hot_counts[place] * (place >= 0)
 
-    def look_up(
-        self, grams: np.ndarray, table: np.ndarray | None = None, backoffs: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count, discounted probability and the context's log10 backoff weight, for n-grams that are hot or belong
-        to the block ``table``. An unseen n-gram has probability 0, and an unseen context weight 1."""
+    def count(self, grams: np.ndarray, table: np.ndarray | None) -> np.ndarray:
+        """The counts of n-grams that are hot or belong to the block ``table``."""
+        if table is None:
+            return self.hot_count(grams)
+        place = places_among(hashed(table[:-1]), hashed(grams))
+        count, unlisted = table[-1].view(np.int64)[place], np.flatnonzero(place < 0)
+        count[unlisted] = self.hot_count(grams.take(unlisted, axis=1))
+        return count
+
+    def chances(
+        self, grams: np.ndarray, count: np.ndarray, table: np.ndarray | None = None, backoffs: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The discounted probability of such n-grams, given their count, and their context's log10 backoff weight.
+
+        An unseen n-gram has probability 0, and an unseen context has weight 1.
+        """
         context = hashed(grams[:-1])
         slot = self.hot_contexts.get_indexer(context)
-        denominators, weights = np.append(self.denominators, 1), np.append(self.backoffs, 0)
-        if table is None:
-            count = self.hot_count(grams)
-        else:
-            count = np.append(table[-1].view(np.int64), 0)[_places(hashed(table[:-1]), hashed(grams))]
-            unlisted = np.flatnonzero(count == 0)
-            count[unlisted] = self.hot_count(grams.take(unlisted, axis=1))
+        denominators, weights = [self.denominators], [self.backoffs]
         if backoffs is not None:
             starts, cold = context_starts(table), np.flatnonzero(slot < 0)
-            place = _places(hashed(table[:-2].take(starts, axis=1)), context[cold])
+            place = places_among(hashed(table[:-2].take(starts, axis=1)), context[cold])
             slot[cold] = np.where(place < 0, -1, len(self.hot_contexts) + place)
             total, freed = (np.add.reduceat(values, starts) for values in (table[-1], self.loss(table[-1])))
-            denominators = np.concatenate([self.denominators, total + (freed == 0), [1]])
-            weights = np.concatenate([self.backoffs, backoffs, [0]])
-        return count, (count - self.loss(count)) / denominators[slot], weights[slot]
+            denominators.append(total + (freed == 0))
+            weights.append(backoffs)
+        denominator, backoff = np.concatenate([*denominators, [1]])[slot], np.concatenate([*weights, [0]])[slot]
+        return (count - self.loss(count)) / denominator, backoff

@@ -28,14 +28,15 @@ from statlens.llm.words import as_bytes, text_portions
 
 BYTES_PER_TOKEN = 6
 
-_COUNTS = "block int, grams binary, tokens bigint, seen array<bigint>, hot binary"
+_FEWEST_HOT = 16
+_COUNTS = "block int, grams binary, tokens bigint, seen array<bigint>, magnitudes array<bigint>, hot binary"
 _BACKOFFS = "block int, backoffs binary, shares array<struct<slot: bigint, sums: array<double>>>"
 _INDEXES = ("hot_grams", "hot_contexts")
 
 
 def _buckets(blocks: int) -> int:
-    """Spark's default limit on the buckets of a table applies. Beyond it a bucket holds several blocks."""
-    return min(blocks, 100_000)
+    """A bucket is one task and holds a few blocks. Spark's default limit on the buckets of a table applies."""
+    return min(blocks, 16 + blocks // 4, 100_000)
 
 
 def _write_bucketed(df: DataFrame, path: str, blocks: int) -> None:
@@ -115,9 +116,9 @@ class KatzModel:
         return cls(spark, folder, *sizes, pd.Index(arrays["common_words"]), tuple(levels))
 
 
-def _routing(blocks: int, contexts: np.ndarray, counts: np.ndarray, hot_above: int) -> Level:
+def _routing(blocks: int, contexts: np.ndarray, counts: np.ndarray, tokens_per_way: int) -> Level:
     """A level that knows no more than where its n-grams go, given its hot contexts and how often those occur."""
-    ways, nothing = np.clip(-(-counts // hot_above), 1, blocks), np.zeros(0)
+    ways, nothing = np.clip(-(-counts // tokens_per_way), 1, blocks), np.zeros(0)
     no_grams = pd.Index([], np.uint64), np.zeros(0, np.int64)
     return Level(blocks, nothing, *no_grams, pd.Index(contexts), ways, nothing, nothing)
 
@@ -153,6 +154,7 @@ class _Trainer:
                 "grams": [pack(table, order)],
                 "tokens": [counts.sum()],
                 "seen": [np.bincount(np.minimum(counts, reliable + 2), minlength=reliable + 3)],
+                "magnitudes": [np.bincount(np.log2(counts).astype(int))],
                 "hot": [table[:, counts > hot_above].T.tobytes()],
             }
             return pa.table(row)
@@ -186,8 +188,8 @@ class _Trainer:
         def answer(key: tuple, row: pa.Table, parcels: pa.Table) -> pa.Table:
             if not parcels.num_rows:
                 return parcels
-            questions = opened(parcels)
-            _, probability, _ = Level(**lower.value).look_up(questions[:-1], *block_arrays(row))
+            questions, level, (table, backoffs) = opened(parcels), Level(**lower.value), block_arrays(row)
+            probability, _ = level.chances(questions[:-1], level.count(questions[:-1], table), table, backoffs)
             return exchange.answer(key[0].as_py(), questions, probability.view(np.uint64))
 
         def weigh(row: pa.Table, answers: pa.Table) -> pa.Table:
@@ -209,6 +211,8 @@ class _Trainer:
         answers = shorter.table(order - 1).groupBy("block").cogroup(questions).applyInArrow(answer, PARCELS)
         weighed = grams.groupBy("block").cogroup(exchange.delivered(answers)).applyInArrow(weigh, _BACKOFFS)
         _write_bucketed(weighed, path, exchange.blocks)
+        own.destroy()
+        lower.destroy()
 
         shares = _read_bucketed(self.spark, path, _BACKOFFS, exchange.blocks).select(F.inline("shares"))
         slots, *added = shares.groupBy("slot").agg(*[F.sum(F.col("sums")[n]) for n in range(3)]).toArrow().columns
@@ -220,17 +224,14 @@ class _Trainer:
 
 def _common_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts of the words from the least power of two on that leaves at most ``most``, commonest first."""
+    histogram = counts.select(F.posexplode("magnitudes")).groupBy("pos").sum("col").collect()
+    least = next(2**power for power in range(64) if sum(n for own, n in histogram if own >= power) <= most)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for grams in batch["grams"]:
-                yield pa.record_batch(list(unpack(grams.as_py()).view(np.int64)), ["word", "n"])
-
-    words = counts.select("grams").mapInArrow(entries, "word bigint, n bigint")
-    words = words.withColumn("bits", F.length(F.bin("n")))
-    histogram = dict(words.groupBy("bits").count().collect())
-    least = next(bits for bits in range(66) if sum(n for own, n in histogram.items() if own >= bits) <= most)
-    common = words.where(F.col("bits") >= least).drop("bits").toArrow()
+        for table in (unpack(grams.as_py()).view(np.int64) for batch in batches for grams in batch["grams"]):
+            yield pa.record_batch(list(table.compress(table[1] >= least, axis=1)), ["word", "n"])
+
+    common = counts.select("grams").mapInArrow(entries, "word bigint, n bigint").toArrow()
     common = common.sort_by([("n", "descending"), ("word", "ascending")])
     return common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
 
@@ -275,17 +276,18 @@ def train_katz_model(
     model = KatzModel(spark, folder, tokens, vocabulary, block_tokens, pd.Index(words), (level,))
 
     # Fewer than broadcast_entries n-grams of one order can occur this often, and all such words are common.
-    hot_above = max(block_tokens // 16, 2 * tokens // broadcast_entries + 1)
+    hot_above, tokens_per_way = max(2 * tokens // broadcast_entries + 1, _FEWEST_HOT), block_tokens // 16 + 1
     common_words = spark.sparkContext.broadcast(model.common_words)
     for length in range(2, order + 1):
         hot = level.hot_counts > hot_above
         contexts = np.append(level.hot_grams.to_numpy()[hot], opening(length - 1))
-        level = _routing(blocks, contexts, np.append(level.hot_counts[hot], trainer.documents), hot_above)
+        level = _routing(blocks, contexts, np.append(level.hot_counts[hot], trainer.documents), tokens_per_way)
         counts = trainer.count(length, common_words, level, hot_above)
         listed = counts.select("hot").where("length(hot) > 0").toArrow()["hot"].to_pylist()
         hot = np.frombuffer(b"".join(listed), np.uint64).reshape(-1, length + 1).T
         level = replace(level, hot_grams=pd.Index(hashed(hot[:-1])), hot_counts=hot[-1].astype(np.int64))
         level = trainer.normalise(counts, replace(level, losses=trainer.summary(counts)[2]), model)
         model = replace(model, levels=(*model.levels, level))
+    common_words.destroy()
     model.save()
     return model

@@ -8,7 +8,8 @@ next order with a shorter context. Hot n-grams are settled where they are read a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from statlens.functions.columns import column, formulas
 from statlens.functions.hashing import scramble
-from statlens.llm.arrays import bucket_of, starts_run, tally
+from statlens.llm.arrays import bucket_of, sorting_order, starts_run, tally
 from statlens.llm.exchange import PARCELS, Exchange, as_table, opened_in_portions, records_of
 from statlens.llm.katz import Level, ngrams
 from statlens.llm.language_model import BYTES_PER_TOKEN, KatzModel, block_arrays
@@ -29,16 +30,26 @@ from statlens.llm.words import as_bytes, text_portions
 from statlens.operators.joins import lookup_join, salted_join
 from statlens.operators.sizing import materialize
 
-# The kinds of parcels. A positive kind n holds tokens as (document, n-gram).
-_TOTALS = 0  # (document, one amount per name below)
-_WORDS = -1  # (document, word), for the unigram score
-_AMOUNTS = ["copies", "n_tokens", "n_known", "log_counts", "cost"]
+# The kinds of records. Each starts with its document. A positive kind n goes on with a token's n-gram.
+_COSTS = 0  # minus the log10 probability of some of the tokens
+_WORDS = -1  # a word whose count the unigram score needs
+_TALLIES = -2  # one amount for each of the names below
+_AMOUNTS = ["copies", "n_tokens", "n_known", "log_counts"]
+
+Records = tuple[int, np.ndarray]
 
 # Logarithms are summed as whole multiples of these, so the order of the additions cannot change a score. Costs need
 # be no finer than the backoff weights, which have single precision.
 _UNIT, _COST_UNIT = 2.0**-32, 2.0**-23
 
 
+def _charged(document: np.ndarray, *amounts: np.ndarray | None) -> np.ndarray:
+    """Records that sum the amounts over each run of one document. ``None`` stands for nothing."""
+    starts = np.flatnonzero(starts_run(document[None]))
+    sums = [0 if values is None else np.add.reduceat(values.astype(np.int64), starts) for values in amounts]
+    return records_of(document[starts], *sums)
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """The steps inside tasks. When there is more to score than was trained on, each block has several ``lanes``."""
@@ -52,59 +63,68 @@ class _Scorer:
     def _level(self, order: int) -> Level:
         return Level(**self.levels.value[order - 1])
 
-    def _send_totals(self, totals: np.ndarray) -> pa.RecordBatch:
-        totals = tally(totals[:1], totals[1:])
-        block = bucket_of(scramble(totals[0]), self.exchange.blocks)
-        return self.exchange.send(block, totals, kind=_TOTALS, sorted_fields=1)
-
-    def _charge(self, document: np.ndarray, **amounts: np.ndarray) -> pa.RecordBatch:
-        starts = np.flatnonzero(starts_run(document[None]))
-        sums = {name: np.add.reduceat(np.rint(values).astype(np.int64), starts) for name, values in amounts.items()}
-        return self._send_totals(records_of(document[starts], *[sums.get(name, 0) for name in _AMOUNTS]))
-
-    def _settle(self, kind: int, tokens: np.ndarray, *block: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    def _settle(self, kind: int, tokens: np.ndarray, count: np.ndarray, *block: np.ndarray | None) -> Iterator[Records]:
         """One step of the recursion, for tokens whose n-grams are hot or belong to ``block``."""
-        count, probability, backoff = self._level(abs(kind)).look_up(tokens[1:], *block)
         seen = count > 0
         if kind == _WORDS:
-            yield self._charge(tokens[0], n_known=seen.astype(float), log_counts=np.log10(count + 1) / _UNIT)
+            yield _TALLIES, _charged(tokens[0], None, None, seen, np.rint(np.log10(count + 1) / _UNIT))
             return
-        yield self._charge(tokens[0], cost=np.log10(probability, out=backoff, where=seen) / -_COST_UNIT)
-        if kind > 1 and not seen.all():
-            yield from self._forward(kind - 1, np.delete(tokens.compress(~seen, axis=1), 1, axis=0))
-
-    def _forward(self, kind: int, tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Settle the tokens with hot n-grams here, and send the others to their blocks."""
-        level = self._level(abs(kind))
-        hot = level.hot_count(tokens[1:]) > 0
-        if hot.any():
-            yield from self._settle(kind, tokens.compress(hot, axis=1))
-        cold = np.flatnonzero(~hot)
-        tokens = tokens.take(cold[np.argsort(tokens[0, cold], kind="stable")], axis=1)
-        block = level.block_of(tokens[1:]) * self.lanes + bucket_of(scramble(tokens[0]), self.lanes)
-        yield self.exchange.send(block, tokens, kind=kind, sorted_fields=1)
+        probability, backoff = self._level(kind).chances(tokens[1:], count, *block)
+        yield _COSTS, _charged(tokens[0], np.rint(np.log10(probability, out=backoff, where=seen) / -_COST_UNIT))
+        if kind > 1:
+            yield from self._unless_hot(kind - 1, np.delete(tokens.compress(~seen, axis=1), 1, axis=0))
+
+    def _unless_hot(self, kind: int, tokens: np.ndarray) -> Iterator[Records]:
+        """Settle the tokens with hot n-grams here, and leave the others to be sent."""
+        count = self._level(abs(kind)).hot_count(tokens[1:])
+        if len(hot := np.flatnonzero(count)):
+            yield from self._settle(kind, tokens.take(hot, axis=1), count[hot])
+        yield kind, tokens.compress(count == 0, axis=1)
+
+    def _sent(self, outgoing: Iterable[Records]) -> Iterator[pa.RecordBatch]:
+        """One parcel per kind and block. Tokens go to the block of their n-gram, and sums to that of their document."""
+        by_kind = defaultdict(list)
+        for kind, records in outgoing:
+            by_kind[kind].append(records)
+        while by_kind:
+            kind, parts = by_kind.popitem()
+            records = np.hstack(parts) if len(parts) > 1 else parts[0]
+            if kind in (_COSTS, _TALLIES):
+                records = tally(records[:1], records[1:])
+                block = bucket_of(scramble(records[0]), self.exchange.blocks)
+            else:
+                if (records[0, 1:] < records[0, :-1]).any():
+                    records = records.take(sorting_order(records[0]), axis=1)
+                block = self._level(abs(kind)).block_of(records[1:])
+                if self.lanes > 1:
+                    block = block * self.lanes + bucket_of(scramble(records[0]), self.lanes)
+            yield self.exchange.send(block, records, kind=kind, sorted_fields=1)
+
+    def _tokens(self, texts: pa.Table) -> Iterator[Records]:
+        order = len(self.levels.value)
+        grams, lengths = ngrams(as_bytes(texts["text"]), self.common_words.value, order)
+        documents = texts["document"].to_numpy().view(np.uint64)
+        yield _TALLIES, records_of(documents, 1, lengths, 0, 0)
+        grams = np.vstack([np.repeat(documents, lengths), grams])
+        yield from self._unless_hot(_WORDS, grams[[0, -1]])
+        yield from self._unless_hot(order, grams)
 
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From (document, text) to the first parcels."""
-        order = len(self.levels.value)
         for portion in text_portions(batches, BYTES_PER_TOKEN * self.block_tokens):
-            texts = portion.sort_by("document")
-            grams, lengths = ngrams(as_bytes(texts["text"]), self.common_words.value, order)
-            documents = texts["document"].to_numpy().view(np.uint64)
-            yield self._charge(documents, copies=np.ones(len(lengths)), n_tokens=lengths)
-            yield from self._forward(_WORDS, np.vstack([np.repeat(documents, lengths), grams[-1]]))
-            yield from self._forward(order, np.vstack([np.repeat(documents, lengths), grams]))
+            yield from self._sent(self._tokens(portion.sort_by("document")))
 
     def advance(self, order: int, table: DataFrame, parcels: DataFrame) -> DataFrame:
         """Bring the parcels to the blocks of one order. What is meant for a later step is passed on."""
 
         def in_block(row: pa.Table, arrived: pa.Table) -> pa.Table:
-            block, sent = block_arrays(row) if arrived.num_rows else (), []
-            for kind, records in opened_in_portions(arrived, self.block_tokens):
-                if kind == _TOTALS:
-                    sent.append(self._send_totals(records))
-                else:
-                    sent += self._settle(kind, records, *block) if abs(kind) == order else self._forward(kind, records)
+            (grams, backoffs), sent = block_arrays(row if arrived.num_rows else row[:0]), []
+            for kind, records in opened_in_portions(arrived, 3 * self.block_tokens // 2):
+                outgoing = [(kind, records)]
+                if kind == order or (kind, order) == (_WORDS, 1):
+                    count = self._level(order).count(records[1:], grams)
+                    outgoing = self._settle(kind, records, count, grams, backoffs)
+                sent += self._sent(outgoing)
             return as_table(sent)
 
         if self.lanes > 1:
@@ -116,12 +136,14 @@ class _Scorer:
         """The totals of each document."""
 
         def add_up(arrived: pa.Table) -> pa.Table:
-            totals = np.zeros((1 + len(_AMOUNTS), 0), np.uint64)
-            for _, records in opened_in_portions(arrived, self.block_tokens):
-                totals = tally(*np.split(np.hstack([totals, records]), [1]))
-            return pa.table(list(totals.view(np.int64)), ["document", *_AMOUNTS])
+            totals = np.zeros((len(fields), 0), np.uint64)
+            for kind, records in opened_in_portions(arrived, self.block_tokens):
+                widened = np.insert(records, [1] * len(_AMOUNTS) if kind == _COSTS else len(records), 0, axis=0)
+                totals = tally(*np.split(np.hstack([totals, widened]), [1]))
+            return pa.table(list(totals.view(np.int64)), fields)
 
-        schema = ", ".join(f"{name} bigint" for name in ["document", *_AMOUNTS])
+        fields = ["document", *_AMOUNTS, "cost"]
+        schema = ", ".join(f"{name} bigint" for name in fields)
         return self.exchange.delivered(parcels).applyInArrow(add_up, schema)
 
 
@@ -159,7 +181,7 @@ def score_documents(docs: DataFrame, model: KatzModel, *, key: str = "doc_id", t
         parcels = scorer.advance(order, model.table(order), parcels)
     totals = stored(scorer.finish(parcels))
 
-    each = totals.select("document", *formulas(**{name: f"{name} div copies" for name in _AMOUNTS[1:]}))
+    each = totals.select("document", *formulas(**{name: f"{name} div copies" for name in totals.columns[2:]}))
     score = F.col("cost") * -_COST_UNIT
     unigram_score = F.col("log_counts") * _UNIT - F.col("n_tokens") * math.log10(model.tokens + model.vocabulary + 1)
     return salted_join(texts.select("key", "document"), each, "document").select(
