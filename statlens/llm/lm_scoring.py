@@ -19,25 +19,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statlens.functions.columns import column, formulas
+from statlens.functions.columns import column
 from statlens.functions.hashing import scramble
-from statlens.llm.arrays import bucket_of, sorting_order, starts_run, tally
+from statlens.llm.arrays import bucket_of, offsets_of, sorting_order, starts_run, tally
 from statlens.llm.exchange import PARCELS, Exchange, as_table, opened_in_portions, records_of
 from statlens.llm.katz import Level, ngrams
 from statlens.llm.language_model import BYTES_PER_TOKEN, KatzModel, block_arrays
-from statlens.llm.tables import stored
+from statlens.llm.tables import one_row_per_key, stored
 from statlens.llm.words import as_bytes, text_portions
 from statlens.operators.joins import lookup_join, salted_join
+from statlens.operators.reshape import literal_table
 from statlens.operators.sizing import materialize
 
 # The kinds of records. Each starts with its document. A positive kind n goes on with a token's n-gram.
 _COSTS = 0  # minus the log10 probability of some of the tokens
 _WORDS = -1  # a word whose count the unigram score needs
 _TALLIES = -2  # one amount for each of the names below
-_AMOUNTS = ["copies", "n_tokens", "n_known", "log_counts"]
+_AMOUNTS = ["n_tokens", "n_known", "log_counts"]
 
 Records = tuple[int, np.ndarray]
 
+_PROBE_EVERY = 64
+
 # Logarithms are summed as whole multiples of these, so the order of the additions cannot change a score. Costs need
 # be no finer than the backoff weights, which have single precision.
 _UNIT, _COST_UNIT = 2.0**-32, 2.0**-23
@@ -50,12 +53,60 @@ def _charged(document: np.ndarray, *amounts: np.ndarray | None) -> np.ndarray:
     return records_of(document[starts], *sums)
 
 
+@dataclass(frozen=True)
+class _Lanes:
+    """Copies of the blocks that more tokens will visit than one task should take. They are numbered after the blocks.
+
+    That happens when there is far more to score than was trained on, or when an n-gram is hot only in the scored texts.
+    """
+
+    busy: np.ndarray
+    offsets: np.ndarray  # the copies of busy[i] have the numbers from offsets[i] up to offsets[i + 1]
+
+    def chosen(self, block: np.ndarray, document: np.ndarray) -> np.ndarray:
+        """The block itself or one of its copies, by the document."""
+        if not len(self.busy):
+            return block
+        place = np.minimum(np.searchsorted(self.busy, block), len(self.busy) - 1)
+        lane = bucket_of(scramble(document), np.diff(self.offsets)[place] + 1)
+        return np.where((self.busy[place] == block) & (lane > 0), self.offsets[place] + lane - 1, block)
+
+    def with_copies(self, table: DataFrame) -> DataFrame:
+        """The blocks of a table and their copies. Without any, the table keeps its buckets and need not move."""
+        if not len(self.busy):
+            return table
+        listed = zip(self.busy, self.offsets, self.offsets[1:] - 1)
+        copies = literal_table(table.sparkSession, listed, "block int, first int, last int")
+        numbers = F.expr("explode(array_append(coalesce(sequence(first, last), array()), block))")
+        return lookup_join(table, copies, "block", "left").withColumn("block", numbers).drop("first", "last")
+
+
+def _plan_lanes(texts: DataFrame, model: KatzModel, common_words: Broadcast, levels: Broadcast) -> _Lanes:
+    """Estimate each block's visitors from a share of the texts. A poor estimate would cost balance, never a score."""
+    order, portion_bytes = len(model.levels), BYTES_PER_TOKEN * model.block_tokens
+
+    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in text_portions(batches, portion_bytes):
+            grams, _ = ngrams(as_bytes(portion["text"]), common_words.value, order)
+            for length in range(order, 0, -1):
+                level = Level(**levels.value[length - 1])
+                grams = grams[-length:].compress(level.hot_count(grams[-length:]) == 0, axis=1)
+                block, count = np.unique(level.block_of(grams), return_counts=True)
+                yield pa.record_batch([np.full(len(block), length), block, count], ["length", "block", "n"])
+
+    probed = texts.where(F.xxhash64("document") % _PROBE_EVERY == 0).select("text")
+    loads = probed.mapInArrow(visits, "length bigint, block bigint, n bigint").groupBy("length", "block").sum("n")
+    copies = (F.max("sum(n)") * _PROBE_EVERY / (2 * model.block_tokens)).cast("bigint").alias("copies")
+    busy = loads.groupBy("block").agg(copies).where("copies > 0").toArrow().sort_by("block")
+    return _Lanes(busy["block"].to_numpy(), model.blocks + offsets_of(busy["copies"].to_numpy()))
+
+
 @dataclass(frozen=True)
 class _Scorer:
-    """The steps inside tasks. When there is more to score than was trained on, each block has several ``lanes``."""
+    """The steps inside tasks."""
 
     exchange: Exchange
-    lanes: int
+    lanes: _Lanes
     block_tokens: int
     common_words: Broadcast
     levels: Broadcast
@@ -67,7 +118,7 @@ class _Scorer:
         """One step of the recursion, for tokens whose n-grams are hot or belong to ``block``."""
         seen = count > 0
         if kind == _WORDS:
-            yield _TALLIES, _charged(tokens[0], None, None, seen, np.rint(np.log10(count + 1) / _UNIT))
+            yield _TALLIES, _charged(tokens[0], None, seen, np.rint(np.log10(count + 1) / _UNIT))
             return
         probability, backoff = self._level(kind).chances(tokens[1:], count, *block)
         yield _COSTS, _charged(tokens[0], np.rint(np.log10(probability, out=backoff, where=seen) / -_COST_UNIT))
@@ -95,16 +146,14 @@ class _Scorer:
             else:
                 if (records[0, 1:] < records[0, :-1]).any():
                     records = records.take(sorting_order(records[0]), axis=1)
-                block = self._level(abs(kind)).block_of(records[1:])
-                if self.lanes > 1:
-                    block = block * self.lanes + bucket_of(scramble(records[0]), self.lanes)
+                block = self.lanes.chosen(self._level(abs(kind)).block_of(records[1:]), records[0])
             yield self.exchange.send(block, records, kind=kind, sorted_fields=1)
 
     def _tokens(self, texts: pa.Table) -> Iterator[Records]:
         order = len(self.levels.value)
         grams, lengths = ngrams(as_bytes(texts["text"]), self.common_words.value, order)
         documents = texts["document"].to_numpy().view(np.uint64)
-        yield _TALLIES, records_of(documents, 1, lengths, 0, 0)
+        yield _TALLIES, records_of(documents, lengths, 0, 0)
         grams = np.vstack([np.repeat(documents, lengths), grams])
         yield from self._unless_hot(_WORDS, grams[[0, -1]])
         yield from self._unless_hot(order, grams)
@@ -127,10 +176,8 @@ class _Scorer:
                 sent += self._sent(outgoing)
             return as_table(sent)
 
-        if self.lanes > 1:
-            first = F.col("block") * self.lanes
-            table = table.withColumn("block", F.explode(F.sequence(first, first + (self.lanes - 1))))
-        return table.groupBy("block").cogroup(self.exchange.delivered(parcels)).applyInArrow(in_block, PARCELS)
+        blocks = self.lanes.with_copies(table).groupBy("block")
+        return blocks.cogroup(self.exchange.delivered(parcels)).applyInArrow(in_block, PARCELS)
 
     def finish(self, parcels: DataFrame) -> DataFrame:
         """The totals of each document."""
@@ -147,16 +194,21 @@ class _Scorer:
         return self.exchange.delivered(parcels).applyInArrow(add_up, schema)
 
 
-def _numbered(texts: DataFrame) -> DataFrame:
-    """Add ``document``, a number that only rows with the same key and text share. Unique ids pack best."""
-    fingerprint = F.xxhash64("key", "text")
-    if not isinstance(texts.schema["key"].dataType, T.IntegralType):
-        return texts.withColumn("document", fingerprint)
-    shared = materialize(texts.groupBy("key").count().where("count > 1 OR key IS NULL"))
-    if not shared.rows:
-        return texts.withColumn("document", F.col("key").cast("bigint"))
-    document = F.when(F.col("count").isNull(), F.col("key")).otherwise(fingerprint)
-    return lookup_join(texts, shared, "key", "left").withColumn("document", document).drop("count")
+def _numbered(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every row as (key, document), and once for each ``document`` its text.
+
+    Only rows with the same key and text share that number. Where ids are unique they serve, because they pack best.
+    """
+    document = F.xxhash64("key", "text")
+    if isinstance(texts.schema["key"].dataType, T.IntegralType):
+        shared = materialize(texts.groupBy("key").count().where("count > 1 OR key IS NULL"))
+        if not shared.rows:
+            numbered = texts.withColumn("document", F.col("key").cast("bigint"))
+            return numbered.drop("text"), numbered.drop("key")
+        texts = lookup_join(texts, shared, "key", "left")
+        document = F.when(F.col("count").isNull(), F.col("key")).otherwise(document)
+    rows = stored(texts.select("key", document.alias("document")))
+    return rows, one_row_per_key(texts.select("text", document.alias("document")), "document", rows)
 
 
 def score_documents(docs: DataFrame, model: KatzModel, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,21 +222,19 @@ def score_documents(docs: DataFrame, model: KatzModel, *, key: str = "doc_id", t
     Other columns are ignored.
     """
     spark = docs.sparkSession
-    texts = _numbered(docs.select(column(key).alias("key"), column(text).cast("string").alias("text")))
-    load = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BYTES_PER_TOKEN
-    lanes = max(int(load / (model.blocks * model.block_tokens)), 1)
-    shared = map(spark.sparkContext.broadcast, [model.common_words, [vars(level) for level in model.levels]])
-    scorer = _Scorer(Exchange.of(spark, model.blocks * lanes), lanes, model.block_tokens, *shared)
+    rows, texts = _numbered(docs.select(column(key).alias("key"), column(text).cast("string").alias("text")))
+    shared = [spark.sparkContext.broadcast(part) for part in (model.common_words, list(map(vars, model.levels)))]
+    lanes = _plan_lanes(texts, model, *shared)
+    scorer = _Scorer(Exchange.of(spark, int(lanes.offsets[-1])), lanes, model.block_tokens, *shared)
 
-    parcels = texts.select("document", "text").mapInArrow(scorer.read, PARCELS)
+    parcels = texts.mapInArrow(scorer.read, PARCELS)
     for order in range(len(model.levels), 0, -1):
         parcels = scorer.advance(order, model.table(order), parcels)
     totals = stored(scorer.finish(parcels))
 
-    each = totals.select("document", *formulas(**{name: f"{name} div copies" for name in totals.columns[2:]}))
     score = F.col("cost") * -_COST_UNIT
     unigram_score = F.col("log_counts") * _UNIT - F.col("n_tokens") * math.log10(model.tokens + model.vocabulary + 1)
-    return salted_join(texts.select("key", "document"), each, "document").select(
+    return salted_join(rows, totals, "document").select(
         F.col("key").alias(key),
         "n_tokens",
         "n_known",

@@ -8,7 +8,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from statlens.llm import jobs
+from statlens.llm import jobs, lm_scoring
 from statlens.llm.exchange import FAN_OUT
 from statlens.llm.katz import good_turing_losses
 from statlens.llm.language_model import KatzModel, train_katz_model
@@ -91,12 +91,15 @@ def test_scores_of_a_stored_model(spark, tmp_path, order):
     assert_rows(scored, [(doc_id, *expected.row(text)) for doc_id, text in SCORED], rel=1e-6)
 
 
-def test_hot_contexts_rare_words_lanes_and_relays_change_nothing(spark, tmp_path):
+def test_hot_contexts_rare_words_lanes_and_relays_change_nothing(spark, tmp_path, monkeypatch):
+    plans, plan = [], lm_scoring._plan_lanes
+    monkeypatch.setattr(lm_scoring, "_plan_lanes", lambda *arguments: plans.append(plan(*arguments)) or plans[0])
     rows = [(str(doc_id), text) for doc_id, text in SCORED] + [("long", " ".join(prose(7, 12_000)))]
+    rows += [(f"copy {number}", "hot only now " * 4) for number in range(600)]
     with overridden(spark, {FAN_OUT: 4}):
         model = train_katz_model(numbered(spark, TRAINING), str(tmp_path), 4, block_tokens=500, broadcast_entries=300)
         scored = rows_of(score_documents(table(spark, rows, "doc_id string, text string"), model))
-    assert len(model.common_words) <= 300 < model.vocabulary
+    assert len(model.common_words) <= 300 < model.vocabulary and len(plans[0].busy)
     assert all(len(level.hot_grams) and level.ways.max() > 1 for level in model.levels)
     expected = Textbook(TRAINING, 4)
     assert_rows(scored, [(doc_id, *expected.row(text)) for doc_id, text in rows], rel=1e-6)
