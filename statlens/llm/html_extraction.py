@@ -8,152 +8,31 @@ then completed to the element that holds them, so that a short paragraph of the
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from statlens.llm.arrays import offsets_of
+from statlens.llm.html_lines import PROSE, Block, Page
 from statlens.llm.words import per_text
 
-# HTML elements by the part that they play here.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-_FURNITURE = set("aside dialog footer header menu nav".split())
-_PROSE = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-_CONTAINERS = set("address article center details div fieldset form main section summary table tbody td th tr".split())
-_BLOCKS = _FURNITURE | _PROSE | _CONTAINERS
-# The open blocks that a start tag ends, besides a paragraph.
-_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-# Words by which a class, id or role says that an element is no part of the article.
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog foot footer masthead menu menubar modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply search share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-@dataclass(eq=False, repr=False)
-class _Block:
-    """A block element, which holds the lines from ``first`` up to ``end``."""
-
-    tag: str
-    name: str = ""
-    first: int = 0
-    end: int = 0
-    furniture: bool = False  # by its tag
-    suspect: bool = False  # by its name, or as a form; either may also wrap a whole page
-    children: list[_Block] = field(default_factory=list)
-
-
-@dataclass
-class _Line:
-    text: str
-    linked: int  # characters inside links
-    tags: int
-    block: str
-
-
-class _Page(HTMLParser):
-    """Collects lines and the outline of blocks in one pass. Unclosed and stray tags are tolerated."""
-
-    def __init__(self, html: str) -> None:
-        super().__init__()
-        self.lines: list[_Line] = []
-        self.blocks = [_Block("body")]
-        self._path = [self.blocks[0]]
-        self._stack: list[tuple[str, bool]] = []
-        self._open: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._unread = self._linked = self._tags = 0
-        self.feed(html)
-        self.close()
-        self._end_line()
-        for block in self._path:
-            block.end = len(self.lines)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS or tag in ("br", "hr"):
-            self._end_line()
-        while tag in _BLOCKS and (self._path[-1].tag == "p" or self._path[-1].tag in _ENDS.get(tag, ())):
-            self._close(self._path[-1].tag)
-        self._tags += 1
-        if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._enter(tag, dict(attrs))
-
-    def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
-        if self._open[tag]:
-            self._close(tag)
-        elif tag in ("p", "br"):
-            self._end_line()
-
-    def handle_data(self, data: str) -> None:
-        if not self._unread:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) if self._open["a"] else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as browsers do. Some Python versions raise an error for unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
-    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
-        in_article = self._open["article"] or self._open["main"]
-        unread, named = tag in _UNREAD, False
-        if attributes:
-            names = " ".join(attributes.get(attribute) or "" for attribute in ("class", "id", "role"))
-            words = {word.lower() for word in _NAME_WORD.findall(names)}
-            named = not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not in_article)
-            named = named and not (self._open["pre"] or self._open["code"])
-            hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") is not None
-            unread = unread or hidden or (named and tag not in _BLOCKS)
-        if tag in _BLOCKS:
-            furniture = tag in _FURNITURE and not (tag == "header" and in_article)
-            block = _Block(tag, attributes.get("class") or "", len(self.lines), 0, furniture, named or tag == "form")
-            self._path[-1].children.append(block)
-            self._path.append(block)
-            self.blocks.append(block)
-        self._stack.append((tag, unread))
-        self._open[tag] += 1
-        self._unread += unread
-
-    def _close(self, wanted: str) -> None:
-        tag = None
-        while tag != wanted:
-            # An inline end tag cannot end a block that began after its start tag.
-            if self._stack[-1][0] in _BLOCKS and wanted not in _BLOCKS and wanted not in _UNREAD:
-                return
-            tag, unread = self._stack.pop()
-            self._open[tag] -= 1
-            self._unread -= unread
-            if tag in _BLOCKS:
-                self._end_line()
-                self._path.pop().end = len(self.lines)
-
-    def _end_line(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.lines.append(_Line(text, min(self._linked, len(text)), self._tags, self._path[-1].tag))
-            self._tags = 0
-        self._pieces, self._linked = [], 0
-
-
-def _inside(blocks: list[_Block], lines: int) -> np.ndarray:
+# Blocks whose text is part of the article even if it is all one link.
+_MAY_BE_A_LINK = PROSE - {"li", "ol", "ul"}
+
+
+class _Amounts:
+    """Sums a figure of the lines over any block."""
+
+    def __init__(self, per_line: np.ndarray) -> None:
+        self._running = offsets_of(per_line).tolist()
+
+    def __call__(self, block: Block) -> int:
+        return self._running[block.end] - self._running[block.first]
+
+
+def _inside(blocks: list[Block], lines: int) -> np.ndarray:
     """Which lines lie in any of these blocks."""
     change = np.zeros(lines + 1, np.int64)
     for block in blocks:
@@ -162,16 +41,18 @@ def _inside(blocks: list[_Block], lines: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _eligible(page: _Page, plain: np.ndarray) -> np.ndarray:
+def _eligible(page: Page, plain: np.ndarray) -> np.ndarray:
     """The lines that the page's own markup does not declare to be something other than the article."""
     lines = len(plain)
     eligible = ~_inside([block for block in page.blocks if block.furniture], lines)
-    text = offsets_of(plain * eligible)
-    leads = [block for block in page.blocks if block.tag in ("h1", "main") and text[block.end] > text[block.first]]
+    text = _Amounts(plain * eligible)
+    leads = [block for block in page.blocks if block.tag in ("h1", "main") and text(block)]
 
-    def wraps_article(block: _Block) -> bool:
-        holds_most = 2 * (text[block.end] - text[block.first]) > text[-1]
-        return holds_most and any(block.first <= lead.first and lead.end <= block.end for lead in leads)
+    def wraps_article(block: Block) -> bool:
+        """Two of three signs outweigh a suspect name, as in ``class="post has-sidebar"``."""
+        signs = block.promising + (2 * text(block) > text(page.blocks[0]))
+        inside = (lead for lead in leads if block.first <= lead.first and lead.end <= block.end)
+        return signs == 2 or (signs == 1 and any(lead.tag == "main" or text(block) > 4 * text(lead) for lead in inside))
 
     eligible &= ~_inside([block for block in page.blocks if block.suspect and not wraps_article(block)], lines)
     declared = eligible & _inside([block for block in page.blocks if block.tag in ("article", "main")], lines)
@@ -196,50 +77,70 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(shortfall**2 / (below * below[::-1]))]
 
 
-def _region(body: _Block, dense_text: np.ndarray) -> _Block:
-    """Descend while one container holds most of the dense text and nothing beside it continues that text."""
-    running = offsets_of(dense_text).tolist()
-
-    def mass(block: _Block) -> int:
-        return running[block.end] - running[block.first]
-
-    region = body
+def _region(page: Page, dense_text: np.ndarray, link_lines: np.ndarray) -> Block:
+    """Descend while one container stands out by its dense text and nothing beside it continues that text."""
+    mass, links = _Amounts(dense_text), _Amounts(link_lines)
+    headlines = _Amounts(np.array([line.block == "h1" for line in page.lines]))
+    # An article is much text in one container. Reader comments may be more text, but it is spread over many.
+    own, core = {}, {}
+    for block in reversed(page.blocks):
+        containers = [child for child in block.children if child.tag not in PROSE]
+        own[block] = mass(block) - sum(map(mass, containers))
+        core[block] = max([own[block], *map(core.get, containers)])
+
+    def continues(block: Block, best: Block) -> bool:
+        if (block.tag, block.name) != (best.tag, best.name):
+            return block.tag in PROSE
+        paragraphs = own[block] == mass(block) and block.end - block.first > 1 and not links(block)
+        return bool(block.name) or block.tag == "section" or paragraphs
+
+    region = body = page.blocks[0]
     while region.tag != "article" and region.children:
-        best = max(region.children, key=mass)
-        twin = (best.tag, best.name) if best.name or best.tag == "section" else None
-        apart = [child for child in region.children if child.tag not in _PROSE and (child.tag, child.name) != twin]
-        continued = mass(region) - sum(map(mass, {best, *apart}))
-        if best.tag in _PROSE or mass(best) <= 0.6 * mass(region) or continued > (region is body) * 0.2 * mass(region):
+        best = max(region.children, key=core.get)
+        if not headlines(best):
+            best = max(region.children, key=mass)
+        apart = [child for child in region.children if child is best or not continues(child, best)]
+        continued = mass(region) - sum(map(mass, apart)) > (0.2 * mass(region) if region is body else 0)
+        paragraph = best.tag in PROSE or (best.end - best.first == 1 and not links(region))
+        if continued or paragraph or mass(best) <= (0.1 if headlines(best) else 0.6) * mass(region):
             break
         region = best
     return region
 
 
+def _extent(page: Page, region: Block, dense: np.ndarray, wanted: np.ndarray) -> range:
+    """The article's lines. Without a declared border, they run on from the dense ones for as long as they are prose."""
+    if region.tag == "article":
+        return range(region.first, region.end)
+
+    def is_prose(number: int) -> bool:
+        return wanted[number] and (page.lines[number].block in PROSE or page.lines[number].block == own_tag)
+
+    first, last = region.first + np.flatnonzero(dense[region.first : region.end])[[0, -1]]
+    own_tag = page.lines[last].block
+    before = list(takewhile(is_prose, range(first - 1, -1, -1)))
+    # The headline may stand just outside the region.
+    first = min((n for n in before if n >= region.first or page.lines[n].block == "h1"), default=first)
+    return range(first, max(takewhile(is_prose, range(last + 1, region.end)), default=last) + 1)
+
+
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
-    page = _Page(html.removeprefix("\ufeff"))
+    page = Page(html.removeprefix("\ufeff"))
     if not page.lines:
         return ""
     size, linked, tags = np.array([(len(line.text), line.linked, line.tags) for line in page.lines]).T
     eligible = _eligible(page, size - linked)
-    plain = (size - linked) * eligible
+    plain, link_lines = (size - linked) * eligible, 2 * linked > size
     if not plain.any():
         return ""
     density = smoothed(np.log1p(plain / np.maximum(tags, 1)), sigma) * eligible
     dense = eligible & (density >= two_means_threshold(density))
 
-    region = _region(page.blocks[0], plain * dense)
-    wanted = eligible & (dense | (2 * linked <= size) | [line.block == "h1" for line in page.lines])
-    first, end = region.first, region.end
-    if region.tag != "article":
-        # Without a declared border, the text runs on from the dense lines for as long as it is prose.
-        first, last = region.first + np.flatnonzero(dense[region.first : region.end])[[0, -1]]
-        end = last + 1
-        while first > region.first and wanted[first - 1] and page.lines[first - 1].block in _PROSE | {region.tag}:
-            first -= 1
-        while end < region.end and wanted[end] and page.lines[end].block in _PROSE | {region.tag}:
-            end += 1
-    return " ".join(line.text for line, keep in zip(page.lines[first:end], wanted[first:end]) if keep)
+    tolerated = [line.block == "h1" or (near and line.block in _MAY_BE_A_LINK) for line, near in zip(page.lines, dense)]
+    wanted = eligible & (~link_lines | tolerated)
+    lines = _extent(page, _region(page, plain * dense, link_lines), dense, wanted)
+    return " ".join(page.lines[number].text for number in lines if wanted[number])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:

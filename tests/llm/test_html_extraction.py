@@ -14,7 +14,8 @@ from tests.llm.corpus import prose, table, with_clashes
 from tests.support import assert_rows, records
 
 BLOCKS = ["A headline", *[" ".join(prose(n, length)) for n, length in enumerate([80, 1, 120, 60, 2])]]
-ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+HEADLINE, PARAGRAPHS = f"<h1>{BLOCKS[0]}</h1>", [f"<p>{block}</p>" for block in BLOCKS[1:]]
+ARTICLE = HEADLINE + "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 SOUP = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <article> <h1> <svg> </svg> <![x <!-- < &#x; word".split()
 NOISE = " ".join(["unwanted"] * 25)
@@ -29,11 +30,18 @@ LAYOUTS = {
         <div class="sidebar">{NOISE}</div></div><div class="comment-list"><p>{NOISE}</p></div>""",
     "unnamed": f"""<div>{LINKS}</div><div>{NOISE}</div><div><div>{ARTICLE}</div><div>{LINKS}<p>{NOISE}</p></div></div>
         <div><div><a href="/u">Reader</a><p>{NOISE}</p></div></div><div>{LINKS}Imprint</div>""",
+    "many unnamed comments": f"""<div>{LINKS}</div><div><div>{ARTICLE}</div>
+        <div>{f'<div><a href="/u">Reader</a><p>{NOISE}</p></div>' * 30}</div></div>""",
+    "in two parts": f"""<div>{LINKS}</div><div><div>{HEADLINE}</div><div>{"".join(PARAGRAPHS[:3])}</div>
+        <div><a href="/buy">unwanted</a></div><div>{"".join(PARAGRAPHS[3:])}</div></div><div>{NOISE}</div>""",
+    "misleading names": f"""<div class="main-header">{NOISE}</div>{HEADLINE}
+        <div class="content with-sidebar">{"".join(PARAGRAPHS)}</div><div class="post-comments">{NOISE}</div>""",
     "flat": f"{LINKS}{ARTICLE}{LINKS}<div><b><i>Imprint</i></b></div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{LINKS}<tr><td>{NOISE}</table>",
     "page in a form": f"<form><div>{LINKS}</div><div>{ARTICLE}</div><button>{NOISE}</button></form>",
     "teaser beside": f"<div>{ARTICLE}<p hidden>{NOISE}</p></div><div><article><p>{NOISE}</p></article></div>",
     "sections": LINKS + "<div>" + "".join(f"<section><p>{block}</p></section>" for block in BLOCKS) + "</div>",
+    "divisions": f"<div>{LINKS}</div><div>" + "".join(f"<div>{block}</div>" for block in BLOCKS) + f"</div>{LINKS}",
     "line breaks": f"<div>{LINKS}</div><div>{'<br>'.join(BLOCKS)}</div><div>{LINKS}</div>",
 }
 
