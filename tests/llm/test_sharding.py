@@ -68,6 +68,15 @@ def test_repeated_rows_are_spread_and_all_columns_survive(spark, tmp_path):
     assert layout.read().columns.count("shard") == 1 and "hashpartitioning" not in physical_plan(layout.read())
 
 
+def test_a_stored_table_is_taken_as_it_lies_and_a_filtered_one_is_written_out(spark, tmp_path):
+    folder = tmp_path / "old 100%"
+    numbered(spark, ["a", "b", "c"]).coalesce(1).write.parquet(str(folder))
+    stored = spark.read.parquet(str(folder))
+    (file,) = Layout.of(stored).files
+    assert file.rows == Layout.of(stored).read().count() == 3 and file.path.split("/")[-3] == tmp_path.name
+    assert_rows(Layout.of(stored.where("doc_id > 0")).read(), [(1, "b", 0, 0), (2, "c", 0, 1)])
+
+
 def test_a_giant_row_few_rows_and_no_rows(spark, tmp_path):
     layout = reshard(Layout.of(numbered(spark, ["a", "x" * 2_000_000, "b"]).coalesce(1)), 40, str(tmp_path / "few"))
     assert sum(shard_bytes(layout).values()) == 2_000_050 and set(shard_bytes(layout)) <= set(range(40))
