@@ -60,11 +60,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to ``output_dir/<stage>`` and read from there.
 
-    Without ``output_dir``, a new folder under ``spark.checkpoint.dir`` is used. An empty table stays empty.
+    The last one has a subfolder per shard. Without ``output_dir``, a new folder under ``spark.checkpoint.dir`` is
+    used. An empty table stays empty.
     """
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{name}", partitionBy="shard" if stage is deal_into_shards else None)
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
