@@ -15,7 +15,7 @@ from statlens.llm.words import LOWER_CASED, Words
 
 # A column that adds to more than one in so many cells of a product is cheaper as part of a dense matrix.
 _DENSE_SHARE = 256
-_PANEL_COLUMNS = 1024
+_PANEL_CELLS = 2**20
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,9 @@ def overlaps(left: Rows, right: Rows) -> np.ndarray:
     product = np.zeros(shape, np.int64)
 
     place, dense_columns = np.where(dense, np.cumsum(dense) - 1, -1), np.count_nonzero(dense)
-    for first in range(0, dense_columns, _PANEL_COLUMNS):
-        width = min(_PANEL_COLUMNS, dense_columns - first)
+    widest = _PANEL_CELLS // max(shape) + 1
+    for first in range(0, dense_columns, widest):
+        width = min(widest, dense_columns - first)
         left_panel = _panel(left, left_row, place[left_column] - first, width)
         product += (left_panel @ _panel(right, right_row, place[right_column] - first, width).T).astype(np.int64)
 
