@@ -13,6 +13,7 @@ from statlens.functions.columns import Names, column, columns
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 # The rest of a tag after its name. A '>' inside a quoted attribute does not end it.
 _TAG_REST = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+>"""
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def _contents(markup: Column, tag: str) -> Column:
@@ -20,7 +21,7 @@ def _contents(markup: Column, tag: str) -> Column:
 
 
 def _decode(rows: pd.Series) -> pd.Series:
-    return rows.map(lambda cells: [html.unescape(cell).strip() or None for cell in cells], na_action="ignore")
+    return rows.map(lambda cells: list(map(html.unescape, cells)), na_action="ignore")
 
 
 def nth_table(markup: str, table_no: int = 1) -> Column:
@@ -36,13 +37,15 @@ def table_rows(
     """The rows of a table as ``row_no`` from 1 and ``cells`` of plain text, null where empty.
 
     ``header`` leaves out the first row. With ``width``, rows with another number of cells, such as notes and
-    spacers, are dropped before numbering. Only the decoding of entities runs in Python.
+    spacers, are dropped before numbering. Only rows with character references go to Python.
     """
     rows = F.transform(_contents(table, "tr"), lambda row: _contents(row, "t[dh]"))
     kept = F.filter(
         rows, lambda cells, index: (index >= int(header)) & (F.lit(width is None) | (F.size(cells) == width))
     )
     texts = F.transform("col", lambda cell: F.regexp_replace(cell, f"</?[A-Za-z]{_TAG_REST}", ""))
-    return pages.select(*columns(keep), F.posexplode(kept)).select(
-        *columns(keep), F.expr("pos + 1 AS row_no"), F.pandas_udf(_decode, "array<string>")(texts).alias("cells")
-    )
+    found = pages.select(*columns(keep), F.posexplode(kept)).withColumn("_texts", texts)
+    coded = F.when(F.exists("_texts", lambda text: text.contains("&")), F.col("_texts"))
+    decoded = found.withColumn("_texts", F.coalesce(F.pandas_udf(_decode, "array<string>")(coded), "_texts"))
+    cells = F.transform("_texts", lambda text: F.nullif(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit("")))
+    return decoded.select(*columns(keep), F.expr("pos + 1 AS row_no"), cells.alias("cells"))
