@@ -5,10 +5,10 @@ product is ruled out by bounds that follow from set sizes and the threshold t, a
 
 1. Equal sets become one row, so a group of copies costs no more than one document.
 2. A row x is dropped if more than (1 - t)|x| of its shingles occur nowhere else.
-3. Each remaining row is ordered from its rarest shingle to its commonest. Two rows can link only if their first
-   common shingle comes early enough in both; those early shingles are the row's prefix.
-4. Rows with a common prefix shingle are gathered in blocks of bounded size. A tile of the product, one block by
-   another, is computed only if their prefixes meet at sizes that allow a link.
+3. Each remaining row is ordered from its rarest shingle to its commonest. If two rows link, their first few common
+   shingles come early in both; those early shingles are a row's prefix.
+4. Likely neighbours are gathered in groups, and the overlaps of the groups' prefixes are counted. A tile of the
+   product is computed only where that count reaches the bound, at sizes that allow a link.
 
 Shingles and sets are compared by 64-bit hashes.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlens.functions.columns import column, formulas
-from statlens.llm.arrays import bucket_of, distinct_tuples, owners, ranges, tally
+from statlens.llm.arrays import bucket_of, distinct_tuples, owners, ranges, sorting_order, tally
 from statlens.llm.components import connected_components
 from statlens.llm.exchange import PARCELS, Exchange, as_table, in_asked_order, opened, records_of
 from statlens.llm.incidence import Rows
@@ -101,9 +101,10 @@ def _matrix(texts: DataFrame, members: DataFrame, width: int, threshold: Fractio
 
 
 def _prefixes(matrix: DataFrame, threshold: Fraction, blocking: Blocking) -> DataFrame:
-    """The prefix shingles that occur in another row too: shingle, set_id, size, reach.
+    """The prefix shingles that occur in another row too: shingle, set_id, size, need, reach.
 
-    ``reach`` is the size of the largest set that the row can link with if this is their first common shingle.
+    The prefix is long enough to hold the first ``need`` shingles that the row has in common with any row that it links
+    with. ``reach`` is the size of the largest set that it can link with if this shingle is one of those.
     """
     exchange = Exchange.sized(matrix.sparkSession, matrix.agg(F.sum("size")).first()[0] or 0, blocking.entries)
     above, below = threshold.numerator, threshold.denominator
@@ -122,21 +123,22 @@ def _prefixes(matrix: DataFrame, threshold: Fraction, blocking: Blocking) -> Dat
         (distinct,), column_of = distinct_tuples(rows.shingles[None])
         frequency = in_asked_order(bucket_of(distinct, exchange.blocks), answers).view(np.int64)[column_of]
         row = owners(rows.sizes)
-        rarest_first = np.argsort(row * (frequency.max() + 1) + frequency, kind="stable")
+        rarest_first = sorting_order(row * (frequency.max() + 1) + frequency)
         size = rows.sizes[row]
-        remaining = size - ranges(0, rows.sizes)
-        early = (remaining * below >= size * above) & (frequency[rarest_first] > 1)
-        reach = remaining[early] * (above + below) // above - size[early]
+        need = 1 + size * min(below - above, above) // (2 * below)
+        most_shared = np.minimum(size - ranges(0, rows.sizes) + need - 1, size)
+        early = (most_shared * below >= size * above) & (frequency[rarest_first] > 1)
+        reach = most_shared[early] * (above + below) // above - size[early]
         shingle = rows.shingles[rarest_first[early]].view(np.int64)
-        values = [shingle, group["set_id"].take(row[early]), size[early], reach]
-        return pa.table(values, ["shingle", "set_id", "size", "reach"])
+        values = [shingle, group["set_id"].take(row[early]), size[early], need[early], reach]
+        return pa.table(values, ["shingle", "set_id", "size", "need", "reach"])
 
     def dealt() -> DataFrame:
         return matrix.select(F.pmod("set_id", exchange.blocks).cast("int").alias("block"), "set_id", "shingles")
 
     questions = dealt().groupBy("block").applyInArrow(ask, PARCELS)
     answers = exchange.delivered(exchange.delivered(questions).applyInArrow(answer, PARCELS))
-    schema = "shingle bigint, set_id bigint, size bigint, reach bigint"
+    schema = "shingle bigint, set_id bigint, size bigint, need bigint, reach bigint"
     return stored(dealt().groupBy("block").cogroup(answers).applyInArrow(cut, schema))
 
 

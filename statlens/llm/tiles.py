@@ -22,6 +22,9 @@ from statlens.llm.tables import stored
 from statlens.operators.joins import lookup_join, salted_join
 from statlens.session import shuffle_partitions
 
+# Rows are grouped on the strength of this many common prefix shingles, or of one that this many rows have.
+_VOTES, _POPULAR = 6, 64
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -51,8 +54,8 @@ def _tile_links(left: list[dict], right: list[dict] | None, threshold: Fraction)
 class Product:
     """The product of ``matrix`` (set_id, copies, shingles) with its transpose, as far as it can reach ``threshold``.
 
-    ``prefixes`` has the rows (shingle, set_id, size, reach): two sets can link only if they share such a shingle,
-    with each one's size within the other's reach.
+    ``prefixes`` has the rows (shingle, set_id, size, need, reach). Two sets can link only if they share as many such
+    shingles as one of them needs, with each one's size within the other's reach.
     """
 
     matrix: DataFrame
@@ -61,10 +64,16 @@ class Product:
     blocking: Blocking
 
     def _neighbourhoods(self) -> DataFrame:
-        """(set_id, size, group, connected). Rows gather around the lowest row that they share a prefix shingle with."""
+        """(set_id, size, group, connected). Every prefix shingle votes for the lowest row that has it.
+
+        One or two rare shingles in common are chance, and would only make the groups larger.
+        """
         shared = self.prefixes.groupBy("shingle").agg(*formulas(lowest="min(set_id)", rows="count(*)"))
-        anchored = salted_join(self.prefixes.drop("reach"), shared.where("rows > 1").drop("rows"), "shingle")
-        return anchored.groupBy("set_id", "size").agg(*formulas(group="min(lowest)", connected="false"))
+        votes = salted_join(self.prefixes.drop("reach"), shared.where("rows > 1"), "shingle")
+        convincing = f"count(*) >= least(min(need), {_VOTES}) OR max(rows) >= {_POPULAR}"
+        backed = votes.groupBy("set_id", "size", "lowest").agg(*formulas(convincing=convincing))
+        group = "min(if(convincing, lowest, set_id))"
+        return backed.groupBy("set_id", "size").agg(*formulas(group=group, connected="false"))
 
     def _in_blocks(self, grouped: DataFrame) -> DataFrame:
         """Add the number of ``parts`` that the row's group is cut into, the row's ``part``, and a name for that."""
@@ -77,11 +86,13 @@ class Product:
     def _possible_tiles(self, placed: DataFrame) -> DataFrame:
         """The pairs of different blocks that can hold a link, except those within a group that is connected already."""
         pattern = self.prefixes.join(placed.drop("size"), "set_id").groupBy("shingle", "group", "parts", "connected")
-        pattern = pattern.agg(*formulas(size="min(size)", reach="max(reach)"))
+        pattern = pattern.agg(*formulas(size="min(size)", need="min(need)", reach="max(reach)"))
         left, right = (pattern.select("shingle", F.struct("*").alias(side)) for side in "ab")
         apart = "a.group < b.group OR (a.group = b.group AND a.parts > 1 AND NOT a.connected)"
         meeting = left.join(right, "shingle").where(apart).where("a.size <= b.reach AND b.size <= a.reach")
-        groups = meeting.select("a.group", "a.parts", "b.group", "b.parts").toDF("a", "m", "b", "n").distinct()
+        enough = F.expr("count(*) >= min(least(a.need, b.need))")
+        counted = meeting.groupBy("a.group", "a.parts", "b.group", "b.parts").agg(enough)
+        groups = counted.toDF("a", "m", "b", "n", "enough").where("enough")
         strips = groups.selectExpr("*", "explode(sequence(0, m - 1)) AS i").repartition("a", "b", "i")
         tiles = strips.selectExpr("*", "explode(sequence(0, n - 1)) AS j").where("a < b OR i < j")
         return tiles.selectExpr("xxhash64(a, i) AS left_block", "xxhash64(b, j) AS right_block")

@@ -84,19 +84,36 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert_rows(kept, [(*row, *CLASHING) for row in staying])
 
 
-def test_a_crowd_is_connected_first_which_saves_most_tiles_and_loses_no_link(spark, monkeypatch):
+@pytest.fixture
+def tile_counts(monkeypatch):
+    """How many tiles off the diagonal each multiplication gets."""
+
     def counting(product, placed, tiles):
         counts.append(tiles.count())
         return multiplied(product, placed, tiles)
 
-    counts, multiplied, base = [], Product._multiplied, prose(5, 120)
+    counts, multiplied = [], Product._multiplied
     monkeypatch.setattr(Product, "_multiplied", counting)
+    return counts
+
+
+def test_chance_overlaps_cost_no_tiles_where_no_shingle_is_rare(spark, tile_counts):
+    draw = random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(130)}" for _ in range(300)) for _ in range(600)]
+    found = jaccard_join(table(spark, enumerate(texts + [text + " more" for text in texts[:9]])), 2, 0.9)
+    expected = [(doc_id, doc_id % 600) for doc_id in [*range(9), *range(600, 609)]]
+    assert_rows(found.where("n_links > 0").select("doc_id", "component_id"), expected)
+    assert sum(tile_counts) <= 20
+
+
+def test_a_crowd_is_connected_first_which_saves_most_tiles_and_loses_no_link(spark, tile_counts):
+    base = prose(5, 120)
     texts = [" ".join([*base, f"end{n}"]) for n in range(240)]
     texts += [" ".join(base + prose(6, length)) for length in (20, 45, 70)] + [" ".join(base + prose(7, 45))]
     rows = list(enumerate(texts))
     kept = drop_near_duplicates(table(spark, rows), blocking=Blocking(tile_rows=6, crowd_blocks=4))
     assert_rows(kept.select("doc_id"), {(least,) for _, _, least, _ in brute_force(rows, 5, 80)})
-    assert len(counts) == 2 and sum(counts) < 40 * 39 / 2 / 4
+    assert len(tile_counts) == 2 and sum(tile_counts) < 40 * 39 / 2 / 4
 
 
 def test_empty_table_and_wrong_threshold(spark):
