@@ -25,7 +25,7 @@ def places_among(listed: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """
     if not len(listed):
         return np.full(len(wanted), -1)
-    shift = 62 - len(listed).bit_length()
+    shift = min(62 - len(listed).bit_length(), 48)
     slots, numbers = (listed >> shift).view(np.int64), np.arange(len(listed), dtype=np.int32)
     holder, contested = np.zeros(1 << 64 - shift, np.int32), np.zeros(len(listed), bool)
     holder[slots] = numbers
@@ -75,29 +75,52 @@ def starts_run(fields: np.ndarray) -> np.ndarray:
     return fresh
 
 
-def sort_keys(fields: np.ndarray) -> np.ndarray:
-    """One number per tuple that compares exactly as the tuples of this call do. Small field values are cheapest."""
-    if len(fields) == 1:
-        return fields[0]
-    keys, limit = np.zeros(fields.shape[1], np.uint64), 1
-    for field in fields:
-        wide = np.flatnonzero(field >> 31)
-        digits = field.copy()
-        digits[wide] = 0
-        narrow = int(digits.max(initial=0)) + 1
-        distinct, ranks = np.unique(field[wide], return_inverse=True)
-        digits[wide] = narrow + ranks
-        radix = narrow + len(distinct)
-        if limit * radix >= 2**64:
-            keys, limit = np.unique(keys, return_inverse=True)[1].astype(np.uint64), len(keys)
-        keys, limit = keys * np.uint64(radix) + digits, limit * radix
-    return keys
+class _SortKeys:
+    """One number per tuple that compares exactly as the tuples do, and from which the tuple can be read back.
+
+    Each field takes as few bits as it needs. Values beyond 31 bits stand by their rank, and so do the earlier fields
+    together if the bits run out.
+    """
+
+    def __init__(self, fields: np.ndarray) -> None:
+        self.keys, self._layout, used = fields[0], [], 0
+        for field in fields if len(fields) > 1 else ():
+            digits, wide = field.copy(), np.flatnonzero(field >= 2**31)
+            digits[wide] = 0
+            narrow = int(digits.max(initial=0)) + 1
+            wide_values, ranks = np.unique(field[wide], return_inverse=True)
+            digits[wide] = narrow + ranks
+            bits, earlier = (narrow + len(wide_values)).bit_length(), None
+            if used + bits > 64:
+                earlier, ranks = np.unique(self.keys, return_inverse=True)
+                self.keys, used = ranks.view(np.uint64), len(earlier).bit_length()
+            if used:
+                self.keys <<= bits
+                digits |= self.keys
+            self.keys, used = digits, used + bits
+            self._layout.append((bits, narrow, wide_values, earlier))
+
+    def fields(self, keys: np.ndarray) -> list[np.ndarray]:
+        """The tuples behind some of the keys."""
+        fields = []
+        for bits, narrow, wide_values, earlier in reversed(self._layout):
+            field = keys & (1 << bits) - 1
+            wide = np.flatnonzero(field >= narrow)
+            field[wide] = wide_values[field[wide] - narrow]
+            fields.insert(0, field)
+            keys = keys >> bits if earlier is None else earlier[keys >> bits]
+        return fields or [keys]
 
 
 def sorting_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of unsigned keys. Sorting values is far faster, so each key takes its position along."""
-    position_bits = len(keys).bit_length()
-    dropped = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    """A stable argsort of 64-bit keys that are not negative.
+
+    NumPy has a fast one for short keys only. It does sort values fast, so longer keys take their position along.
+    """
+    key_bits, position_bits = int(keys.max(initial=0)).bit_length(), len(keys).bit_length()
+    if key_bits <= 16:
+        return np.argsort(keys.astype(np.uint8 if key_bits <= 8 else np.uint16), kind="stable")
+    keys, dropped = keys.view(np.uint64), max(key_bits + position_bits - 64, 0)
     tagged = np.sort(keys >> dropped << position_bits | np.arange(len(keys), dtype=np.uint64))
     order = (tagged & (1 << position_bits) - 1).view(np.int64)
     return order[np.argsort(keys[order], kind="stable")] if dropped else order
@@ -105,24 +128,23 @@ def sorting_order(keys: np.ndarray) -> np.ndarray:
 
 def distinct_tuples(fields: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tuples in ascending order, and each given tuple's place among them."""
-    keys = sort_keys(fields)
-    order = sorting_order(keys)
-    fresh = starts_run(keys[order][None])
-    places = np.empty(len(keys), np.int64)
+    coded = _SortKeys(fields)
+    order = sorting_order(coded.keys)
+    keys, places = coded.keys[order], np.empty(len(order), np.int64)
+    fresh = starts_run(keys[None])
     places[order] = np.cumsum(fresh) - 1
-    return fields.take(order[fresh], axis=1), places
+    return np.stack(coded.fields(keys.compress(fresh))), places
 
 
 def tally(fields: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
     """The distinct tuples in ascending order, followed by their counts, or by their sums of each row of ``amounts``."""
-    keys = sort_keys(fields)
-    order = sorting_order(keys)
-    starts = np.flatnonzero(starts_run(keys[order][None]))
-    if amounts is None:
-        sums = np.diff(starts, append=len(keys)).astype(np.uint64)
-    else:
-        sums = np.add.reduceat(amounts.take(order, axis=1), starts, axis=1)
-    return np.vstack([fields.take(order[starts], axis=1), sums])
+    coded = _SortKeys(fields)
+    order = None if amounts is None else sorting_order(coded.keys)
+    keys = np.sort(coded.keys) if order is None else coded.keys[order]
+    starts = np.flatnonzero(starts_run(keys[None]))
+    offsets = np.append(starts, len(keys))
+    sums = [np.diff(offsets).view(np.uint64)] if order is None else [run_sums(row[order], offsets) for row in amounts]
+    return np.stack([*coded.fields(keys[starts]), *sums])
 
 
 def bounded_slices(weights: np.ndarray, most_weight: int, most_items: int | None = None) -> Iterator[slice]:

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from statlens.llm.arrays import bounded_slices, starts_run
+from statlens.llm.arrays import bounded_slices, sorting_order
 
 PARCELS = "block int, kind int, records bigint, payload binary"
 _ARROW_PARCELS = pa.schema({"block": pa.int32(), "kind": pa.int32(), "records": pa.int64(), "payload": pa.binary()})
@@ -35,7 +35,7 @@ _WIDE = 0xFF000000
 
 def records_of(*fields: np.ndarray | int) -> np.ndarray:
     """Records from arrays of whole numbers and constants. Negative numbers keep their bits."""
-    return np.stack(np.broadcast_arrays(*[np.asarray(field).astype(np.uint64) for field in fields]))
+    return np.stack(np.broadcast_arrays(*fields), dtype=np.uint64, casting="unsafe")
 
 
 def pack(records: np.ndarray, sorted_fields: int = 0) -> bytes:
@@ -47,9 +47,12 @@ def pack(records: np.ndarray, sorted_fields: int = 0) -> bytes:
         values[field, 1:] -= records[field, :-1] * continued
         continued &= values[field, 1:] == 0
     # Bytes of equal significance have like statistics, so each such plane is coded on its own.
-    planes = np.minimum(values, _WIDE).astype("<u4").view(np.uint8).reshape(fields, count, 4).transpose(0, 2, 1)
-    sections = [*np.ascontiguousarray(planes).reshape(4 * fields, count), values[values >= _WIDE].view(np.uint8)]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(map(len, sections)))
+    narrow = np.minimum(values, _WIDE).astype(np.uint32)
+    planes = np.stack([(narrow >> 8 * byte).astype(np.uint8) for byte in range(4)], axis=1)
+    sections = [*planes.reshape(4 * fields, count), values.take(np.flatnonzero(narrow == _WIDE)).view(np.uint8)]
+    # Repeats are rare, so the search for them is kept to a minimum and the entropy coder does the work.
+    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, hash_log=12, min_match=7)
+    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(size=sum(map(len, sections)))
     coded = [stream.compress(section) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for section in sections]
     return b"".join([struct.pack(_HEADER, fields, sorted_fields, count), *coded, stream.flush()])
 
@@ -59,17 +62,19 @@ def unpack(payload: bytes) -> np.ndarray:
     fields, sorted_fields, count = struct.unpack_from(_HEADER, payload)
     data = zstandard.decompress(payload[struct.calcsize(_HEADER) :])
     planes = np.frombuffer(data, np.uint8, 4 * fields * count).reshape(fields, 4, count)
-    narrow = np.empty((fields, count, 4), np.uint8)
-    for byte in range(4):
-        narrow[:, :, byte] = planes[:, byte]
-    records = narrow.view("<u4")[:, :, 0].astype(np.uint64)
-    records[records == _WIDE] = np.frombuffer(data[planes.size :], np.uint64)
+    narrow = planes[:, 3].astype(np.uint32)
+    for byte in (2, 1, 0):
+        narrow <<= 8
+        narrow |= planes[:, byte]
+    records = narrow.astype(np.uint64)
+    records.put(np.flatnonzero(narrow == _WIDE), np.frombuffer(data[planes.size :], np.uint64))
     restarts = np.arange(count) == 0
     for values in records[:sorted_fields]:
         starts = np.flatnonzero(restarts)
         restarts |= values != 0
-        running = np.cumsum(values)
-        values[:] = running - np.repeat(running[starts] - values[starts], np.diff(starts, append=count))
+        reached = values.cumsum()[starts] - values[starts]
+        values[starts[1:]] -= reached[1:] - reached[:-1]
+        values.cumsum(out=values)
     return records
 
 
@@ -78,11 +83,11 @@ def _parcels(block: np.ndarray, records: np.ndarray, span: int, kind: int, sorte
     address = block // span
     if span > 1:
         records = np.vstack([records, block.astype(np.uint64)])
-    order = np.argsort(address.astype(np.min_scalar_type(address.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(starts_run(address[order][None]))
-    members = np.split(order, starts)[1:]
-    payloads = [pack(records.take(chosen, axis=1), sorted_fields) for chosen in members]
-    values = [address[order[starts]], [kind] * len(members), list(map(len, members)), payloads]
+    lowest = address.min() if len(address) else 0
+    sizes, by_record = np.bincount(address - lowest), np.ascontiguousarray(records.T)
+    members = np.split(sorting_order(address - lowest), np.cumsum(sizes[sizes > 0]))[:-1]
+    payloads = [pack(by_record.take(chosen, axis=0).T, sorted_fields) for chosen in members]
+    values = [lowest + np.flatnonzero(sizes), [kind] * len(members), list(map(len, members)), payloads]
     return pa.RecordBatch.from_pydict(dict(zip(_ARROW_PARCELS.names, values)), _ARROW_PARCELS)
 
 
@@ -152,7 +157,7 @@ def in_asked_order(block: np.ndarray, parcels: pa.Table) -> np.ndarray:
     """Line the answers up with the questions of one call of :meth:`Exchange.ask`, given where those were sent."""
     answerer, answers = opened(parcels)
     ordered = np.empty_like(answers)
-    ordered[np.argsort(block, kind="stable")] = answers[np.argsort(answerer, kind="stable")]
+    ordered[sorting_order(block)] = answers[sorting_order(answerer)]
     return ordered
 
 

@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 
 from statlens.functions.hashing import scramble
-from statlens.llm.arrays import bucket_of, hash_tuples, places_among, ranges, starts_run
+from statlens.llm.arrays import bucket_of, hash_tuples, offsets_of, places_among, starts_run
 from statlens.llm.words import LOWER_CASED, Words
 
 START, END = 0, 2**64 - 1
@@ -39,8 +39,12 @@ def ngrams(texts: list[bytes], common_words: pd.Index, order: int) -> tuple[np.n
     if len(common_words):
         rank = (common_words.get_indexer(codes) + 1).view(np.uint64)
         codes = np.where(rank > 0, rank, codes)
-    place = ranges(0, counts)
-    return np.stack([np.where(place >= back, np.roll(codes, back), START) for back in reversed(range(order))]), counts
+    grams = np.empty((order, len(codes)), np.uint64)
+    grams[-1] = codes
+    for field in reversed(range(order - 1)):
+        grams[field, 1:] = grams[field + 1, :-1]
+        grams[field, offsets_of(counts)[:-1]] = START
+    return grams, counts
 
 
 def good_turing_losses(seen: Sequence[int]) -> np.ndarray:
@@ -97,9 +101,12 @@ class Level:
 
     def block_of(self, grams: np.ndarray) -> np.ndarray:
         """The block in which each n-gram lies, or would lie."""
-        context = hashed(grams[:-1])
-        ways = np.append(self.ways, 1)[self.hot_contexts.get_indexer(context)]
-        return (bucket_of(context, self.blocks) + bucket_of(scramble(grams[-1]), ways)) % self.blocks
+        context, split = hashed(grams[:-1]), self.ways > 1
+        block, place = bucket_of(context, self.blocks), places_among(self.hot_contexts.to_numpy()[split], context)
+        dealt = np.flatnonzero(place >= 0)
+        shift = bucket_of(scramble(grams[-1, dealt]), self.ways[split][place[dealt]])
+        block[dealt] = (block[dealt] + shift) % self.blocks
+        return block
 
     def loss(self, counts: np.ndarray) -> np.ndarray:
         """What discounting takes from these counts."""

@@ -182,7 +182,7 @@ class _Trainer:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, grams in zip(batch["block"], batch["grams"]):
-                    endings, _ = distinct_tuples(unpack(grams.as_py())[1:-1])
+                    endings = tally(unpack(grams.as_py())[1:-1])[:-1]
                     yield exchange.ask(block.as_py(), Level(**lower.value).block_of(endings), endings, order - 1)
 
         def answer(key: tuple, row: pa.Table, parcels: pa.Table) -> pa.Table:
