@@ -211,8 +211,8 @@ def find_matches(
 
     Returns one row per input row: ``key``, n_words, n_hit (the words inside any match), and matches, a sorted list of
     (start, length, item_id, item_start) in words from 0. Null and empty texts have no words and match nothing, on
-    either side. An item that is listed twice counts once; one with a null id is matched like any other. Other
-    columns are ignored.
+    either side. An item that is listed twice counts once; one with a null id is matched like any other. A text
+    longer than ``shard_bytes`` is a shard of its own. Other columns are ignored, and an empty table gives no rows.
     """
     found = _with_findings(docs, items, text, window, shard_bytes, block_bytes)
     n_hit = _words_covered(F.col("matches")).alias("n_hit")

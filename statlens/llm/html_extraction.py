@@ -148,7 +148,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0)
 
     Character references are decoded, every run of white space becomes one space, and blocks are joined by a space.
     ``sigma`` is the width of the smoothing kernel, in lines. A null or empty page, or one without an article, gives an
-    empty text. Every row is kept, an input column called ``text`` is replaced, and nothing is shuffled.
+    empty text. Pages of any length and depth are read whole. Every row is kept, repeats too, so an empty table stays
+    empty. An input column called ``text`` is replaced, and nothing is shuffled.
     """
     if not sigma > 0:
         raise ValueError("sigma must be positive")

@@ -185,8 +185,11 @@ def jaccard_join(
     with directly).
 
     Repeated rows link with each other. Null and empty texts link with nothing. Null keys are passed over, so a
-    component has a null id only if all its keys are null. Other columns are ignored. Counting the links among n
-    distinct near copies takes arithmetic in proportion to n squared, which is spread over tiles of bounded size.
+    component has a null id only if all its keys are null. A similarity exactly at the threshold links. Texts of any
+    length are compared whole. Other columns are ignored, and an empty table gives no rows.
+
+    Counting the links among n distinct near copies takes arithmetic in proportion to n squared, which is spread over
+    tiles of bounded size. :func:`drop_near_duplicates` avoids that.
     """
     classes = _classes(docs, width, threshold, key, text, blocking, count_links=True)
     least = classes.where("n_links > 0").groupBy("root").agg(F.min("key").alias("least"))
@@ -208,7 +211,7 @@ def drop_near_duplicates(
 
     It is the row with the least key; null keys come last, and a hash of the text settles ties. Of rows that agree in
     key and text, any one stays. Texts without words link with nothing, so they all stay. Since no links are counted,
-    a crowd of near copies costs work in proportion to its size.
+    a crowd of near copies that mostly link with each other costs work in proportion to its size.
     """
     linked = _classes(docs, width, threshold, key, text, blocking, count_links=False).where("n_links > 0")
     winners = linked.groupBy("root").agg(*formulas(winner="min_by(row_key, struct(key IS NULL, key, row_key))"))

@@ -219,7 +219,7 @@ def score_documents(docs: DataFrame, model: KatzModel, *, key: str = "doc_id", t
     * unigram_score, the log10 probability under an add-one unigram model of the same counts, as a yardstick.
 
     A null or empty text is the end mark alone. Rows with null or repeated keys are each scored by their own text.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     rows, texts = _numbered(docs.select(column(key).alias("key"), column(text).cast("string").alias("text")))

@@ -79,7 +79,8 @@ def plan_mix(
     A source's rate is its target over its size. A document is taken floor(rate) times, and once more with a chance
     of the remaining fraction, drawn from a hash of seed, key and text. So a source meets its target in expectation,
     reruns agree, and repeated rows share their fate. A null source is a source of its own. Null and empty texts have
-    size 0 and follow their source's rate, which is 0 if it has no words at all.
+    size 0 and follow their source's rate, which is 0 if it has no words at all. Texts of any length are counted and
+    taken whole. Other columns are ignored, and an empty table gives no rows.
     """
     planned = _with_copies(docs, weights, budget, max_repeats, key, text, source, seed)
     return planned.select(F.col("row")[key].alias(key), "size", "source_size", "target", "rate", "copies")

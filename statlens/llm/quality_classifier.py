@@ -121,7 +121,8 @@ class QualityClassifier:
         """Add ``score``, from 0 to 1, which depends on nothing but the whole text.
 
         A text that resembles no example, such as a null or empty one, gets the examples' mean label, or 0.5 if there
-        are no examples. Every row is kept, and an input column called ``score`` is replaced.
+        are no examples. Examples that tie for the last neighbour's place all vote. Every row is kept, repeats too, so
+        an empty table stays empty. An input column called ``score`` is replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
 

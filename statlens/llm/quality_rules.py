@@ -116,8 +116,8 @@ def apply_quality_rules(
     * kept, which is true if the document fails no rule and its host is not rejected.
 
     A null text measures 0 throughout. Documents without a host are judged by the rules alone and have a null rate.
-    Repeated rows count as often as they occur, and other columns are ignored. The texts are read once and never
-    shuffled.
+    Repeated rows count as often as they occur, other columns are ignored, and an empty table gives no rows. The texts
+    are read once and never shuffled.
     """
     selected = docs.select(
         column(key).alias("key"),

@@ -62,7 +62,8 @@ def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
     """Split uncompressed WARC records, one per binary value, into the columns that :func:`resolve_revisits` reads.
 
     Returns record_id, warc_type, profile, url, date, payload_digest, status, headers and payload. What a record lacks,
-    or has in unreadable form, is null; a null or malformed record gives a row of nulls and no error.
+    or has in unreadable form, is null; a null or malformed record gives a row of nulls and no error. A payload that
+    is cut off, or marked as truncated, is null as well.
     """
     # Latin-1 has one character per byte, so positions in the text are positions in the record.
     rows = raw.select(column(record).cast("binary").alias("bytes"))
@@ -77,6 +78,9 @@ def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
     )
     rows = rows.withColumn("fields", _header_fields("warc_text"))
     payload_length = header("fields", "content-length").try_cast("int").cast("bigint") - F.length("http") - 4
+    rows = rows.withColumn("length", payload_length.try_cast("int"))
+    present = F.expr("length BETWEEN 0 AND length(bytes) - length(heads) - 4")
+    whole = present & header("fields", "warc-truncated").isNull()
     return rows.select(
         header("fields", "warc-record-id").alias("record_id"),
         header("fields", "warc-type").alias("warc_type"),
@@ -86,7 +90,7 @@ def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
         header("fields", "warc-payload-digest").alias("payload_digest"),
         F.regexp_extract("http", r"^\S+ +(\d{3})", 1).try_cast("int").alias("status"),
         _header_fields("http").alias("headers"),
-        F.substr("bytes", F.length("heads") + 5, payload_length.try_cast("int")).alias("payload"),
+        F.when(whole, F.substr("bytes", F.length("heads") + 5, "length")).alias("payload"),
     )
 
 
@@ -128,6 +132,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Resolved rows also have the merged ``headers`` and the original's ``payload``; for the others both are null.
     Repeated revisits each give a row, repeated responses count once, and other records and columns are ignored.
+    Payloads of any size, empty ones too, are passed on whole. An empty table gives no rows.
     """
     kind = F.lower("warc_type")
     not_modified = (kind == "revisit") & (F.col("profile").contains("server-not-modified") | (F.col("status") == 304))

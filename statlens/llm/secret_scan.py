@@ -143,7 +143,8 @@ def scan_secrets(
 
     Positions count code points from 0, and the end is exclusive. Matches of one kind are leftmost and do not overlap;
     those of different kinds may. They are listed by start, and at equal starts in the order of the rules. A null or
-    empty text has an empty list. Every row is kept, and an input column called ``secrets`` is replaced.
+    empty text has an empty list. Every row is kept, repeats too, so an empty table stays empty. An input column called
+    ``secrets`` is replaced.
     """
     if not all(rule.keywords and all(rule.keywords) for rule in rules):
         raise ValueError("every rule needs keywords, and none of them may be empty")

@@ -180,7 +180,8 @@ def reshard(
     New files and the manifest go to ``folder``, which must not hold an earlier result. Rows weigh :func:`row_size` and
     are never split, so a shard can miss its capacity by about its largest row, and shards stay empty if rows are too
     few. Rows are told apart by their place in their file: null and repeated ids or texts are rows like any other, and
-    a large group of copies is spread. All columns are kept. For ``zones``, see :func:`cheapest_transfers`.
+    a large group of copies is spread. All columns are kept whatever their names, and an empty table gives a layout
+    without files. For ``zones``, see :func:`cheapest_transfers`.
     """
     spark, blocks = layout.spark, plan_blocks(layout, shards, text, zones)
     staying = {block.source: block.end_slot for block in blocks if block.source == block.target}

@@ -41,6 +41,8 @@ def test_parsing_keeps_any_payload_and_survives_malformed_records(spark):
     assert (first.url, first.status, first.payload) == ("http://x/é", 200, payload)
     assert list(map(tuple, first.headers)) == [("Vary", "one, two")]
     assert [set(row) for row in broken] == [{None}] * 3
+    partial = [raw[:-99], record("b", "http://x", 0, 200, [], b"start", ["WARC-Truncated: length"])]
+    assert_rows(parsed(spark, partial).select("record_id", "payload"), [("a", None), ("b", None)])
 
 
 def test_outcomes_follow_the_validators(spark):
