@@ -13,11 +13,12 @@ import math
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from statlens.llm.arrays import bounded_slices, sorting_order
@@ -91,6 +92,35 @@ def _parcels(block: np.ndarray, records: np.ndarray, span: int, kind: int, sorte
     return pa.RecordBatch.from_pydict(dict(zip(_ARROW_PARCELS.names, values)), _ARROW_PARCELS)
 
 
+def with_turn(df: DataFrame) -> DataFrame:
+    """Add ``turn``, a key that deals the numbers in ``block`` round-robin over any partitions or buckets.
+
+    Spark places a key by its Murmur3 hash. Blocks are few and large, so chance would give some tasks several times the
+    load of others. The turn is the one integer whose hash is the block's number: the hash's steps, undone in reverse.
+    """
+
+    def divided(value: Column, factor: int) -> Column:
+        inverse = (pow(factor, -1, 2**32) + 2**31) % 2**32 - 2**31
+        return F.pmod(value * inverse, 2**32)
+
+    def unshifted(value: Column, bits: int) -> Column:
+        return reduce(lambda result, shift: result.bitwiseXOR(F.shiftright(value, shift)), range(bits, 32, bits), value)
+
+    def unrotated(value: Column, bits: int) -> Column:
+        return F.pmod(F.shiftright(value, bits) + F.shiftleft(value, 32 - bits), 2**32)
+
+    turn = unshifted(F.col("block").cast("bigint"), 16)
+    turn = unshifted(divided(unshifted(divided(turn, 0xC2B2AE35), 13), 0x85EBCA6B), 16)
+    df = df.withColumn("turn", divided(turn.bitwiseXOR(4) - 0xE6546B64, 5))
+    turn = divided(unrotated(divided(unrotated(F.col("turn"), 13).bitwiseXOR(42), 0x1B873593), 15), 0xCC9E2D51)
+    return df.withColumn("turn", (turn.bitwiseXOR(2**31) - 2**31).cast("int"))
+
+
+def block_number(group: pa.Table) -> int:
+    """The block that a group of rows belongs to."""
+    return group["block"][0].as_py()
+
+
 def as_table(parcels: list[pa.RecordBatch]) -> pa.Table:
     """Any number of parcel batches as the result of a grouped function."""
     return pa.Table.from_batches(parcels, _ARROW_PARCELS)
@@ -142,7 +172,7 @@ class Exchange:
         spans = self._spans()
         for span, narrower in zip(spans, spans[1:]):
             parcels = _relayed(parcels, span, narrower)
-        return parcels.groupBy("block")
+        return with_turn(parcels).groupBy("turn")
 
     def ask(self, asker: int, block: np.ndarray, questions: np.ndarray, sorted_fields: int) -> pa.RecordBatch:
         """Send records that expect an answer. They arrive with the asking block as a further, last field."""

@@ -21,13 +21,15 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from statlens.functions.columns import column, formulas
 from statlens.llm.arrays import bucket_of, distinct_tuples, owners, ranges, sorting_order, tally
 from statlens.llm.components import connected_components
-from statlens.llm.exchange import PARCELS, Exchange, as_table, in_asked_order, opened, records_of
+from statlens.llm.exchange import (
+    PARCELS, Exchange, as_table, block_number, in_asked_order, opened, records_of, with_turn,
+)
 from statlens.llm.incidence import Rows
 from statlens.llm.tables import boxed, one_row_per_key, stored
 from statlens.llm.tiles import Blocking, Product
@@ -109,14 +111,14 @@ def _prefixes(matrix: DataFrame, threshold: Fraction, blocking: Blocking) -> Dat
     exchange = Exchange.sized(matrix.sparkSession, matrix.agg(F.sum("size")).first()[0] or 0, blocking.entries)
     above, below = threshold.numerator, threshold.denominator
 
-    def ask(key: tuple, group: pa.Table) -> pa.Table:
+    def ask(group: pa.Table) -> pa.Table:
         counts = tally(Rows.of_bytes(group["shingles"].to_pylist()).shingles[None])
-        return as_table([exchange.ask(key[0].as_py(), bucket_of(counts[0], exchange.blocks), counts, 0)])
+        return as_table([exchange.ask(block_number(group), bucket_of(counts[0], exchange.blocks), counts, 0)])
 
-    def answer(key: tuple, parcels: pa.Table) -> pa.Table:
+    def answer(parcels: pa.Table) -> pa.Table:
         questions = opened(parcels)
         shingle = pd.factorize(questions[0])[0]
-        return exchange.answer(key[0].as_py(), questions, np.bincount(shingle, questions[1])[shingle])
+        return exchange.answer(block_number(parcels), questions, np.bincount(shingle, questions[1])[shingle])
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
         rows = Rows.of_bytes(group["shingles"].to_pylist())
@@ -133,13 +135,14 @@ def _prefixes(matrix: DataFrame, threshold: Fraction, blocking: Blocking) -> Dat
         values = [shingle, group["set_id"].take(row[early]), size[early], need[early], reach]
         return pa.table(values, ["shingle", "set_id", "size", "need", "reach"])
 
-    def dealt() -> DataFrame:
-        return matrix.select(F.pmod("set_id", exchange.blocks).cast("int").alias("block"), "set_id", "shingles")
+    def dealt() -> GroupedData:
+        rows = matrix.select(F.pmod("set_id", exchange.blocks).alias("block"), "set_id", "shingles")
+        return with_turn(rows).groupBy("turn")
 
-    questions = dealt().groupBy("block").applyInArrow(ask, PARCELS)
+    questions = dealt().applyInArrow(ask, PARCELS)
     answers = exchange.delivered(exchange.delivered(questions).applyInArrow(answer, PARCELS))
     schema = "shingle bigint, set_id bigint, size bigint, need bigint, reach bigint"
-    return stored(dealt().groupBy("block").cogroup(answers).applyInArrow(cut, schema))
+    return stored(dealt().cogroup(answers).applyInArrow(cut, schema))
 
 
 def _classes(

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from statlens.functions.columns import column
 from statlens.llm.arrays import distinct_tuples, tally
-from statlens.llm.exchange import PARCELS, Exchange, in_asked_order, opened, opened_in_portions, pack, unpack
+from statlens.llm.exchange import (
+    PARCELS, Exchange, as_table, block_number, in_asked_order, opened, opened_in_portions, pack, unpack, with_turn,
+)
 from statlens.llm.katz import START, Level, context_starts, good_turing_losses, hashed, ngrams, normalised
 from statlens.llm.tables import freeing_shuffles
 from statlens.llm.words import as_bytes, text_portions
@@ -43,15 +45,15 @@ def _write_bucketed(df: DataFrame, path: str, blocks: int) -> None:
     """Only the catalog can write buckets. The entry is external, so dropping it leaves the files alone."""
     spark, name = df.sparkSession, f"statlens_{uuid.uuid4().hex}"
     with freeing_shuffles(spark):
-        writer = df.write.format("parquet").bucketBy(_buckets(blocks), "block")
+        writer = with_turn(df).write.format("parquet").bucketBy(_buckets(blocks), "turn")
         writer.options(path=path, compression="none", **{"parquet.block.row.count.limit": 1}).saveAsTable(name)
     spark.sql(f"DROP TABLE {name}")
 
 
 def _read_bucketed(spark: SparkSession, path: str, schema: str, blocks: int) -> DataFrame:
     name, location = f"statlens_{uuid.uuid4().hex}", path.replace("\\", "\\\\").replace("'", "\\'")
-    layout = f"CLUSTERED BY (block) INTO {_buckets(blocks)} BUCKETS"
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+    layout = f"CLUSTERED BY (turn) INTO {_buckets(blocks)} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({schema}, turn int) USING parquet {layout} LOCATION '{location}'")
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return table
@@ -88,18 +90,19 @@ class KatzModel:
         """The blocks of one order. Single words have one context, which is hot, so they need no backoff table."""
         counts = _read_bucketed(self.spark, f"{self.folder}/counts-{order}", _COUNTS, self.blocks)
         if order == 1:
-            return counts.select("block", "grams")
+            return counts.select("turn", "block", "grams")
         backoffs = _read_bucketed(self.spark, f"{self.folder}/backoffs-{order}", _BACKOFFS, self.blocks)
-        return counts.hint("merge").join(backoffs, "block").select("block", "grams", "backoffs")
+        return counts.hint("merge").join(backoffs.drop("block"), "turn").select("turn", "block", "grams", "backoffs")
 
     def save(self) -> None:
         """Write the broadcast part beside the tables. It comes last, so a folder that has it is complete."""
         arrays = {f"{name}-{n}": value for n, level in enumerate(self.levels) for name, value in vars(level).items()}
         sizes, archive = [len(self.levels), self.tokens, self.vocabulary, self.block_tokens], io.BytesIO()
         np.savez(archive, sizes=sizes, common_words=self.common_words, **arrays)
-        content = archive.getvalue()
-        pieces = [(start, content[start : start + 2**19]) for start in range(0, len(content), 2**19)]
-        table = pa.table(list(zip(*pieces)), ["start", "content"])
+        content = pa.py_buffer(archive.getbuffer())
+        borders = np.append(np.arange(0, len(content), 2**19), len(content)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(borders), content])
+        table = pa.table({"start": borders[:-1], "content": pieces})
         self.spark.createDataFrame(table).write.parquet(f"{self.folder}/summary")
 
     @classmethod
@@ -144,13 +147,13 @@ class _Trainer:
                 counted = tally(ngrams(as_bytes(portion["text"]), common_words.value, order)[0])
                 yield exchange.send(Level(**level.value).block_of(counted[:-1]), counted, sorted_fields=order)
 
-        def merge(key: tuple, parcels: pa.Table) -> pa.Table:
+        def merge(parcels: pa.Table) -> pa.Table:
             table = np.zeros((order + 1, 0), np.uint64)
             for _, counted in opened_in_portions(parcels, 2 * block_tokens):
                 table = tally(*np.split(np.hstack([table, counted]), [order]))
             counts = table[-1].view(np.int64)
             row = {
-                "block": pa.array([key[0]]),
+                "block": parcels["block"][:1],
                 "grams": [pack(table, order)],
                 "tokens": [counts.sum()],
                 "seen": [np.bincount(np.minimum(counts, reliable + 2), minlength=reliable + 3)],
@@ -185,12 +188,12 @@ class _Trainer:
                     endings = tally(unpack(grams.as_py())[1:-1])[:-1]
                     yield exchange.ask(block.as_py(), Level(**lower.value).block_of(endings), endings, order - 1)
 
-        def answer(key: tuple, row: pa.Table, parcels: pa.Table) -> pa.Table:
+        def answer(row: pa.Table, parcels: pa.Table) -> pa.Table:
             if not parcels.num_rows:
-                return parcels
+                return as_table([])
             questions, level, (table, backoffs) = opened(parcels), Level(**lower.value), block_arrays(row)
             probability, _ = level.chances(questions[:-1], level.count(questions[:-1], table), table, backoffs)
-            return exchange.answer(key[0].as_py(), questions, probability.view(np.uint64))
+            return exchange.answer(block_number(parcels), questions, probability.view(np.uint64))
 
         def weigh(row: pa.Table, answers: pa.Table) -> pa.Table:
             table, level = unpack(row["grams"][0].as_py()), Level(**own.value)
@@ -206,10 +209,10 @@ class _Trainer:
             shares = pa.ListArray.from_arrays([0, len(shares)], shares)
             return pa.table({"block": row["block"], "backoffs": [pack(backoffs[None])], "shares": shares})
 
-        path, grams = f"{self.folder}/backoffs-{order}", counts.select("block", "grams")
+        path, grams = f"{self.folder}/backoffs-{order}", counts.select("turn", "block", "grams")
         questions = exchange.delivered(grams.mapInArrow(ask, PARCELS))
-        answers = shorter.table(order - 1).groupBy("block").cogroup(questions).applyInArrow(answer, PARCELS)
-        weighed = grams.groupBy("block").cogroup(exchange.delivered(answers)).applyInArrow(weigh, _BACKOFFS)
+        answers = shorter.table(order - 1).groupBy("turn").cogroup(questions).applyInArrow(answer, PARCELS)
+        weighed = grams.groupBy("turn").cogroup(exchange.delivered(answers)).applyInArrow(weigh, _BACKOFFS)
         _write_bucketed(weighed, path, exchange.blocks)
         own.destroy()
         lower.destroy()

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from statlens.functions.columns import column
 from statlens.functions.hashing import scramble
 from statlens.llm.arrays import bucket_of, offsets_of, sorting_order, starts_run, tally
-from statlens.llm.exchange import PARCELS, Exchange, as_table, opened_in_portions, records_of
+from statlens.llm.exchange import PARCELS, Exchange, as_table, opened_in_portions, records_of, with_turn
 from statlens.llm.katz import Level, ngrams
 from statlens.llm.language_model import BYTES_PER_TOKEN, KatzModel, block_arrays
 from statlens.llm.tables import one_row_per_key, stored
@@ -78,7 +78,7 @@ class _Lanes:
         listed = zip(self.busy, self.offsets, self.offsets[1:] - 1)
         copies = literal_table(table.sparkSession, listed, "block int, first int, last int")
         numbers = F.expr("explode(array_append(coalesce(sequence(first, last), array()), block))")
-        return lookup_join(table, copies, "block", "left").withColumn("block", numbers).drop("first", "last")
+        return with_turn(lookup_join(table, copies, "block", "left").withColumn("block", numbers).drop("first", "last"))
 
 
 def _plan_lanes(texts: DataFrame, model: KatzModel, common_words: Broadcast, levels: Broadcast) -> _Lanes:
@@ -176,7 +176,7 @@ class _Scorer:
                 sent += self._sent(outgoing)
             return as_table(sent)
 
-        blocks = self.lanes.with_copies(table).groupBy("block")
+        blocks = self.lanes.with_copies(table).groupBy("turn")
         return blocks.cogroup(self.exchange.delivered(parcels)).applyInArrow(in_block, PARCELS)
 
     def finish(self, parcels: DataFrame) -> DataFrame:

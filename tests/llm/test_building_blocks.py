@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from statlens.llm.arrays import bounded_slices, places_among, tally
 from statlens.llm.components import connected_components, local_roots
-from statlens.llm.exchange import pack, unpack
+from statlens.llm.exchange import pack, unpack, with_turn
 from statlens.llm.words import LOWER_CASED, Words, text_portions
 from tests.llm.corpus import table, words_of
 from tests.support import assert_rows
@@ -68,6 +68,11 @@ def test_portions_join_small_batches_and_lose_no_row():
     assert [portion["text"].to_pylist() for portion in text_portions(batches, 5)] == [["a", None], ["b" * 9], ["c"]]
 
 
+def test_a_blocks_turn_hashes_to_its_number(spark):
+    blocks = spark.range(0, 2**31, 999_983).union(spark.range(100)).toDF("block")
+    assert with_turn(blocks).where("hash(turn) != block").collect() == []
+
+
 def test_local_roots_of_a_shuffled_chain_and_a_lone_node():
     chain = np.random.default_rng(0).permutation(np.arange(1, 500))
     assert local_roots(500, chain[:-1], chain[1:]).tolist() == [0] + [1] * 499
