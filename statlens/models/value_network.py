@@ -25,7 +25,7 @@ from statlens.operators.passes import NumericRows
 from statlens.operators.sizing import checkpointed
 
 # Every action is an output unit, and the sums of a pass grow with the square of the number of weights.
-MOST_ACTIONS = 200
+MOST_ACTIONS = 100
 
 _MOVES_AT_ONCE = 2048
 _DAMPINGS = np.geomspace(1e-5, 1e3, 13)
@@ -113,6 +113,7 @@ def network_action_values(
     moves = lookup_join(moves, moves.groupBy(F.col("from_state").alias("next_state")).agg(tried), "next_state", "left")
     moves = checkpointed(moves)
     rows = NumericRows.of(moves, [*MOVE, *[F.col("tried")[place].eqNullSafe(True) for place in range(len(actions))]])
+    rows = replace(rows, fan_in=8)
     for longest in np.geomspace(*_LONGEST_STEP, passes):
         model = model.stepped(rows.summarise(model.step_sums) / logged, longest)
 

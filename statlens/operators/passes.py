@@ -23,9 +23,6 @@ from statlens.operators.sizing import spread
 
 Summary = TypeVar("Summary")
 
-# How many summaries one task, or the caller, merges.
-_FAN_IN = 64
-
 
 def add(left, right):
     """Merge two summaries that are numbers, arrays, or lists and tuples of them."""
@@ -53,6 +50,7 @@ class NumericRows:
 
     df: DataFrame
     partitions: int
+    fan_in: int = 64  # how many summaries one task, or the caller, merges
 
     @classmethod
     def of(cls, df: DataFrame, values: Sequence[ColumnLike]) -> NumericRows:
@@ -88,8 +86,8 @@ class NumericRows:
             lambda batches: _merged((summary(as_matrix(batch)) for batch in batches), merge), "summary binary"
         )
         parts = self.partitions
-        while parts > _FAN_IN:
-            parts = math.ceil(parts / _FAN_IN)
+        while parts > self.fan_in:
+            parts = math.ceil(parts / self.fan_in)
             partial = partial.repartition(parts).mapInArrow(
                 lambda batches: _merged((pickle.loads(v.as_py()) for batch in batches for v in batch[0]), merge),
                 "summary binary",
