@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from statlens.llm.arrays import bounded_slices, sorting_order
+from statlens.session import shuffle_partitions
 
 PARCELS = "block int, kind int, records bigint, payload binary"
 _ARROW_PARCELS = pa.schema({"block": pa.int32(), "kind": pa.int32(), "records": pa.int64(), "payload": pa.binary()})
@@ -154,8 +155,12 @@ class Exchange:
 
     @classmethod
     def sized(cls, spark: SparkSession, load: float, load_per_block: int) -> Exchange:
-        """An exchange with enough blocks for a measured load, and at least one per core."""
-        return cls.of(spark, max(math.ceil(load / load_per_block), spark.sparkContext.defaultParallelism))
+        """An exchange with enough blocks for a measured load.
+
+        Blocks shrink, down to a sixteenth of their load, where that gives every shuffle partition a share of the work.
+        """
+        needed = load / load_per_block
+        return cls.of(spark, math.ceil(max(needed, min(16 * needed, shuffle_partitions(spark)), 1)))
 
     def _spans(self) -> list[int]:
         spans = [1]
