@@ -18,27 +18,31 @@ def hash_tuples(fields: Iterable[np.ndarray], count: int) -> np.ndarray:
     return scramble(hashes)
 
 
-def places_among(listed: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted hash is listed, or -1.
+class HashIndex:
+    """Finds hashes in a list of them.
 
     The listed hashes go into slots by their leading bits. The few that lose their slot are found by binary search.
     """
-    if not len(listed):
-        return np.full(len(wanted), -1)
-    shift = min(62 - len(listed).bit_length(), 48)
-    slots, numbers = (listed >> shift).view(np.int64), np.arange(len(listed), dtype=np.int32)
-    holder, contested = np.zeros(1 << 64 - shift, np.int32), np.zeros(len(listed), bool)
-    holder[slots] = numbers
-    losers = np.flatnonzero(holder[slots] != numbers)
-    contested[holder[slots[losers]]] = True
-
-    places = holder[(wanted >> shift).view(np.int64)].astype(np.int64)
-    missed = listed[places] != wanted
-    if len(losers):
-        losers, again = losers[np.argsort(listed[losers])], np.flatnonzero(missed & contested[places])
-        places[again] = losers.take(np.searchsorted(listed[losers], wanted[again]), mode="clip")
-        missed[again] = listed[places[again]] != wanted[again]
-    return np.where(missed, -1, places)
+
+    def __init__(self, listed: np.ndarray) -> None:
+        self._listed, self._shift = listed, min(62 - len(listed).bit_length(), 48)
+        slots, numbers = (listed >> self._shift).view(np.int64), np.arange(len(listed), dtype=np.int32)
+        self._holder, self._contested = np.zeros(1 << 64 - self._shift, np.int32), np.zeros(len(listed), bool)
+        self._holder[slots] = numbers
+        losers = np.flatnonzero(self._holder[slots] != numbers)
+        self._contested[self._holder[slots[losers]]] = True
+        self._losers = losers[sorting_order(listed[losers])]
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """Where each wanted hash is listed, or -1."""
+        if not len(self._listed):
+            return np.full(len(wanted), -1)
+        places = self._holder[(wanted >> self._shift).view(np.int64)].astype(np.int64)
+        missed = self._listed[places] != wanted
+        if len(again := np.flatnonzero(missed & self._contested[places])):
+            places[again] = self._losers.take(np.searchsorted(self._listed[self._losers], wanted[again]), mode="clip")
+            missed[again] = self._listed[places[again]] != wanted[again]
+        return np.where(missed, -1, places)
 
 
 def bucket_of(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:

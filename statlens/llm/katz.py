@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 
 from statlens.functions.hashing import scramble
-from statlens.llm.arrays import bucket_of, hash_tuples, offsets_of, places_among, starts_run
+from statlens.llm.arrays import HashIndex, bucket_of, hash_tuples, offsets_of, starts_run
 from statlens.llm.words import LOWER_CASED, Words
 
 START, END = 0, 2**64 - 1
@@ -87,7 +87,7 @@ class Level:
 
     All n-grams of a context lie in one block, unless the context is hot: then they are dealt over ``ways`` blocks by
     their word, and the figures of the context are kept here. The counts of hot n-grams are kept here as well, so their
-    occurrences never have to meet in a block.
+    occurrences never have to meet in a block. Among single words, all common ones are hot, and go by their rank.
     """
 
     blocks: int
@@ -102,7 +102,7 @@ class Level:
     def block_of(self, grams: np.ndarray) -> np.ndarray:
         """The block in which each n-gram lies, or would lie."""
         context, split = hashed(grams[:-1]), self.ways > 1
-        block, place = bucket_of(context, self.blocks), places_among(self.hot_contexts.to_numpy()[split], context)
+        block, place = bucket_of(context, self.blocks), HashIndex(self.hot_contexts.to_numpy()[split]).places(context)
         dealt = np.flatnonzero(place >= 0)
         shift = bucket_of(scramble(grams[-1, dealt]), self.ways[split][place[dealt]])
         block[dealt] = (block[dealt] + shift) % self.blocks
@@ -114,36 +114,46 @@ class Level:
 
     def hot_count(self, grams: np.ndarray) -> np.ndarray:
         """The count of each n-gram if it is hot, and otherwise 0."""
-        if not len(self.hot_grams):
+        if not len(self.hot_counts):
             return np.zeros(grams.shape[1], np.int64)
-        place = self.hot_grams.get_indexer(hashed(grams))
+        if len(grams) == 1:
+            place = np.where(grams[0] <= len(self.hot_counts), grams[0], 0).view(np.int64) - 1
+        else:
+            place = self.hot_grams.get_indexer(hashed(grams))
         return self.hot_counts[place] * (place >= 0)
 
-    def count(self, grams: np.ndarray, table: np.ndarray | None) -> np.ndarray:
-        """The counts of n-grams that are hot or belong to the block ``table``."""
-        if table is None:
-            return self.hot_count(grams)
-        place = places_among(hashed(table[:-1]), hashed(grams))
-        count, unlisted = table[-1].view(np.int64)[place], np.flatnonzero(place < 0)
-        count[unlisted] = self.hot_count(grams.take(unlisted, axis=1))
-        return count
 
-    def chances(
-        self, grams: np.ndarray, count: np.ndarray, table: np.ndarray | None = None, backoffs: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The discounted probability of such n-grams, given their count, and their context's log10 backoff weight.
+class Lookup:
+    """Answers for the n-grams that are hot and, given a block's ``table`` and ``backoffs``, for those of that block."""
 
-        An unseen n-gram has probability 0, and an unseen context has weight 1.
-        """
-        context = hashed(grams[:-1])
-        slot = self.hot_contexts.get_indexer(context)
-        denominators, weights = [self.denominators], [self.backoffs]
+    def __init__(self, level: Level, table: np.ndarray | None = None, backoffs: np.ndarray | None = None) -> None:
+        self._level, nothing = level, HashIndex(np.zeros(0, np.uint64))
+        self._grams = nothing if table is None else HashIndex(hashed(table[:-1]))
+        self._counts = np.zeros(1, np.int64) if table is None else np.append(table[-1].view(np.int64), 0)
+        self._contexts, denominators, weights = nothing, [level.denominators], [level.backoffs]
         if backoffs is not None:
-            starts, cold = context_starts(table), np.flatnonzero(slot < 0)
-            place = places_among(hashed(table[:-2].take(starts, axis=1)), context[cold])
-            slot[cold] = np.where(place < 0, -1, len(self.hot_contexts) + place)
-            total, freed = (np.add.reduceat(values, starts) for values in (table[-1], self.loss(table[-1])))
+            starts = context_starts(table)
+            self._contexts = HashIndex(hashed(table[:-2].take(starts, axis=1)))
+            total, freed = (np.add.reduceat(values, starts) for values in (table[-1], level.loss(table[-1])))
             denominators.append(total + (freed == 0))
             weights.append(backoffs)
-        denominator, backoff = np.concatenate([*denominators, [1]])[slot], np.concatenate([*weights, [0]])[slot]
-        return (count - self.loss(count)) / denominator, backoff
+        self._denominators, self._backoffs = np.concatenate([*denominators, [1]]), np.concatenate([*weights, [0]])
+
+    def count(self, grams: np.ndarray) -> np.ndarray:
+        """How often each n-gram was seen."""
+        count = self._counts[self._grams.places(hashed(grams))]
+        unlisted = np.flatnonzero(count == 0)
+        count[unlisted] = self._level.hot_count(grams.take(unlisted, axis=1))
+        return count
+
+    def chances(self, grams: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The discounted probability of each n-gram, given its count, and its context's log10 backoff weight.
+
+        An unseen n-gram has probability 0, and an unseen context has weight 1.
+        """
+        context, hot = hashed(grams[:-1]), self._level.hot_contexts
+        slot = hot.get_indexer(context)
+        cold = np.flatnonzero(slot < 0)
+        place = self._contexts.places(context[cold])
+        slot[cold] = np.where(place < 0, -1, len(hot) + place)
+        return (count - self._level.loss(count)) / self._denominators[slot], self._backoffs[slot]

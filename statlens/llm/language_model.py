@@ -24,7 +24,7 @@ from statlens.llm.arrays import distinct_tuples, tally
 from statlens.llm.exchange import (
     PARCELS, Exchange, as_table, block_number, in_asked_order, opened, opened_in_portions, pack, unpack, with_turn,
 )
-from statlens.llm.katz import START, Level, context_starts, good_turing_losses, hashed, ngrams, normalised
+from statlens.llm.katz import START, Level, Lookup, context_starts, good_turing_losses, hashed, ngrams, normalised
 from statlens.llm.tables import freeing_shuffles
 from statlens.llm.words import as_bytes, text_portions
 
@@ -59,14 +59,14 @@ def _read_bucketed(spark: SparkSession, path: str, schema: str, blocks: int) ->
     return table
 
 
-def block_arrays(row: pa.Table) -> tuple[np.ndarray | None, np.ndarray | None]:
-    """The n-grams and backoff weights in a row of :meth:`KatzModel.table`. A block without n-grams has no row."""
+def lookup_in(level: Level, row: pa.Table) -> Lookup:
+    """The lookup for a block's row of :meth:`KatzModel.table`. A block without n-grams has no row."""
     if not row.num_rows:
-        return None, None
+        return Lookup(level)
     table = unpack(row["grams"][0].as_py())
     if "backoffs" not in row.column_names:
-        return table, None
-    return table, unpack(row["backoffs"][0].as_py())[0].astype(np.uint32).view(np.float32)
+        return Lookup(level, table)
+    return Lookup(level, table, unpack(row["backoffs"][0].as_py())[0].astype(np.uint32).view(np.float32))
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ class KatzModel:
         """Write the broadcast part beside the tables. It comes last, so a folder that has it is complete."""
         arrays = {f"{name}-{n}": value for n, level in enumerate(self.levels) for name, value in vars(level).items()}
         sizes, archive = [len(self.levels), self.tokens, self.vocabulary, self.block_tokens], io.BytesIO()
-        np.savez(archive, sizes=sizes, common_words=self.common_words, **arrays)
+        np.savez_compressed(archive, sizes=sizes, common_words=self.common_words, **arrays)
         content = pa.py_buffer(archive.getbuffer())
         borders = np.append(np.arange(0, len(content), 2**19), len(content)).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(borders), content])
@@ -191,8 +191,8 @@ class _Trainer:
         def answer(row: pa.Table, parcels: pa.Table) -> pa.Table:
             if not parcels.num_rows:
                 return as_table([])
-            questions, level, (table, backoffs) = opened(parcels), Level(**lower.value), block_arrays(row)
-            probability, _ = level.chances(questions[:-1], level.count(questions[:-1], table), table, backoffs)
+            lookup, questions = lookup_in(Level(**lower.value), row), opened(parcels)
+            probability, _ = lookup.chances(questions[:-1], lookup.count(questions[:-1]))
             return exchange.answer(block_number(parcels), questions, probability.view(np.uint64))
 
         def weigh(row: pa.Table, answers: pa.Table) -> pa.Table:
@@ -273,18 +273,18 @@ def train_katz_model(
     tokens, vocabulary, losses, freed = trainer.summary(counts)
     words, word_counts = _common_words(counts, broadcast_entries)
     denominators, left_over = normalised(np.array([float(tokens)]), np.array([freed]), np.zeros(1))
-    ranks = pd.Index(hashed(np.arange(1, len(words) + 1, dtype=np.uint64)[None]))
-    level = replace(level, losses=losses, hot_grams=ranks, hot_counts=word_counts)
+    # Fewer than broadcast_entries n-grams of one order can occur this often, and all such words are common.
+    hot_above, tokens_per_way = max(2 * tokens // broadcast_entries + 1, _FEWEST_HOT), block_tokens // 16 + 1
+    ranks = np.arange(1, np.count_nonzero(word_counts > hot_above) + 1, dtype=np.uint64)
+    level = replace(level, losses=losses, hot_grams=pd.Index(hashed(ranks[None])), hot_counts=word_counts)
     level = replace(level, denominators=denominators, backoffs=left_over - np.log10(vocabulary + 1))
     model = KatzModel(spark, folder, tokens, vocabulary, block_tokens, pd.Index(words), (level,))
 
-    # Fewer than broadcast_entries n-grams of one order can occur this often, and all such words are common.
-    hot_above, tokens_per_way = max(2 * tokens // broadcast_entries + 1, _FEWEST_HOT), block_tokens // 16 + 1
     common_words = spark.sparkContext.broadcast(model.common_words)
     for length in range(2, order + 1):
-        hot = level.hot_counts > hot_above
-        contexts = np.append(level.hot_grams.to_numpy()[hot], opening(length - 1))
-        level = _routing(blocks, contexts, np.append(level.hot_counts[hot], trainer.documents), tokens_per_way)
+        contexts = np.append(level.hot_grams.to_numpy(), opening(length - 1))
+        occurrences = np.append(level.hot_counts[: len(level.hot_grams)], trainer.documents)
+        level = _routing(blocks, contexts, occurrences, tokens_per_way)
         counts = trainer.count(length, common_words, level, hot_above)
         listed = counts.select("hot").where("length(hot) > 0").toArrow()["hot"].to_pylist()
         hot = np.frombuffer(b"".join(listed), np.uint64).reshape(-1, length + 1).T

@@ -21,10 +21,10 @@ from pyspark.sql import types as T
 
 from statlens.functions.columns import column
 from statlens.functions.hashing import scramble
-from statlens.llm.arrays import bucket_of, offsets_of, sorting_order, starts_run, tally
+from statlens.llm.arrays import bounded_slices, bucket_of, offsets_of, sorting_order, starts_run, tally
 from statlens.llm.exchange import PARCELS, Exchange, as_table, opened_in_portions, records_of, with_turn
-from statlens.llm.katz import Level, ngrams
-from statlens.llm.language_model import BYTES_PER_TOKEN, KatzModel, block_arrays
+from statlens.llm.katz import Level, Lookup, ngrams
+from statlens.llm.language_model import BYTES_PER_TOKEN, KatzModel, lookup_in
 from statlens.llm.tables import one_row_per_key, stored
 from statlens.llm.words import as_bytes, text_portions
 from statlens.operators.joins import lookup_join, salted_join
@@ -114,22 +114,23 @@ class _Scorer:
     def _level(self, order: int) -> Level:
         return Level(**self.levels.value[order - 1])
 
-    def _settle(self, kind: int, tokens: np.ndarray, count: np.ndarray, *block: np.ndarray | None) -> Iterator[Records]:
-        """One step of the recursion, for tokens whose n-grams are hot or belong to ``block``."""
+    def _settle(self, kind: int, tokens: np.ndarray, count: np.ndarray, lookup: Lookup) -> Iterator[Records]:
+        """One step of the recursion, for tokens whose n-grams ``lookup`` answers for."""
         seen = count > 0
         if kind == _WORDS:
             yield _TALLIES, _charged(tokens[0], None, seen, np.rint(np.log10(count + 1) / _UNIT))
             return
-        probability, backoff = self._level(kind).chances(tokens[1:], count, *block)
+        probability, backoff = lookup.chances(tokens[1:], count)
         yield _COSTS, _charged(tokens[0], np.rint(np.log10(probability, out=backoff, where=seen) / -_COST_UNIT))
         if kind > 1:
             yield from self._unless_hot(kind - 1, np.delete(tokens.compress(~seen, axis=1), 1, axis=0))
 
     def _unless_hot(self, kind: int, tokens: np.ndarray) -> Iterator[Records]:
         """Settle the tokens with hot n-grams here, and leave the others to be sent."""
-        count = self._level(abs(kind)).hot_count(tokens[1:])
+        level = self._level(abs(kind))
+        count = level.hot_count(tokens[1:])
         if len(hot := np.flatnonzero(count)):
-            yield from self._settle(kind, tokens.take(hot, axis=1), count[hot])
+            yield from self._settle(kind, tokens.take(hot, axis=1), count[hot], Lookup(level))
         yield kind, tokens.compress(count == 0, axis=1)
 
     def _sent(self, outgoing: Iterable[Records]) -> Iterator[pa.RecordBatch]:
@@ -137,9 +138,9 @@ class _Scorer:
         by_kind = defaultdict(list)
         for kind, records in outgoing:
             by_kind[kind].append(records)
-        while by_kind:
-            kind, parts = by_kind.popitem()
+        for kind, parts in by_kind.items():
             records = np.hstack(parts) if len(parts) > 1 else parts[0]
+            parts.clear()
             if kind in (_COSTS, _TALLIES):
                 records = tally(records[:1], records[1:])
                 block = bucket_of(scramble(records[0]), self.exchange.blocks)
@@ -166,15 +167,17 @@ class _Scorer:
     def advance(self, order: int, table: DataFrame, parcels: DataFrame) -> DataFrame:
         """Bring the parcels to the blocks of one order. What is meant for a later step is passed on."""
 
-        def in_block(row: pa.Table, arrived: pa.Table) -> pa.Table:
-            (grams, backoffs), sent = block_arrays(row if arrived.num_rows else row[:0]), []
-            for kind, records in opened_in_portions(arrived, 3 * self.block_tokens // 2):
-                outgoing = [(kind, records)]
+        def handled(lookup: Lookup, arrived: pa.Table) -> Iterator[Records]:
+            for kind, records in opened_in_portions(arrived, self.block_tokens // 8):
                 if kind == order or (kind, order) == (_WORDS, 1):
-                    count = self._level(order).count(records[1:], grams)
-                    outgoing = self._settle(kind, records, count, grams, backoffs)
-                sent += self._sent(outgoing)
-            return as_table(sent)
+                    yield from self._settle(kind, records, lookup.count(records[1:]), lookup)
+                else:
+                    yield kind, records
+
+        def in_block(row: pa.Table, arrived: pa.Table) -> pa.Table:
+            lookup = lookup_in(self._level(order), row if arrived.num_rows else row[:0])
+            portions = bounded_slices(arrived["records"].to_numpy(), 2 * self.block_tokens)
+            return as_table([sent for portion in portions for sent in self._sent(handled(lookup, arrived[portion]))])
 
         blocks = self.lanes.with_copies(table).groupBy("turn")
         return blocks.cogroup(self.exchange.delivered(parcels)).applyInArrow(in_block, PARCELS)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statlens.llm.arrays import bounded_slices, places_among, tally
+from statlens.llm.arrays import HashIndex, bounded_slices, tally
 from statlens.llm.components import connected_components, local_roots
 from statlens.llm.exchange import pack, unpack, with_turn
 from statlens.llm.words import LOWER_CASED, Words, text_portions
@@ -47,7 +47,7 @@ def test_tally_counts_and_sorts(tuples):
 @settings(deadline=None)
 @given(st.lists(NUMBERS, unique=True), st.lists(NUMBERS))
 def test_hashes_are_found_even_where_they_share_a_slot(listed, others):
-    found = places_among(np.array(listed, np.uint64), np.array(listed + others, np.uint64))
+    found = HashIndex(np.array(listed, np.uint64)).places(np.array(listed + others, np.uint64))
     assert found.tolist() == [listed.index(value) if value in listed else -1 for value in listed + others]
 
 
