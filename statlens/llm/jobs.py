@@ -1,25 +1,31 @@
 """Ready-made jobs that apply one corpus operator to a whole table and report on every row.
 
 They read ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text), ``labels`` (doc_id,
-quality) and ``pages`` (page_id, url, html) from ``data_dir``.
+quality) and ``pages`` (page_id, url, html) from ``data_dir``. Where ``sql/<job>.sql`` exists, it states the job's
+result in DuckDB's dialect.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlens.functions.columns import formulas
+from statlens.llm.collocations import mine_collocations
 from statlens.llm.decontamination import find_matches
 from statlens.llm.html_extraction import extract_main_text
 from statlens.llm.jaccard_join import jaccard_join
 from statlens.llm.language_model import train_katz_model
 from statlens.llm.lm_scoring import score_documents
+from statlens.llm.merkle import Manifest, build_manifest
 from statlens.llm.mixing import plan_mix
 from statlens.llm.quality_classifier import QualityClassifier, fit_quality_classifier
 from statlens.llm.quality_rules import apply_quality_rules
 from statlens.llm.secret_scan import FORM_RULES, scan_secrets
 from statlens.llm.sharding import Layout, reshard, row_size
+from statlens.llm.substring_dedup import remove_repeats
 from statlens.session import scratch_folder
 from statlens.sources.tables import read_table
 
@@ -27,6 +33,12 @@ MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2}
 SHARDS = 40
 
 
+def equivalent_sql(job: str) -> str | None:
+    """The DuckDB query that states what a job returns, if there is one."""
+    source = resources.files(__package__) / "sql" / f"{job}.sql"
+    return source.read_text(encoding="utf-8") if source.is_file() else None
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of doc_id as text puts the row into this fold. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -135,3 +147,33 @@ def language_model_scores(
         "score",
         "perplexity",
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the 2,000 most cohesive phrases of two or three words that occur ten times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), 3, min_count=10, subsumed_share=0.5, top=2000)
+
+
+def document_manifest(docs: DataFrame) -> Manifest:
+    """The ternary Merkle manifest of documents, with a subtree per source."""
+    return build_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], arity=3)
+
+
+def copy_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per document: its place in the manifest, a digest of its proof, and whether its row in a copy verifies."""
+    siblings = "array_join(transform(proof, step -> concat(step.before, step.after)), '')"
+    return document_manifest(docs).audit(copy).select(
+        "doc_id", "leaf", "subroot", "root", *formulas(proof_sha256=f"sha2({siblings}, 256)"), "folded_root", "verified"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in 20-word runs that occur earlier, and a digest of the other words."""
+    shortened = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_words=20)
+    single_spaced = r"trim(regexp_replace(coalesce(text, ''), r'\s{2,}|[\t-\r]', ' '))"
+    return shortened.select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        *formulas(kept_sha256=f"sha2({single_spaced}, 256)", n_repeats="bigint(size(repeats))"),
+    )

@@ -54,6 +54,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def strings(self) -> pa.Array:
+        """The bytes of every word."""
+        buffers = map(pa.py_buffer, [offsets_of(self.lengths), self.data.tobytes().translate(None, b" ")])
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), [None, *buffers])
+
     def hashes(self) -> np.ndarray:
         """The hash of every word."""
         hashes = scramble(self._octets(self.starts, self.lengths) + self.lengths.view(np.uint64) * GOLDEN)
@@ -71,6 +76,14 @@ class Words:
         return overlapping[starts] & _LOW_BYTES.take(lengths, mode="clip")
 
 
+def string_hashes(strings: pa.LargeBinaryArray) -> np.ndarray:
+    """The hash of each whole string."""
+    _, offsets, data = strings.buffers()
+    borders = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    padded = np.frombuffer(data.to_pybytes() + b" " * 8, np.uint8)
+    return Words(padded, borders[:-1], np.diff(borders), np.arange(len(borders))).hashes()
+
+
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The UTF-8 bytes of each text; none for a null."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
