@@ -1,4 +1,4 @@
-"""Loading landing folders of CSV, text, JSON, XML, workbook and HTML files, and bundling tables.
+"""Loading landing folders of CSV, text, JSON, XML, workbook and HTML files, and exporting and bundling tables.
 
 Each job reads the ``folder`` it is given, and its rows then name their file in ``path``; ``file_id`` is the number in
 a name such as ``17.csv``. Without a folder, it first restores the files of its kind from the archive table
@@ -19,12 +19,13 @@ from statlens.session import scratch_folder
 from statlens.sources import delimited
 from statlens.sources.bundles import load_bundle, save_bundle
 from statlens.sources.csv_export import export_csv, read_export
-from statlens.sources.folders import read_files, read_lines, restore_files
+from statlens.sources.folders import SPLIT_BYTES, Folder, read_lines, restore_files
 from statlens.sources.html_tables import nth_table, table_rows
 from statlens.sources.json_files import parse_json_arrays, parse_json_records
 from statlens.sources.outputs import Outputs
-from statlens.sources.tables import read_table
-from statlens.sources.workbooks import as_records, list_sheets, parse_workbooks
+from statlens.sources.tables import SCHEMAS, read_table
+from statlens.sources.workbook_export import MOST_ROWS, export_workbooks, read_workbook_export
+from statlens.sources.workbooks import as_records, list_sheets, open_workbooks, parse_workbooks
 from statlens.sources.xml_files import parse_xml_records
 
 CAR_FIELDS = "brand string, horsepower int, price int, age int, age_class string, km int"
@@ -118,6 +119,24 @@ def convert_semicolon_csv(
     return read_export(spark, outputs.path("export"))
 
 
+def multiline_csv_roundtrip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Export messages and archived files as CSV in ``export``, and read their texts back, line breaks and all.
+
+    A file of more than ``split_bytes`` is read by several tasks. 'NA' and empty texts come back as null.
+    """
+    folder = Outputs(spark, output_dir).path("export")
+    texts = {
+        "post": read_table(spark, data_dir, "posts").selectExpr("post_id AS record_id", "body AS content"),
+        "file": read_table(spark, data_dir, "import_files").selectExpr("file_id AS record_id", "file_text AS content"),
+    }
+    table = append_labelled(texts, "source")
+    dialect = delimited.Dialect(multiline=True)
+    rows = delimited.read_delimited(spark, export_csv(table, folder), table.schema, dialect, "*.csv", split_bytes)
+    return rows.select(*table.columns, *formulas(n_breaks=r"regexp_count(content, r'\r\n|\n|\r')"))
+
+
 def import_text_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The numbered lines of all text files."""
     lines = read_lines(spark, folder or _restored(spark, data_dir, "plain_text", "txt"))
@@ -128,11 +147,11 @@ def import_json_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Nested student records from JSON files as one flat table. Broken files go to ``unreadable_files``."""
-    files = read_files(spark, folder or _restored(spark, data_dir, "json_records", "json"))
+    files = Folder.open(spark, folder or _restored(spark, data_dir, "json_records", "json"))
     return (
         _set_aside(parse_json_records(files, STUDENT_FIELDS), folder, output_dir, "unreadable_files")
         .select("*", "home.*")
-        .drop("home")
+        .drop("home", "record_no")
     )
 
 
@@ -140,23 +159,24 @@ def import_json_arrays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Ragged JSON arrays of arrays as coordinates and values. Broken files go to ``unreadable_files``."""
-    files = read_files(spark, folder or _restored(spark, data_dir, "json_array", "json"))
-    return _set_aside(parse_json_arrays(files), folder, output_dir, "unreadable_files")
+    files = Folder.open(spark, folder or _restored(spark, data_dir, "json_array", "json"))
+    cells = parse_json_arrays(files).withColumn("row_no", F.col("row_no").cast("int"))
+    return _set_aside(cells, folder, output_dir, "unreadable_files")
 
 
 def import_xml_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Film records from XML files as one typed table. Broken files go to ``unreadable_files``."""
-    files = read_files(spark, folder or _restored(spark, data_dir, "films_xml", "xml"))
+    files = Folder.open(spark, folder or _restored(spark, data_dir, "films_xml", "xml"))
     # The archive holds decoded text, so restored files are UTF-8 whatever they declare.
     films = parse_xml_records(files, "film", FILM_FIELDS, {"film_no": "no"}, encoding=None if folder else "utf-8")
-    return _set_aside(films, folder, output_dir, "unreadable_files")
+    return _set_aside(films.drop("record_no"), folder, output_dir, "unreadable_files")
 
 
 def workbook_sheets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sheets of every workbook, empty ones too, and for an unreadable workbook its ``problem``."""
-    files = read_files(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
+    files = open_workbooks(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
     return list_sheets(files).select(*_origin(folder), "sheet_no", "sheet_name", "problem")
 
 
@@ -171,7 +191,7 @@ def import_workbook_range(
     max_rows: int | None = None,
 ) -> DataFrame:
     """The non-empty cells of one range of every workbook's sheets. Broken files go to ``unreadable_files``."""
-    files = read_files(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
+    files = open_workbooks(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
     rows = parse_workbooks(files, sheet, cell_range, header, max_rows)
     return _set_aside(rows, folder, output_dir, "unreadable_files").select("*", F.inline("cells")).drop("cells")
 
@@ -180,7 +200,7 @@ def race_team_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Ranking points (100 over the finishing place) and points per team, from all workbooks of race results."""
-    files = read_files(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
+    files = open_workbooks(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
     records = as_records(parse_workbooks(files, sheet=1), "team string, finish double, points double")
     results = _set_aside(records, folder, output_dir, "unreadable_files").withColumn(
         "ranking", F.expr("try_divide(100, finish)")
@@ -198,6 +218,21 @@ def race_team_report(
     )
 
 
+def export_brand_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows_per_book: int = MOST_ROWS
+) -> DataFrame:
+    """Export each brand's offers to ``workbooks`` for spreadsheet users, and return what those hold.
+
+    The first six offers of every workbook go to ``preview``. Ids are written as text, so that no digit is lost.
+    """
+    outputs, cars = Outputs(spark, output_dir), read_table(spark, data_dir, "used_cars")
+    folder, schema = outputs.path("workbooks"), SCHEMAS["used_cars"].replace("car_id bigint", "car_id string")
+    export_workbooks(cars, folder, ["car_id"], by="brand", as_text="car_id", rows_per_book=rows_per_book)
+    outputs.write_table("preview", read_workbook_export(spark, folder, schema, max_rows=6))
+    rows = read_workbook_export(spark, folder, schema)
+    return rows.select(F.col("car_id").cast("bigint"), "book_no", "row_no", *cars.columns[1:])
+
+
 def scrape_league_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table_no: int = 1
 ) -> DataFrame:

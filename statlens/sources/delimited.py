@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from statlens.functions.columns import column, columns
 from statlens.functions.parsing import parse_as
-from statlens.sources.folders import read_lines
+from statlens.sources.folders import SPLIT_BYTES, read_lines
 
 BROKEN_QUOTING = "broken quoting"
 WRONG_LENGTH = "wrong number of fields"
@@ -23,11 +23,15 @@ _GUESSES = (T.BooleanType(), T.IntegerType(), T.LongType(), T.DoubleType())
 
 @dataclass(frozen=True)
 class Dialect:
-    """How fields are written. They may be double-quoted, with doubled quotes inside, but never span lines."""
+    """How fields are written. They may be double-quoted, with doubled quotes inside.
+
+    Only in a ``multiline`` dialect may a quoted field span lines. There, a stray quote spoils all up to the next one.
+    """
 
     separator: str = ","
     decimal: str = "."
     missing: tuple[str, ...] = ("NA", "")
+    multiline: bool = False
 
     def split(self, line: Column) -> Column:
         """A line's fields with their quotes still on, or null if its quoting is broken."""
@@ -106,6 +110,11 @@ def read_delimited(
     schema: T.StructType | str | None = None,
     dialect: Dialect = COMMAS,
     pattern: str = "*",
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    """:func:`parse_delimited` for all files under a folder."""
-    return parse_delimited(read_lines(spark, folder, pattern, lone_cr=False), schema, dialect)
+    """:func:`parse_delimited` for all files under a folder. A record that spans lines counts as one in ``line_no``.
+
+    A file of more than ``split_bytes`` is read in parts, and a quoted field across their border stays whole.
+    """
+    lines = read_lines(spark, folder, pattern, lone_cr=False, quotes=dialect.multiline, split_bytes=split_bytes)
+    return parse_delimited(lines, schema, dialect)

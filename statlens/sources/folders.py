@@ -2,62 +2,78 @@
 
 from __future__ import annotations
 
-import codecs
 import math
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cache
-from itertools import islice
+from itertools import groupby, islice
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from statlens.functions.columns import formulas
 from statlens.operators.joins import lookup_join
-from statlens.operators.sizing import checkpointed
+from statlens.operators.ordering import group_sum, ordered_scan, running_sum
+from statlens.operators.sizing import checkpointed, materialize
+from statlens.sources.ranges import QUOTE, SEPARATOR, Framing, Range, Ranges, chunks, file_system, marks
 from statlens.sources.versions import make_folder
 
-WHOLE_FILE_BYTES = 64 * 2**20
+SPLIT_BYTES = 8 * 2**20
 
 _BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_OPEN = 64 * 2**10
-_ROWS_PER_BATCH = 10_000
-
-
-def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(F.col("_metadata.file_path").alias("path"), "length", "content")
-
-
-def _measure(files: DataFrame) -> Row:
-    """The number and sizes of the files, from the listing alone."""
-    return files.agg(*formulas(files="count(1)", bytes="coalesce(sum(length), 0)", largest="max(length)")).first()
-
-
-def _packed(files: DataFrame, sizes: Row) -> DataFrame:
-    """Give each task a fair share of small files. Spark by itself would start a task for every few dozen."""
-    tasks = math.ceil((sizes["bytes"] + _BYTES_PER_OPEN * sizes["files"]) / _BYTES_PER_TASK)
-    return files.coalesce(max(tasks, files.sparkSession.sparkContext.defaultParallelism))
-
-
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every file of a folder and its subfolders as ``(path, length, content)``.
-
-    As everywhere in Spark, names that begin with '_' or '.' mark unfinished or auxiliary files, which are not read.
-    """
-    files = _scan(spark, folder, pattern)
-    sizes = _measure(files)
-    if sizes["files"] == len(files._jdf.inputFiles()):
-        return _packed(files, sizes)
-    # Spark lists empty files but does not scan them. An empty delivery is a fault worth reporting, so they are added.
-    empty = _listing(files).join(files.select("path"), "path", "left_anti").selectExpr("path", "0", "X''")
-    return _packed(files, sizes).union(empty)
+_ROWS_PER_BATCH = 2048
+_LINES = "path string, line_no bigint, line binary"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """The files of a folder: the ``small`` ones as (path, length, content), and any ``large`` ones as byte ranges."""
+
+    small: DataFrame
+    large: Ranges | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, pattern: str = "*", split_bytes: float = SPLIT_BYTES) -> Folder:
+        """List a folder and its subfolders. A file of more than ``split_bytes`` is cut into ranges of that size.
+
+        As everywhere in Spark, names that begin with '_' or '.' mark unfinished or auxiliary files, which are not read.
+        """
+        if split_bytes < 1:
+            raise ValueError("split_bytes must be positive")
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+        files = files.select(F.col("_metadata.file_path").alias("path"), "length", "content")
+        is_small = F.col("length") <= min(split_bytes, 2**62)
+        count, small_bytes, large_bytes = files.agg(
+            F.count("*"), *[F.sum(F.when(side, F.col("length"))) for side in (is_small, ~is_small)]
+        ).first()
+        # Each task gets a fair share of small files. Spark by itself would start a task for every few dozen.
+        tasks = math.ceil(((small_bytes or 0) + _BYTES_PER_OPEN * count) / _BYTES_PER_TASK)
+        small = files.where(is_small).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+        # Spark lists empty files but does not scan them. An empty delivery is a fault worth reporting.
+        if count != len(files._jdf.inputFiles()):
+            empty = _listing(files).join(files.select("path"), "path", "left_anti")
+            small = small.union(empty.selectExpr("path", "0", "X''"))
+        large = files.where(~is_small).select("path", "length")
+        return cls(small, Ranges.of(large, large_bytes, int(split_bytes)) if large_bytes else None)
+
+    @classmethod
+    def of(cls, files: Folder | DataFrame) -> Folder:
+        """A folder as it is, or a table of (path, content) as a folder of small files."""
+        return files if isinstance(files, Folder) else cls(files)
+
+    def rows(self, of_small: Callable[[DataFrame], DataFrame], of_large: Callable[[Ranges], DataFrame]) -> DataFrame:
+        """What two readers make of the small and of the large files."""
+        rows = of_small(self.small)
+        return rows.unionByName(of_large(self.large)) if self.large else rows
 
 
 def _listing(files: DataFrame) -> DataFrame:
@@ -68,38 +84,36 @@ def _listing(files: DataFrame) -> DataFrame:
     return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", "^file:/+", "file:/").alias("path"))
 
 
-def _lines_of_large_files(pieces: DataFrame, lone_cr: bool) -> DataFrame:
-    """Turn what several tasks have read between line feeds into the lines that reading the whole file gives.
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Every file of a folder as ``(path, length, content)``. For files that may be large, use :meth:`Folder.open`."""
+    return Folder.open(spark, folder, pattern, math.inf).small
 
-    A line's number is its place in the split plus the lines of earlier splits. The reader hides a leading byte order
-    mark, and whether the file ends with a line feed. Both follow from the bytes that the pieces leave unexplained.
-    """
-    bare = r"regexp_replace(value, r'\r\z', '')"
-    lines = pieces.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_size AS size",
-        "_metadata.file_block_start AS split",
-        "octet_length(value) + 1 AS bytes",
-        rf"endswith(value, '\r') AND NOT {lone_cr} AS had_cr",
-        rf"posexplode(if({lone_cr}, split({bare}, '\r'), array({bare}))) AS (part, line)",
-    )
-    # The split layout and the running ids belong to one particular scan, so that scan is stored.
-    stored = checkpointed(lines.withColumn("id", F.monotonically_increasing_id()))
-    splits = stored.groupBy("path", "split", "size").agg(
-        *formulas(last_id="max(id)", lines="count(1)", bytes="sum(if(part = 0, bytes, 0))")
-    )
-    file = Window.partitionBy("path")
-    facts = splits.select(
-        "path",
-        "split",
-        (F.sum("lines").over(file.orderBy("split")) - F.col("last_id")).alias("shift"),
-        F.sum("lines").over(file).alias("last_no"),
-        (F.col("size") - F.sum("bytes").over(file)).alias("unexplained"),
-    )
-    mark = r"if(line_no = 1 AND unexplained > 0, '\uFEFF', '')"
-    final_cr = r"if(line_no = last_no AND had_cr AND unexplained IN (-1, 2), '\r', '')"
-    numbered = lookup_join(stored, facts, ["path", "split"]).withColumn("line_no", F.expr("id + shift"))
-    return numbered.selectExpr("path", "line_no", f"concat({mark}, line, {final_cr}) AS line")
+
+def _line_ends(lone_cr: bool, quotes: bool) -> Framing:
+    def mark(data: bytes, file: pa.NativeFile, start: int) -> np.ndarray:
+        marked = marks(data, {"\n": SEPARATOR, "\r": SEPARATOR * lone_cr, '"': QUOTE * quotes})
+        if lone_cr:
+            following = data[1:] + b"".join(chunks(file, start + len(data), min(start + len(data) + 1, file.size())))
+            before_feeds = np.flatnonzero(np.frombuffer(following, np.uint8) == ord("\n"))
+            marked[before_feeds[np.frombuffer(data, np.uint8)[before_feeds] == ord("\r")]] = 0
+        return marked
+
+    return Framing(mark)
+
+
+def _lines_of(file: pa.NativeFile, part: Range, framing: Framing) -> Iterator[pa.RecordBatch]:
+    """The lines of a located range, without their breaks."""
+    content, borders, is_last = framing.records(file, part)
+    data, starts, ends = np.frombuffer(content, np.uint8), borders[:-1], borders[1:].copy()
+    broken = ends[: len(ends) - is_last]
+    broken -= 1
+    broken -= (broken > starts[: len(broken)]) & (data[broken] == ord("\n")) & (data[broken - 1] == ord("\r"))
+    if count := len(starts) - (is_last and starts[-1] == ends[-1]):
+        offsets = np.column_stack([starts, ends]).astype(np.int32)
+        lines_and_breaks = pa.Array.from_buffers(pa.binary(), 2 * count - 1, [None, *map(pa.py_buffer, [offsets, content])])
+        numbers = np.arange(count) + (part.separators + 2 if part.start else 1)
+        lines = lines_and_breaks.take(2 * np.arange(count))
+        yield pa.record_batch({"path": pa.repeat(part.path, count), "line_no": numbers, "line": lines})
 
 
 def read_lines(
@@ -108,69 +122,128 @@ def read_lines(
     pattern: str = "*",
     *,
     lone_cr: bool = True,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    quotes: bool = False,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The lines of all UTF-8 files under a folder as ``(path, line_no, line)``, numbered from 1 within each file.
 
-    A line ends at LF, at CRLF and, with ``lone_cr``, at a CR on its own. Files up to ``whole_file_bytes`` are read
-    whole, which needs no shuffle; larger ones are split over tasks at their line feeds. The lines are the same.
+    A line ends at LF, at CRLF and, with ``lone_cr``, at a CR on its own. With ``quotes``, a break that follows an odd
+    number of double quotes belongs to its line. A file of more than ``split_bytes`` is read in parts of that size,
+    which gives the same lines and numbers. No line is shuffled.
     """
-    whole_file_bytes = max(whole_file_bytes, len(codecs.BOM_UTF8))
-    files = _scan(spark, folder, pattern)
-    sizes = _measure(files)
-    line_break = r"\r\n|\n|\r" if lone_cr else r"\r\n|\n"
-    pieces = F.split(F.regexp_replace(F.col("content").cast("string"), rf"(?:{line_break})\z", ""), line_break)
-    lines = _packed(files.where(F.col("length") <= whole_file_bytes), sizes).select("path", F.posexplode(pieces))
-    lines = lines.selectExpr("path", "pos + 1L AS line_no", "col AS line")
-    if (sizes["largest"] or 0) <= whole_file_bytes:
-        return lines
-    large = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
-    large = large.where(F.col("_metadata.file_size") > whole_file_bytes)
-    return lines.unionByName(_lines_of_large_files(large, lone_cr))
-
-
-def parse_files(
-    files: DataFrame, parse: Callable[[bytes], Iterable[dict]], schema: str, faults: tuple[type[Exception], ...]
-) -> DataFrame:
-    """Parse each file into rows with its ``path``. One that raises any of ``faults`` gives only a ``problem`` row."""
-    fields = T.StructType.fromDDL(f"path string, problem string, {schema}")
-    layout = to_arrow_schema(fields)
+    framing = _line_ends(lone_cr, quotes)
+
+    def of_whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, content in (file for batch in batches for file in zip(batch["path"], batch["content"])):
+            file = pa.BufferReader(content.as_buffer())
+            whole = Range(path=path.as_py(), length=file.size(), start=0, end=file.size(), quoted=False, depth=0)
+            yield from _lines_of(file, whole, framing)
+
+    def of_small(files: DataFrame) -> DataFrame:
+        files, line_break = files.where("length > 0"), r"\r\n|\n|\r" if lone_cr else r"\r\n|\n"
+        if quotes:
+            return decoded(files.mapInArrow(of_whole_files, _LINES))
+        lines = F.split(F.regexp_replace(F.col("content").cast("string"), rf"(?:{line_break})\z", ""), line_break)
+        return files.select("path", F.posexplode(lines)).selectExpr("path", "pos + 1L AS line_no", "col AS line")
 
-    def rows_of(path: pa.Scalar, content: pa.Scalar) -> list[dict]:
-        origin = {"path": path.as_py()}
+    def of_large(ranges: Ranges) -> DataFrame:
+        return decoded(framing.located(ranges).read(lambda file, part: _lines_of(file, part, framing), _LINES))
+
+    def decoded(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("line", F.col("line").cast("string"))
+
+    return Folder.open(spark, folder, pattern, split_bytes).rows(of_small, of_large)
+
+
+@dataclass(frozen=True)
+class Records:
+    """Rows of (path, problem, record_no) and the ``fields`` that a parser yields as dictionaries.
+
+    Records are numbered from 1 in each file. A file whose parser raises any of ``faults`` gives one row with that
+    ``problem``, and none of its records.
+    """
+
+    fields: T.StructType
+    faults: tuple[type[Exception], ...]
+
+    def _schema(self, origin: str) -> T.StructType:
+        return T.StructType([*T.StructType.fromDDL(f"{origin}, problem string, record_no bigint"), *self.fields])
+
+    def _rows(self, origin: dict, parse: Callable[..., Iterable[dict]], *source: object) -> Iterator[dict]:
         try:
-            return [origin | row for row in parse(content.as_py() or b"")]
-        except faults as fault:
-            return [origin | {"problem": f"{type(fault).__name__}: {fault}"}]
+            for number, record in enumerate(parse(*source), start=1):
+                yield {**record, **origin, "record_no": number}
+        except self.faults as fault:
+            yield {**origin, "problem": f"{type(fault).__name__}: {fault}"}
+
+    def of_files(self, files: DataFrame, parse: Callable[[bytes], Iterable[dict]]) -> DataFrame:
+        """Parse small files (path, content). Each one's rows are held back until it has been read to its end."""
+        schema = self._schema("path string")
+        layout = to_arrow_schema(schema)
+
+        def rows_of(path: pa.Scalar, content: pa.Scalar) -> list[dict]:
+            rows = list(self._rows({"path": path.as_py()}, parse, content.as_py() or b""))
+            return rows[-1:] if rows and "problem" in rows[-1] else rows
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _batched((row for batch in batches for file in zip(*batch.columns) for row in rows_of(*file)), layout)
+
+        return files.select("path", "content").mapInArrow(run, schema)
+
+    def staged(self, ranges: Ranges, parse: Callable[[pa.NativeFile, Range], Iterable[dict]]) -> DataFrame:
+        """Parse ranges into the shared folder, with their start as ``_range``, to wait for their file's verdict."""
+        schema = self._schema("path string, _range bigint")
+        layout = to_arrow_schema(schema)
+
+        def run(file: pa.NativeFile, part: Range) -> Iterator[pa.RecordBatch]:
+            return _batched(self._rows({"path": part.path, "_range": part.start}, parse, file, part), layout)
+
+        return checkpointed(ranges.read(run, schema))
+
+    @staticmethod
+    def settled(staged: DataFrame) -> DataFrame:
+        """Number the records of the sound files through their ranges, and leave of the others their first problem."""
+        parts = materialize(staged.groupBy("path", "_range").agg(*formulas(rows="count(*)", problem="max(problem)")))
+        broken = parts.df.where("problem IS NOT NULL").groupBy("path").agg(*formulas(problem="min_by(problem, _range)"))
+        totals = {"through": running_sum("rows"), "faults": group_sum(F.expr("int(problem IS NOT NULL)"))}
+        sound = ordered_scan(parts, ["_range"], "path", **totals).where("faults = 0")
+        shifts = parts.reduced(sound.selectExpr("path", "_range", "through - rows AS _earlier"))
+        rows = lookup_join(staged, shifts, ["path", "_range"]).withColumn("record_no", F.expr("record_no + _earlier"))
+        return rows.drop("_range", "_earlier").unionByName(broken, allowMissingColumns=True)
+
+
+def _batched(rows: Iterator[dict], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, layout)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in zip(*batch.columns) for row in rows_of(*file))
-        while some := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, layout)
 
-    return files.select("path", "content").mapInArrow(run, fields)
+@contextmanager
+def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write a file from a task. It gets its name only once it is whole, so repeated and speculative tasks do no harm."""
+    draft = f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, buffer_size=2**16) as stream:
+        yield stream
+    system.move(draft, path)
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
     """Write a table of ``(name, content)`` out as files under a folder, from the executors.
 
-    Each file appears under its name only once it is whole, so repeated and speculative tasks do no harm.
+    Rows of one name that follow each other in a partition are the pieces of one file, which may be of any size.
     """
-    uri = re.sub("^s3[an]:", "s3:", make_folder(files.sparkSession, folder))
+    uri = make_folder(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
+        system, root = file_system(uri)
         create_once = cache(system.create_dir)
-        for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                target = posixpath.normpath(f"{root}/{name}")
-                if not target.startswith(f"{posixpath.normpath(root)}/"):
-                    raise ValueError(f"{name!r} lies outside the folder")
-                create_once(posixpath.dirname(target))
-                draft = f"{posixpath.dirname(target)}/_{uuid.uuid4().hex}"
-                with system.open_output_stream(draft) as stream:
-                    stream.write(content.as_py() or b"")
-                system.move(draft, target)
+        rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["content"]))
+        for name, pieces in groupby(rows, key=lambda row: row[0]):
+            target = posixpath.normpath(f"{root}/{name}")
+            if not target.startswith(f"{posixpath.normpath(root)}/"):
+                raise ValueError(f"{name!r} lies outside the folder")
+            create_once(posixpath.dirname(target))
+            with new_file(system, target) as stream:
+                stream.writelines(content.as_py() or b"" for _, content in pieces)
         yield from ()
 
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()

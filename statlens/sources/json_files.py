@@ -1,7 +1,7 @@
 """JSON files that hold one array each.
 
-A file is decoded element by element, so only its text and the declared fields are ever in memory. No value is
-coerced to another type, and of a repeated key the last value counts.
+A large file is cut at the commas between its elements and read by several tasks. Elements are decoded one by one, so
+a task holds only its part of the text. No value is coerced to another type, and of a repeated key the last counts.
 """
 
 from __future__ import annotations
@@ -11,14 +11,18 @@ import re
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from statlens.sources.folders import parse_files
+from statlens.sources.folders import Folder, Records
+from statlens.sources.ranges import CLOSING, OPENING, QUOTE, SEPARATOR, Framing, Range, marks
 
 _FAULTS = (ValueError, RecursionError)
-_OPENING = re.compile(r"[ \t\n\r]*\[[ \t\n\r]*(\][ \t\n\r]*\Z)?")
+_BEFORE_ELEMENTS = re.compile(r"[ \t\n\r]*\[[ \t\n\r]*(\][ \t\n\r]*\Z)?")
 _AFTER_ELEMENT = re.compile(r"[ \t\n\r]*(?:,[ \t\n\r]*|(\][ \t\n\r]*\Z))")
+_STRUCTURE = {",": SEPARATOR, '"': QUOTE, "[": OPENING, "{": OPENING, "]": CLOSING, "}": CLOSING}
 _INTEGER_BITS = {T.ByteType(): 8, T.ShortType(): 16, T.IntegerType(): 32, T.LongType(): 64}
 
 
@@ -34,7 +38,7 @@ def _whole_number(digits: str) -> int | float:
 def _elements(content: bytes) -> Iterator[object]:
     """The elements of a file's array. Raises ``ValueError`` unless the file as a whole is one valid array."""
     text, decoder = content.decode(), json.JSONDecoder(parse_int=_whole_number, parse_constant=_refuse_constant)
-    position, border = 0, _OPENING.match(text)
+    position, border = 0, _BEFORE_ELEMENTS.match(text)
     while border and not border[1]:
         element, position = decoder.raw_decode(text, border.end())
         yield element
@@ -43,6 +47,39 @@ def _elements(content: bytes) -> Iterator[object]:
         raise ValueError(f"not one JSON array: unexpected text after character {position}")
 
 
+def _structure(data: bytes, file: pa.NativeFile, start: int) -> np.ndarray:
+    """The meaning of each byte. A quote behind an odd number of backslashes has none."""
+    backslashes = 0
+    while size := min(start - backslashes, 64 + backslashes, 2**20):
+        rest = len(file.read_at(size, start - backslashes - size).rstrip(b"\\"))
+        backslashes += size - rest
+        if rest:
+            break
+    pending = b"\\" * (backslashes % 2)
+    return marks((pending + data).replace(b"\\\\", b"  ").replace(b'\\"', b"  "), _STRUCTURE)[len(pending) :]
+
+
+def _parse_arrays(files: Folder | DataFrame, schema: str, as_row: Callable[[object], dict]) -> DataFrame:
+    """One row per element of each file's array."""
+    rows, framing = Records(T.StructType.fromDDL(schema), _FAULTS), Framing(_structure, depth=1)
+
+    def in_range(file: pa.NativeFile, part: Range) -> Iterator[dict]:
+        if not part.balanced:
+            raise ValueError("not one JSON array: its quotes or brackets do not close")
+        content, borders, is_last = framing.records(file, part)
+        if len(borders) > 1:
+            # Zeros take the places of the elements in other ranges, so that every comma is checked.
+            before, after = b"[0," if part.start else b"", b"" if is_last else b"0]"
+            for number, element in enumerate(_elements(before + content + after), start=0 if before else 1):
+                if 0 < number < len(borders):
+                    yield as_row(element)
+
+    return Folder.of(files).rows(
+        lambda small: rows.of_files(small, lambda content: map(as_row, _elements(content))),
+        lambda ranges: rows.settled(rows.staged(framing.located(ranges), in_range)),
+    )
+
+
 def _reader(kind: T.DataType) -> Callable[[object], object]:
     """A function that gives a JSON value as the declared type, or ``None`` if it is of another one."""
     if isinstance(kind, T.StructType):
@@ -76,36 +113,33 @@ def _reader(kind: T.DataType) -> Callable[[object], object]:
     raise ValueError(f"JSON has no values of type {kind.simpleString()}; read them as text and convert them")
 
 
-def parse_json_records(files: DataFrame, schema: str) -> DataFrame:
-    """One row per object of each ``(path, content)`` file, with the fields of a declared schema.
+def parse_json_records(files: Folder | DataFrame, schema: str) -> DataFrame:
+    """One row per object of each file, numbered from 1 in ``record_no``, with the fields of a declared schema.
 
     A field that is absent or of another type is null. An unreadable file gives one row with a ``problem``.
     """
     read = _reader(T.StructType.fromDDL(schema))
 
-    def records(content: bytes) -> Iterator[dict]:
-        for record in map(read, _elements(content)):
-            if record is None:
-                raise ValueError("not an array of objects")
-            yield record
+    def as_row(element: object) -> dict:
+        if (record := read(element)) is None:
+            raise ValueError("not an array of objects")
+        return record
 
-    return parse_files(files, records, schema, _FAULTS)
+    return _parse_arrays(files, schema, as_row)
 
 
-def parse_json_arrays(files: DataFrame, cell_type: str = "int") -> DataFrame:
+def parse_json_arrays(files: Folder | DataFrame, cell_type: str = "int") -> DataFrame:
     """The entries of each file's ragged array of arrays as ``(row_no, col_no, cell)``, counted from 1.
 
     A file of any other shape gives one row with a ``problem``.
     """
     read = _reader(T.ArrayType(T.DataType.fromDDL(cell_type)))
 
-    def rows(content: bytes) -> Iterator[dict]:
-        for row_no, cells in enumerate(map(read, _elements(content)), start=1):
-            if cells is None:
-                raise ValueError(f"not an array of arrays of {cell_type}")
-            if cells:
-                yield {"row_no": row_no, "cells": cells}
+    def as_row(element: object) -> dict:
+        if (cells := read(element)) is None:
+            raise ValueError(f"not an array of arrays of {cell_type}")
+        return {"cells": cells}
 
-    parsed = parse_files(files, rows, f"row_no int, cells array<{cell_type}>", _FAULTS)
-    cells = parsed.selectExpr("path", "problem", "row_no", "posexplode_outer(cells)")
-    return cells.selectExpr("path", "problem", "row_no", "pos + 1 AS col_no", "col AS cell")
+    parsed = _parse_arrays(files, f"cells array<{cell_type}>", as_row).where("problem IS NOT NULL OR size(cells) > 0")
+    cells = parsed.selectExpr("path", "problem", "record_no", "posexplode_outer(cells)")
+    return cells.selectExpr("path", "problem", "record_no AS row_no", "pos + 1 AS col_no", "col AS cell")

@@ -1,4 +1,8 @@
-"""Many xlsx workbooks as one table. Spark deals out the files; each is unpacked with the standard library."""
+"""Many xlsx workbooks as one table. Spark deals out the files; each is unpacked with the standard library.
+
+A sheet is read as a stream, which stops at the end of the wanted range or at the row limit. Shared strings are read
+only as far as they are needed, and a large workbook is not loaded but read in place.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +11,28 @@ import math
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import chain, islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statlens.sources.folders import parse_files
+from statlens.sources.folders import Folder, Records
+from statlens.sources.ranges import Ranges
+from statlens.sources.xml_files import stream_children
+
+# Sheets unpack to many times their size, so only workbooks up to this size are loaded whole.
+SMALL_WORKBOOK_BYTES = 2**18
 
-_FAULTS = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ElementTree.ParseError, LookupError, ValueError)
+_FAULTS = (BadZipFile, zlib.error, EOFError, RuntimeError, ElementTree.ParseError, LookupError, ValueError)
+_ESCAPE = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+_CHUNK_BYTES = 2**14
 
 Cells = dict[int, str | float]
 
@@ -48,95 +60,124 @@ class _Area:
 
 def _string(holder: ElementTree.Element) -> str:
     """A shared or inline string: plain, or in formatted runs. Phonetic hints are not part of it."""
-    return "".join(part.text or "" for part in [*holder.findall("{*}t"), *holder.findall("{*}r/{*}t")])
+    namespace = holder.tag[:-2]
+    parts = holder.findall(f"{namespace}t") or holder.findall(f"{namespace}r/{namespace}t")
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), "".join(part.text or "" for part in parts))
 
 
 class _Workbook:
     """The sheets of one workbook, in its own order, which need not be that of the names in the archive."""
 
-    def __init__(self, content: bytes):
-        self._archive = ZipFile(io.BytesIO(content))
-        links = {link.attrib["Id"]: link.attrib for link in self._part("_rels/workbook.xml.rels")}
+    def __init__(self, file: BinaryIO):
+        self._archive = ZipFile(file)
+        links = {link.attrib["Id"]: link.attrib for link in self._children("_rels/workbook.xml.rels")}
         self.sheets = []
-        for sheet in self._part("workbook.xml").iterfind("{*}sheets/{*}sheet"):
+        for sheet in self._children("workbook.xml", "*/{*}sheets"):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
             self.sheets.append((attributes["name"], links[attributes["id"]]["Target"]))
-        tables = [self._part(link["Target"]) for link in links.values() if link["Type"].endswith("/sharedStrings")]
-        self._strings = [_string(entry) for table in tables for entry in table.iterfind("{*}si")]
+        tables = [self._children(link["Target"]) for link in links.values() if link["Type"].endswith("/sharedStrings")]
+        self._strings, self._unread_strings = [], map(_string, chain(*tables))
 
-    def _part(self, target: str) -> ElementTree.Element:
-        return ElementTree.fromstring(self._archive.read(posixpath.normpath(posixpath.join("/xl", target))[1:]))
+    def _children(self, target: str, parent: str = "*") -> Iterator[ElementTree.Element]:
+        with self._archive.open(posixpath.normpath(posixpath.join("/xl", target))[1:]) as part:
+            yield from stream_children(iter(partial(part.read, _CHUNK_BYTES), b""), parent)
 
-    def _value(self, cell: ElementTree.Element) -> str | float:
+    def _value(self, cell: ElementTree.Element) -> str | float | None:
         kind, namespace = cell.get("t", "n"), cell.tag[:-1]
         if kind == "inlineStr":
             return "".join(map(_string, cell.findall(f"{namespace}is")))
-        text = cell.findtext(f"{namespace}v", "")
-        if text and kind == "n":
+        if not (text := cell.findtext(f"{namespace}v")):
+            return None
+        if kind == "n":
             return float(text)
-        if text and kind == "s":
+        if kind == "s":
+            self._strings += islice(self._unread_strings, max(int(text) + 1 - len(self._strings), 0))
             return self._strings[int(text)]
         return {"0": "FALSE", "1": "TRUE"}.get(text, text) if kind == "b" else text
 
-    def rows(self, target: str, area: _Area) -> Iterator[tuple[int, Cells]]:
-        """The rows of a sheet that have a non-empty cell in the area. Unnumbered rows and cells follow the last."""
-        row_no = 0
-        for row in self._part(target).iterfind("{*}sheetData/{*}row"):
+    def rows(self, target: str, area: _Area, keep_empty: bool) -> Iterator[tuple[int, Cells]]:
+        """The rows of a sheet that have a value in the area. Unnumbered rows and cells follow the last."""
+        row_no, skipped = 0, (None,) if keep_empty else (None, "")
+        for row in self._children(target, "*/{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
+            if row_no > area.last_row:
+                return
             col_no = 0
             cells = {}
-            for cell in row if area.first_row <= row_no <= area.last_row else ():
+            for cell in row if area.first_row <= row_no else ():
                 col_no = _column_number(cell.get("r", "").rstrip("0123456789")) or col_no + 1
-                if area.first_column <= col_no <= area.last_column and (value := self._value(cell)) != "":
+                if area.first_column <= col_no <= area.last_column and (value := self._value(cell)) not in skipped:
                     cells[col_no] = value
             if cells:
                 yield row_no, cells
 
 
-def list_sheets(files: DataFrame) -> DataFrame:
-    """``(sheet_no, sheet_name)`` for every sheet of each ``(path, content)`` workbook, or a ``problem`` row."""
+def open_workbooks(spark: SparkSession, folder: str, pattern: str = "*") -> Folder:
+    """The workbooks under a folder."""
+    return Folder.open(spark, folder, pattern, SMALL_WORKBOOK_BYTES)
+
+
+def _parse(files: Folder | DataFrame, parse: Callable[[_Workbook], Iterable[dict]], schema: str) -> DataFrame:
+    rows = Records(T.StructType.fromDDL(schema), _FAULTS)
+
+    def of_small(small: DataFrame) -> DataFrame:
+        return rows.of_files(small, lambda content: parse(_Workbook(io.BytesIO(content))))
+
+    def of_large(ranges: Ranges) -> DataFrame:
+        # A compressed sheet can only be read from its start.
+        books = replace(ranges, df=ranges.df.where("start = 0"))
+        return rows.settled(rows.staged(books, lambda file, _: parse(_Workbook(file))))
+
+    return Folder.of(files).rows(of_small, of_large).drop("record_no")
+
+
+def list_sheets(files: Folder | DataFrame) -> DataFrame:
+    """``(sheet_no, sheet_name)`` for every sheet of each workbook, or a ``problem`` row. No sheet is unpacked."""
 
-    def sheets(content: bytes) -> list[dict]:
-        return [
-            {"sheet_no": number, "sheet_name": name} for number, (name, _) in enumerate(_Workbook(content).sheets, 1)
-        ]
+    def sheets(book: _Workbook) -> list[dict]:
+        return [{"sheet_no": number, "sheet_name": name} for number, (name, _) in enumerate(book.sheets, 1)]
 
-    return parse_files(files, sheets, "sheet_no int, sheet_name string", _FAULTS)
+    return _parse(files, sheets, "sheet_no int, sheet_name string")
 
 
 def parse_workbooks(
-    files: DataFrame,
+    files: Folder | DataFrame,
     sheet: int | str | None = None,
     cell_range: str | None = None,
     header: bool = True,
     max_rows: int | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """One row per non-empty sheet row, with its ``cells`` as ``(col_no, header, text_value, number_value)``.
 
     ``sheet`` is a number from 1 or a name; by default all sheets are read. With ``header``, the first row of the
-    range names the columns instead of being returned. ``max_rows`` limits the rows per sheet. An unreadable
-    workbook gives one row with a ``problem``.
+    range names the columns instead of being returned. ``max_rows`` limits the rows per sheet. Empty texts count as
+    absent, unless ``keep_empty``. A workbook with a fault in what is read gives one row with a ``problem``.
     """
     area = _Area.parse(cell_range)
 
-    def sheet_rows(content: bytes) -> Iterator[dict]:
-        book = _Workbook(content)
+    def titled(rows: Iterator[tuple[int, Cells]]) -> Iterator[dict]:
+        titles = {}
+        for row_no, values in rows:
+            if header and row_no == area.first_row:
+                titles = {col_no: title for col_no, title in values.items() if isinstance(title, str)}
+                continue
+            cells = [
+                (col_no, titles.get(col_no), *((value, None) if isinstance(value, str) else (None, value)))
+                for col_no, value in values.items()
+            ]
+            yield {"row_no": row_no, "cells": cells}
+
+    def sheet_rows(book: _Workbook) -> Iterator[dict]:
         chosen = [(number, *entry) for number, entry in enumerate(book.sheets, 1) if sheet in (None, number, entry[0])]
         if not chosen:
             raise LookupError(f"no sheet {sheet!r}")
         for number, name, target in chosen:
-            rows = dict(book.rows(target, area))
-            titles = rows.pop(area.first_row, {}) if header else {}
-            titles = {col_no: title for col_no, title in titles.items() if isinstance(title, str)}
-            for row_no, values in islice(rows.items(), max_rows):
-                cells = [
-                    (col_no, titles.get(col_no), *((value, None) if isinstance(value, str) else (None, value)))
-                    for col_no, value in values.items()
-                ]
-                yield {"sheet_no": number, "sheet_name": name, "row_no": row_no, "cells": cells}
+            for row in islice(titled(book.rows(target, area, keep_empty)), max_rows):
+                yield {"sheet_no": number, "sheet_name": name, **row}
 
     cell = "struct<col_no: int, header: string, text_value: string, number_value: double>"
-    return parse_files(files, sheet_rows, f"sheet_no int, sheet_name string, row_no int, cells array<{cell}>", _FAULTS)
+    return _parse(files, sheet_rows, f"sheet_no int, sheet_name string, row_no int, cells array<{cell}>")
 
 
 def as_records(rows: DataFrame, schema: str) -> DataFrame:

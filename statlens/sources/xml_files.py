@@ -1,45 +1,166 @@
-"""XML files of flat records.
+"""XML files of records, parsed as a stream so that memory does not grow with a file.
 
 Spark's XML source keeps the records that precede a fault. Here a file counts only if it is well-formed as a whole,
 so a cut-off delivery is never half loaded.
+
+A large file is cut where the text looks like the start of a record, and each part is parsed between the file's own
+prolog and a closing root tag. A cut inside a comment, a CDATA section or another element leaves the part before it
+ill-formed. So the cuts were right up to the first part that fails, and from there the file is read on in one piece.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import replace
+from itertools import chain
 from xml.etree import ElementTree
+from xml.parsers import expat
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statlens.functions.columns import column
 from statlens.functions.parsing import parse_as
-from statlens.sources.folders import parse_files
+from statlens.operators.joins import lookup_join
+from statlens.operators.sizing import materialize
+from statlens.sources.folders import Folder, Records
+from statlens.sources.ranges import Range, Ranges, chunks
+
+_FAULTS = (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError)
+_NIL = "{http://www.w3.org/2001/XMLSchema-instance}nil"
+_LONGEST_NAME = 1024
+
+
+def stream_children(
+    source: Iterable[bytes], parent: str = "*", encoding: str | None = None
+) -> Iterator[ElementTree.Element]:
+    """The children of the root, or of the element at the path ``parent``, each forgotten once it has been yielded."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder, encoding=encoding)
+    for chunk in source:
+        parser.feed(chunk)
+        if (holder := document.find(parent)) is not None:
+            yield from holder[:-1]
+            del holder[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent}/*")
+
+
+def _first_tags(file: pa.NativeFile, encoding: str | None) -> tuple[int, int]:
+    """Where the root and its first child start; the end of the file for one that is missing."""
+    parser, starts = expat.ParserCreate(encoding), []
+    parser.StartElementHandler = lambda *_: starts.append(parser.CurrentByteIndex)
+    for chunk in chunks(file, 0, file.size()):
+        parser.Parse(chunk)
+        if len(starts) > 1:
+            break
+    return (*starts, file.size(), file.size())[:2]
+
+
+def _search(file: pa.NativeFile, pattern: re.Pattern, start: int, end: int) -> int:
+    """Where the first match from ``start`` on begins, or ``end`` if that is not before it."""
+    window = b""
+    for chunk in chunks(file, start, min(end + _LONGEST_NAME, file.size())):
+        window = window[-_LONGEST_NAME:] + chunk
+        start += len(chunk)
+        if match := pattern.search(window):
+            return min(start - len(window) + match.start(), end)
+    return end
+
+
+def _as_document(file: pa.NativeFile, part: Range, tag: str, encoding: str | None) -> Iterable[bytes] | None:
+    """The records that seem to start in a range, as a document of their own."""
+    pattern = re.compile(rb"<(?:[\w.-]{1,64}:)?%s[\s/>]" % re.escape(tag.rpartition("}")[2].encode()))
+    root, first_child = _first_tags(file, encoding)
+    start = _search(file, pattern, max(part.start, first_child), part.end) if part.start else 0
+    if start == part.end:
+        return None
+    end = _search(file, pattern, max(part.end, first_child), part.length)
+    name = re.search(rb"<([^\s/>]*)", file.read_at(_LONGEST_NAME, root))[1] if end < part.length else None
+    return chain(chunks(file, 0, min(start, first_child)), chunks(file, start, end), [b"</%s>" % name] if name else [])
+
+
+def _reader(kind: T.DataType, tidy: Callable[[str], str | None]) -> Callable[[ElementTree.Element | None], object]:
+    """A function that gives an element's texts in the shape of the declared type."""
+    if isinstance(kind, T.StructType):
+        members = {field.name: _reader(field.dataType, tidy) for field in kind}
+
+        def read(element: ElementTree.Element) -> dict:
+            firsts = {child.tag: child for child in reversed(element)}
+            return {name: read_member(firsts.get(name)) for name, read_member in members.items()}
+    elif isinstance(kind, T.ArrayType):
+        read_item = _reader(kind.elementType, tidy)
+
+        def read(element: ElementTree.Element) -> list:
+            return list(map(read_item, element))
+    else:
+
+        def read(element: ElementTree.Element) -> str | None:
+            return tidy("".join(element.itertext()) if len(element) else element.text or "")
+
+    return lambda element: None if element is None or element.get(_NIL) in ("true", "1") else read(element)
+
+
+def _as_texts(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(field.name, _as_texts(field.dataType)) for field in kind])
+    return T.ArrayType(_as_texts(kind.elementType)) if isinstance(kind, T.ArrayType) else T.StringType()
+
+
+def _typed(texts: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        members = [_typed(texts[field.name], field.dataType).alias(field.name) for field in kind]
+        return F.when(texts.isNotNull(), F.struct(*members))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(texts, lambda item: _typed(item, kind.elementType))
+    return parse_as(texts, kind)
 
 
 def parse_xml_records(
-    files: DataFrame, tag: str, schema: str, attributes: Mapping[str, str] | None = None, encoding: str | None = None
+    files: Folder | DataFrame,
+    tag: str,
+    schema: str,
+    attributes: Mapping[str, str] | None = None,
+    encoding: str | None = None,
+    trim: bool = True,
 ) -> DataFrame:
-    """One row per ``tag`` element directly under the root of each ``(path, content)`` file.
+    """One row per ``tag`` element directly under the root of each file, numbered from 1 in ``record_no``.
 
-    A declared column is the trimmed text of the first child of its name, or the attribute that ``attributes`` names
-    for it. Empty values and values that do not fit are null. ``encoding`` overrides what the files declare. An
-    unreadable file gives one row with a ``problem``.
+    A declared column is the first child of its name, or the attribute that ``attributes`` names for it. A struct is
+    read from its element in the same way, and a list from all children of its element. What is absent, is marked
+    ``xsi:nil`` or does not fit is null. With ``trim``, texts lose their outer white space and empty ones are null.
+    ``encoding`` overrides what the files declare. An unreadable file gives one row with a ``problem``.
     """
-    fields = T.StructType.fromDDL(schema)
-    attributes = attributes or {}
-
-    def text_of(record: ElementTree.Element, name: str) -> str | None:
-        if name in attributes:
-            text = record.get(attributes[name], "")
-        else:
-            text = next(("".join(child.itertext()) for child in record if child.tag == name), "")
-        return text.strip(" \t\r\n") or None
-
-    def records(content: bytes) -> Iterator[dict]:
-        root = ElementTree.fromstring(content, ElementTree.XMLParser(encoding=encoding))
-        return ({"texts": [text_of(record, name) for name in fields.names]} for record in root if record.tag == tag)
-
-    texts = parse_files(files, records, "texts array<string>", (ElementTree.ParseError, LookupError, ValueError))
-    typed = [parse_as(F.col("texts")[index], field.dataType).alias(field.name) for index, field in enumerate(fields)]
-    return texts.select("path", "problem", *typed)
+    fields, attributes = T.StructType.fromDDL(schema), attributes or {}
+
+    def tidy(text: str | None) -> str | None:
+        return (text or "").strip(" \t\r\n") or None if trim else text
+
+    read, rows = _reader(fields, tidy), Records(_as_texts(fields), _FAULTS)
+
+    def records(source: Iterable[bytes] | None) -> Iterator[dict]:
+        for element in stream_children(source, encoding=encoding) if source else ():
+            if element.tag == tag:
+                yield (read(element) or {}) | {name: tidy(element.get(key)) for name, key in attributes.items()}
+
+    def records_in_range(file: pa.NativeFile, part: Range) -> Iterator[dict]:
+        return records(_as_document(file, part, tag, encoding))
+
+    def of_small(small: DataFrame) -> DataFrame:
+        return rows.of_files(small, lambda content: records(chunks(pa.BufferReader(content), 0, len(content))))
+
+    def of_large(ranges: Ranges) -> DataFrame:
+        staged = rows.staged(ranges, records_in_range)
+        failed = materialize(staged.where("problem IS NOT NULL").groupBy("path").agg(F.min("_range").alias("_failed")))
+        if failed.rows:
+            rests = lookup_join(ranges.df, failed, "path").where("start = _failed").withColumn("end", F.col("length"))
+            staged = lookup_join(staged, failed, "path", "left").where("_failed IS NULL OR _range < _failed")
+            staged = staged.drop("_failed").union(rows.staged(replace(ranges, df=rests), records_in_range))
+        return rows.settled(staged)
+
+    typed = [_typed(column(field.name), field.dataType).alias(field.name) for field in fields]
+    return Folder.of(files).rows(of_small, of_large).select("path", "problem", "record_no", *typed)

@@ -7,12 +7,11 @@ import pytest
 
 from statlens.operators.reshape import literal_table
 from statlens.plans import imports
-from statlens.session import overridden
 from statlens.sources import versions
 from statlens.sources.bundles import load_bundle, save_bundle
 from statlens.sources.csv_export import export_csv, read_export
 from statlens.sources.delimited import SEMICOLONS, read_delimited
-from statlens.sources.folders import read_files, read_lines, restore_files
+from statlens.sources.folders import Folder, read_files, read_lines, restore_files
 from statlens.sources.json_files import parse_json_arrays, parse_json_records
 from statlens.sources.workbooks import list_sheets
 from tests.support import assert_rows, rows_of
@@ -29,8 +28,7 @@ def test_a_file_split_over_tasks_is_numbered_like_a_whole_one(spark, tmp_path, l
     (tmp_path / "short.txt").write_text("only line")
     whole = rows_of(read_lines(spark, str(tmp_path), lone_cr=lone_cr))
     assert len(whole) == (3000 if lone_cr else 2001)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        assert_rows(read_lines(spark, str(tmp_path), lone_cr=lone_cr, whole_file_bytes=100), whole)
+    assert_rows(read_lines(spark, str(tmp_path), lone_cr=lone_cr, split_bytes=100), whole)
 
 
 @pytest.mark.parametrize("lone_cr", [True, False])
@@ -40,14 +38,14 @@ def test_both_line_readers_agree_on_marks_and_final_breaks(spark, tmp_path, lone
         (tmp_path / f"{number}.txt").write_bytes("".join(parts).encode())
     whole = rows_of(read_lines(spark, str(tmp_path), lone_cr=lone_cr))
     assert {"\ufeffab", "ä" if lone_cr else "ä\r"} <= {line for *_, line in whole}
-    assert_rows(read_lines(spark, str(tmp_path), lone_cr=lone_cr, whole_file_bytes=0), whole)
+    assert_rows(read_lines(spark, str(tmp_path), lone_cr=lone_cr, split_bytes=1), whole)
 
 
 def test_a_json_array_of_140_mib_loads_whole(spark, tmp_path):
     with open(tmp_path / "large.json", "w") as file:
         file.writelines(f'{"," if n else "["}{{"no": {n}, "note": "{"x" * 1030}"}}' for n in range(140_000))
         file.write("]")
-    records = parse_json_records(read_files(spark, str(tmp_path)), "no int")
+    records = parse_json_records(Folder.open(spark, str(tmp_path)), "no int")
     assert_rows(records.selectExpr("count(DISTINCT no)", "count(problem)"), [(140_000, 0)])
 
 
@@ -57,7 +55,7 @@ def test_repeated_keys_are_valid_json_and_trailing_text_is_not(spark):
         return literal_table(spark, rows, "path string, content binary")
 
     valid = files('[{"no": 1, "no": 2, "x": 1, "x": 2}] \n', f'[{{"no": {"9" * 5000}, "s": "\\ud800"}}]')
-    assert_rows(parse_json_records(valid, "no int, s string"), [("0", None, 2, None), ("1", None, None, "?")])
+    assert_rows(parse_json_records(valid, "no int, s string"), [("0", None, 1, 2, None), ("1", None, 1, None, "?")])
     broken = files('[[1, 2]], "end of file"] junk', "[[1]] []", "[[1]],", "[] x", "")
     assert_rows(parse_json_arrays(broken).selectExpr("problem IS NULL", "cell"), [(False, None)] * 5)
 
