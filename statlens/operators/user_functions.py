@@ -1,18 +1,17 @@
 """Running a caller's own Python functions per value and per group.
 
-A group function is right for the whole group in each of three ways, and is refused if none applies:
+A group function is called once per group, with all its present values in ascending order as a NumPy array: whole
+numbers as int64, other numbers as float64, times as datetime64, and texts as objects in code point order. Spark first
+reduces the rows to distinct values and their counts, so a large group does not flood the shuffle.
 
-* a :class:`Reducer` says how its partial results merge;
-* a plain function that uses its values only through ``len`` and NumPy's ``sum``, ``mean``, ``min``, ``max``, ``std``,
-  ``var``, ``median``, ``quantile`` and ``percentile`` gets those figures from Spark, for groups of any size;
-* any other function gets the group's values in ascending order, if no group has more than ``most_values``.
+A group that would take more than ``memory_bytes`` is not gathered at all. Many tasks sort it into the shared folder,
+and the function gets :class:`StoredValues`, a read-only array that fetches what is used. Where partial results can be
+merged, a :class:`Reducer` needs neither sorting nor storage.
 """
 
 from __future__ import annotations
 
-import math
 import pickle
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -25,12 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from statlens.functions.columns import ColumnLike, Names, column, columns, finite, is_finite, names
-from statlens.operators.distribution import Distribution
+from statlens.functions.columns import ColumnLike, Names, column, columns, finite, formulas, names
 from statlens.operators.grouping import grouped
-from statlens.operators.joins import join_on
+from statlens.operators.joins import join_on, lookup_join
+from statlens.operators.sizing import Sized, materialize
+from statlens.operators.stored_values import Pages, StoredValues
+from statlens.session import scratch_folder, shuffle_partitions
 
-MOST_VALUES = 10_000_000
+MEMORY_BYTES = 64 * 2**20
+
+# What a value takes in an array, and what a distinct one takes on its way there.
+_VALUE_BYTES, _DISTINCT_BYTES = 8, 64
 
 
 @dataclass(frozen=True)
@@ -54,89 +58,46 @@ def apply_to_values(
     return F.pandas_udf(on_batch, returns)(*map(column, inputs))
 
 
-class _Figures:
-    """Stands in for a group's values, and answers NumPy's reductions from figures that Spark has worked out.
-
-    The figures go by their names in :meth:`Distribution.summary`, and quantiles by their probability.
-    """
-
-    def __init__(self, figures: Mapping[str | float, float]) -> None:
-        self._figures = figures
-
-    def __len__(self) -> int:
-        return int(self._figures["n_valid"])
-
-    def __array__(self, *args, **kwargs):
-        raise TypeError("the single values of this group are not at hand")
-
-    __eq__ = __ne__ = __array__
-
-    def __array_function__(self, function: Callable, types: tuple, args: tuple, kwargs: dict):
-        return getattr(args[0], function.__name__)(*args[1:], **kwargs)
-
-    def sum(self) -> float:
-        return self._figures["total"]
-
-    def mean(self) -> float:
-        return self._figures["mean"]
-
-    def min(self) -> float:
-        return self._figures["min"]
-
-    def max(self) -> float:
-        return self._figures["max"]
-
-    def var(self, *, ddof: int = 0) -> float:
-        squares = self._figures["sd_population"] ** 2 * len(self)
-        return squares / (len(self) - ddof) if len(self) > ddof else math.nan
-
-    def std(self, *, ddof: int = 0) -> float:
-        return np.sqrt(self.var(ddof=ddof))
+def _stored_groups(runs: DataFrame, large: Sized, keys: list[str], memory_bytes: int) -> DataFrame:
+    """Sort the runs of the large groups into pages, and list per group its ``_pages`` in ascending order."""
+    spark, folder = runs.sparkSession, scratch_folder(runs.sparkSession, "groups")
+    page_rows = max(memory_bytes // (2 * large.df.agg(F.max("_widest")).first()[0]), 1)
+    runs = lookup_join(runs, large, keys).selectExpr("_group", "_value AS value", "_n AS n")
+    runs = runs.repartitionByRange(shuffle_partitions(spark), "_group", "value").sortWithinPartitions("_group", "value")
+    runs.write.option("maxRecordsPerFile", page_rows).parquet(folder)
+    pages = spark.read.schema(runs.schema).parquet(folder).groupBy("_group", F.col("_metadata.file_path").alias("path"))
+    pages = pages.agg(*formulas(least="min(value)", size="sum(n)")).groupBy("_group")
+    pages = pages.agg(*formulas(_pages="sort_array(collect_list(struct(least, path, size)))"))
+    return pages.join(large.df, "_group").repartition(min(large.rows, shuffle_partitions(spark)))
 
-    def median(self) -> float:
-        return self.quantile(0.5)
 
-    def quantile(self, q: float | Sequence[float]) -> float | np.ndarray:
-        return np.array(list(map(self.quantile, q))) if np.ndim(q) else self._figures[float(q)]
-
-    def percentile(self, q: float | Sequence[float]) -> float | np.ndarray:
-        return self.quantile(np.divide(q, 100))
-
-
-def _quantiles_asked_by(function: Callable) -> list[float] | None:
-    """Found in a trial run on made-up figures; ``None`` if the function needs more than figures."""
-    asked = defaultdict(lambda: np.float64(100 + len(asked)))
-    try:
-        function(_Figures(asked))
-    except (TypeError, AttributeError, ValueError):
-        return None
-    return sorted({0.25, 0.5, 0.75, *(key for key in asked if isinstance(key, float))})
-
-
-def _whole_groups(values: Distribution, function: Callable, result: T.DataType, most_values: int) -> DataFrame:
+def _whole_groups(
+    rows: DataFrame, keys: list[str], function: Callable, result: T.DataType, memory_bytes: int
+) -> DataFrame:
     """Each group with ``_result``, the function of all its values."""
-    layout, probabilities = to_arrow_type(result), _quantiles_asked_by(function)
-    if probabilities is not None:
-        basics = ["n_valid", "total", "mean", "min", "max", "sd_population"]
-        quantiles = {f"quantile_{index}": probability for index, probability in enumerate(probabilities)}
-        groups = values.summary(quantiles).withColumn("_input", F.array(*basics, *quantiles))
+    layout, at_once = to_arrow_type(result), max(memory_bytes // _DISTINCT_BYTES, 1)
 
-        def unfold(figures: pa.Array) -> _Figures:
-            return _Figures(dict(zip([*basics, *probabilities], figures.to_numpy())))
-    else:
-        sizes = values.counts.df.groupBy(*columns(values.by)).agg(F.sum("n").alias("n"))
-        if (largest := sizes.agg(F.max("n")).first()[0] or 0) > most_values:
-            raise ValueError(f"a group has {largest} values, too many for one task; use a Reducer or raise most_values")
-        counts = F.flatten(F.sort_array(F.collect_list(F.array("value", "n"))))
-        groups = values.counts.df.groupBy(*columns(values.by)).agg(counts.alias("_input"))
+    def on_gathered(values: pa.Array, counts: pa.Array) -> pa.Array:
+        groups = (np.repeat(own.values.to_numpy(zero_copy_only=False), n.values) for own, n in zip(values, counts))
+        return pa.array(list(map(function, groups)), layout, from_pandas=True)
 
-        def unfold(pairs: pa.Array) -> np.ndarray:
-            return np.repeat(pairs.to_numpy()[::2], pairs.to_numpy()[1::2].astype(int))
+    def on_stored(*fields: pa.Array) -> pa.Array:
+        groups = (StoredValues(Pages(*own), at_once) for own in zip(*[field.to_pylist() for field in fields]))
+        return pa.array(list(map(function, groups)), layout, from_pandas=True)
 
-    def on_batch(inputs: pa.Array) -> pa.Array:
-        return pa.array([function(unfold(entry.values)) for entry in inputs], layout, from_pandas=True)
+    runs = materialize(rows.groupBy(*keys, "_value").agg(F.count("*").alias("_n"))).df
+    is_text = isinstance(rows.schema["_value"].dataType, (T.StringType, T.BinaryType))
+    width = f"{_DISTINCT_BYTES} + {'octet_length(_value)' if is_text else 0}"
+    sizes = runs.groupBy(*keys).agg(*formulas(_bytes=f"sum({_VALUE_BYTES} * _n + {width})", _widest=f"max({width})"))
+    large = materialize(sizes.where(f"_bytes > {memory_bytes}").withColumn("_group", F.monotonically_increasing_id()))
 
-    return groups.select(*columns(values.by), F.arrow_udf(on_batch, result)("_input").alias("_result"))
+    gathered = (lookup_join(runs, large, keys, "left_anti") if large.rows else runs).groupBy(*keys)
+    gathered = gathered.agg(*formulas(_runs="sort_array(collect_list(struct(_value, _n)))"))
+    results = gathered.select(*keys, F.arrow_udf(on_gathered, result)("_runs._value", "_runs._n").alias("_result"))
+    if not large.rows:
+        return results
+    stored = _stored_groups(runs, large, keys, memory_bytes)
+    return results.union(stored.select(*keys, F.arrow_udf(on_stored, result)("_group", "_pages.path", "_pages.size")))
 
 
 def _merged(rows: DataFrame, keys: list[str], reducers: Mapping[str, Reducer]) -> DataFrame:
@@ -148,7 +109,7 @@ def _merged(rows: DataFrame, keys: list[str], reducers: Mapping[str, Reducer]) -
         return groups.select(keys).append_column("_states", pa.array(states, pa.binary()))
 
     def start(values: pa.Array) -> list:
-        return [reducer.start(values.to_numpy()) for reducer in reducers.values()]
+        return [reducer.start(values.to_numpy(zero_copy_only=False)) for reducer in reducers.values()]
 
     def merge(states: pa.Array) -> list:
         by_reducer = zip(*map(pickle.loads, states.to_pylist()))
@@ -172,27 +133,45 @@ def _merged(rows: DataFrame, keys: list[str], reducers: Mapping[str, Reducer]) -
     return partial.repartition(*keys).mapInArrow(across_tasks, finished)
 
 
+def _plain(result: object) -> object:
+    return result.item() if isinstance(result, np.generic) else result
+
+
 def _keyed_values(df: DataFrame, value: str, by: Names) -> tuple[DataFrame, list[str]]:
-    rows = df.select(*(columns(by) or [F.lit(0).alias("_all")]), finite(value).alias("_value"))
-    return rows.where(is_finite("_value")), names(by) or ["_all"]
+    kind, content = df.schema[value].dataType, column(value)
+    if isinstance(kind, T.NumericType):
+        content = content.cast("bigint") if isinstance(kind, T.IntegralType) else finite(content)
+    rows = df.select(*(columns(by) or [F.lit(0).alias("_all")]), content.alias("_value"))
+    return rows.where("_value IS NOT NULL"), names(by) or ["_all"]
 
 
 @grouped
 def reduce_groups(
-    df: DataFrame, value: str, by: Names, *, most_values: int = MOST_VALUES, **functions: Reducer | Callable
+    df: DataFrame,
+    value: str,
+    by: Names,
+    *,
+    returns: Mapping[str, str] | None = None,
+    memory_bytes: int = MEMORY_BYTES,
+    **functions: Reducer | Callable,
 ) -> DataFrame:
-    """One number per function for each group that has finite values. NaN becomes null."""
+    """One result per function for each group that has values. ``None`` and NaN become null.
+
+    Results are doubles, unless ``returns`` gives a plain function's name another type, such as 'string'.
+    """
     rows, keys = _keyed_values(df, value, by)
     reducers = {name: function for name, function in functions.items() if isinstance(function, Reducer)}
-    plain = {name: function for name, function in functions.items() if name not in reducers}
-    parts = [_merged(rows, keys, reducers)] if reducers or not plain else []
-    if plain:
-        result = T.StructType([T.StructField(name, T.DoubleType()) for name in plain])
+    kinds = {name: (returns or {}).get(name, "double") for name in functions if name not in reducers}
+    parts = [_merged(rows, keys, reducers)] if reducers or not kinds else []
 
-        def all_at_once(values: np.ndarray) -> dict:
-            return {name: function(values) for name, function in plain.items()}
+    def one_result(name: str, values: np.ndarray | StoredValues) -> object:
+        # Each function gets a copy of its own, which it may change.
+        found = functions[name](values.copy() if isinstance(values, np.ndarray) else values)
+        return float(found) if kinds[name] == "double" and found is not None else _plain(found)
 
-        figures = _whole_groups(Distribution.of(rows, "_value", keys), all_at_once, result, most_values)
+    if kinds:
+        result = T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in kinds.items()])
+        figures = _whole_groups(rows, keys, lambda own: {n: one_result(n, own) for n in kinds}, result, memory_bytes)
         parts.append(figures.select(*keys, "_result.*"))
     return reduce(lambda left, right: join_on(left, right, keys), parts).select(*columns([*names(by), *functions]))
 
@@ -205,14 +184,13 @@ def tabulate_groups(
     function: Callable[[np.ndarray], Iterable[Sequence]],
     schema: str,
     *,
-    most_values: int = MOST_VALUES,
+    memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
-    """The rows of ``schema`` that a function makes from all finite values of each group."""
+    """The rows of ``schema`` that a function makes from all values of each group that has any."""
     rows, keys = _keyed_values(df, value, by)
 
     def table_of(values: np.ndarray) -> list[tuple]:
-        return list(map(tuple, function(values)))
+        return [tuple(map(_plain, row)) for row in function(values)]
 
-    result = T.ArrayType(T.StructType.fromDDL(schema))
-    tables = _whole_groups(Distribution.of(rows, "_value", keys), table_of, result, most_values)
+    tables = _whole_groups(rows, keys, table_of, T.ArrayType(T.StructType.fromDDL(schema)), memory_bytes)
     return tables.select(*columns(by), F.inline("_result"))

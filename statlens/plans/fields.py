@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +21,8 @@ from statlens.operators import reshape
 from statlens.operators.rowwise import with_vector_stats
 from statlens.operators.sets import append_labelled
 from statlens.operators.sizing import checkpointed, spread
-from statlens.operators.user_functions import Reducer, apply_to_values, reduce_groups, tabulate_groups
+from statlens.operators.user_functions import MEMORY_BYTES, Reducer, apply_to_values, reduce_groups, tabulate_groups
+from statlens.session import concurrently
 from statlens.sources.tables import CAR_MEASURES, read_table
 
 # The forms in which adverts state their listing time.
@@ -236,3 +240,43 @@ def user_function_group_summary(spark: SparkSession, data_dir: str) -> DataFrame
         "summary": tabulate_groups(cars, "price", by, _six_figures, "statistic string, value double"),
     }
     return append_labelled(kinds, "kind").select(*by, "kind", "statistic", "value")
+
+
+def _trimmed_mean(values: np.ndarray) -> float:
+    cut = len(values) // 10
+    return values[cut : len(values) - cut].mean()
+
+
+def _tenth_means(values: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    borders = [(tenth * len(values) + 9) // 10 for tenth in range(11)]
+    for position, (start, end) in enumerate(pairwise(borders), start=1):
+        if start < end:
+            yield position, len(values), values[start:end].mean()
+
+
+def _longest_gap(times: np.ndarray, stretch: int = 2**16) -> float | None:
+    gaps = (np.diff(times[start : start + stretch + 1]).max() for start in range(0, len(times) - 1, stretch))
+    return max((gap / np.timedelta64(1, "s") for gap in gaps), default=None)
+
+
+def _middle(texts: np.ndarray) -> str:
+    return texts[(len(texts) - 1) // 2]
+
+
+def user_function_airport_report(spark: SparkSession, data_dir: str, memory_bytes: int = MEMORY_BYTES) -> DataFrame:
+    """Per airport, from plain Python functions: trimmed mean and tenths of the delays, longest gap, middle plane.
+
+    An airport whose values exceed ``memory_bytes`` is sorted into storage, and the same functions read it from there.
+    """
+    flights, options = read_table(spark, data_dir, "flights"), {"by": "origin", "memory_bytes": memory_bytes}
+    single = partial(reduce_groups, flights, **options, returns={"n": "bigint", "text_value": "string"}, n=len)
+    table = partial(tabulate_groups, flights, **options, schema="position int, n bigint, number_value double")
+    statistics = {
+        "trimmed_mean": partial(single, "arr_delay", number_value=_trimmed_mean),
+        "tenth_mean": partial(table, "arr_delay", function=_tenth_means),
+        "longest_gap": partial(single, "sched_dep", number_value=_longest_gap),
+        "middle_plane": partial(single, "tailnum", text_value=_middle),
+    }
+    results = concurrently(spark, lambda work: work(), statistics.values())
+    report = append_labelled(dict(zip(statistics, results)), "statistic")
+    return report.fillna({"position": 1}).select("origin", "statistic", "position", "n", "number_value", "text_value")

@@ -1,46 +1,130 @@
-"""A caller's group functions equal NumPy on the whole group, however the table is split."""
+"""A caller's group functions equal NumPy on the whole group, however large it is and however the table is split."""
 
 import operator
+import statistics
+import tracemalloc
+from datetime import date, datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from statlens.operators.user_functions import Reducer, reduce_groups, tabulate_groups
-from tests.support import assert_rows
+from statlens.operators.reshape import literal_table
+from statlens.operators.user_functions import MEMORY_BYTES, Reducer, reduce_groups, tabulate_groups
+from statlens.plans import fields
+from tests.support import assert_rows, frame
 
 IDS = np.arange(400)
-GROUPS = {"most": IDS[IDS % 10 > 0] ** 3 % 977 * 1.0, None: IDS[IDS % 10 == 0] ** 3 % 977 * 1.0}
+GROUPS = {"most": np.sort(IDS[IDS % 40 > 0] ** 3 % 977), None: np.sort(IDS[IDS % 40 == 0] ** 3 % 977)}
+# Enough for the small group alone.
+LITTLE_MEMORY = 3000
 
 
 def table(spark, partitions):
     ids = spark.range(0, 400, 1, partitions)
-    return ids.selectExpr("if(id % 10 > 0, 'most', NULL) AS g", "id * id * id % 977 AS x")
+    return ids.selectExpr("if(id % 40 > 0, 'most', NULL) AS g", "id * id * id % 977 AS x")
 
 
 def six_figures(values):
     return zip("abcdef", [values.min(), *np.percentile(values, [10, 50, 99.5]), np.mean(values), np.max(values)])
 
 
-def trimmed_mean(values):
-    return np.sort(values)[3:-3].mean()
-
-
-@pytest.mark.parametrize("partitions", [1, 3, 50])
-def test_functions_see_the_whole_group_without_gathering_it(spark, partitions):
-    plain = {"count": len, "mean": np.mean, "sd": lambda values: values.std(ddof=1), "median": np.median}
+def second_largest_or_zero(values):
+    try:
+        return np.sort(values)[-2]
+    except Exception:
+        return 0.0
+
+
+def sorted_in_place(values):
+    values.sort()
+    return values[1]
+
+
+FUNCTIONS = {
+    "count": len,
+    "sd": lambda v: v.std(ddof=1),
+    "median": np.median,
+    "trimmed": lambda v: np.sort(v)[3:-3].mean(),
+    "guarded": second_largest_or_zero,
+    "by_count": lambda v: np.mean(v) if len(v) >= 30 else v[-1],
+    "tail": lambda v: np.quantile(v, 1 - 1 / len(v)),
+    "lower": lambda v: np.quantile(v, 0.37, method="lower"),
+    "builtins": lambda v: max(v) + sum(reversed(v)) + len(set(v)) + (v[4] in v),
+    "ties": lambda v: np.sum(v == v.min()),
+    "masked": lambda v: v[v > v.mean()].var() + v[[0, -1]].sum(),
+    "strided": lambda v: np.median(v[::-3]) + v[::-1].min() + v[5::2][::-1][1] + len(v[7:2]),
+    "joined": lambda v: np.concatenate([v, 2 * v, np.sqrt(v)]).sum(),
+    "methods": lambda v: v.astype(float).cumsum().tolist()[-2] + v.argmax() + v.shape[0] + v.dtype.itemsize,
+    "libraries": lambda v: pd.Series(v).skew() + statistics.median_low(v),
+    "in_place": sorted_in_place,
+    "nothing": lambda v: None,
+}
+
+
+@pytest.mark.parametrize(("partitions", "memory_bytes"), [(1, MEMORY_BYTES), (50, LITTLE_MEMORY)])
+def test_any_function_sees_the_real_values_of_the_whole_group(spark, either_size, partitions, memory_bytes):
     merged = Reducer(lambda part: np.array([part.sum(), len(part)]), operator.add, lambda state: np.divide(*state))
-    found = reduce_groups(table(spark, partitions), "x", "g", most_values=0, merged_mean=merged, **plain)
-    assert_rows(found, [(g, values.mean(), *[f(values) for f in plain.values()]) for g, values in GROUPS.items()])
-    found = tabulate_groups(table(spark, partitions), "x", "g", six_figures, "name string, v double", most_values=0)
+    found = reduce_groups(table(spark, partitions), "x", "g", memory_bytes=memory_bytes, merged=merged, **FUNCTIONS)
+    assert_rows(found, [(g, values.mean(), *[f(values) for f in FUNCTIONS.values()]) for g, values in GROUPS.items()])
+    found = tabulate_groups(table(spark, partitions), "x", "g", six_figures, "k string, v double", memory_bytes=memory_bytes)
     assert_rows(found, [(g, *row) for g, values in GROUPS.items() for row in six_figures(values)])
 
 
-def test_any_other_function_is_exact_or_refused(spark):
-    functions = {"trimmed": trimmed_mean, "top": max, "at_least": lambda values: np.sum(values == values.min())}
-    found = reduce_groups(table(spark, 3), "x", "g", **functions)
-    assert_rows(found, [(g, *[f(values) for f in functions.values()]) for g, values in GROUPS.items()])
-    with pytest.raises(ValueError, match="360 values"):
-        reduce_groups(table(spark, 3), "x", "g", most_values=100, trimmed=trimmed_mean)
+@pytest.mark.parametrize("memory_bytes", [MEMORY_BYTES, 1000])
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("string", [f"{start}{n % 9}" for n in range(20) for start in ["", " ", "Z", "a", "￮", "😀"]]),
+        ("timestamp_ntz", [datetime(1400, 3, 31, 2) + n**3 * timedelta(days=1, microseconds=1) for n in range(99)]),
+        ("date", [date(2024, 2, 29) + timedelta(n // 2) for n in range(99)]),
+        ("bigint", [2**62 + n for n in range(99)]),
+    ],
+)
+def test_texts_times_and_long_integers_arrive_unchanged_and_in_order(spark, memory_bytes, kind, values):
+    rows = literal_table(spark, [(value,) for value in [*reversed(values), None]], f"x {kind}")
+    found = tabulate_groups(rows, "x", None, enumerate, f"place int, x {kind}", memory_bytes=memory_bytes)
+    assert_rows(found, enumerate(sorted(values)))
+
+
+def test_a_group_far_beyond_the_memory_limit_is_read_in_bounded_memory(spark):
+    def measured(values):
+        values[0]
+        tracemalloc.start()
+        figures = [fields._trimmed_mean(values), np.std(values), *[mean for *_, mean in fields._tenth_means(values)]]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return [(figures, peak)]
+
+    rows = spark.range(4_000_000).selectExpr("sqrt(id % 300007) AS x")
+    (found,) = tabulate_groups(rows, "x", None, measured, "figures array<double>, peak bigint", memory_bytes=2**21).collect()
+    values = np.sort(np.sqrt(np.arange(4_000_000) % 300_007))
+    assert found.figures == pytest.approx([values[400_000:-400_000].mean(), values.std(), *values.reshape(10, -1).mean(1)])
+    assert found.peak < 2 * 2**21 < values.nbytes / 7
+
+
+def test_a_change_to_the_values_reaches_no_other_function_and_is_never_lost_silently(spark):
+    def zeroed(values):
+        values[:2][:] = 0
+        return values[1]
+
+    found = reduce_groups(table(spark, 3), "x", None, zeroed=zeroed, second=lambda values: values[1])
+    assert_rows(found, [(0, 1)])
+    with pytest.raises(Exception, match="read-only"):
+        reduce_groups(table(spark, 3), "x", None, memory_bytes=LITTLE_MEMORY, zeroed=zeroed).collect()
+
+
+def test_the_airport_report_on_groups_beyond_memory(spark, sample_dir):
+    expected = []
+    for origin, own in frame(sample_dir, "flights").groupby("origin"):
+        delays, planes = own.arr_delay.dropna().sort_values(ignore_index=True), sorted(own.tailnum.dropna())
+        n, gap = len(delays), own.sched_dep.sort_values().diff().max().total_seconds()
+        tenths = delays.groupby(10 * delays.index // n + 1).mean()
+        expected += [(origin, "tenth_mean", position, n, mean, None) for position, mean in tenths.items()]
+        expected.append((origin, "trimmed_mean", 1, n, delays[n // 10 : n - n // 10].mean(), None))
+        expected.append((origin, "longest_gap", 1, len(own), gap, None))
+        expected.append((origin, "middle_plane", 1, len(planes), None, statistics.median_low(planes)))
+    assert_rows(fields.user_function_airport_report(spark, sample_dir, memory_bytes=8000), expected)
 
 
 def test_a_reducer_needs_a_merge():
