@@ -1,36 +1,24 @@
-"""Random forests.
+"""A single random forest, grown by MLlib, which scans all rows once per tree level and splits between quantile bins.
 
-:func:`fit_forest` grows one forest with MLlib, which scans all rows once per tree level and splits between quantile
-bins. A search would need thousands of such scans, so :func:`fit_forest_models` spreads the trees over the cluster
-instead: the rows are shuffled once, and every task grows whole trees of all requested forests, with exact splits and
-to any depth. A search validates and refits through that one function.
+For exact splits, unlimited depth and the many forests of a search, see :mod:`statlens.models.deep_forest`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statlens.models.labelled import DRAW, FEATURES, FOLD, LABEL, Classifier, Fit, Labelled, MatrixClassifier
-from statlens.models.trees import ForestSettings, Sample, mean_chances, node_type
-from statlens.operators.passes import as_matrix
-from statlens.operators.sizing import checkpointed
-
-ROWS_PER_TREE = 300_000
+from statlens.models.labelled import Classifier, Labelled
+from statlens.models.trees import ForestSettings
 
 _MLLIB_DEPTH = 30
-_ENTRIES_AT_ONCE = 2**16
-_GROWN = pa.schema({"fit": pa.int64(), "tree": pa.int64(), "nodes": pa.binary()})
 
 
 class _LazyTreesModel(RandomForestClassificationModel):
@@ -85,62 +73,3 @@ def fit_forest(df: DataFrame, features: Sequence[str], label: str, bins: int = 3
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(data.classes)}}
         vectors = assembler.transform(data.df).withMetadata("_class", classes)
         return BinnedForest(data.classes, assembler, estimator.fit(vectors))
-
-
-@dataclass(frozen=True, eq=False)
-class Forest(MatrixClassifier):
-    """Trees with exact splits, as one array of nodes."""
-
-    features: tuple[str, ...]
-    nodes: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return self.nodes.nbytes
-
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        chances = mean_chances(self.nodes, features)
-        return chances[1:] - 0.5 if len(self.classes) == 2 else chances
-
-    def with_scores(self, df: DataFrame) -> DataFrame:
-        return self.scored_in_batches(df, self.features)
-
-
-def fit_forest_models(data: Labelled, fits: Sequence[Fit], rows_per_tree: int = ROWS_PER_TREE) -> Iterator[Forest]:
-    """One forest per request, whose settings are those of :class:`ForestSettings`. They are fetched one at a time.
-
-    ``rows_per_tree`` bounds the labelled rows that one tree sees. Up to that many, every tree bootstraps all training
-    rows. A larger table is cut at random into shares of about that size, and the trees of a forest take the shares
-    in turn, so a forest learns from at most ``trees * rows_per_tree`` rows.
-    """
-    spark, classes = data.df.sparkSession, len(data.classes)
-    requests = [(ForestSettings(**fit.settings), fit.held_out) for fit in fits]
-    shares = max(math.ceil(data.df.count() / rows_per_tree), 1)
-    used = min(shares, max(settings.trees for settings, _ in requests))
-    # With more cores than shares, several tasks get a copy of a share and divide its trees between them.
-    lanes = max(spark.sparkContext.defaultParallelism // used, 1)
-
-    def grow(key: tuple, rows: pa.Table) -> pa.Table:
-        share, lane = divmod(key[0].as_py(), lanes)
-        block = as_matrix(rows.drop_columns("task"))
-        block = block[:, np.lexsort(block)]
-        grown, turn = [], 0
-        for index, (settings, held_out) in enumerate(requests):
-            numbers = range(share, settings.trees, shares)
-            step = max(_ENTRIES_AT_ONCE // block.shape[1], 1)
-            batches = [numbers[first : first + step] for first in range(0, len(numbers), step)]
-            own, turn = batches[(lane - turn) % lanes :: lanes], turn + len(batches)
-            if own and (training := block[:, block[FOLD] != held_out]).size:
-                sample = Sample(np.ascontiguousarray(training[FEATURES]), training[LABEL].astype(int), classes)
-                grown += [{"fit": index, "tree": n[0], "nodes": sample.grow(settings, n).tobytes()} for n in own]
-        return pa.Table.from_pylist(grown, _GROWN)
-
-    first = F.floor(F.col(f"v{DRAW}") * shares).cast("int") * lanes
-    dealt = data.rows.df.where(first < used * lanes).withColumn("task", F.explode(F.sequence(first, first + lanes - 1)))
-    tasks = dealt.repartitionById(used * lanes, "task").groupBy("task")
-    grown = tasks.applyInArrow(grow, "fit bigint, tree bigint, nodes binary")
-    # An empty entry per request makes sure that each gets a forest, even if its folds have no rows.
-    listed = checkpointed(grown).union(spark.range(len(fits)).selectExpr("id", "-1L", "X''"))
-    for _, parts in groupby(listed.orderBy("fit", "tree").toLocalIterator(), key=lambda part: part.fit):
-        nodes = np.frombuffer(b"".join(part.nodes for part in parts), node_type(classes))
-        yield Forest(data.classes, data.features, nodes)

@@ -3,11 +3,14 @@
 import numpy as np
 import pytest
 
-from statlens.models import search
-from statlens.models.forest import fit_forest, fit_forest_models
+from statlens.models import deep_forest, search
+from statlens.models.deep_forest import fit_forest_models
+from statlens.models.forest import fit_forest
 from statlens.models.labelled import Fit, Labelled
-from statlens.models.trees import ForestSettings, Sample, mean_chances
-from tests.support import frame
+from statlens.models.trees import ForestSettings, Sample, bootstrap_weights, summed_chances, tree_keys
+from statlens.models.trunks import buckets, choose_cut
+from statlens.plans import tuning
+from tests.support import frame, rows_of
 
 FEATURES = ["x1", "x2"]
 
@@ -39,22 +42,22 @@ def test_a_tree_takes_the_best_cut_at_every_node():
     points = random.normal(size=(3, 600)).round(1)
     labels = np.digitize(points[0] * points[1] + points[2] + random.normal(size=600), [-0.5, 0.5])
     settings = ForestSettings(depth=4, split_size=70, leaf_size=12, feature_share=1.0, bootstrap=False)
-    nodes = Sample(points, labels, 3).grow(settings, [0])
-    assert np.allclose(mean_chances(nodes, points).T, exhaustive_chances(points, labels, 4, 70, 12))
+    nodes = Sample(points, labels, 3).grow(settings, tree_keys(1, [0]), np.ones((1, 600), int))
+    assert np.allclose(summed_chances(nodes, points).T, exhaustive_chances(points, labels, 4, 70, 12))
 
 
 def test_unlimited_trees_go_beyond_depth_30_and_past_constant_features():
     points, labels = np.array([np.arange(80.0), np.zeros(80)]), np.arange(80) % 2
-    nodes = Sample(points, labels, 2).grow(ForestSettings(depth=None, bootstrap=False), range(3))
-    assert (mean_chances(nodes, points)[1] == labels).all()
+    nodes = Sample(points, labels, 2).grow(ForestSettings(depth=None), tree_keys(1, range(3)), np.ones((3, 80), int))
+    assert (summed_chances(nodes, points)[1] == 3 * labels).all()
 
 
-@pytest.mark.parametrize("rows_per_tree", [10_000, 60])
-def test_a_fold_score_is_that_of_a_lone_fit_on_the_other_folds(spark, shoppers, rows_per_tree, monkeypatch):
+@pytest.mark.parametrize("rows_per_task", [10_000, 60])
+def test_a_fold_score_is_that_of_a_lone_fit_on_the_other_folds(spark, shoppers, rows_per_task, monkeypatch):
     def family(data, fits):
-        return fit_forest_models(data, fits, rows_per_tree)
+        return fit_forest_models(data, fits, rows_per_task)
 
-    monkeypatch.setattr(search, "_MODEL_BYTES_PER_PASS", 20_000)
+    monkeypatch.setattr(deep_forest, "_SHUFFLED_PER_CORE", len(shoppers) * (1 if rows_per_task > 60 else 9))
     candidates = search.grid(trees=[9], depth=[2, None])
     with Labelled.cached(spark.createDataFrame(shoppers), FEATURES, "tier", 3, "shopper_id") as data:
         trials = search.cross_validate(data, family, candidates)
@@ -62,7 +65,46 @@ def test_a_fold_score_is_that_of_a_lone_fit_on_the_other_folds(spark, shoppers,
         (lone,) = family(data, [Fit(candidates[1], held_out=2)])
     held_out = spark.createDataFrame(shoppers[shoppers.fold == 2])
     assert trials[1].fold_scores[1] == pytest.approx(search.accuracy(lone, held_out, "tier"))
-    assert lone.nodes["root"].sum() == 9 and trials[1].cv_score > 0.8
+    assert sum(len(bundle.numbers) for bundle in lone.table.bundles.values()) == 9 and trials[1].cv_score > 0.8
+
+
+def test_bootstrap_weights_are_independent_poisson_draws():
+    weights = bootstrap_weights(tree_keys(0, range(4)), np.arange(50_000, dtype=np.uint64))
+    assert np.bincount(weights.ravel())[:4] / weights.size == pytest.approx([0.368, 0.368, 0.184, 0.061], abs=0.004)
+    assert np.cov(weights) == pytest.approx(np.eye(4), abs=0.03)
+
+
+def test_a_cut_from_summaries_finds_the_border_and_bounds_its_sides():
+    values = np.random.default_rng(1).lognormal(size=(20, 2000))
+    summary = np.hstack([buckets(block, block > 1.3, np.ones(2000), 2) for block in values])
+    constant = np.hstack([buckets(np.zeros(2000), block > 1.3, np.ones(2000), 2) for block in values])
+    for key in tree_keys(0, range(4)):
+        cut = choose_cut([constant, summary], ForestSettings(), key[None], 0)
+        left = (values <= cut.threshold).sum()
+        assert cut.feature == 1 and cut.threshold == pytest.approx(1.3, abs=0.03)
+        assert left <= cut.sizes[0] < left + 700 and 40_000 - left <= cut.sizes[1] < 40_700 - left
+    assert choose_cut([constant], ForestSettings(), key[None], 0) is None
+    assert choose_cut([summary], ForestSettings(depth=3), key[None], 3) is None
+
+
+def test_trunks_and_branches_together_learn_every_row(spark, monkeypatch):
+    # Noise can only be learnt by heart. A third of the rows are one point, which no cut can part.
+    monkeypatch.setattr(deep_forest, "_NUMBERS_PER_BLOCK", 1000)
+    coordinates = [f"if(id % 3 = 0, 0, hash(id, {seed})) AS x{seed}" for seed in (1, 2)]
+    rows = spark.range(900).selectExpr("id", *coordinates, "int(if(id % 3 = 0, id % 12 = 0, hash(id) > 0)) AS label")
+    fits = [Fit({"trees": 2, "depth": depth, "bootstrap": False}) for depth in (None, 2)]
+    with Labelled.cached(rows, FEATURES, "label", key="id") as data:
+        deep, shallow = fit_forest_models(data, fits, rows_per_task=150)
+    found = rows_of(deep.with_scores(rows.union(rows)).selectExpr("id", "label", "scores[0] + 0.5"))
+    assert len(found) == 1800 and all(chance == (label if key % 3 else 0.25) for key, label, chance in found)
+    assert {state for (state,) in rows_of(deep.table.trunks.select("state"))} == {"split", "ready", "leaf"}
+    figures = shallow.with_scores(rows).selectExpr("count(DISTINCT scores)", "avg(scores[0] + 0.5 - label)").first()
+    assert figures[0] <= 16 and figures[1] == pytest.approx(0, abs=1e-6)
+
+
+def test_unlimited_trees_fit_their_training_rows_when_those_exceed_a_task(spark, sample_dir):
+    (row,) = tuning.forest_grid_search(spark, sample_dir, trees=[40], depths=[None], rows_per_task=70).collect()
+    assert row.train_score > 0.9995 and row.cv_score > 0.85 and row.test_auc > 0.85
 
 
 def test_a_depth_that_mllib_cannot_grow_is_refused(spark, shoppers):

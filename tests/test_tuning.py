@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
 from statlens.models import search
-from statlens.models.forest import fit_forest_models
+from statlens.models.deep_forest import fit_forest_models
 from statlens.models.labelled import Fit, Labelled
 from statlens.models.logistic import fit_logistic, fit_logistic_models
 from statlens.plans import tuning
