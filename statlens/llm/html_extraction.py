@@ -1,66 +1,21 @@
 """The main text of web pages, found by its text-to-tag ratio.
 
-The events of the standard library's parser cut a page into lines at block borders. Each line gets the ratio of its
-text to its tags, the ratios are smoothed with a Gaussian kernel, and two-means clustering sets the threshold between
-content and the rest (Weninger, Hsu and Han, "CETR", WWW 2010). The lines above it mark the content region, which is
-then completed to the element that holds them, so that a short paragraph of the article is not lost.
+The events of the standard library's parser cut a page into lines at block borders. Every line of the page gets the
+ratio of its text to its tags, the ratios are smoothed with a Gaussian kernel, and two-means clustering sets the
+threshold for content (Weninger, Hsu and Han, "CETR", WWW 2010). The lines above it are the content regions.
+:mod:`statlens.llm.html_regions` takes the main one and fits its borders to the page's blocks.
 """
 
 from __future__ import annotations
 
-from itertools import takewhile
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from statlens.llm.arrays import offsets_of
-from statlens.llm.html_lines import PROSE, Block, Page
+from statlens.llm.html_lines import Page
+from statlens.llm.html_regions import Regions
 from statlens.llm.words import per_text
 
-# Blocks whose text is part of the article even if it is all one link.
-_MAY_BE_A_LINK = PROSE - {"li", "ol", "ul"}
-
-
-class _Amounts:
-    """Sums a figure of the lines over any block."""
-
-    def __init__(self, per_line: np.ndarray) -> None:
-        self._running = offsets_of(per_line).tolist()
-
-    def __call__(self, block: Block) -> int:
-        return self._running[block.end] - self._running[block.first]
-
-
-def _inside(blocks: list[Block], lines: int) -> np.ndarray:
-    """Which lines lie in any of these blocks."""
-    change = np.zeros(lines + 1, np.int64)
-    for block in blocks:
-        change[block.first] += 1
-        change[block.end] -= 1
-    return np.cumsum(change[:-1]) > 0
-
-
-def _eligible(page: Page, plain: np.ndarray) -> np.ndarray:
-    """The lines that the page's own markup does not declare to be something other than the article."""
-    lines = len(plain)
-    eligible = ~_inside([block for block in page.blocks if block.furniture], lines)
-    text = _Amounts(plain * eligible)
-    leads = [block for block in page.blocks if block.tag in ("h1", "main") and text(block)]
-
-    def wraps_article(block: Block) -> bool:
-        """Two of three signs outweigh a suspect name, as in ``class="post has-sidebar"``."""
-        signs = block.promising + (2 * text(block) > text(page.blocks[0]))
-        inside = (lead for lead in leads if block.first <= lead.first and lead.end <= block.end)
-        return signs == 2 or (signs == 1 and any(lead.tag == "main" or text(block) > 4 * text(lead) for lead in inside))
-
-    eligible &= ~_inside([block for block in page.blocks if block.suspect and not wraps_article(block)], lines)
-    declared = eligible & _inside([block for block in page.blocks if block.tag in ("article", "main")], lines)
-    # Teasers are articles too, so an article element decides only if the headline does not lie elsewhere.
-    leading = eligible & _inside(leads, lines)
-    headline_elsewhere = leading.any() and not declared[leading].any()
-    return declared if declared.any() and not headline_elsewhere else eligible
-
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     """The Gaussian-weighted mean around each value. At the edges the weights that remain sum to one."""
@@ -70,77 +25,33 @@ def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def two_means_threshold(values: np.ndarray) -> float:
-    """The least value of the upper of the two best clusters. The lower one always holds a line without text."""
+    """Half the centre of the upper of the two best clusters: above it, a line is nearer to content than to no text.
+
+    The lower cluster always holds a line without text, so a page that is all content is not cut in two.
+    """
     ordered = np.sort(np.append(values, 0))
     below = np.arange(1, len(ordered))
     shortfall = below * ordered.mean() - np.cumsum(ordered[:-1])
-    return ordered[1 + np.argmax(shortfall**2 / (below * below[::-1]))]
-
-
-def _region(page: Page, dense_text: np.ndarray, link_lines: np.ndarray) -> Block:
-    """Descend while one container stands out by its dense text and nothing beside it continues that text."""
-    mass, links = _Amounts(dense_text), _Amounts(link_lines)
-    headlines = _Amounts(np.array([line.block == "h1" for line in page.lines]))
-    # An article is much text in one container. Reader comments may be more text, but it is spread over many.
-    own, core = {}, {}
-    for block in reversed(page.blocks):
-        containers = [child for child in block.children if child.tag not in PROSE]
-        own[block] = mass(block) - sum(map(mass, containers))
-        core[block] = max([own[block], *map(core.get, containers)])
-
-    def continues(block: Block, best: Block) -> bool:
-        if (block.tag, block.name) != (best.tag, best.name):
-            return block.tag in PROSE
-        paragraphs = own[block] == mass(block) and block.end - block.first > 1 and not links(block)
-        return bool(block.name) or block.tag == "section" or paragraphs
-
-    region = body = page.blocks[0]
-    while region.tag != "article" and region.children:
-        best = max(region.children, key=core.get)
-        if not headlines(best):
-            best = max(region.children, key=mass)
-        apart = [child for child in region.children if child is best or not continues(child, best)]
-        continued = mass(region) - sum(map(mass, apart)) > (0.2 * mass(region) if region is body else 0)
-        paragraph = best.tag in PROSE or (best.end - best.first == 1 and not links(region))
-        if continued or paragraph or mass(best) <= (0.1 if headlines(best) else 0.6) * mass(region):
-            break
-        region = best
-    return region
-
-
-def _extent(page: Page, region: Block, dense: np.ndarray, wanted: np.ndarray) -> range:
-    """The article's lines. Without a declared border, they run on from the dense ones for as long as they are prose."""
-    if region.tag == "article":
-        return range(region.first, region.end)
-
-    def is_prose(number: int) -> bool:
-        return wanted[number] and (page.lines[number].block in PROSE or page.lines[number].block == own_tag)
-
-    first, last = region.first + np.flatnonzero(dense[region.first : region.end])[[0, -1]]
-    own_tag = page.lines[last].block
-    before = list(takewhile(is_prose, range(first - 1, -1, -1)))
-    # The headline may stand just outside the region.
-    first = min((n for n in before if n >= region.first or page.lines[n].block == "h1"), default=first)
-    return range(first, max(takewhile(is_prose, range(last + 1, region.end)), default=last) + 1)
+    return ordered[1 + np.argmax(shortfall**2 / (below * below[::-1])) :].mean() / 2
+
+
+def content_regions(page: Page, sigma: float = 1.0) -> Regions:
+    """Cluster the smoothed ratios of all lines of a page that has any.
+
+    If the only content that this finds is declared as footers, adverts or the like, the other lines are clustered
+    again by themselves, since an article may be shorter than what surrounds it.
+    """
+    density = smoothed(np.array([line.ratio for line in page.lines]), sigma)
+    regions = Regions(page, density, two_means_threshold(density))
+    if regions.content.any() or not regions.eligible.any():
+        return regions
+    return Regions(page, density, two_means_threshold(density[regions.eligible]))
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
     page = Page(html.removeprefix("\ufeff"))
-    if not page.lines:
-        return ""
-    size, linked, tags = np.array([(len(line.text), line.linked, line.tags) for line in page.lines]).T
-    eligible = _eligible(page, size - linked)
-    plain, link_lines = (size - linked) * eligible, 2 * linked > size
-    if not plain.any():
-        return ""
-    density = smoothed(np.log1p(plain / np.maximum(tags, 1)), sigma) * eligible
-    dense = eligible & (density >= two_means_threshold(density))
-
-    tolerated = [line.block == "h1" or (near and line.block in _MAY_BE_A_LINK) for line, near in zip(page.lines, dense)]
-    wanted = eligible & (~link_lines | tolerated)
-    lines = _extent(page, _region(page, plain * dense, link_lines), dense, wanted)
-    return " ".join(page.lines[number].text for number in lines if wanted[number])
+    return " ".join(line.text for line in content_regions(page, sigma).article()) if page.lines else ""
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
@@ -148,8 +59,9 @@ def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0)
 
     Character references are decoded, every run of white space becomes one space, and blocks are joined by a space.
     ``sigma`` is the width of the smoothing kernel, in lines. A null or empty page, or one without an article, gives an
-    empty text. Pages of any length and depth are read whole. Every row is kept, repeats too, so an empty table stays
-    empty. An input column called ``text`` is replaced, and nothing is shuffled.
+    empty text. Pages of any length and depth are read whole, and of equally heavy regions the first is taken. Every
+    row is kept, repeats too, so an empty table stays empty. An input column called ``text`` is replaced, and nothing
+    is shuffled.
     """
     if not sigma > 0:
         raise ValueError("sigma must be positive")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -12,10 +13,11 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _UNREAD = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE = set("aside dialog footer header menu nav".split())
-PROSE = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+FURNITURE = set("aside dialog footer header menu nav".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 _CONTAINERS = set("address article center details div fieldset form main section summary table tbody td th tr".split())
-_BLOCKS = _FURNITURE | PROSE | _CONTAINERS
+_BLOCKS = FURNITURE | PROSE | _CONTAINERS
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -25,40 +27,78 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words by which a class, id or role says that an element is no part of the article.
+# A class, id or role declares page furniture if it has a word of the first kind and no word outside these three.
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog foot footer masthead menu menubar modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply search share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies copyright dialog foot footer header masthead menu menubar modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply search share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-_ARTICLE_WORDS = set("article content entry main post story".split())
+_LAYOUT_WORDS = set(
+    """area bar block bottom box buttons col column container form inline inner item left links list page panel posts
+    reader right section site slot top user wrap wrapper""".split()
+)
+_ARTICLE_WORDS = set("article blog body content entry main post story text".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+def text_to_tag_ratio(characters: int, tags: int) -> float:
+    """Characters per tag, as a logarithm, so that one very long paragraph does not make all others look empty."""
+    return math.log1p(characters / max(tags, 1))
+
+
+def _declared(attributes: dict[str, str | None]) -> set[str]:
+    """The furniture that an element's names declare: ``comment-list`` does, ``binary-search`` and ``post ad`` don't."""
+    names = " ".join(attributes.get(attribute) or "" for attribute in ("class", "id", "role")).split()
+    worded = [words for name in names if (words := {word.lower() for word in _NAME_WORD.findall(name)})]
+    if any(words <= _ARTICLE_WORDS for words in worded):
+        return set()
+    remainders = (words - _LAYOUT_WORDS - _ARTICLE_WORDS for words in worded)
+    return set().union(*[words for words in remainders if words <= _FURNITURE_WORDS])
+
+
 @dataclass(eq=False, repr=False)
 class Block:
     """A block element, which holds the lines from ``first`` up to ``end``."""
 
     tag: str
+    parent: Block | None = None
+    path: int = 0  # the same for all blocks that are reached through the same tags
     name: str = ""
+    declared: set[str] = field(default_factory=set)
     first: int = 0
     end: int = 0
-    furniture: bool = False  # by its tag
-    suspect: bool = False  # by its name, or as a form; either may also wrap a whole page
-    promising: bool = False  # its tag or name speaks of an article, whatever else the name says
     children: list[Block] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        self.container = self.parent.container if self.tag in PROSE else self
+        self.named = bool(self.declared) and self.tag not in HEADINGS
+        self.is_header = self.tag == "header" or (self.named and self.declared == {"header"})
+        self.is_nested_article = self.tag == "article" and self.parent.in_article
+        self.in_article = self.tag == "article" or (self.parent is not None and self.parent.in_article)
+
 
 @dataclass
 class Line:
-    """The text between two block borders, with the number of tags since the line before."""
+    """The text between two block borders."""
 
     text: str
-    linked: int  # characters inside links
-    tags: int
-    block: str  # the tag of the innermost block
+    plain: int  # its characters outside links
+    tags: int  # since the line before
+    inline: int  # the elements that began inside it
+    named: bool  # whether all of it lies in inline elements that are declared as furniture
+    block: Block
+
+    @property
+    def ratio(self) -> float:
+        """The line's :func:`text_to_tag_ratio`. Link text does not count."""
+        return text_to_tag_ratio(self.plain, self.tags)
+
+    @property
+    def is_link(self) -> bool:
+        """Whether most of the text lies in links."""
+        return 2 * self.plain < len(self.text)
 
 
 class Page(HTMLParser):
@@ -69,10 +109,11 @@ class Page(HTMLParser):
         self.lines: list[Line] = []
         self.blocks = [Block("body")]
         self._path = [self.blocks[0]]
-        self._stack: list[tuple[str, bool]] = []
+        self._paths: dict[tuple[int, str], int] = {}
+        self._stack: list[tuple[str, bool, bool]] = []
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._unread = self._linked = self._tags = 0
+        self._unread = self._named = self._linked = self._unnamed = self._tags = self._inline = 0
         self.feed(html)
         self.close()
         self._end_line()
@@ -85,6 +126,7 @@ class Page(HTMLParser):
         while tag in _BLOCKS and (self._path[-1].tag == "p" or self._path[-1].tag in _ENDS.get(tag, ())):
             self._close(self._path[-1].tag)
         self._tags += 1
+        self._inline += tag not in _BLOCKS and tag not in ("br", "hr") and not self._unread
         if tag not in _VOID and tag not in ("html", "head", "body"):
             self._enter(tag, dict(attrs))
 
@@ -99,36 +141,29 @@ class Page(HTMLParser):
         if not self._unread:
             self._pieces.append(data)
             self._linked += len(data.strip()) if self._open["a"] else 0
+            self._unnamed += not self._named and not data.isspace()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as browsers do. Some Python versions raise an error for unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
-        in_article = self._open["article"] or self._open["main"]
-        unread, named, words = tag in _UNREAD, False, set()
+        unread, declared = tag in _UNREAD, set()
         if attributes:
-            names = " ".join(attributes.get(attribute) or "" for attribute in ("class", "id", "role"))
-            words = {word.lower() for word in _NAME_WORD.findall(names)}
-            named = not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not in_article)
-            named = named and not (self._open["pre"] or self._open["code"])
-            hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") is not None
-            unread = unread or hidden or (named and tag not in _BLOCKS)
+            unread = unread or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") is not None
+            declared = set() if self._open["pre"] or self._open["code"] else _declared(attributes)
         if tag in _BLOCKS:
-            block = Block(
-                tag,
-                name=attributes.get("class") or "",
-                first=len(self.lines),
-                furniture=tag in _FURNITURE and not (tag == "header" and in_article),
-                suspect=named or tag == "form",
-                promising=not _ARTICLE_WORDS.isdisjoint({tag, *words}) and words.isdisjoint({"comment", "comments"}),
-            )
-            self._path[-1].children.append(block)
+            parent = self._path[-1]
+            path = self._paths.setdefault((parent.path, tag), len(self._paths) + 1)
+            block = Block(tag, parent, path, attributes.get("class") or "", declared, first=len(self.lines))
+            parent.children.append(block)
             self._path.append(block)
             self.blocks.append(block)
-        self._stack.append((tag, unread))
+        named = bool(declared) and tag not in _BLOCKS
+        self._stack.append((tag, unread, named))
         self._open[tag] += 1
         self._unread += unread
+        self._named += named
 
     def _close(self, wanted: str) -> None:
         tag = None
@@ -136,15 +171,17 @@ class Page(HTMLParser):
             # An inline end tag cannot end a block that began after its start tag.
             if self._stack[-1][0] in _BLOCKS and wanted not in _BLOCKS and wanted not in _UNREAD:
                 return
-            tag, unread = self._stack.pop()
+            tag, unread, named = self._stack.pop()
             self._open[tag] -= 1
             self._unread -= unread
+            self._named -= named
             if tag in _BLOCKS:
                 self._end_line()
                 self._path.pop().end = len(self.lines)
 
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.lines.append(Line(text, min(self._linked, len(text)), self._tags, self._path[-1].tag))
+            plain = max(len(text) - self._linked, 0)
+            self.lines.append(Line(text, plain, self._tags, self._inline, not self._unnamed, self._path[-1]))
             self._tags = 0
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._unnamed, self._inline = [], 0, 0, 0

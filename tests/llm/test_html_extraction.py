@@ -1,15 +1,18 @@
 """Main text of made-up pages in several layouts, and of the sample pages."""
 
 import html
+import math
 import re
+from itertools import compress
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statlens.llm import jobs
-from statlens.llm.html_extraction import extract_main_text, main_text, smoothed, two_means_threshold
+from statlens.llm import html_extraction, jobs
+from statlens.llm.html_extraction import content_regions, extract_main_text, main_text, smoothed, two_means_threshold
+from statlens.llm.html_lines import Page
 from tests.llm.corpus import prose, table, with_clashes
 from tests.support import assert_rows, records
 
@@ -19,8 +22,33 @@ ARTICLE = HEADLINE + "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 SOUP = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <article> <h1> <svg> </svg> <![x <!-- < &#x; word".split()
 NOISE = " ".join(["unwanted"] * 25)
-
-LAYOUTS = {
+# More text than the article and without a link, but cut up by tags.
+TICKER = "<div><span><b>unwanted</b> <i>12.5</i></span> <span><b>up</b></span></div>" * 150
+OPENING, CLOSING = HEADLINE + "".join(PARAGRAPHS[:3]), "".join(PARAGRAPHS[3:])
+
+# Nothing but the ratios tells these apart.
+RATIO_LAYOUTS = {
+    "ticker beside": f"<div>{TICKER.replace('div', 'p')}</div><div>{ARTICLE.replace('h1', 'h2')}</div>",
+    "advert inside": f"""<article>{OPENING}<div class="werbung"><a href="/"><img src="a"></a>
+        <span><b>unwanted</b></span> <span><i>now</i></span></div>{CLOSING}</article>""",
+    "comments inside": f'<article>{ARTICLE}<div class="kommentare"><h3>unwanted</h3>{TICKER}</div></article>',
+    "menu inside": f"<article>{LINKS}{OPENING}<a href='/'>unwanted</a>{CLOSING}</article>",
+}
+LAYOUTS = RATIO_LAYOUTS | {
+    "comment list inside": f'<article>{ARTICLE}<ol class="commentlist">{f"<li><p>{NOISE}</p></li>" * 3}</ol></article>',
+    "nested comments": f"<article>{ARTICLE}<section>{f'<article><p>{NOISE * 9}</p></article>' * 3}</section></article>",
+    "named advert inside": f'<article>{OPENING}<div class="ad-slot">{NOISE}</div>{CLOSING}</article>',
+    "chapters": f"""{LINKS}<main>{HEADLINE}<section class="intro">{PARAGRAPHS[0]}</section>
+        <section class="detail">{"".join(PARAGRAPHS[1:])}</section></main><div><p>{NOISE}</p></div>""",
+    "lead above a body": f"""<header><h1>Site</h1></header>{LINKS}<div>{HEADLINE}<div class="lead">{PARAGRAPHS[0]}</div>
+        <div class="rest"><div>{"".join(PARAGRAPHS[1:])}</div></div></div><p>{NOISE[:80]}</p>""",
+    "blog": f"""<div id="page"><header><h1>Site</h1><p>{NOISE}</p>{LINKS}</header><div><main><article class="post">
+        <header>{HEADLINE}</header><div class="entry-content">{"".join(PARAGRAPHS)}<div class="share">Share</div></div>
+        <footer>{NOISE}</footer></article><div id="comments"><h2>unwanted</h2><ol><li><article><p>{NOISE * 40}</p>
+        </article></ol><form><p>{NOISE}</p></form></div></main><div>{LINKS}<p>{NOISE}</p></div></div></div>""",
+    "header of a post": f'{LINKS}<div class="post"><header>{HEADLINE}</header>{"".join(PARAGRAPHS)}</div>',
+    "header above a body": f"""{LINKS}<div class="post"><div class="entry-header">{HEADLINE}</div>
+        <div>{"".join(PARAGRAPHS)}</div></div>""",
     "semantic": f"""<head><title>Site</title><style>p {{}}</style><script>a = "</p>"</script></head>
         <header><h1>Site</h1>{NOISE}</header><nav>{LINKS}</nav><main><article>{ARTICLE}<aside>{NOISE}</aside>
         <form>{NOISE}</form></article><section id="comments"><article>{NOISE * 20}</article></section></main>
@@ -51,6 +79,39 @@ def test_only_the_article_is_left(layout):
     assert main_text(LAYOUTS[layout]) == " ".join(BLOCKS)
 
 
+@pytest.mark.parametrize("layout", RATIO_LAYOUTS)
+def test_without_the_ratios_the_article_is_not_found(layout, monkeypatch):
+    monkeypatch.setattr(html_extraction, "smoothed", lambda ratios, _: np.ones(len(ratios)))
+    monkeypatch.setattr(html_extraction, "two_means_threshold", lambda _: 0)
+    assert "unwanted" in main_text(LAYOUTS[layout])
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<h2 id="binary-search">Binary search</h2><h2 id="search">Search</h2>',
+        f'<section id="social-history"><h2>History</h2>{PARAGRAPHS[0]}</section>',
+        f'<div class="related">{PARAGRAPHS[0]}</div>',
+        '<p>It has a <span class="side-effect">side effect</span> and an <span class="ad">ad</span> in it.</p>',
+        '<ul><li>one</li><li><a href="/two">two is a link</a></li><li><b>three</b></li></ul>',
+        '<div class="wide"><table><tr><th><b>a</b><td><a href="/">1</a><tr><th><b>b</b><td>2</table></div>',
+        '<div class="highlight"><pre><span class="comment">#</span> <span>x</span></pre></div>',
+        '<div class="note"><p>Mind <b>this</b> point, which is worth a box and a sentence of its own.</p></div>',
+    ],
+)
+def test_names_links_and_tags_do_not_cost_article_text(wrapper, part):
+    article = OPENING + part + CLOSING
+    expected = " ".join(re.sub(r"<[^>]*>", " ", article).split())
+    assert main_text(f"{LINKS}<{wrapper}>{article}</{wrapper}><div>{LINKS}</div>") == expected
+
+
+def test_an_article_of_one_word_and_one_of_none():
+    page = f'<nav>{LINKS}</nav><div class="ad">{NOISE}</div><article>{{}}</article><footer>{NOISE * 99}</footer>'
+    assert main_text(page.format("<p><b><i>A</i></b></p>" * 9)) == " ".join("A" * 9)
+    assert main_text(page.format("<h1></h1>")) == ""
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> caf&eacute;\n\t&amp;lt; un<b>broken</b>&#33;<!-- no --><p><b>open<br><p>a <a>link</a> here"
     assert main_text(page) == "café &lt; unbroken! open a link here"
@@ -59,8 +120,8 @@ def test_references_white_space_and_inline_markup():
 def test_smoothing_and_clustering():
     assert smoothed(np.full(3, 2.0), 1.5) == pytest.approx([2, 2, 2])
     assert smoothed(np.eye(15)[7], 1)[6:9] == pytest.approx([0.2420, 0.3991, 0.2420], abs=1e-4)
-    assert two_means_threshold(np.array([5.0, 0.5, 6.0, 1.0, 4.0])) == 4
-    assert two_means_threshold(np.array([5.0, 5.0])) == 5
+    assert two_means_threshold(np.array([5.0, 0.5, 6.0, 1.0, 4.0])) == 2.5
+    assert two_means_threshold(np.array([5.0, 5.0])) == 2.5
 
 
 @settings(deadline=None, max_examples=400)
@@ -81,10 +142,51 @@ def test_odd_rows_and_columns(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def article_of(page):
+    return " ".join(html.unescape(re.sub(r"<[^>]*>", " ", re.search(r"(?s)<article>(.*)</article>", page)[1])).split())
+
+
+def plainly_clustered(page):
+    """The dense lines of a sample page, by regular expressions and loops."""
+    lines, text, tags = [], "", 0
+    for piece in re.split(r"(<[^>]*>)", re.sub(r"(?s)<!--.*?-->|<(title|style|script)>.*?</\1>", tags_only, page)):
+        ends_line = re.match(r"</?(nav|ul|li|div|article|h1|p|br|footer)\b", piece)
+        tags += bool(ends_line) and piece[1] == "/"
+        if ends_line and (words := html.unescape(text).split()):
+            lines.append((" ".join(words), 0 if piece == "</li>" else len(" ".join(words)) / tags))
+            text, tags = "", 0
+        tags += piece.startswith("<") and not (ends_line and piece[1] == "/")
+        text += "" if piece.startswith("<") else piece
+    density = []
+    for centre in range(len(lines)):
+        weights = {n: math.exp(-((n - centre) ** 2) / 2) for n in range(len(lines)) if abs(n - centre) <= 3}
+        density.append(sum(weight * math.log1p(lines[n][1]) for n, weight in weights.items()) / sum(weights.values()))
+
+    ordered = sorted([0, *density])
+    splits = [(ordered[:n], ordered[n:]) for n in range(1, len(ordered))]
+    _, upper = min(splits, key=lambda split: sum(len(cluster) * np.var(cluster) for cluster in split))
+    return [text for (text, _), value in zip(lines, density) if value >= np.mean(upper) / 2]
+
+
+def tags_only(match):
+    return "<x></x>" if match[1] else ""
+
+
+def test_content_regions_equal_a_plain_version_of_the_method(larger_sample_dir):
+    for source in (page["html"] for page in records(larger_sample_dir, "pages")):
+        page = Page(source)
+        assert [line.text for line in compress(page.lines, content_regions(page).dense)] == plainly_clustered(source)
+
+
+def test_sample_pages_need_neither_semantic_tags_nor_classes(larger_sample_dir):
+    for page in records(larger_sample_dir, "pages"):
+        bare = re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", page["html"])
+        assert main_text(bare) == article_of(page["html"])
+
+
 def test_job_on_sample_pages(spark, larger_sample_dir):
     expected = []
     for page in records(larger_sample_dir, "pages"):
-        article = re.search(r"(?s)<article>(.*)</article>", page["html"])[1]
-        text = " ".join(html.unescape(re.sub(r"<[^>]*>", " ", article)).split())
+        text = article_of(page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(jobs.page_texts(spark, larger_sample_dir), expected)
