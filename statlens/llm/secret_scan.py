@@ -30,6 +30,8 @@ _BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
 CASE_FOLDED = bytes(range(256)).lower()
 HEX_AS_ZERO = bytes.maketrans(b"123456789abcdef", b"0" * 15)
 
+# Keywords are listed for this many characters at a time, since a hexadecimal run has one at every position.
+_STRETCH = 2**16
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -110,6 +112,7 @@ class _Scanner:
     def __init__(self, rules: Sequence[Rule]) -> None:
         self.rules = rules
         self.patterns = [re.compile(rule.pattern) for rule in rules]
+        self.longest = max((len(keyword) for rule in rules for keyword in rule.keywords), default=0)
         self.automata = {rule.view: ahocorasick.Automaton() for rule in rules}
         for number, rule in enumerate(rules):
             automaton = self.automata[rule.view]
@@ -118,21 +121,28 @@ class _Scanner:
         for automaton in self.automata.values():
             automaton.make_automaton()
 
+    def _hits(self, narrow: bytes, start: int, searched_to: list[int]) -> list[tuple[int, int]]:
+        """The keywords that begin in one stretch, as (position, rule). A view is skipped while it is inside a match."""
+        end = start + _STRETCH
+        views = {rule.view for rule, position in zip(self.rules, searched_to) if position < end}
+        return sorted(
+            (start + last + 1 - length, number)
+            for view in views
+            for last, keywords in self.automata[view].iter(narrow[start : end + self.longest].translate(view).decode())
+            for length, number in keywords
+            if last + 1 - length < _STRETCH
+        )
+
     def spans(self, utf8: bytes) -> list[tuple[str, int, int]]:
         # One byte per code point, so positions carry over to the text.
         narrow = utf8 if utf8.isascii() else utf8.decode(errors="replace").encode("ascii", "replace")
-        hits = sorted(
-            (last + 1 - length, number)
-            for view, automaton in self.automata.items()
-            for last, keywords in automaton.iter(narrow.translate(view).decode("ascii"))
-            for length, number in keywords
-        )
         text, searched_to, found = narrow.decode("ascii"), [0] * len(self.rules), []
-        for start, number in hits:
-            if start >= searched_to[number] and (match := self.patterns[number].match(text, start)):
-                searched_to[number] = match.end()
-                if self.rules[number].accepts(match):
-                    found.append((self.rules[number].kind, start, match.end()))
+        for stretch in range(0, len(narrow), _STRETCH):
+            for start, number in self._hits(narrow, stretch, searched_to):
+                if start >= searched_to[number] and (match := self.patterns[number].match(text, start)):
+                    searched_to[number] = match.end()
+                    if self.rules[number].accepts(match):
+                        found.append((self.rules[number].kind, start, match.end()))
         return found
 
 

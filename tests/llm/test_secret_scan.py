@@ -4,12 +4,13 @@ import hashlib
 import random
 import re
 import string
+import tracemalloc
 import zlib
 
 import pytest
 
-from statlens.llm import jobs
-from statlens.llm.secret_scan import CHECKSUM_RULES, Rule, scan_secrets
+from statlens.llm import jobs, secret_scan
+from statlens.llm.secret_scan import CHECKSUM_RULES, FORM_RULES, Rule, scan_secrets
 from tests.llm.corpus import numbered, table, with_clashes
 from tests.support import assert_rows, physical_plan, records
 
@@ -39,7 +40,18 @@ def digits(number, alphabet, width):
     return "".join(alphabet[number // len(alphabet) ** place % len(alphabet)] for place in reversed(range(width)))
 
 
-def test_random_mixtures_of_secret_parts(spark):
+def test_a_long_hexadecimal_run_needs_no_memory_beyond_its_text():
+    text = b"0123456789abcdef" * (20 * 2**16)
+    tracemalloc.start()
+    found = secret_scan._Scanner(FORM_RULES).spans(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [("hex", 0, len(text))] and peak < 1.5 * len(text)
+
+
+@pytest.mark.parametrize("stretch", [7, 2**16])
+def test_random_mixtures_of_secret_parts(spark, monkeypatch, stretch):
+    monkeypatch.setattr(secret_scan, "_STRETCH", stretch)
     parts = ["token", "PassWord", "secre", "api_key", "apikey", "AKIA", "akia", "=", " : ", '"', "é", "😀", "K"]
     parts += ["ſecret", "0123456789abcdef", "abc", "ZZZZZZ9", " ", "\n"]
     draw = random.Random(0)
