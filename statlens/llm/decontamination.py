@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents with suffix arrays.
 
 Every task cuts its documents into shards of a few megabytes, sorts the word suffixes of a shard, and finds every
-benchmark suffix there by binary search. The corpus is never shuffled for that. The benchmark is broadcast in blocks
-of bounded size, with one pass over the corpus per block.
+benchmark suffix there by binary search. Equal items and equal windows are searched once. The corpus is never shuffled
+for that. The benchmark is broadcast in blocks of bounded size, with one pass over the corpus per block.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statlens.functions.columns import column
-from statlens.llm.arrays import bounded_slices, offsets_of, ranges, starts_run
+from statlens.functions.columns import column, formulas
+from statlens.llm.arrays import bounded_slices, distinct_tuples, offsets_of, ranges, run_sums, starts_run
 from statlens.llm.tables import boxed, stored
 from statlens.llm.words import LETTERS_AND_DIGITS, Words, as_bytes, per_text
 from statlens.operators.joins import lookup_join
@@ -31,6 +31,7 @@ BLOCK_BYTES = 16 * 2**20
 # Words are numbered from 1 by the benchmark's vocabulary. No match runs through these two marks.
 _STOP = 0  # in a shard: the end of a document, or a word that no item has
 _ITEM_END = -1
+_PAIRS_AT_ONCE = 2**19
 
 
 def suffix_array(words: np.ndarray) -> np.ndarray:
@@ -59,26 +60,55 @@ def _with_marks(words: np.ndarray, offsets: np.ndarray, mark: int) -> tuple[np.n
     return np.insert(words, offsets, mark), offsets + np.arange(1, len(offsets) + 1)
 
 
+def _leading_words(words: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` words of some suffixes, one row per word. From the first mark on they are 0."""
+    leading, alive = np.empty((count, len(starts)), np.uint64), True
+    for depth, row in enumerate(leading):
+        word = words.take(starts + depth, mode="clip")
+        alive = alive & (word > 0)
+        row[:] = word * alive
+    return leading
+
+
+def _packed(leading: np.ndarray, bits: int) -> np.ndarray:
+    """Rows of words as one number per suffix that sorts as they do."""
+    return reduce(lambda number, word: number << bits | word, leading)
+
+
 @dataclass(frozen=True)
 class _Items:
-    """A block of benchmark items as one sequence of word numbers."""
+    """A block of distinct benchmark texts as one sequence of word numbers, and its distinct windows in sorted order."""
 
-    ids: pa.Array
+    ids: pa.ListArray  # of the items that have each text
     vocabulary: pd.Index
     words: np.ndarray
     starts: np.ndarray
-    suffixes: np.ndarray  # the positions from which a match can be long enough to count
-    needed: np.ndarray  # how many words each of those suffixes must match
+    places: np.ndarray  # where windows start, grouped by window
+    firsts: np.ndarray  # where each window's group starts, and where the last one ends
+    needed: np.ndarray  # each window's number of words
+    head_words: int  # how many words fit into one number
+    heads: np.ndarray  # the least and the greatest such number of the suffixes that begin like each window
 
     @classmethod
     def of(cls, block: pa.Table, window: int) -> _Items:
         split = Words.of(as_bytes(block["text"]), LETTERS_AND_DIGITS)
         vocabulary, numbers = np.unique(split.hashes(), return_inverse=True)
-        words, starts = _with_marks(numbers + 1, split.offsets, _ITEM_END)
-        needed = np.clip(split.counts, 1, window)
-        windows = split.counts - needed + 1
-        ids = block["item_id"].combine_chunks()
-        return cls(ids, pd.Index(vocabulary), words, starts, ranges(starts[:-1], windows), np.repeat(needed, windows))
+        words, starts = _with_marks(numbers.astype(np.int32) + 1, split.offsets, _ITEM_END)
+        places = ranges(starts[:-1], split.counts - np.clip(split.counts, 1, window) + 1).astype(np.int32)
+        rank = np.zeros(len(places), np.int64)
+        lengths = np.minimum(starts[np.searchsorted(starts, places, "right")] - places - 1, window)
+        for depth in range(window):
+            word = words.take(places + depth, mode="clip") * (depth < lengths)
+            _, rank = distinct_tuples(np.stack([rank, word]).view(np.uint64))
+        order, firsts = np.argsort(rank, kind="stable"), offsets_of(np.bincount(rank)).astype(np.int32)
+        places, needed = places[order], lengths[order[firsts[:-1]]].astype(np.int32)
+
+        bits = max(len(vocabulary).bit_length(), 1)
+        head_words = min(64 // bits, window)
+        least = _packed(_leading_words(words, places[firsts[:-1]], head_words), bits)
+        free = (1 << bits * np.maximum(head_words - needed, 0).astype(np.uint64)) - 1
+        ids, heads = block["ids"].combine_chunks(), np.stack([least, least | free])
+        return cls(ids, pd.Index(vocabulary), words, starts, places, firsts, needed, head_words, heads)
 
 
 class _Shard:
@@ -100,47 +130,79 @@ class _Shard:
             high[unsettled[~before]] = middle[~before]
         return low
 
-    def _stretches(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each benchmark suffix, the start and length of the stretch of suffixes that agree with it far enough."""
+    def _stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows that occur, each with the start and the length of its stretch of the suffix array."""
         items = self.items
-        low, high = np.zeros_like(items.suffixes), np.full_like(items.suffixes, len(self.order))
-        alive, depth = np.arange(len(low)), 0
-        while len(alive):
-            wanted = items.words[items.suffixes[alive] + depth]
+        # The first few words are searched as one number, which settles nearly every window at once.
+        heads = _packed(_leading_words(self.words, self.order, items.head_words), len(items.vocabulary).bit_length())
+        low = np.searchsorted(heads, items.heads[0])
+        windows = np.flatnonzero(np.append(heads, ~np.uint64(0))[low] <= items.heads[1])
+        low, high = low[windows], np.searchsorted(heads, items.heads[1, windows], "right")
+        alive, depth = np.arange(len(windows)), items.head_words
+        while len(alive := alive[(low[alive] < high[alive]) & (items.needed[windows[alive]] > depth)]):
+            wanted = items.words[items.places[items.firsts[windows[alive]]] + depth]
             low[alive] = self._bisect(low[alive], high[alive], depth, wanted)
             high[alive] = self._bisect(low[alive], high[alive], depth, wanted + 1)
             depth += 1
-            alive = alive[(low[alive] < high[alive]) & (items.needed[alive] > depth)]
-        return low, high - low
-
-    def maximal_matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Position here, position in the items, and length of every match that cannot be extended either way."""
-        low, counts = self._stretches()
-        firsts, lasts = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
-        for portion in bounded_slices(counts, 2**20):
+        return windows[low < high], low[low < high], (high - low)[low < high]
+
+    def _spans(self, windows: np.ndarray, low: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Start and end of every maximal run of words that lie inside an occurring window."""
+        here, size = self.order[ranges(low, counts)], len(self.words)
+        ends = here + np.repeat(self.items.needed[windows], counts)
+        covered = np.cumsum(np.bincount(here, minlength=size) - np.bincount(ends, minlength=size)) > 0
+        return (np.flatnonzero(np.diff(covered)) + 1).reshape(-1, 2).T
+
+    def _maximal_matches(self, hits: np.ndarray) -> np.ndarray:
+        """Position here, position in the items and length of all matches of some whole items, given their windows."""
+        (places, needed, low, counts), firsts, lasts = hits, [], []
+        for portion in bounded_slices(counts, _PAIRS_AT_ONCE):
             here = self.order[ranges(low[portion], counts[portion])]
-            there = np.repeat(self.items.suffixes[portion], counts[portion])
-            length = np.repeat(self.items.needed[portion], counts[portion])
+            there, length = (np.repeat(values[portion], counts[portion]) for values in (places, needed))
             opens = self.words[here - 1] != self.items.words[there - 1]
             closes = self.words[here + length] != self.items.words[there + length]
             firsts.append(np.stack([here[opens], (there - here)[opens]]))
             lasts.append(np.stack([(here + length)[closes], (there - here)[closes]]))
         # Among the windows with one shift between the two sequences, openings and closings alternate.
         (start, shift), (end, _) = (ends[:, np.lexsort(ends)] for ends in (np.hstack(firsts), np.hstack(lasts)))
-        order = np.lexsort([shift, start])
-        return start[order], (start + shift)[order], (end - start)[order]
-
-    def findings(self) -> pa.Array:
+        return np.stack([start, start + shift, end - start])
+
+    def _longest_matches(self, windows: np.ndarray, low: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each document and item text that match: the text, their longest match, and the number of all."""
+        items, found = self.items, [np.empty((5, 0), np.int64)]
+        copies = items.firsts[windows + 1] - items.firsts[windows]
+        places = items.places[ranges(items.firsts[windows], copies)]
+        hits = np.vstack([places, np.repeat([items.needed[windows], low, counts], copies, axis=1)])[:, places.argsort()]
+        borders = np.unique(np.searchsorted(hits[0], items.starts))
+        for portion in bounded_slices(run_sums(hits[3], borders), _PAIRS_AT_ONCE):
+            here, there, length = self._maximal_matches(hits[:, borders[portion.start] : borders[portion.stop]])
+            pairs = np.stack([np.searchsorted(items.starts, there, "right") - 1, self._documents(here)])
+            order = np.lexsort([there, here, -length, *pairs])
+            heads = np.flatnonzero(starts_run(pairs[:, order]))
+            longest = np.stack([pairs[0], here, there, length])[:, order[heads]]
+            found.append(np.vstack([longest, np.diff(heads, append=len(order))]))
+        return np.hstack(found)
+
+    def _documents(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, positions, "right") - 1
+
+    def _per_document(self, positions: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
+        """For each document, the list of (start, fields) of the positions that lie in it."""
+        doc = self._documents(positions)
+        entries = pa.StructArray.from_arrays([positions - self.starts[doc], *fields.values()], ["start", *fields])
+        offsets = offsets_of(np.bincount(doc, minlength=len(self.word_counts)))
+        return pa.ListArray.from_arrays(offsets, entries.take(positions.argsort()))
+
+    def findings(self, with_matches: bool) -> pa.Array:
         """One struct per document."""
-        here, there, length = self.maximal_matches()
-        doc = np.searchsorted(self.starts, here, "right") - 1
-        item = np.searchsorted(self.items.starts, there, "right") - 1
-        fields = [here - self.starts[doc], length, self.items.ids.take(item), there - self.items.starts[item]]
-        matches = pa.ListArray.from_arrays(
-            offsets_of(np.bincount(doc, minlength=len(self.word_counts))),
-            pa.StructArray.from_arrays(fields, ["start", "length", "item_id", "item_start"]),
-        )
-        return pa.StructArray.from_arrays([self.word_counts, matches], ["n_words", "matches"])
+        stretches = self._stretches()
+        first, end = self._spans(*stretches)
+        longest = self._longest_matches(*[values[: None if with_matches else 0] for values in stretches])
+        ids = self.items.ids.take(longest[0])
+        text, here, there, length, count = np.repeat(longest, ids.value_lengths(), axis=1)
+        located = {"item_id": ids.flatten(), "item_start": there - self.items.starts[text], "n_matches": count}
+        fields = [self._per_document(first, length=end - first), self._per_document(here, length=length, **located)]
+        return pa.StructArray.from_arrays([self.word_counts, *fields], ["n_words", "spans", "matches"])
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
@@ -149,49 +211,55 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
     if table.bytes <= block_bytes:
         yield table.df
         return
-    placed = ordered_scan(table, ["item_id", "text"], end=running_sum("bytes"))
+    placed = ordered_scan(table, ["text", "item_id"], end=running_sum("bytes"))
     placed = stored(placed.withColumn("block", F.expr(f"(end - bytes) div {block_bytes}")))
     for (number,) in sorted(placed.select("block").distinct().collect()):
         yield placed.where(F.col("block") == number)
 
 
-def _search(block: DataFrame, window: int, shard_bytes: int) -> Column:
+def _search(block: DataFrame, window: int, shard_bytes: int, with_matches: bool) -> Column:
     """What a block of items finds in the column ``text``."""
-    items = block.sparkSession.sparkContext.broadcast(vars(_Items.of(block.toArrow(), window)))
-    match = f"start: bigint, length: bigint, item_id: {dict(block.dtypes)['item_id']}, item_start: bigint"
-    result_type = f"struct<n_words: bigint, matches: array<struct<{match}>>>"
-    return per_text(lambda texts: _Shard(texts, _Items(**items.value)).findings(), result_type, "text", shard_bytes)
+    texts = block.groupBy("text").agg(*formulas(ids="collect_list(struct(item_id)).item_id"))
+    items = block.sparkSession.sparkContext.broadcast(vars(_Items.of(texts.toArrow(), window)))
+    span = "start: bigint, length: bigint"
+    match = f"{span}, item_id: {dict(block.dtypes)['item_id']}, item_start: bigint, n_matches: bigint"
+    result_type = f"struct<n_words: bigint, spans: array<struct<{span}>>, matches: array<struct<{match}>>>"
+
+    def search(shard: list[bytes]) -> pa.Array:
+        return _Shard(shard, _Items(**items.value)).findings(with_matches)
 
+    return per_text(search, result_type, "text", shard_bytes)
 
-def _words_covered(matches: Column) -> Column:
-    """The size of the union of matches that are sorted by start."""
 
-    def extend(so_far: Column, match: Column) -> Column:
-        end = F.greatest(so_far["end"], match["start"] + match["length"])
-        words = so_far["words"] + end - F.greatest(so_far["end"], match["start"])
+def _words_covered(spans: Column) -> Column:
+    """The size of the union of spans that are sorted by start."""
+
+    def extend(so_far: Column, span: Column) -> Column:
+        end = F.greatest(so_far["end"], span["start"] + span["length"])
+        words = so_far["words"] + end - F.greatest(so_far["end"], span["start"])
         return F.struct(end.alias("end"), words.alias("words"))
 
-    return F.aggregate(matches, F.expr("struct(0L AS end, 0L AS words)"), extend)["words"]
+    return F.aggregate(spans, F.expr("struct(0L AS end, 0L AS words)"), extend)["words"]
 
 
 def _with_findings(
-    docs: DataFrame, items: DataFrame, text: str, window: int, shard_bytes: int, block_bytes: int
+    docs: DataFrame, items: DataFrame, text: str, window: int, shard_bytes: int, block_bytes: int, with_matches: bool
 ) -> DataFrame:
-    """The boxed documents with ``n_words`` and ``matches``."""
+    """The boxed documents with ``n_words``, ``spans`` and ``matches``."""
     if min(window, shard_bytes, block_bytes) < 1:
         raise ValueError("window, shard_bytes and block_bytes must be positive")
     rows = boxed(docs, text=column(text).cast("string"))
-    first, *others = _blocks(items.select("item_id", F.col("text").cast("string")), block_bytes)
-    found = rows.withColumn("found", _search(first, window, shard_bytes)).select("row", "text", "found.*")
-    if others:
-        # Further blocks leave only their matches behind, so no executor needs two blocks at a time.
-        digest = F.unhex(F.sha2("text", 256)).alias("digest")
-        passes = (rows.select(digest, F.explode(_search(block, window, shard_bytes)["matches"])) for block in others)
-        more = reduce(DataFrame.union, [stored(matches.toDF("digest", "match").distinct()) for matches in passes])
-        more = more.groupBy("digest").agg(F.collect_list("match").alias("more"))
-        found = lookup_join(found.select("row", "n_words", "matches", digest), more, "digest", "left")
-        found = found.withColumn("matches", F.expr("concat(matches, coalesce(more, array()))"))
-    return found.select("row", "n_words", F.sort_array("matches").alias("matches"))
+    blocks = _blocks(items.select("item_id", F.col("text").cast("string")), block_bytes)
+    searches = (_search(block, window, shard_bytes, with_matches).alias("found") for block in blocks)
+    found = rows.select("*", next(searches)).select("row", "text", "found.*")
+    # Further blocks leave only their findings behind, so no executor needs two blocks at a time.
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    if passes := [stored(rows.select(digest, own).where("size(found.spans) > 0").distinct()) for own in searches]:
+        more = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list("found").alias("more"))
+        found = lookup_join(found.select("*", digest).drop("text"), more, "digest", "left")
+        for name in ("spans", "matches"):
+            found = found.withColumn(name, F.expr(f"concat({name}, coalesce(flatten(more.{name}), array()))"))
+    return found.select("row", "n_words", *formulas(spans="sort_array(spans)", matches="sort_array(matches)"))
 
 
 def find_matches(
@@ -209,14 +277,17 @@ def find_matches(
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. A match has at least
     ``window`` words, or is the whole of a shorter item, and cannot be extended in either direction.
 
-    Returns one row per input row: ``key``, n_words, n_hit (the words inside any match), and matches, a sorted list of
-    (start, length, item_id, item_start) in words from 0. Null and empty texts have no words and match nothing, on
-    either side. An item that is listed twice counts once; one with a null id is matched like any other. A text
-    longer than ``shard_bytes`` is a shard of its own. Other columns are ignored, and an empty table gives no rows.
+    Returns one row per input row: ``key``, n_words, n_hit (the words inside any match), ``spans``, which cover those
+    words as (start, length), and ``matches``. That has one entry per matching item: its longest match, the earliest on
+    ties, as (start, length, item_id, item_start), and n_matches, the number of all. Places are in words from 0.
+
+    Null and empty texts have no words and match nothing, on either side. An item that is listed twice counts once; one
+    with a null id is matched like any other. A text longer than ``shard_bytes`` is a shard of its own. Other columns
+    are ignored, and an empty table gives no rows.
     """
-    found = _with_findings(docs, items, text, window, shard_bytes, block_bytes)
-    n_hit = _words_covered(F.col("matches")).alias("n_hit")
-    return found.select(F.col("row")[key].alias(key), "n_words", n_hit, "matches")
+    found = _with_findings(docs, items, text, window, shard_bytes, block_bytes, with_matches=True)
+    n_hit = _words_covered(F.col("spans")).alias("n_hit")
+    return found.select(F.col("row")[key].alias(key), "n_words", n_hit, "spans", "matches")
 
 
 def longest_matches(found: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -227,7 +298,7 @@ def longest_matches(found: DataFrame, key: str = "doc_id") -> DataFrame:
     matches = found.select(column(key).alias("doc"), F.inline("matches"))
     place = F.struct("length", F.col("doc").alias(key), "start", "item_start")
     rank = F.expr("struct(-length, doc IS NULL, doc, start, item_start)")
-    best = matches.groupBy("item_id").agg(F.count("*").alias("n_matches"), F.min_by(place, rank).alias("best"))
+    best = matches.groupBy("item_id").agg(F.sum("n_matches").alias("n_matches"), F.min_by(place, rank).alias("best"))
     return best.select("item_id", "n_matches", "best.*")
 
 
@@ -241,5 +312,5 @@ def decontaminate(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows in which :func:`find_matches` finds nothing, with all their columns unchanged."""
-    found = _with_findings(docs, items, text, window, shard_bytes, block_bytes)
-    return found.where("size(matches) = 0").select("row.*")
+    found = _with_findings(docs, items, text, window, shard_bytes, block_bytes, with_matches=False)
+    return found.where("size(spans) = 0").select("row.*")

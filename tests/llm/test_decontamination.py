@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statlens.llm import jobs
+from statlens.llm import decontamination, jobs
 from statlens.llm.decontamination import decontaminate, find_matches, longest_matches, suffix_array
 from tests.llm.corpus import CLASHING, numbered, prose, table, with_clashes, words_of
 from tests.support import assert_rows, physical_plan, records
@@ -33,7 +33,9 @@ def brute_force(text, items, window):
                 if length >= min(window, len(item)):
                     found.append((start, length, item_id, item_start))
     covered = {place for start, length, *_ in found for place in range(start, start + length)}
-    return len(own), len(covered), sorted(found)
+    by_item = [[match for match in found if match[2] == item_id] for item_id in {match[2] for match in found}]
+    longest = [(*min(matches, key=lambda match: (-match[1], match)), len(matches)) for matches in by_item]
+    return len(own), len(covered), sorted(longest)
 
 
 @settings(deadline=None)
@@ -46,14 +48,15 @@ def test_suffixes_are_sorted_up_to_their_first_stop(numbers):
 
 
 @pytest.mark.parametrize("limits", [{}, {"shard_bytes": 200, "block_bytes": 150}])
-def test_all_maximal_matches_whatever_the_shards_and_blocks(spark, limits):
+def test_all_maximal_matches_whatever_the_shards_and_blocks(spark, limits, monkeypatch):
+    monkeypatch.setattr(decontamination, "_PAIRS_AT_ONCE", limits.get("shard_bytes", 2**19) // 10)
     draw = random.Random(0)
 
     def text(length):
         return "".join(draw.choice(["a", "A", "b", "é"]) + draw.choice([" ", ", ", "_"]) for _ in range(length))
 
     items = [(n, text(length)) for n, length in enumerate([2, 3, 4, 9, 20, 25])]
-    items += [items[3], (7, "a a a a a a a"), (8, "..."), (9, None)]
+    items += [items[3], (6, items[3][1]), (7, "a a a a a a a"), (8, "..."), (9, None)]
     texts = [text(draw.randrange(30)) for _ in range(40)] + ["a " * 30, "É É É", "", None]
     found = find_matches(numbered(spark, texts), table(spark, items, ITEMS), 4, **limits).collect()
     assert {row.doc_id: (row.n_words, row.n_hit, list(map(tuple, row.matches))) for row in found} == {
@@ -68,6 +71,23 @@ def test_longest_match_is_located_at_the_end_of_a_very_long_text(spark):
     assert_rows(longest_matches(found), [("q", 3, 25, 1, 200_000, 5)])
 
 
+def test_windows_that_part_only_late_and_short_items_in_a_large_vocabulary(spark):
+    common = [f"same{n}" for n in range(9)]
+    items = [(n, " ".join([*common[:n], f"own{n}", *common[n:]])) for n in range(10)]
+    items += [(10, " ".join(common[:2])), (11, " ".join(common[:7])), (12, " ".join(f"w{n}" for n in range(5000)))]
+    texts = [text for _, text in items[:12:2]] + [" ".join(common), "w7 w8 w9"]
+    found = find_matches(numbered(spark, texts), table(spark, items, ITEMS)).orderBy("doc_id").collect()
+    expected = [brute_force(text, items[:12], 10) for text in texts]
+    assert [(row.n_words, row.n_hit, list(map(tuple, row.matches))) for row in found] == expected
+
+
+def test_a_result_does_not_grow_with_occurrences_times_items(spark):
+    items = table(spark, [(n, "yes") for n in range(200)], ITEMS)
+    (found,) = find_matches(numbered(spark, ["yes " * 20_000]), items).collect()
+    assert list(map(tuple, found.spans)) == [(0, 20_000)]
+    assert list(map(tuple, found.matches)) == [(0, 1, n, 0, 20_000) for n in range(200)]
+
+
 def test_affected_rows_go_and_odd_rows_stay_unchanged(spark):
     rows = [(1, "The Answer, is"), (1, "the answer"), (None, "so the answer is"), (None, None), (2, ""), (2, "")]
     docs, items = with_clashes(table(spark, rows)), table(spark, [(None, "the answer is")], ITEMS)
