@@ -178,6 +178,7 @@ def jaccard_join(
     *,
     key: str = "doc_id",
     text: str = "text",
+    count_links: bool = True,
     blocking: Blocking = Blocking(),
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
@@ -192,13 +193,15 @@ def jaccard_join(
     length are compared whole. Other columns are ignored, and an empty table gives no rows.
 
     Counting the links among n distinct near copies takes arithmetic in proportion to n squared, which is spread over
-    tiles of bounded size. :func:`drop_near_duplicates` avoids that.
+    tiles of bounded size. Without ``count_links`` the column n_links is left out, and such a crowd costs work in
+    proportion to n. The components are the same.
     """
-    classes = _classes(docs, width, threshold, key, text, blocking, count_links=True)
+    classes = _classes(docs, width, threshold, key, text, blocking, count_links)
     least = classes.where("n_links > 0").groupBy("root").agg(F.min("key").alias("least"))
-    return salted_join(classes, least, "root", "left").select(
+    joined = salted_join(classes, least, "root", "left").select(
         F.col("key").alias(key), *formulas(n_shingles="size", component_id="coalesce(least, key)"), "n_links"
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(

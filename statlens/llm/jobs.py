@@ -23,6 +23,7 @@ from statlens.llm.merkle import Manifest, build_manifest
 from statlens.llm.mixing import plan_mix
 from statlens.llm.quality_classifier import QualityClassifier, fit_quality_classifier
 from statlens.llm.quality_rules import apply_quality_rules
+from statlens.llm.revisits import parse_records, resolve_revisits
 from statlens.llm.secret_scan import FORM_RULES, scan_secrets
 from statlens.llm.sharding import Layout, reshard, row_size
 from statlens.llm.substring_dedup import remove_repeats
@@ -127,9 +128,12 @@ def shard_places(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
-def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its component and its links among documents that share 90% of their three-word shingles."""
-    return jaccard_join(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+def near_duplicate_classes(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
+    """Per document: its component among documents that share 90% of their three-word shingles.
+
+    ``count_links`` adds each document's number of links, at a cost that is quadratic in a crowd of near copies.
+    """
+    return jaccard_join(read_table(spark, data_dir, "documents"), width=3, threshold=0.9, count_links=count_links)
 
 
 def language_model_scores(
@@ -149,6 +153,16 @@ def language_model_scores(
     )
 
 
+def revisit_outcomes(records: DataFrame) -> DataFrame:
+    """Per not-modified revisit among raw WARC records: its outcome, merged headers, and a checksum of its payload."""
+    return resolve_revisits(parse_records(records)).selectExpr(
+        "* EXCEPT (headers, payload)",
+        "to_json(headers) AS headers",
+        "bigint(length(payload)) AS payload_bytes",
+        "crc32(payload) AS payload_crc32",
+    )
+
+
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: the 2,000 most cohesive phrases of two or three words that occur ten times or more."""
     return mine_collocations(read_table(spark, data_dir, "documents"), 3, min_count=10, subsumed_share=0.5, top=2000)

@@ -33,7 +33,7 @@ class Blocking:
     entries: int = 2**20  # of the matrix, when its columns are counted
     tile_rows: int = 1024
     tile_entries: int = 2**18
-    crowd_blocks: int = 16  # a group of more blocks than this is connected first, where links need not be counted
+    crowd_blocks: int = 8  # a group of more blocks than this is connected first, where links need not be counted
 
 
 def _tile_links(left: list[dict], right: list[dict] | None, threshold: Fraction) -> np.ndarray:

@@ -116,6 +116,14 @@ def test_a_crowd_is_connected_first_which_saves_most_tiles_and_loses_no_link(spa
     assert len(tile_counts) == 2 and sum(tile_counts) < 40 * 39 / 2 / 4
 
 
+@pytest.mark.parametrize("copies", [200, 800])
+def test_without_link_counts_the_tiles_of_a_crowd_grow_with_its_size(spark, tile_counts, copies):
+    rows = [(n, " ".join([*prose(5, 120), f"end{n}"])) for n in range(copies)]
+    found = jaccard_join(table(spark, rows), 3, 0.9, count_links=False, blocking=Blocking(tile_rows=10))
+    assert_rows(found.select("doc_id", "component_id"), [(n, 0) for n in range(copies)])
+    assert sum(tile_counts) <= copies / 10
+
+
 def test_empty_table_and_wrong_threshold(spark):
     assert jaccard_join(table(spark, [])).collect() == []
     with pytest.raises(ValueError):
@@ -124,4 +132,6 @@ def test_empty_table_and_wrong_threshold(spark):
 
 def test_job_on_sample_documents(spark, sample_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in records(sample_dir, "documents")]
-    assert_rows(jobs.near_duplicate_classes(spark, sample_dir), brute_force(rows, 3, 90))
+    expected = list(brute_force(rows, 3, 90))
+    assert_rows(jobs.near_duplicate_classes(spark, sample_dir), [row[:3] for row in expected])
+    assert_rows(jobs.near_duplicate_classes(spark, sample_dir, count_links=True), expected)

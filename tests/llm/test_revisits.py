@@ -1,8 +1,11 @@
 """Revisit resolution on made-up captures."""
 
+import json
 import random
+import zlib
 from datetime import datetime, timedelta
 
+from statlens.llm import jobs
 from statlens.llm.revisits import canonical_url, parse_records, resolve_revisits
 from tests.llm.corpus import table, with_clashes
 from tests.support import assert_rows, rows_of
@@ -94,5 +97,25 @@ def test_latest_earlier_full_response_with_a_hot_url_ties_and_repeats(spark, eit
     assert_rows(resolve_revisits(parsed(spark, records)).select("record_id", "original_id", "payload"), expected)
 
 
+def test_job_equals_a_nested_loop_over_many_versions_of_each_url(spark):
+    draw, spellings = random.Random(1), ["http://x/{}", "HTTP://X:80/{}#top", "http://x/{}?utm_source=feed"]
+    visits = [(f"id{n}", draw.choice([0, n % 20]), draw.randrange(900), draw.choice([200, 304])) for n in range(600)]
+    records, expected = [], []
+    for name, page, second, status in visits:
+        # Every page changes once in a hundred seconds, and a capture names the version of its time.
+        tag, payload = f'"v{second // 100}"', name.encode() * (status == 200)
+        records.append(record(name, draw.choice(spellings).format(page), second, status, [f"ETag: {tag}"], payload))
+        earlier = [(at, other) for other, same, at, code in visits if (same, code) == (page, 200) and at < second]
+        at, original = max(earlier, default=(None, None))
+        if status == 304 and earlier and at // 100 == second // 100:
+            headers = json.dumps([{"name": "ETag", "value": tag}], separators=(",", ":"))
+            expected.append((name, original, "resolved", headers, zlib.crc32(original.encode())))
+        elif status == 304:
+            expected.append((name, original, "mismatch" if earlier else "no_original", None, None))
+    found = jobs.revisit_outcomes(table(spark, [[raw] for raw in records], "record binary"))
+    assert_rows(found.select("record_id", "original_id", "outcome", "headers", "payload_crc32"), expected)
+    assert {row[2] for row in expected} == {"resolved", "mismatch", "no_original"}
+
+
 def test_empty_table(spark):
     assert rows_of(resolve_revisits(parsed(spark, []))) == []
