@@ -96,10 +96,16 @@ def mix_sources(
     text: str = "text",
     source: str = "source",
     seed: int = 0,
+    shuffle: bool = False,
 ) -> DataFrame:
     """Every row, with its columns unchanged, as often as :func:`plan_mix` says.
 
-    The documents are read twice, and are shuffled only if the sources are too many to broadcast.
+    The copies of a row follow each other, and the documents are only moved if the sources are too many to broadcast.
+    With ``shuffle``, all copies come in a seeded random order instead, as training wants them.
     """
     planned = _with_copies(docs, weights, budget, max_repeats, key, text, source, seed)
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    copies = planned.select("row", "draw", F.posexplode(F.array_repeat(F.lit(0), "copies")))
+    if shuffle:
+        copies = copies.select("row", F.xxhash64("draw", "pos").alias("place"))
+        copies = copies.repartition("place").sortWithinPartitions("place")
+    return copies.select("row.*")

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from statlens.functions.columns import ColumnLike, column
 from statlens.llm.tables import boxed
 from statlens.llm.transfers import Transfer, cheapest_transfers
+from statlens.operators.joins import lookup_join
 from statlens.operators.ordering import ordered_scan, running_sum
 from statlens.operators.reshape import literal_table
 from statlens.operators.sizing import Sized, materialize
@@ -60,6 +61,12 @@ def row_size(text: ColumnLike) -> Column:
     return F.coalesce(F.octet_length(column(text)), F.lit(0)).cast("bigint") + ROW_OVERHEAD
 
 
+def _listed(spark: SparkSession, entries: Sequence[tuple], schema: str) -> Sized:
+    """A list as a table with its size, so that it is broadcast only if it is small enough."""
+    size = sum(8 + len(str(value)) for entry in entries for value in entry)
+    return Sized(literal_table(spark, entries, schema), len(entries), size)
+
+
 def _file_rows(scan: DataFrame) -> list[tuple[str, int, int]]:
     """Path, size on disk and row count of each file that has rows."""
     file = scan.metadataColumn("_metadata")
@@ -110,7 +117,7 @@ class Layout:
         scan = self.spark.read.schema(self.schema).parquet(*paths)
         file = scan.metadataColumn("_metadata")
         rows = boxed(scan, path=file["file_path"], index=file["row_index"])
-        placed = rows.join(F.broadcast(literal_table(self.spark, self.files, _FILES)), "path")
+        placed = lookup_join(rows, _listed(self.spark, self.files, _FILES), "path")
         return placed.select("row", "shard", (F.col("first_slot") + F.col("index")).alias("slot"))
 
     def read(self) -> DataFrame:
@@ -136,7 +143,7 @@ def _whole_row_blocks(sizes: Sized, transfers: list[Transfer]) -> list[Block]:
     by_source = [list(group) for _, group in groupby(transfers, key=lambda transfer: transfer.source)]
     cuts = [(own[0].source, cut) for own in by_source for cut in accumulate(transfer.bytes for transfer in own)]
     ends = ordered_scan(sizes, ["slot"], "shard", end=running_sum("size"))
-    hit = ends.join(F.broadcast(literal_table(ends.sparkSession, cuts, "shard int, cut bigint")), "shard")
+    hit = lookup_join(ends, _listed(ends.sparkSession, cuts, "shard int, cut bigint"), "shard")
     hit_rows = {(row.shard, row.cut): row for row in hit.where("end - size < cut AND cut <= end").collect()}
 
     blocks, excess = [], Counter()
@@ -192,7 +199,7 @@ def reshard(
 
     if affected := tuple(sorted(set(layout.files) - set(files))):
         rows = replace(layout, files=affected).placed_rows()
-        rows = rows.join(F.broadcast(literal_table(spark, blocks, _BLOCKS)), "shard")
+        rows = lookup_join(rows, _listed(spark, blocks, _BLOCKS), "shard")
         label = "shard"
         while label in map(str.lower, layout.schema.names):
             label += "_"

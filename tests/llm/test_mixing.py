@@ -76,3 +76,10 @@ def test_job_on_sample_documents(spark, larger_sample_dir):
         assert words in (0, size, 2 * size)
         taken[docs[doc_id][0]] += words
     assert all(abs(taken[source] - targets[source]) <= 2 * math.sqrt(squares[source]) for source in sizes)
+
+
+def test_a_shuffled_mix_has_the_same_rows_with_their_copies_apart(spark):
+    docs = with_clashes(table(spark, [(n, f"text {n}", "web") for n in range(500)], SOURCED))
+    order = [row.doc_id for row in mix_sources(docs, [1], budget=2, shuffle=True).collect()]
+    assert sorted(order) == sorted(2 * list(range(500)))
+    assert sum(first == second for first, second in zip(order, order[1:])) < 5
