@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``, ``labels`` and
-``benchmark``. All stages but the last return the columns that they were given.
+``benchmark``. All stages but the last return the columns that they were given. Further columns pass through
+whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,32 +21,46 @@ from statlens.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, learned from the labelled documents of ``sf_dir``, scores below a half.
 
-    Null and empty texts score the share of good labels, and without any labels every row stays.
+    Null, empty and blank texts are dropped too, since they have nothing to train on. A text of any length is scored
+    whole, a score of exactly a half stays, and repeated rows share their fate. Without any labels, every text with a
+    word stays.
     """
-    return quality_model(spark, sf_dir).keep_good(docs)
+    return quality_model(spark, sf_dir).keep_good(docs.where(docs["text"].rlike(r"\S")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep the one with the least id.
 
-    Repeated rows are such a group. Null and empty texts link with nothing and stay.
+    Repeated rows are such a group. Null ids come last, and a hash of the text settles equal ids. Texts of any length
+    are compared whole. Null and empty texts link with nothing and stay.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with ten consecutive words of a benchmark item, or all of a shorter one. Null texts stay."""
+    """Drop the documents with ten consecutive words of a benchmark item, or all of a shorter one.
+
+    A text of any length is searched whole, and repeated rows share their fate. Null and empty texts stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the sources to 150% of the words, taking no row more than twice. Null is a source too."""
-    return mix_sources(docs, **MIX)
+    """Repeat and thin the sources to 150% of the words, taking no row more than twice, and shuffle the result.
+
+    The shuffle keeps the copies of a document apart. Null is a source too, and null and empty texts follow their
+    source's rate. A text of any length is taken whole or not at all, and repeated rows share their fate.
+    """
+    return mix_sources(docs, **MIX, shuffle=True)
+
 
+def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Store 40 shards of equal bytes in ``folder``, and return them with ``shard`` and ``slot``.
 
-def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write 40 shards of equal bytes, and add ``shard`` and ``slot``. Every repeat of a row gets a slot of its own."""
-    return reshard(Layout.of(docs), SHARDS, scratch_folder(spark, "shards")).read()
+    Input columns of those two names are replaced. Every repeat of a row gets a slot of its own, and so does a null or
+    empty text. A very long text is not split, so its shard may be larger than the others.
+    """
+    return reshard(Layout.of(docs), SHARDS, folder or scratch_folder(spark, "shards")).read()
 
 
 STAGES = [
@@ -60,13 +75,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to ``output_dir/<stage>`` and read from there.
 
-    The last one has a subfolder per shard. Without ``output_dir``, a new folder under ``spark.checkpoint.dir`` is
-    used. An empty table stays empty.
+    The last stage stores its own result: the Parquet files that it had to rewrite, and a manifest that also names the
+    files of the stage before that could stay as they were. ``Layout.load`` opens it. Without ``output_dir``, a new
+    folder under ``spark.checkpoint.dir`` is used.
     """
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    *earlier, (last_name, last_stage) = STAGES
+    for name, stage in earlier:
         result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}", partitionBy="shard" if stage is deal_into_shards else None)
+        result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+    return last_stage(spark, docs, sf_dir, f"{folder}/{last_name}")
