@@ -39,8 +39,8 @@ def _phrase_facts(stripes: DataFrame) -> DataFrame:
     A longer phrase is never more frequent than one inside it, so the extensions by one word, to the right and to the
     left, are the only ones that subsumption has to look at.
     """
-    extensions = _extensions(stripes)
-    as_prefix = stripes.selectExpr("group", "prefix AS phrase", "total", "0L AS a", "array_max(map_values(next)) AS top")
+    extensions, greatest = _extensions(stripes), "array_max(map_values(next))"
+    as_prefix = stripes.selectExpr("group", "prefix AS phrase", "total", "0L AS a", f"{greatest} AS top")
     as_candidate = extensions.selectExpr("group", "phrase", "0L", "a", "0L")
     as_tail = extensions.selectExpr("group", "substring(phrase, instr(phrase, ' ') + 1)", "0L", "0L", "a")
     phrases = as_prefix.union(as_candidate).union(as_tail).groupBy("group", "phrase")

@@ -39,13 +39,13 @@ def brute_force(rows, max_words, min_count, percent=50, top=None):
             if 100 * max(longer, default=0) < percent * a:
                 words = tuple(phrase.split(" "))
                 cuts = [(k, f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
-                score, _, left, right = min((10**6 * a * a // (left * right), k, left, right) for k, left, right in cuts)
+                score, _, left, right = min((10**6 * a * a // (cut[1] * cut[2]), *cut) for cut in cuts)
                 ranked.append((-score, -a, phrase.encode(), left, right))
         for rank, (score, a, phrase, left, right) in enumerate(sorted(ranked)[:top], start=1):
             yield lang, rank, phrase.decode(), -a, left, right, f[()], -score
 
 
-@pytest.mark.parametrize(("max_words", "min_count", "percent", "top"), [(3, 3, 50, None), (2, 1, 50, 7), (5, 2, 80, 1500)])
+@pytest.mark.parametrize("max_words, min_count, percent, top", [(3, 3, 50, None), (2, 1, 50, 7), (5, 2, 80, 1500)])
 def test_collocations_equal_brute_force(spark, either_size, max_words, min_count, percent, top):
     found = mine_collocations(with_clashes(table(spark, ROWS, SCHEMA)), max_words, min_count, percent / 100, top)
     assert_rows(found, brute_force(ROWS, max_words, min_count, percent, top))

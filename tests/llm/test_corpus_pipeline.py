@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from statlens.llm.sharding import Layout
 from tests.llm.corpus import CLASHING
 from tests.support import records, rows_of
 
@@ -31,13 +32,14 @@ def stages(spark, larger_sample_dir, tmp_path_factory):
     item = records(larger_sample_dir, "benchmark")[0]["text"]
     # Made up for the test: a clean text, its copies, a leak, deliberately corrupted text and a very long text.
     planted = [clean[0], clean[0], clean[0] + " extra", clean[1] + " " + item]
-    planted += [clean[2].replace(" ", "$$$ "), " ".join(clean[3:]), None, ""]
+    planted += [clean[2].replace(" ", "$$$ "), " ".join(clean[3:]), None, "", " \n"]
     docs += [{"doc_id": 10_000 + n, "text": text} for n, text in enumerate(planted)]
     docs += [{"doc_id": 10_000, "text": clean[0]}, {"text": clean[2]}]
     folder = tmp_path_factory.mktemp("corpus")
     columns = write_inputs(folder, larger_sample_dir, docs)
     corpus_pipeline.run(spark, str(folder), str(folder / "out"))
-    return columns, [spark.read.parquet(str(folder / "out" / name)) for name in STAGES]
+    *earlier, last = (str(folder / "out" / name) for name in STAGES)
+    return columns, [*map(spark.read.parquet, earlier), Layout.load(spark, last).read()]
 
 
 def planted_rows(df):
@@ -46,9 +48,9 @@ def planted_rows(df):
 
 def test_each_filter_drops_its_cases_and_nothing_else_that_was_planted(stages):
     _, (good, distinct, clean, _, _) = stages
-    assert planted_rows(good) == Counter([0, 0, 1, 2, 3, 5, 6, 7, None])
-    assert planted_rows(distinct) == Counter([0, 3, 5, 6, 7, None])
-    assert planted_rows(clean) == Counter([0, 5, 6, 7, None])
+    assert planted_rows(good) == Counter([0, 0, 1, 2, 3, 5, None])
+    assert planted_rows(distinct) == Counter([0, 3, 5, None])
+    assert planted_rows(clean) == Counter([0, 5, None])
 
 
 def test_columns_are_kept_and_the_shards_hold_exactly_the_mix(stages):
@@ -60,6 +62,12 @@ def test_columns_are_kept_and_the_shards_hold_exactly_the_mix(stages):
     assert sharded.select("shard", "slot").distinct().count() == copies.total()
 
 
+def test_the_copies_of_a_document_lie_apart(stages):
+    _, (*_, sharded) = stages
+    in_all, in_one_shard = (Counter(rows_of(sharded.select("doc_id", *place))) for place in ([], ["shard"]))
+    assert list(in_one_shard.values()).count(2) < 0.1 * list(in_all.values()).count(2)
+
+
 def test_an_empty_corpus_stays_empty(spark, sample_dir, tmp_path):
     write_inputs(tmp_path, sample_dir, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -83,6 +83,21 @@ def test_the_textbook_model_sums_to_one_after_any_context():
         assert sum(model.probability(context, word) for word in model.words) + unknown == pytest.approx(1)
 
 
+def test_the_stored_model_gives_all_texts_together_a_probability_of_one(spark, tmp_path):
+    texts = [" ".join(prose(n, n % 9, 25)) for n in range(120)]
+    known = sorted({word for text in texts for word in text.split()})
+    # The unseen word stands for one more word than the vocabulary has, and that includes the end of a text.
+    words, alike = [*known, "unseen"], np.array([1] * len(known) + [len(known) + 2])
+    probes = ["", *words, *[f"{first} {second}" for first in words for second in words]]
+    scored = score_documents(numbered(spark, probes), train_katz_model(numbered(spark, texts), str(tmp_path), 2))
+    chances = np.array([10**row.score for row in sorted(scored.collect())])
+    empty, singles, pairs = np.split(chances, [1, len(words) + 1])
+    # In a bigram model, a further word b after a multiplies a text's probability by P("a b") / P("a").
+    step = pairs.reshape(len(words), -1) / singles[:, None] * alike
+    longer = (singles * alike) @ np.linalg.inv(np.eye(len(words)) - step)
+    assert empty[0] + longer.sum() == pytest.approx(1, abs=1e-5)
+
+
 @pytest.mark.parametrize("order", [1, 3])
 def test_scores_of_a_stored_model(spark, tmp_path, order):
     train_katz_model(with_clashes(numbered(spark, TRAINING)), str(tmp_path), order)

@@ -13,7 +13,7 @@ from tests.llm.corpus import table, with_clashes
 from tests.support import assert_rows, physical_plan, records, rows_of
 
 SCHEMA, FIELDS = "doc_id bigint, source string, text string", ["doc_id", "source", "text"]
-SIZES = {"hot": 100, None: 9, "": 10, "Z": 1, "é": 2, "\U0001f600": 3, "￮": 4}
+SIZES = {"hot": 100, None: 9, "": 10, "Z": 1, "é": 2, "\U0001f600": 3, "\uffee": 4}
 ROWS = [(7 * n - 20, source, f"{source} ü {n}") for source, size in SIZES.items() for n in range(size)]
 ROWS += [(None, "hot", None), (None, "hot", ""), (1, "hot", "tie"), (1, "hot", "tie"), (999, "hot", "long " * 200_000)]
 

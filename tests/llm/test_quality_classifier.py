@@ -1,6 +1,9 @@
 """Nearest-neighbour quality scores: exact votes, held-out accuracy and odd rows."""
 
+import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -41,6 +44,37 @@ def test_scores_are_votes_of_the_exact_neighbours(spark, model):
     assert_rows(model.score(numbered(spark, texts)).select("doc_id", "score"), expected)
 
 
+def plain_terms(text):
+    """Each word, its form, and how it echoes what came before, without any hashing."""
+    words, terms, runs = text.encode().split(), Counter(), set()
+    for place, word in enumerate(words):
+        marks = bytes([word[0], word[len(word) // 2], word[-1]])
+        for pattern, mark in [(rb"[A-Z]", b"A"), (rb"[a-z\x80-\xff]", b"a"), (rb"[0-9]", b"0")]:
+            marks = re.sub(pattern, mark, marks)
+        run = tuple(words[max(place - 2, 0) : place + 1])
+        terms.update([word, (marks, min(len(word) // 2, 12)), "twice" if run[-2:] == (word, word) else run in runs])
+        runs.add(run)
+    return terms
+
+
+def test_scores_equal_a_plain_classifier_with_an_exact_decomposition(spark):
+    draw, words = random.Random(0), "the quick brown Fox JUMPS 42 über extraordinarily $$$ lazy dog. a".split()
+    texts = [" ".join(draw.choices(draw.sample(words, 5), k=draw.randrange(3, 30))) for _ in range(60)]
+    counted, labels = list(map(plain_terms, texts)), np.arange(12) % 2
+    terms = list(sum(counted, Counter()))
+    counts = np.array([[own[term] for term in terms] for own in counted])
+    weighted = np.sqrt(counts) * (1 + np.log(13 / (1 + np.count_nonzero(counts[:12], axis=0))))
+    vectors = weighted @ np.linalg.svd(weighted[:12], full_matrices=False)[2].T
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = []
+    for number, cosines in enumerate(vectors @ vectors[:12].T):
+        nearest = np.argsort(-cosines)[:3]
+        expected.append((number, np.average(labels[nearest], weights=cosines[nearest])))
+    docs = numbered(spark, texts)
+    model = fit_quality_classifier(docs, table(spark, enumerate(labels.tolist()), LABELS), neighbours=3)
+    assert_rows(model.score(docs).select("doc_id", "score"), expected, absolute=1e-4)
+
+
 def test_unseen_junk_goes_and_other_rows_stay_unchanged(spark, model):
     long_junk = made_up(1000) + " " + " ".join([made_up(1001)] * 3000)
     good = [(None, made_up(number)) for number in range(1000, 1040, 2)] + [(1, None), (1, None), (2, " ")]

@@ -15,7 +15,7 @@ from statlens.llm.substring_dedup import remove_repeats
 from statlens.llm.words import AS_WRITTEN, Words
 from statlens.session import overridden
 from tests.llm.corpus import CLASHING, prose, table, with_clashes, words_of
-from tests.support import assert_rows, physical_plan, rows_of
+from tests.support import assert_rows, physical_plan
 
 
 def brute_force(rows, min_words):
@@ -34,8 +34,8 @@ def brute_force(rows, min_words):
 
 
 def outcome(shortened):
-    rows = rows_of(shortened.select("doc_id", "text", "n_words", "n_removed", "repeats"))
-    return [(key, words_of(text, lower=False), *sizes, [tuple(s.values()) for s in cut]) for key, text, *sizes, cut in rows]
+    rows = shortened.select("doc_id", "text", "n_words", "n_removed", "repeats").collect()
+    return [(key, words_of(text, lower=False), *figures) for key, text, *figures in rows]
 
 
 def planted_rows():
@@ -43,8 +43,8 @@ def planted_rows():
     draw, passage, line = random.Random(1), prose(1000, 120), prose(1001, 13)
     texts = []
     for n in range(90):
-        start, own = draw.randrange(80), prose(n, 70)
-        texts.append(own[:25] + passage[start : start + draw.choice([5, 19, 20, 21, 40])] + own[25:50] + line + own[50:])
+        own, shared = prose(n, 70), passage[draw.randrange(80) :][: draw.choice([5, 19, 20, 21, 40])]
+        texts.append(own[:25] + shared + own[25:50] + line + own[50:])
     texts += [[word if draw.random() < 0.96 else "edit" for word in texts[0]] for _ in range(30)]
     texts += [texts[1]] * 20 + [prose(7, 30) * 3, ["la"] * 300, ["la", "di"] * 40, [word.upper() for word in passage]]
     keys = draw.sample(range(-500, 500), len(texts))
@@ -80,7 +80,8 @@ def test_colliding_anchor_hashes_remove_nothing_wrongly(spark, monkeypatch):
 def test_every_window_has_one_anchor_and_anchors_are_few():
     anchors = winnow(Words.of([" ".join(prose(0, 5000)).encode(), b"too short"], AS_WRITTEN), 20, 8)
     assert np.array_equal(np.cumsum(anchors.windows), [*anchors.firsts[1:], 4981])
-    assert (anchors.firsts + anchors.windows - 1 <= anchors.places).all() and (anchors.places <= anchors.firsts + 12).all()
+    assert (anchors.firsts + anchors.windows - 1 <= anchors.places).all()
+    assert (anchors.places <= anchors.firsts + 12).all()
     assert len(anchors.places) == pytest.approx(4981 / 7, rel=0.1)
 
 
