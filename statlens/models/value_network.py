@@ -7,7 +7,12 @@ network alone, come back from the executors.
 
 from __future__ import annotations
 
+import math
+import warnings
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 from statlens.functions.arrays import argmax, numbered
 from statlens.functions.columns import formulas
 from statlens.models.action_values import MOVE, summed_moves
-from statlens.models.base import NotEnoughData
+from statlens.models.base import NotConverged, NotEnoughData
 from statlens.models.network import Network
 from statlens.models.scaling import Scaler
 from statlens.operators.joins import lookup_join
@@ -28,9 +33,10 @@ from statlens.operators.sizing import checkpointed
 MOST_ACTIONS = 100
 
 _MOVES_AT_ONCE = 2048
-_DAMPINGS = np.geomspace(1e-5, 1e3, 13)
-# In the first pass and in the last.
-_LONGEST_STEP = (0.6, 0.05)
+_DAMPINGS = np.geomspace(1e-10, 1e3, 27)
+_LONGEST_STEP = 0.6
+# The first layer's units start with this slope, and bend at even distances over the range of the states.
+_STEEPNESS = 4.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,21 +87,59 @@ class ValueNetwork:
 
     def stepped(self, means: np.ndarray, longest: float) -> ValueNetwork:
         """The network after the least damped step of at most this length, given :meth:`step_sums` per logged step."""
-        for damping in _DAMPINGS:
-            change = np.linalg.solve(means[:, :-1] + damping * np.eye(len(means)), means[:, -1])
-            if np.linalg.norm(change) <= longest:
-                break
-        return replace(self, network=self.network.with_parameters(self.network.parameters + change))
+
+        @cache
+        def change(damping: float) -> np.ndarray:
+            return np.linalg.solve(means[:, :-1] + damping * np.eye(len(means)), means[:, -1])
+
+        enough = bisect_left(_DAMPINGS[:-1], True, key=lambda damping: np.linalg.norm(change(damping)) <= longest)
+        return replace(self, network=self.network.with_parameters(self.network.parameters + change(_DAMPINGS[enough])))
+
+
+def _start_network(sizes: tuple[int, ...], scaler: Scaler, seed: int) -> Network:
+    """With zero biases all units would bend at the mean state, and the network could not tell neighbours apart."""
+    (weights, _), *later = Network.random(sizes, "xavier", seed, output="linear").layers()
+    lowest, highest = scaler.apply(np.array([[*scaler.lows, *scaler.highs]]))[0]
+    slopes, bends = _STEEPNESS * np.sign(weights), np.linspace(lowest - 0.1, highest + 0.1, sizes[1])
+    return Network.from_layers([(slopes, -slopes[0] * bends), *later], output="linear")
+
+
+def _settled(
+    model: ValueNetwork, step_means: Callable[[ValueNetwork], np.ndarray], tolerance: float, most_passes: int
+) -> ValueNetwork:
+    """Step until the residual, the length of the mean gradient, is within the tolerance. A rise shortens the steps."""
+    longest, residuals, best = _LONGEST_STEP, [math.inf], model
+    for _ in range(most_passes):
+        means = step_means(model)
+        residual = np.linalg.norm(means[:, -1])
+        if residual <= tolerance:
+            return model
+        best = model if residual < min(residuals) else best
+        longest = min(longest * (1.2 if residual < residuals[-1] else 0.7), _LONGEST_STEP)
+        residuals.append(residual)
+        model = model.stepped(means, longest)
+    message = f"the value network's residual is still {min(residuals):.1e} after {most_passes} passes"
+    warnings.warn(message, NotConverged, stacklevel=3)
+    return best
 
 
 def network_action_values(
-    steps: DataFrame, discount: float, hidden: tuple[int, ...] = (24, 24), *, passes: int = 30, seed: int = 42
+    steps: DataFrame,
+    discount: float,
+    hidden: tuple[int, ...] = (24, 24),
+    *,
+    tolerance: float = 1e-7,
+    most_passes: int = 100,
+    seed: int = 42,
 ) -> DataFrame:
     """Fit a network from a numeric state to the value of each action, and tabulate it for all states and actions.
 
     ``target`` is the mean over a pair's ``n`` logged steps of the reward plus the discounted value of the next state;
     ``n`` is 0 where the network generalises. A next state is worth its best action among those logged there, so
     guesses about untried actions do not feed back into the fit. There may be any number of states.
+
+    The fit ends when the temporal-difference errors pull on the weights by no more than ``tolerance``. If that is not
+    so after ``most_passes``, it warns with :class:`NotConverged` and takes the network that came closest.
     """
     moves = summed_moves(steps).df
     logged, typical_reward = moves.selectExpr("sum(n)", "try_divide(sum(abs(rewards)), sum(n))").first()
@@ -105,17 +149,17 @@ def network_action_values(
     if len(actions) > MOST_ACTIONS:
         raise ValueError(f"a network with over {MOST_ACTIONS} outputs is too large for this fit; use action_values")
 
-    network = Network.random((1, *hidden, len(actions)), "xavier", seed, output="linear")
+    scaler = Scaler.fit(moves, ["from_state"])
+    network = _start_network((1, *hidden, len(actions)), scaler, seed)
     # The value of earning a typical reward for ever keeps the network's outputs near 1.
     unit = (typical_reward or 1.0) / (1 - discount)
-    model = ValueNetwork(network, Scaler.fit(moves, ["from_state"]), np.array(actions), unit, discount)
+    model = ValueNetwork(network, scaler, np.array(actions), unit, discount)
     tried = F.array(*[F.bool_or(F.col("action_no") == action) for action in actions]).alias("tried")
     moves = lookup_join(moves, moves.groupBy(F.col("from_state").alias("next_state")).agg(tried), "next_state", "left")
     moves = checkpointed(moves)
     rows = NumericRows.of(moves, [*MOVE, *[F.col("tried")[place].eqNullSafe(True) for place in range(len(actions))]])
     rows = replace(rows, fan_in=8)
-    for longest in np.geomspace(*_LONGEST_STEP, passes):
-        model = model.stepped(rows.summarise(model.step_sums) / logged, longest)
+    model = _settled(model, lambda current: rows.summarise(current.step_sums) / logged, tolerance, most_passes)
 
     best = "array_max(filter(values, (value, place) -> tried[place]))"
     worth = f"sum(rewards + {discount!r}D * n * coalesce({best}, 0)) / sum(n)"

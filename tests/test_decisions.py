@@ -6,6 +6,7 @@ from itertools import product
 import pandas as pd
 import pytest
 
+from statlens.models.base import NotConverged
 from statlens.models.value_network import network_action_values
 from statlens.plans import decisions
 from statlens.sources.outputs import Outputs
@@ -73,7 +74,8 @@ def test_the_network_comes_close_to_the_exact_values_of_a_complete_log(spark):
     assert sum(abs(row["q_value"] - exact[row[:2]]) for row in found) < 0.02 * sum(map(abs, exact.values()))
 
 
-def test_the_network_table_is_complete_and_near_value_iteration(spark, larger_sample_dir):
+@pytest.mark.filterwarnings("error::statlens.models.base.NotConverged")
+def test_the_network_converges_to_value_iteration_and_its_policy_has_no_regret(spark, larger_sample_dir):
     logged = steps_of(larger_sample_dir, "inventory").groupby(["from_state", "action_no"]).size()
     found = decisions.inventory_q_network(spark, larger_sample_dir).toPandas().set_index(["stock", "order_size"])
     assert found.n.to_dict() == logged.unstack(fill_value=0).stack().to_dict()
@@ -81,4 +83,11 @@ def test_the_network_table_is_complete_and_near_value_iteration(spark, larger_sa
     assert abs((found.n * (found.q_value - found.target)).sum() / found.n.sum()) < 0.05
     exact = pd.Series({row[:2]: row[3] for row in iterated(steps_of(larger_sample_dir, "inventory"), 0.95, 150)})
     exact = exact.rename_axis(found.index.names)
-    assert (found.n * (found.q_value - exact).abs()).sum() < 0.08 * (found.n * exact.abs()).sum()
+    assert (found.n * (found.q_value - exact).abs()).sum() < 1e-4 * (found.n * exact.abs()).sum()
+    # Losing at most this much per step, the policy loses at most twenty times as much in the long run.
+    assert (exact.groupby("stock").max() - exact[found.is_greedy].droplevel("order_size")).max() < 0.01
+
+
+def test_a_network_that_runs_out_of_passes_says_so(spark, sample_dir):
+    with pytest.warns(NotConverged, match="after 2 passes"):
+        network_action_values(spark.createDataFrame(steps_of(sample_dir, "inventory")), 0.95, most_passes=2)
