@@ -106,13 +106,13 @@ class StoredValues(NDArrayOperatorsMixin):
         return function(*_loaded(args), **{name: _loaded(value) for name, value in options.items()})
 
     def __getattr__(self, name: str) -> object:
-        if name.startswith("_"):
+        if name.startswith("_") or not hasattr(np.ndarray, name):
             raise AttributeError(name)
         if name in ("sum", "mean", "var", "std", "min", "max"):
             return lambda *args, **options: getattr(np, name)(self, *args, **options)
         if name == "sort" and self._places.step > 0:
             return lambda *args, **options: None
-        return getattr(self[:0] if name in ("dtype", "itemsize") or not hasattr(np.ndarray, name) else _loaded(self), name)
+        return getattr(self[:0] if name in ("dtype", "itemsize") else _loaded(self), name)
 
 
 def _ascending(values: StoredValues) -> StoredValues | np.ndarray:

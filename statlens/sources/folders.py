@@ -109,8 +109,8 @@ def _lines_of(file: pa.NativeFile, part: Range, framing: Framing) -> Iterator[pa
     broken -= 1
     broken -= (broken > starts[: len(broken)]) & (data[broken] == ord("\n")) & (data[broken - 1] == ord("\r"))
     if count := len(starts) - (is_last and starts[-1] == ends[-1]):
-        offsets = np.column_stack([starts, ends]).astype(np.int32)
-        lines_and_breaks = pa.Array.from_buffers(pa.binary(), 2 * count - 1, [None, *map(pa.py_buffer, [offsets, content])])
+        buffers = map(pa.py_buffer, [np.column_stack([starts, ends]).astype(np.int32), content])
+        lines_and_breaks = pa.Array.from_buffers(pa.binary(), 2 * count - 1, [None, *buffers])
         numbers = np.arange(count) + (part.separators + 2 if part.start else 1)
         lines = lines_and_breaks.take(2 * np.arange(count))
         yield pa.record_batch({"path": pa.repeat(part.path, count), "line_no": numbers, "line": lines})
@@ -186,7 +186,8 @@ class Records:
             return rows[-1:] if rows and "problem" in rows[-1] else rows
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _batched((row for batch in batches for file in zip(*batch.columns) for row in rows_of(*file)), layout)
+            rows = (row for batch in batches for file in zip(*batch.columns) for row in rows_of(*file))
+            return _batched(rows, layout)
 
         return files.select("path", "content").mapInArrow(run, schema)
 
@@ -219,7 +220,7 @@ def _batched(rows: Iterator[dict], layout: pa.Schema) -> Iterator[pa.RecordBatch
 
 @contextmanager
 def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """Write a file from a task. It gets its name only once it is whole, so repeated and speculative tasks do no harm."""
+    """Write a file from a task. It is named only once it is whole, so repeated and speculative tasks do no harm."""
     draft = f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}"
     with system.open_output_stream(draft, buffer_size=2**16) as stream:
         yield stream

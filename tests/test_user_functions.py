@@ -65,9 +65,10 @@ FUNCTIONS = {
 @pytest.mark.parametrize(("partitions", "memory_bytes"), [(1, MEMORY_BYTES), (50, LITTLE_MEMORY)])
 def test_any_function_sees_the_real_values_of_the_whole_group(spark, either_size, partitions, memory_bytes):
     merged = Reducer(lambda part: np.array([part.sum(), len(part)]), operator.add, lambda state: np.divide(*state))
-    found = reduce_groups(table(spark, partitions), "x", "g", memory_bytes=memory_bytes, merged=merged, **FUNCTIONS)
+    rows = table(spark, partitions)
+    found = reduce_groups(rows, "x", "g", memory_bytes=memory_bytes, merged=merged, **FUNCTIONS)
     assert_rows(found, [(g, values.mean(), *[f(values) for f in FUNCTIONS.values()]) for g, values in GROUPS.items()])
-    found = tabulate_groups(table(spark, partitions), "x", "g", six_figures, "k string, v double", memory_bytes=memory_bytes)
+    found = tabulate_groups(rows, "x", "g", six_figures, "k string, v double", memory_bytes=memory_bytes)
     assert_rows(found, [(g, *row) for g, values in GROUPS.items() for row in six_figures(values)])
 
 
@@ -75,7 +76,7 @@ def test_any_function_sees_the_real_values_of_the_whole_group(spark, either_size
 @pytest.mark.parametrize(
     ("kind", "values"),
     [
-        ("string", [f"{start}{n % 9}" for n in range(20) for start in ["", " ", "Z", "a", "￮", "😀"]]),
+        ("string", [f"{start}{n % 9}" for n in range(20) for start in ["", " ", "Z", "a", "\uffee", "😀"]]),
         ("timestamp_ntz", [datetime(1400, 3, 31, 2) + n**3 * timedelta(days=1, microseconds=1) for n in range(99)]),
         ("date", [date(2024, 2, 29) + timedelta(n // 2) for n in range(99)]),
         ("bigint", [2**62 + n for n in range(99)]),
@@ -97,9 +98,10 @@ def test_a_group_far_beyond_the_memory_limit_is_read_in_bounded_memory(spark):
         return [(figures, peak)]
 
     rows = spark.range(4_000_000).selectExpr("sqrt(id % 300007) AS x")
-    (found,) = tabulate_groups(rows, "x", None, measured, "figures array<double>, peak bigint", memory_bytes=2**21).collect()
+    found = tabulate_groups(rows, "x", None, measured, "figures array<double>, peak bigint", memory_bytes=2**21).first()
     values = np.sort(np.sqrt(np.arange(4_000_000) % 300_007))
-    assert found.figures == pytest.approx([values[400_000:-400_000].mean(), values.std(), *values.reshape(10, -1).mean(1)])
+    tenths = values.reshape(10, -1).mean(axis=1)
+    assert found.figures == pytest.approx([values[400_000:-400_000].mean(), values.std(), *tenths])
     assert found.peak < 2 * 2**21 < values.nbytes / 7
 
 

@@ -17,7 +17,8 @@ from tests.support import assert_rows, frame, rows_of
 from tests.workbook_maker import workbook
 
 SCHEMA = "id bigint, `a <b>` string, flag boolean, x double"
-TEXTS = [None, "", " ", "a", "A", "a ", "../a", "x\r\ny\tz\r", "<&>\"'", "\x00\x1f￿", "_x0041_", "_x0041\x01", "ä😀"]
+TEXTS = [None, "", " ", "a", "A", "a ", "../a"]
+TEXTS += ["x\r\ny\tz\r", "<&>\"'", "\x00\x1f\uffff", "_x0041_", "_x0041\x01", "ä😀"]
 ROWS = [(2**62 + n, TEXTS[n % len(TEXTS)], [True, False, None][n % 3], [0.1, -1e300, None][n % 3]) for n in range(40)]
 
 
