@@ -199,8 +199,8 @@ def build_manifest(
     and no proofs.
     """
     fields = list(docs.columns if fields is None else fields)
-    if arity < 2 or not fields:
-        raise ValueError("a manifest needs an arity of at least 2, and at least one field")
+    if arity < 2 or key not in fields:
+        raise ValueError("a manifest needs an arity of at least 2, and its key among its fields")
     rows = docs.select(column(key).alias("key"), column(group).alias("group"), leaf_digest(fields).alias("leaf"))
     # The running id lets even a great many repeats of one row be numbered by several tasks.
     rows = materialize(rows.withColumn("repeat", F.monotonically_increasing_id()))

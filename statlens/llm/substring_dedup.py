@@ -7,7 +7,7 @@
    goes on to a second join, by the window itself.
 4. What was found returns to its block, is merged into maximal repeats, and is cut from the text.
 
-The texts are shuffled once, and that shuffle is read three times.
+The texts are shuffled once, and that shuffle is read three times. Checkpoint an input that is not repeatable.
 """
 
 from __future__ import annotations
