@@ -46,7 +46,8 @@ class Dialect:
 
     def text(self, field: Column) -> Column:
         """A field's content, or null if it marks a missing value."""
-        content = F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"\z|"(")', "$1")).otherwise(field)
+        unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        content = F.when(field.startswith('"'), unquoted).otherwise(field)
         return F.when(~content.isin(*self.missing), content)
 
 

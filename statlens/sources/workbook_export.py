@@ -24,7 +24,7 @@ from statlens.sources.workbooks import as_records, open_workbooks, parse_workboo
 MOST_ROWS, MOST_COLUMNS = 1_048_575, 16_384
 
 # The characters that XML cannot hold.
-_FORBIDDEN = [chr(code) for code in [*range(0x20), 0xFFFE, 0xFFFF] if chr(code) not in "\t\n\r"]
+_FORBIDDEN = "".join(chr(code) for code in [*range(0x20), 0xFFFE, 0xFFFF] if chr(code) not in "\t\n\r")
 
 # The parts of the smallest package with one sheet (ECMA-376).
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -62,9 +62,12 @@ def _text_cell(text: Column) -> Column:
     text = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4})", "_x005F_")
     for character, reference in [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")]:
         text = F.replace(text, F.lit(character), F.lit(reference))
-    escapes = F.lit([[character, f"_x{ord(character):04X}_"] for character in _FORBIDDEN])
-    escaped = F.aggregate(escapes, text, lambda so_far, escape: F.replace(so_far, escape[0], escape[1]))
-    text = F.when(text.rlike(f"[{''.join(_FORBIDDEN)}]"), escaped).otherwise(text)
+
+    def escape(so_far: Column, character: Column) -> Column:
+        return F.replace(so_far, character, F.format_string("_x%04X_", F.ascii(character)))
+
+    escaped = F.aggregate(F.split(F.lit(_FORBIDDEN), ""), text, escape)
+    text = F.when(text.rlike(f"[{_FORBIDDEN}]"), escaped).otherwise(text)
     return F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), text, F.lit("</t></is>"))
 
 
@@ -102,6 +105,23 @@ def _write_book(stream: pa.NativeFile, rows: Iterable[str], size: int) -> None:
             sheet.write(b"</sheetData></worksheet>")
 
 
+def _sheet_rows(df: DataFrame, order_by: OrderBy, by: list[str], as_text: list[str], rows_per_book: int) -> DataFrame:
+    """The XML of every row, in order. A book's first row also has the header, and names its file in ``opening``."""
+    placed = with_position(materialize(df), order_by, by, "_position")
+    placed = placed.withColumns({name: column(name).cast("string") for name in as_text})
+    book_no = F.expr(f"(_position - 1) div {rows_per_book} + 1")
+    row_no = F.expr(f"(_position - 1) % {rows_per_book} + 2")
+    books = placed.withColumn("_book", F.struct(*columns(by), book_no))
+    books = books.repartition(shuffle_partitions(df.sparkSession), "_book")
+
+    header = F.when(row_no == 2, _row(F.lit(1), [_text_cell(F.lit(name)) for name in df.columns]))
+    books = books.withColumn("_xml", F.concat_ws("", header, _row(row_no, [_cell(books, name) for name in df.columns])))
+    size = F.sum(F.octet_length("_xml")).over(Window.partitionBy("_book"))
+    opening = F.when(row_no == 2, F.struct(_file_name(by, book_no).alias("name"), size.alias("size")))
+    rows = books.select("_book", "_position", opening.alias("opening"), "_xml")
+    return rows.sortWithinPartitions("_book", "_position").select("opening", "_xml")
+
+
 def export_workbooks(
     df: DataFrame,
     folder: str,
@@ -119,18 +139,7 @@ def export_workbooks(
     """
     if not 1 <= rows_per_book <= MOST_ROWS or len(df.columns) > MOST_COLUMNS:
         raise ValueError(f"a sheet holds 1 to {MOST_ROWS} rows of at most {MOST_COLUMNS} columns")
-    spark, place = df.sparkSession, F.col("_position") - 1
-    placed = with_position(materialize(df), order_by, by, "_position")
-    placed = placed.withColumns({name: column(name).cast("string") for name in names(as_text)})
-    book = [*columns(by), F.call_function("div", place, F.lit(rows_per_book)) + 1]
-    row_no = place % rows_per_book + 2
-    header = F.when(row_no == 2, _row(F.lit(1), [_text_cell(F.lit(name)) for name in df.columns]))
-    xml = F.concat_ws("", header, _row(row_no, [_cell(placed, name) for name in df.columns]))
-    books = placed.withColumn("_book", F.struct(*book)).repartition(shuffle_partitions(spark), "_book")
-    size = F.sum(F.octet_length("_xml")).over(Window.partitionBy("_book"))
-    opening = F.when(row_no == 2, F.struct(_file_name(names(by), book[-1]).alias("name"), size.alias("size")))
-    books = books.withColumn("_xml", xml).select("_book", "_position", opening.alias("opening"), "_xml")
-
+    spark, sheet_rows = df.sparkSession, _sheet_rows(df, order_by, names(by), names(as_text), rows_per_book)
     with new_version(spark, folder) as path:
         uri = make_folder(spark, path)
 
@@ -143,8 +152,7 @@ def export_workbooks(
                     _write_book(stream, (text for _, text in own), file["size"])
             yield from ()
 
-        ordered = books.sortWithinPartitions("_book", "_position").select("opening", "_xml")
-        ordered.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+        sheet_rows.mapInArrow(write, "name string").write.format("noop").mode("append").save()
     return path
 
 

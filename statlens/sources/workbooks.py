@@ -13,7 +13,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import chain, islice
 from typing import BinaryIO
 from xml.etree import ElementTree
@@ -61,8 +61,9 @@ class _Area:
 def _string(holder: ElementTree.Element) -> str:
     """A shared or inline string: plain, or in formatted runs. Phonetic hints are not part of it."""
     namespace = holder.tag[:-2]
-    parts = holder.findall(f"{namespace}t") or holder.findall(f"{namespace}r/{namespace}t")
-    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), "".join(part.text or "" for part in parts))
+    parts = [part for run in [holder, *holder.findall(f"{namespace}r")] for part in run.findall(f"{namespace}t")]
+    text = "".join([part.text or "" for part in parts])
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 
 class _Workbook:
@@ -97,7 +98,7 @@ class _Workbook:
 
     def rows(self, target: str, area: _Area, keep_empty: bool) -> Iterator[tuple[int, Cells]]:
         """The rows of a sheet that have a value in the area. Unnumbered rows and cells follow the last."""
-        row_no, skipped = 0, (None,) if keep_empty else (None, "")
+        row_no, skipped, number_of = 0, (None,) if keep_empty else (None, ""), cache(_column_number)
         for row in self._children(target, "*/{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
             if row_no > area.last_row:
@@ -105,7 +106,7 @@ class _Workbook:
             col_no = 0
             cells = {}
             for cell in row if area.first_row <= row_no else ():
-                col_no = _column_number(cell.get("r", "").rstrip("0123456789")) or col_no + 1
+                col_no = number_of(cell.get("r", "").rstrip("0123456789")) or col_no + 1
                 if area.first_column <= col_no <= area.last_column and (value := self._value(cell)) not in skipped:
                     cells[col_no] = value
             if cells:
@@ -121,7 +122,9 @@ def _parse(files: Folder | DataFrame, parse: Callable[[_Workbook], Iterable[dict
     rows = Records(T.StructType.fromDDL(schema), _FAULTS)
 
     def of_small(small: DataFrame) -> DataFrame:
-        return rows.of_files(small, lambda content: parse(_Workbook(io.BytesIO(content))))
+        # Only in memory can an OSError be the file's fault, and not a passing one of the storage.
+        in_memory = replace(rows, faults=(*_FAULTS, OSError))
+        return in_memory.of_files(small, lambda content: parse(_Workbook(io.BytesIO(content))))
 
     def of_large(ranges: Ranges) -> DataFrame:
         # A compressed sheet can only be read from its start.
@@ -184,7 +187,7 @@ def as_records(rows: DataFrame, schema: str) -> DataFrame:
     """Turn the ``cells`` of :func:`parse_workbooks` into declared columns, by header. Other cell types give null."""
 
     def value(field: T.StructField) -> Column:
-        cell = F.get(F.filter("cells", lambda candidate: candidate["header"] == field.name), 0)
+        cell = F.get("cells", F.array_position("cells.header", field.name).cast("int") - 1)
         content = cell["number_value" if isinstance(field.dataType, T.NumericType) else "text_value"]
         return content.try_cast(field.dataType)
 
