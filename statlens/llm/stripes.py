@@ -8,6 +8,7 @@ into parts by the next word. Hashes only choose the block; words and prefixes ar
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -28,7 +29,7 @@ PORTION_BYTES = 4 * 2**20
 # The end of a piece is counted like a word, so that a stripe adds up to the occurrences of its prefix.
 _END = b"."
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
-_ALL_ENDS_ALIKE = bytes.maketrans(_PIECE_ENDS, _END * len(_PIECE_ENDS))
+_SEPARATORS_ALIKE = bytes.maketrans(b"\t" + _PIECE_ENDS, b" " + _END * len(_PIECE_ENDS))
 _SPACE, _NEWLINE = (pa.scalar(separator, pa.large_binary()) for separator in (b" ", b"\n"))
 
 _PARCELS = "address int, prefixes binary, blocks binary, widths binary, words binary, counts binary"
@@ -45,13 +46,16 @@ class _Stripes:
     entries: np.ndarray
 
     @classmethod
-    def of_texts(cls, texts: list[bytes], longest_prefix: int) -> _Stripes:
-        """The stripes of texts that each begin with a word for their group and close with the end of a piece."""
-        split = Words.of([text.translate(_ALL_ENDS_ALIKE).replace(_END, b" . ") for text in texts], LOWER_CASED)
+    def of_texts(cls, texts: list[bytes], longest_prefix: int, borrowed: int = 0) -> _Stripes:
+        """The stripes of texts that each begin with a word for their group and close with the end of a piece.
+
+        The last ``borrowed`` words only continue phrases; they start none.
+        """
+        split = Words.of(texts, LOWER_CASED)
         words, code = _coded(split.strings())
         labels, is_word = split.offsets[:-1], code != words.index(_END).as_py()
         is_word[labels] = False
-        following = np.flatnonzero(is_word)
+        following = np.flatnonzero(is_word[: len(code) - borrowed])
         prefix, levels, entries = np.repeat(code[labels], split.counts)[following], [words], []
         while True:
             (owner, word), entry = distinct_tuples(records_of(prefix, code[following]))
@@ -140,12 +144,27 @@ def _as_text(strings: pa.Array) -> pa.Array:
     return strings.cast(pa.binary()).view(pa.string())
 
 
+def _in_portions(batches: Iterator[pa.RecordBatch], longest_prefix: int, portion_bytes: int) -> Iterator[_Stripes]:
+    """The stripes of a task's texts. A text beyond a portion is cut between words, and each stretch looks ahead."""
+    next_words = re.compile(rb"(?: +[^ ]+){0,%d}" % longest_prefix)
+    for portion in text_portions(batches, portion_bytes):
+        texts = [text.translate(_SEPARATORS_ALIKE).replace(_END, b" . ") for text in as_bytes(portion["text"])]
+        if len(texts) > 1:
+            yield _Stripes.of_texts(texts, longest_prefix)
+            continue
+        (label, text), start = texts.pop().split(b" ", 1), 0
+        while start < len(text):
+            cut = text.index(b" ", min(start + portion_bytes, len(text) - 1))
+            ahead = [*next_words.match(text, cut)[0].split(), _END]
+            yield _Stripes.of_texts([b" ".join([label, text[start:cut], *ahead])], longest_prefix, len(ahead))
+            start = cut + 1
+
+
 def _wide_prefixes(texts: DataFrame, longest_prefix: int, portion_bytes: int, part_entries: float) -> pa.Table:
     """The prefixes whose stripes need several ``parts``. An error here would cost balance, never a count."""
 
     def widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in text_portions(batches, portion_bytes):
-            stripes = _Stripes.of_texts(as_bytes(portion["text"]), longest_prefix)
+        for stripes in _in_portions(batches, longest_prefix, portion_bytes):
             width = np.bincount(stripes.entries[1], minlength=len(stripes.prefixes))
             yield pa.record_batch({"prefix": _as_text(stripes.prefixes), "width": width}).filter(width > 1)
 
@@ -188,9 +207,8 @@ def count_stripes(
         spans.insert(0, spans[0] * exchange.fan_out)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in text_portions(batches, portion_bytes):
-            stripes = _Stripes.of_texts(as_bytes(portion["text"]), longest_prefix).dealt(exchange.blocks, wide.value)
-            yield from stripes.parcels(spans[0]).to_batches()
+        for stripes in _in_portions(batches, longest_prefix, portion_bytes):
+            yield from stripes.dealt(exchange.blocks, wide.value).parcels(spans[0]).to_batches()
 
     def merge(arrived: pa.Table) -> pa.Table:
         return _Stripes.of_parcels(arrived).frequent(min_count, wide.value)

@@ -73,6 +73,13 @@ def test_wide_stripes_in_parts_and_relayed_parcels_add_up(spark, monkeypatch):
     assert parts["en", "ne"] > 1
 
 
+@pytest.mark.parametrize("portion_bytes", [7, 300])
+def test_a_text_longer_than_a_portion_loses_no_phrase_at_its_cuts(spark, portion_bytes):
+    rows = [("en", " ".join(prose(0, 500, 6)).replace("so ", "so...\t")), ("en", None)]
+    found = mine_collocations(table(spark, rows, SCHEMA), 4, 2, portion_bytes=portion_bytes)
+    assert_rows(found, brute_force(rows, 4, 2))
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     counts = [(10**15 - 1, 10**15, 10**15 - 1), (3 * 10**12, 9 * 10**12, 10**13 + 1), (7, 7, 7)]
     scores = table(spark, counts, "a bigint, l bigint, r bigint").select(cohesion(*map(F.col, "alr")))
