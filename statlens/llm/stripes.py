@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -83,13 +84,12 @@ class _Stripes:
         entries = [np.repeat(numbers("blocks"), widths), np.repeat(prefix, widths), word, numbers("counts")]
         return cls(prefixes, words, np.stack(entries))
 
-    def dealt(self, blocks: int, wide: pa.Table) -> _Stripes:
+    def deal(self, blocks: int, wide: pa.Table) -> None:
         """Give each stripe its block. The ``parts`` of a ``wide`` prefix take consecutive blocks."""
-        _, prefix, word, count = self.entries
+        block, prefix, word, _ = self.entries
         parts = wide["parts"].take(pc.index_in(self.prefixes, wide["prefix"])).fill_null(1).to_numpy()
         home, step = (bucket_of(string_hashes(strings), blocks) for strings in (self.prefixes, self.words))
-        block = (home[prefix] + step[word] % parts[prefix]) % blocks
-        return replace(self, entries=np.stack([block, prefix, word, count]))
+        block[:] = (home[prefix] + step[word] % parts[prefix]) % blocks
 
     def merged(self) -> _Stripes:
         """Add the stripes of each prefix word by word."""
@@ -98,15 +98,17 @@ class _Stripes:
 
     def parcels(self, span: int) -> pa.Table:
         """One parcel for every ``span`` consecutive blocks."""
-        block, prefix, word, count = entries = self.entries.take(sorting_order(self.entries[0]), axis=1)
-        heads = np.flatnonzero(starts_run(entries[:2]))
+        block, prefix, word, count = self.entries
+        order = sorting_order(block)
+        borders = np.append(np.flatnonzero(starts_run(self.entries[:2].take(order, axis=1))), len(order))
+        heads = order[borders[:-1]]
         address, sizes = np.unique(block[heads] // span, return_counts=True)
-        borders, by_stripe = np.append(heads, len(word)), offsets_of(sizes)
+        by_stripe = offsets_of(sizes)
         compress = zstandard.ZstdCompressor(level=1).compress
 
         def strings(values: pa.Array, offsets: np.ndarray) -> pa.Array:
             lines = pc.binary_join(pa.LargeListArray.from_arrays(offsets, values), _NEWLINE)
-            return pa.array(map(compress, lines.to_pylist()), pa.binary())
+            return pa.array((compress(line.as_buffer()) for line in lines), pa.binary())
 
         def numbers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
             return pa.array(map(compress, np.split(values, offsets[1:])[:-1]), pa.binary())
@@ -117,8 +119,8 @@ class _Stripes:
                 "prefixes": strings(self.prefixes.take(prefix[heads]), by_stripe),
                 "blocks": numbers(block[heads], by_stripe),
                 "widths": numbers(np.diff(borders), by_stripe),
-                "words": strings(self.words.take(word), borders[by_stripe]),
-                "counts": numbers(count, borders[by_stripe]),
+                "words": strings(self.words.take(word[order]), borders[by_stripe]),
+                "counts": numbers(count[order], borders[by_stripe]),
             }
         )
 
@@ -206,9 +208,12 @@ def count_stripes(
     while spans[0] * exchange.fan_out < exchange.blocks:
         spans.insert(0, spans[0] * exchange.fan_out)
 
+    def packed(stripes: _Stripes) -> list[pa.RecordBatch]:
+        stripes.deal(exchange.blocks, wide.value)
+        return stripes.parcels(spans[0]).to_batches()
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stripes in _in_portions(batches, longest_prefix, portion_bytes):
-            yield from stripes.dealt(exchange.blocks, wide.value).parcels(spans[0]).to_batches()
+        return chain.from_iterable(map(packed, _in_portions(batches, longest_prefix, portion_bytes)))
 
     def merge(arrived: pa.Table) -> pa.Table:
         return _Stripes.of_parcels(arrived).frequent(min_count, wide.value)

@@ -21,6 +21,7 @@ from statlens.llm.arrays import bounded_slices, offsets_of, ranges, run_sums
 
 _SPACE = ord(" ")
 _WHITE_SPACE = b" \t\n\v\f\r"
+_STRINGS_AT_ONCE = 2**14
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 # An alphabet is a translation table for bytes: what it turns into a space separates words.
@@ -80,8 +81,13 @@ def string_hashes(strings: pa.LargeBinaryArray) -> np.ndarray:
     """The hash of each whole string."""
     _, offsets, data = strings.buffers()
     borders = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
-    padded = np.frombuffer(data.to_pybytes() + b" " * 8, np.uint8)
-    return Words(padded, borders[:-1], np.diff(borders), np.arange(len(borders))).hashes()
+    hashes = np.empty(len(strings), np.uint64)
+    for first in range(0, len(strings), _STRINGS_AT_ONCE):
+        own = borders[first : first + _STRINGS_AT_ONCE + 1]
+        padded = np.frombuffer(data[own[0] : own[-1]].to_pybytes() + b" " * 8, np.uint8)
+        words = Words(padded, own[:-1] - own[0], np.diff(own), np.arange(len(own)))
+        hashes[first : first + _STRINGS_AT_ONCE] = words.hashes()
+    return hashes
 
 
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
