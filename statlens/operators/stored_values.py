@@ -1,13 +1,17 @@
 """The sorted values of a group that is too large for a task's memory.
 
 Spark sorts the group's distinct values on many tasks and leaves them, with their counts, as Parquet pages in the
-shared folder. A task then reads only the pages that are asked for, two at a time.
+shared folder. A task then reads only the pages that are asked for, two at a time. What a function computes value by
+value, such as ``abs(v - m)`` or ``v[v > 0]``, is not held in memory either: it is computed again for each stretch.
 """
 
 from __future__ import annotations
 
+import bisect
+import inspect
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from dataclasses import dataclass, replace
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -16,138 +20,351 @@ from numpy.lib.mixins import NDArrayOperatorsMixin
 
 from statlens.sources.ranges import file_system
 
+# A result that takes more operations than this is loaded, or a loop could double its cost with every turn.
+_MOST_STEPS = 100
+_PIVOTS = 4096
+_NUMBERS, _NUMBERS_AND_TIMES, _ANY = "bif", "biufmM", "biufmMO"
 
-class Pages:
-    """The files (_group, value, n) that hold a group, in ascending order, with the number of its values in each."""
 
-    def __init__(self, group: int, paths: Sequence[str], sizes: Sequence[int]) -> None:
-        self._group, self._paths, self._starts = group, paths, np.cumsum([0, *sizes])
-        self._page = lru_cache(maxsize=2)(self._read)
+@dataclass
+class _Source:
+    """What an array and its slices share. ``take`` gives the values at one or more places, which ascend or descend."""
 
-    def __len__(self) -> int:
-        return int(self._starts[-1])
+    size: int
+    take: Callable[[np.ndarray], np.ndarray]
+    at_once: int
+    ascends: bool
+    steps: int = 0  # the operations that lead here from the group itself
 
-    def _read(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        system, path = file_system(self._paths[number])
-        with system.open_input_file(path) as file:
-            runs = pq.read_table(file, filters=[("_group", "=", self._group)], coerce_int96_timestamp_unit="us")
-        return runs["value"].to_numpy(), self._starts[number] + np.cumsum(runs["n"].to_numpy())
+    def __post_init__(self) -> None:
+        self.dtype = self.take(np.zeros(1, np.int64)).dtype
+        self.loaded: np.ndarray | None = None
 
-    def take(self, places: np.ndarray) -> np.ndarray:
-        """The values at one or more places, which ascend or descend."""
-        numbers = np.searchsorted(self._starts, places, "right") - 1
-        heads, parts = np.flatnonzero(np.diff(numbers, prepend=-1)), []
-        for number, own in zip(numbers[heads], np.split(places, heads[1:])):
-            values, ends = self._page(number)
-            parts.append(values[np.searchsorted(ends, own, "right")])
-        return _read_only(np.concatenate(parts))
 
+def _paged(sizes: Sequence[int], pick: Callable[[int, np.ndarray], np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """A ``take`` over pages of the given sizes, from a function of a page's number and places within it."""
+    starts = np.cumsum([0, *sizes])
 
-def _read_only(values: np.ndarray) -> np.ndarray:
-    """A change to a loaded stretch would not reach the group, so it must fail instead."""
-    values.flags.writeable = False
-    return values
+    def take(places: np.ndarray) -> np.ndarray:
+        numbers = np.searchsorted(starts, places, "right") - 1
+        heads = np.flatnonzero(np.diff(numbers, prepend=-1))
+        parts = zip(numbers[heads], np.split(places, heads[1:]))
+        return np.concatenate([pick(number, own - starts[number]) for number, own in parts])
 
+    return take
 
-def _loaded(argument: object) -> object:
-    if type(argument) in (list, tuple):
-        return type(argument)(map(_loaded, argument))
-    return np.asarray(argument) if isinstance(argument, StoredValues) else argument
+
+def stored_group(group: int, paths: Sequence[str], sizes: Sequence[int], at_once: int) -> StoredValues:
+    """A group from the files (_group, value, n) that hold it, in ascending order, with its number of values in each."""
+
+    @lru_cache(maxsize=2)
+    def page(number: int) -> tuple[np.ndarray, np.ndarray]:
+        system, path = file_system(paths[number])
+        with system.open_input_file(path) as file:
+            runs = pq.read_table(file, filters=[("_group", "=", group)], coerce_int96_timestamp_unit="us")
+        return runs["value"].to_numpy(), np.cumsum(runs["n"].to_numpy())
+
+    def pick(number: int, places: np.ndarray) -> np.ndarray:
+        values, ends = page(number)
+        return values[np.searchsorted(ends, places, "right")]
+
+    return StoredValues(_Source(sum(sizes), _paged(sizes, pick), at_once, ascends=True))
 
 
 class StoredValues(NDArrayOperatorsMixin):
-    """A read-only, one-dimensional array of a group's real values, which stay in storage until they are used.
+    """A one-dimensional array of a group's real values, which stay in storage until they are used.
+
+    These take bounded memory, and may be combined freely:
 
-    ``len``, indexing, slicing, iteration and ``np.sort`` take bounded memory, and so do the plain forms of sum, mean,
-    var, std, min, max, median, quantile and percentile. Anything else loads the stretch that it is applied to, and is
-    then answered by NumPy. A slice of up to ``at_once`` values is an ordinary array.
+    * ``len``, iteration, slices, lists of positions and masks;
+    * arithmetic, comparisons, NumPy's other universal functions, where, clip, round, diff and astype;
+    * the plain forms of sum, mean, var, std, min, max, ptp, argmin, argmax, any, all, count_nonzero, median, quantile,
+      percentile, histogram and unique, and on values that are still in order, of sort and searchsorted.
+
+    Anything else loads the array that it is applied to, and is then answered by NumPy. The group itself is read-only,
+    and its short slices are ordinary arrays. An array that is computed from it may be changed, which loads it too.
     """
 
     ndim = 1
 
-    def __init__(self, pages: Pages, at_once: int, places: range | None = None) -> None:
-        self._pages, self._at_once, self._places = pages, at_once, places or range(len(pages))
-        self.size, self.shape = len(self), (len(self),)
+    def __init__(self, source: _Source, places: range | None = None) -> None:
+        self._source, self._places = source, places or range(source.size)
+        self.size, self.shape, self.dtype, self.itemsize = len(self), (len(self),), source.dtype, source.dtype.itemsize
+
+    def _take(self, positions: np.ndarray) -> np.ndarray:
+        """The values as they were computed, whatever has been written to a loaded copy since."""
+        return self._source.take(self._places.start + self._places.step * positions)
+
+    def _chunk(self, number: int) -> np.ndarray:
+        start = number * self._source.at_once
+        return self._take(np.arange(start, min(start + self._source.at_once, len(self))))
+
+    def _chunks(self) -> Iterator[np.ndarray]:
+        return map(self._chunk, range(-(-len(self) // self._source.at_once)))
 
     def __len__(self) -> int:
         return len(self._places)
 
     def __bool__(self) -> bool:
-        return bool(self[:2])
+        return bool(self[[0, -1][: len(self)]])
 
-    def __getitem__(self, index: object) -> object:
-        if isinstance(index, (int, np.integer)):
-            return self._pages.take(np.array([self._places[index]]))[0]
-        if not isinstance(index, slice):
-            return np.asarray(self)[_loaded(index)]
-        places = self._places[index]
-        if len(places) > max(self._at_once, 2):
-            return StoredValues(self._pages, self._at_once, places)
-        return self._pages.take(np.arange(places.start, places.stop, places.step)) if places else self[:1][:0]
+    def __iter__(self) -> Iterator:
+        for position, value in enumerate(chain.from_iterable(self._chunks())):
+            yield value if self._source.loaded is None else self[position]
 
-    def _chunks(self) -> Iterator[np.ndarray]:
-        return (self[start : start + self._at_once] for start in range(0, len(self), self._at_once))
+    def __reversed__(self) -> Iterator:
+        return iter(self[::-1])
 
-    def __iter__(self) -> Iterator:
-        return chain.from_iterable(self._chunks())
+    def __getitem__(self, index: object) -> object:
+        if not _is_stored(self):
+            return np.asarray(self)[_loaded(index)]
+        if isinstance(index, (int, np.integer)):
+            return self._source.take(np.array([self._places[index]]))[0]
+        if isinstance(index, slice):
+            if not (places := self._places[index]):
+                return np.empty(0, self.dtype)
+            part = StoredValues(self._source, places)
+            return part if self._source.steps or len(part) > self._source.at_once else np.asarray(part)
+        if _is_stored(index) and index.dtype == bool and len(index) == len(self):
+            return _filtered(self, index)
+        if isinstance(index, (list, np.ndarray)) and (wanted := np.asarray(index)).dtype == np.int64 and wanted.size:
+            if wanted.min() < -len(self) or wanted.max() >= len(self):
+                raise IndexError(f"an index is out of bounds for {len(self)} values")
+            distinct, inverse = np.unique(wanted % len(self), return_inverse=True)
+            return self._take(distinct)[inverse.reshape(wanted.shape)]
+        return np.asarray(self)[_loaded(index)]
+
+    def __setitem__(self, index: object, value: object) -> None:
+        np.asarray(self)[_loaded(index)] = _loaded(value)
 
     def __array__(self, dtype: np.dtype | None = None, copy: bool | None = None) -> np.ndarray:
-        values = np.concatenate(list(self._chunks()), dtype=dtype, casting="unsafe")
-        return values if copy else _read_only(values)
+        source = self._source
+        if not source.steps:
+            values = np.concatenate(list(self._chunks()), dtype=dtype, casting="unsafe")
+            # A change to a loaded stretch would not reach the group, so it must fail instead.
+            values.flags.writeable = bool(copy) or values.dtype != self.dtype
+            return values
+        if source.loaded is None:
+            source.loaded = np.concatenate(list(StoredValues(source)._chunks()))
+        view = source.loaded[self._places.start :: self._places.step][: len(self)]
+        return view.astype(self.dtype if dtype is None else dtype, copy=bool(copy))
+
+    def __copy__(self) -> StoredValues | np.ndarray:
+        return _mapped(np.copy, self)
 
     def __array_ufunc__(self, ufunc: np.ufunc, method: str, *inputs: object, **options: object) -> object:
+        if method == "__call__" and ufunc.nout == 1 and not ufunc.signature and not options:
+            return _mapped(ufunc, *inputs)
         return getattr(ufunc, method)(*_loaded(inputs), **{name: _loaded(value) for name, value in options.items()})
 
     def __array_function__(self, function: Callable, types: tuple, args: tuple, options: dict) -> object:
-        figure, positional, keywords = _FIGURES.get(function.__name__, (None, 0, set()))
-        plain = len(args) == positional > 0 and args[0] is self and set(options) <= keywords
-        if plain and (self.dtype.kind in "if" or function in (np.min, np.max, np.sort)):
-            return figure(*args, **options)
+        form, kinds = _FORMS.get(function, (None, ""))
+        if args and _is_stored(args[0]) and args[0].dtype.kind in kinds and _accepts(form, args, options):
+            if (result := form(*args, **options)) is not NotImplemented:
+                return result
         return function(*_loaded(args), **{name: _loaded(value) for name, value in options.items()})
 
     def __getattr__(self, name: str) -> object:
         if name.startswith("_") or not hasattr(np.ndarray, name):
             raise AttributeError(name)
-        if name in ("sum", "mean", "var", "std", "min", "max"):
-            return lambda *args, **options: getattr(np, name)(self, *args, **options)
-        if name == "sort" and self._places.step > 0:
+        if name == "sort" and _ascends(self):
             return lambda *args, **options: None
-        return getattr(self[:0] if name in ("dtype", "itemsize") else _loaded(self), name)
+        if name != "sort" and getattr(np, name, None) in _FORMS:
+            return partial(_clip if name == "clip" else getattr(np, name), self)
+        return getattr(np.asarray(self), name)
+
+    def astype(self, dtype: object, *args: object, **options: object) -> StoredValues | np.ndarray:
+        """The values as another type. Texts are converted at once, since any one of them may not fit."""
+        if args or options or self.dtype.kind not in _NUMBERS_AND_TIMES:
+            return np.asarray(self).astype(dtype, *args, **options)
+        return _mapped(lambda chunk: chunk.astype(dtype), self)
+
+
+def _is_stored(argument: object) -> bool:
+    return isinstance(argument, StoredValues) and argument._source.loaded is None
+
+
+def _ascends(values: StoredValues) -> bool:
+    return _is_stored(values) and values._source.ascends and values._places.step > 0
+
 
+def _loaded(argument: object) -> object:
+    if type(argument) in (list, tuple):
+        return type(argument)(map(_loaded, argument))
+    return np.asarray(argument) if isinstance(argument, StoredValues) else argument
+
+
+def _accepts(function: Callable, args: tuple, options: dict) -> bool:
+    try:
+        inspect.signature(function).bind(*args, **options)
+    except TypeError:
+        return False
+    return True
+
+
+def _mapped(function: Callable, *operands: object) -> StoredValues | np.ndarray:
+    """A function that works value by value, on single numbers and stored arrays of one length. Others are loaded."""
+    arrays, on_faults = [own for own in operands if own is not None and not np.isscalar(own)], np.geterr()
+
+    def take(places: np.ndarray) -> np.ndarray:
+        with np.errstate(**on_faults):
+            return function(*[own._take(places) if isinstance(own, StoredValues) else own for own in operands])
+
+    if all(map(_is_stored, arrays)) and len(set(map(len, arrays))) == 1 and "raise" not in on_faults.values():
+        steps = 1 + sum(own._source.steps for own in arrays)
+        source = replace(arrays[0]._source, size=len(arrays[0]), take=take, ascends=False, steps=steps)
+        if steps <= _MOST_STEPS and source.dtype.kind in _NUMBERS_AND_TIMES:
+            return StoredValues(source)
+    return function(*_loaded(operands))
+
+
+def _filtered(values: StoredValues, mask: StoredValues) -> StoredValues | np.ndarray:
+    """One pass counts what the mask keeps of each stretch. A short result is an ordinary array."""
+    sizes = [int(np.count_nonzero(chunk)) for chunk in mask._chunks()]
+    kept = lru_cache(maxsize=1)(lambda number: values._chunk(number)[mask._chunk(number)])
+    size, take = sum(sizes), _paged(sizes, lambda number, places: kept(number)[places])
+    if size <= values._source.at_once:
+        return take(np.arange(size)) if size else np.empty(0, values.dtype)
+    steps = 1 + values._source.steps + mask._source.steps
+    return StoredValues(replace(values._source, size=size, take=take, ascends=_ascends(values), steps=steps))
+
+
+def _clip(values: StoredValues, min: object = None, max: object = None, *args: object, **options: object) -> object:
+    if args or options:
+        return np.clip(values, min, max, *args, **options)
+    return _mapped(np.clip, values, min, max)
+
+
+def _where(mask: StoredValues, *choices: object) -> object:
+    return _mapped(np.where, mask, *choices) if choices else NotImplemented
 
-def _ascending(values: StoredValues) -> StoredValues | np.ndarray:
-    return values if values._places.step > 0 else values[::-1]
 
+def _sorted(values: StoredValues) -> object:
+    if values._source.steps:
+        if not _ascends(values):
+            return NotImplemented
+        return StoredValues(replace(values._source, size=len(values), take=values._take))
+    return values if _ascends(values) else values[::-1]
 
-def _mean(values: StoredValues) -> float:
+
+def _insertion_point(values: StoredValues, v: object, side: str = "left") -> object:
+    search = {"left": bisect.bisect_left, "right": bisect.bisect_right}.get(side)
+    return np.int64(search(values, v)) if search and _ascends(values) and np.isscalar(v) and v == v else NotImplemented
+
+
+def _combined(per_chunk: Callable, overall: Callable | None = None) -> Callable[[StoredValues], object]:
+    return lambda values: (overall or per_chunk)(np.array([per_chunk(chunk) for chunk in values._chunks()]))
+
+
+def _place_of_extreme(choose: Callable, values: StoredValues) -> np.int64:
+    places, extremes = zip(*[(place := choose(chunk), chunk[[place]]) for chunk in values._chunks()])
+    number = choose(np.concatenate(extremes))
+    return number * values._source.at_once + places[number]
+
+
+def _extreme(choose: Callable, values: StoredValues) -> object:
+    if values._source.ascends:
+        ends = values[[0, -1]]
+        return ends[choose(ends)]
+    return values[_place_of_extreme(choose, values)]
+
+
+def _mean(values: StoredValues) -> float | np.timedelta64:
+    if values.dtype.kind == "m":
+        return values.sum() / len(values)
     return np.sum([chunk.sum(dtype=float) for chunk in values._chunks()]) / len(values)
 
 
-def _variance(values: StoredValues, ddof: int = 0) -> float:
+def _variance(values: StoredValues, *, ddof: int = 0) -> float:
     mean = _mean(values)
     return np.sum([np.square(chunk - mean).sum() for chunk in values._chunks()]) / max(len(values) - ddof, 0)
 
 
-def _quantile(values: StoredValues, shares: float | Sequence[float]) -> float | np.ndarray:
+def _ranked(values: StoredValues | np.ndarray, rank: int) -> object:
+    """The value that sorting would put at a place. Each step keeps only what lies between two of many pivots."""
+    if not _is_stored(values):
+        return np.partition(values, rank)[rank]
+    if values._source.ascends:
+        return values[rank if _ascends(values) else -1 - rank]
+    pivots = np.unique(values[np.linspace(0, len(values) - 1, min(_PIVOTS, values._source.at_once), dtype=np.int64)])
+    # Odd cells hold the values that equal a pivot, and even ones those between two.
+    cells = _mapped(lambda chunk: pivots.searchsorted(chunk) + pivots.searchsorted(chunk, "right"), values)
+    numbers, sizes = np.unique(cells, return_counts=True)
+    found = np.searchsorted(sizes.cumsum(), rank, "right")
+    if numbers[found] % 2:
+        return pivots[numbers[found] // 2]
+    return _ranked(values[cells == numbers[found]], rank - sizes[:found].sum())
+
+
+def _has_nan(values: StoredValues) -> bool:
+    return not values._source.ascends and np.isnan(values).any()
+
+
+def _median(values: StoredValues) -> float:
+    middle = {(len(values) - 1) // 2, len(values) // 2}
+    return values.max() if _has_nan(values) else np.mean([_ranked(values, rank) for rank in middle])
+
+
+def _quantile(values: StoredValues, q: float | Sequence[float]) -> float | np.ndarray:
+    undefined = _has_nan(values)
+
     def between_neighbours(share: float) -> float:
         if not 0 <= share <= 1:
             raise ValueError("quantiles must lie between 0 and 1")
         below, fraction = divmod(share * (len(values) - 1), 1)
-        return np.quantile(_ascending(values)[int(below) : int(below) + 2], fraction)
-
-    return np.vectorize(between_neighbours, [float])(shares)[()]
-
-
-# By NumPy's name: the form in bounded memory, its number of positional arguments, and the keywords that it knows.
-_FIGURES = {
-    "sort": (_ascending, 1, set()),
-    "min": (lambda values: _ascending(values)[0], 1, set()),
-    "max": (lambda values: _ascending(values)[-1], 1, set()),
-    "sum": (lambda values: np.sum([chunk.sum() for chunk in values._chunks()]), 1, set()),
-    "mean": (_mean, 1, set()),
-    "var": (_variance, 1, {"ddof"}),
-    "std": (lambda values, ddof=0: np.sqrt(_variance(values, ddof)), 1, {"ddof"}),
-    "median": (lambda values: _quantile(values, 0.5), 1, set()),
-    "quantile": (_quantile, 2, set()),
-    "percentile": (lambda values, percents: _quantile(values, np.divide(percents, 100)), 2, set()),
+        neighbours = range(len(values))[int(below) : int(below) + 2]
+        return np.nan if undefined else np.quantile([_ranked(values, rank) for rank in neighbours], fraction)
+
+    return np.vectorize(between_neighbours, [float])(q)[()]
+
+
+def _histogram(values: StoredValues, bins: object = 10, range: tuple[float, float] | None = None) -> object:
+    if isinstance(bins, str):
+        return NotImplemented
+    edges = np.histogram_bin_edges([values.min(), values.max()], bins, range)
+    return sum(np.histogram(chunk, edges)[0] for chunk in values._chunks()), edges
+
+
+def _unique(values: StoredValues, *, return_counts: bool = False) -> object:
+    """Memory follows the number of distinct values, since the tallies are merged whenever they have doubled."""
+
+    def merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        found, counts = map(np.concatenate, zip(*tallies))
+        distinct, inverse = np.unique(found, return_inverse=True)
+        return distinct, np.bincount(inverse, counts).astype(np.int64)
+
+    tallies = []
+    for chunk in values._chunks():
+        tallies.append(np.unique(chunk, return_counts=True))
+        if sum(len(counts) for _, counts in tallies) > 2 * len(tallies[0][1]):
+            tallies = [merged(tallies)]
+    return merged(tallies) if return_counts else merged(tallies)[0]
+
+
+# NumPy's functions that have a form in bounded memory, and the kinds of values that it serves. A call that the form's
+# signature does not cover, or that it answers with NotImplemented, goes to NumPy.
+_FORMS = {
+    np.sort: (_sorted, _ANY),
+    np.searchsorted: (_insertion_point, _ANY),
+    np.where: (_where, "b"),
+    np.clip: (lambda values, a_min, a_max: _mapped(np.clip, values, a_min, a_max), _NUMBERS),
+    np.round: (lambda values, decimals=0: _mapped(np.round, values, decimals), _NUMBERS),
+    np.diff: (lambda values: values[1:] - values[:-1], "ifmM"),
+    np.min: (partial(_extreme, np.argmin), _ANY),
+    np.max: (partial(_extreme, np.argmax), _ANY),
+    np.ptp: (lambda values: values.max() - values.min(), "ifmM"),
+    np.argmin: (partial(_place_of_extreme, np.argmin), _ANY),
+    np.argmax: (partial(_place_of_extreme, np.argmax), _ANY),
+    np.any: (_combined(np.any), _NUMBERS),
+    np.all: (_combined(np.all), _NUMBERS),
+    np.count_nonzero: (_combined(np.count_nonzero, np.sum), _NUMBERS),
+    np.sum: (_combined(np.sum), "bifm"),
+    np.mean: (_mean, "bifm"),
+    np.var: (_variance, _NUMBERS),
+    np.std: (lambda values, *, ddof=0: np.sqrt(_variance(values, ddof=ddof)), _NUMBERS),
+    np.median: (_median, "ifm"),
+    np.quantile: (_quantile, "if"),
+    np.percentile: (lambda values, q: _quantile(values, np.divide(q, 100)), "if"),
+    np.histogram: (_histogram, "if"),
+    np.unique: (_unique, _ANY),
 }

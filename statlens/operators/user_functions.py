@@ -5,8 +5,8 @@ numbers as int64, other numbers as float64, times as datetime64, and texts as ob
 reduces the rows to distinct values and their counts, so a large group does not flood the shuffle.
 
 A group that would take more than ``memory_bytes`` is not gathered at all. Many tasks sort it into the shared folder,
-and the function gets :class:`StoredValues`, a read-only array that fetches what is used. Where partial results can be
-merged, a :class:`Reducer` needs neither sorting nor storage.
+and the function gets :class:`StoredValues`, a read-only array that fetches what is used and computes a stretch at a
+time. Where partial results can be merged, a :class:`Reducer` needs neither sorting nor storage.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from statlens.functions.columns import ColumnLike, Names, column, columns, finit
 from statlens.operators.grouping import grouped
 from statlens.operators.joins import join_on, lookup_join
 from statlens.operators.sizing import Sized, materialize
-from statlens.operators.stored_values import Pages, StoredValues
+from statlens.operators.stored_values import StoredValues, stored_group
 from statlens.session import scratch_folder, shuffle_partitions
 
 MEMORY_BYTES = 64 * 2**20
@@ -82,7 +82,7 @@ def _whole_groups(
         return pa.array(list(map(function, groups)), layout, from_pandas=True)
 
     def on_stored(*fields: pa.Array) -> pa.Array:
-        groups = (StoredValues(Pages(*own), at_once) for own in zip(*[field.to_pylist() for field in fields]))
+        groups = (stored_group(*own, at_once) for own in zip(*[field.to_pylist() for field in fields]))
         return pa.array(list(map(function, groups)), layout, from_pandas=True)
 
     runs = materialize(rows.groupBy(*keys, "_value").agg(F.count("*").alias("_n"))).df
@@ -134,6 +134,8 @@ def _merged(rows: DataFrame, keys: list[str], reducers: Mapping[str, Reducer]) -
 
 
 def _plain(result: object) -> object:
+    if isinstance(result, StoredValues):
+        return result[np.arange(len(result))]
     return result.item() if isinstance(result, np.generic) else result
 
 

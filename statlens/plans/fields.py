@@ -254,9 +254,8 @@ def _tenth_means(values: np.ndarray) -> Iterator[tuple[int, int, float]]:
             yield position, len(values), values[start:end].mean()
 
 
-def _longest_gap(times: np.ndarray, stretch: int = 2**16) -> float | None:
-    gaps = (np.diff(times[start : start + stretch + 1]).max() for start in range(0, len(times) - 1, stretch))
-    return max((gap / np.timedelta64(1, "s") for gap in gaps), default=None)
+def _longest_gap(times: np.ndarray) -> float | None:
+    return np.diff(times).max() / np.timedelta64(1, "s") if len(times) > 1 else None
 
 
 def _middle(texts: np.ndarray) -> str:
@@ -280,3 +279,29 @@ def user_function_airport_report(spark: SparkSession, data_dir: str, memory_byte
     results = concurrently(spark, lambda work: work(), statistics.values())
     report = append_labelled(dict(zip(statistics, results)), "statistic")
     return report.fillna({"position": 1}).select("origin", "statistic", "position", "n", "number_value", "text_value")
+
+
+def _inside_fences(values: np.ndarray) -> np.ndarray:
+    low, high = np.percentile(values, [25, 75])
+    return values[(values >= low - 1.5 * (high - low)) & (values <= high + 1.5 * (high - low))]
+
+
+def robust_delay_spread(spark: SparkSession, data_dir: str, memory_bytes: int = MEMORY_BYTES) -> DataFrame:
+    """Per carrier, figures of the arrival delay that a few very late flights cannot distort.
+
+    They are the median absolute deviation from the median, the mean after clipping to the 5th and 95th percentile,
+    and the share and mean of the delays inside the box plot's fences. Each is an ordinary NumPy formula, which runs in
+    bounded memory also for a carrier whose values exceed ``memory_bytes``.
+    """
+    return reduce_groups(
+        read_table(spark, data_dir, "flights"),
+        "arr_delay",
+        by="carrier",
+        returns={"n": "bigint"},
+        memory_bytes=memory_bytes,
+        n=len,
+        median_deviation=lambda delays: np.median(np.abs(delays - np.median(delays))),
+        winsorised_mean=lambda delays: np.clip(delays, *np.percentile(delays, [5, 95])).mean(),
+        usual_share=lambda delays: len(_inside_fences(delays)) / len(delays),
+        usual_mean=lambda delays: _inside_fences(delays).mean(),
+    )

@@ -129,6 +129,17 @@ def test_the_airport_report_on_groups_beyond_memory(spark, sample_dir):
     assert_rows(fields.user_function_airport_report(spark, sample_dir, memory_bytes=8000), expected)
 
 
+def test_formulas_with_arithmetic_and_masks_on_groups_beyond_memory(spark, sample_dir):
+    expected = []
+    for carrier, own in frame(sample_dir, "flights").dropna(subset="arr_delay").groupby("carrier", dropna=False):
+        delays = own.arr_delay
+        least, low, middle, high, most = delays.quantile([0.05, 0.25, 0.5, 0.75, 0.95])
+        usual = delays.between(2.5 * low - 1.5 * high, 2.5 * high - 1.5 * low)
+        spread = [(delays - middle).abs().median(), delays.clip(least, most).mean(), usual.mean(), delays[usual].mean()]
+        expected.append((None if pd.isna(carrier) else carrier, len(delays), *spread))
+    assert_rows(fields.robust_delay_spread(spark, sample_dir, memory_bytes=3000), expected)
+
+
 def test_a_reducer_needs_a_merge():
     with pytest.raises(TypeError):
         Reducer(np.mean)
