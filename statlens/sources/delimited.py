@@ -25,7 +25,8 @@ _GUESSES = (T.BooleanType(), T.IntegerType(), T.LongType(), T.DoubleType())
 class Dialect:
     """How fields are written. They may be double-quoted, with doubled quotes inside.
 
-    Only in a ``multiline`` dialect may a quoted field span lines. There, a stray quote spoils all up to the next one.
+    Only in a ``multiline`` dialect may a quoted field span lines. A quote inside an unquoted field, such as an inch
+    mark, opens nothing, so it spoils only its own record.
     """
 
     separator: str = ","
@@ -117,5 +118,6 @@ def read_delimited(
 
     A file of more than ``split_bytes`` is read in parts, and a quoted field across their border stays whole.
     """
-    lines = read_lines(spark, folder, pattern, lone_cr=False, quotes=dialect.multiline, split_bytes=split_bytes)
+    separator = dialect.separator if dialect.multiline else None
+    lines = read_lines(spark, folder, pattern, lone_cr=False, field_separator=separator, split_bytes=split_bytes)
     return parse_delimited(lines, schema, dialect)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import math
 import posixpath
 import uuid
@@ -23,7 +24,9 @@ from statlens.functions.columns import formulas
 from statlens.operators.joins import lookup_join
 from statlens.operators.ordering import group_sum, ordered_scan, running_sum
 from statlens.operators.sizing import checkpointed, materialize
-from statlens.sources.ranges import QUOTE, SEPARATOR, Framing, Range, Ranges, chunks, file_system, marks
+from statlens.sources.ranges import (
+    END_QUOTE, QUOTE, SEPARATOR, Framing, Range, Ranges, chunks, file_system, marks, repeats_before,
+)
 from statlens.sources.versions import make_folder
 
 SPLIT_BYTES = 8 * 2**20
@@ -89,11 +92,37 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return Folder.open(spark, folder, pattern, math.inf).small
 
 
-def _line_ends(lone_cr: bool, quotes: bool) -> Framing:
+def _byte_at(file: pa.NativeFile, position: int) -> bytes:
+    return file.read_at(1, position) if position < file.size() else b""
+
+
+def _field_quotes(data: bytes, file: pa.NativeFile, start: int, openers: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The places and meanings of the quotes that matter: the last of every run of an odd number of them.
+
+    Only a run at the start of a field, which is behind one of the ``openers``, can open quotes.
+    """
+    earlier, width = repeats_before(file, start, b'"'), max(map(len, openers))
+    lead = b"".join(chunks(file, max(start - earlier - width, 0), start - earlier)).rjust(width, b"\n")
+    lead += b'"' * (earlier % 2)
+    text = np.frombuffer(lead + data + _byte_at(file, start + len(data)), np.uint8)
+    firsts, ends = np.flatnonzero(np.diff(text == ord('"'), prepend=False, append=False)).reshape(-1, 2).T
+    places = ends - 1 - len(lead)
+    chosen = ((ends - firsts) % 2 == 1) & (places >= 0) & (places < len(data))
+    before = text[firsts[chosen, None] + np.arange(-width, 0)]
+    opens = [(before[:, -len(opener) :] == list(opener)).all(axis=1) for opener in openers]
+    return places[chosen], np.where(np.any(opens, axis=0), QUOTE, END_QUOTE)
+
+
+def _line_ends(lone_cr: bool, field_separator: str | None) -> Framing:
+    breaks = "\n\r" if lone_cr else "\n"
+
     def mark(data: bytes, file: pa.NativeFile, start: int) -> np.ndarray:
-        marked = marks(data, {"\n": SEPARATOR, "\r": SEPARATOR * lone_cr, '"': QUOTE * quotes})
+        marked = marks(data, dict.fromkeys(breaks, SEPARATOR))
+        if field_separator:
+            openers = [codecs.BOM_UTF8, *map(str.encode, [*breaks, field_separator])]
+            marked.put(*_field_quotes(data, file, start, openers))
         if lone_cr:
-            following = data[1:] + b"".join(chunks(file, start + len(data), min(start + len(data) + 1, file.size())))
+            following = data[1:] + _byte_at(file, start + len(data))
             before_feeds = np.flatnonzero(np.frombuffer(following, np.uint8) == ord("\n"))
             marked[before_feeds[np.frombuffer(data, np.uint8)[before_feeds] == ord("\r")]] = 0
         return marked
@@ -122,16 +151,16 @@ def read_lines(
     pattern: str = "*",
     *,
     lone_cr: bool = True,
-    quotes: bool = False,
+    field_separator: str | None = None,
     split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The lines of all UTF-8 files under a folder as ``(path, line_no, line)``, numbered from 1 within each file.
 
-    A line ends at LF, at CRLF and, with ``lone_cr``, at a CR on its own. With ``quotes``, a break that follows an odd
-    number of double quotes belongs to its line. A file of more than ``split_bytes`` is read in parts of that size,
-    which gives the same lines and numbers. No line is shuffled.
+    A line ends at LF, at CRLF and, with ``lone_cr``, at a CR on its own. With a ``field_separator``, lines hold fields,
+    and a break inside a field that begins with a double quote belongs to its line. A file of more than ``split_bytes``
+    is read in parts of that size, which gives the same lines and numbers. No line is shuffled.
     """
-    framing = _line_ends(lone_cr, quotes)
+    framing = _line_ends(lone_cr, field_separator)
 
     def of_whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, content in (file for batch in batches for file in zip(batch["path"], batch["content"])):
@@ -141,7 +170,7 @@ def read_lines(
 
     def of_small(files: DataFrame) -> DataFrame:
         files, line_break = files.where("length > 0"), r"\r\n|\n|\r" if lone_cr else r"\r\n|\n"
-        if quotes:
+        if field_separator:
             return decoded(files.mapInArrow(of_whole_files, _LINES))
         lines = F.split(F.regexp_replace(F.col("content").cast("string"), rf"(?:{line_break})\z", ""), line_break)
         return files.select("path", F.posexplode(lines)).selectExpr("path", "pos + 1L AS line_no", "col AS line")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from statlens.sources.folders import Folder, Records
-from statlens.sources.ranges import CLOSING, OPENING, QUOTE, SEPARATOR, Framing, Range, marks
+from statlens.sources.ranges import CLOSING, OPENING, QUOTE, SEPARATOR, Framing, Range, marks, repeats_before
 
 _FAULTS = (ValueError, RecursionError)
 _BEFORE_ELEMENTS = re.compile(r"[ \t\n\r]*\[[ \t\n\r]*(\][ \t\n\r]*\Z)?")
@@ -49,13 +49,7 @@ def _elements(content: bytes) -> Iterator[object]:
 
 def _structure(data: bytes, file: pa.NativeFile, start: int) -> np.ndarray:
     """The meaning of each byte. A quote behind an odd number of backslashes has none."""
-    backslashes = 0
-    while size := min(start - backslashes, 64 + backslashes, 2**20):
-        rest = len(file.read_at(size, start - backslashes - size).rstrip(b"\\"))
-        backslashes += size - rest
-        if rest:
-            break
-    pending = b"\\" * (backslashes % 2)
+    pending = b"\\" * (repeats_before(file, start, b"\\") % 2)
     return marks((pending + data).replace(b"\\\\", b"  ").replace(b'\\"', b"  "), _STRUCTURE)[len(pending) :]
 
 

@@ -24,14 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statlens.operators.ordering import expand_ranges, group_sum, ordered_scan, running_sum
+from statlens.operators.ordering import expand_ranges, group_sum, ordered_scan, previous, running_max, running_sum
 from statlens.operators.sizing import materialize
 
 # A record must fit into a task's memory. One that is longer than this most likely began with a stray quote.
 LONGEST_RECORD = 2**30
 
-# What a byte means for the borders of records; all others are 0.
-SEPARATOR, QUOTE, OPENING, CLOSING = 1, 2, 3, 4
+# What a byte means for the borders of records; all others are 0. An END_QUOTE may close quotes but never opens any.
+SEPARATOR, QUOTE, END_QUOTE, OPENING, CLOSING = 1, 2, 3, 4, 5
 
 # One row of :class:`Ranges`, inside a task.
 Range = SimpleNamespace
@@ -53,6 +53,17 @@ def chunks(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
         start, size = start + len(chunk), min(2 * size, _LARGEST_CHUNK)
 
 
+def repeats_before(file: pa.NativeFile, position: int, byte: bytes) -> int:
+    """How many times in a row a byte stands right before a position."""
+    count = 0
+    while size := min(position - count, 64 + count, _LARGEST_CHUNK):
+        rest = len(file.read_at(size, position - count - size).rstrip(byte))
+        count += size - rest
+        if rest:
+            break
+    return count
+
+
 @dataclass(frozen=True)
 class Ranges:
     """Byte ranges as rows of at least (path, length, start, end), and the number of tasks that should read them."""
@@ -105,6 +116,8 @@ class Framing:
         places = np.flatnonzero(marked)
         kinds = marked[places]
         inside = np.logical_xor.accumulate(np.append(quoted, kinds == QUOTE))
+        if len(ends := np.flatnonzero(kinds == END_QUOTE) + 1):
+            inside[ends[0] :] ^= np.repeat(inside[ends], np.diff(ends, append=len(inside)))
         kinds = kinds * ~inside[1:]
         depths = np.cumsum(np.append(depth, (kinds == OPENING).astype(np.int8) - (kinds == CLOSING)))
         return places[(kinds == SEPARATOR) & (depths[1:] == self.depth)], bool(inside[-1]), int(depths[-1])
@@ -112,19 +125,25 @@ class Framing:
     def located(self, ranges: Ranges) -> Ranges:
         """Add the state at each range's start, and whether its file closes all its quotes and brackets.
 
-        The columns are quoted, depth, balanced, and for framings without brackets the ``separators`` so far.
+        The columns are quoted, depth, for framings without end quotes ``balanced``, and for those without brackets the
+        ``separators`` so far.
         """
 
         def summarise(file: pa.NativeFile, part: Range) -> Iterator[pa.RecordBatch]:
             marked = self.mark(file.read_at(part.end - part.start, part.start), file, part.start)
-            separators, (flips, _), climbs = zip(*[self._scan(marked, quoted, 0) for quoted in (False, True)])
-            summary = {"flips": int(flips), "climbs": climbs, "counts": list(map(len, separators))}
-            yield pa.RecordBatch.from_pylist([vars(part) | summary])
+            separators, after, climbs = zip(*[self._scan(marked, quoted, 0) for quoted in (False, True)])
+            quotes = {"flips": int(after[0]), "settles": after[0] == after[1]}
+            totals = {"climbs": climbs, "counts": list(map(len, separators))}
+            yield pa.RecordBatch.from_pylist([vars(part) | quotes | totals])
 
-        added = T.StructType.fromDDL("flips bigint, climbs array<bigint>, counts array<bigint>")
+        added = T.StructType.fromDDL("flips bigint, settles boolean, climbs array<bigint>, counts array<bigint>")
         summaries = materialize(ranges.read(summarise, T.StructType([*ranges.df.schema, *added])))
-        quotes = ordered_scan(summaries, ["start"], "path", flipped=running_sum("flips"), all_flips=group_sum("flips"))
-        quotes = quotes.selectExpr("*", "(flipped - flips) % 2 = 1 AS quoted")
+        # A range that ends in the same state however it began settles the matter, so flips count from the last such.
+        flips = {"flipped": running_sum("flips"), "all_flips": group_sum("flips")}
+        settled = previous(F.expr("if(settles, flips, NULL)"))
+        quotes = summaries.reduced(ordered_scan(summaries, ["start"], "path", **flips, settled=settled))
+        quotes = ordered_scan(quotes, ["start"], "path", outdated=running_max(F.expr("flipped - flips - settled")))
+        quotes = quotes.selectExpr("*", "(flipped - flips - coalesce(outdated, 0)) % 2 = 1 AS quoted")
         chosen = quotes.selectExpr("*", "climbs[int(quoted)] AS climb", "counts[int(quoted)] AS count")
         totals = {"climbed": running_sum("climb"), "all_climbs": group_sum("climb"), "counted": running_sum("count")}
         located = ordered_scan(summaries.reduced(chosen), ["start"], "path", **totals).selectExpr(

@@ -5,7 +5,8 @@ so a cut-off delivery is never half loaded.
 
 A large file is cut where the text looks like the start of a record, and each part is parsed between the file's own
 prolog and a closing root tag. A cut inside a comment, a CDATA section or another element leaves the part before it
-ill-formed. So the cuts were right up to the first part that fails, and from there the file is read on in one piece.
+ill-formed. Such a part is read again together with the following ones, up to the first cut that lies directly under
+the root. All parts beyond that cut keep their rows, so the repair is as parallel as the first reading.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from statlens.functions.columns import column
 from statlens.functions.parsing import parse_as
 from statlens.operators.joins import lookup_join
-from statlens.operators.sizing import materialize
+from statlens.operators.sizing import checkpointed, materialize
 from statlens.sources.folders import Folder, Records
 from statlens.sources.ranges import Range, Ranges, chunks
 
@@ -72,16 +73,85 @@ def _search(file: pa.NativeFile, pattern: re.Pattern, start: int, end: int) -> i
     return end
 
 
-def _as_document(file: pa.NativeFile, part: Range, tag: str, encoding: str | None) -> Iterable[bytes] | None:
-    """The records that seem to start in a range, as a document of their own."""
-    pattern = re.compile(rb"<(?:[\w.-]{1,64}:)?%s[\s/>]" % re.escape(tag.rpartition("}")[2].encode()))
-    root, first_child = _first_tags(file, encoding)
-    start = _search(file, pattern, max(part.start, first_child), part.end) if part.start else 0
-    if start == part.end:
-        return None
-    end = _search(file, pattern, max(part.end, first_child), part.length)
-    name = re.search(rb"<([^\s/>]*)", file.read_at(_LONGEST_NAME, root))[1] if end < part.length else None
-    return chain(chunks(file, 0, min(start, first_child)), chunks(file, start, end), [b"</%s>" % name] if name else [])
+class _Part:
+    """The records that seem to start in a range of a file."""
+
+    def __init__(self, file: pa.NativeFile, part: Range, tag: str, encoding: str | None) -> None:
+        self._file, self._range, self._encoding = file, part, encoding
+        self._pattern = re.compile(rb"<(?:[\w.-]{1,64}:)?%s[\s/>]" % re.escape(tag.rpartition("}")[2].encode()))
+        self._root, self._first_child = _first_tags(file, encoding)
+        self._start = self._cut(part.start, part.end) if part.start else 0
+        self._prolog = min(self._start, self._first_child)
+
+    def _cut(self, border: int, end: int) -> int:
+        return _search(self._file, self._pattern, max(border, self._first_child), end)
+
+    def _up_to(self, end: int) -> Iterator[bytes]:
+        return chain(chunks(self._file, 0, self._prolog), chunks(self._file, self._start, end))
+
+    def as_document(self) -> Iterable[bytes] | None:
+        """The records as a document of their own, if there are any."""
+        if self._start == self._range.end:
+            return None
+        if (end := self._cut(self._range.end, self._range.length)) == self._range.length:
+            return self._up_to(end)
+        name = re.search(rb"<([^\s/>]*)", self._file.read_at(_LONGEST_NAME, self._root))[1]
+        return chain(self._up_to(end), [b"</%s>" % name])
+
+    def sound_end(self) -> int:
+        """The first border from the range's own end on whose cut is the start of a child of the root."""
+        border, length, step = self._range.end, self._range.length, self._range.end - self._range.start
+        cut = self._cut(border, length)
+        for place in _child_starts(self._up_to(length), self._encoding):
+            child = place + self._start - self._prolog
+            while cut < child:
+                border = (cut // step + 1) * step
+                cut = self._cut(border, length)
+            if cut in (child, length):
+                return border if cut == child else length
+        return length
+
+
+def _child_starts(source: Iterable[bytes], encoding: str | None) -> Iterator[int]:
+    """Where the children of the root start."""
+    parser, starts, depth = expat.ParserCreate(encoding), [], 0
+
+    def enter(*_: object) -> None:
+        nonlocal depth
+        if (depth := depth + 1) == 2:
+            starts.append(parser.CurrentByteIndex)
+
+    def leave(_: str) -> None:
+        nonlocal depth
+        depth -= 1
+
+    parser.StartElementHandler, parser.EndElementHandler = enter, leave
+    for chunk in source:
+        parser.Parse(chunk)
+        yield from starts
+        starts.clear()
+
+
+def _repairs(failed: Ranges, tag: str, encoding: str | None) -> DataFrame:
+    """The longer ranges that replace the failed ones, each with the ``step`` between the borders inside it."""
+
+    def widen(file: pa.NativeFile, part: Range) -> Iterator[pa.RecordBatch]:
+        try:
+            end = _Part(file, part, tag, encoding).sound_end()
+        except _FAULTS:
+            end = part.length
+        yield pa.RecordBatch.from_pylist([vars(part) | {"end": end, "step": part.end - part.start}])
+
+    def outermost(of_file: pa.Table) -> pa.Table:
+        """A range that starts inside an earlier repair began at a false cut, so what it found means nothing."""
+        kept = []
+        for row in of_file.sort_by("start").to_pylist():
+            if not kept or row["start"] >= kept[-1]["end"]:
+                kept.append(row)
+        return pa.Table.from_pylist(kept, of_file.schema)
+
+    schema = "path string, length bigint, start bigint, end bigint, step bigint"
+    return checkpointed(failed.read(widen, schema).groupBy("path").applyInArrow(outermost, schema))
 
 
 def _reader(kind: T.DataType, tidy: Callable[[str], str | None]) -> Callable[[ElementTree.Element | None], object]:
@@ -148,18 +218,19 @@ def parse_xml_records(
                 yield (read(element) or {}) | {name: tidy(element.get(key)) for name, key in attributes.items()}
 
     def records_in_range(file: pa.NativeFile, part: Range) -> Iterator[dict]:
-        return records(_as_document(file, part, tag, encoding))
+        return records(_Part(file, part, tag, encoding).as_document())
 
     def of_small(small: DataFrame) -> DataFrame:
         return rows.of_files(small, lambda content: records(chunks(pa.BufferReader(content), 0, len(content))))
 
     def of_large(ranges: Ranges) -> DataFrame:
         staged = rows.staged(ranges, records_in_range)
-        failed = materialize(staged.where("problem IS NOT NULL").groupBy("path").agg(F.min("_range").alias("_failed")))
+        failed = materialize(staged.where("problem IS NOT NULL").selectExpr("path", "_range AS start"))
         if failed.rows:
-            rests = lookup_join(ranges.df, failed, "path").where("start = _failed").withColumn("end", F.col("length"))
-            staged = lookup_join(staged, failed, "path", "left").where("_failed IS NULL OR _range < _failed")
-            staged = staged.drop("_failed").union(rows.staged(replace(ranges, df=rests), records_in_range))
+            repairs = _repairs(replace(ranges, df=lookup_join(ranges.df, failed, ["path", "start"])), tag, encoding)
+            covered = repairs.selectExpr("path", "explode(sequence(start, end - 1, step)) AS _range")
+            staged = lookup_join(staged, covered, ["path", "_range"], "left_anti")
+            staged = staged.union(rows.staged(replace(ranges, df=repairs), records_in_range))
         return rows.settled(staged)
 
     typed = [_typed(column(field.name), field.dataType).alias(field.name) for field in fields]

@@ -9,6 +9,7 @@ import json
 import random
 import re
 import tracemalloc
+from itertools import pairwise
 from xml.etree import ElementTree
 
 import pytest
@@ -16,7 +17,7 @@ import pytest
 from statlens.sources import ranges
 from statlens.sources.delimited import BROKEN_QUOTING, Dialect, read_delimited
 from statlens.sources.dumps import read_dumps
-from statlens.sources.folders import SPLIT_BYTES, Folder, read_lines
+from statlens.sources.folders import SPLIT_BYTES, Folder, Records, read_lines
 from statlens.sources.json_files import parse_json_arrays, parse_json_records
 from statlens.sources.xml_files import parse_xml_records, stream_children
 from tests.support import assert_rows
@@ -73,11 +74,28 @@ def test_quoted_fields_span_lines_and_borders(spark, tmp_path, split_bytes):
 
 
 @pytest.mark.parametrize("split_bytes", [4, SPLIT_BYTES])
-def test_a_stray_quote_is_reported_with_all_that_it_spoils(spark, tmp_path, split_bytes):
-    folder = written(tmp_path, ['no,note\n1,5" disk\n2,lost\n3,8" disk\n4,fine\n5,"never closed\n6,x\n'], "csv")
+def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path, split_bytes):
+    folder = written(tmp_path, ['no,note\n1,5" disk\n2,"two\nlines"\n3,"a"b"c\n4,fine\n5,"never closed\n6,x\n'], "csv")
     found = read_delimited(spark, folder, "no int, note string", Dialect(multiline=True), split_bytes=split_bytes)
-    spoilt = [('1,5" disk\n2,lost\n3,8" disk', BROKEN_QUOTING), ('5,"never closed\n6,x\n', BROKEN_QUOTING)]
-    assert_rows(found.select("line", "problem"), [*spoilt, ("4,fine", None)])
+    spoilt = [(line, BROKEN_QUOTING) for line in ('1,5" disk', '3,"a"b"c', '5,"never closed\n6,x\n')]
+    assert_rows(found.select("line", "problem"), [*spoilt, ('2,"two\nlines"', None), ("4,fine", None)])
+
+
+@pytest.mark.parametrize(("split_bytes", "separator"), [(1, ","), (7, "§"), (SPLIT_BYTES, ";")])
+def test_records_with_any_quotes_end_where_pythons_reader_ends_them(
+    spark, tmp_path, either_size, split_bytes, separator
+):
+    draw, expected = random.Random(4), []
+    texts = [jumble(draw, f'ç"""\n{separator}', 150) + '"x"\n' for _ in range(30)] + ['"' * 201 + '\n"\na\n']
+    for file, text in enumerate(texts):
+        lines = text.split("\n")
+        reader = csv.reader(io.StringIO(text), delimiter=separator)
+        borders = pairwise([0, *[reader.line_num for _ in reader]])
+        expected += [(file, no, "\n".join(lines[first:end])) for no, (first, end) in enumerate(borders, 1)]
+    expected += [(len(texts), 1, '\ufeff"a\nb"'), (len(texts), 2, "c")]
+    folder = written(tmp_path, [*texts, '\ufeff"a\nb"\nc'], "csv")
+    found = read_lines(spark, folder, lone_cr=False, field_separator=separator, split_bytes=split_bytes)
+    assert_rows(found.selectExpr(FILE_NO, "line_no", "line"), expected)
 
 
 def test_a_record_beyond_the_limit_is_an_error_and_not_cut(spark, tmp_path, monkeypatch):
@@ -131,6 +149,23 @@ def test_xml_records_and_verdicts(spark, tmp_path, split_bytes):
     assert_rows(found.selectExpr(FILE_NO, "problem IS NOT NULL", "record_no", "title"), expected)
 
 
+def test_false_cuts_in_an_xml_file_are_repaired_by_many_short_readings(spark, tmp_path, monkeypatch, either_size):
+    draw, lengths, staged = random.Random(5), [], Records.staged
+    decoys = ["<!-- <film/><film/> -->", "<box><film/><film/></box>", "<?skip <film> ?>", "<x><![CDATA[<film>]]></x>"]
+    decoys.append(f"<!-- {'<film><title>withdrawn</title></film>' * 20} -->")
+    films = [f"<film><title>{n}</title></film>{draw.choice(decoys) * (n % 4 == 0)}" for n in range(1, 601)]
+
+    def measured(records, parts, parse):
+        lengths.append([row.end - row.start for row in parts.df.collect()])
+        return staged(records, parts, parse)
+
+    monkeypatch.setattr(Records, "staged", measured)
+    files = Folder.open(spark, written(tmp_path, [f"<films>{''.join(films)}</films>"], "xml"), split_bytes=200)
+    assert_rows(parse_xml_records(files, "film", "title int").drop("path"), [(None, n, n) for n in range(1, 601)])
+    first_reading, repairs = lengths
+    assert len(repairs) > 20 and max(repairs) < sum(first_reading) / 10
+
+
 def test_the_memory_of_the_xml_stream_does_not_grow_with_the_file():
     def peak(chunks):
         tracemalloc.start()
