@@ -10,6 +10,7 @@ form without a context is a finding: its ``windows`` windows from ``start`` on a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -48,6 +49,18 @@ class Anchors(NamedTuple):
     windows: np.ndarray
 
 
+def stretches(words: Words, min_words: int, size: int) -> Iterator[tuple[int, Words]]:
+    """The words from every ``size``-th on, with its number. They overlap so that each window lies in exactly one."""
+    if (count := len(words.starts)) <= size:
+        yield 0, words
+        return
+    for first in range(0, count, size):
+        end = min(first + size + min_words - 1, count)
+        starts, lengths = words.starts[first:end], words.lengths[first:end]
+        data = np.frombuffer(words.data[starts[0] : starts[-1] + lengths[-1]].tobytes() + b" " * 8, np.uint8)
+        yield first, Words(data, starts - starts[0], lengths, np.clip(words.offsets, first, end) - first)
+
+
 def winnow(words: Words, min_words: int, anchor_words: int) -> Anchors:
     """The anchors of all windows of the texts. Of equal hashes in a window, the leftmost is taken."""
     hashes = words.hashes()

@@ -8,11 +8,12 @@
 4. What was found returns to its block, is merged into maximal repeats, and is cut from the text.
 
 The texts are shuffled once, and that shuffle is read three times. Checkpoint an input that is not repeatable.
+A text that is longer than a block is winnowed and extended a stretch at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,7 @@ from statlens.llm.arrays import bounded_slices, bucket_of, distinct_tuples, hash
 from statlens.llm.exchange import (
     PARCELS, Exchange, as_table, block_number, in_asked_order, opened, records_of, with_turn,
 )
-from statlens.llm.seeds import SEEDS, Anchors, Extension, joined, winnow
+from statlens.llm.seeds import SEEDS, Anchors, Extension, joined, stretches, winnow
 from statlens.llm.words import AS_WRITTEN, Words, as_bytes
 
 BLOCK_BYTES = 4 * 2**20
@@ -43,6 +44,12 @@ def _in_order(block: pa.Table) -> tuple[pa.Table, Words]:
     return docs, Words.of(as_bytes(docs["text"]), AS_WRITTEN)
 
 
+def _anchor_counts(anchored: Iterable[tuple[int, Words, Anchors]]) -> np.ndarray:
+    """The distinct anchors of some stretches in ascending order, and how often each occurs."""
+    first, *further = (tally(anchors.hashes[None]) for _, _, anchors in anchored)
+    return tally(*np.split(np.hstack([first, *further]), 2)) if further else first
+
+
 def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by meeting, so that none is divided."""
     rest = SEEDS.empty_table()
@@ -63,11 +70,15 @@ class _Steps:
     anchor_words: int
     crowd: int
     exchange: Exchange
+    words_at_once: int
+
+    def _anchored(self, words: Words) -> Iterator[tuple[int, Words, Anchors]]:
+        for first, stretch in stretches(words, self.min_words, self.words_at_once):
+            yield first, stretch, winnow(stretch, self.min_words, self.anchor_words)
 
     def ask(self, block: pa.Table) -> pa.Table:
         """Send a block's anchors to be counted."""
-        words = Words.of(as_bytes(block["text"]), AS_WRITTEN)
-        counts = tally(winnow(words, self.min_words, self.anchor_words).hashes[None])
+        counts = _anchor_counts(self._anchored(Words.of(as_bytes(block["text"]), AS_WRITTEN)))
         return as_table([self.exchange.ask(block_number(block), bucket_of(counts[0], self.exchange.blocks), counts, 0)])
 
     def answer(self, parcels: pa.Table) -> pa.Table:
@@ -78,22 +89,30 @@ class _Steps:
 
     def sow(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The seeds of a block's repeated anchors, and the findings that need no other block."""
+        if not len(answers):
+            return SEEDS.empty_table()
         docs, words = _in_order(block)
-        anchors, rows = winnow(words, self.min_words, self.anchor_words), [SEEDS.empty_table()]
-        if len(answers):
-            (distinct,), anchor = distinct_tuples(anchors.hashes[None])
-            totals = in_asked_order(bucket_of(distinct, self.exchange.blocks), answers)[anchor]
-            again_here, strings = np.bincount(anchor)[anchor] > 1, words.strings()
-            repeated = np.flatnonzero(totals > 1)
+        # A block of several stretches is winnowed twice, so that only one stretch's anchors are held at a time.
+        held = list(self._anchored(words)) if len(words.starts) <= self.words_at_once else None
+        distinct, rows = _anchor_counts(held or self._anchored(words))[0], [SEEDS.empty_table()]
+        answered = in_asked_order(bucket_of(distinct, self.exchange.blocks), answers)
+        for first, stretch, anchors in held or self._anchored(words):
+            (present,), anchor = distinct_tuples(anchors.hashes[None])
+            totals = answered[np.searchsorted(distinct, present)][anchor]
+            again_here, strings = np.bincount(anchor)[anchor] > 1, stretch.strings()
+            repeated, offsets = np.flatnonzero(totals > 1), words.offsets - first
             for portion in bounded_slices(anchors.windows[repeated] + self.min_words, _CONTEXT_WORDS_AT_ONCE):
                 own = repeated[portion]
-                seeds = self._seeds(docs, words, strings, Anchors(*[field[own] for field in anchors]), totals[own])
+                seeds = self._seeds(docs, offsets, strings, Anchors(*[field[own] for field in anchors]), totals[own])
                 local = Extension.of(seeds.filter(again_here[own]), self.min_words)
                 rows += [seeds.filter(~again_here[own]), local.open_seeds(), local.findings()]
         return pa.concat_tables(rows)
 
-    def _seeds(self, docs: pa.Table, words: Words, strings: pa.Array, anchors: Anchors, totals: np.ndarray) -> pa.Table:
-        row = np.searchsorted(words.offsets, anchors.firsts, "right") - 1
+    def _seeds(
+        self, docs: pa.Table, offsets: np.ndarray, strings: pa.Array, anchors: Anchors, totals: np.ndarray
+    ) -> pa.Table:
+        """``offsets`` tells where each document begins, counted from the first of the stretch's ``strings``."""
+        row = np.searchsorted(offsets, anchors.firsts, "right") - 1
         # Beyond the square root, more meetings would only move the crowd to the second join.
         meetings = np.ceil(np.minimum(totals / self.crowd, np.sqrt(totals))).astype(np.uint64)
         salt = hash_tuples(records_of(anchors.hashes, block_number(docs), anchors.places[0]), len(row)) % meetings
@@ -102,7 +121,7 @@ class _Steps:
             "salted": meetings > 1,
             **{name: docs[name].take(row) for name in ("key", "tie", "block")},
             "row": row,
-            "start": anchors.firsts - words.offsets[row],
+            "start": anchors.firsts - offsets[row],
             "windows": anchors.windows,
             "anchor": anchors.places - anchors.firsts,
             "context": joined(strings, anchors.firsts, anchors.windows + self.min_words - 1),
@@ -179,7 +198,8 @@ def remove_repeats(
     aliases = {name: f"column_{number}" for number, name in enumerate(kept) if name != text}
     load = docs.agg(F.sum(F.coalesce(F.octet_length(content), F.lit(0)) + 16)).first()[0] or 0
     exchange = Exchange.sized(docs.sparkSession, load, block_bytes)
-    steps, seed_schema = _Steps(min_words, anchor_words, crowd, exchange), from_arrow_schema(SEEDS)
+    steps = _Steps(min_words, anchor_words, crowd, exchange, words_at_once=max(block_bytes // 4, min_words))
+    seed_schema = from_arrow_schema(SEEDS)
 
     rows = docs.select(
         *[column(name).alias(alias) for name, alias in aliases.items()],

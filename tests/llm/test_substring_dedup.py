@@ -1,16 +1,18 @@
 """Removing repeats against a set of all windows seen so far."""
 
 import random
+import tracemalloc
 import zlib
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from statlens.functions.columns import WrongColumnType
 from statlens.llm import substring_dedup
-from statlens.llm.exchange import FAN_OUT
-from statlens.llm.seeds import winnow
+from statlens.llm.exchange import FAN_OUT, Exchange
+from statlens.llm.seeds import stretches, winnow
 from statlens.llm.substring_dedup import remove_repeats
 from statlens.llm.words import AS_WRITTEN, Words
 from statlens.session import overridden
@@ -85,6 +87,35 @@ def test_every_window_has_one_anchor_and_anchors_are_few():
     assert len(anchors.places) == pytest.approx(4981 / 7, rel=0.1)
 
 
+@pytest.mark.parametrize("size", [1, 20, 37, 149, 1000])
+def test_each_window_lies_in_one_stretch_and_keeps_its_anchor(size):
+    def by_window(first, words):
+        anchors = winnow(words, 20, 8)
+        return [(first + start + n, found) for found, _, start, windows in zip(*anchors) for n in range(windows)]
+
+    words = Words.of([" \n".join(prose(n, n)).encode() for n in (0, 45, 3, 0, 20, 82)], AS_WRITTEN)
+    assert [found for stretch in stretches(words, 20, size) for found in by_window(*stretch)] == by_window(0, words)
+
+
+def test_repeats_across_the_stretches_of_texts_far_longer_than_a_block(spark):
+    draw, passage = random.Random(3), prose(9, 400)
+    pieces = [prose(n, 30) + passage[draw.randrange(300) :][: draw.randrange(15, 60)] for n in range(120)]
+    rows = [(n, " ".join(word for piece in pieces[n::3] for word in piece)) for n in range(3)] + [(3, "a " * 3000)]
+    assert_rows(outcome(remove_repeats(table(spark, rows), block_bytes=800)), brute_force(rows, 20))
+
+
+def test_a_long_text_in_which_every_window_has_its_own_anchor_takes_few_bytes_per_word():
+    count, steps = 600_000, substring_dedup._Steps(20, 8, 512, Exchange(1, 8), words_at_once=2000)
+    block = pa.table({"key": [1], "tie": [0], "text": ["a " * count], "block": [0]})
+    tracemalloc.start()
+    try:
+        seeds, peak = steps.sow(block, steps.answer(steps.ask(block))), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(seeds["windows"].to_pylist()) == count - 19
+    assert peak < 50 * count
+
+
 def test_white_space_outside_a_repeat_is_kept(spark):
     rows = [(1, "one two three"), (2, " é\tone  two three\n\nrest\n one two three "), (3, "one two\nthree")]
     found = remove_repeats(table(spark, rows), 3, 2).select("doc_id", "text")
