@@ -1,11 +1,25 @@
 """Jobs on a few rows each, against results worked out by hand."""
 
+import math
 from datetime import date, datetime
 
 import pytest
 
 from statlens.operators.reshape import literal_table
-from statlens.plans import categories, charts, cleaning, evaluation, fields, imports, profiles, segments
+from statlens.plans import (
+    associations,
+    categories,
+    charts,
+    cleaning,
+    combining,
+    distributions,
+    evaluation,
+    fields,
+    imports,
+    profiles,
+    segments,
+    text,
+)
 from statlens.sources.tables import SCHEMAS
 from tests.support import assert_rows
 
@@ -121,3 +135,117 @@ def test_multiline_csv_roundtrip(spark, store, split_bytes):
     folder = store("import_files", "file_id file_text", [(2, None), (2, ""), (2, "NA")])
     expected = [("post", 1, text, texts[text]) for text in [*texts, "na"]] + [("file", 2, None, None)] * 3
     assert_rows(imports.multiline_csv_roundtrip(spark, folder, split_bytes=split_bytes), expected)
+
+
+def test_all_modes(spark, store):
+    rows = [("a", 5, "x", True), ("a", 5, "X", False), ("a", 7, None, False), (None, 1, None, None)]
+    expected = [("a", "price", "5", 2, 1), ("a", "accident", "false", 2, 1), (None, "price", "1", 1, 1)]
+    expected += [("a", "model_name", "x", 1, 2), ("a", "model_name", "X", 1, 2)]
+    assert_rows(profiles.all_modes(spark, store("used_cars", "brand price model_name accident", rows)), expected)
+
+
+def test_association_2x2(spark, store):
+    rows = [("a", "petrol", "manual")] * 3 + [("a", "petrol", "automatic"), ("a", "lpg", "manual")]
+    rows += [("a", "diesel", "automatic")] * 2 + [(None, "diesel", "manual")] * 2
+    expected = [("a", 3, 1, 0, 2, 6 / 72**0.5, None, 1.0), (None, 3, 1, 2, 2, 4 / 240**0.5, 3.0, 0.5)]
+    assert_rows(associations.association_2x2(spark, store("used_cars", "brand fuel gearbox", rows)), expected)
+
+
+def test_a_price_on_a_fence_is_no_outlier(spark, store):
+    prices = {"a": [3, 10, 12, 14, 20], None: [4, 10, 12, 14, 21], "b": [7, 7, None]}
+    offers = [(brand, price) for brand, own in prices.items() for price in own]
+    folder = store("used_cars", "car_id brand price", [(number, *offer) for number, offer in enumerate(offers)])
+    expected = [(0, "a", 3, 4.0, 20.0, "low"), (9, None, 21, 4.0, 20.0, "high")]
+    assert_rows(distributions.box_outliers(spark, folder), expected)
+
+
+def test_delay_histogram(spark, store):
+    folder = store("flights", "dep_delay", [(delay,) for delay in (0.0, 0.0, 2.0, 3.0, 8.0, 8.0, None, math.inf)])
+    expected = [(bin_no, 2 * bin_no, 2 * bin_no + 2, n, n / 12, 3.5, 2.5, 0) for bin_no, n in enumerate([2, 2, 0, 2])]
+    assert_rows(distributions.delay_histogram(spark, folder), expected)
+
+
+def test_quantile_bins_never_part_equal_prices(spark, store):
+    folder = store("used_cars", "price", [(price,) for price in [1, 2, 3, 4, *[5] * 11, 6, 7, 8, 9, 10, 11]])
+    expected = [(1, 1, 3, 3), (2, 3, 5, 12), (3, 5, 7, 2), (4, 7, 9, 2), (5, 9, 11, 2)]
+    assert_rows(distributions.quantile_bins(spark, folder), expected)
+
+
+def test_impute_missing(spark, store):
+    rows = [(1, 2, 10, "manual"), (2, 3, None, "automatic"), (3, None, 15, None), (4, None, None, None)]
+    found = cleaning.impute_missing(spark, store("used_cars", "car_id horsepower price gearbox", rows))
+    expected = [(1, 2, 10, "manual", 0), (2, 3, 12.5, "automatic", 1), (3, 2, 15, "automatic", 2)]
+    assert_rows(found, [(*row, False) for row in [*expected, (4, 2, 12.5, "automatic", 3)]])
+
+
+def test_orders_until_invalid(spark, store):
+    rows = [(4, 1, "9"), (1, 1, " 1e1 "), (3, 1, " 12,50"), (2, 1, "-.5"), (5, None, "2"), (6, 2, None), (7, 2, "3")]
+    found = cleaning.orders_until_invalid(spark, store("shop_orders", "order_id shopper_id amount_text", rows))
+    expected = [(1, 4, 2, 9.5, 3, " 12,50", False), (None, 1, 1, 2, None, None, True), (2, 2, 0, 0, 6, None, False)]
+    assert_rows(found, expected)
+
+
+def test_standardize_features(spark, store):
+    rows = [(1, "a", 1, 5, 2.0), (2, "a", 7, 5, math.nan), (3, None, 7, 5, 4.0), (4, None, 9, None, math.inf)]
+    found = cleaning.standardize_features(spark, store("shoppers", "shopper_id country income annual_spend x1", rows))
+    expected = [(1, -5 / 3, 0, -1, -5, -3), (2, 1 / 3, 0, None, 1, 3), (3, 1 / 3, 0, 1, 1, -1)]
+    assert_rows(found, [*expected, (4, 1, None, None, 3, 1)])
+
+
+def test_rowwise_and_pooled_figures(spark, store):
+    rows = [(1, 0, 0, 0, 4), (2, None, 8, None, None), (3, None, None, None, None)]
+    folder = store("shoppers", "shopper_id beer_servings wine_servings spirit_servings cider_servings", rows)
+    expected = [(1, 4, 4, 0, 4, 1, 0, 0, 1, 2, 2, 4), (2, 1, *[8] * 7, None, None, None), (3, 0, 0, *[None] * 9)]
+    assert_rows(profiles.rowwise_stats(spark, folder), expected)
+    expected = [(True, 12, 7, 0, 8, 2.4, 3.2, 0, 0, 0, 4), (False, 12, 7, *[None] * 8)]
+    assert_rows(profiles.pooled_percentiles(spark, folder), expected)
+
+
+def test_shape_statistics(spark, store):
+    rows = [("A", delay) for delay in (0.0, 0.0, 2.0, 6.0)] + [("B", 5.0), ("B", 5.0), ("C", math.nan)]
+    # The deviations from the mean are -2, -2, 0 and 4, so the central moments are 6, 12 and 72.
+    skew = 12 / 6**1.5
+    expected = [("A", 4, skew, -1, skew * 3**0.5, 1.5, skew * 0.75**1.5, -1.875, "right")]
+    found = profiles.shape_statistics(spark, store("flights", "dest arr_delay", rows))
+    assert_rows(found, [*expected, ("B", 2, *[None] * 6, "none")])
+
+
+def test_a_biased_model_leads_by_correlation_and_a_constant_one_by_error(spark, store):
+    cases = [(1, 1.0), (1, 3.0), (2, 0.0), (2, 4.0)]
+    rows = [("biased", "c", fold, truth, truth + 10) for fold, truth in cases]
+    rows += [("constant", "c", fold, truth, 2.0) for fold, truth in cases] + [("absent", "c", 1, 1.0, None)]
+    folder = store("price_predictions", "workflow_id config_id fold truth estimate", rows)
+    expected = [("biased", 2, 10, 2, 1, 1), ("constant", 2, 1.5, 1, None, 3), ("absent", 0, None, 3, None, 2)]
+    assert_rows(evaluation.model_leaderboard(spark, folder).drop("config_id"), expected)
+    expected = [("biased", "rmse", 10, 4), ("biased", "rsq", 1, 4), ("constant", "rmse", 2.5**0.5, 4)]
+    expected += [("constant", "rsq", None, 4), ("absent", "rmse", None, 0), ("absent", "rsq", None, 0)]
+    assert_rows(evaluation.regression_metrics(spark, folder).drop("config_id"), expected)
+
+
+def test_confusion_counts_and_losses(spark, store):
+    rows = [("m", 1, 0, 0.0, -2.0, 1, [0.5, 0.5, 0.0, 0.0]), ("m", 0, 0, 0.5, -3.0, 3, [0.25, 0.0, 0.0, 0.75])]
+    rows += [("m", -1, 1, 0.9, 1.0, 2, [0.5, 0.5]), ("m", 0, 0, math.nan, None, None, None)]
+    folder = store("class_predictions", "model_name truth predicted prob margin true_class class_probs", rows)
+    cells = evaluation.confusion_matrix(spark, folder).drop("model_name").collect()
+    expected = [("binary", 1, 0, 1, 2, 1), ("binary", 0, 0, 2, 2, 2)]
+    expected += [("multiclass", 1, 0, 2, 1, 1), ("multiclass", 3, 3, 4, 4, 1)]
+    assert_rows([cell for cell in cells if cell.n], expected)
+    assert len(cells) == 4 + 16
+    expected = [("binary", 2, math.log(2e12) / 2), ("categorical", 2, math.log(8 / 3) / 2), ("hinge", 2, 1.5)]
+    assert_rows(evaluation.prediction_losses(spark, folder).drop("model_name"), expected)
+
+
+def test_join_airlines_flights(spark, store):
+    store("airlines", "airline_id carrier", [(1, "AA"), (2, "AA"), (3, None), (4, "aa")])
+    folder = store("flights", "flight_id carrier", [(10, "AA"), (11, None), (12, "ZZ")])
+    found = combining.join_airlines_flights(spark, folder).select("airline_id", "flight_id", "matched")
+    assert_rows(found, [(1, 10, True), (2, 10, True), (3, 11, True), (4, None, False)])
+
+
+def test_word_and_hashtag_counts(spark, store):
+    store("documents", "text", [("Straßen, straßen-Straßen sechs6",), ("snake_1 sechs6",), (None,)])
+    # The messages are made up for the test.
+    folder = store("posts", "post_id body", [(1, "#süß_x a#süß # #Süß")] * 2 + [(2, "x.example/#süß!"), (3, None)])
+    expected = [(1, "Straßen", 2, 6, 4), (2, "snake_1", 1, 6, 4), (3, "straßen", 1, 6, 4)]
+    assert_rows(text.word_frequencies(spark, folder), expected)
+    assert_rows(text.hashtag_counts(spark, folder), [("#süß", 5, 2), ("#Süß", 2, 1)])
