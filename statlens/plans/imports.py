@@ -192,7 +192,7 @@ def import_workbook_range(
 ) -> DataFrame:
     """The non-empty cells of one range of every workbook's sheets. Broken files go to ``unreadable_files``."""
     files = open_workbooks(spark, folder or _restored(spark, data_dir, "race_workbook", "xlsx"))
-    rows = parse_workbooks(files, sheet, cell_range, header, max_rows)
+    rows = parse_workbooks(files, sheet, cell_range, header, max_rows).drop("dates_from_1904")
     return _set_aside(rows, folder, output_dir, "unreadable_files").select("*", F.inline("cells")).drop("cells")
 
 

@@ -33,6 +33,7 @@ SMALL_WORKBOOK_BYTES = 2**18
 _FAULTS = (BadZipFile, zlib.error, EOFError, RuntimeError, ElementTree.ParseError, LookupError, ValueError)
 _ESCAPE = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _CHUNK_BYTES = 2**14
+_DAYS_TO_YEAR_10000 = 2_958_466
 
 Cells = dict[int, str | float]
 
@@ -72,8 +73,9 @@ class _Workbook:
     def __init__(self, file: BinaryIO):
         self._archive = ZipFile(file)
         links = {link.attrib["Id"]: link.attrib for link in self._children("_rels/workbook.xml.rels")}
-        self.sheets = []
-        for sheet in self._children("workbook.xml", "*/{*}sheets"):
+        parts = {part.tag.rpartition("}")[2]: part for part in self._children("workbook.xml")}
+        self.sheets, self.dates_from_1904 = [], parts.get("workbookPr", {}).get("date1904") in ("1", "true")
+        for sheet in parts.get("sheets", ()):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
             self.sheets.append((attributes["name"], links[attributes["id"]]["Target"]))
         tables = [self._children(link["Target"]) for link in links.values() if link["Type"].endswith("/sharedStrings")]
@@ -155,7 +157,8 @@ def parse_workbooks(
 
     ``sheet`` is a number from 1 or a name; by default all sheets are read. With ``header``, the first row of the
     range names the columns instead of being returned. ``max_rows`` limits the rows per sheet. Empty texts count as
-    absent, unless ``keep_empty``. A workbook with a fault in what is read gives one row with a ``problem``.
+    absent, unless ``keep_empty``. Dates are day numbers, and ``dates_from_1904`` tells how their workbook counts. A
+    workbook with a fault in what is read gives one row with a ``problem``.
     """
     area = _Area.parse(cell_range)
 
@@ -177,18 +180,36 @@ def parse_workbooks(
             raise LookupError(f"no sheet {sheet!r}")
         for number, name, target in chosen:
             for row in islice(titled(book.rows(target, area, keep_empty)), max_rows):
-                yield {"sheet_no": number, "sheet_name": name, **row}
+                yield {"sheet_no": number, "sheet_name": name, "dates_from_1904": book.dates_from_1904, **row}
 
     cell = "struct<col_no: int, header: string, text_value: string, number_value: double>"
-    return _parse(files, sheet_rows, f"sheet_no int, sheet_name string, row_no int, cells array<{cell}>")
+    schema = f"sheet_no int, sheet_name string, row_no int, cells array<{cell}>, dates_from_1904 boolean"
+    return _parse(files, sheet_rows, schema)
+
+
+def _moment(day_number: Column, from_1904: Column) -> Column:
+    """The time, to the millisecond, that a spreadsheet shows for a number; null if it shows none.
+
+    Usually day 1 is 1 January 1900 and day 60 is a 29 February that never was. Otherwise day 0 is 1 January 1904.
+    """
+    days = day_number + F.when(from_1904, 1462).when(day_number >= 61, 0).when(day_number < 60, 1)
+    milliseconds = F.when((day_number >= 0) & (days < _DAYS_TO_YEAR_10000), F.round(days * 86_400_000).cast("bigint"))
+    return F.expr("TIMESTAMP_NTZ '1899-12-30'") + F.expr("INTERVAL '0.001' SECOND") * milliseconds
 
 
 def as_records(rows: DataFrame, schema: str) -> DataFrame:
-    """Turn the ``cells`` of :func:`parse_workbooks` into declared columns, by header. Other cell types give null."""
+    """Turn the ``cells`` of :func:`parse_workbooks` into declared columns, by header. Other cell types give null.
+
+    A date or time is read from a spreadsheet's day number, or from a text in ISO form.
+    """
 
     def value(field: T.StructField) -> Column:
         cell = F.get("cells", F.array_position("cells.header", field.name).cast("int") - 1)
         content = cell["number_value" if isinstance(field.dataType, T.NumericType) else "text_value"]
-        return content.try_cast(field.dataType)
+        if not isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            return content.try_cast(field.dataType)
+        counted = _moment(cell["number_value"], F.col("dates_from_1904"))
+        return F.coalesce(counted.cast(field.dataType), content.try_cast(field.dataType))
 
-    return rows.withColumns({field.name: value(field) for field in T.StructType.fromDDL(schema)}).drop("cells")
+    values = {field.name: value(field) for field in T.StructType.fromDDL(schema)}
+    return rows.withColumns(values).drop("cells", "dates_from_1904")

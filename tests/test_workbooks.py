@@ -1,6 +1,7 @@
 """Exporting workbooks, and reading only as much of a workbook as is asked for."""
 
 import io
+from datetime import datetime
 from pathlib import Path
 from xml.etree import ElementTree
 from zipfile import ZipFile
@@ -12,7 +13,7 @@ from statlens.plans import imports
 from statlens.sources.folders import Folder
 from statlens.sources.outputs import Outputs
 from statlens.sources.workbook_export import export_workbooks, read_workbook_export
-from statlens.sources.workbooks import parse_workbooks
+from statlens.sources.workbooks import as_records, parse_workbooks
 from tests.support import assert_rows, frame, rows_of
 from tests.workbook_maker import workbook
 
@@ -67,6 +68,18 @@ def test_reading_stops_at_the_range_or_the_row_limit(spark, tmp_path, split_byte
     assert rows_of(parse_workbooks(files).selectExpr("left(problem, 10)", "row_no")) == [("ParseError", None)]
 
 
+def test_dates_are_read_from_day_numbers_of_both_calendars_and_from_texts(spark):
+    usual = {45351.75: datetime(2024, 2, 29, 18), 1: datetime(1900, 1, 1), 59: datetime(1900, 2, 28), 60: None}
+    usual |= {61: datetime(1900, 3, 1), 2958465: datetime(9999, 12, 31), 2958466: None, -1: None, 1e300: None}
+    usual |= {25569.3333333333: datetime(1970, 1, 1, 8), "2024-03-31T02:30:00": datetime(2024, 3, 31, 2, 30), "x": None}
+    other = {0: datetime(1904, 1, 1), 43889.5: datetime(2024, 2, 29, 12)}
+    calendars = {"": usual, '<workbookPr date1904="0"/>': usual, '<workbookPr date1904="1"/>': other}
+    books = [workbook({"days": [("at", "day"), *zip(days, days)]}, properties=own) for own, days in calendars.items()]
+    files = literal_table(spark, list(zip("abc", books)), "path string, content binary")
+    found = as_records(parse_workbooks(files), "at timestamp_ntz, day date").select("at", "day")
+    assert_rows(found, [(at, at and at.date()) for days in calendars.values() for at in days.values()])
+
+
 def test_large_brands_fill_further_books_and_each_is_previewed(spark, sample_dir, tmp_path):
     cars = frame(sample_dir, "used_cars").sort_values("car_id")
     places = [divmod(place, 50) for place in cars.groupby("brand", dropna=False).cumcount()]

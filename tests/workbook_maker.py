@@ -9,7 +9,7 @@ RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships
 PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
-def workbook(sheets, inline=False):
+def workbook(sheets, inline=False, properties=""):
     """Sheets are lists of rows; ``None`` leaves a cell out. The archive numbers the sheets in reverse."""
     strings, buffer = [], io.BytesIO()
 
@@ -34,9 +34,8 @@ def workbook(sheets, inline=False):
             links += f'<Relationship Id="r{number}" Type="{RELATIONS}/worksheet" Target="{target}"/>'
             data = "".join(row(*numbered) for numbered in enumerate(rows, start=1))
             archive.writestr(f"xl/{target}", f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>')
-        archive.writestr(
-            "xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}"><sheets>{listed}</sheets></workbook>'
-        )
+        parts = f"{properties}<sheets>{listed}</sheets>"
+        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}">{parts}</workbook>')
         archive.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PACKAGE}">{links}</Relationships>')
         archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{"".join(strings)}</sst>')
     return buffer.getvalue()
