@@ -77,9 +77,10 @@ class StoredValues(NDArrayOperatorsMixin):
     These take bounded memory, and may be combined freely:
 
     * ``len``, iteration, slices, lists of positions and masks;
-    * arithmetic, comparisons, NumPy's other universal functions, where, clip, round, diff and astype;
+    * arithmetic, comparisons, NumPy's other universal functions, where, clip, round, diff, cumsum and astype;
     * the plain forms of sum, mean, var, std, min, max, ptp, argmin, argmax, any, all, count_nonzero, median, quantile,
-      percentile, histogram and unique, and on values that are still in order, of sort and searchsorted.
+      percentile, histogram and unique, and of nanmean and its like;
+    * on values that are still in order, sort and searchsorted.
 
     Anything else loads the array that it is applied to, and is then answered by NumPy. The group itself is read-only,
     and its short slices are ordinary arrays. An array that is computed from it may be changed, which loads it too.
@@ -239,6 +240,28 @@ def _where(mask: StoredValues, *choices: object) -> object:
     return _mapped(np.where, mask, *choices) if choices else NotImplemented
 
 
+def _running_total(values: StoredValues) -> StoredValues:
+    """One pass finds the total before each stretch."""
+
+    @lru_cache(maxsize=1)
+    def totals(number: int) -> np.ndarray:
+        return np.cumsum(np.concatenate([carried[number], values._chunk(number)]))[1:]
+
+    carried, sizes = [np.zeros(1, values.dtype)], []
+    for number, _ in enumerate(range(0, len(values), values._source.at_once)):
+        sizes.append(len(totals(number)))
+        carried.append(totals(number)[[-1]])
+    take, steps = _paged(sizes, lambda number, places: totals(number)[places]), 1 + values._source.steps
+    return StoredValues(replace(values._source, size=len(values), take=take, ascends=False, steps=steps))
+
+
+def _skipping_nan(plain: Callable, values: StoredValues, *args: object, **options: object) -> object:
+    if not _accepts(_FORMS[plain][0], (values, *args), options):
+        return NotImplemented
+    present = values if values._source.ascends else values[~np.isnan(values)]
+    return plain(present, *args, **options) if len(present) else NotImplemented
+
+
 def _sorted(values: StoredValues) -> object:
     if values._source.steps:
         if not _ascends(values):
@@ -350,6 +373,7 @@ _FORMS = {
     np.clip: (lambda values, a_min, a_max: _mapped(np.clip, values, a_min, a_max), _NUMBERS),
     np.round: (lambda values, decimals=0: _mapped(np.round, values, decimals), _NUMBERS),
     np.diff: (lambda values: values[1:] - values[:-1], "ifmM"),
+    np.cumsum: (_running_total, _NUMBERS),
     np.min: (partial(_extreme, np.argmin), _ANY),
     np.max: (partial(_extreme, np.argmax), _ANY),
     np.ptp: (lambda values: values.max() - values.min(), "ifmM"),
@@ -367,4 +391,8 @@ _FORMS = {
     np.percentile: (lambda values, q: _quantile(values, np.divide(q, 100)), "if"),
     np.histogram: (_histogram, "if"),
     np.unique: (_unique, _ANY),
+    **{
+        getattr(np, f"nan{name}"): (partial(_skipping_nan, getattr(np, name)), "if")
+        for name in ("sum", "mean", "var", "std", "min", "max", "median", "quantile", "percentile")
+    },
 }

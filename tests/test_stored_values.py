@@ -1,6 +1,7 @@
 """A group that stays in storage answers as a NumPy array of it would, and the usual formulas do not load it."""
 
 import copy
+import random
 import tracemalloc
 
 import numpy as np
@@ -50,6 +51,8 @@ BOUNDED = {
     "filtered twice": lambda v: (lambda own: own[own % 3 < 2][::-2].mean())(v[v % 2 < 1] + 1),
     "histogram": lambda v: np.concatenate([*np.histogram(v, 7), *np.histogram(-v, bins=[-9, 0, 4])]),
     "tally": lambda v: np.unique(np.floor(v) % 5, return_counts=True),
+    "gini": lambda v: 1 - 2 * np.cumsum(v[v > 0]).mean() / v[v > 0].sum() + (v > 0).cumsum()[-7],
+    "gaps skipped": lambda v: [np.nanmedian(np.where(v > 3, v, np.nan)), np.nanstd(v, ddof=1), np.nanpercentile(v, 3)],
     "nothing kept": lambda v: v[v > v.max()],
     "huber": huber_location,
     "fences": inside_fences,
@@ -137,6 +140,27 @@ def test_takes_a_fraction_of_the_groups_memory(tmp_path, name):
     assert peak < values.nbytes / 4
 
 
+STEPS = [
+    *[np.abs, np.negative, np.sqrt, np.cumsum, np.diff, np.sort, copy.copy],
+    *[lambda v: v[::-1], lambda v: v[2:-1], lambda v: v[-2::-2], lambda v: v * 3 % 7, lambda v: v - v[::-1]],
+    *[lambda v: v[v != v[3]], lambda v: v[~(v > 9)], lambda v: np.where(v > 2, v, 0), lambda v: v.clip(-4, 30)],
+]
+FIGURES = [np.min, np.max, np.argmin, np.argmax, np.sum, np.std, np.median, np.nanmedian, np.nanmax, np.unique, list]
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_random_formulas_equal_numpy(tmp_path):
+    draw, values = random.Random(0), np.sort(np.random.default_rng(0).integers(-20, 40, 70))
+    group = stored(tmp_path, values, 30, 9)
+    for _ in range(400):
+        found, expected = group, values
+        for step in draw.choices(STEPS, k=draw.randrange(5)):
+            if len(expected) > 3 and len(step(expected)):
+                found, expected = step(found), step(expected)
+        figure = draw.choice(FIGURES)
+        np.testing.assert_allclose(figure(found), figure(expected), atol=1e-9, strict=True)
+
+
 def test_gaps_between_times(tmp_path):
     times = np.datetime64("2024-02-29", "us") + np.sort(np.arange(200) ** 3 % 9973) * np.timedelta64(1, "s")
 
