@@ -54,21 +54,37 @@ def _paged(sizes: Sequence[int], pick: Callable[[int, np.ndarray], np.ndarray])
     return take
 
 
-def stored_group(group: int, paths: Sequence[str], sizes: Sequence[int], at_once: int) -> StoredValues:
-    """A group from the files (_group, value, n) that hold it, in ascending order, with its number of values in each."""
+def stored_group(
+    group: int, paths: Sequence[str], sizes: Sequence[int], names: Sequence[str], at_once: int, ascends: bool = True
+) -> list[StoredValues]:
+    """The named columns of a group, from the files (_group, columns, n) that hold it and its number of rows in each.
+
+    ``ascends`` tells whether the rows are in the order of the first column. Only that column is read-only; the others
+    behave like computed arrays, since a function may well want to sort them in place.
+    """
 
     @lru_cache(maxsize=2)
-    def page(number: int) -> tuple[np.ndarray, np.ndarray]:
+    def page(number: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
         system, path = file_system(paths[number])
         with system.open_input_file(path) as file:
-            runs = pq.read_table(file, filters=[("_group", "=", group)], coerce_int96_timestamp_unit="us")
-        return runs["value"].to_numpy(), np.cumsum(runs["n"].to_numpy())
+            own = [("_group", "=", group)]
+            runs = pq.read_table(file, columns=[*names, "n"], filters=own, coerce_int96_timestamp_unit="us")
+        return {name: runs[name].to_numpy() for name in names}, np.cumsum(runs["n"].to_numpy())
 
-    def pick(number: int, places: np.ndarray) -> np.ndarray:
+    def pick(name: str, number: int, places: np.ndarray) -> np.ndarray:
         values, ends = page(number)
-        return values[np.searchsorted(ends, places, "right")]
+        return values[name][np.searchsorted(ends, places, "right")]
+
+    def as_array(name: str) -> StoredValues:
+        in_order, take = ascends and name == names[0], _paged(sizes, partial(pick, name))
+        return StoredValues(_Source(sum(sizes), take, at_once, in_order, steps=int(not in_order)))
 
-    return StoredValues(_Source(sum(sizes), _paged(sizes, pick), at_once, ascends=True))
+    return list(map(as_array, names))
+
+
+def own_copy(values: StoredValues | np.ndarray) -> StoredValues | np.ndarray:
+    """A column of a group that can be changed without harm to the next reader. Nothing is loaded for it."""
+    return StoredValues(replace(values._source)) if isinstance(values, StoredValues) else values.copy()
 
 
 class StoredValues(NDArrayOperatorsMixin):
@@ -77,13 +93,15 @@ class StoredValues(NDArrayOperatorsMixin):
     These take bounded memory, and may be combined freely:
 
     * ``len``, iteration, slices, lists of positions and masks;
-    * arithmetic, comparisons, NumPy's other universal functions, where, clip, round, diff, cumsum and astype;
+    * arithmetic, comparisons, NumPy's other universal functions, where, clip, round, diff, flatnonzero and astype;
+    * cumsum, and the ``accumulate`` of add, minimum and maximum;
+    * on two arrays, dot, cov, corrcoef and average with weights;
     * the plain forms of sum, mean, var, std, min, max, ptp, argmin, argmax, any, all, count_nonzero, median, quantile,
       percentile, histogram and unique, and of nanmean and its like;
     * on values that are still in order, sort and searchsorted.
 
-    Anything else loads the array that it is applied to, and is then answered by NumPy. The group itself is read-only,
-    and its short slices are ordinary arrays. An array that is computed from it may be changed, which loads it too.
+    Anything else loads the array that it is applied to, and is then answered by NumPy. The column that a group is
+    sorted by is read-only, and its short slices are ordinary arrays. Any other array may be changed, which loads it.
     """
 
     ndim = 1
@@ -156,6 +174,9 @@ class StoredValues(NDArrayOperatorsMixin):
     def __array_ufunc__(self, ufunc: np.ufunc, method: str, *inputs: object, **options: object) -> object:
         if method == "__call__" and ufunc.nout == 1 and not ufunc.signature and not options:
             return _mapped(ufunc, *inputs)
+        if method == "accumulate" and ufunc in (np.add, np.minimum, np.maximum) and not options:
+            if _is_stored(self) and self.dtype.kind in _NUMBERS_AND_TIMES:
+                return _accumulated(ufunc, self)
         return getattr(ufunc, method)(*_loaded(inputs), **{name: _loaded(value) for name, value in options.items()})
 
     def __array_function__(self, function: Callable, types: tuple, args: tuple, options: dict) -> object:
@@ -240,14 +261,14 @@ def _where(mask: StoredValues, *choices: object) -> object:
     return _mapped(np.where, mask, *choices) if choices else NotImplemented
 
 
-def _running_total(values: StoredValues) -> StoredValues:
-    """One pass finds the total before each stretch."""
+def _accumulated(ufunc: np.ufunc, values: StoredValues) -> StoredValues:
+    """A running total, minimum or maximum. One pass finds what is carried into each stretch."""
 
     @lru_cache(maxsize=1)
     def totals(number: int) -> np.ndarray:
-        return np.cumsum(np.concatenate([carried[number], values._chunk(number)]))[1:]
+        return ufunc.accumulate(np.concatenate([carried[number], values._chunk(number)]))[len(carried[number]) :]
 
-    carried, sizes = [np.zeros(1, values.dtype)], []
+    carried, sizes = [np.empty(0, values.dtype)], []
     for number, _ in enumerate(range(0, len(values), values._source.at_once)):
         sizes.append(len(totals(number)))
         carried.append(totals(number)[[-1]])
@@ -255,6 +276,46 @@ def _running_total(values: StoredValues) -> StoredValues:
     return StoredValues(replace(values._source, size=len(values), take=take, ascends=False, steps=steps))
 
 
+def _nonzero_places(values: StoredValues) -> StoredValues | np.ndarray:
+    places = StoredValues(replace(values._source, size=len(values), take=np.copy, ascends=True, steps=1))
+    return places[values != 0]
+
+
+def _is_partner(other: object, values: StoredValues) -> bool:
+    return _is_stored(other) and other.dtype.kind in "if" and len(other) == len(values)
+
+
+def _dot(values: StoredValues, other: object) -> object:
+    return (values * other).sum() if _is_partner(other, values) else NotImplemented
+
+
+def _average(values: StoredValues, *, weights: object = None) -> object:
+    if weights is None:
+        return _mean(values)
+    if not _is_partner(weights, values):
+        return NotImplemented
+    if not (total := (weights * 1.0).sum()):
+        raise ZeroDivisionError("the weights sum to zero")
+    return (values * (weights * 1.0)).sum() / total
+
+
+def _covariances(values: StoredValues, y: object, *, ddof: int = 1) -> object:
+    if not _is_partner(y, values) or ddof not in (0, 1):
+        return NotImplemented
+    centred = [(own - _mean(own)) for own in (values, y)]
+    if not all(map(_is_stored, centred)):
+        return NotImplemented
+    pairs = map(np.stack, zip(*[own._chunks() for own in centred]))
+    return sum(pair @ pair.T for pair in pairs) / (len(values) - ddof)
+
+
+def _correlations(values: StoredValues, y: object) -> object:
+    if (matrix := _covariances(values, y)) is NotImplemented:
+        return NotImplemented
+    spreads = np.sqrt(np.diag(matrix))
+    return np.clip(matrix / spreads[:, None] / spreads, -1, 1)
+
+
 def _skipping_nan(plain: Callable, values: StoredValues, *args: object, **options: object) -> object:
     if not _accepts(_FORMS[plain][0], (values, *args), options):
         return NotImplemented
@@ -373,7 +434,12 @@ _FORMS = {
     np.clip: (lambda values, a_min, a_max: _mapped(np.clip, values, a_min, a_max), _NUMBERS),
     np.round: (lambda values, decimals=0: _mapped(np.round, values, decimals), _NUMBERS),
     np.diff: (lambda values: values[1:] - values[:-1], "ifmM"),
-    np.cumsum: (_running_total, _NUMBERS),
+    np.cumsum: (partial(_accumulated, np.add), _NUMBERS),
+    np.flatnonzero: (_nonzero_places, _NUMBERS),
+    np.dot: (_dot, _NUMBERS),
+    np.average: (_average, _NUMBERS),
+    np.cov: (_covariances, "if"),
+    np.corrcoef: (_correlations, "if"),
     np.min: (partial(_extreme, np.argmin), _ANY),
     np.max: (partial(_extreme, np.argmax), _ANY),
     np.ptp: (lambda values: values.max() - values.min(), "ifmM"),

@@ -4,6 +4,9 @@ A group function is called once per group, with all its present values in ascend
 numbers as int64, other numbers as float64, times as datetime64, and texts as objects in code point order. Spark first
 reduces the rows to distinct values and their counts, so a large group does not flood the shuffle.
 
+A function of several columns gets one array for each, of the rows that have them all. Those rows ascend by the first
+column, then by the second, and so on. With ``order_by``, such as a time, they ascend by that first, missing keys last.
+
 A group that would take more than ``memory_bytes`` is not gathered at all. Many tasks sort it into the shared folder,
 and the function gets :class:`StoredValues`, a read-only array that fetches what is used and computes a stretch at a
 time. Where partial results can be merged, a :class:`Reducer` needs neither sorting nor storage.
@@ -13,7 +16,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -24,11 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from statlens.functions.columns import ColumnLike, Names, column, columns, finite, formulas, names
+from statlens.functions.columns import ColumnLike, Names, column, columns, finite, formulas, names, present
 from statlens.operators.grouping import grouped
 from statlens.operators.joins import join_on, lookup_join
 from statlens.operators.sizing import Sized, materialize
-from statlens.operators.stored_values import StoredValues, stored_group
+from statlens.operators.stored_values import StoredValues, own_copy, stored_group
 from statlens.session import scratch_folder, shuffle_partitions
 
 MEMORY_BYTES = 64 * 2**20
@@ -39,10 +42,10 @@ _VALUE_BYTES, _DISTINCT_BYTES = 8, 64
 
 @dataclass(frozen=True)
 class Reducer:
-    """``start`` turns some of a group's values into a state, ``merge`` joins two states, and ``finish`` gives the
-    number. The result must not depend on how the values are split or ordered."""
+    """``start`` turns some of a group's rows, as one array per column, into a state. ``merge`` joins two states, and
+    ``finish`` gives the number. The result must not depend on how the rows are split or ordered."""
 
-    start: Callable[[np.ndarray], object]
+    start: Callable[..., object]
     merge: Callable[[object, object], object]
     finish: Callable[[object], float] = float
 
@@ -58,78 +61,122 @@ def apply_to_values(
     return F.pandas_udf(on_batch, returns)(*map(column, inputs))
 
 
-def _stored_groups(runs: DataFrame, large: Sized, keys: list[str], memory_bytes: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Rows:
+    """A table of group ``keys``, the columns that give an ``order``, and the ``values`` that functions get."""
+
+    df: DataFrame
+    keys: list[str]
+    order: list[str]
+    values: list[str]
+
+    @classmethod
+    def of(cls, df: DataFrame, value: Names, by: Names, order_by: Names) -> _Rows:
+        def content(name: str) -> Column:
+            if not isinstance(kind := df.schema[name].dataType, T.NumericType):
+                return column(name)
+            return column(name).cast("bigint") if isinstance(kind, T.IntegralType) else finite(name)
+
+        if not names(value):
+            raise ValueError("a group function needs at least one column")
+        values = {f"_value_{index}": content(name) for index, name in enumerate(names(value))}
+        order = {}
+        for index, name in enumerate(names(order_by)):
+            order |= {f"_last_{index}": present(df, name).isNull(), f"_order_{index}": present(df, name)}
+        named = [own.alias(name) for name, own in (order | values).items()]
+        rows = df.select(*(columns(by) or [F.lit(0).alias("_all")]), *named).dropna(subset=list(values))
+        return cls(rows, names(by) or ["_all"], list(order), list(values))
+
+    @property
+    def sorted_by(self) -> list[str]:
+        """The columns that place a row within its group."""
+        return self.order + self.values
+
+    def width(self) -> str:
+        """The bytes that a distinct row takes on its way into the arrays, as SQL."""
+        is_text = {field.name: isinstance(field.dataType, (T.StringType, T.BinaryType)) for field in self.df.schema}
+        texts = [f"coalesce(octet_length({name}), 0)" for name in self.sorted_by if is_text[name]]
+        return " + ".join([f"{_DISTINCT_BYTES + _VALUE_BYTES * (len(self.sorted_by) - 1)}L", *texts])
+
+
+def _stored_groups(runs: _Rows, large: Sized, memory_bytes: int) -> DataFrame:
     """Sort the runs of the large groups into pages, and list per group its ``_pages`` in ascending order."""
-    spark, folder = runs.sparkSession, scratch_folder(runs.sparkSession, "groups")
+    spark, folder = large.df.sparkSession, scratch_folder(large.df.sparkSession, "groups")
     page_rows = max(memory_bytes // (2 * large.df.agg(F.max("_widest")).first()[0]), 1)
-    runs = lookup_join(runs, large, keys).selectExpr("_group", "_value AS value", "_n AS n")
-    runs = runs.repartitionByRange(shuffle_partitions(spark), "_group", "value").sortWithinPartitions("_group", "value")
-    runs.write.option("maxRecordsPerFile", page_rows).parquet(folder)
-    pages = spark.read.schema(runs.schema).parquet(folder).groupBy("_group", F.col("_metadata.file_path").alias("path"))
-    pages = pages.agg(*formulas(least="min(value)", size="sum(n)")).groupBy("_group")
+    order = ["_group", *runs.sorted_by]
+    rows = lookup_join(runs.df, large, runs.keys).selectExpr(*order, "_n AS n")
+    rows = rows.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    rows.write.option("maxRecordsPerFile", page_rows).parquet(folder)
+    pages = spark.read.schema(rows.schema).parquet(folder).groupBy("_group", F.col("_metadata.file_path").alias("path"))
+    pages = pages.agg(F.min(F.struct(*runs.sorted_by)).alias("least"), F.sum("n").alias("size")).groupBy("_group")
     pages = pages.agg(*formulas(_pages="sort_array(collect_list(struct(least, path, size)))"))
     return pages.join(large.df, "_group").repartition(min(large.rows, shuffle_partitions(spark)))
 
 
-def _whole_groups(
-    rows: DataFrame, keys: list[str], function: Callable, result: T.DataType, memory_bytes: int
-) -> DataFrame:
-    """Each group with ``_result``, the function of all its values."""
+def _whole_groups(rows: _Rows, function: Callable, result: T.DataType, memory_bytes: int) -> DataFrame:
+    """Each group with ``_result``, the function of the list of its columns."""
     layout, at_once = to_arrow_type(result), max(memory_bytes // _DISTINCT_BYTES, 1)
+    keys, values, ascends = rows.keys, rows.values, not rows.order
 
-    def on_gathered(values: pa.Array, counts: pa.Array) -> pa.Array:
-        groups = (np.repeat(own.values.to_numpy(zero_copy_only=False), n.values) for own, n in zip(values, counts))
-        return pa.array(list(map(function, groups)), layout, from_pandas=True)
+    def on_gathered(*fields: pa.Array) -> pa.Array:
+        def expanded(counts: pa.ListScalar, *distinct: pa.ListScalar) -> list[np.ndarray]:
+            return [np.repeat(own.values.to_numpy(zero_copy_only=False), counts.values) for own in distinct]
+
+        return pa.array([function(expanded(*group)) for group in zip(*fields)], layout, from_pandas=True)
 
     def on_stored(*fields: pa.Array) -> pa.Array:
-        groups = (stored_group(*own, at_once) for own in zip(*[field.to_pylist() for field in fields]))
+        groups = (stored_group(*own, values, at_once, ascends) for own in zip(*[field.to_pylist() for field in fields]))
         return pa.array(list(map(function, groups)), layout, from_pandas=True)
 
-    runs = materialize(rows.groupBy(*keys, "_value").agg(F.count("*").alias("_n"))).df
-    is_text = isinstance(rows.schema["_value"].dataType, (T.StringType, T.BinaryType))
-    width = f"{_DISTINCT_BYTES} + {'octet_length(_value)' if is_text else 0}"
-    sizes = runs.groupBy(*keys).agg(*formulas(_bytes=f"sum({_VALUE_BYTES} * _n + {width})", _widest=f"max({width})"))
+    runs = materialize(rows.df.groupBy(*keys, *rows.sorted_by).agg(F.count("*").alias("_n"))).df
+    needed = f"sum({_VALUE_BYTES * len(values)} * _n + {rows.width()})"
+    sizes = runs.groupBy(*keys).agg(*formulas(_bytes=needed, _widest=f"max({rows.width()})"))
     large = materialize(sizes.where(f"_bytes > {memory_bytes}").withColumn("_group", F.monotonically_increasing_id()))
 
     gathered = (lookup_join(runs, large, keys, "left_anti") if large.rows else runs).groupBy(*keys)
-    gathered = gathered.agg(*formulas(_runs="sort_array(collect_list(struct(_value, _n)))"))
-    results = gathered.select(*keys, F.arrow_udf(on_gathered, result)("_runs._value", "_runs._n").alias("_result"))
+    gathered = gathered.agg(F.sort_array(F.collect_list(F.struct(*rows.sorted_by, "_n"))).alias("_runs"))
+    lists = [f"_runs.{name}" for name in ["_n", *values]]
+    results = gathered.select(*keys, F.arrow_udf(on_gathered, result)(*lists).alias("_result"))
     if not large.rows:
         return results
-    stored = _stored_groups(runs, large, keys, memory_bytes)
+    stored = _stored_groups(replace(rows, df=runs), large, memory_bytes)
     return results.union(stored.select(*keys, F.arrow_udf(on_stored, result)("_group", "_pages.path", "_pages.size")))
 
 
-def _merged(rows: DataFrame, keys: list[str], reducers: Mapping[str, Reducer]) -> DataFrame:
+def _merged(rows: _Rows, reducers: Mapping[str, Reducer]) -> DataFrame:
     """Each task reduces its own rows first, so a group sends one row per task into the shuffle, however large it is."""
+    keys, values, key_fields = rows.keys, rows.values, rows.df.schema[: len(rows.keys)]
 
-    def per_group(table: pa.Table, source: str, states_of: Callable[[pa.Array], list]) -> pa.Table:
-        groups = table.group_by(keys, use_threads=False).aggregate([(source, "list")])
-        states = [pickle.dumps(states_of(entries.values)) for entries in groups[f"{source}_list"]]
+    def per_group(table: pa.Table, sources: list[str], states_of: Callable[..., list]) -> pa.Table:
+        groups = table.group_by(keys, use_threads=False).aggregate([(source, "list") for source in sources])
+        lists = zip(*[groups[f"{source}_list"] for source in sources])
+        states = [pickle.dumps(states_of(*[entries.values for entries in own])) for own in lists]
         return groups.select(keys).append_column("_states", pa.array(states, pa.binary()))
 
-    def start(values: pa.Array) -> list:
-        return [reducer.start(values.to_numpy(zero_copy_only=False)) for reducer in reducers.values()]
+    def start(*fields: pa.Array) -> list:
+        arrays = [field.to_numpy(zero_copy_only=False) for field in fields]
+        return [reducer.start(*map(own_copy, arrays)) for reducer in reducers.values()]
 
     def merge(states: pa.Array) -> list:
         by_reducer = zip(*map(pickle.loads, states.to_pylist()))
         return [reduce(reducer.merge, own) for reducer, own in zip(reducers.values(), by_reducer)]
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := [per_group(pa.table(batch), "_value", start) for batch in batches]:
-            yield from per_group(pa.concat_tables(parts), "_states", merge).to_batches()
+        if parts := [per_group(pa.table(batch), values, start) for batch in batches]:
+            yield from per_group(pa.concat_tables(parts), ["_states"], merge).to_batches()
 
     def across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
-            table = per_group(pa.Table.from_batches(parts), "_states", merge)
+            table = per_group(pa.Table.from_batches(parts), ["_states"], merge)
             states = list(map(pickle.loads, table["_states"].to_pylist()))
             for index, (name, reducer) in enumerate(reducers.items()):
                 figures = [reducer.finish(own[index]) for own in states]
                 table = table.append_column(name, pa.array(figures, pa.float64(), from_pandas=True))
             yield from table.drop_columns("_states").to_batches()
 
-    partial = rows.mapInArrow(within_task, T.StructType([*rows.schema[:-1], T.StructField("_states", T.BinaryType())]))
-    finished = T.StructType([*rows.schema[:-1], *[T.StructField(name, T.DoubleType()) for name in reducers]])
+    started = T.StructType([*key_fields, T.StructField("_states", T.BinaryType())])
+    finished = T.StructType([*key_fields, *[T.StructField(name, T.DoubleType()) for name in reducers]])
+    partial = rows.df.drop(*rows.order).mapInArrow(within_task, started)
     return partial.repartition(*keys).mapInArrow(across_tasks, finished)
 
 
@@ -139,60 +186,55 @@ def _plain(result: object) -> object:
     return result.item() if isinstance(result, np.generic) else result
 
 
-def _keyed_values(df: DataFrame, value: str, by: Names) -> tuple[DataFrame, list[str]]:
-    kind, content = df.schema[value].dataType, column(value)
-    if isinstance(kind, T.NumericType):
-        content = content.cast("bigint") if isinstance(kind, T.IntegralType) else finite(content)
-    rows = df.select(*(columns(by) or [F.lit(0).alias("_all")]), content.alias("_value"))
-    return rows.where("_value IS NOT NULL"), names(by) or ["_all"]
-
-
 @grouped
 def reduce_groups(
     df: DataFrame,
-    value: str,
+    value: Names,
     by: Names,
     *,
+    order_by: Names = None,
     returns: Mapping[str, str] | None = None,
     memory_bytes: int = MEMORY_BYTES,
     **functions: Reducer | Callable,
 ) -> DataFrame:
     """One result per function for each group that has values. ``None`` and NaN become null.
 
-    Results are doubles, unless ``returns`` gives a plain function's name another type, such as 'string'.
+    Each function takes one array per column in ``value``. Results are doubles, unless ``returns`` gives a plain
+    function's name another type, such as 'string'.
     """
-    rows, keys = _keyed_values(df, value, by)
+    rows = _Rows.of(df, value, by, order_by)
     reducers = {name: function for name, function in functions.items() if isinstance(function, Reducer)}
     kinds = {name: (returns or {}).get(name, "double") for name in functions if name not in reducers}
-    parts = [_merged(rows, keys, reducers)] if reducers or not kinds else []
+    parts = [_merged(rows, reducers)] if reducers or not kinds else []
 
-    def one_result(name: str, values: np.ndarray | StoredValues) -> object:
-        # Each function gets a copy of its own, which it may change.
-        found = functions[name](values.copy() if isinstance(values, np.ndarray) else values)
+    def one_result(name: str, arrays: list[np.ndarray | StoredValues]) -> object:
+        found = functions[name](*map(own_copy, arrays))
         return float(found) if kinds[name] == "double" and found is not None else _plain(found)
 
     if kinds:
         result = T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in kinds.items()])
-        figures = _whole_groups(rows, keys, lambda own: {n: one_result(n, own) for n in kinds}, result, memory_bytes)
-        parts.append(figures.select(*keys, "_result.*"))
-    return reduce(lambda left, right: join_on(left, right, keys), parts).select(*columns([*names(by), *functions]))
+        figures = _whole_groups(rows, lambda own: {n: one_result(n, own) for n in kinds}, result, memory_bytes)
+        parts.append(figures.select(*rows.keys, "_result.*"))
+    joined = reduce(lambda left, right: join_on(left, right, rows.keys), parts)
+    return joined.select(*columns([*names(by), *functions]))
 
 
 @grouped
 def tabulate_groups(
     df: DataFrame,
-    value: str,
+    value: Names,
     by: Names,
-    function: Callable[[np.ndarray], Iterable[Sequence]],
+    function: Callable[..., Iterable[Sequence]],
     schema: str,
     *,
+    order_by: Names = None,
     memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
     """The rows of ``schema`` that a function makes from all values of each group that has any."""
-    rows, keys = _keyed_values(df, value, by)
+    rows = _Rows.of(df, value, by, order_by)
 
-    def table_of(values: np.ndarray) -> list[tuple]:
-        return [tuple(map(_plain, row)) for row in function(values)]
+    def table_of(arrays: list[np.ndarray | StoredValues]) -> list[tuple]:
+        return [tuple(map(_plain, row)) for row in function(*arrays)]
 
-    tables = _whole_groups(rows, keys, table_of, T.ArrayType(T.StructType.fromDDL(schema)), memory_bytes)
+    tables = _whole_groups(rows, table_of, T.ArrayType(T.StructType.fromDDL(schema)), memory_bytes)
     return tables.select(*columns(by), F.inline("_result"))

@@ -305,3 +305,43 @@ def robust_delay_spread(spark: SparkSession, data_dir: str, memory_bytes: int =
         usual_share=lambda delays: len(_inside_fences(delays)) / len(delays),
         usual_mean=lambda delays: _inside_fences(delays).mean(),
     )
+
+
+def _longest_run(flags: np.ndarray) -> int:
+    so_far = np.cumsum(flags)
+    return (so_far - np.maximum.accumulate(np.where(flags, 0, so_far))).max()
+
+
+def _worst_spell(delays: np.ndarray) -> float:
+    """The greatest total of consecutive delays; 0 if none is positive."""
+    so_far = np.cumsum(delays)
+    return (so_far - np.minimum(np.minimum.accumulate(so_far), 0)).max()
+
+
+def _follow_on_share(flags: np.ndarray) -> float | None:
+    following = flags[1:][flags[:-1]]
+    return following.mean() if len(following) else None
+
+
+def airport_delay_spells(
+    spark: SparkSession, data_dir: str, late_after: float = 15, memory_bytes: int = MEMORY_BYTES
+) -> DataFrame:
+    """Per airport, how late departures bunch together, from functions that see its flights in scheduled order.
+
+    Of the flights with a known delay and seats, they give the mean delay per seat, the longest run of departures more
+    than ``late_after`` minutes late, the share of late ones that another follows, and the most minutes that any
+    consecutive departures lost together. An airport beyond ``memory_bytes`` is read from storage in bounded memory.
+    """
+    return reduce_groups(
+        read_table(spark, data_dir, "flights").where("seats > 0"),
+        ["dep_delay", "seats"],
+        by="origin",
+        order_by=["sched_dep", "flight_id"],
+        returns={"n": "bigint", "longest_late_run": "bigint"},
+        memory_bytes=memory_bytes,
+        n=lambda delays, _: len(delays),
+        delay_per_seat=lambda delays, seats: np.average(delays, weights=seats),
+        longest_late_run=lambda delays, _: _longest_run(delays > late_after),
+        follow_on_share=lambda delays, _: _follow_on_share(delays > late_after),
+        worst_spell=lambda delays, _: _worst_spell(delays),
+    )

@@ -19,7 +19,7 @@ def stored(folder, values, page_rows, at_once):
     for number, page in enumerate(pages):
         pq.write_table(pa.table(page), folder / f"{number}.parquet")
     paths = [(folder / f"{number}.parquet").as_uri() for number in range(len(pages))]
-    return stored_group(7, paths, [sum(page["n"].to_pylist()) for page in pages], at_once)
+    return stored_group(7, paths, [sum(page["n"].to_pylist()) for page in pages], ["value"], at_once)[0]
 
 
 def huber_location(values):
@@ -53,6 +53,10 @@ BOUNDED = {
     "tally": lambda v: np.unique(np.floor(v) % 5, return_counts=True),
     "gini": lambda v: 1 - 2 * np.cumsum(v[v > 0]).mean() / v[v > 0].sum() + (v > 0).cumsum()[-7],
     "gaps skipped": lambda v: [np.nanmedian(np.where(v > 3, v, np.nan)), np.nanstd(v, ddof=1), np.nanpercentile(v, 3)],
+    "weighted": lambda v: [np.average(v), np.average(v, weights=np.abs(v)), np.dot(v, v[::-1]), (v > 0).dot(v)],
+    "paired": lambda v: [np.cov(v, np.abs(v)), np.cov(v, y=v % 3, ddof=0), np.corrcoef(v[1:], np.abs(v[:-1]))],
+    "records": lambda v: [np.maximum.accumulate(np.sin(v)).sum(), np.minimum.accumulate(v[::-1] % 7).mean()],
+    "runs": lambda v: [np.diff(np.flatnonzero(np.floor(v) % 3)).max(), np.add.accumulate(v > 0)[-2]],
     "nothing kept": lambda v: v[v > v.max()],
     "huber": huber_location,
     "fences": inside_fences,
@@ -108,6 +112,7 @@ OTHERS = {
     "other forms": lambda v: [np.diff(v, 2).sum(), np.var(v, 0), (v * 2).sum(axis=0), np.unique(v, True)[1].sum()],
     "other operands": lambda v: [(v * np.arange(len(v))).sum(), v @ v, np.divmod(v, 3)[1].sum(), (v + v[:1]).sum()],
     "places": lambda v: np.concatenate([np.where(v > 9)[0], np.searchsorted(v, [1, 2]), np.argsort(-v, stable=True)]),
+    "loaded partners": lambda v: [np.average(v, weights=np.arange(len(v))), np.cov(v), np.dot(v, 2).sum()],
     "sorted again": lambda v: np.sort(np.abs(v))[::-1],
     "reversed mask": lambda v: np.sort(v[::-1][v > 0]),
     "pandas": lambda v: pd.Series(v * 2).skew(),
