@@ -5,7 +5,7 @@ upwards, several levels per shuffle. Proofs come from pointer jumping: every nod
 ancestor, and a self-join doubles that distance, so trees of depth d need about log2(d) joins.
 
 Digests are SHA-256 in lower-case hex, and a parent is the digest of its children's hex text. Only built-in functions
-are used, and the texts are read once and never shuffled.
+are used, and the texts are read once and never shuffled. When some groups are delivered anew, only theirs are read.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import count, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +97,48 @@ def _jump(holders: DataFrame, nodes: Sized, most_per_node: int) -> DataFrame:
     return joined.withColumns(longer).drop("further", "rest")
 
 
+def _numbered(groups: DataFrame | Sized) -> Sized:
+    """Give each group the number of its ``tree``."""
+    groups = groups if isinstance(groups, Sized) else materialize(groups)
+    groups = replace(groups, df=groups.df.withColumn("named", F.isnotnull("group")))
+    placed = with_position(groups, ["named", "group"])
+    return materialize(placed.selectExpr("* EXCEPT (named, position)", "position - 1 AS tree"))
+
+
+class _Trees(NamedTuple):
+    """The trees of some groups, without a top tree. ``subroots`` has group, tree, height and subroot."""
+
+    leaves: DataFrame
+    families: DataFrame
+    subroots: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame, fields: list[str], arity: int, key: str, group: str) -> _Trees:
+        rows = docs.select(column(key).alias("key"), column(group).alias("group"), leaf_digest(fields).alias("leaf"))
+        # The running id lets even a great many repeats of one row be numbered by several tasks.
+        rows = materialize(rows.withColumn("repeat", F.monotonically_increasing_id()))
+
+        heights = F.size(F.filter(F.lit(_powers(arity, 2**63)), lambda power: power < F.count("*")))
+        trees = _numbered(rows.reduced(rows.df.groupBy("group").agg(heights.alias("height"))))
+        height = trees.df.selectExpr("coalesce(max(height), 0)").first()[0]
+        placed = lookup_join(with_position(rows, ["key", "leaf", "repeat"], "group"), trees, "group")
+        leaves = stored(placed.selectExpr("key", "leaf", "tree", "height", "position - 1 AS place"))
+
+        families, roots = _grow(leaves.selectExpr("tree", "height", "place", "leaf AS digest"), height, arity)
+        subroots = trees.df.join(roots, "tree").selectExpr("group", "tree", "height", "digest AS subroot")
+        return cls(leaves, families, materialize(subroots).df)
+
+
+def _joined(trees: _Trees, arity: int, key: str, group: str, fields: list[str]) -> Manifest:
+    """Grow the top tree above the groups' trees."""
+    n_trees, height = trees.subroots.selectExpr("count(*)", "coalesce(max(height), 0)").first()
+    top_height = len(_powers(arity, n_trees))
+    as_leaves = formulas(tree=f"{_TOP}L", height=str(top_height), place="tree", digest="subroot")
+    top_families, top = _grow(trees.subroots.select(*as_leaves), top_height, arity)
+    root, families = top.first().digest if n_trees else None, trees.families.unionByName(top_families)
+    return Manifest(trees.leaves, families, trees.subroots, root, height + top_height, arity, key, group, fields)
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The leaves, families and subroots of a table's trees. ``root`` is ``None`` for a table without rows."""
@@ -107,6 +150,7 @@ class Manifest:
     depth: int
     arity: int
     key: str
+    group: str
     fields: list[str]
 
     _TABLES = ("leaves", "families", "subroots")
@@ -124,6 +168,50 @@ class Manifest:
         tables = [spark.read.parquet(f"{folder}/{name}") for name in cls._TABLES]
         return cls(*tables, **json.loads(read_text(spark, f"{folder}/manifest.json")))
 
+    def updated(self, docs: DataFrame, withdrawn: DataFrame | None = None) -> Manifest:
+        """The manifest after a delivery: the groups in ``docs`` are added, or replace all earlier rows of theirs.
+
+        ``withdrawn`` lists, in the group column, further groups whose earlier rows go; unknown and repeated ones do no
+        harm. The result is that of :func:`build_manifest` on the whole new table, but the other groups keep their
+        digests, so their rows are neither read nor hashed again. An empty delivery changes nothing.
+        """
+        new = _Trees.of(docs, self.fields, self.arity, self.key, self.group)
+        outdated = new.subroots.select("group")
+        if withdrawn is not None:
+            outdated = outdated.union(withdrawn.select(column(self.group)).distinct())
+        kept = join_on(self.subroots, outdated, "group", "left_anti").withColumn("is_new", F.lit(False))
+        both = kept.unionByName(new.subroots.withColumn("is_new", F.lit(True)))
+        subroots = _numbered(both.withColumnRenamed("tree", "earlier"))
+
+        def renumbered(nodes: DataFrame, origin: str) -> DataFrame:
+            numbers = replace(subroots, df=subroots.df.where(origin).select("earlier", "tree"))
+            return lookup_join(nodes.withColumnRenamed("tree", "earlier"), numbers, "earlier").select(*nodes.columns)
+
+        leaves, families = (
+            stored(renumbered(earlier, "NOT is_new").unionByName(renumbered(delivered, "is_new")))
+            for earlier, delivered in [(self.leaves, new.leaves), (self.families, new.families)]
+        )
+        trees = _Trees(leaves, families, subroots.df.select(*self.subroots.columns))
+        return _joined(trees, self.arity, self.key, self.group, self.fields)
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """What tells this table from an earlier version: the group, the key, and how many rows were added and removed.
+
+        A changed row counts as both, and a row that has moved is removed from one group and added to the other. Null
+        is a group and a key like any other. Only the leaves under subroots that differ are compared, and no text is.
+        """
+        if (self.key, self.group, self.fields) != (earlier.key, earlier.group, earlier.fields):
+            raise ValueError("only manifests of the same key, group and fields can be compared")
+
+        def suspect(own: Manifest, other: Manifest, sign: int) -> DataFrame:
+            differing = join_on(own.subroots, other.subroots, ["group", "subroot"], "left_anti").select("tree", "group")
+            return lookup_join(own.leaves, differing, "tree").selectExpr("group", "key", "leaf", f"{sign} AS gain")
+
+        both = suspect(self, earlier, 1).union(suspect(earlier, self, -1)).groupBy("group", "key", "leaf")
+        changed = both.agg(*formulas(gain="sum(gain)")).where("gain != 0").groupBy("group", "key")
+        counts = changed.agg(*formulas(added="sum(greatest(gain, 0))", removed="sum(greatest(-gain, 0))"))
+        return counts.toDF(self.group, self.key, "added", "removed")
+
     def _proved(self, leaves: DataFrame) -> DataFrame:
         """Add subroot, root and proof to some of the leaves."""
         # Siblings travel as bytes, which halves every shuffle.
@@ -144,7 +232,7 @@ class Manifest:
             nodes, distance = _jump(still_needed, targets, self.arity**distance), 2 * distance
 
         proof = "transform(segment, step -> struct(lcase(hex(step.before)) AS before, lcase(hex(step.after)) AS after))"
-        rows = lookup_join(rows, self.subroots, "tree")
+        rows = lookup_join(rows, self.subroots.select("tree", "subroot"), "tree")
         return rows.withColumns({"root": F.lit(self.root).cast("string"), "proof": F.expr(proof)})
 
     def proofs(self) -> DataFrame:
@@ -201,23 +289,4 @@ def build_manifest(
     fields = list(docs.columns if fields is None else fields)
     if arity < 2 or key not in fields:
         raise ValueError("a manifest needs an arity of at least 2, and its key among its fields")
-    rows = docs.select(column(key).alias("key"), column(group).alias("group"), leaf_digest(fields).alias("leaf"))
-    # The running id lets even a great many repeats of one row be numbered by several tasks.
-    rows = materialize(rows.withColumn("repeat", F.monotonically_increasing_id()))
-
-    heights = F.size(F.filter(F.lit(_powers(arity, 2**63)), lambda power: power < F.count("*")))
-    groups = rows.reduced(rows.df.groupBy("group").agg(heights.alias("height"), F.isnotnull("group").alias("named")))
-    trees = with_position(groups, ["named", "group"]).selectExpr("group", "position - 1 AS tree", "height")
-    trees = materialize(trees)
-    n_trees, height = trees.df.selectExpr("count(*)", "coalesce(max(height), 0)").first()
-    placed = lookup_join(with_position(rows, ["key", "leaf", "repeat"], "group"), trees, "group")
-    leaves = stored(placed.selectExpr("key", "leaf", "tree", "height", "position - 1 AS place"))
-
-    families, subroots = _grow(leaves.selectExpr("tree", "height", "place", "leaf AS digest"), height, arity)
-    subroots = materialize(subroots).df
-    top_height = len(_powers(arity, n_trees))
-    top_leaves = subroots.selectExpr(f"{_TOP}L AS tree", f"{top_height} AS height", "tree AS place", "digest")
-    top_families, top = _grow(top_leaves, top_height, arity)
-    root = top.first().digest if n_trees else None
-    subroots = subroots.withColumnRenamed("digest", "subroot")
-    return Manifest(leaves, families.union(top_families), subroots, root, height + top_height, arity, key, fields)
+    return _joined(_Trees.of(docs, fields, arity, key, group), arity, key, group, fields)

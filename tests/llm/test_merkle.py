@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,29 @@ def test_a_stored_manifest_finds_changed_lost_and_added_rows(spark, tmp_path):
     assert audit.where(fold_proof(F.col("leaf"), F.col("proof")) == F.col("root")).count() == len(rows)
 
 
+def test_an_update_equals_the_manifest_of_the_whole_new_table(spark, either_size, tmp_path):
+    build_manifest(table(spark, ROWS, SCHEMA)).save(str(tmp_path / "manifest"))
+    earlier = Manifest.load(spark, str(tmp_path / "manifest"))
+    unnamed = [row for row in ROWS if row[1] is None]
+    delivery = [(-20, None, "changed"), *unnamed[2:], unnamed[2], *[(None, "a", "new")] * 2]
+    withdrawn = table(spark, [("Z",), ("Z",), ("unknown",)], "source string")
+    updated = earlier.updated(with_clashes(table(spark, delivery, SCHEMA)), withdrawn)
+    assert_rows(proofs_of(updated), brute_force([row for row in ROWS if row[1] not in (None, "Z")] + delivery, 3))
+    changes = [(None, -20, 1, 1), (None, -13, 0, 1), (None, -6, 1, 0), ("a", None, 2, 0), ("Z", -20, 0, 1)]
+    assert_rows(updated.changes_since(earlier), changes)
+
+
+def test_updates_from_with_and_to_nothing(spark):
+    nothing, docs = table(spark, [], SCHEMA), table(spark, ROWS[:4], SCHEMA)
+    filled = build_manifest(nothing).updated(docs)
+    same, emptied = filled.updated(nothing), filled.updated(nothing, withdrawn=docs)
+    assert filled.root == same.root == next(brute_force(ROWS[:4], 3))[3] and emptied.root is None
+    assert same.changes_since(filled).isEmpty() and filled.changes_since(filled).isEmpty()
+    assert_rows(emptied.changes_since(filled), [("hot", row[0], 0, 1) for row in ROWS[:4]])
+    with pytest.raises(ValueError, match="same key, group and fields"):
+        filled.changes_since(replace(filled, fields=["doc_id"]))
+
+
 def test_audit_of_sample_documents(spark, larger_sample_dir):
     names = ["doc_id", "source", "lang", "n_chars", "text"]
     rows = {doc["doc_id"]: [doc[name] for name in names] for doc in records(larger_sample_dir, "documents")}
