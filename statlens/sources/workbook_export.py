@@ -31,21 +31,36 @@ _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN, _LINKS = f"{_SCHEMAS}/spreadsheetml/2006/main", f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-_LINK = (
-    f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
-    f'<Relationship Id="rId1" Type="{_LINKS}/{{}}" Target="{{}}"/></Relationships>'
-)
+_RELATIONSHIPS = f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{{}}</Relationships>'
+_LINK = f'<Relationship Id="rId{{}}" Type="{_LINKS}/{{}}" Target="{{}}"/>'
 _SHEET = "xl/worksheets/sheet1.xml"
+# The places of two formats among the cellXfs of the styles.
+_DATE_STYLE, _TIME_STYLE = 1, 2
+# In a column of the usual width, a spreadsheet shows a time as '###'.
+_WIDE_COLUMNS = '<sheetFormatPr defaultColWidth="20" defaultRowHeight="15"/>'
 _PARTS = {
     "[Content_Types].xml": (
         f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
         '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
         '<Default Extension="xml" ContentType="application/xml"/>'
         f'<Override PartName="/xl/workbook.xml" ContentType="{_MEDIA}.sheet.main+xml"/>'
+        f'<Override PartName="/xl/styles.xml" ContentType="{_MEDIA}.styles+xml"/>'
         f'<Override PartName="/{_SHEET}" ContentType="{_MEDIA}.worksheet+xml"/></Types>'
     ),
-    "_rels/.rels": _LINK.format("officeDocument", "xl/workbook.xml"),
-    "xl/_rels/workbook.xml.rels": _LINK.format("worksheet", _SHEET.removeprefix("xl/")),
+    "_rels/.rels": _RELATIONSHIPS.format(_LINK.format(1, "officeDocument", "xl/workbook.xml")),
+    "xl/_rels/workbook.xml.rels": _RELATIONSHIPS.format(
+        _LINK.format(1, "worksheet", _SHEET.removeprefix("xl/")) + _LINK.format(2, "styles", "styles.xml")
+    ),
+    "xl/styles.xml": (
+        f'<styleSheet xmlns="{_MAIN}"><numFmts count="2"><numFmt numFmtId="164" formatCode="yyyy-mm-dd"/>'
+        '<numFmt numFmtId="165" formatCode="yyyy-mm-dd hh:mm:ss"/></numFmts>'
+        '<fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>'
+        '<fills count="2"><fill><patternFill patternType="none"/></fill>'
+        '<fill><patternFill patternType="gray125"/></fill></fills><borders count="1"><border/></borders>'
+        '<cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="3"><xf numFmtId="0" xfId="0"/>'
+        '<xf numFmtId="164" xfId="0" applyNumberFormat="1"/><xf numFmtId="165" xfId="0" applyNumberFormat="1"/>'
+        "</cellXfs></styleSheet>"
+    ),
     "xl/workbook.xml": (
         f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
         '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
@@ -71,9 +86,22 @@ def _text_cell(text: Column) -> Column:
     return F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), text, F.lit("</t></is>"))
 
 
+def _time_cell(value: Column, style: int) -> Column:
+    """A day number. Those hold milliseconds and agree between programs from March 1900 on; other times become text."""
+    moment = value.cast("timestamp_ntz")
+    seconds = (moment - F.expr("TIMESTAMP_NTZ '1899-12-30'")).cast("decimal(20, 6)")
+    in_range = (moment >= F.expr("TIMESTAMP_NTZ '1900-03-01'")) & (F.year(moment) <= 9999)
+    days = F.when(in_range, F.when(seconds * 1000 % 1 == 0, seconds.cast("double") / 86_400))
+    counted = F.concat(F.lit(f' s="{style}"><v>'), days.cast("string"), F.lit("</v>"))
+    return F.coalesce(counted, _text_cell(value.cast("string")))
+
+
 def _cell(df: DataFrame, name: str) -> Column:
     """A cell's XML from behind its address up to its end tag; null for a missing value."""
-    if isinstance(df.schema[name].dataType, T.BooleanType):
+    kind = df.schema[name].dataType
+    if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return _time_cell(column(name), _DATE_STYLE if isinstance(kind, T.DateType) else _TIME_STYLE)
+    if isinstance(kind, T.BooleanType):
         return F.concat(F.lit(' t="b"><v>'), column(name).cast("int").cast("string"), F.lit("</v>"))
     text = present(df, name).cast("string")
     return F.concat(F.lit("><v>"), text, F.lit("</v>")) if is_numeric(df, name) else _text_cell(text)
@@ -100,7 +128,7 @@ def _write_book(stream: pa.NativeFile, rows: Iterable[str], size: int) -> None:
         for name, part in _PARTS.items():
             archive.writestr(name, _DECLARATION + part)
         with archive.open(_SHEET, "w", force_zip64=size > 2**30) as sheet:
-            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}">{_WIDE_COLUMNS}<sheetData>'.encode())
             sheet.writelines(map(str.encode, rows))
             sheet.write(b"</sheetData></worksheet>")
 
@@ -133,9 +161,10 @@ def export_workbooks(
     """Replace the export in a folder by one-sheet workbooks for each group, and return the path of its files.
 
     A sheet has a header row and up to ``rows_per_book`` rows in the given order. A larger group fills further books,
-    which different tasks write; a file's name ends in its number from 1. Numbers and booleans become cells of their
-    type, missing values absent cells, and all else text. Spreadsheets round numbers to 15 digits, so name long ids in
-    ``as_text``. An empty table gives no workbook.
+    which different tasks write; a file's name ends in its number from 1. Numbers, booleans, dates and times become
+    cells of their type, missing values absent cells, and all else text. So does a time that a spreadsheet would change:
+    one before March 1900, after 9999 or finer than a millisecond. Spreadsheets round numbers to 15 digits, so name long
+    ids in ``as_text``. An empty table gives no workbook.
     """
     if not 1 <= rows_per_book <= MOST_ROWS or len(df.columns) > MOST_COLUMNS:
         raise ValueError(f"a sheet holds 1 to {MOST_ROWS} rows of at most {MOST_COLUMNS} columns")

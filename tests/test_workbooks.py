@@ -80,6 +80,22 @@ def test_dates_are_read_from_day_numbers_of_both_calendars_and_from_texts(spark)
     assert_rows(found, [(at, at and at.date()) for days in calendars.values() for at in days.values()])
 
 
+def test_times_are_exported_as_day_numbers_unless_those_would_change_them(spark, tmp_path):
+    counted = [datetime(2024, 2, 29, 18), datetime(1900, 3, 1), datetime(9999, 12, 31, 23, 59, 59, 999_000)]
+    spelled = [datetime(1900, 2, 28, 12), datetime(1850, 1, 1), datetime(2024, 3, 31, 2, 30, 0, 1)]
+    rows = [(number, at, at and at.date()) for number, at in enumerate([*counted, *spelled, None])]
+    schema = "id int, at timestamp_ntz, day date"
+    (file,) = Path(export_workbooks(literal_table(spark, rows, schema), str(tmp_path), ["id"])).glob("*.xlsx")
+    assert_rows(read_workbook_export(spark, str(tmp_path), schema).select("id", "at", "day"), rows)
+    with ZipFile(file) as archive:
+        styles, sheet = (ElementTree.parse(archive.open(f"xl/{name}.xml")) for name in ("styles", "worksheets/sheet1"))
+    codes = {own.get("numFmtId"): own.get("formatCode") for own in styles.findall(".//{*}numFmt")}
+    shown = [codes.get(own.get("numFmtId")) for own in styles.find("{*}cellXfs")]
+    cells = {own.get("r"): (shown[int(own.get("s"))], float(own[0].text)) for own in sheet.findall(".//{*}c[@s]")}
+    assert set(cells) == {"B2", "B3", "B4", "C2", "C3", "C4", "C7"}
+    assert (cells["B2"], cells["C3"]) == (("yyyy-mm-dd hh:mm:ss", 45351.75), ("yyyy-mm-dd", 61))
+
+
 def test_large_brands_fill_further_books_and_each_is_previewed(spark, sample_dir, tmp_path):
     cars = frame(sample_dir, "used_cars").sort_values("car_id")
     places = [divmod(place, 50) for place in cars.groupby("brand", dropna=False).cumcount()]
