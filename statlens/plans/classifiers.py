@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from statlens.functions.columns import formulas
 from statlens.functions.losses import binary_log_loss, hinge_loss, signed_margin
 from statlens.functions.numeric import logistic
+from statlens.models.deep_forest import ROWS_PER_TASK, fit_forest_models
 from statlens.models.forest import fit_forest
 from statlens.models.grid import score_grid
 from statlens.models.labelled import PILOT_ROWS, Fit, Labelled
 from statlens.models.logistic import LinearClassifier, fit_logistic, fit_logistic_with_category
+from statlens.models.saved_forest import load_forest, save_forest
 from statlens.models.scaling import Scaler
 from statlens.models.svm import fit_svm, fit_svm_models
 from statlens.operators.classification import classifier_report, confusion_matrix
@@ -129,6 +131,33 @@ def svm_tier_confusion(spark: SparkSession, data_dir: str, **settings: object) -
     return confusion_matrix(model.transform(dealt.where("split = 'test'")), "tier", "prediction", model.classes)
 
 
+@returns("shopper_id bigint, tier int, estimated_tier int, confidence double")
+def estimate_shopper_tiers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    trees: int = 100,
+    leaf_size: int = 5,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Estimate the tier of every scored shopper, to fill the missing ones and to spot those that look wrong.
+
+    ``confidence`` is the forest's chance of its estimate. The forest is read from ``model_dir``, the ``output_dir`` of
+    an earlier run. Without one, it is first grown to any depth on all known tiers and saved as ``tier_forest``.
+    """
+    shoppers = scored_shoppers(spark, data_dir).select("shopper_id", "tier", *BEHAVIOUR)
+    folder = Outputs(spark, model_dir or output_dir).path("tier_forest")
+    if model_dir is None:
+        request = Fit({"trees": trees, "depth": None, "leaf_size": leaf_size})
+        with Labelled.cached(shoppers, BEHAVIOUR, "tier", key="shopper_id") as data:
+            save_forest(*fit_forest_models(data, [request], rows_per_task), folder)
+    forest = load_forest(spark, folder)
+    confidence = "abs(scores[0]) + 0.5D" if len(forest.classes) == 2 else "array_max(scores)"
+    estimates = formulas(estimated_tier="prediction", confidence=confidence)
+    return forest.transform(shoppers).select("shopper_id", "tier", *estimates)
+
+
 @returns("shopper_id bigint, label int, split string, prob double, predicted int")
 def random_forest(spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
     """Score who renews with a forest grown on three quarters of the shoppers; see ``ForestSettings`` for options."""
