@@ -2,6 +2,7 @@
 
 import contextlib
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -105,3 +106,19 @@ def started_ahead(request, work):
         yield {name: pool.submit(work, name) for name in dict.fromkeys(selected)}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def task_figures(spark, action):
+    """The bytes that an action shuffles, and the most shuffled rows that the tasks of a stage read on average."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    rows = max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+    return sum(stage.shuffleWriteBytes() for stage in stages), rows
