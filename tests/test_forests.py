@@ -1,5 +1,7 @@
 """Trees against an exhaustive search for splits, and forests against lone fits of the same request."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -110,3 +112,18 @@ def test_unlimited_trees_fit_their_training_rows_when_those_exceed_a_task(spark,
 def test_a_depth_that_mllib_cannot_grow_is_refused(spark, shoppers):
     with pytest.raises(ValueError, match="depth of 30"):
         fit_forest(spark.createDataFrame(shoppers), FEATURES, "tier", depth=31)
+
+
+def test_many_trees_are_grown_in_portions_and_as_if_alone():
+    random = np.random.default_rng(3)
+    points = random.normal(size=(2, 20_000)).round(2)
+    sample = Sample(points, np.digitize(points.sum(axis=0) + random.normal(size=20_000), [-1, 1]), 3)
+    settings, keys = ForestSettings(depth=6, leaf_size=4), tree_keys(0, range(20))
+    weights = bootstrap_weights(keys, np.arange(20_000, dtype=np.uint64))
+    tracemalloc.start()
+    together = sample.grow(settings, keys, weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    alone = np.hstack([sample.grow(settings, key[None], own[None]) for key, own in zip(keys, weights)])
+    assert np.array_equal(summed_chances(together, points), summed_chances(alone, points))
+    assert peak < 50 * weights.size
