@@ -12,7 +12,7 @@ from statlens.models.labelled import Fit, Labelled
 from statlens.models.trees import ForestSettings, Sample, bootstrap_weights, summed_chances, tree_keys
 from statlens.models.trunks import buckets, choose_cut
 from statlens.plans import tuning
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, task_figures
 
 FEATURES = ["x1", "x2"]
 
@@ -127,3 +127,23 @@ def test_many_trees_are_grown_in_portions_and_as_if_alone():
     alone = np.hstack([sample.grow(settings, key[None], own[None]) for key, own in zip(keys, weights)])
     assert np.array_equal(summed_chances(together, points), summed_chances(alone, points))
     assert peak < 50 * weights.size
+
+
+def noisy_rows(spark, count):
+    rows = spark.range(count).selectExpr("id", *[f"hash(id, {seed}) % 1000 AS x{seed}" for seed in (1, 2)])
+    return rows.selectExpr("*", "int(x1 + x2 + hash(id) % 500 > 0) AS label")
+
+
+def test_nested_forests_are_grown_once_and_equal_their_lone_fits(spark):
+    rows, models = noisy_rows(spark, 3000), []
+    limits = [(2, None, 1800), (3, 1, 2), (4, 5, 30), (4, None, 2), (4, 9, 2)]
+    fits = [Fit(dict(zip(["trees", "depth", "split_size"], own))) for own in limits]
+    with Labelled.cached(rows, FEATURES, "label", key="id") as data:
+
+        def shuffled(some):
+            return task_figures(spark, lambda: models.extend(fit_forest_models(data, some, rows_per_task=1400)))[0]
+
+        together, _, alone = shuffled(fits), shuffled(fits[:1]), shuffled(fits[2:3])
+    assert together < 1.5 * alone
+    for nested, lone in [(models[0], models[5]), (models[2], models[6])]:
+        assert sorted(rows_of(nested.with_scores(rows))) == sorted(rows_of(lone.with_scores(rows)))
