@@ -147,3 +147,13 @@ def test_nested_forests_are_grown_once_and_equal_their_lone_fits(spark):
     assert together < 1.5 * alone
     for nested, lone in [(models[0], models[5]), (models[2], models[6])]:
         assert sorted(rows_of(nested.with_scores(rows))) == sorted(rows_of(lone.with_scores(rows)))
+
+
+def test_scoring_by_regions_copies_no_row_per_tree(spark, monkeypatch):
+    with Labelled.cached(noisy_rows(spark, 600), FEATURES, "label", key="id") as data:
+        (forest,) = fit_forest_models(data, [Fit({"trees": 30, "depth": None})], rows_per_task=500)
+    rows = noisy_rows(spark, 20_000).selectExpr("id", "if(id % 3 = 0, NULL, x1) AS x1", "x2")
+    whole, found = sorted(rows_of(forest.with_scores(rows))), []
+    monkeypatch.setattr(deep_forest, "_NUMBERS_PER_BLOCK", 5000)
+    shuffled, _ = task_figures(spark, lambda: found.extend(rows_of(forest.with_scores(rows))))
+    assert sorted(found) == whole and shuffled < 200 * 20_000
