@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from itertools import accumulate, groupby
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlens.functions.columns import Names, column, columns, is_numeric, names, present
-from statlens.operators.ordering import OrderBy, with_position
+from statlens.functions.numeric import added
+from statlens.operators.joins import lookup_join
+from statlens.operators.ordering import OrderBy, ordered_scan, running_sum, with_position
 from statlens.operators.sizing import materialize
 from statlens.session import shuffle_partitions
 from statlens.sources.folders import new_file
@@ -23,6 +27,12 @@ from statlens.sources.workbooks import as_records, open_workbooks, parse_workboo
 # The limits of a sheet, less its header row.
 MOST_ROWS, MOST_COLUMNS = 1_048_575, 16_384
 
+_BYTES_PER_TASK = 256 * 2**20
+# A full sheet of rows of this size still fits a plain zip archive, which more programs read than a 64-bit one.
+_PLAIN_ROW_BYTES = 1800
+# The most that the markup of a cell takes, with its number if it has one, and the longest escape of a byte of text.
+_CELL_BYTES, _ESCAPE_BYTES = 80, len("_x0000_")
+
 # The characters that XML cannot hold.
 _FORBIDDEN = "".join(chr(code) for code in [*range(0x20), 0xFFFE, 0xFFFF] if chr(code) not in "\t\n\r")
 
@@ -114,6 +124,14 @@ def _row(row_no: Column, cells: list[Column]) -> Column:
     return F.concat_ws("", F.lit('<row r="'), number, F.lit(">"), *placed, F.lit("</row>"))
 
 
+def _most_bytes(df: DataFrame, cells: list[str], xml: Column) -> Column:
+    """An upper bound for the size of a row's XML. Only long rows are rendered to find it."""
+    texts = [F.octet_length(column(name).cast("string")) for name in cells if not is_numeric(df, name)]
+    lengths = [F.coalesce(length.cast("bigint"), F.lit(0)) * _ESCAPE_BYTES for length in texts]
+    bound = added([F.lit(_CELL_BYTES * (len(cells) + 1)), *lengths])
+    return F.when(bound <= _PLAIN_ROW_BYTES, bound).otherwise(F.octet_length(xml))
+
+
 def _file_name(by: list[str], book_no: Column) -> Column:
     """A readable form of the group, and a digest that keeps groups apart even where a file system ignores case."""
     if not by:
@@ -127,7 +145,7 @@ def _write_book(stream: pa.NativeFile, rows: Iterable[str], size: int) -> None:
     with ZipFile(stream, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for name, part in _PARTS.items():
             archive.writestr(name, _DECLARATION + part)
-        with archive.open(_SHEET, "w", force_zip64=size > 2**30) as sheet:
+        with archive.open(_SHEET, "w", force_zip64=size > _PLAIN_ROW_BYTES * MOST_ROWS) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}">{_WIDE_COLUMNS}<sheetData>'.encode())
             sheet.writelines(map(str.encode, rows))
             sheet.write(b"</sheetData></worksheet>")
@@ -139,15 +157,21 @@ def _sheet_rows(df: DataFrame, order_by: OrderBy, by: list[str], as_text: list[s
     placed = placed.withColumns({name: column(name).cast("string") for name in as_text})
     book_no = F.expr(f"(_position - 1) div {rows_per_book} + 1")
     row_no = F.expr(f"(_position - 1) % {rows_per_book} + 2")
-    books = placed.withColumn("_book", F.struct(*columns(by), book_no))
-    books = books.repartition(shuffle_partitions(df.sparkSession), "_book")
-
+    placed = placed.withColumn("_book", F.struct(*columns(by), book_no))
     header = F.when(row_no == 2, _row(F.lit(1), [_text_cell(F.lit(name)) for name in df.columns]))
-    books = books.withColumn("_xml", F.concat_ws("", header, _row(row_no, [_cell(books, name) for name in df.columns])))
-    size = F.sum(F.octet_length("_xml")).over(Window.partitionBy("_book"))
-    opening = F.when(row_no == 2, F.struct(_file_name(by, book_no).alias("name"), size.alias("size")))
-    rows = books.select("_book", "_position", opening.alias("opening"), "_xml")
-    return rows.sortWithinPartitions("_book", "_position").select("opening", "_xml")
+    xml = F.concat_ws("", header, _row(row_no, [_cell(placed, name) for name in df.columns]))
+
+    # Books are dealt by their bytes, so a task gets one share and at most one book beyond it.
+    books = materialize(placed.groupBy("_book").agg(F.sum(_most_bytes(placed, df.columns, xml)).alias("_size")))
+    total = books.df.agg(F.sum("_size")).first()[0] or 1
+    share = min(math.ceil(total / shuffle_partitions(df.sparkSession)), _BYTES_PER_TASK)
+    in_turn = replace(books, df=books.df.withColumn("_turn", F.xxhash64("_book")))
+    dealt = ordered_scan(in_turn, ["_turn"], _through=running_sum("_size"))
+    dealt = dealt.selectExpr("_book", "_size", f"int((_through - _size) div {share}) AS _task")
+    rows = lookup_join(placed, books.reduced(dealt), "_book").repartitionById(math.ceil(total / share), "_task")
+    # Only the values are sorted. Their XML, which is several times larger, is made as they stream out.
+    opening = F.when(row_no == 2, F.struct(_file_name(by, book_no).alias("name"), F.col("_size").alias("size")))
+    return rows.sortWithinPartitions("_book", "_position").select(opening.alias("opening"), xml.alias("_xml"))
 
 
 def export_workbooks(

@@ -10,11 +10,12 @@ import pytest
 
 from statlens.operators.reshape import literal_table
 from statlens.plans import imports
+from statlens.sources import workbook_export
 from statlens.sources.folders import Folder
 from statlens.sources.outputs import Outputs
 from statlens.sources.workbook_export import export_workbooks, read_workbook_export
 from statlens.sources.workbooks import as_records, parse_workbooks
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, physical_plan, rows_of
 from tests.workbook_maker import workbook
 
 SCHEMA = "id bigint, `a <b>` string, flag boolean, x double"
@@ -104,3 +105,12 @@ def test_large_brands_fill_further_books_and_each_is_previewed(spark, sample_dir
     assert_rows(found.select("car_id", "book_no", "row_no"), expected)
     preview = Outputs(spark, str(tmp_path)).read_table("preview").selectExpr("bigint(car_id)", "book_no", "row_no")
     assert_rows(preview, [row for row in expected if row[2] <= 7])
+
+
+def test_tasks_grow_with_the_export_and_sort_no_xml(spark, monkeypatch):
+    monkeypatch.setattr(workbook_export, "_BYTES_PER_TASK", 10_000)
+    table = spark.range(4000).selectExpr("id", "id % 4 = 0 AS rare")
+    rows = workbook_export._sheet_rows(table, ["id"], ["rare"], [], 100)
+    per_task = [count for _, count in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(per_task) == 4000 and max(per_task) <= 200
+    assert not any("_xml" in step for step in physical_plan(rows).split("\n\n") if ") Sort" in step)
