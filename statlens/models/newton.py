@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from statlens.models.base import NotConverged
 from statlens.models.labelled import DRAW, FEATURES, FOLD, LABEL, Labelled
+from statlens.operators.passes import add
 
 # Each warm-up stage has at most this many times the rows of the one before.
 _GROWTH = 32
 _MOST_PASSES = 200
+# A design matrix is built in parts that stay in the processor's cache.
+_NUMBERS_AT_ONCE, _FEWEST_ROWS_AT_ONCE = 2**17, 1024
 
 # Summed loss, its gradient and its Hessian (and any further sums) from weights, design matrix and class codes.
 Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple]
@@ -29,10 +32,12 @@ class Design:
     held_out: int
     expand: Callable[[np.ndarray], np.ndarray]
 
-    def build(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The training rows' design matrix, whose last row is the constant, and their class codes."""
+    def build(self, block: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For ``step`` training rows at a time, the design matrix, whose last row is the constant, and class codes."""
         training = np.compress(block[FOLD] != self.held_out, block, axis=1)
-        return np.vstack([self.expand(training[FEATURES]), np.ones(training.shape[1])]), training[LABEL].astype(int)
+        for first in range(0, max(training.shape[1], 1), step):
+            some = training[:, first : first + step]
+            yield np.vstack([self.expand(some[FEATURES]), np.ones(some.shape[1])]), some[LABEL].astype(int)
 
 
 @dataclass(frozen=True, eq=False)
@@ -115,8 +120,11 @@ class Problem:
 def _evaluate(trials: dict[Design, list], block: np.ndarray) -> list[tuple]:
     terms = {}
     for design, sharing in trials.items():
-        matrix, labels = design.build(block)
-        terms |= {index: loss(weights, matrix, labels) for index, loss, weights in sharing}
+        step = max(_NUMBERS_AT_ONCE // sharing[0][2].shape[1], _FEWEST_ROWS_AT_ONCE)
+        for matrix, labels in design.build(block, step):
+            for index, loss, weights in sharing:
+                found = loss(weights, matrix, labels)
+                terms[index] = add(terms[index], found) if index in terms else found
     return [terms[index] for index in sorted(terms)]
 
 

@@ -8,18 +8,22 @@ classes are fitted one against the rest.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
+from operator import iadd
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from statlens.models.labelled import FEATURES, FOLD, PILOT_ROWS, Fit, Labelled, MatrixClassifier
 from statlens.models.logistic import LinearClassifier
-from statlens.models.newton import Design, Problem, minimise
+from statlens.models.newton import Design, Loss, Problem, minimise
 from statlens.models.scaling import Scaler
 
+# Whitening sums instead of rows magnifies their rounding by the square of this condition number at most.
+_MILD_CONDITION = 1000
+
 
 @dataclass(frozen=True)
 class SvmSettings:
@@ -60,18 +64,33 @@ class Kernel:
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The kernel of points whose coordinates run along the first axis; the other axes broadcast."""
         if self.kind == "rbf":
-            return np.exp(-self.gamma * sum(np.square(a - b) for a, b in zip(left, right)))
+            exponents = reduce(iadd, (np.square(gap, out=gap) for gap in map(np.subtract, left, right)))
+            exponents *= -self.gamma
+            return np.exp(exponents, out=exponents)
         return (self.gamma * sum(a * b for a, b in zip(left, right))) ** self.degree
 
+    def table(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The kernel of all pairs of columns, from one matrix product. Equal points may differ in the last bits."""
+        if self.kind != "rbf":
+            return (self.gamma * left.T @ right) ** self.degree
+        own = np.vstack([2 * left, -np.square(left).sum(axis=0), -np.ones(left.shape[1])])
+        other = np.vstack([right, np.ones(right.shape[1]), np.square(right).sum(axis=0)])
+        exponents = self.gamma * own.T @ other
+        return np.exp(exponents, out=exponents)
+
 
 @dataclass(frozen=True, eq=False)
 class _KernelMap:
-    """Features whose dot products equal the kernel between landmarks, and approximate it elsewhere."""
+    """Features whose dot products equal the kernel between landmarks, and approximate it elsewhere.
+
+    A whitening that ``is_mild`` is left out of them. The loss applies it to its sums, which is far less work.
+    """
 
     scaler: Scaler
     kernel: Kernel
     landmarks: np.ndarray
     whitening: np.ndarray
+    is_mild: bool
 
     @classmethod
     def choose(cls, scaler: Scaler, kernel: Kernel, pool: np.ndarray, most: int) -> _KernelMap:
@@ -87,13 +106,18 @@ class _KernelMap:
             residual = residual - direction**2
             factor = np.vstack([factor, direction])
             chosen = [*chosen, pick]
-        return cls(scaler, kernel, points[:, chosen], np.linalg.inv(factor[:, chosen].T))
+        whitening = np.linalg.inv(factor[:, chosen].T)
+        is_mild = bool(chosen) and np.linalg.cond(whitening) <= _MILD_CONDITION
+        return cls(scaler, kernel, points[:, chosen], whitening, is_mild)
 
-    def similarities(self, features: np.ndarray) -> np.ndarray:
-        return self.kernel(self.landmarks[:, :, None], self.scaler.apply(features)[:, None])
+    def similarities(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """The kernel values of some rows, one landmark after the other."""
+        points = self.scaler.apply(features)
+        return (self.kernel(landmark, points) for landmark in self.landmarks.T)
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        return self.whitening @ self.similarities(features)
+        values = self.kernel.table(self.landmarks, self.scaler.apply(features))
+        return values if self.is_mild else self.whitening @ values
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,8 +130,10 @@ class KernelClassifier(MatrixClassifier):
     def scores(self, features: np.ndarray) -> np.ndarray:
         coefficients = self.weights[:, :-1] @ self.features.whitening
         # Summed landmark by landmark, so that equal points score exactly alike wherever they stand in a block.
-        terms = (np.outer(share, row) for share, row in zip(coefficients.T, self.features.similarities(features)))
-        return sum(terms, np.repeat(self.weights[:, -1:], features.shape[1], axis=1))
+        scores = np.repeat(self.weights[:, -1:], features.shape[1], axis=1)
+        for share, row in zip(coefficients.T, self.features.similarities(features)):
+            scores += share[:, None] * row
+        return scores
 
     def with_scores(self, df: DataFrame) -> DataFrame:
         return self.scored_in_batches(df, self.features.scaler.features)
@@ -128,6 +154,14 @@ def _smooth_hinge(positive: int, softness: float, weights: np.ndarray, design: n
     return active @ radius, design @ (-sides * active), bent @ bent.T, gap
 
 
+def _whitened(whitening: np.ndarray, loss: Loss, weights: np.ndarray, design: np.ndarray, labels: np.ndarray) -> tuple:
+    """What a loss would give if all rows of the design but the constant were whitened first."""
+    change = np.eye(len(design))
+    change[:-1, :-1] = whitening
+    value, gradient, hessian, gap = loss(weights @ change, design, labels)
+    return value, change @ gradient, change @ hessian @ change.T, gap
+
+
 class _MarginProblem(Problem):
     """One class against the rest. Whenever the smoothed problem is solved but the gap is too wide, it sharpens."""
 
@@ -135,9 +169,12 @@ class _MarginProblem(Problem):
         self._positive = positive
         self._softness = 1.0
         self._gap = settings.gap
-        super().__init__(
-            design, partial(_smooth_hinge, positive, 1.0), settings.c, np.zeros((1, width + 1)), settings.gap / 10
-        )
+        super().__init__(design, self._loss_on(design), settings.c, np.zeros((1, width + 1)), settings.gap / 10)
+
+    def _loss_on(self, design: Design) -> Loss:
+        loss, features = partial(_smooth_hinge, self._positive, self._softness), design.expand
+        is_left_out = isinstance(features, _KernelMap) and features.is_mild
+        return partial(_whitened, features.whitening, loss) if is_left_out else loss
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray, gap: float = 0.0) -> None:
         super().advance(loss, gradient, hessian)
@@ -147,7 +184,7 @@ class _MarginProblem(Problem):
         self.weights = self.accepted
         if self.cost * gap > self._gap * self.objective and self._softness > 1e-6:
             self._softness /= 3
-            self.loss = partial(_smooth_hinge, self._positive, self._softness)
+            self.loss = self._loss_on(self.design)
             self.restart()
 
 

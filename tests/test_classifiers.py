@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from statlens.models import logistic
+from statlens.models import logistic, newton, svm
 from statlens.models.search import accuracy
 from statlens.models.svm import fit_svm
 from statlens.plans import classifiers
@@ -161,3 +161,15 @@ def test_forest_is_as_good_as_nearest_neighbours_on_held_out_rows(spark, request
     nearest = np.square(points[test, None] - points[~test]).sum(axis=2).argsort(axis=1)[:, :15]
     voted = ((labels[~test][nearest].mean(axis=1) > 0.5) == labels[test]).mean()
     assert (found.predicted == labels)[test].mean() >= voted - min(0.06, 0.02 + 2 / len(labels) ** 0.5)
+
+
+def test_whitening_the_sums_of_small_parts_gives_the_same_kernel_classifier(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("id", *[f"hash(id, {seed}) / 2e9 AS x{seed}" for seed in (1, 2)])
+    rows = rows.selectExpr("*", "int(x1 * x2 + hash(id) / 1e10 > 0) AS label")
+    monkeypatch.setattr(newton, "_NUMBERS_AT_ONCE", 0)
+    quick = fit_svm(rows, ["x1", "x2"], "label", "id", gamma=3.0)
+    monkeypatch.setattr(newton, "_NUMBERS_AT_ONCE", 2**30)
+    monkeypatch.setattr(svm, "_MILD_CONDITION", 0)
+    plain = fit_svm(rows, ["x1", "x2"], "label", "id", gamma=3.0)
+    assert quick.features.is_mild and not plain.features.is_mild
+    assert quick.weights == pytest.approx(plain.weights, abs=1e-8)
