@@ -185,3 +185,20 @@ def test_stability_over_seeds(spark, awkward_dir):
                 np.allclose(runs[f"{prefix}_median"], scores.median())
                 and np.allclose(runs[f"{prefix}_range"], np.ptp(scores))
             )
+
+
+def test_repeated_searches_deal_their_folds_once(spark, sample_dir, monkeypatch):
+    dealt, stratified_folds = spark.sparkContext.accumulator(0), tuning.stratified_folds
+
+    def count(batches):
+        for batch in batches:
+            dealt.add(len(batch))
+            yield batch
+
+    def counted_folds(*arguments):
+        folded = stratified_folds(*arguments)
+        return folded.mapInArrow(count, folded.schema)
+
+    monkeypatch.setattr(tuning, "stratified_folds", counted_folds)
+    n = tuning.search_stability(spark, sample_dir, seeds=[42]).first().n
+    assert dealt.value == n - n // 4
